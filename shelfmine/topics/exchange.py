@@ -1,0 +1,142 @@
+"""Adding up topic counts across tiles.
+
+Every term and document has a home tile, chosen by its hash. A tile sends its counts to their homes, each
+home adds up what it receives, and every sender gets back the sums for the names it sent. A home so handles
+about one tile's worth of counts, and a frequent term reaches it once per tile, not once per occurrence.
+
+A message is a row addressed to ``tile``. It holds a sparse matrix: a bit mask, and the non-zero values.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from shelfmine.topics.tiles import Tile
+
+MESSAGE_SCHEMA = (
+    "corpus long, tile int, sender int, width int, mask binary, values binary, "
+    "names array<string>, flags binary, totals binary, first boolean"
+)
+
+_SHARED, _OWNED = 1, 2
+
+
+@dataclass(frozen=True)
+class Sums:
+    """What a tile learns about the whole corpus in one exchange.
+
+    ``counts`` has a column per name of the tile. A name is ``shared`` if other tiles hold it too, and
+    ``owned`` by exactly one of its holders. ``totals`` is the sum of a vector sent by every tile, and
+    exactly one tile is the ``reporter`` of what follows from it.
+    """
+
+    counts: np.ndarray
+    totals: np.ndarray
+    shared: np.ndarray
+    owned: np.ndarray
+    reporter: bool = True
+
+
+def send(tile: Tile, counts: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """Messages that carry each name's ``counts`` to its home, and ``totals`` to tile 0."""
+    homes, order = _route(tile)
+    receivers = np.union1d([0], homes)
+    bounds = np.append(np.searchsorted(homes[order], receivers), len(order))
+    return _messages(
+        (tile.corpus, tile.tile, receivers),
+        counts.T[order],
+        bounds,
+        names=pa.ListArray.from_arrays(bounds, tile.names.take(order)),
+        totals=[totals.tobytes()] + [b""] * (len(receivers) - 1),
+    )
+
+
+def add_up(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A row of summed counts per distinct name in ``messages``, and the row that each sent name has."""
+    names = messages["names"].combine_chunks().flatten().dictionary_encode()
+    rows = names.indices.to_numpy().astype(np.intp)
+    mask, values = _sparse_matrix(messages)
+    width = mask.shape[1]
+    sent, topic = np.divmod(np.flatnonzero(mask), width)
+    sums = np.bincount(rows[sent] * width + topic, values, minlength=len(names.dictionary) * width)
+    return sums.reshape(-1, width), rows
+
+
+def answer(messages: pa.Table) -> pa.Table:
+    """Reply to all the messages that one home received."""
+    # A fixed order of addition keeps the floating-point totals the same from run to run.
+    messages = messages.sort_by("sender")
+    sums, rows = add_up(messages)
+    flags = (np.bincount(rows)[rows] > 1) * np.uint8(_SHARED)
+    flags[np.unique(rows, return_index=True)[1]] |= _OWNED
+    totals = sum(np.frombuffer(sent.as_buffer()) for sent in messages["totals"])
+    bounds = messages["names"].combine_chunks().offsets.to_numpy()
+    return _messages(
+        (messages["corpus"][0].as_py(), messages["tile"][0].as_py(), messages["sender"].to_numpy()),
+        sums.astype(np.float32)[rows],
+        bounds,
+        flags=_cut(flags, bounds),
+        totals=[totals.tobytes()] * messages.num_rows,
+    )
+
+
+def receive(tile: Tile, replies: pa.Table) -> Sums:
+    """Put the replies to one `send` back into the order of the tile's names."""
+    replies = replies.sort_by("sender")
+    mask, values = _sparse_matrix(replies)
+    counts = np.zeros(mask.shape, np.float32)
+    counts[mask] = values
+    position = np.argsort(_route(tile)[1])
+    flags = _joined(replies["flags"], np.uint8)[position]
+    totals = _joined(replies["totals"], np.float64)
+    shared, owned = (flags & _SHARED) > 0, (flags & _OWNED) > 0
+    return Sums(counts[position].T.copy(), totals, shared, owned, reporter=replies["first"][0].as_py())
+
+
+def _route(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+    """The home of each name, and the order in which the names are sent."""
+    homes = tile.hashes % tile.tiles
+    return homes, np.argsort(homes, kind="stable")
+
+
+def _messages(
+    address: tuple[int, int, np.ndarray],
+    rows: np.ndarray,
+    bounds: np.ndarray,
+    totals: list[bytes],
+    names: pa.Array | None = None,
+    flags: pa.Array | None = None,
+) -> pa.Table:
+    corpus, sender, receivers = address
+    count = len(receivers)
+    mask = rows > 0
+    used = np.flatnonzero(mask)
+    return pa.table(
+        {
+            "corpus": np.full(count, corpus, np.int64),
+            "tile": receivers.astype(np.int32),
+            "sender": np.full(count, sender, np.int32),
+            "width": np.full(count, rows.shape[1], np.int32),
+            "mask": _cut(np.packbits(mask, axis=1), bounds),
+            "values": _cut(rows.take(used).astype(np.float32), np.searchsorted(used, bounds * rows.shape[1])),
+            "names": pa.nulls(count, pa.list_(pa.string())) if names is None else names,
+            "flags": pa.nulls(count, pa.binary()) if flags is None else flags,
+            "totals": pa.array(totals, pa.binary()),
+            "first": np.arange(count) == 0,
+        }
+    )
+
+
+def _sparse_matrix(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    width = messages["width"][0].as_py()
+    packed = _joined(messages["mask"], np.uint8).reshape(-1, (width + 7) // 8)
+    return np.unpackbits(packed, axis=1, count=width).view(bool), _joined(messages["values"], np.float32)
+
+
+def _cut(array: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([part.tobytes() for part in np.split(array, bounds[1:-1])], pa.binary())
+
+
+def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
