@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shelfmine import study
 from shelfmine.functions.cleaning import Cleaning
 from shelfmine.operators.catalog import select_works
-from shelfmine.operators.chapters import CHAPTER, document_name, segment_chapters
+from shelfmine.operators.chapters import CHAPTER, segment_chapters
+from shelfmine.operators.columns import unite_columns
 from shelfmine.operators.corpus import count_terms
 from shelfmine.operators.frequency import count_words
 from shelfmine.operators.lines import attach_metadata, distinct_lines
@@ -63,7 +64,7 @@ def file_words(library: Library, by: Sequence[str] = (), custom: Sequence[str] =
 
 def as_documents(counts: DataFrame, key: Sequence[str], term: str = "word") -> DataFrame:
     """Counts as ``document, term, n``, the input of matrices and models."""
-    return counts.select(document_name(*key), F.col(term).alias("term"), "n")
+    return unite_columns(counts, "document", key).select("document", F.col(term).alias("term"), "n")
 
 
 def chapter_documents(library: Library) -> DataFrame:

@@ -1,18 +1,19 @@
-"""English stemmers as chains of string expressions.
+"""English stemmers as Spark expressions.
 
 Both follow M. F. Porter's published rules: the original algorithm (1980) and its revision, Porter2.
 They expect one lower-cased word per row, and treat characters outside a-z as consonants.
 
-Each step reads its input once, so a stemmer is a single expression that stays in generated code.
-Between steps, ``Y`` stands for a consonant y, ``<...>`` encloses a suffix that is being rewritten and a
-final ``#`` shields a word from the remaining steps.
+Between steps, ``Y`` stands for a consonant y, and a final ``#`` shields a word from the remaining steps.
 """
 
 from collections.abc import Callable, Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Step = Callable[[Column], Column]
+
 _V = "[aeiouy]"
 _C = "[^aeiouy]"
 _SYLLABLE = f"{_C}*+{_V}++{_C}"
@@ -67,7 +68,7 @@ _PORTER2_IRREGULAR = {
     "singly": "singl",
 }
 _PORTER2_UNCHANGED = ["sky", "news", "howe", "atlas", "cosmos", "bias", "andes"]
-_PORTER2_UNINFLECTED = "inning|outing|canning|herring|earring|proceed|exceed|succeed"
+_PORTER2_UNINFLECTED = ["inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed"]
 
 # Beginnings that Porter2 treats as a single syllable.
 _PORTER2_PREFIXES = "gener|commun|arsen"
@@ -76,59 +77,88 @@ _PORTER2_PREFIXES = "gener|commun|arsen"
 def porter_stem(word: Column | str) -> Column:
     """The stem by the original Porter algorithm. Even one-letter words are stemmed, so it may be empty."""
     one_syllable, two_syllables = _SYLLABLE, _SYLLABLE * 2
-    stem = _mark_consonant_y(word)
-    stem = F.regexp_replace(stem, "(ss|i)es$|(?<!s)s$", "$1")
-    stem = F.regexp_replace(stem, f"^({one_syllable}.*ee)d$", "$1")
-    stem = _drop_verb_ending(stem, "(?<!e)ed|ing", short_word=f"{_C}*{_SHORT_ENDING}", doubled="[^aeiouylsz]")
-    stem = F.regexp_replace(stem, f"^({_C}*+{_V}.*)[yY]$", "$1i")
-    stem = _rewrite_suffix(stem, _PORTER_STEP_2, after=one_syllable)
-    stem = _rewrite_suffix(stem, _PORTER_STEP_3, after=one_syllable)
-    stem = F.regexp_replace(stem, _longest_suffix(_PORTER_STEP_4, after=two_syllables), "$1")
-    stem = F.regexp_replace(stem, f"^((?:{two_syllables}|(?!.*{_SHORT_ENDING}e$){one_syllable}).*)e$", "$1")
-    stem = F.regexp_replace(stem, f"^(?={two_syllables})(.*l)l$", "$1")
-    return F.replace(stem, F.lit("Y"), F.lit("y"))
+    return _through(
+        word,
+        _mark_consonant_y,
+        _rule(["s"], "(ss|i)es$|(?<!s)s$", "$1"),
+        _rule(["eed"], f"^({one_syllable}.*ee)d$", "$1"),
+        _drop_verb_ending(["ed", "ing"], short_word=f"{_C}*{_SHORT_ENDING}", doubled="[^aeiouylsz]"),
+        _rule(["y", "Y"], f"^({_C}*+{_V}.*).$", "$1i"),
+        _rewrite_suffix(_PORTER_STEP_2, after=one_syllable),
+        _rewrite_suffix(_PORTER_STEP_3, after=one_syllable),
+        _rule(_PORTER_STEP_4, _longest_suffix(_PORTER_STEP_4, after=two_syllables), "$1"),
+        _rule(["e"], f"^((?:{two_syllables}|(?!.*{_SHORT_ENDING}e$){one_syllable}).*)e$", "$1"),
+        _rule(["ll"], f"^({two_syllables}.*)l$", "$1"),
+        _unmark,
+    )
 
 
 def porter2_stem(word: Column | str) -> Column:
     """The stem by the Porter2 English algorithm, as it stood in 2021."""
-    word = F.col(word) if isinstance(word, str) else word
-    irregular = F.create_map(*[F.lit(text) for pair in _PORTER2_IRREGULAR.items() for text in pair])
-    unchanged = (F.length(word) < 3) | word.isin(_PORTER2_UNCHANGED)
-    return F.coalesce(F.when(unchanged, word), F.try_element_at(irregular, word), _porter2_rules(word))
+    one_syllable = f"(?>{_PORTER2_PREFIXES}|{_SYLLABLE})"
+    two_syllables = one_syllable + _SYLLABLE
+    short_word = f"{_C}*{_SHORT_ENDING}|{_V}{_C}|{_PORTER2_PREFIXES}"
+    return _through(
+        word,
+        _settle_special_words,
+        _mark_consonant_y,
+        _rule(["'", "'s"], "'(?:s'?)?$", ""),
+        _rule(["s", "ied"], f"^(?:(.*ss)es|(..+i)e[sd]|(.?ie)[sd]|({_C}*+{_V}.*[^us])s)$", "$1$2$3$4"),
+        _rule(_PORTER2_UNINFLECTED, f"^({'|'.join(_PORTER2_UNINFLECTED)})$", "$1#"),
+        _rule(["eed", "eedly"], f"^({one_syllable}.*ee)d(?:ly)?$", "$1"),
+        _drop_verb_ending(["ed", "edly", "ing", "ingly"], short_word, doubled="[bdfgmnprt]"),
+        _rule(["y", "Y"], f"^(.+{_C}).$", "$1i"),
+        _rewrite_suffix(_PORTER2_STEP_2, after=one_syllable),
+        _rewrite_suffix(_PORTER2_STEP_3, after=f"(?>(?!.*ative$){one_syllable}|{two_syllables})"),
+        _rule(_PORTER2_STEP_4, _longest_suffix(_PORTER2_STEP_4, after=two_syllables), "$1"),
+        _rule(["ll"], f"^({two_syllables}.*)l$", "$1"),
+        _rule(["e"], f"^((?:{two_syllables}|(?!(?:.*{_SHORT_ENDING}|{_V}{_C})e$){one_syllable}).*)e$", "$1"),
+        _unmark,
+    )
 
 
 STEMMERS: Mapping[str, Callable[[Column | str], Column]] = {"porter": porter_stem, "porter2": porter2_stem}
 
 
-def _porter2_rules(word: Column) -> Column:
-    one_syllable = f"(?>{_PORTER2_PREFIXES}|{_SYLLABLE})"
-    two_syllables = one_syllable + _SYLLABLE
-    short_word = f"{_C}*{_SHORT_ENDING}|{_V}{_C}|{_PORTER2_PREFIXES}"
-    long_before_e = f"(?!(?:.*{_SHORT_ENDING}|{_V}{_C})e$){one_syllable}"
+def _through(word: Column | str, *steps: Step) -> Column:
+    """Apply the steps in turn.
+
+    The word travels in an array of one, so that a step may read its input several times without copying
+    the earlier steps into the expression.
+    """
+    return reduce(F.transform, steps, F.array(word))[0]
+
+
+def _if_ending(endings: Collection[str], change: Step) -> Step:
+    """Spare most words a step's regular expressions by looking at their last letters first."""
+    letters = min(map(len, endings))
+    tails = sorted({ending[-letters:] for ending in endings})
+    return lambda stem: F.when(F.substring(stem, -letters, letters).isin(tails), change(stem)).otherwise(stem)
 
-    stem = _mark_consonant_y(F.regexp_replace(word, "^'", ""))
-    stem = F.regexp_replace(stem, "'(?:s'?)?$", "")
-    stem = F.regexp_replace(stem, f"^(?:(.*ss)es|(..+i)e[sd]|(.?ie)[sd]|({_C}*+{_V}.*[^us])s)$", "$1$2$3$4")
-    stem = F.regexp_replace(stem, f"^({_PORTER2_UNINFLECTED})$", "$1#")
-    stem = F.regexp_replace(stem, f"^({one_syllable}.*ee)d(?:ly)?$", "$1")
-    stem = _drop_verb_ending(stem, "(?:(?<!e)ed|ing)(?:ly)?", short_word, doubled="[bdfgmnprt]")
-    stem = F.regexp_replace(stem, f"^(.+{_C})[yY]$", "$1i")
-    stem = _rewrite_suffix(stem, _PORTER2_STEP_2, after=one_syllable)
-    stem = _rewrite_suffix(stem, _PORTER2_STEP_3, after=f"(?>(?!.*ative$){one_syllable}|{two_syllables})")
-    stem = F.regexp_replace(stem, _longest_suffix(_PORTER2_STEP_4, after=two_syllables), "$1")
-    stem = F.regexp_replace(stem, f"^(?:({two_syllables}.*)(?:e|(?<=l)l)|({long_before_e}.*)e)$", "$1$2")
-    return F.translate(stem, "Y#", "y")
 
+def _rule(endings: Collection[str], pattern: str, replacement: str) -> Step:
+    return _if_ending(endings, lambda stem: F.regexp_replace(stem, pattern, replacement))
 
-def _mark_consonant_y(word: Column | str) -> Column:
-    return F.regexp_replace(word, f"(^|{_V})y", "$1Y")
 
+def _rewrite_suffix(table: Mapping[str, str], after: str) -> Step:
+    pattern = _longest_suffix(table, after)
 
-def _drop_verb_ending(stem: Column, endings: str, short_word: str, doubled: str) -> Column:
+    def rewrite(stem: Column) -> Column:
+        replacement = _look_up(table, F.regexp_extract(stem, pattern, 2))
+        return F.concat_ws("", F.regexp_replace(stem, pattern, "$1"), replacement)
+
+    return _if_ending(table, rewrite)
+
+
+def _drop_verb_ending(endings: Collection[str], short_word: str, doubled: str) -> Step:
     """Remove -ed or -ing after a vowel, then restore a silent e (hoping) or undo a doubling (hopping)."""
-    stem = F.regexp_replace(stem, f"^({_C}*+{_V}.*)(?:{endings})$", "$1<>")
-    stem = F.regexp_replace(stem, f"^(?=.*>)(.*(?:at|bl|iz)|{short_word})<>", "$1e")
-    return F.regexp_replace(stem, rf"(?:({doubled})\1)?<>", "$1")
+
+    def drop(stem: Column) -> Column:
+        cut = F.regexp_replace(stem, f"^({_C}*+{_V}.*)(?!(?<=e)ed)(?:{'|'.join(endings)})$", "$1/")
+        restored = F.regexp_replace(cut, f"^(.*(?:at|bl|iz)|{short_word})/", "$1e")
+        return F.regexp_replace(restored, rf"(?:({doubled})\1)?/", "$1")
+
+    return _if_ending(endings, drop)
 
 
 def _longest_suffix(suffixes: Collection[str], after: str) -> str:
@@ -138,16 +168,30 @@ def _longest_suffix(suffixes: Collection[str], after: str) -> str:
     """
     choices = []
     for suffix in suffixes:
-        longer = [other.removesuffix(suffix) for other in suffixes if other != suffix and other.endswith(suffix)]
-        guards = [f"(?<!{start})" for start in longer]
+        longer = [other for other in suffixes if other != suffix and other.endswith(suffix)]
+        guards = [f"(?<!{other.removesuffix(suffix)})" for other in longer]
         if suffix in _ONLY_AFTER:
             guards.append(f"(?<=[{_ONLY_AFTER[suffix]}])")
         choices.append("".join(guards) + suffix)
     return f"^({after}.*?)({'|'.join(choices)})$"
 
 
-def _rewrite_suffix(stem: Column, table: Mapping[str, str], after: str) -> Column:
-    stem = F.regexp_replace(stem, _longest_suffix(table, after), "$1<$2>")
-    for suffix, replacement in table.items():
-        stem = F.replace(stem, F.lit(f"<{suffix}>"), F.lit(replacement))
-    return stem
+def _settle_special_words(word: Column) -> Column:
+    """Shield short and irregular words from the rules; take a leading apostrophe off the others."""
+    special = _PORTER2_IRREGULAR | {same: same for same in _PORTER2_UNCHANGED}
+    settled = F.when(F.length(word) < 3, word).otherwise(_look_up(special, word))
+    unquoted = F.when(word.startswith("'"), F.substr(word, F.lit(2)))
+    return F.coalesce(F.concat(settled, F.lit("#")), unquoted, word)
+
+
+def _look_up(table: Mapping[str, str], key: Column) -> Column:
+    entries = ",".join(f"{old}:{new}" for old, new in table.items())
+    return F.try_element_at(F.str_to_map(F.lit(entries)), key)
+
+
+def _mark_consonant_y(word: Column) -> Column:
+    return F.when(word.contains("y"), F.regexp_replace(word, f"(^|{_V})y", "$1Y")).otherwise(word)
+
+
+def _unmark(stem: Column) -> Column:
+    return F.replace(F.replace(stem, F.lit("Y"), F.lit("y")), F.lit("#"))

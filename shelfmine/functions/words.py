@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Letters keep inner apostrophes and dots (o'er, u.s.a), numbers also commas (1,000); hyphens split.
-# The quantifiers are possessive because backtracking overflows the JVM stack on very long tokens.
-WORD_PATTERN = r"(?:[\p{L}\p{M}]++(?:['’.][\p{L}\p{M}]++)*+|\p{N}++(?:['’.,;]\p{N}++)*+|_)++"
+# The groups are possessive because backtracking overflows the JVM stack on very long tokens.
+WORD_PATTERN = r"(?:[\p{L}\p{M}]+(?:['’.][\p{L}\p{M}]+)*+|\p{N}+(?:['’.,;]\p{N}+)*+|_)++"
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
 
 # Character classes of the default word boundaries in Unicode Standard Annex 29.

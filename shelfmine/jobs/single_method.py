@@ -55,5 +55,6 @@ def quote_sampling_run(
     """Draw a repeatable random sample of the chapter lines that match each search."""
     library = Library(spark, input_dir).check("book_lines")
     quotes = sample_quotes(search_chapters(library.downloads(), named_searches(searches)), sample_size, seed)
+    columns = ["search", "draw", "matches", "book_id", "chapter", "line_no", "text"]
     with new_run(spark, output_dir) as results:
-        return results.write("quotes", quotes.select("search", "draw", "matches", "book_id", "chapter", "line_no", "text"))
+        return results.write("quotes", quotes.select(columns))

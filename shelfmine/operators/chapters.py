@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmine.functions.patterns import matches
 from shelfmine.functions.words import words
 from shelfmine.operators.lines import blocked_lines, line_block, with_running_total
 
@@ -14,12 +15,7 @@ CHAPTER = ["book_id", "chapter"]
 
 def is_heading(pattern: str = HEADING_PATTERN) -> Column:
     """Whether the ``text`` of a line opens a chapter; null for null text."""
-    return F.col("text").rlike(pattern)
-
-
-def document_name(*columns: str) -> Column:
-    """The ``document`` column: the given key columns joined by underscores."""
-    return F.concat_ws("_", *columns).alias("document")
+    return matches(F.col("text"), pattern)
 
 
 def segment_chapters(downloads: DataFrame, pattern: str = HEADING_PATTERN) -> DataFrame:

@@ -59,7 +59,9 @@ def strip_boilerplate(files: DataFrame, boilerplate: Boilerplate = Boilerplate()
     return _numbered(bounded, text, [name for name in files.columns if name != "text"])
 
 
-def file_chapters(files: DataFrame, heading: str = "(?i)chapter ", boilerplate: Boilerplate = Boilerplate()) -> DataFrame:
+def file_chapters(
+    files: DataFrame, heading: str = "(?i)chapter ", boilerplate: Boilerplate = Boilerplate()
+) -> DataFrame:
     """``doc_id, chapter, text``: each file before its footer, cut at the lines that start with ``heading``."""
     split = files.select("doc_id", split_lines("text").alias("lines"))
     length = F.coalesce(_first_match(F.col("lines"), boilerplate.footer_start), F.array_size("lines"))

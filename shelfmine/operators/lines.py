@@ -62,7 +62,7 @@ def with_running_total(
 
 def with_neighbours(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add to blocked lines the structs ``before`` and ``after``: ``columns`` of the adjacent lines."""
-    line = F.struct("line_no", *columns)
+    line, in_block = F.struct("line_no", *columns), _lines_of_block()
     edges = lines.groupBy(*BLOCK).agg(F.min(line).alias("first"), F.max(line).alias("last"))
     adjacent = edges.select(
         *BLOCK,
@@ -70,7 +70,7 @@ def with_neighbours(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.lead("first").over(_blocks_of_book()).alias("_after_block"),
     )
     return (
-        lines.withColumns({"before": F.lag(line).over(_lines_of_block()), "after": F.lead(line).over(_lines_of_block())})
+        lines.withColumns({"before": F.lag(line).over(in_block), "after": F.lead(line).over(in_block)})
         .join(adjacent, BLOCK, "left")
         .withColumns({"before": F.coalesce("before", "_before_block"), "after": F.coalesce("after", "_after_block")})
         .drop("_before_block", "_after_block")
@@ -86,7 +86,9 @@ def attach_metadata(downloads: DataFrame, books: DataFrame, how: str = "inner")
     books = materialize(books)
     size = books.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
-        return distinct_lines(downloads.join(F.broadcast(books), "book_id", how))
+        if how == "inner":
+            downloads = downloads.join(F.broadcast(books), "book_id", "left_semi")
+        return distinct_lines(downloads).join(F.broadcast(books), "book_id", how)
     blocks = downloads.select("book_id", line_block()).distinct().join(books, "book_id")
     return blocked_lines(downloads).join(blocks, BLOCK, how).drop("block")
 

@@ -84,4 +84,4 @@ def count_stems(counts: DataFrame, document: str = "document") -> DataFrame:
     usual = forms.groupBy("stem").agg(most_frequent("word").alias("usual_word"), F.count("*").alias("forms"))
     lookup = salted_join(forms.drop("n"), usual, ["stem"], ["word"], size="forms")
     stemmed = salted_join(counts, lookup, ["word"], [document], size="cells")
-    return sum_counts(stemmed, document, "stem", "usual_word")
+    return sum_counts(stemmed, document, "stem", "usual_word").select(document, "stem", "n", "usual_word")

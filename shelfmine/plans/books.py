@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmine import corpora
 from shelfmine.operators.catalog import audit_titles, select_works
-from shelfmine.operators.chapters import CHAPTER, document_name
+from shelfmine.operators.chapters import CHAPTER
 from shelfmine.operators.files import explode_lines, locate_markers
 from shelfmine.operators.lines import attach_metadata
 from shelfmine.sources.library import Library
@@ -35,7 +35,7 @@ def titled_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def chapter_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every line from a book's first heading on, with its chapter and that chapter's document name."""
     lines = corpora.chapters(Library(spark, input_dir))
-    return lines.select("book_id", "line_no", "chapter", document_name(*CHAPTER), "text")
+    return lines.select("book_id", "line_no", "chapter", F.concat_ws("_", *CHAPTER).alias("document"), "text")
 
 
 def file_lines(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmine import corpora, study
-from shelfmine.operators.chapters import CHAPTER, document_name
+from shelfmine.operators.chapters import CHAPTER
+from shelfmine.operators.columns import unite_columns
 from shelfmine.operators.corpus import prepare_corpus, preprocess_text
 from shelfmine.operators.matrix import (
     count_stems,
@@ -68,7 +69,7 @@ def file_word_stem_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 def stemmed_chapter_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The chapter-by-stem count matrix, with each stem's commonest word to make topics readable."""
     counts = corpora.chapter_words(Library(spark, input_dir), CHAPTER)
-    return count_stems(counts.select(document_name(*CHAPTER), "word", "n"))
+    return count_stems(unite_columns(counts, "document", CHAPTER))
 
 
 def cleaned_web_pages(spark: SparkSession, input_dir: str) -> DataFrame:

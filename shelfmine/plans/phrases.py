@@ -1,7 +1,6 @@
 """Phrases: runs of two and three words. Front matter counts here as much as the chapters do."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmine import corpora
 from shelfmine.operators.ngrams import collocations, count_ngrams, count_running_bigrams, joined_ngram, list_ngrams

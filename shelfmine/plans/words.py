@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfmine import corpora, study
 from shelfmine.functions.words import unicode_words
 from shelfmine.operators.catalog import books_titled
-from shelfmine.operators.chapters import CHAPTER, chunk_words, document_name
+from shelfmine.operators.chapters import CHAPTER, chunk_words
+from shelfmine.operators.columns import unite_columns
 from shelfmine.operators.files import file_chapters
 from shelfmine.operators.frequency import (
     contrast_words,
@@ -63,7 +64,7 @@ def word_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def chapter_word_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """How often each chapter uses each content word."""
-    return corpora.chapter_words(Library(spark, input_dir), CHAPTER).select(document_name(*CHAPTER), "word", "n")
+    return unite_columns(corpora.chapter_words(Library(spark, input_dir), CHAPTER), "document", CHAPTER)
 
 
 def novel_chapter_word_counts(spark: SparkSession, input_dir: str) -> DataFrame:

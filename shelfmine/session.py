@@ -8,7 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even if that costs a later operator its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let Spark drop its own checkpoints once no DataFrame uses them.
+    # Let Spark drop its own shuffle files and checkpoints once they are of no more use; fits make many.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -18,4 +19,5 @@ def build_session(name: str = "shelfmine", settings: Mapping[str, str] | None =
 
     No result depends on the recommended settings, so any other session works as well.
     """
-    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
+    chosen = RECOMMENDED_SETTINGS | dict(settings or {})
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

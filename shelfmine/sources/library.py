@@ -66,10 +66,10 @@ class Library:
         return rows
 
     def texts(self, name: str) -> DataFrame:
-        """A table of long texts, spread over all cores if it is stored in too few files to occupy them."""
+        """A table of long texts, spread over all cores if it is too small for its scan to occupy them."""
         rows = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
-        return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, rows.columns[0])
+        return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, rows.columns[0])
 
     def downloads(self) -> DataFrame:
         """``book_id, line_no, text`` as downloaded: in any order, with retried lines repeated."""

@@ -1,5 +1,8 @@
 """Streaming jobs over arriving lines, which may come out of order and more than once."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ def stream_word_counts(
     """Keep the corpus's word counts current, with the UTC day on which each word was first fetched."""
     job = StreamJob(spark, input_dir, output_dir, feed)
     table = job.table("word_counts", "word string, n bigint, first_day date", key=["word"])
-    lines = job.arrivals("book_lines").dropDuplicates(corpora.LINE).withColumn("day", utc_date("fetched_at"))
+    lines = _first_copies(job.arrivals("book_lines")).withColumn("day", utc_date("fetched_at"))
     tokens = remove_stop_words(tokenize_words(lines), job.library.stop_words(), study.ARCHAIC_PRONOUNS)
     counts = tokens.groupBy("word").agg(F.count("*").alias("n"), F.min("day").alias("first_day"))
     job.apply_updates(counts, table.upsert)
@@ -36,7 +39,7 @@ def stream_book_sentiment(
         titles = job.library.table("book_catalog").select("book_id", "title")
         table.upsert(changed_books.join(titles, "book_id", "left"), batch_id)
 
-    lines = job.arrivals("book_lines").dropDuplicates(corpora.LINE)
+    lines = _first_copies(job.arrivals("book_lines"))
     job.apply_updates(polarity_counts(lines, corpora.emotion_labels(job.library), ["book_id"]), store)
     return table.read()
 
@@ -47,7 +50,7 @@ def stream_quote_watch(
     """Append the lines that contain a sensitive word to ``quotes``; return lines and books per day and word."""
     job = StreamJob(spark, input_dir, output_dir, feed)
     searches, path = named_searches(study.KEYWORDS), f"{job.folder}/quotes"
-    matching = job.arrivals("book_lines").where(matches_any(searches)).dropDuplicates(corpora.LINE)
+    matching = _first_copies(job.arrivals("book_lines").where(matches_any(searches)))
     quotes = search_lines(matching, searches).withColumnRenamed("search", "pattern")
     job.run(quotes.writeStream.format("parquet").option("path", path))
     return (
@@ -56,3 +59,17 @@ def stream_quote_watch(
         .groupBy(utc_date("fetched_at").alias("day"), "pattern")
         .agg(F.count("*").alias("n"), F.count_distinct("book_id").alias("books"))
     )
+
+
+def _first_copies(lines: DataFrame) -> DataFrame:
+    """Each line the first time it arrives.
+
+    Deduplicating a stream shuffles every row to the task that holds its key, so copies are thinned out
+    beforehand, lest one endlessly retried line swamp that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return lines.mapInArrow(thin_out, lines.schema).dropDuplicates(corpora.LINE)

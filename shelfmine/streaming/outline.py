@@ -15,7 +15,9 @@ SPAN_BITS = 6
 SPAN_LINES = 1 << SPAN_BITS
 
 STRETCH_SCHEMA = "book_id bigint, span bigint, line_no bigint, text string, last_line bigint, line_count bigint"
-OUTLINE_SCHEMA = "book_id bigint, chapter bigint, heading string, first_line bigint, last_line bigint, line_count bigint"
+OUTLINE_SCHEMA = (
+    "book_id bigint, chapter bigint, heading string, first_line bigint, last_line bigint, line_count bigint"
+)
 
 
 def stream_chapter_outline(

@@ -13,6 +13,10 @@ from shelfmine.sources.versions import Versions
 from shelfmine.workspace import scratch_folder
 
 REPLAY_BATCHES = 3
+MIN_REPLAY_FILES = 9
+
+# By default Spark ignores a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
 
 # State without a watermark only grows, so it is kept on disk rather than on the executors' heap.
 _STATE_SETTINGS = {
@@ -48,9 +52,9 @@ class StreamJob:
 
     def arrivals(self, table: str) -> DataFrame:
         """The stream of arriving rows, with the declared schema of ``table``."""
-        inbox, files_per_batch = (self._feed.inbox, self._feed.files_per_batch) if self._feed.inbox else self._replay(table)
-        reader = self._spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-        return reader.option("maxFileAge", "36500d").parquet(inbox)
+        feed = self._feed if self._feed.inbox else self._replay(table)
+        reader = self._spark.readStream.schema(SCHEMAS[table])
+        return reader.options(maxFilesPerTrigger=feed.files_per_batch, maxFileAge=_ANY_AGE).parquet(feed.inbox)
 
     def table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         """A stored table of this job."""
@@ -72,13 +76,12 @@ class StreamJob:
             for name in unset:
                 self._spark.conf.unset(name)
 
-    def _replay(self, table: str) -> tuple[str, int]:
+    def _replay(self, table: str) -> Feed:
         """Lay a stored table out as arriving files, in its own order. A restart finds the same files."""
         replays = Versions(self._spark, f"{self.folder}/replay")
         if not replays.finished():
             rows = self.library.table(table)
-            rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * 3))
-            replays.write(1, rows, maxRecordsPerFile=rows_per_file)
+            replays.write(1, rows, maxRecordsPerFile=math.ceil(rows.count() / MIN_REPLAY_FILES))
         inbox = replays.finished()[1]
         files = self._spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles()
-        return inbox, max(1, math.ceil(len(files) / REPLAY_BATCHES))
+        return Feed(inbox, files_per_batch=max(1, math.ceil(len(files) / REPLAY_BATCHES)))

@@ -21,7 +21,7 @@ from shelfmine.workspace import materialize
 TERM_SMOOTHING = 0.1
 # Expected counts are kept to this fraction of an occurrence. That makes them sparse, and their sums
 # exact, so the order in which messages arrive cannot change a fit.
-COUNT_RESOLUTION = 1 / 64
+COUNT_RESOLUTION = 1 / 16
 ITERATIONS_PER_CHECKPOINT = 3
 
 
@@ -129,7 +129,9 @@ def fit_single_tiles(tiles: DataFrame, prior: Prior, iterations: int, task: Task
     return tiles.mapInArrow(run, schema)
 
 
-def _send_first(prior: Prior, topic_counts: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_first(
+    prior: Prior, topic_counts: Sequence[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for tile in (tile for batch in batches for tile in unpack_tiles(batch)):
         for topics in topic_counts or [tile.topics]:
             yield from exchange.send(tile, *_first_step(prior, tile, topics)).to_batches()

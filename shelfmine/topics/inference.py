@@ -24,7 +24,8 @@ def infer_mixtures(counts: DataFrame, document: Sequence[str], terms: DataFrame,
     betas = terms.groupBy("term").agg(ordered_list("beta", by="topic").alias("beta"))
     usable = betas.where(F.array_max("beta") > 0)
     cells = materialize(salted_join(materialize(counts), usable, ["term"], document, how="inner"))
-    sized = with_group_totals(cells, document, ["term"], words=F.sum("n"), pieces=F.ceil(F.count("*") / TERMS_PER_PIECE))
+    piece_count = F.ceil(F.count("*") / TERMS_PER_PIECE)
+    sized = with_group_totals(cells, document, ["term"], words=F.sum("n"), pieces=piece_count)
     key = [*document, "words", "pieces"]
     pieces = materialize(
         sized.groupBy(*key, F.pmod(F.xxhash64("term"), "pieces").alias("piece"))

@@ -34,7 +34,7 @@ class Dirichlet:
     """
 
     concentration: float = 5.0
-    refinements: int = 6
+    refinements: int = 4
 
     def assign(
         self, tile: Tile, cell_beta: np.ndarray, documents: Documents, iteration: int
