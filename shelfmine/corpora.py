@@ -93,9 +93,9 @@ def kept_phrases(library: Library, ngrams: DataFrame, size: int) -> DataFrame:
     return filter_ngrams(ngrams, size, library.stop_words(), study.PHRASE_EXCLUSIONS)
 
 
-def phrases(library: Library, size: int, by: Sequence[str] = ()) -> DataFrame:
-    """Counts of the `kept_phrases` within all lines, front matter included."""
-    return kept_phrases(library, count_ngrams(all_lines(library), size, by), size)
+def phrases(library: Library, size: int, by: Sequence[str] = (), lines: DataFrame | None = None) -> DataFrame:
+    """Counts of the `kept_phrases` within ``lines``, by default within `all_lines`."""
+    return kept_phrases(library, count_ngrams(all_lines(library) if lines is None else lines, size, by), size)
 
 
 def emotion_labels(library: Library, lexicon: DataFrame | None = None) -> DataFrame:

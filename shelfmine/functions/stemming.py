@@ -6,14 +6,14 @@ They expect one lower-cased word per row, and treat characters outside a-z as co
 Between steps, ``Y`` stands for a consonant y, and a final ``#`` shields a word from the remaining steps.
 """
 
+import operator
 from collections.abc import Callable, Collection, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Step = Callable[[Column], Column]
-
 _V = "[aeiouy]"
 _C = "[^aeiouy]"
 _SYLLABLE = f"{_C}*+{_V}++{_C}"
@@ -74,12 +74,21 @@ _PORTER2_UNINFLECTED = ["inning", "outing", "canning", "herring", "earring", "pr
 _PORTER2_PREFIXES = "gener|commun|arsen"
 
 
-def porter_stem(word: Column | str) -> Column:
+class _Step(NamedTuple):
+    """A ``change`` that can only affect words with one of the ``endings``."""
+
+    endings: Collection[str]
+    change: Callable[[Column], Column]
+
+    def apply(self, stem: Column) -> Column:
+        return F.when(_may_end_with(stem, self.endings), self.change(stem)).otherwise(stem)
+
+
+def porter_stem(word: Column) -> Column:
     """The stem by the original Porter algorithm. Even one-letter words are stemmed, so it may be empty."""
     one_syllable, two_syllables = _SYLLABLE, _SYLLABLE * 2
     return _through(
         word,
-        _mark_consonant_y,
         _rule(["s"], "(ss|i)es$|(?<!s)s$", "$1"),
         _rule(["eed"], f"^({one_syllable}.*ee)d$", "$1"),
         _drop_verb_ending(["ed", "ing"], short_word=f"{_C}*{_SHORT_ENDING}", doubled="[^aeiouylsz]"),
@@ -89,19 +98,17 @@ def porter_stem(word: Column | str) -> Column:
         _rule(_PORTER_STEP_4, _longest_suffix(_PORTER_STEP_4, after=two_syllables), "$1"),
         _rule(["e"], f"^((?:{two_syllables}|(?!.*{_SHORT_ENDING}e$){one_syllable}).*)e$", "$1"),
         _rule(["ll"], f"^({two_syllables}.*)l$", "$1"),
-        _unmark,
     )
 
 
-def porter2_stem(word: Column | str) -> Column:
+def porter2_stem(word: Column) -> Column:
     """The stem by the Porter2 English algorithm, as it stood in 2021."""
     one_syllable = f"(?>{_PORTER2_PREFIXES}|{_SYLLABLE})"
     two_syllables = one_syllable + _SYLLABLE
     short_word = f"{_C}*{_SHORT_ENDING}|{_V}{_C}|{_PORTER2_PREFIXES}"
-    return _through(
-        word,
-        _settle_special_words,
-        _mark_consonant_y,
+    special = _look_up(_PORTER2_IRREGULAR | {same: same for same in _PORTER2_UNCHANGED}, word)
+    regular = _through(
+        F.when(word.startswith("'"), F.substr(word, F.lit(2))).otherwise(word),
         _rule(["'", "'s"], "'(?:s'?)?$", ""),
         _rule(["s", "ied"], f"^(?:(.*ss)es|(..+i)e[sd]|(.?ie)[sd]|({_C}*+{_V}.*[^us])s)$", "$1$2$3$4"),
         _rule(_PORTER2_UNINFLECTED, f"^({'|'.join(_PORTER2_UNINFLECTED)})$", "$1#"),
@@ -113,44 +120,49 @@ def porter2_stem(word: Column | str) -> Column:
         _rule(_PORTER2_STEP_4, _longest_suffix(_PORTER2_STEP_4, after=two_syllables), "$1"),
         _rule(["ll"], f"^({two_syllables}.*)l$", "$1"),
         _rule(["e"], f"^((?:{two_syllables}|(?!(?:.*{_SHORT_ENDING}|{_V}{_C})e$){one_syllable}).*)e$", "$1"),
-        _unmark,
     )
+    return F.when(F.length(word) < 3, word).otherwise(F.coalesce(special, regular))
 
 
-STEMMERS: Mapping[str, Callable[[Column | str], Column]] = {"porter": porter_stem, "porter2": porter2_stem}
+STEMMERS: Mapping[str, Callable[[Column], Column]] = {"porter": porter_stem, "porter2": porter2_stem}
 
 
-def _through(word: Column | str, *steps: Step) -> Column:
-    """Apply the steps in turn.
+def _through(word: Column, *steps: _Step) -> Column:
+    """Apply the steps in turn, unless the word's ending shows that none of them concerns it.
 
     The word travels in an array of one, so that a step may read its input several times without copying
     the earlier steps into the expression.
     """
-    return reduce(F.transform, steps, F.array(word))[0]
+    changes = [_mark_consonant_y, *[step.apply for step in steps], _unmark]
+    concerned = _may_end_with(word, [ending for step in steps for ending in step.endings])
+    return F.when(concerned, reduce(F.transform, changes, F.array(word))[0]).otherwise(word)
 
 
-def _if_ending(endings: Collection[str], change: Step) -> Step:
-    """Spare most words a step's regular expressions by looking at their last letters first."""
-    letters = min(map(len, endings))
-    tails = sorted({ending[-letters:] for ending in endings})
-    return lambda stem: F.when(F.substring(stem, -letters, letters).isin(tails), change(stem)).otherwise(stem)
+def _may_end_with(word: Column, endings: Collection[str]) -> Column:
+    """A look at the last letter or two, which is far cheaper than a regular expression."""
+    tails = sorted({ending[-2:] for ending in endings})
+    tests = [
+        F.substring(word, -size, size).isin([tail for tail in tails if len(tail) == size])
+        for size in sorted(set(map(len, tails)))
+    ]
+    return reduce(operator.or_, tests)
 
 
-def _rule(endings: Collection[str], pattern: str, replacement: str) -> Step:
-    return _if_ending(endings, lambda stem: F.regexp_replace(stem, pattern, replacement))
+def _rule(endings: Collection[str], pattern: str, replacement: str) -> _Step:
+    return _Step(endings, lambda stem: F.regexp_replace(stem, pattern, replacement))
 
 
-def _rewrite_suffix(table: Mapping[str, str], after: str) -> Step:
+def _rewrite_suffix(table: Mapping[str, str], after: str) -> _Step:
     pattern = _longest_suffix(table, after)
 
     def rewrite(stem: Column) -> Column:
         replacement = _look_up(table, F.regexp_extract(stem, pattern, 2))
         return F.concat_ws("", F.regexp_replace(stem, pattern, "$1"), replacement)
 
-    return _if_ending(table, rewrite)
+    return _Step(table, rewrite)
 
 
-def _drop_verb_ending(endings: Collection[str], short_word: str, doubled: str) -> Step:
+def _drop_verb_ending(endings: Collection[str], short_word: str, doubled: str) -> _Step:
     """Remove -ed or -ing after a vowel, then restore a silent e (hoping) or undo a doubling (hopping)."""
 
     def drop(stem: Column) -> Column:
@@ -158,7 +170,7 @@ def _drop_verb_ending(endings: Collection[str], short_word: str, doubled: str) -
         restored = F.regexp_replace(cut, f"^(.*(?:at|bl|iz)|{short_word})/", "$1e")
         return F.regexp_replace(restored, rf"(?:({doubled})\1)?/", "$1")
 
-    return _if_ending(endings, drop)
+    return _Step(endings, drop)
 
 
 def _longest_suffix(suffixes: Collection[str], after: str) -> str:
@@ -176,14 +188,6 @@ def _longest_suffix(suffixes: Collection[str], after: str) -> str:
     return f"^({after}.*?)({'|'.join(choices)})$"
 
 
-def _settle_special_words(word: Column) -> Column:
-    """Shield short and irregular words from the rules; take a leading apostrophe off the others."""
-    special = _PORTER2_IRREGULAR | {same: same for same in _PORTER2_UNCHANGED}
-    settled = F.when(F.length(word) < 3, word).otherwise(_look_up(special, word))
-    unquoted = F.when(word.startswith("'"), F.substr(word, F.lit(2)))
-    return F.coalesce(F.concat(settled, F.lit("#")), unquoted, word)
-
-
 def _look_up(table: Mapping[str, str], key: Column) -> Column:
     entries = ",".join(f"{old}:{new}" for old, new in table.items())
     return F.try_element_at(F.str_to_map(F.lit(entries)), key)

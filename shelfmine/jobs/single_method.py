@@ -32,14 +32,15 @@ def phrase_study_run(spark: SparkSession, input_dir: str, output_dir: str | None
     """Count phrases; return the bigrams of each book, weighted by tf-idf to show what sets it apart."""
     library = Library(spark, input_dir).check("book_lines", "stop_words")
     bigram = joined_ngram(2).alias("bigram")
-    by_book = materialize(corpora.phrases(library, 2, ["book_id"]))
+    lines = materialize(corpora.all_lines(library))
+    by_book = materialize(corpora.phrases(library, 2, ["book_id"], lines))
     weighted = tf_idf(by_book.select("book_id", bigram, "n"), "book_id", "bigram")
     with new_run(spark, output_dir) as results:
         stored = results.write_all(
             bigram_tf_idf=weighted.orderBy(F.desc("tf_idf"), "book_id", "bigram"),
-            raw_bigram_counts=count_ngrams(corpora.all_lines(library), 2).select(bigram, "n"),
+            raw_bigram_counts=count_ngrams(lines, 2).select(bigram, "n"),
             bigram_counts=sum_counts(by_book, "word1", "word2"),
-            trigram_counts=corpora.phrases(library, 3),
+            trigram_counts=corpora.phrases(library, 3, lines=lines),
         )
     return stored["bigram_tf_idf"]
 

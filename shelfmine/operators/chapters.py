@@ -18,18 +18,27 @@ def is_heading(pattern: str = HEADING_PATTERN) -> Column:
     return matches(F.col("text"), pattern)
 
 
-def segment_chapters(downloads: DataFrame, pattern: str = HEADING_PATTERN) -> DataFrame:
+def number_chapters(downloads: DataFrame, pattern: str = HEADING_PATTERN) -> DataFrame:
     """Blocked lines with their ``chapter``: the number of the book's headings up to and including them.
 
-    Front matter is dropped, and with it any book that has no heading. Numerals in headings are ignored.
+    Front matter is chapter 0. The numerals in headings are ignored, being unreliable.
     """
     headings = downloads.groupBy("book_id", line_block()).agg(
         F.size(F.collect_set(F.when(is_heading(pattern), F.col("line_no")))).alias("total")
     )
-    lines = with_running_total(blocked_lines(downloads), "chapter", is_heading(pattern).cast("int"), headings)
+    return with_running_total(blocked_lines(downloads), "chapter", is_heading(pattern).cast("int"), headings)
+
+
+def drop_front_matter(lines: DataFrame) -> DataFrame:
+    """Keep the lines from a book's first heading on. A book without a heading vanishes."""
     return lines.where(F.col("chapter") > 0)
 
 
+def segment_chapters(downloads: DataFrame, pattern: str = HEADING_PATTERN) -> DataFrame:
+    """`number_chapters` without the front matter."""
+    return drop_front_matter(number_chapters(downloads, pattern))
+
+
 def chunk_words(downloads: DataFrame, size: int) -> DataFrame:
     """``book_id, chunk, word`` for every word, where each ``size`` words of a book form a chunk, from 1."""
     lines = blocked_lines(downloads).withColumn("words", words("text"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmine.operators.frequency import with_proportions
-from shelfmine.operators.ranking import number_rows, top_with_ties
+from shelfmine.operators.ranking import number_rows, top_overall, top_with_ties
 from shelfmine.workspace import materialize
 
 
@@ -20,7 +20,7 @@ def order_levels(rows: DataFrame, label: str, value: str) -> DataFrame:
     return number_rows(rows, [value, label], "level", start=1).withColumn("level", F.col("level").cast("int"))
 
 
-def order_levels_within(rows: DataFrame, label: str, value: str, panel: Sequence[str] = ()) -> DataFrame:
+def order_levels_within(rows: DataFrame, label: str, value: str, panel: Sequence[str]) -> DataFrame:
     """`order_levels` separately in each panel, for rows that are already cut down to chart size."""
     return rows.withColumn("level", F.row_number().over(Window.partitionBy(*panel).orderBy(value, label)))
 
@@ -41,6 +41,6 @@ def top_shares(counts: DataFrame, n: int) -> DataFrame:
     The panels share one axis, on which words are ordered by their median count. Pass a stored or
     materialized table.
     """
-    top = materialize(top_with_ties(counts, "n", n).drop("place"))
-    levels = order_levels_within(top.groupBy("word").agg(F.median("n").alias("median")), "word", "median")
+    top = materialize(top_overall(counts, "n", n))
+    levels = order_levels(top.groupBy("word").agg(F.median("n").alias("median")), "word", "median")
     return with_proportions(top, of=counts).join(levels, "word").select(*top.columns, "proportion", "level")

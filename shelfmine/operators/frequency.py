@@ -44,8 +44,8 @@ def tf_idf(counts: DataFrame, document: str, term: str, within: Sequence[str] =
     """
     documents = counts.groupBy(*within, document).agg(F.count("*").alias("_terms"), F.sum("n").alias("_length"))
     documents = with_group_totals(materialize(documents), within, [document], _documents=F.count("*"))
-    rows = with_group_totals(counts, [*within, term], [document], _holders=F.count("*"))
-    rows = salted_join(rows, documents, [*within, document], [term], size="_terms")
+    rows = with_group_totals(counts, [term, *within], [document], _holders=F.count("*"))
+    rows = salted_join(rows, documents, [document, *within], [term], size="_terms")
     tf = F.col("n") / F.col("_length")
     idf = F.ln(F.col("_documents") / F.col("_holders"))
     return rows.select(*counts.columns, tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tf_idf"))

@@ -37,7 +37,9 @@ def blocked_lines(downloads: DataFrame) -> DataFrame:
     """
     line = F.struct(*[name for name in downloads.columns if name != "book_id"])
     blocks = downloads.groupBy("book_id", line_block()).agg(F.collect_set(line).alias("lines"))
-    return blocks.select(*BLOCK, F.inline("lines"))
+    # A join would push this filter down on one side only, and the two sides could no longer share the shuffle.
+    keyed = blocks.where(F.col("book_id").isNotNull() & F.col("block").isNotNull())
+    return keyed.select(*BLOCK, F.inline("lines"))
 
 
 def with_running_total(

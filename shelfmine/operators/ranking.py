@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from shelfmine.workspace import materialize
 
 
-def top_with_ties(rows: DataFrame, value: str, n: int, by: Sequence[str] = ()) -> DataFrame:
+def top_overall(rows: DataFrame, value: str, n: int) -> DataFrame:
+    """The rows that fewer than ``n`` rows exceed in ``value``. They stay spread out, however many tie."""
+    cutoff = rows.orderBy(F.desc(value)).limit(n).agg(F.min(value)).scalar()
+    return rows.where(F.col(value) >= cutoff)
+
+
+def top_with_ties(rows: DataFrame, value: str, n: int, by: Sequence[str]) -> DataFrame:
     """The rows that fewer than ``n`` rows of their group exceed in ``value``, with their rank as ``place``.
 
     Spark applies the limit inside every task before it shuffles, so a hot group sends only its leaders.
@@ -18,12 +24,17 @@ def top_with_ties(rows: DataFrame, value: str, n: int, by: Sequence[str] = ()) -
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int, by: Sequence[str] = ()) -> DataFrame:
+def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int, by: Sequence[str]) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 as ``place``. Scales like `top_with_ties`."""
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
+def falling(score: str, decimals: int) -> Column:
+    """Order by a computed score, to so many decimals that floating-point noise does not break its ties."""
+    return F.rint(F.col(score) * 10.0**decimals).desc()
+
+
 def most_frequent(item: str, count: str = "n") -> Column:
     """Aggregate to the ``item`` with the greatest ``count``, the lowest item on ties."""
     return F.min_by(item, F.struct(-F.col(count), item))

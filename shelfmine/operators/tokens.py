@@ -35,4 +35,4 @@ def stem_words(rows: DataFrame, algorithm: str = "porter") -> DataFrame:
     """Add the ``stem`` of each ``word``, by the ``"porter"`` or the ``"porter2"`` algorithm."""
     if algorithm not in STEMMERS:
         raise ValueError(f"Unknown stemmer {algorithm!r}; choose from {sorted(STEMMERS)}.")
-    return rows.withColumn("stem", STEMMERS[algorithm]("word"))
+    return rows.withColumn("stem", STEMMERS[algorithm](F.col("word")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmine import corpora, study
-from shelfmine.operators.charts import order_levels_within
+from shelfmine.operators.charts import order_levels
 from shelfmine.operators.frequency import count_words
 from shelfmine.operators.lines import attach_metadata
 from shelfmine.operators.ranking import top_with_ties
@@ -32,7 +32,7 @@ def sentiment_bar_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Bars for the occurrences of each label in the chapters, in axis order."""
     library = Library(spark, input_dir)
     counts = sentiment_counts(corpora.chapters(library), corpora.emotion_labels(library))
-    return order_levels_within(counts, "sentiment", "n")
+    return order_levels(counts, "sentiment", "n")
 
 
 def chapter_sentiment_arc(spark: SparkSession, input_dir: str) -> DataFrame:

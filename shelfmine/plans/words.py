@@ -18,7 +18,7 @@ from shelfmine.operators.frequency import (
     with_proportions,
 )
 from shelfmine.operators.lines import attach_metadata
-from shelfmine.operators.ranking import first_rows, number_rows
+from shelfmine.operators.ranking import falling, first_rows, number_rows
 from shelfmine.operators.tokens import remove_stop_words, stem_words, tokenize_words
 from shelfmine.sources.library import Library
 from shelfmine.workspace import materialize
@@ -91,7 +91,7 @@ def document_keywords(spark: SparkSession, input_dir: str) -> DataFrame:
     """The five most telling words of each document, by tf-idf among the documents of its language."""
     counts = count_words(Library(spark, input_dir).texts("documents"), ["lang", "doc_id"])
     weighted = tf_idf(materialize(counts), "doc_id", "word", within=["lang"])
-    top = first_rows(weighted, [F.round("tf_idf", 9).desc(), "word"], study.TOP_WORDS, by=["doc_id"])
+    top = first_rows(weighted, [falling("tf_idf", decimals=9), "word"], study.TOP_WORDS, by=["doc_id"])
     return top.select("doc_id", "place", "word", "n", "tf_idf")
 
 

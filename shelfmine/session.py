@@ -1,4 +1,4 @@
-"""Spark session settings that suit the library's jobs."""
+"""Spark session settings that suit the library's jobs. No result depends on them."""
 
 from collections.abc import Mapping
 
@@ -8,16 +8,24 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even if that costs a later operator its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let Spark drop its own shuffle files and checkpoints once they are of no more use; fits make many.
+    # Join by hashing instead of sorting where every partition of the smaller side is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let Spark drop its shuffle files as soon as a query ends; a model fit makes many.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(name: str = "shelfmine", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Master and sizing are left to ``spark-submit`` or ``settings``.
+    """Get or create a session. Master and sizing are left to ``spark-submit`` or ``settings``."""
+    builder = SparkSession.builder.appName(name).config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    set_unless_chosen(spark, RECOMMENDED_SETTINGS)
+    return spark
 
-    No result depends on the recommended settings, so any other session works as well.
-    """
-    chosen = RECOMMENDED_SETTINGS | dict(settings or {})
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the ``settings`` that the user has not made, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -35,12 +35,16 @@ class KeyedTable:
             erasures = replacing.select(*self._key, F.lit(True).alias("_erased"))
             rows = rows.unionByName(erasures, allowMissingColumns=True)
         change = self._changes.write(version, rows)
-        if len(self._live_versions()) > CHANGES_PER_SNAPSHOT:
+        live = self._live_versions()
+        if len(live) > CHANGES_PER_SNAPSHOT:
             self._snapshots.write(version, self.read())
+            # The versions just merged stay until the next snapshot, for readers that are still using them.
+            for versions in (self._changes, self._snapshots):
+                versions.discard_own(before=min(live))
         return change
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were ``before`` a version. Later upserts do not alter them."""
+        """The rows as they are now, or as they were ``before`` a version. The next upserts leave them be."""
         versions = self._live_versions(before)
         if not versions:
             return self._spark.createDataFrame([], self._schema).limit(0)

@@ -2,6 +2,7 @@
 
 import os
 import re
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,8 +29,9 @@ def read_text_folder(spark: SparkSession, folder: str, escaped_names: bool = Fal
 def write_text_folder(files: DataFrame, folder: str) -> None:
     """Write each ``doc_id, text`` row with text as a file in ``folder``, which must not exist yet.
 
-    Executors write the files, and a retried task writes the same bytes again. Characters that Spark could
-    not read back in a file name are percent-escaped; spaces, brackets and plus signs are not among them.
+    Executors write the files, each under a hidden name first, so that a task that dies or runs twice
+    leaves none cut short. Characters that Spark could not read back in a file name are percent-escaped;
+    spaces, brackets and plus signs are not among them.
     """
     # Writing no rows through Spark creates the folder, and fails if it is already there.
     files.select("doc_id", "text").limit(0).write.partitionBy("doc_id").text(str(folder))
@@ -42,5 +44,7 @@ def _write_files(folder: str, rows: Iterator[Row]) -> None:
     files, root = fs.FileSystem.from_uri(uri)
     for doc_id, content in rows:
         name = _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", doc_id)
-        with files.open_output_stream(f"{root}/{name}", compression=None) as stream:
+        draft = f"{root}/_{uuid.uuid4().hex}"
+        with files.open_output_stream(draft) as stream:
             stream.write(content)
+        files.move(draft, f"{root}/{name}")

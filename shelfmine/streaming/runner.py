@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfmine.session import set_unless_chosen
 from shelfmine.sources.keyed_table import KeyedTable
 from shelfmine.sources.library import SCHEMAS, Library
 from shelfmine.sources.versions import Versions
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -67,13 +69,11 @@ class StreamJob:
     def run(self, writer: DataStreamWriter) -> None:
         """Start from the checkpoint and wait for the stream to end."""
         trigger = {"processingTime": self._feed.interval} if self._feed.interval else {"availableNow": True}
-        unset = [name for name in _STATE_SETTINGS if self._spark.conf.get(name, None) is None]
+        borrowed = set_unless_chosen(self._spark, _STATE_SETTINGS)
         try:
-            for name in unset:
-                self._spark.conf.set(name, _STATE_SETTINGS[name])
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint").awaitTermination()
         finally:
-            for name in unset:
+            for name in borrowed:
                 self._spark.conf.unset(name)
 
     def _replay(self, table: str) -> Feed:

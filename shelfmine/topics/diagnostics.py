@@ -6,11 +6,11 @@ gamma, doc_length``. Both have a row for every topic, and topics are numbered fr
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmine.functions.numeric import ordered_list, relative_entropy
-from shelfmine.operators.ranking import first_rows, top_with_ties
+from shelfmine.operators.ranking import falling, first_rows, top_with_ties
 from shelfmine.operators.sentiment import tag_sentiment, word_labels
 from shelfmine.operators.skew import salted_join
 
@@ -49,7 +49,7 @@ def relevant_terms(weighted: DataFrame, blends: Sequence[float] = (0.6,), n: int
         .withColumn("blend", F.explode(F.lit(list(blends))))
         .withColumns({"relevance": blend * F.ln("beta") + (1 - blend) * F.ln(lift), "lift": lift})
     )
-    top = first_rows(scored, [_falling("relevance", decimals=6), "term"], n, by=[*TOPIC, "blend"])
+    top = first_rows(scored, [falling("relevance", decimals=6), "term"], n, by=[*TOPIC, "blend"])
     return top.select(*TOPIC, "blend", "place", "term", "relevance", "beta", "lift")
 
 
@@ -63,7 +63,7 @@ def salient_terms(weighted: DataFrame, n: int = TERMS_SHOWN) -> DataFrame:
         .groupBy("model_id", "term")
         .agg(saliency.alias("saliency"))
     )
-    top = first_rows(scored, [_falling("saliency", decimals=9), "term"], n, by=["model_id"])
+    top = first_rows(scored, [falling("saliency", decimals=9), "term"], n, by=["model_id"])
     return top.select("model_id", "place", "term", "saliency")
 
 
@@ -104,8 +104,3 @@ def topic_emotions(terms: DataFrame, lexicon: DataFrame) -> DataFrame:
         .select(*TOPIC, F.explode("labels").alias("sentiment"), F.lit(0.0).alias("beta"))
     )
     return tagged.select(zeros.columns).union(zeros).groupBy(*TOPIC, "sentiment").agg(F.sum("beta").alias("weight"))
-
-
-def _falling(score: str, decimals: int) -> Column:
-    """Order by a computed score without letting floating-point noise decide between equal ones."""
-    return F.round(score, decimals).desc()

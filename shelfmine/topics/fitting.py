@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmine.operators.skew import with_group_totals
+from shelfmine.operators.skew import salted_join
 from shelfmine.sources.versions import Versions
 from shelfmine.topics import tiles
 from shelfmine.topics.em import TiledCorpus, cached_corpus, fit_single_tiles
@@ -59,32 +59,37 @@ def fit_lda_per_group(
     max_topics: int,
     seed: int,
     iterations: int = LDA_ITERATIONS,
-    prior: Dirichlet = Dirichlet(),
+    top_terms: int | None = None,
 ) -> TopicModel:
     """Fit a model of its own to each ``group`` (an integer column) of two or more documents.
 
     A model has as many topics as documents, up to ``max_topics``, and the group as its ``model_id``.
     Groups that fit in one tile are finished in a single task; larger ones are spread like any corpus.
+    With ``top_terms``, a term is reported only if it may be among that many first ones of some topic.
     """
     counts = counts.withColumn("corpus", F.col(group).cast("long"))
-    documents = with_group_totals(
-        _document_sizes(counts), ["corpus"], ["document"], documents=F.count("*"), corpus_cells=F.sum("cells")
-    )
-    documents = materialize(
-        documents.where(F.col("documents") >= 2)
+    documents = _document_sizes(counts)
+    corpora = materialize(
+        documents.groupBy("corpus")
+        .agg(F.count("*").alias("documents"), F.sum("cells").alias("cells"))
+        .where(F.col("documents") >= 2)
         .withColumn("topics", F.least("documents", F.lit(max_topics)).cast("int"))
-        .withColumn("tiles", F.ceil(F.col("corpus_cells") / tiles.CELLS_PER_TILE).cast("int"))
-        .drop("documents", "corpus_cells")
+        .withColumn("tiles", F.ceil(F.col("cells") / tiles.CELLS_PER_TILE).cast("int"))
     )
     large = F.col("tiles") > 1
-    cells, large_cells = documents.agg(F.sum("cells"), F.sum(F.when(large, F.col("cells")))).first()
-    partitions = max(_tile_count(cells or 0), counts.sparkSession.sparkContext.defaultParallelism)
-    packed = materialize(tiles.cut_into_tiles(counts, documents, seed, partitions))
-    vectors = fit_single_tiles(packed.where(~large), prior, iterations, partial(model_vectors, prior), VECTOR_SCHEMA)
-    if not large_cells:
+    all_cells, large_tiles = corpora.agg(F.sum("cells"), F.sum(F.when(large, F.col("tiles")))).first()
+    partitions = max(_tile_count(all_cells or 0), counts.sparkSession.sparkContext.defaultParallelism)
+    cells = salted_join(tiles.with_pieces(counts, documents), corpora, ["corpus"], ["term"], "cells", "inner")
+    packed = materialize(tiles.cut_into_tiles(cells, seed, partitions))
+
+    prior = Dirichlet()
+    report = partial(model_vectors, prior, top_terms=top_terms)
+    vectors = fit_single_tiles(packed.where(~large), prior, iterations, report, VECTOR_SCHEMA)
+    if not large_tiles:
         return _model(vectors, F.col("corpus"))
-    with cached_corpus(packed.where(large), _tile_count(large_cells)) as corpus:
-        return _model(vectors.union(_vectors(corpus, corpus.fit(prior, iterations), prior)), F.col("corpus"))
+    with cached_corpus(packed.where(large), large_tiles) as corpus:
+        spread = corpus.visit(corpus.fit(prior, iterations), report, VECTOR_SCHEMA)
+        return _model(vectors.union(spread), F.col("corpus"))
 
 
 @contextmanager
@@ -92,19 +97,20 @@ def tiled_corpus(counts: DataFrame, seed: int, min_documents: int = 0) -> Iterat
     """All of ``counts`` as one corpus, ready for any number of fits."""
     counts = counts.withColumn("corpus", F.lit(0).cast("long"))
     documents = _document_sizes(counts)
-    found, cells = documents.agg(F.count("*"), F.sum("cells")).first()
+    found, size = documents.agg(F.count("*"), F.sum("cells")).first()
     if found < min_documents:
         raise ValueError(f"This model needs at least {min_documents} documents, but the corpus has {found}.")
-    count = _tile_count(cells or 0)
-    documents = documents.withColumns({"tiles": F.lit(count), "topics": F.lit(None).cast("int")})
-    with cached_corpus(materialize(tiles.cut_into_tiles(counts, documents, seed, count)), count) as corpus:
+    count = _tile_count(size or 0)
+    layout = {"tiles": F.lit(count), "topics": F.lit(None).cast("int")}
+    cells = tiles.with_pieces(counts, documents).withColumns(layout)
+    with cached_corpus(materialize(tiles.cut_into_tiles(cells, seed, count)), count) as corpus:
         yield corpus
 
 
 def progress_of(folder: str, counts: DataFrame, *settings: object) -> Versions:
     """Where work on exactly these counts and settings is recorded, so that no other work is resumed."""
     content = counts.agg(F.count("*"), F.bit_xor(F.xxhash64("document", "term", "n"))).first()
-    layout = (tiles.CELLS_PER_TILE, tiles.PIECES_PER_TILE, _tile_count(content[0]))
+    layout = (tiles.CELLS_PER_TILE, tiles.CELLS_PER_PIECE, _tile_count(content[0]))
     fingerprint = hashlib.sha256(repr((*content, *layout, *settings)).encode()).hexdigest()[:16]
     return Versions(counts.sparkSession, f"{folder}/{fingerprint}")
 

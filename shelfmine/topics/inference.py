@@ -22,8 +22,8 @@ def infer_mixtures(counts: DataFrame, document: Sequence[str], terms: DataFrame,
     takes all its steps in one task; a longer one is split, and its pieces meet after every step.
     """
     betas = terms.groupBy("term").agg(ordered_list("beta", by="topic").alias("beta"))
-    usable = betas.where(F.array_max("beta") > 0)
-    cells = materialize(salted_join(materialize(counts), usable, ["term"], document, how="inner"))
+    known = materialize(counts.join(terms.where(F.col("beta") > 0), "term", "left_semi"))
+    cells = materialize(salted_join(known, betas, ["term"], document))
     piece_count = F.ceil(F.count("*") / TERMS_PER_PIECE)
     sized = with_group_totals(cells, document, ["term"], words=F.sum("n"), pieces=piece_count)
     key = [*document, "words", "pieces"]

@@ -52,14 +52,16 @@ class TopicModel:
         return _by_topic(both, "probability").select("matrix", "topic", "item", "probability")
 
 
-def model_vectors(prior: Prior, estimate: Estimate) -> pa.Table:
-    """Rows of `VECTOR_SCHEMA` for the terms and documents that a tile owns."""
-    tile, documents = estimate.tile, estimate.documents()
+def model_vectors(prior: Prior, estimate: Estimate, top_terms: int | None = None) -> pa.Table:
+    """Rows of `VECTOR_SCHEMA` for the documents and terms that a tile owns, or only its ``top_terms``."""
+    tile, documents, beta = estimate.tile, estimate.documents(), estimate.beta(np.float64)
     names = pc.utf8_slice_codeunits(tile.names, 1)
     weights = prior.weights(documents).astype(np.float64)
-    gamma = _rows(estimate, "gamma", names[tile.documents], weights / weights.sum(axis=0), tile.doc_lengths)
-    beta = _rows(estimate, "beta", names[tile.terms], estimate.beta(np.float64))
-    parts = [pa.concat_tables([gamma, beta]).filter(estimate.sums.owned)]
+    reported = estimate.sums.owned.copy()
+    if top_terms and top_terms < beta.shape[1]:
+        reported[tile.terms] &= (beta >= np.partition(beta, -top_terms)[:, [-top_terms]]).any(axis=0)
+    gamma_rows = _rows(estimate, "gamma", names[tile.documents], weights / weights.sum(axis=0), tile.doc_lengths)
+    parts = [pa.concat_tables([gamma_rows, _rows(estimate, "beta", names[tile.terms], beta)]).filter(reported)]
     if isinstance(prior, LogisticNormal) and estimate.sums.reporter:
         mean, covariance = prior.normal(documents.moments, estimate.topics)
         topics = [str(topic + 1) for topic in range(estimate.topics)]

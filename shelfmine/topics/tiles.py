@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfmine.operators.skew import salted_join
 
 CELLS_PER_TILE = 250_000
-PIECES_PER_TILE = 16
+CELLS_PER_PIECE = 15_000
 
 TILE_SCHEMA = "corpus long, tile int, tiles int, topics int, names array<string>, arrays binary"
 
@@ -64,18 +64,28 @@ class Tile:
         return np.array([np.bincount(terms, topic) for topic in cells], dtype=np.float32)
 
 
-def cut_into_tiles(counts: DataFrame, documents: DataFrame, seed: int, partitions: int) -> DataFrame:
-    """Pack ``corpus, document, term, n`` counts into rows of `TILE_SCHEMA`.
+def with_pieces(counts: DataFrame, documents: DataFrame) -> DataFrame:
+    """Deal the cells of long documents out into pieces, which remember their document's ``doc_length``.
 
-    ``documents`` gives each document's ``cells`` and ``doc_length`` and its corpus's ``tiles`` and
-    ``topics``. Long documents are dealt out in pieces. The layout depends on the data and the seed
-    alone, not on row order or cluster size, which is what makes a fit repeatable.
+    ``documents`` has ``corpus, document, cells, doc_length``. Any other cell gets 0 for both columns.
     """
-    cells = salted_join(counts, documents, ["corpus", "document"], ["term"], size="cells", how="inner")
-    cells = cells.withColumns({f"{kind}_hash": F.xxhash64(F.lit(seed), kind) for kind in ("document", "term")})
-    piece = F.pmod("term_hash", F.ceil(F.col("cells") * PIECES_PER_TILE / CELLS_PER_TILE))
-    cells = cells.withColumn("tile", F.pmod(F.xxhash64("document_hash", piece), "tiles").cast("int"))
-    return by_tile(spread_tiles(cells, partitions)).applyInArrow(_pack, TILE_SCHEMA)
+    long_documents = documents.where(F.col("cells") > CELLS_PER_PIECE)
+    if long_documents.isEmpty():
+        return counts.withColumns({"piece": F.lit(0).cast("long"), "doc_length": F.lit(0)})
+    cells = salted_join(counts, long_documents, ["document", "corpus"], ["term"], size="cells")
+    piece = F.pmod(F.xxhash64("term"), F.ceil(F.col("cells") / CELLS_PER_PIECE))
+    return cells.withColumn("piece", piece).fillna(0, ["piece", "doc_length"]).drop("cells")
+
+
+def cut_into_tiles(cells: DataFrame, seed: int, partitions: int) -> DataFrame:
+    """Pack the cells of `with_pieces`, with their corpus's ``tiles`` and ``topics``, into `TILE_SCHEMA` rows.
+
+    The layout depends on the data alone, not on row order or cluster size, which makes a fit repeatable.
+    """
+    tile = F.pmod(F.xxhash64("document", "piece"), "tiles").cast("int").alias("tile")
+    placed = cells.select("corpus", tile, "tiles", "topics", "document", "doc_length", "term", "n")
+    hashes = {f"{kind}_hash": F.xxhash64(F.lit(seed), kind) for kind in ("document", "term")}
+    return by_tile(spread_tiles(placed, partitions).withColumns(hashes)).applyInArrow(_pack, TILE_SCHEMA)
 
 
 def spread_tiles(rows: DataFrame, partitions: int) -> DataFrame:
@@ -98,22 +108,31 @@ def unpack_tiles(rows: pa.Table | pa.RecordBatch) -> Iterator[Tile]:
 
 
 def _pack(cells: pa.Table) -> pa.Table:
-    cells = cells.sort_by([("document", "ascending"), ("term", "ascending")])
-    documents, terms = (cells[kind].combine_chunks().dictionary_encode() for kind in ("document", "term"))
-    _, document_starts, cells_per_document = np.unique(documents.indices, return_index=True, return_counts=True)
-    _, term_starts = np.unique(terms.indices, return_index=True)
+    documents, document_hashes, cell_documents = _encode(cells, "document")
+    terms, term_hashes, cell_terms = _encode(cells, "term")
+    order = np.argsort(cell_documents * len(terms) + cell_terms)
+    doc_lengths = np.bincount(cell_documents, cells["n"]).astype(np.int64)
+    np.maximum.at(doc_lengths, cell_documents, cells["doc_length"].cast(pa.int64()).to_numpy())
     arrays = io.BytesIO()
     np.savez(
         arrays,
-        hashes=np.append(cells["document_hash"].take(document_starts), cells["term_hash"].take(term_starts)),
-        doc_lengths=cells["doc_length"].take(document_starts),
-        cells_per_document=cells_per_document,
-        cell_terms=terms.indices,
-        cell_counts=cells["n"],
-    )
-    names = pa.concat_arrays(
-        [pc.binary_join_element_wise(kind, coded.dictionary, "") for kind, coded in (("d", documents), ("t", terms))]
+        hashes=np.append(document_hashes, term_hashes),
+        doc_lengths=doc_lengths,
+        cells_per_document=np.bincount(cell_documents),
+        cell_terms=cell_terms[order].astype(np.int32),
+        cell_counts=cells["n"].to_numpy()[order],
     )
+    names = pa.concat_arrays([documents, terms])
     row = cells.select(["corpus", "tile", "tiles", "topics"]).slice(0, 1)
     row = row.append_column("names", pa.ListArray.from_arrays([0, len(names)], names))
     return row.append_column("arrays", pa.array([arrays.getvalue()]))
+
+
+def _encode(cells: pa.Table, kind: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The sorted names of a tile's documents or terms, their hashes, and each cell's place among them."""
+    coded = cells[kind].combine_chunks().dictionary_encode()
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    places = np.argsort(order)[coded.indices.to_numpy()]
+    hashes = np.empty(len(order), np.int64)
+    hashes[places] = cells[f"{kind}_hash"].to_numpy()
+    return pc.binary_join_element_wise(kind[0], coded.dictionary.take(order), ""), hashes, places

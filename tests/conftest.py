@@ -44,6 +44,12 @@ def odd_dir(tmp_path_factory):
     return write_odd_library(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def themed_dir(tmp_path_factory):
+    """The hand-made library, plus a dozen books on six planted themes."""
+    return write_odd_library(tmp_path_factory.mktemp("themed"), themed_books=12)
+
+
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Shrink every size limit, so that a few rows take the paths meant for very large inputs."""

@@ -84,7 +84,8 @@ LEXICON = [
 ]
 
 
-def write_odd_library(folder):
+def write_odd_library(folder, themed_books=0):
+    """Write all input tables. ``themed_books`` are added to give topic models something to find."""
     dice = random.Random(7)
     lines = _lines(dice)
     texts = [*AWKWARD_LINES, *(file[-1] for file in FILES), "sea sea", "sea sea"]
@@ -92,7 +93,7 @@ def write_odd_library(folder):
     tables = {
         "book_lines": lines,
         "book_files": [(name, book, NEW_YEAR + timedelta(days), text) for name, book, days, text in FILES],
-        "book_catalog": CATALOG,
+        "book_catalog": list(CATALOG),
         "reading_list": list(enumerate(WANTED)),
         "stop_words": STOP_WORDS,
         "emotion_lexicon": LEXICON,
@@ -102,6 +103,12 @@ def write_odd_library(folder):
         "documents": [(number, text, ["en", None, "fr"][number % 3]) for number, text in enumerate(texts)],
         "pages": list(enumerate([*texts, "<p\nclass=x>The R2-D2 &amp; 42nd</p><script>var t</script>"])),
     }
+    for book in range(100, 100 + themed_books):
+        text = _themed_text(dice, theme=book % 6)
+        tables["book_lines"] += [(book, line_no, line, NEW_YEAR) for line_no, line in enumerate(text)]
+        tables["book_files"].append((f"{book}.txt", book, NEW_YEAR, "\n".join(text)))
+        tables["book_catalog"].append((book, f"Volume {book}", 9, "en", True, "public domain"))
+        tables["reading_list"].append((book, f"Volume {book}"))
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", name, rows)
     return str(folder)
@@ -127,6 +134,17 @@ def _lines(dice):
     return rows
 
 
+def _themed_text(dice, theme):
+    """Five chapters. Most lines use the words of the book's own theme, the others those of any theme."""
+    text = []
+    for line_no in range(100):
+        initial = "bdfgkl"[theme if dice.random() < 0.8 else dice.randrange(6)]
+        words = [f"{initial}{vowel}{final}" for vowel in "aeiou" for final in "bckmnprt"]
+        line = " ".join(dice.choices(words, [1 / (rank + 3) for rank in range(len(words))], k=6))
+        text.append(line if line_no % 20 else "BOOK I")
+    return text
+
+
 def _models(dice):
     """Model 2 has a single document, and in model 3 one topic's gamma never varies."""
     terms, documents = [], []

@@ -20,9 +20,9 @@ from tests.support import LINE_SCHEMA, frame, rows_of, settings
 TEN_PARTITIONS = {"spark.sql.shuffle.partitions": "10"}
 
 
-def plan_of(result):
+def plan_of(result, mode="formatted"):
     with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
+        result.explain(mode)
     return text.getvalue()
 
 
@@ -103,6 +103,14 @@ def test_text_is_split_once_and_in_the_jvm(spark, sample_dir, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["chunk_word_counts", "cross_line_bigram_counts", "quote_search_all"])
+def test_text_is_shuffled_once(spark, odd_dir, as_if_huge, name):
+    result = commands()[name](spark, odd_dir)
+    result.collect()
+    final_plan = plan_of(result, "simple").split("== Initial Plan ==")[0]
+    assert final_plan.count("partial_collect_set(struct") == 1
+
+
 @pytest.mark.parametrize("name", ["top_topic_terms", "term_relevance", "term_saliency", "keyword_companion_words"])
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan_of(commands()[name](spark, sample_dir)))

@@ -98,3 +98,12 @@ def test_keyed_table(spark, tmp_path, monkeypatch, changes_per_snapshot):
     assert rows_of(table.read()) == [(1, "e"), (3, "g"), (4, "f")]
     assert rows_of(table.read(before=3)) == [(1, "e"), (3, "d")]
     assert first_state.count() == 4
+
+
+def test_keyed_table_does_not_pile_up_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 2)
+    table = KeyedTable(spark, tmp_path, "id long", key=["id"])
+    for number in range(9):
+        table.upsert(spark.range(number, number + 1))
+    assert rows_of(table.read()) == [(number,) for number in range(9)]
+    assert len(list(tmp_path.glob("*/v*"))) == 5

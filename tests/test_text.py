@@ -13,7 +13,7 @@ from shelfmine.operators.columns import separate_column, unite_columns
 from shelfmine.operators.corpus import preprocess_text
 from shelfmine.operators.frequency import count_rows, count_words, tf_idf
 from shelfmine.operators.ngrams import count_ngrams, filter_ngrams, joined_ngram, tokenize_ngrams
-from shelfmine.operators.ranking import top_with_ties
+from shelfmine.operators.ranking import top_overall
 from shelfmine.operators.search import count_matches, search_lines
 from shelfmine.operators.sentiment import sentiment_counts, sentiment_summary
 from shelfmine.operators.tokens import remove_stop_words
@@ -119,7 +119,7 @@ def test_heading_pattern_is_a_parameter(poems):
 def test_top_words_keep_ties(poems, stop_words):
     counts = remove_stop_words(count_words(segment_chapters(poems)), stop_words, ["thee", "thy", "thou"])
     expected = {"book": 5, "sea": 4, "green": 3, "death": 2, "love": 2, "woman": 2}
-    assert dict(rows_of(top_with_ties(counts, "n", 5), "word", "n")) == expected
+    assert dict(rows_of(top_overall(counts, "n", 5), "word", "n")) == expected
 
 
 def test_ngrams_stay_within_lines(poems):

@@ -1,4 +1,4 @@
-"""The study's models on the themed sample library: complete, normalised, and better than no model."""
+"""The study's models on themed text: complete, normalised, and better than no model."""
 
 import itertools
 import json
@@ -30,6 +30,11 @@ LDA_FITS = {
 }
 
 
+@pytest.fixture(params=["sample_dir", "themed_dir"])
+def library(request):
+    return request.getfixturevalue(request.param)
+
+
 def term_totals(cells):
     totals = Counter()
     for _, term, n in cells:
@@ -52,51 +57,51 @@ def assert_good_model(probabilities, topics, cells):
 
 
 @pytest.mark.parametrize("name", LDA_FITS)
-def test_lda_fits(spark, sample_dir, name):
+def test_lda_fits(spark, library, name):
     topics, cells = LDA_FITS[name]
-    assert_good_model(commands()[name](spark, sample_dir), topics, sql_rows(sample_dir, cells))
+    assert_good_model(commands()[name](spark, library), topics, sql_rows(library, cells))
 
 
-def test_line_topics(spark, sample_dir, tmp_path):
-    assert_good_model(line_topics_run(spark, sample_dir, tmp_path), 10, sql_rows(sample_dir, LINE_CELLS))
+def test_line_topics(spark, library, tmp_path):
+    assert_good_model(line_topics_run(spark, library, tmp_path), 10, sql_rows(library, LINE_CELLS))
     sizes = dict(topic_covariance=100, topic_summary=10, term_relevance=300, term_saliency=30, topic_distances=45)
     assert {table: latest_run(spark, tmp_path).read(table).count() for table in sizes} == sizes
 
 
-def test_stemmed_correlated_topics(spark, sample_dir, tmp_path):
-    probabilities = topic_fits.stemmed_correlated_topics(spark, sample_dir, tmp_path)
+def test_stemmed_correlated_topics(spark, library, tmp_path):
+    probabilities = topic_fits.stemmed_correlated_topics(spark, library, tmp_path)
     run = latest_run(spark, tmp_path)
     cells = [(f"{row.book_id}_{row.line_no}", row.term, row.n) for row in run.read("documents").collect()]
     assert_good_model(probabilities, 5, cells)
     assert "title" in run.read("metadata").columns
 
 
-def test_top_terms_of_correlated_topics_share_lines(spark, sample_dir):
-    summary = rows_of(topic_fits.correlated_topics_34(spark, sample_dir))
+def test_top_terms_of_correlated_topics_share_lines(spark, library):
+    summary = rows_of(topic_fits.correlated_topics_34(spark, library))
     assert [topic for topic, *_ in summary] == list(range(1, 35))
     assert sum(share for _, share, _ in summary) == pytest.approx(1)
     assert len({frozenset(terms.split()) for *_, terms in summary}) == 34
     lines_with = defaultdict(set)
-    for line, term, _ in sql_rows(sample_dir, LINE_CELLS):
+    for line, term, _ in sql_rows(library, LINE_CELLS):
         lines_with[term].add(line)
     pairs = [pair for *_, top in summary for pair in itertools.combinations(map(lines_with.get, top.split()), 2)]
     by_chance = sum(len(a) * len(b) for a, b in pairs) / len(set().union(*lines_with.values()))
     assert sum(len(a & b) for a, b in pairs) > 1.5 * by_chance
 
 
-def test_file_correlated_topics(spark, sample_dir):
-    summary = rows_of(topic_fits.file_correlated_topics(spark, sample_dir))
+def test_file_correlated_topics(spark, library):
+    summary = rows_of(topic_fits.file_correlated_topics(spark, library))
     assert sum(share for _, share, _ in summary) == pytest.approx(1)
     assert len(summary) == 10 and len({terms for *_, terms in summary}) > 5
 
 
-def test_per_book_models(spark, sample_dir):
+def test_per_book_models(spark, library):
     chapters, vocabulary = defaultdict(set), defaultdict(set)
-    for book, chapter, word in sql_rows(sample_dir, f"{WITH_LINES} SELECT book_id, chapter, word FROM chapter_words"):
+    for book, chapter, word in sql_rows(library, f"{WITH_LINES} SELECT book_id, chapter, word FROM chapter_words"):
         chapters[book].add(chapter)
         vocabulary[book].add(word)
     lists = defaultdict(list)
-    for book, topic, _, word, beta in rows_of(topic_fits.per_book_topic_models(spark, sample_dir)):
+    for book, topic, _, word, beta in rows_of(topic_fits.per_book_topic_models(spark, library)):
         lists[book, topic].append((word, beta))
 
     modelled = {book: min(len(found), 34) for book, found in chapters.items() if len(found) >= 2}
@@ -108,11 +113,11 @@ def test_per_book_models(spark, sample_dir):
     assert len({(book, frozenset(dict(top))) for (book, _), top in lists.items()}) > 0.9 * len(lists)
 
 
-def test_every_size_in_the_sweep_beats_a_single_topic(spark, sample_dir, tmp_path):
-    totals = term_totals(sql_rows(sample_dir, CHAPTER_CELLS))
+def test_every_size_in_the_sweep_beats_a_single_topic(spark, library, tmp_path):
+    totals = term_totals(sql_rows(library, CHAPTER_CELLS))
     single = math.lgamma(0.1 * len(totals)) - math.lgamma(totals.total() + 0.1 * len(totals))
     single += sum(math.lgamma(n + 0.1) - math.lgamma(0.1) for n in totals.values())
-    topics, scores, scaled, best = zip(*rows_of(topic_count_sweep_run(spark, sample_dir, tmp_path)))
+    topics, scores, scaled, best = zip(*rows_of(topic_count_sweep_run(spark, library, tmp_path)))
     assert topics == tuple(range(10, 76, 5))
     assert single < min(scores) < max(scores) < 0
     assert (min(scaled), max(scaled)) == (0, 1) and best == tuple(score == max(scores) for score in scores)
@@ -126,9 +131,9 @@ def test_sweeps_of_whole_books(spark, odd_dir):
     assert sorted(row.corpus for row in curves if row.best) == ["files", "titles"]
 
 
-def test_chapters_fall_back_together_by_book(spark, sample_dir):
-    chapters = topic_fits.chapter_book_recovery(spark, sample_dir).collect()
-    sizes = sql_rows(sample_dir, f"{WITH_LINES} SELECT book_id, chapter, count(*) FROM chapter_words GROUP BY ALL")
+def test_chapters_fall_back_together_by_book(spark, library):
+    chapters = topic_fits.chapter_book_recovery(spark, library).collect()
+    sizes = sql_rows(library, f"{WITH_LINES} SELECT book_id, chapter, count(*) FROM chapter_words GROUP BY ALL")
     assert sorted(row[:3] for row in chapters) == sizes
     for row in chapters:
         topics = sorted(other.topic for other in chapters if other.book_id == row.book_id)
@@ -139,24 +144,22 @@ def test_chapters_fall_back_together_by_book(spark, sample_dir):
     assert np.mean(agreement[True]) > 1.2 * np.mean(agreement[False])
 
 
-def test_models_predict_held_out_lines(spark, sample_dir):
+def test_models_predict_held_out_lines(spark, library):
     ((scored, baseline),) = sql_rows(
-        sample_dir,
+        library,
         f"""{WITH_LINES}, training AS (FROM chapter_words WHERE line_no % 10 <> 0)
         SELECT count(*), exp(-avg(ln(share))) FROM chapter_words SEMI JOIN training USING (document)
         JOIN (SELECT word, count(*) / sum(count(*)) OVER () AS share FROM training GROUP BY word) USING (word)
         WHERE line_no % 10 = 0""",
     )
-    found = rows_of(topic_fits.held_out_topic_perplexity(spark, sample_dir))
+    found = rows_of(topic_fits.held_out_topic_perplexity(spark, library))
     assert_same_rows([row[:3] for row in found], [(topics, scored, baseline) for topics in (5, 10, 34)])
     assert max(row[3] for row in found) < baseline
 
 
-@pytest.mark.parametrize("library", ["sample_dir", "odd_dir"])
-def test_inference_under_an_imported_model(spark, request, library):
-    folder = request.getfixturevalue(library)
+def test_inference_under_an_imported_model(spark, library):
     occurrences = sql_rows(
-        folder,
+        library,
         f"""{WITH_LINES} SELECT book_id, chapter, list(betas) FROM tokens JOIN (
             SELECT term AS word, list(beta ORDER BY topic) AS betas FROM model_terms
             WHERE model_id = (SELECT min(model_id) FROM model_terms) GROUP BY term HAVING max(beta) > 0) USING (word)
@@ -169,7 +172,7 @@ def test_inference_under_an_imported_model(spark, request, library):
             joint = gamma * betas
             gamma = (joint / joint.sum(axis=1, keepdims=True)).mean(axis=0)
         expected += [(book, chapter, topic + 1, float(value), len(betas)) for topic, value in enumerate(gamma)]
-    assert_same_rows(rows_of(topic_fits.chapter_topic_inference(spark, folder)), expected)
+    assert_same_rows(rows_of(topic_fits.chapter_topic_inference(spark, library)), expected)
 
 
 def test_topic_map_is_classical_scaling(spark, odd_dir):

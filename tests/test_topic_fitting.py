@@ -91,6 +91,7 @@ def test_tiling_changes_a_fit_only_by_the_resolution_of_its_counts(spark, counts
 
 def test_huge_groups_and_documents_are_split(spark, monkeypatch, as_if_huge):
     monkeypatch.setattr(tiles, "CELLS_PER_TILE", 1000)
+    monkeypatch.setattr(tiles, "CELLS_PER_PIECE", 60)
     giant = [("giant", f"a{word}", 10**7 if word < 20 else 1) for word in range(1500)]
     small = [("x", "sea", 2, 2), ("y", "sky", 1, 2)]
     groups = frame(spark, f"{COUNT_SCHEMA}, book int", [(*cell, 1) for cell in CELLS + giant] + small)
@@ -103,9 +104,9 @@ def test_huge_groups_and_documents_are_split(spark, monkeypatch, as_if_huge):
     assert sum(gamma for _, gamma in gammas) == pytest.approx(1)
 
     whole = frame(spark, f"{COUNT_SCHEMA}, corpus long", [(*cell, 0) for cell in giant])
-    layout = "corpus long, document string, cells long, doc_length long, tiles int, topics int"
-    sizes = frame(spark, layout, [(0, "giant", 1500, 1, 4, 3)])
-    assert tiles.cut_into_tiles(whole, sizes, 1, 4).agg(F.max(F.size("names"))).first()[0] < 750
+    sizes = frame(spark, "corpus long, document string, cells long, doc_length long", [(0, "giant", 1500, 1)])
+    cells = tiles.with_pieces(whole, sizes).withColumns({"tiles": F.lit(4), "topics": F.lit(3)})
+    assert tiles.cut_into_tiles(cells, 1, 4).agg(F.max(F.size("names"))).first()[0] < 750
 
 
 def test_correlated_model_finds_themes_that_go_together(spark):
