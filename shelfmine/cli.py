@@ -23,6 +23,7 @@ from shelfmine.plans import (
     words,
 )
 from shelfmine.session import build_session
+from shelfmine.sources.library import SchemaError
 from shelfmine.streaming import files, lines, outline
 from shelfmine.streaming.runner import Feed
 
@@ -44,6 +45,7 @@ _OPTIONS = {
     "sample_size": {"type": int, "help": "quotes per search"},
     "topics": {"type": int, "help": "number of topics"},
     "topic_counts": {"type": int, "nargs": "+", "help": "numbers of topics to try"},
+    "iterations": {"type": int, "help": "passes over the corpus; more give a slightly better fit"},
     "model_id": {"type": int, "help": "the imported model to apply"},
     "since": {"type": datetime.fromisoformat, "help": "ISO timestamp of the last refresh"},
     "seed": {"type": int, "help": "seed of fits and samples"},
@@ -90,7 +92,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["feed"] = Feed(options.pop("inbox"), options.pop("files_per_batch"), options.pop("interval"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shelfmine").setLevel(logging.INFO)
-    result = commands()[name](build_session(f"shelfmine {name}"), **options)
+    try:
+        result = commands()[name](build_session(f"shelfmine {name}"), **options)
+    except (FileNotFoundError, SchemaError) as problem:
+        raise SystemExit(f"shelfmine: {problem}") from problem
     if save:
         result.write.parquet(save)
     else:

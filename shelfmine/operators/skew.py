@@ -1,14 +1,32 @@
 """Joins and group totals that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmine.filesystem import SparkPath
+
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 16_384
 MAX_HOT_KEYS = 10_000
 
+MAX_WORD_LIST_FILES = 64
+MAX_WORD_LIST_BYTES = 4 << 20
+
+
+def broadcast_if_small(word_list: DataFrame) -> DataFrame:
+    """Mark a word list for broadcast if the files behind it are measured to be small.
+
+    Shuffling tokens by word would pile up the frequent ones, so this should not hang on a session's
+    broadcast threshold. Any other list is left to Spark, which can still split a skewed join.
+    """
+    files = word_list.inputFiles()
+    sizes = (SparkPath(word_list.sparkSession, unquote(file)).size() for file in files)
+    small = 0 < len(files) <= MAX_WORD_LIST_FILES and sum(sizes) <= MAX_WORD_LIST_BYTES
+    return F.broadcast(word_list) if small else word_list
+
 
 def salted_join(
     rows: DataFrame,

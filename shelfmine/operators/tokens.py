@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmine.functions.stemming import STEMMERS
 from shelfmine.functions.words import words
+from shelfmine.operators.skew import broadcast_if_small
 
 
 def tokenize_words(lines: DataFrame, splitter: Callable[[str], Column] = words) -> DataFrame:
@@ -27,7 +28,7 @@ def remove_stop_words(
     Apply this to counts rather than to tokens where there is a choice. If the stop list is small enough
     to broadcast, Spark moves the join below the aggregation by itself; if not, it meets no hot words.
     """
-    listed = stop_words.select(F.col("word").alias("_stop_word"))
+    listed = broadcast_if_small(stop_words.select(F.col("word").alias("_stop_word")))
     return drop_custom_words(rows, custom, column).join(listed, F.col(column) == F.col("_stop_word"), "left_anti")
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmine.filesystem import SparkPath
+
 SCHEMAS = {
     "book_lines": "book_id bigint, line_no bigint, text string, fetched_at timestamp",
     "book_files": "doc_id string, book_id bigint, modified_at timestamp, text string",
@@ -81,4 +83,7 @@ class Library:
         return (rows if lexicon is None else rows.where(F.col("lexicon") == lexicon)).select("word")
 
     def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        path = f"{self.folder}/{table}.parquet"
+        if not SparkPath(self.spark, path).exists():
+            raise FileNotFoundError(f"The input table {path} does not exist.")
+        return path

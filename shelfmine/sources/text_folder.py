@@ -1,6 +1,5 @@
 """Folders of UTF-8 text files, one document per file."""
 
-import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -10,6 +9,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmine.filesystem import SparkPath
+
 # Spark skips files that start with "_" or ".", cannot open names with ":", and "/" would leave the folder.
 _UNSAFE_IN_NAME = re.compile(r"^[_.]|[%/:\x00]")
 
@@ -33,15 +34,13 @@ def write_text_folder(files: DataFrame, folder: str) -> None:
     leaves none cut short. Characters that Spark could not read back in a file name are percent-escaped;
     spaces, brackets and plus signs are not among them.
     """
-    # Writing no rows through Spark creates the folder, and fails if it is already there.
-    files.select("doc_id", "text").limit(0).write.partitionBy("doc_id").text(str(folder))
+    uri = SparkPath(files.sparkSession, str(folder)).create_folder()
     rows = files.where(F.col("text").isNotNull()).select("doc_id", F.col("text").cast("binary"))
-    rows.foreachPartition(partial(_write_files, str(folder)))
+    rows.foreachPartition(partial(_write_files, uri))
 
 
-def _write_files(folder: str, rows: Iterator[Row]) -> None:
-    uri = re.sub("^s3a:", "s3:", folder) if re.match(r"\w+:/", folder) else os.path.abspath(folder)
-    files, root = fs.FileSystem.from_uri(uri)
+def _write_files(uri: str, rows: Iterator[Row]) -> None:
+    files, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
     for doc_id, content in rows:
         name = _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", doc_id)
         draft = f"{root}/_{uuid.uuid4().hex}"

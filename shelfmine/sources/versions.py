@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmine.filesystem import SparkPath
+
 _MARKER = "_SUCCESS"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]{8}")
 
@@ -19,18 +21,14 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = str(folder).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self._folder).getFileSystem(spark._jsc.hadoopConfiguration())
         self._written: dict[int, str] = {}
 
     def finished(self) -> dict[int, str]:
         """The folder of each complete version, by rising number."""
-        root = self._path(self._folder)
-        entries = self._files.listStatus(root) if self._files.exists(root) else []
         found = {}
-        for name in sorted(entry.getPath().getName() for entry in entries):
+        for name in SparkPath(self._spark, self._folder).names():
             version = _VERSION_NAME.fullmatch(name)
-            if version and self._files.exists(self._path(f"{self._folder}/{name}/{_MARKER}")):
+            if version and SparkPath(self._spark, f"{self._folder}/{name}/{_MARKER}").exists():
                 found[int(version[1])] = f"{self._folder}/{name}"
         return dict(sorted(found.items()))
 
@@ -44,7 +42,7 @@ class Versions:
 
     def finish(self, folder: str) -> None:
         """Declare an attempt complete that consists of several tables."""
-        self._files.create(self._path(f"{folder}/{_MARKER}")).close()
+        SparkPath(self._spark, f"{folder}/{_MARKER}").create_file()
 
     def write(self, number: int, rows: DataFrame, **options: int | str) -> DataFrame:
         """Store ``rows`` as version ``number`` and return them as stored."""
@@ -56,4 +54,4 @@ class Versions:
     def discard_own(self, before: int) -> None:
         """Remove the versions below ``before`` that this very object wrote. Any others stay."""
         for number in [number for number in self._written if number < before]:
-            self._files.delete(self._path(self._written.pop(number)), True)
+            SparkPath(self._spark, self._written.pop(number)).delete()

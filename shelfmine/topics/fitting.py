@@ -18,7 +18,7 @@ from shelfmine.sources.versions import Versions
 from shelfmine.topics import tiles
 from shelfmine.topics.em import TiledCorpus, cached_corpus, fit_single_tiles
 from shelfmine.topics.model import VECTOR_SCHEMA, TopicModel, model_vectors
-from shelfmine.topics.priors import Dirichlet, LogisticNormal, Prior
+from shelfmine.topics.priors import CONCENTRATION, Dirichlet, LogisticNormal, Prior
 from shelfmine.workspace import materialize
 
 LDA_ITERATIONS = 12
@@ -34,9 +34,10 @@ def fit_lda(
     topics: int | Sequence[int],
     seed: int,
     iterations: int = LDA_ITERATIONS,
-    prior: Dirichlet = Dirichlet(),
+    concentration: float = CONCENTRATION,
 ) -> TopicModel:
     """Fit latent Dirichlet allocation. Several sizes share their passes; ``model_id`` is the size."""
+    prior = lda_prior(iterations, concentration)
     with tiled_corpus(counts, seed) as corpus:
         replies = corpus.fit(prior, iterations, checked_topic_counts(topics))
         return _model(_vectors(corpus, replies, prior), F.col("topics"))
@@ -82,7 +83,7 @@ def fit_lda_per_group(
     cells = salted_join(tiles.with_pieces(counts, documents), corpora, ["corpus"], ["term"], "cells", "inner")
     packed = materialize(tiles.cut_into_tiles(cells, seed, partitions))
 
-    prior = Dirichlet()
+    prior = lda_prior(iterations)
     report = partial(model_vectors, prior, top_terms=top_terms)
     vectors = fit_single_tiles(packed.where(~large), prior, iterations, report, VECTOR_SCHEMA)
     if not large_tiles:
@@ -92,6 +93,11 @@ def fit_lda_per_group(
         return _model(vectors.union(spread), F.col("corpus"))
 
 
+def lda_prior(iterations: int, concentration: float = CONCENTRATION) -> Dirichlet:
+    """The prior for a fit of so many iterations, the first half of which are its warm-up."""
+    return Dirichlet(warm_up=iterations // 2, concentration=concentration)
+
+
 @contextmanager
 def tiled_corpus(counts: DataFrame, seed: int, min_documents: int = 0) -> Iterator[TiledCorpus]:
     """All of ``counts`` as one corpus, ready for any number of fits."""

@@ -10,6 +10,8 @@ import numpy as np
 
 from shelfmine.topics.tiles import Tile
 
+CONCENTRATION = 5.0
+WARM_UP_WORDS = 1000
 NO_MOMENTS = np.empty(0)
 
 
@@ -31,9 +33,12 @@ class Dirichlet:
     """Latent Dirichlet allocation, fitted by maximum a posteriori EM (Asuncion et al. 2009).
 
     ``concentration`` is the number of imaginary words spread evenly over the topics of every document.
+    In the first ``warm_up`` iterations no document weighs more than `WARM_UP_WORDS` words, because one that
+    holds much of the corpus would keep the topics from drawing apart.
     """
 
-    concentration: float = 5.0
+    warm_up: int
+    concentration: float = CONCENTRATION
     refinements: int = 4
 
     def assign(
@@ -44,6 +49,9 @@ class Dirichlet:
         cells = tile.share_out(documents.counts + pseudo_count, cell_beta)
         for _ in range(self.refinements - 1):
             cells = tile.share_out(documents.updated(tile, cells) + pseudo_count, cell_beta)
+        if iteration <= self.warm_up:
+            damping = np.minimum(1, WARM_UP_WORDS / tile.doc_lengths, dtype=np.float32)
+            cells *= np.repeat(damping, tile.cells_per_document)
         return cells, NO_MOMENTS
 
     def weights(self, documents: Documents) -> np.ndarray:
@@ -60,7 +68,7 @@ class LogisticNormal:
     cluster instead: a document's words vote, and all of them follow the leading topics.
     """
 
-    warm_up: int = 10
+    warm_up: int
     refinements: int = 2
     initial_variance: float = 5.0
 

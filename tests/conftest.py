@@ -57,6 +57,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(lines, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
+    monkeypatch.setattr(skew, "MAX_WORD_LIST_BYTES", 0)
     monkeypatch.setattr(matrix, "VECTOR_SLICE_BITS", 2)
     monkeypatch.setattr(corpus, "MAX_INLINE_STOP_WORDS", 1)
     with settings(

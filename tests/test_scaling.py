@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmine import workspace
 from shelfmine.cli import commands
+from shelfmine.operators import skew
 from shelfmine.operators.chapters import segment_chapters
 from shelfmine.operators.lines import attach_metadata
 from shelfmine.operators.ranking import number_rows
@@ -57,6 +58,12 @@ def test_a_single_huge_book_is_spread_over_tasks(spark, as_if_huge):
         assert largest_share(workspace.materialize(attach_metadata(book, titles))) < 0.2
 
 
+@pytest.mark.parametrize("limit, broadcast", [(1 << 20, True), (10, False)])
+def test_word_lists_are_broadcast_by_their_measured_size(spark, odd_dir, as_if_huge, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(skew, "MAX_WORD_LIST_BYTES", limit)
+    assert ("Broadcast" in plan_of(commands()["sentiment_tokens"](spark, odd_dir))) == broadcast
+
+
 def test_numbering_is_gapless_across_partitions(spark, as_if_huge):
     words = ["", "Z", "a", "é", "\N{LATIN SMALL LIGATURE FI}", "\U00020bb7", *(f"same{n}" for n in range(500))]
     with settings(spark, TEN_PARTITIONS):

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.errors import AnalysisException
 
 from shelfmine.sources import keyed_table
 from shelfmine.sources.keyed_table import KeyedTable
@@ -34,7 +33,7 @@ def test_text_folder_keeps_names_and_bytes(spark, tmp_path):
 
 def test_text_folder_is_not_written_over(spark, tmp_path):
     (tmp_path / "mine.txt").write_text("keep")
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         write_text_folder(frame(spark, "doc_id string, text string", [("mine.txt", "new")]), tmp_path)
     assert rows_of(read_text_folder(spark, f"{tmp_path}/*.txt")) == [("mine.txt", "keep")]
 

@@ -73,6 +73,12 @@ def test_lda_recovers_planted_topics_repeatably(counts):
     assert fitted != rows_of(fit_lda(counts, 3, seed=2).probabilities())
 
 
+def test_lda_tells_a_few_very_long_books_apart(spark):
+    books = planted([np.roll([0.9, 0.05, 0.05], book) for book in range(3)], length=5000)
+    uneven = [(document, term, n * (200 if document == "d0" else 20)) for document, term, n in books]
+    assert sorted(theme_of_each_topic(fit_lda(frame(spark, COUNT_SCHEMA, uneven), 3, seed=1))) == list(THEMES)
+
+
 @pytest.mark.parametrize("resolution", [em.COUNT_RESOLUTION, 2**-12])
 def test_tiling_changes_a_fit_only_by_the_resolution_of_its_counts(spark, counts, monkeypatch, resolution):
     monkeypatch.setattr(em, "COUNT_RESOLUTION", resolution)
