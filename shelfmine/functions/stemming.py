@@ -1,9 +1,10 @@
 """English stemmers as Spark expressions.
 
 Both follow M. F. Porter's published rules: the original algorithm (1980) and its revision, Porter2.
-They expect one lower-cased word per row, and treat characters outside a-z as consonants.
+They expect lower-cased words as the tokenizers give them, and treat characters outside a-z as consonants.
 
-Between steps, ``Y`` stands for a consonant y, and a final ``#`` shields a word from the remaining steps.
+Along the way, ``Y`` stands for a consonant y, ``/`` for a removed verb ending, and a final ``#`` shields a
+word from the remaining steps.
 """
 
 import operator
@@ -89,13 +90,16 @@ def porter_stem(word: Column) -> Column:
     one_syllable, two_syllables = _SYLLABLE, _SYLLABLE * 2
     return _through(
         word,
+        # Plurals, verb endings and final y.
         _rule(["s"], "(ss|i)es$|(?<!s)s$", "$1"),
         _rule(["eed"], f"^({one_syllable}.*ee)d$", "$1"),
         _drop_verb_ending(["ed", "ing"], short_word=f"{_C}*{_SHORT_ENDING}", doubled="[^aeiouylsz]"),
         _rule(["y", "Y"], f"^({_C}*+{_V}.*).$", "$1i"),
+        # Word-forming suffixes, from the outermost inwards.
         _rewrite_suffix(_PORTER_STEP_2, after=one_syllable),
         _rewrite_suffix(_PORTER_STEP_3, after=one_syllable),
         _rule(_PORTER_STEP_4, _longest_suffix(_PORTER_STEP_4, after=two_syllables), "$1"),
+        # Final e and double l.
         _rule(["e"], f"^((?:{two_syllables}|(?!.*{_SHORT_ENDING}e$){one_syllable}).*)e$", "$1"),
         _rule(["ll"], f"^({two_syllables}.*)l$", "$1"),
     )
@@ -109,15 +113,18 @@ def porter2_stem(word: Column) -> Column:
     special = _look_up(_PORTER2_IRREGULAR | {same: same for same in _PORTER2_UNCHANGED}, word)
     regular = _through(
         F.when(word.startswith("'"), F.substr(word, F.lit(2))).otherwise(word),
+        # Possessives, plurals, verb endings and final y.
         _rule(["'", "'s"], "'(?:s'?)?$", ""),
         _rule(["s", "ied"], f"^(?:(.*ss)es|(..+i)e[sd]|(.?ie)[sd]|({_C}*+{_V}.*[^us])s)$", "$1$2$3$4"),
         _rule(_PORTER2_UNINFLECTED, f"^({'|'.join(_PORTER2_UNINFLECTED)})$", "$1#"),
         _rule(["eed", "eedly"], f"^({one_syllable}.*ee)d(?:ly)?$", "$1"),
         _drop_verb_ending(["ed", "edly", "ing", "ingly"], short_word, doubled="[bdfgmnprt]"),
         _rule(["y", "Y"], f"^(.+{_C}).$", "$1i"),
+        # Word-forming suffixes, from the outermost inwards.
         _rewrite_suffix(_PORTER2_STEP_2, after=one_syllable),
         _rewrite_suffix(_PORTER2_STEP_3, after=f"(?>(?!.*ative$){one_syllable}|{two_syllables})"),
         _rule(_PORTER2_STEP_4, _longest_suffix(_PORTER2_STEP_4, after=two_syllables), "$1"),
+        # Double l and final e.
         _rule(["ll"], f"^({two_syllables}.*)l$", "$1"),
         _rule(["e"], f"^((?:{two_syllables}|(?!(?:.*{_SHORT_ENDING}|{_V}{_C})e$){one_syllable}).*)e$", "$1"),
     )

@@ -1,5 +1,7 @@
 """Loading stop lists and lexicons from files, and how much of each the corpus uses."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from shelfmine.sources.library import Library
 from shelfmine.sources.results import new_run
 from shelfmine.sources.word_lists import read_lexicon, read_stop_list, write_lexicon, write_stop_list
 
+log = logging.getLogger(__name__)
+
 
 def stop_list_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, list_file: str | None = None
@@ -24,7 +28,8 @@ def stop_list_load(
             list_file = results.path("stop_list")
             write_stop_list(library.table("stop_words"), list_file)
         accepted, rejected = read_stop_list(spark, list_file)
-        results.write("rejected", rejected)
+        if count := results.write("rejected", rejected).count():
+            log.warning("%d rows of the stop list have no word; see %s", count, results.path("rejected"))
     entries = accepted.groupBy("word").agg(F.count_distinct("lexicon").alias("lists"))
     removed = count_words(corpora.all_lines(library)).join(accepted, "word", "left_semi")
     return entries.join(removed, "word", "left").select("word", "lists", F.zeroifnull("n").alias("removed"))

@@ -14,7 +14,7 @@ from shelfmine.sources.versions import Versions
 from shelfmine.topics import exchange
 from shelfmine.topics.exchange import MESSAGE_SCHEMA, Sums
 from shelfmine.topics.priors import NO_MOMENTS, Documents, Prior
-from shelfmine.topics.tiles import Tile, by_tile, spread_tiles, unpack_tiles
+from shelfmine.topics.tiles import TILE, Tile, unpack_tiles
 from shelfmine.workspace import materialize
 
 # Imaginary occurrences of every term in every topic.
@@ -96,18 +96,18 @@ class TiledCorpus:
             models = (inbox.filter(pc.equal(inbox["width"], width)) for width in inbox["width"].unique())
             return pa.concat_tables(task(Estimate(tile, exchange.receive(tile, model))) for model in models)
 
-        inboxes = by_tile(spread_tiles(replies, self._partitions))
-        return by_tile(self._tiles).cogroup(inboxes).applyInArrow(run, schema)
+        inboxes = replies.repartitionById(self._partitions, "tile").groupBy(*TILE)
+        return self._tiles.groupBy(*TILE).cogroup(inboxes).applyInArrow(run, schema)
 
     def deliver(self, messages: DataFrame, home: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run ``home`` on the messages that each tile receives about each model."""
-        return by_tile(spread_tiles(messages, self._partitions), "width").applyInArrow(home, schema)
+        return messages.repartitionById(self._partitions, "tile").groupBy(*TILE, "width").applyInArrow(home, schema)
 
 
 @contextmanager
 def cached_corpus(stored_tiles: DataFrame, partitions: int) -> Iterator[TiledCorpus]:
     """Hold materialized tiles on the executors for the length of a fit. Lost ones are read again."""
-    tiles = spread_tiles(stored_tiles, partitions).persist()
+    tiles = stored_tiles.repartitionById(partitions, "tile").persist()
     try:
         tiles.count()
         yield TiledCorpus(tiles, partitions)

@@ -4,13 +4,16 @@ Every term and document has a home tile, chosen by its hash. A tile sends its co
 home adds up what it receives, and every sender gets back the sums for the names it sent. A home so handles
 about one tile's worth of counts, and a frequent term reaches it once per tile, not once per occurrence.
 
-A message is a row addressed to ``tile``. It holds a sparse matrix: a bit mask, and the non-zero values.
+A message is a row from ``sender`` to ``tile``. It holds a sparse matrix of ``width`` columns, as a bit
+``mask`` and the non-zero ``values``. On the way out its rows have ``names``, on the way back ``flags``.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfmine.topics.tiles import Tile
 
@@ -39,12 +42,12 @@ class Sums:
 
 
 def send(tile: Tile, counts: np.ndarray, totals: np.ndarray) -> pa.Table:
-    """Messages that carry each name's ``counts`` to its home, and ``totals`` to tile 0."""
+    """Messages that carry each name's ``counts`` to its home, and ``totals`` to the corpus's first tile."""
     homes, order = _route(tile)
     receivers = np.union1d([0], homes)
     bounds = np.append(np.searchsorted(homes[order], receivers), len(order))
     return _messages(
-        (tile.corpus, tile.tile, receivers),
+        (tile.corpus, tile.tile, tile.first_tile + receivers),
         counts.T[order],
         bounds,
         names=pa.ListArray.from_arrays(bounds, tile.names.take(order)),
@@ -65,15 +68,17 @@ def add_up(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def answer(messages: pa.Table) -> pa.Table:
     """Reply to all the messages that one home received."""
-    # A fixed order of addition keeps the floating-point totals the same from run to run.
-    messages = messages.sort_by("sender")
+    # A fixed order keeps the floating-point totals repeatable. The first holder of a name owns it, so each
+    # home starts the order at itself, which spreads ownership evenly.
+    home = messages["tile"][0].as_py()
+    messages = messages.take(np.argsort((messages["sender"].to_numpy() - home).astype(np.uint32)))
     sums, rows = add_up(messages)
     flags = (np.bincount(rows)[rows] > 1) * np.uint8(_SHARED)
     flags[np.unique(rows, return_index=True)[1]] |= _OWNED
-    totals = sum(np.frombuffer(sent.as_buffer()) for sent in messages["totals"])
+    totals = _joined(messages["totals"], np.float64).reshape(messages.num_rows, -1).sum(axis=0)
     bounds = messages["names"].combine_chunks().offsets.to_numpy()
     return _messages(
-        (messages["corpus"][0].as_py(), messages["tile"][0].as_py(), messages["sender"].to_numpy()),
+        (messages["corpus"][0].as_py(), home, messages["sender"].to_numpy()),
         sums.astype(np.float32)[rows],
         bounds,
         flags=_cut(flags, bounds),
@@ -85,18 +90,18 @@ def receive(tile: Tile, replies: pa.Table) -> Sums:
     """Put the replies to one `send` back into the order of the tile's names."""
     replies = replies.sort_by("sender")
     mask, values = _sparse_matrix(replies)
-    counts = np.zeros(mask.shape, np.float32)
-    counts[mask] = values
-    position = np.argsort(_route(tile)[1])
-    flags = _joined(replies["flags"], np.uint8)[position]
+    _, order = _route(tile)
+    sent, topic = np.divmod(np.flatnonzero(mask), mask.shape[1])
+    counts, flags = np.zeros(mask.T.shape, np.float32), np.zeros(len(order), np.uint8)
+    counts[topic, order[sent]] = values
+    flags[order] = _joined(replies["flags"], np.uint8)
     totals = _joined(replies["totals"], np.float64)
-    shared, owned = (flags & _SHARED) > 0, (flags & _OWNED) > 0
-    return Sums(counts[position].T.copy(), totals, shared, owned, reporter=replies["first"][0].as_py())
+    return Sums(counts, totals, (flags & _SHARED) > 0, (flags & _OWNED) > 0, reporter=replies["first"][0].as_py())
 
 
 def _route(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
-    """The home of each name, and the order in which the names are sent."""
-    homes = tile.hashes % tile.tiles
+    """The home of each name, counted from the first tile, and the order in which the names are sent."""
+    homes = (tile.hashes % tile.tiles).astype(np.min_scalar_type(tile.tiles))
     return homes, np.argsort(homes, kind="stable")
 
 
@@ -135,8 +140,13 @@ def _sparse_matrix(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut(array: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.array([part.tobytes() for part in np.split(array, bounds[1:-1])], pa.binary())
+    """The bytes of the rows between each two ``bounds``, without copying them."""
+    offsets = pa.array(bounds * array.itemsize * math.prod(array.shape[1:]), pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(array.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+    """The reverse of `_cut`."""
+    (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(column)], column.combine_chunks()), b"")
+    return np.frombuffer(joined.as_buffer(), dtype)

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmine.operators.skew import salted_join
@@ -24,8 +24,8 @@ from shelfmine.workspace import materialize
 LDA_ITERATIONS = 12
 CORRELATED_ITERATIONS = 25
 
-# A corpus that would fill few tiles is cut finer, to keep more cores busy.
-MIN_TILES = 8
+# All but the smallest corpora get a multiple of this many tiles, which keeps cores evenly busy.
+TILE_MULTIPLE = 8
 MIN_CELLS_PER_TILE = 2_000
 
 
@@ -78,17 +78,16 @@ def fit_lda_per_group(
         .withColumn("tiles", F.ceil(F.col("cells") / tiles.CELLS_PER_TILE).cast("int"))
     )
     large = F.col("tiles") > 1
-    all_cells, large_tiles = corpora.agg(F.sum("cells"), F.sum(F.when(large, F.col("tiles")))).first()
-    partitions = max(_tile_count(all_cells or 0), counts.sparkSession.sparkContext.defaultParallelism)
+    all_tiles, large_tiles = corpora.agg(F.sum("tiles"), F.sum(F.when(large, F.col("tiles")))).first()
     cells = salted_join(tiles.with_pieces(counts, documents), corpora, ["corpus"], ["term"], "cells", "inner")
-    packed = materialize(tiles.cut_into_tiles(cells, seed, partitions))
+    packed = materialize(tiles.cut_into_tiles(cells, seed, _partitions(counts.sparkSession, all_tiles or 0)))
 
     prior = lda_prior(iterations)
     report = partial(model_vectors, prior, top_terms=top_terms)
     vectors = fit_single_tiles(packed.where(~large), prior, iterations, report, VECTOR_SCHEMA)
     if not large_tiles:
         return _model(vectors, F.col("corpus"))
-    with cached_corpus(packed.where(large), large_tiles) as corpus:
+    with cached_corpus(packed.where(large), _partitions(counts.sparkSession, large_tiles)) as corpus:
         spread = corpus.visit(corpus.fit(prior, iterations), report, VECTOR_SCHEMA)
         return _model(vectors.union(spread), F.col("corpus"))
 
@@ -109,7 +108,8 @@ def tiled_corpus(counts: DataFrame, seed: int, min_documents: int = 0) -> Iterat
     count = _tile_count(size or 0)
     layout = {"tiles": F.lit(count), "topics": F.lit(None).cast("int")}
     cells = tiles.with_pieces(counts, documents).withColumns(layout)
-    with cached_corpus(materialize(tiles.cut_into_tiles(cells, seed, count)), count) as corpus:
+    partitions = _partitions(counts.sparkSession, count)
+    with cached_corpus(materialize(tiles.cut_into_tiles(cells, seed, partitions)), partitions) as corpus:
         yield corpus
 
 
@@ -135,7 +135,15 @@ def _document_sizes(counts: DataFrame) -> DataFrame:
 
 
 def _tile_count(cells: int) -> int:
-    return max(1, math.ceil(cells / tiles.CELLS_PER_TILE), min(MIN_TILES, cells // MIN_CELLS_PER_TILE))
+    if cells < TILE_MULTIPLE * MIN_CELLS_PER_TILE:
+        return max(1, cells // MIN_CELLS_PER_TILE)
+    return TILE_MULTIPLE * math.ceil(cells / (TILE_MULTIPLE * tiles.CELLS_PER_TILE))
+
+
+def _partitions(spark: SparkSession, tile_count: int) -> int:
+    """A task takes its tiles one after another, so this follows the cluster and has no effect on a fit."""
+    usual = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(1, min(tile_count, usual))
 
 
 def _vectors(corpus: TiledCorpus, replies: DataFrame, prior: Prior) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmine.operators.skew import salted_join
@@ -15,12 +15,15 @@ from shelfmine.operators.skew import salted_join
 CELLS_PER_TILE = 250_000
 CELLS_PER_PIECE = 15_000
 
-TILE_SCHEMA = "corpus long, tile int, tiles int, topics int, names array<string>, arrays binary"
+TILE = ["corpus", "tile"]
+TILE_SCHEMA = "corpus long, tile int, first_tile int, tiles int, topics int, names array<string>, arrays binary"
+
+_NUMBERS = [*TILE, "first_tile", "tiles", "topics"]
 
 
 @dataclass(frozen=True)
 class Tile:
-    """One of the ``tiles`` tiles of a corpus, inside a task.
+    """One of the ``tiles`` tiles of a corpus, which are numbered from ``first_tile``, inside a task.
 
     ``names`` lists the tile's documents and then its terms, prefixed with ``d`` and ``t``, and ``hashes``
     holds a seeded hash of each. Matrices have one row per topic.
@@ -28,6 +31,7 @@ class Tile:
 
     corpus: int
     tile: int
+    first_tile: int
     tiles: int
     topics: int
     names: pa.Array
@@ -81,28 +85,25 @@ def cut_into_tiles(cells: DataFrame, seed: int, partitions: int) -> DataFrame:
     """Pack the cells of `with_pieces`, with their corpus's ``tiles`` and ``topics``, into `TILE_SCHEMA` rows.
 
     The layout depends on the data alone, not on row order or cluster size, which makes a fit repeatable.
+    Tiles are dealt out to partitions in the order of their numbers, since hashing would leave some
+    partitions empty and others doubled. Each corpus starts numbering somewhere else.
     """
-    tile = F.pmod(F.xxhash64("document", "piece"), "tiles").cast("int").alias("tile")
-    placed = cells.select("corpus", tile, "tiles", "topics", "document", "doc_length", "term", "n")
-    hashes = {f"{kind}_hash": F.xxhash64(F.lit(seed), kind) for kind in ("document", "term")}
-    return by_tile(spread_tiles(placed, partitions).withColumns(hashes)).applyInArrow(_pack, TILE_SCHEMA)
-
-
-def spread_tiles(rows: DataFrame, partitions: int) -> DataFrame:
-    """Deal the tiles of a corpus out to partitions in turn. Hashing would leave some empty, some doubled."""
-    slot = F.pmod(F.hash("corpus").cast("long") + F.col("tile"), F.lit(partitions)).cast("int")
-    return rows.withColumn("slot", slot).repartitionById(partitions, "slot")
-
-
-def by_tile(spread_rows: DataFrame, *more: str) -> GroupedData:
-    """Group the result of `spread_tiles` without shuffling it again."""
-    return spread_rows.groupBy("slot", "corpus", "tile", *more)
+    first_tile = F.pmod(F.hash("corpus"), F.lit(2**30))
+    tile = (first_tile + F.pmod(F.xxhash64("document", "piece"), "tiles")).cast("int")
+    return (
+        cells.withColumns({"first_tile": first_tile, "tile": tile})
+        .select(*_NUMBERS, "document", "doc_length", "term", "n")
+        .repartitionById(partitions, "tile")
+        .withColumns({f"{kind}_hash": F.xxhash64(F.lit(seed), kind) for kind in ("document", "term")})
+        .groupBy(*TILE)
+        .applyInArrow(_pack, TILE_SCHEMA)
+    )
 
 
 def unpack_tiles(rows: pa.Table | pa.RecordBatch) -> Iterator[Tile]:
     """The tiles in rows of `TILE_SCHEMA`."""
     for index in range(rows.num_rows):
-        numbers = {name: rows[name][index].as_py() for name in ("corpus", "tile", "tiles", "topics")}
+        numbers = {name: rows[name][index].as_py() for name in _NUMBERS}
         with np.load(io.BytesIO(rows["arrays"][index].as_py())) as arrays:
             yield Tile(**numbers, names=rows["names"][index].values, **arrays)
 
@@ -123,7 +124,7 @@ def _pack(cells: pa.Table) -> pa.Table:
         cell_counts=cells["n"].to_numpy()[order],
     )
     names = pa.concat_arrays([documents, terms])
-    row = cells.select(["corpus", "tile", "tiles", "topics"]).slice(0, 1)
+    row = cells.select(_NUMBERS).slice(0, 1)
     row = row.append_column("names", pa.ListArray.from_arrays([0, len(names)], names))
     return row.append_column("arrays", pa.array([arrays.getvalue()]))
 
