@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from shelfmine.jobs import book_study, comparison, ingest, single_method, topic_models
+from shelfmine.operators.ranking import sort_rows
 from shelfmine.plans import (
     books,
     charts,
@@ -73,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("input_dir", help="folder of the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
+        command.add_argument("--sort", nargs="+", default=[], metavar="COLUMN[:desc]", help="order of the result")
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
             if parameter.name == "feed":
                 command.add_argument("--inbox", help="folder of arriving files (default: replay the stored table)")
@@ -87,13 +89,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    name, save = options.pop("command"), options.pop("save")
+    name, save, order = options.pop("command"), options.pop("save"), options.pop("sort")
     if "inbox" in options:
         options["feed"] = Feed(options.pop("inbox"), options.pop("files_per_batch"), options.pop("interval"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shelfmine").setLevel(logging.INFO)
     try:
-        result = commands()[name](build_session(f"shelfmine {name}"), **options)
+        result = sort_rows(commands()[name](build_session(f"shelfmine {name}"), **options), order)
     except (FileNotFoundError, SchemaError) as problem:
         raise SystemExit(f"shelfmine: {problem}") from problem
     if save:

@@ -1,4 +1,4 @@
-"""Top rows and gapless numbering, neither of which sorts a whole group in one task."""
+"""Order, top rows and gapless numbering. None of them sorts a whole group in one task."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from shelfmine.workspace import materialize
 
 
+def sort_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort by columns, each rising or, if written like ``n:desc``, falling. Nulls come last either way."""
+    order = [
+        F.desc_nulls_last(key.removesuffix(":desc")) if key.endswith(":desc") else F.asc_nulls_last(key) for key in keys
+    ]
+    return rows.orderBy(order) if order else rows
+
+
 def top_overall(rows: DataFrame, value: str, n: int) -> DataFrame:
     """The rows that fewer than ``n`` rows exceed in ``value``. They stay spread out, however many tie."""
     cutoff = rows.orderBy(F.desc(value)).limit(n).agg(F.min(value)).scalar()

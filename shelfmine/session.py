@@ -10,15 +10,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition of the smaller side is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Let Spark drop its shuffle files as soon as a query ends; a model fit makes many.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+# These cannot be changed later. They let Spark drop the checkpoints and shuffle files that a fit leaves behind.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "5min",
 }
 
 
 def build_session(name: str = "shelfmine", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master and sizing are left to ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(name).config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
     set_unless_chosen(spark, RECOMMENDED_SETTINGS)
     return spark
 

@@ -69,13 +69,19 @@ class StreamJob:
     def run(self, writer: DataStreamWriter) -> None:
         """Start from the checkpoint and wait for the stream to end."""
         trigger = {"processingTime": self._feed.interval} if self._feed.interval else {"availableNow": True}
-        borrowed = set_unless_chosen(self._spark, _STATE_SETTINGS)
+        borrowed = set_unless_chosen(self._spark, self._default_settings())
         try:
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint").awaitTermination()
         finally:
             for name in borrowed:
                 self._spark.conf.unset(name)
 
+    def _default_settings(self) -> dict[str, str]:
+        """Spark never merges the partitions of a stream's state, and its usual 200 swamp a single machine."""
+        context = self._spark.sparkContext
+        one_per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+        return _STATE_SETTINGS | one_per_core if context.master.startswith("local") else _STATE_SETTINGS
+
     def _replay(self, table: str) -> Feed:
         """Lay a stored table out as arriving files, in its own order. A restart finds the same files."""
         replays = Versions(self._spark, f"{self.folder}/replay")
