@@ -1,4 +1,4 @@
-"""Order, top rows and gapless numbering. None of them sorts a whole group in one task."""
+"""Order, top rows and gapless numbering."""
 
 from collections.abc import Sequence
 
@@ -26,7 +26,8 @@ def top_overall(rows: DataFrame, value: str, n: int) -> DataFrame:
 def top_with_ties(rows: DataFrame, value: str, n: int, by: Sequence[str]) -> DataFrame:
     """The rows that fewer than ``n`` rows of their group exceed in ``value``, with their rank as ``place``.
 
-    Spark applies the limit inside every task before it shuffles, so a hot group sends only its leaders.
+    Spark applies the limit inside every task before it shuffles, so a hot group sends only its leaders
+    and the rows that tie with them.
     """
     place = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(value)))
     return rows.withColumn("place", place).where(F.col("place") <= n)
