@@ -22,6 +22,9 @@ MESSAGE_SCHEMA = (
     "names array<string>, flags binary, totals binary, first boolean"
 )
 
+# The totals come from every tile, so they are cut into slices that this many homes add up.
+MAX_TOTALLING_HOMES = 256
+
 _SHARED, _OWNED = 1, 2
 
 
@@ -42,16 +45,17 @@ class Sums:
 
 
 def send(tile: Tile, counts: np.ndarray, totals: np.ndarray) -> pa.Table:
-    """Messages that carry each name's ``counts`` to its home, and ``totals`` to the corpus's first tile."""
+    """Messages that carry each name's ``counts`` to its home, and slices of ``totals`` to the first homes."""
     homes, order = _route(tile)
-    receivers = np.union1d([0], homes)
+    slices = [part.tobytes() for part in np.array_split(totals, min(tile.tiles, MAX_TOTALLING_HOMES))]
+    receivers = np.union1d(np.arange(len(slices)), homes)
     bounds = np.append(np.searchsorted(homes[order], receivers), len(order))
     return _messages(
         (tile.corpus, tile.tile, tile.first_tile + receivers),
         counts.T[order],
         bounds,
         names=pa.ListArray.from_arrays(bounds, tile.names.take(order)),
-        totals=[totals.tobytes()] + [b""] * (len(receivers) - 1),
+        totals=slices + [b""] * (len(receivers) - len(slices)),
     )
 
 

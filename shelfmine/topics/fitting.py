@@ -28,6 +28,10 @@ CORRELATED_ITERATIONS = 25
 TILE_MULTIPLE = 8
 MIN_CELLS_PER_TILE = 2_000
 
+# A frequent term's home hears from every tile. Beyond this many, tiles first grow in size rather than number.
+MANY_TILES = 65_536
+MAX_TILE_GROWTH = 8
+
 
 def fit_lda(
     counts: DataFrame,
@@ -137,7 +141,9 @@ def _document_sizes(counts: DataFrame) -> DataFrame:
 def _tile_count(cells: int) -> int:
     if cells < TILE_MULTIPLE * MIN_CELLS_PER_TILE:
         return max(1, cells // MIN_CELLS_PER_TILE)
-    return TILE_MULTIPLE * math.ceil(cells / (TILE_MULTIPLE * tiles.CELLS_PER_TILE))
+    at_usual_size = cells / tiles.CELLS_PER_TILE
+    needed = max(min(at_usual_size, MANY_TILES), at_usual_size / MAX_TILE_GROWTH)
+    return TILE_MULTIPLE * math.ceil(needed / TILE_MULTIPLE)
 
 
 def _partitions(spark: SparkSession, tile_count: int) -> int:

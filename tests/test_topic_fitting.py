@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmine.sources.versions import Versions
-from shelfmine.topics import em, fitting, inference, selection, tiles
+from shelfmine.topics import em, exchange, fitting, inference, selection, tiles
 from shelfmine.topics.fitting import fit_correlated_topics, fit_lda, fit_lda_per_group
 from shelfmine.topics.inference import infer_mixtures
 from shelfmine.topics.selection import sample_log_likelihoods, score_curve, score_topic_counts
-from tests.support import COUNT_SCHEMA, assert_same_rows, frame, rows_of
+from tests.support import COUNT_SCHEMA, assert_same_rows, frame, rows_of, settings
 
 THEMES = "abc"
 
@@ -95,6 +95,17 @@ def test_tiling_changes_a_fit_only_by_the_resolution_of_its_counts(spark, counts
         assert max(np.abs(whole[item] - pieced[item]).max() for item in whole) < drift / words
 
 
+def test_many_small_tiles_give_the_same_model_on_any_cluster(spark, counts, monkeypatch):
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", 30)
+    monkeypatch.setattr(exchange, "MAX_TOTALLING_HOMES", 5)
+    model = fit_correlated_topics(counts, 3, seed=1, iterations=3)
+    assert sum(vectors(model, "beta").values()) == pytest.approx(np.ones(3), abs=1e-12)
+    assert dict(model.vectors.groupBy("matrix").count().collect()) == dict(beta=60, gamma=120, mean=1, covariance=3)
+    with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        elsewhere = fit_correlated_topics(counts, 3, seed=1, iterations=3)
+    assert rows_of(model.probabilities()) == rows_of(elsewhere.probabilities())
+
+
 def test_huge_groups_and_documents_are_split(spark, monkeypatch, as_if_huge):
     monkeypatch.setattr(tiles, "CELLS_PER_TILE", 1000)
     monkeypatch.setattr(tiles, "CELLS_PER_PIECE", 60)
