@@ -69,12 +69,14 @@ class StreamJob:
     def run(self, writer: DataStreamWriter) -> None:
         """Start from the checkpoint and wait for the stream to end."""
         trigger = {"processingTime": self._feed.interval} if self._feed.interval else {"availableNow": True}
+        # A query copies the session's settings as it starts, so they can be put back at once.
         borrowed = set_unless_chosen(self._spark, self._default_settings())
         try:
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint").awaitTermination()
+            query = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
         finally:
             for name in borrowed:
                 self._spark.conf.unset(name)
+        query.awaitTermination()
 
     def _default_settings(self) -> dict[str, str]:
         """Spark never merges the partitions of a stream's state, and its usual 200 swamp a single machine."""

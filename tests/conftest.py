@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from shelfmine.operators import corpus, lines, matrix, skew
 from shelfmine.session import build_session
 from tests.odd_library import write_odd_library
-from tests.support import settings
+from tests.support import tiny_limits
 
 
 @pytest.fixture(scope="session")
@@ -55,17 +54,6 @@ def themed_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Shrink every size limit, so that a few rows take the paths meant for very large inputs."""
-    monkeypatch.setattr(lines, "BLOCK_BITS", 2)
-    monkeypatch.setattr(lines, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
-    monkeypatch.setattr(skew, "MAX_WORD_LIST_BYTES", 0)
-    monkeypatch.setattr(matrix, "VECTOR_SLICE_BITS", 2)
-    monkeypatch.setattr(corpus, "MAX_INLINE_STOP_WORDS", 1)
-    with settings(
-        spark,
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
-    ):
+def as_if_huge(spark):
+    with tiny_limits(spark):
         yield

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelfmine.operators import corpus, lines, matrix, skew
 from shelfmine.sources.library import SCHEMAS
 
 ARROW_TYPES = {
@@ -70,10 +71,15 @@ def assert_same_rows(actual, expected):
         assert got == tuple(pytest.approx(x, rel=1e-9, abs=1e-12) if isinstance(x, float) else x for x in wanted)
 
 
-def assert_matches_sql(result, folder, sql):
-    expected = run_sql(folder, sql)
-    assert [(name, ARROW_TYPES[kind]) for name, kind in result.dtypes] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(rows_of(result), [tuple(row.values()) for row in expected.to_pylist()])
+def outcome_of(result):
+    """The columns, with their Arrow types, and the rows of a DataFrame."""
+    return [(name, ARROW_TYPES[kind]) for name, kind in result.dtypes], rows_of(result)
+
+
+def assert_matches_sql(outcome, folder, sql):
+    (columns, rows), expected = outcome, run_sql(folder, sql)
+    assert columns == [(field.name, field.type) for field in expected.schema]
+    assert_same_rows(rows, [tuple(row.values()) for row in expected.to_pylist()])
 
 
 @contextmanager
@@ -87,3 +93,21 @@ def settings(spark, values):
     finally:
         for name, value in previous.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def tiny_limits(spark):
+    """Shrink every size limit, so that a few rows take the paths meant for very large inputs."""
+    no_shortcuts = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch, settings(spark, no_shortcuts):
+        patch.setattr(lines, "BLOCK_BITS", 2)
+        patch.setattr(lines, "MAX_BROADCAST_BYTES", 0)
+        patch.setattr(skew, "ROWS_PER_SALT", 3)
+        patch.setattr(skew, "MAX_HOT_KEYS", 4)
+        patch.setattr(skew, "MAX_WORD_LIST_BYTES", 0)
+        patch.setattr(matrix, "VECTOR_SLICE_BITS", 2)
+        patch.setattr(corpus, "MAX_INLINE_STOP_WORDS", 1)
+        yield

@@ -2,12 +2,13 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import shelfmine
 from shelfmine.cli import commands
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, outcome_of, settings, tiny_limits
 
 COMMANDS = commands()
 STATEMENTS = {
@@ -19,12 +20,29 @@ STATEMENTS = {
 }
 
 
+def run_selected(request, spark, folder):
+    """Run the commands of the selected tests side by side, since each alone keeps only one core busy."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda command: outcome_of(command(spark, folder)), COMMANDS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_runs(request, spark, odd_dir):
+    with tiny_limits(spark), settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        return run_selected(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_library(spark, sample_dir, name):
-    assert_matches_sql(COMMANDS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+def test_sample_library(sample_runs, sample_dir, name):
+    assert_matches_sql(sample_runs[name].result(), sample_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_library_on_the_paths_for_huge_inputs(spark, odd_dir, as_if_huge, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        assert_matches_sql(COMMANDS[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+def test_odd_library_on_the_paths_for_huge_inputs(odd_runs, odd_dir, name):
+    assert_matches_sql(odd_runs[name].result(), odd_dir, STATEMENTS[name])
