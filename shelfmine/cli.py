@@ -38,6 +38,7 @@ _MODULES = (
 _OPTIONS = {
     "output_dir": {"help": "folder for the stored tables (default: a new one under spark.checkpoint.dir)"},
     "book_ids": {"type": int, "nargs": "+", "help": "only these books"},
+    "heading": {"help": "regular expression for the lines that open a chapter (default: %(default)r)"},
     "titles": {"nargs": "+", "help": "exact titles to use in place of the reading list"},
     "text_dir": {"help": "folder or glob of text files"},
     "list_file": {"help": "the word list to load"},

@@ -33,7 +33,7 @@ def all_lines(library: Library) -> DataFrame:
 
 def chapters(library: Library) -> DataFrame:
     """The lines that lie in a chapter."""
-    return segment_chapters(library.downloads())
+    return segment_chapters(library.downloads(), library.heading)
 
 
 def listed_lines(library: Library, wanted: DataFrame | None = None) -> DataFrame:

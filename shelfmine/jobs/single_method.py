@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmine import corpora, study
+from shelfmine.operators.chapters import HEADING_PATTERN
 from shelfmine.operators.frequency import sum_counts, tf_idf
 from shelfmine.operators.ngrams import count_ngrams, joined_ngram
 from shelfmine.operators.search import named_searches, sample_quotes, search_chapters
@@ -16,10 +17,14 @@ from shelfmine.workspace import materialize
 
 
 def sentiment_summary_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, lexicon: str = "emotion_lexicon"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    lexicon: str = "emotion_lexicon",
+    heading: str = HEADING_PATTERN,
 ) -> DataFrame:
     """Score the chapters against the input table named ``lexicon``; return the one-row wide summary."""
-    library = Library(spark, input_dir).check("book_lines", "stop_words")
+    library = Library(spark, input_dir, heading=heading).check("book_lines", "stop_words")
     entries = library.as_stored(lexicon)
     check_schema(entries, "emotion_lexicon")
     labels = corpora.emotion_labels(library, entries)
@@ -52,10 +57,12 @@ def quote_sampling_run(
     searches: Sequence[str] = study.KEYWORDS + study.PAIRED_SEARCHES,
     sample_size: int = study.QUOTES_PER_SEARCH,
     seed: int = study.CHAPTER_SEED,
+    heading: str = HEADING_PATTERN,
 ) -> DataFrame:
     """Draw a repeatable random sample of the chapter lines that match each search."""
     library = Library(spark, input_dir).check("book_lines")
-    quotes = sample_quotes(search_chapters(library.downloads(), named_searches(searches)), sample_size, seed)
+    hits = search_chapters(library.downloads(), named_searches(searches), heading)
+    quotes = sample_quotes(hits, sample_size, seed)
     columns = ["search", "draw", "matches", "book_id", "chapter", "line_no", "text"]
     with new_run(spark, output_dir) as results:
         return results.write("quotes", quotes.select(columns))

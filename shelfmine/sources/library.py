@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmine.filesystem import SparkPath
+from shelfmine.operators.chapters import HEADING_PATTERN
 
 SCHEMAS = {
     "book_lines": "book_id bigint, line_no bigint, text string, fetched_at timestamp",
@@ -44,11 +45,12 @@ def check_schema(rows: DataFrame, table: str) -> None:
 
 @dataclass(frozen=True)
 class Library:
-    """The tables in ``folder``, optionally narrowed to some books."""
+    """The tables in ``folder``, optionally narrowed to some books. Lines matching ``heading`` open chapters."""
 
     spark: SparkSession
     folder: str
     book_ids: Sequence[int] | None = None
+    heading: str = HEADING_PATTERN
 
     def check(self, *tables: str) -> "Library":
         """Compare the stored columns of ``tables`` with the declared ones, before any work starts."""
