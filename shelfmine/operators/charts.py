@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmine.operators.frequency import with_proportions
-from shelfmine.operators.ranking import number_rows, top_overall, top_with_ties
+from shelfmine.operators.ranking import number_rows, number_rows_within, top_overall, top_with_ties
+from shelfmine.operators.skew import salted_join
 from shelfmine.workspace import materialize
 
 
@@ -21,8 +22,8 @@ def order_levels(rows: DataFrame, label: str, value: str) -> DataFrame:
 
 
 def order_levels_within(rows: DataFrame, label: str, value: str, panel: Sequence[str]) -> DataFrame:
-    """`order_levels` separately in each panel, for rows that are already cut down to chart size."""
-    return rows.withColumn("level", F.row_number().over(Window.partitionBy(*panel).orderBy(value, label)))
+    """`order_levels` separately in each panel, however many rows a panel has."""
+    return number_rows_within(rows, panel, [value, label], "level").withColumn("level", F.col("level").cast("int"))
 
 
 def bar_table(counts: DataFrame, label: str, threshold: int) -> DataFrame:
@@ -42,5 +43,6 @@ def top_shares(counts: DataFrame, n: int) -> DataFrame:
     materialized table.
     """
     top = materialize(top_overall(counts, "n", n))
-    levels = order_levels(top.groupBy("word").agg(F.median("n").alias("median")), "word", "median")
-    return with_proportions(top, of=counts).join(levels, "word").select(*top.columns, "proportion", "level")
+    words = top.groupBy("word").agg(F.median("n").alias("median"), F.count("*").alias("bars"))
+    bars = salted_join(top, order_levels(words, "word", "median"), ["word"], top.columns, size="bars")
+    return with_proportions(bars, of=counts).select(*top.columns, "proportion", "level")

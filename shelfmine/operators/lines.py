@@ -2,12 +2,14 @@
 
 A single book may be a large part of the corpus, so nothing here gathers a book's lines in one task. Lines
 are partitioned into blocks of consecutive line numbers. Windows run inside a block, and what has to cross
-a block boundary travels in a side table of one row per block.
+a block boundary travels in a side table of one row per block. That table is cut up in the same way, into
+volumes of consecutive blocks, so that only one row per volume of a book ever meets in a task.
 
 ``downloads`` stands for ``book_id, line_no, text`` rows in any order, in which a line may be repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,9 +18,22 @@ from shelfmine.workspace import materialize
 
 BLOCK_BITS = 12
 BLOCK = ["book_id", "block"]
+VOLUME_BITS = 16
+VOLUME = ["book_id", "volume"]
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+class _Carry(NamedTuple):
+    """What a block takes over from the blocks ahead of it: how it is aggregated, and which way is ahead."""
+
+    combine: Callable[[str], Column]
+    order: Callable[[str], Column] = F.asc_nulls_first
+
+    def over(self, column: str, group: Sequence[str]) -> Column:
+        in_order = Window.partitionBy(*group).orderBy(self.order("block"))
+        return self.combine(column).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def distinct_lines(downloads: DataFrame) -> DataFrame:
     """Each line once. Copies collapse inside every task before the shuffle."""
     return downloads.distinct()
@@ -51,8 +66,7 @@ def with_running_total(
     """
     if block_totals is None:
         block_totals = lines.groupBy(*BLOCK).agg(F.sum(value).alias("total"))
-    earlier_blocks = _blocks_of_book().rowsBetween(Window.unboundedPreceding, -1)
-    carried = block_totals.select(*BLOCK, F.sum("total").over(earlier_blocks).alias("_carried"))
+    carried = _across_blocks(block_totals.withColumnRenamed("total", "_carried"), _carried=_Carry(F.sum))
     within_block = F.sum(value).over(_lines_of_block().rowsBetween(Window.unboundedPreceding, 0))
     return (
         lines.withColumn(name, within_block)
@@ -65,12 +79,8 @@ def with_running_total(
 def with_neighbours(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add to blocked lines the structs ``before`` and ``after``: ``columns`` of the adjacent lines."""
     line, in_block = F.struct("line_no", *columns), _lines_of_block()
-    edges = lines.groupBy(*BLOCK).agg(F.min(line).alias("first"), F.max(line).alias("last"))
-    adjacent = edges.select(
-        *BLOCK,
-        F.lag("last").over(_blocks_of_book()).alias("_before_block"),
-        F.lead("first").over(_blocks_of_book()).alias("_after_block"),
-    )
+    edges = lines.groupBy(*BLOCK).agg(F.max(line).alias("_before_block"), F.min(line).alias("_after_block"))
+    adjacent = _across_blocks(edges, _before_block=_Carry(F.max), _after_block=_Carry(F.min, F.desc_nulls_first))
     return (
         lines.withColumns({"before": F.lag(line).over(in_block), "after": F.lead(line).over(in_block)})
         .join(adjacent, BLOCK, "left")
@@ -99,5 +109,17 @@ def _lines_of_block() -> WindowSpec:
     return Window.partitionBy(*BLOCK).orderBy("line_no")
 
 
-def _blocks_of_book() -> WindowSpec:
-    return Window.partitionBy("book_id").orderBy("block")
+def _across_blocks(blocks: DataFrame, **carries: _Carry) -> DataFrame:
+    """Replace the named columns of a row per block by their aggregates over the book's blocks ahead of it."""
+
+    def carried_within(group: Sequence[str], rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: carry.over(name, group) for name, carry in carries.items()})
+
+    # Both uses below read the same columns from this shuffle, so the blocks are summed up only once.
+    blocks = blocks.withColumn("volume", F.shiftright("block", VOLUME_BITS)).repartition(*VOLUME)
+    totals = [carry.combine(name).alias(name) for name, carry in carries.items()]
+    volumes = blocks.groupBy(*VOLUME).agg(F.min("block").alias("block"), *totals)
+    # What a volume takes over from the others enters it as a row without a block, which sorts first.
+    openings = carried_within(["book_id"], volumes).drop("block")
+    opened = blocks.unionByName(openings, allowMissingColumns=True)
+    return carried_within(VOLUME, opened).dropna(subset="block").drop("volume")

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmine.operators.skew import has_large_group, salted_join, with_group_totals
 from shelfmine.workspace import materialize
 
 
@@ -26,15 +27,27 @@ def top_overall(rows: DataFrame, value: str, n: int) -> DataFrame:
 def top_with_ties(rows: DataFrame, value: str, n: int, by: Sequence[str]) -> DataFrame:
     """The rows that fewer than ``n`` rows of their group exceed in ``value``, with their rank as ``place``.
 
-    Spark applies the limit inside every task before it shuffles, so a hot group sends only its leaders
-    and the rows that tie with them.
+    Every task first drops the rows that already lose among its own. Any number of rows may tie, so the
+    rest are counted. If a group is still large, only its distinct values are ranked, and the tied rows
+    fetch their place in a salted join.
     """
-    place = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(value)))
-    return rows.withColumn("place", place).where(F.col("place") <= n)
+    per_task = _leaders(rows.withColumn("_task", F.spark_partition_id()), value, n, [*by, "_task"])
+    contenders = materialize(per_task.drop("_task", "place"))
+    if not has_large_group(contenders, by):
+        return _leaders(contenders, value, n, by)
+    values = contenders.groupBy(*by, value).agg(F.count("*").alias("_tied"))
+    ahead = F.sum("_tied").over(Window.partitionBy(*by).orderBy(F.desc(value))) - F.col("_tied")
+    # Losing values stay in the lookup, since their rows may be many too and need their salts.
+    places = values.withColumn("place", (F.least(ahead, F.lit(n)) + 1).cast("int"))
+    placed = salted_join(contenders, places, [*by, value], contenders.columns, size="_tied")
+    return placed.where(F.col("place") <= n).drop("_tied")
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int, by: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows of each group, numbered from 1 as ``place``. Scales like `top_with_ties`."""
+    """The first ``n`` rows of each group, numbered from 1 as ``place``.
+
+    Spark applies the limit inside every task before it shuffles, so a hot group sends only its leaders.
+    """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
@@ -64,3 +77,19 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
         shifts[index] = start - first_id
         start += size
     return ranges.withColumn(name, F.col("_id") + F.get(F.lit(shifts), "_range")).drop("_range", "_id")
+
+
+def number_rows_within(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of each group from 1 by ``order``. ``rows`` is read twice, first to measure the groups.
+
+    If one is too large for a window, all rows are numbered by range and each group's offset is taken off.
+    """
+    if not has_large_group(rows, by):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
+    numbered = with_group_totals(number_rows(rows, [*by, *order], name), by, [name], _first=F.min(name))
+    return numbered.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+
+
+def _leaders(rows: DataFrame, value: str, n: int, by: Sequence[str]) -> DataFrame:
+    place = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(value)))
+    return rows.withColumn("place", place).where(F.col("place") <= n)

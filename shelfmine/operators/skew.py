@@ -11,6 +11,7 @@ from shelfmine.filesystem import SparkPath
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 16_384
 MAX_HOT_KEYS = 10_000
+MAX_WINDOW_ROWS = 200_000
 
 MAX_WORD_LIST_FILES = 64
 MAX_WORD_LIST_BYTES = 4 << 20
@@ -28,6 +29,12 @@ def broadcast_if_small(word_list: DataFrame) -> DataFrame:
     return F.broadcast(word_list) if small else word_list
 
 
+def has_large_group(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether some group has more rows than a window should bring together in one task. Runs a job."""
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
+    return (sizes.agg(F.max("_rows")).first()[0] or 0) > MAX_WINDOW_ROWS
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -104,9 +104,11 @@ def tiny_limits(spark):
     }
     with pytest.MonkeyPatch.context() as patch, settings(spark, no_shortcuts):
         patch.setattr(lines, "BLOCK_BITS", 2)
+        patch.setattr(lines, "VOLUME_BITS", 1)
         patch.setattr(lines, "MAX_BROADCAST_BYTES", 0)
         patch.setattr(skew, "ROWS_PER_SALT", 3)
         patch.setattr(skew, "MAX_HOT_KEYS", 4)
+        patch.setattr(skew, "MAX_WINDOW_ROWS", 2)
         patch.setattr(skew, "MAX_WORD_LIST_BYTES", 0)
         patch.setattr(matrix, "VECTOR_SLICE_BITS", 2)
         patch.setattr(corpus, "MAX_INLINE_STOP_WORDS", 1)

@@ -12,11 +12,12 @@ from shelfmine import workspace
 from shelfmine.cli import commands
 from shelfmine.operators import skew
 from shelfmine.operators.chapters import segment_chapters
-from shelfmine.operators.lines import attach_metadata
-from shelfmine.operators.ranking import number_rows
+from shelfmine.operators.charts import top_bars_per_panel
+from shelfmine.operators.lines import attach_metadata, blocked_lines, with_neighbours, with_running_total
+from shelfmine.operators.ranking import number_rows, top_with_ties
 from shelfmine.operators.skew import salted_join, with_group_totals
 from shelfmine.sources.library import Library
-from tests.support import LINE_SCHEMA, frame, rows_of, settings
+from tests.support import LINE_SCHEMA, frame, in_order, rows_of, settings
 
 TEN_PARTITIONS = {"spark.sql.shuffle.partitions": "10"}
 
@@ -27,6 +28,21 @@ def plan_of(result, mode="formatted"):
     return text.getvalue()
 
 
+def plans_behind(spark, name, folder):
+    """The plans of a command's result and of every step that it checkpoints on the way."""
+    plans, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "checkpoint", recorded)
+        result = commands()[name](spark, folder)
+    return "".join([*plans, plan_of(result)])
+
+
 def largest_share(result):
     sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -58,6 +74,43 @@ def test_a_single_huge_book_is_spread_over_tasks(spark, as_if_huge):
         assert largest_share(workspace.materialize(attach_metadata(book, titles))) < 0.2
 
 
+def test_totals_and_neighbours_cross_blocks_volumes_and_gaps(spark, as_if_huge):
+    dice = random.Random(5)
+    books = {1: sorted(dice.sample(range(-40, 200), 90)) + [2**40, 2**62], 2: [7], 3: list(range(0, 10**6, 10**5))}
+    texts = {(book, line): dice.choice([None, "", "sea", "grass"]) for book in books for line in books[book]}
+    downloads = frame(spark, LINE_SCHEMA, [(*key, text) for key, text in texts.items()] * 2)
+    expected = [
+        (book, line, sum(len(texts[book, other] or "") for other in numbers if other <= line), before, after)
+        for book, numbers in books.items()
+        for before, line, after in zip([None, *numbers], numbers, [*numbers[1:], None])
+    ]
+    totalled = with_running_total(blocked_lines(downloads), "letters", F.length("text"))
+    lines = with_neighbours(workspace.materialize(totalled), ["text"])
+    assert rows_of(lines, "book_id", "line_no", "letters", "before.line_no", "after.line_no") == expected
+
+
+@pytest.mark.parametrize("window_rows", [2, 1000])
+def test_top_bars_equal_a_count_of_the_greater_rows(spark, as_if_huge, monkeypatch, window_rows):
+    monkeypatch.setattr(skew, "MAX_WINDOW_ROWS", window_rows)
+    dice = random.Random(8)
+    bars = [(dice.choice([None, 1, 1, 1, 2]), f"w{word}", dice.choice([0.0, 0.0, 0.25])) for word in range(200)]
+    bars += [(1, "sea", 0.75), (1, "sky", 0.75), (3, "", 0.0), *[(2, f"top{word}", 1.0 + word) for word in range(4)]]
+    places = {bar: 1 + sum(panel == bar[0] and beta > bar[2] for panel, _, beta in bars) for bar in bars}
+    kept = [bar for bar in bars if places[bar] <= 3]
+    expected = [(*bar, places[bar], sum(o[0] == bar[0] and o[:0:-1] <= bar[:0:-1] for o in kept)) for bar in kept]
+    rows = frame(spark, "topic int, term string, beta double", bars).repartition(7)
+    assert rows_of(top_bars_per_panel(rows, "term", "beta", 3, ["topic"])) == in_order(expected)
+
+
+def test_a_huge_tie_is_spread_over_tasks(spark, as_if_huge):
+    counts = spark.range(3000, numPartitions=40).select((F.col("id") < 2900).alias("book"), "id", F.lit(1).alias("n"))
+    with settings(spark, TEN_PARTITIONS):
+        assert largest_share(workspace.materialize(top_with_ties(counts, "n", 5, ["book"]))) < 0.2
+        bars = workspace.materialize(top_bars_per_panel(counts, "id", "n", 5, ["book"]))
+        assert largest_share(bars) < 0.2
+    assert rows_of(bars, "id", "place", "level") == [(id, 1, id % 2900 + 1) for id in range(3000)]
+
+
 @pytest.mark.parametrize("limit, broadcast", [(1 << 20, True), (10, False)])
 def test_word_lists_are_broadcast_by_their_measured_size(spark, odd_dir, as_if_huge, monkeypatch, limit, broadcast):
     monkeypatch.setattr(skew, "MAX_WORD_LIST_BYTES", limit)
@@ -105,7 +158,7 @@ def test_searches_reach_the_scan(spark, sample_dir):
     ],
 )
 def test_text_is_split_once_and_in_the_jvm(spark, sample_dir, name):
-    plan = plan_of(commands()[name](spark, sample_dir))
+    plan = plans_behind(spark, name, sample_dir)
     assert plan.count("regexp_extract_all") == 1
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
@@ -120,7 +173,8 @@ def test_text_is_shuffled_once(spark, odd_dir, as_if_huge, name):
 
 @pytest.mark.parametrize("name", ["top_topic_terms", "term_relevance", "term_saliency", "keyword_companion_words"])
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, name):
-    assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan_of(commands()[name](spark, sample_dir)))
+    for plan in plans_behind(spark, name, sample_dir).split("== Physical Plan ==")[1:]:
+        assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan)
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
