@@ -13,6 +13,7 @@ from shelfmine.functions.numeric import ordered_list, relative_entropy
 from shelfmine.operators.ranking import falling, first_rows, top_with_ties
 from shelfmine.operators.sentiment import tag_sentiment, word_labels
 from shelfmine.operators.skew import salted_join
+from shelfmine.workspace import materialize
 
 TOPIC = ["model_id", "topic"]
 TERMS_SHOWN = 30
@@ -71,8 +72,8 @@ def top_documents(documents: DataFrame, n: int) -> DataFrame:
     """Each topic's ``n`` most typical documents, ties kept, whether it ``leads`` them, and how many it does."""
     strongest_first = Window.partitionBy("model_id", "document").orderBy(F.desc("gamma"), "topic")
     marked = documents.withColumn("leads", F.row_number().over(strongest_first) == 1)
-    led = marked.groupBy(*TOPIC).agg(F.count_if("leads").alias("led_documents"))
-    top = top_with_ties(marked, "gamma", n, by=TOPIC).join(led, TOPIC)
+    led = materialize(marked.groupBy(*TOPIC).agg(F.count_if("leads").alias("led_documents")))
+    top = salted_join(top_with_ties(marked, "gamma", n, by=TOPIC), led, TOPIC, ["document"])
     return top.select(*TOPIC, "document", "gamma", "leads", "led_documents")
 
 

@@ -18,7 +18,7 @@ from shelfmine.sources.versions import Versions
 from shelfmine.topics import tiles
 from shelfmine.topics.em import TiledCorpus, cached_corpus, fit_single_tiles
 from shelfmine.topics.model import VECTOR_SCHEMA, TopicModel, model_vectors
-from shelfmine.topics.priors import CONCENTRATION, Dirichlet, LogisticNormal, Prior
+from shelfmine.topics.priors import Dirichlet, LogisticNormal, Prior
 from shelfmine.workspace import materialize
 
 LDA_ITERATIONS = 12
@@ -38,9 +38,12 @@ def fit_lda(
     topics: int | Sequence[int],
     seed: int,
     iterations: int = LDA_ITERATIONS,
-    concentration: float = CONCENTRATION,
+    concentration: float | None = None,
 ) -> TopicModel:
-    """Fit latent Dirichlet allocation. Several sizes share their passes; ``model_id`` is the size."""
+    """Fit latent Dirichlet allocation. Several sizes share their passes; ``model_id`` is the size.
+
+    The ``concentration`` of the documents' mixtures is learnt from the counts unless it is given.
+    """
     prior = lda_prior(iterations, concentration)
     with tiled_corpus(counts, seed) as corpus:
         replies = corpus.fit(prior, iterations, checked_topic_counts(topics))
@@ -96,8 +99,10 @@ def fit_lda_per_group(
         return _model(vectors.union(spread), F.col("corpus"))
 
 
-def lda_prior(iterations: int, concentration: float = CONCENTRATION) -> Dirichlet:
+def lda_prior(iterations: int, concentration: float | None = None) -> Dirichlet:
     """The prior for a fit of so many iterations, the first half of which are its warm-up."""
+    if concentration is not None and concentration <= 0:
+        raise ValueError(f"A concentration must be positive, but {concentration} was asked for.")
     return Dirichlet(warm_up=iterations // 2, concentration=concentration)
 
 

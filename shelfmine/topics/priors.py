@@ -10,10 +10,12 @@ import numpy as np
 
 from shelfmine.topics.tiles import Tile
 
-CONCENTRATION = 5.0
+INITIAL_CONCENTRATION = 5.0
 WARM_UP_WORDS = 1000
 NO_MOMENTS = np.empty(0)
 
+_DIGAMMA_SHIFT = 6
+
 
 class Documents(NamedTuple):
     """A tile's documents after the last iteration, and the prior's ``moments`` summed over all tiles."""
@@ -33,30 +35,49 @@ class Dirichlet:
     """Latent Dirichlet allocation, fitted by maximum a posteriori EM (Asuncion et al. 2009).
 
     ``concentration`` is the number of imaginary words spread evenly over the topics of every document.
+    Unless it is given, it is learnt after the warm-up by the fixed-point step of Minka (2000).
     In the first ``warm_up`` iterations no document weighs more than `WARM_UP_WORDS` words, because one that
     holds much of the corpus would keep the topics from drawing apart.
     """
 
     warm_up: int
-    concentration: float = CONCENTRATION
+    concentration: float | None = None
     refinements: int = 4
 
     def assign(
         self, tile: Tile, cell_beta: np.ndarray, documents: Documents, iteration: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The expected topic counts of each cell, and no moments, since this prior is fixed."""
-        pseudo_count = self.concentration / len(cell_beta)
+        """The expected topic counts of each cell, and this tile's part of the moments of `pseudo_count`."""
+        pseudo_count = self.pseudo_count(documents)
         cells = tile.share_out(documents.counts + pseudo_count, cell_beta)
         for _ in range(self.refinements - 1):
             cells = tile.share_out(documents.updated(tile, cells) + pseudo_count, cell_beta)
         if iteration <= self.warm_up:
             damping = np.minimum(1, WARM_UP_WORDS / tile.doc_lengths, dtype=np.float32)
             cells *= np.repeat(damping, tile.cells_per_document)
+        elif self.concentration is None:
+            return cells, concentration_moments(documents.updated(tile, cells)[:, documents.owned], pseudo_count)
         return cells, NO_MOMENTS
 
     def weights(self, documents: Documents) -> np.ndarray:
         """Each document's mixture, up to a factor."""
-        return documents.counts + self.concentration / len(documents.counts)
+        return documents.counts + self.pseudo_count(documents)
+
+    def pseudo_count(self, documents: Documents) -> float:
+        """The imaginary words that every document has in each topic, often called alpha."""
+        if len(documents.moments):
+            concentration = float(documents.moments[0] / documents.moments[1])
+        else:
+            concentration = INITIAL_CONCENTRATION if self.concentration is None else self.concentration
+        return concentration / len(documents.counts)
+
+
+def concentration_moments(counts: np.ndarray, pseudo_count: float) -> np.ndarray:
+    """Two sums over documents, whose ratio is a concentration that explains their topic ``counts`` better."""
+    counts, concentration = counts.astype(np.float64), pseudo_count * len(counts)
+    by_topic = _digamma(counts + pseudo_count) - _digamma(pseudo_count)
+    by_document = _digamma(counts.sum(axis=0) + concentration) - _digamma(concentration)
+    return np.array([pseudo_count * by_topic.sum(), by_document.sum()])
 
 
 @dataclass(frozen=True)
@@ -131,5 +152,12 @@ class _Posterior:
         return np.concatenate([[means.shape[1]], means.sum(axis=1), squares.ravel()])
 
 
+def _digamma(x: np.ndarray | float) -> np.ndarray:
+    """The derivative of ln Γ(x) for positive x: its asymptotic series, taken where it has converged."""
+    z = x + _DIGAMMA_SHIFT
+    shifted = np.log(z) - 1 / (2 * z) - 1 / (12 * z**2) + 1 / (120 * z**4) - 1 / (252 * z**6)
+    return shifted - sum(1 / (x + step) for step in range(_DIGAMMA_SHIFT))
+
+
 def _exp(log_weights: np.ndarray) -> np.ndarray:
     return np.exp(log_weights - log_weights.max(axis=0))

@@ -11,6 +11,7 @@ from shelfmine.sources.versions import Versions
 from shelfmine.topics import em, exchange, fitting, inference, selection, tiles
 from shelfmine.topics.fitting import fit_correlated_topics, fit_lda, fit_lda_per_group
 from shelfmine.topics.inference import infer_mixtures
+from shelfmine.topics.priors import INITIAL_CONCENTRATION, concentration_moments
 from shelfmine.topics.selection import sample_log_likelihoods, score_curve, score_topic_counts
 from tests.support import COUNT_SCHEMA, assert_same_rows, frame, rows_of, settings
 
@@ -73,6 +74,30 @@ def test_lda_recovers_planted_topics_repeatably(counts):
     assert fitted != rows_of(fit_lda(counts, 3, seed=2).probabilities())
 
 
+@pytest.mark.parametrize("planted_concentration", [0.3, 12.0])
+def test_learnt_concentration_is_the_most_likely_one(planted_concentration):
+    dice = np.random.default_rng(2)
+    lengths = [1, *dice.integers(2, 200, size=999)]
+    topic_counts = dice.multinomial(lengths, dice.dirichlet([planted_concentration / 3] * 3, size=1000)).T
+
+    def log_likelihood(total):
+        by_topic = sum(math.lgamma(n + total / 3) - math.lgamma(total / 3) for n in topic_counts.ravel())
+        return by_topic - sum(math.lgamma(n + total) - math.lgamma(total) for n in lengths)
+
+    learnt = INITIAL_CONCENTRATION
+    for _ in range(500):
+        learnt = np.divide(*concentration_moments(topic_counts, learnt / 3))
+    assert learnt == pytest.approx(planted_concentration, rel=0.1)
+    assert log_likelihood(learnt) > max(log_likelihood(learnt * 0.999), log_likelihood(learnt * 1.001))
+
+
+def test_learning_the_concentration_keeps_short_pure_documents_sharp(spark):
+    pure = frame(spark, COUNT_SCHEMA, planted([np.roll([1, 0, 0], document) for document in range(120)], length=20))
+    learnt, fixed = (fit_lda(pure, 3, seed=1, concentration=given) for given in (None, 5.0))
+    assert min(gamma.max() for gamma in vectors(learnt, "gamma").values()) > 0.95
+    assert max(gamma.max() for gamma in vectors(fixed, "gamma").values()) == pytest.approx((20 + 5 / 3) / 25)
+
+
 def test_lda_tells_a_few_very_long_books_apart(spark):
     books = planted([np.roll([0.9, 0.05, 0.05], book) for book in range(3)], length=5000)
     uneven = [(document, term, n * (200 if document == "d0" else 20)) for document, term, n in books]
@@ -164,6 +189,8 @@ def test_unusable_requests_are_refused(counts):
         fit_correlated_topics(counts.where(F.col("document") == "d0"), 3, seed=1)
     with pytest.raises(ValueError, match="at least one topic"):
         fit_lda(counts, 0, seed=1)
+    with pytest.raises(ValueError, match="must be positive"):
+        fit_lda(counts, 3, seed=1, concentration=0)
 
 
 def test_empty_corpus_gives_an_empty_model(counts):
