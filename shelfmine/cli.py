@@ -49,6 +49,7 @@ _OPTIONS = {
     "topic_counts": {"type": int, "nargs": "+", "help": "numbers of topics to try"},
     "iterations": {"type": int, "help": "passes over the corpus; more give a slightly better fit"},
     "model_id": {"type": int, "help": "the imported model to apply"},
+    "model_dir": {"help": "output folder of an earlier fit, whose model is used instead of the imported ones"},
     "since": {"type": datetime.fromisoformat, "help": "ISO timestamp of the last refresh"},
     "seed": {"type": int, "help": "seed of fits and samples"},
 }

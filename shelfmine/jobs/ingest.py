@@ -1,6 +1,5 @@
 """Jobs that bring stored tables up to date with new and reissued raw files."""
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from shelfmine.operators.files import current_files, screen_files, strip_boilerp
 from shelfmine.operators.frequency import count_words
 from shelfmine.operators.tokens import remove_stop_words
 from shelfmine.sources.keyed_table import KeyedTable
-from shelfmine.sources.library import Library
+from shelfmine.sources.library import BookIds, Library
 from shelfmine.sources.results import new_run
 from shelfmine.workspace import concurrently, materialize, scratch_folder
 
@@ -24,7 +23,7 @@ def ingested_lines(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def library_ingest_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, book_ids: Sequence[int] | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, book_ids: BookIds = None
 ) -> DataFrame:
     """Store each book's current file as titled lines without licence text; return all stored lines.
 

@@ -11,7 +11,7 @@ from shelfmine.operators.frequency import sum_counts, tf_idf
 from shelfmine.operators.ngrams import count_ngrams, joined_ngram
 from shelfmine.operators.search import named_searches, sample_quotes, search_chapters
 from shelfmine.operators.sentiment import sentiment_counts, sentiment_summary
-from shelfmine.sources.library import Library, check_schema
+from shelfmine.sources.library import BookIds, Library, check_schema
 from shelfmine.sources.results import new_run
 from shelfmine.workspace import materialize
 
@@ -22,9 +22,10 @@ def sentiment_summary_run(
     output_dir: str | None = None,
     lexicon: str = "emotion_lexicon",
     heading: str = HEADING_PATTERN,
+    book_ids: BookIds = None,
 ) -> DataFrame:
     """Score the chapters against the input table named ``lexicon``; return the one-row wide summary."""
-    library = Library(spark, input_dir, heading=heading).check("book_lines", "stop_words")
+    library = Library(spark, input_dir, book_ids, heading).check("book_lines", "stop_words")
     entries = library.as_stored(lexicon)
     check_schema(entries, "emotion_lexicon")
     labels = corpora.emotion_labels(library, entries)
@@ -33,9 +34,11 @@ def sentiment_summary_run(
         return results.write("sentiment_summary", sentiment_summary(counts, lexicon))
 
 
-def phrase_study_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def phrase_study_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, book_ids: BookIds = None
+) -> DataFrame:
     """Count phrases; return the bigrams of each book, weighted by tf-idf to show what sets it apart."""
-    library = Library(spark, input_dir).check("book_lines", "stop_words")
+    library = Library(spark, input_dir, book_ids).check("book_lines", "stop_words")
     bigram = joined_ngram(2).alias("bigram")
     lines = materialize(corpora.all_lines(library))
     by_book = materialize(corpora.phrases(library, 2, ["book_id"], lines))
@@ -58,9 +61,10 @@ def quote_sampling_run(
     sample_size: int = study.QUOTES_PER_SEARCH,
     seed: int = study.CHAPTER_SEED,
     heading: str = HEADING_PATTERN,
+    book_ids: BookIds = None,
 ) -> DataFrame:
     """Draw a repeatable random sample of the chapter lines that match each search."""
-    library = Library(spark, input_dir).check("book_lines")
+    library = Library(spark, input_dir, book_ids).check("book_lines")
     hits = search_chapters(library.downloads(), named_searches(searches), heading)
     quotes = sample_quotes(hits, sample_size, seed)
     columns = ["search", "draw", "matches", "book_id", "chapter", "line_no", "text"]

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfmine import corpora
 from shelfmine.operators.catalog import audit_titles, select_works
-from shelfmine.operators.chapters import CHAPTER
+from shelfmine.operators.chapters import CHAPTER, HEADING_PATTERN
 from shelfmine.operators.files import explode_lines, locate_markers
 from shelfmine.operators.lines import attach_metadata
-from shelfmine.sources.library import Library
+from shelfmine.sources.library import BookIds, Library
 from shelfmine.sources.results import new_run
 from shelfmine.sources.text_folder import read_text_folder, write_text_folder
 
@@ -25,16 +25,19 @@ def reading_list_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return audit_titles(library.table("reading_list"), library.table("book_catalog"))
 
 
-def titled_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+def titled_lines(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """Every line with its catalog title. Lines that lack text or title are dropped; empty ones stay."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids)
     titles = library.table("book_catalog").select("book_id", "title").dropna()
     return attach_metadata(library.downloads().where(F.col("text").isNotNull()), titles)
 
 
-def chapter_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+def chapter_lines(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """Every line from a book's first heading on, with its chapter and that chapter's document name."""
-    lines = corpora.chapters(Library(spark, input_dir))
+    library = Library(spark, input_dir, book_ids, heading)
+    lines = corpora.chapters(library)
     return lines.select("book_id", "line_no", "chapter", F.concat_ws("_", *CHAPTER).alias("document"), "text")
 
 

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmine import corpora, study
+from shelfmine.operators.chapters import HEADING_PATTERN
 from shelfmine.operators.charts import bar_table, colour_words, top_bars_per_panel, top_shares
 from shelfmine.operators.frequency import with_proportions
-from shelfmine.sources.library import Library
+from shelfmine.sources.library import BookIds, Library
 from shelfmine.workspace import materialize
 
 
-def word_bar_table(spark: SparkSession, input_dir: str) -> DataFrame:
+def word_bar_table(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """Bars for the frequent words of the chapters, in axis order."""
-    return bar_table(corpora.chapter_words(Library(spark, input_dir)), "word", study.CHAPTER_BAR_THRESHOLD)
+    library = Library(spark, input_dir, book_ids, heading)
+    return bar_table(corpora.chapter_words(library), "word", study.CHAPTER_BAR_THRESHOLD)
 
 
 def title_word_bar_table(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -25,9 +29,12 @@ def file_word_bar_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return bar_table(counts, "word", study.FILE_THRESHOLD)
 
 
-def chapter_word_cloud_table(spark: SparkSession, input_dir: str) -> DataFrame:
+def chapter_word_cloud_table(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """The word cloud of the chapters: every word with its count and colour."""
-    return colour_words(corpora.chapter_words(Library(spark, input_dir)), study.CHAPTER_CLOUD_THRESHOLD)
+    library = Library(spark, input_dir, book_ids, heading)
+    return colour_words(corpora.chapter_words(library), study.CHAPTER_CLOUD_THRESHOLD)
 
 
 def word_cloud_table(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -41,9 +48,9 @@ def file_word_cloud_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return colour_words(counts, study.FILE_THRESHOLD)
 
 
-def top_words_per_book(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_words_per_book(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """One panel per book: its five most used words, ties kept, with their share of that book."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids)
     counts = materialize(corpora.content_words(library, corpora.all_lines(library), ["book_id"]))
     top = top_bars_per_panel(counts, "word", "n", study.TOP_WORDS, panel=["book_id"])
     return with_proportions(top, ["book_id"], of=counts).select("book_id", "word", "n", "proportion", "level")

@@ -6,27 +6,27 @@ from shelfmine import corpora
 from shelfmine.operators.lines import attach_metadata
 from shelfmine.operators.ngrams import joined_ngram, tokenize_ngrams
 from shelfmine.operators.sketches import count_quantiles, estimate_vocabulary_sizes, frequent_items
-from shelfmine.sources.library import Library
+from shelfmine.sources.library import BookIds, Library
 
 FREQUENT_SHARE = 1 / 5000
 CUTOFF_PERMILLES = (500, 900, 990, 999)
 
 
-def approx_vocabulary_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_vocabulary_sizes(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """About how many distinct words and bigrams each language holds. Unknown languages form one group."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids)
     languages = library.table("book_catalog").select("book_id", "language")
     return estimate_vocabulary_sizes(attach_metadata(library.downloads(), languages, "left"), ["language"])
 
 
-def approx_frequent_bigrams(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_frequent_bigrams(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """The phrases that make up one in 5000 word pairs or more, found without counting all the others."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids)
     bigrams = corpora.kept_phrases(library, tokenize_ngrams(corpora.all_lines(library), 2), 2)
     return frequent_items(bigrams.select(joined_ngram(2).alias("bigram")), "bigram", FREQUENT_SHARE)
 
 
-def approx_count_cutoffs(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_count_cutoffs(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """Quantiles of the word counts per book, as chart thresholds in place of hand-picked ones."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids)
     return count_quantiles(corpora.content_words(library, corpora.all_lines(library), ["book_id"]), CUTOFF_PERMILLES)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmine import corpora, study
-from shelfmine.operators.chapters import CHAPTER
+from shelfmine.operators.chapters import CHAPTER, HEADING_PATTERN
 from shelfmine.operators.columns import unite_columns
 from shelfmine.operators.corpus import prepare_corpus, preprocess_text
 from shelfmine.operators.matrix import (
@@ -14,16 +14,23 @@ from shelfmine.operators.matrix import (
     prune_vocabulary,
     stem_matrix,
 )
-from shelfmine.sources.library import Library
+from shelfmine.sources.library import BookIds, Library
 from shelfmine.sources.results import new_run
 
 MIN_CHAPTERS_PER_TERM = 2
 MAX_PRUNED_TERMS = 5000
 
 
-def chapter_term_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def chapter_term_matrix(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    book_ids: BookIds = None,
+    heading: str = HEADING_PATTERN,
+) -> DataFrame:
     """The non-zero cells of the chapter-by-term count matrix. Stores ``vocabulary`` and ``vectors``."""
-    matrix = document_term_matrix(corpora.chapter_documents(Library(spark, input_dir)))
+    library = Library(spark, input_dir, book_ids, heading)
+    matrix = document_term_matrix(corpora.chapter_documents(library))
     with new_run(spark, output_dir) as results:
         results.write_all(vocabulary=matrix.vocabulary, vectors=document_vectors(matrix))
     return matrix.cells.select("document", "term", "term_id", "n")
@@ -44,9 +51,12 @@ def title_term_vectors(spark: SparkSession, input_dir: str, output_dir: str | No
     )
 
 
-def pruned_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
+def pruned_vocabulary(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """A vocabulary small enough for any tool: the most used words that occur in more than one chapter."""
-    counts = corpora.chapter_words(Library(spark, input_dir), CHAPTER).withColumnRenamed("word", "term")
+    library = Library(spark, input_dir, book_ids, heading)
+    counts = corpora.chapter_words(library, CHAPTER).withColumnRenamed("word", "term")
     vocabulary = prune_vocabulary(counts, MIN_CHAPTERS_PER_TERM, MAX_PRUNED_TERMS)
     return vocabulary.select("term", "term_id", "n", F.col("documents").alias("chapters"))
 
@@ -56,9 +66,12 @@ def word_stem_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     return stem_matrix(corpora.listed_words(Library(spark, input_dir)))
 
 
-def chapter_word_stem_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+def chapter_word_stem_matrix(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """The words of the chapters counted against their stems, as a sparse matrix."""
-    return stem_matrix(corpora.chapter_words(Library(spark, input_dir)))
+    library = Library(spark, input_dir, book_ids, heading)
+    return stem_matrix(corpora.chapter_words(library))
 
 
 def file_word_stem_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -66,9 +79,12 @@ def file_word_stem_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     return stem_matrix(corpora.file_words(Library(spark, input_dir)))
 
 
-def stemmed_chapter_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+def stemmed_chapter_matrix(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """The chapter-by-stem count matrix, with each stem's commonest word to make topics readable."""
-    counts = corpora.chapter_words(Library(spark, input_dir), CHAPTER)
+    library = Library(spark, input_dir, book_ids, heading)
+    counts = corpora.chapter_words(library, CHAPTER)
     return count_stems(unite_columns(counts, "document", CHAPTER))
 
 
@@ -82,9 +98,15 @@ def cleaned_web_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def prepared_line_corpus(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepared_line_corpus(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    book_ids: BookIds = None,
+    heading: str = HEADING_PATTERN,
+) -> DataFrame:
     """Cleaned chapter lines as numbered documents. Stores ``documents``, ``vocabulary`` and ``metadata``."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids, heading)
     counts = corpora.cleaned_terms(library, corpora.chapters(library))
     with new_run(spark, output_dir) as results:
         stored = results.write_all(**prepare_corpus(counts, corpora.LINE)._asdict())

@@ -4,36 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmine import corpora
 from shelfmine.operators.ngrams import collocations, count_ngrams, count_running_bigrams, joined_ngram, list_ngrams
-from shelfmine.sources.library import Library
+from shelfmine.sources.library import BookIds, Library
 
 
-def line_ngrams(spark: SparkSession, input_dir: str) -> DataFrame:
+def line_ngrams(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """Every bigram and trigram of every line, both joined and split into its words."""
-    return list_ngrams(corpora.all_lines(Library(spark, input_dir)), sizes=[2, 3])
+    library = Library(spark, input_dir, book_ids)
+    return list_ngrams(corpora.all_lines(library), sizes=[2, 3])
 
 
-def raw_bigram_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def raw_bigram_counts(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """Counts of all word pairs, stop words included."""
-    counts = count_ngrams(corpora.all_lines(Library(spark, input_dir)), 2)
+    library = Library(spark, input_dir, book_ids)
+    counts = count_ngrams(corpora.all_lines(library), 2)
     return counts.select(joined_ngram(2).alias("bigram"), "n")
 
 
-def bigram_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def bigram_counts(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """Counts of the word pairs that hold no stop word."""
-    return corpora.phrases(Library(spark, input_dir), 2)
+    library = Library(spark, input_dir, book_ids)
+    return corpora.phrases(library, 2)
 
 
-def trigram_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def trigram_counts(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """Counts of the word triples that hold no stop word."""
-    return corpora.phrases(Library(spark, input_dir), 3)
+    library = Library(spark, input_dir, book_ids)
+    return corpora.phrases(library, 3)
 
 
-def cross_line_bigram_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def cross_line_bigram_counts(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """Counts of word pairs in each book's running text, which also finds phrases broken by line wrapping."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids)
     return corpora.kept_phrases(library, count_running_bigrams(library.downloads()), 2)
 
 
-def bigram_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+def bigram_collocations(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """Set phrases: how much more often each recurring pair occurs than its words' frequencies predict."""
-    return collocations(corpora.phrases(Library(spark, input_dir), 2))
+    library = Library(spark, input_dir, book_ids)
+    return collocations(corpora.phrases(library, 2))

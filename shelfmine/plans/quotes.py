@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmine import corpora, study
+from shelfmine.operators.chapters import HEADING_PATTERN
 from shelfmine.operators.lines import distinct_lines
 from shelfmine.operators.ranking import top_with_ties
 from shelfmine.operators.search import (
@@ -15,33 +16,46 @@ from shelfmine.operators.search import (
     with_context,
 )
 from shelfmine.operators.tokens import remove_stop_words
-from shelfmine.sources.library import Library
+from shelfmine.sources.library import BookIds, Library
 
 TOP_COMPANIONS = 20
 
 
-def quote_search(spark: SparkSession, input_dir: str, searches: tuple[str, ...] = study.KEYWORDS) -> DataFrame:
+def quote_search(
+    spark: SparkSession,
+    input_dir: str,
+    searches: tuple[str, ...] = study.KEYWORDS,
+    book_ids: BookIds = None,
+    heading: str = HEADING_PATTERN,
+) -> DataFrame:
     """All chapter lines that match each regular expression, even inside a longer word."""
-    hits = search_chapters(Library(spark, input_dir).downloads(), {pattern: [pattern] for pattern in searches})
+    library = Library(spark, input_dir, book_ids)
+    hits = search_chapters(library.downloads(), {pattern: [pattern] for pattern in searches}, heading)
     return hits.select(F.col("search").alias("pattern"), "book_id", "line_no", "chapter", "text")
 
 
 def quote_search_all(
-    spark: SparkSession, input_dir: str, searches: tuple[str, ...] = study.PAIRED_SEARCHES
+    spark: SparkSession,
+    input_dir: str,
+    searches: tuple[str, ...] = study.PAIRED_SEARCHES,
+    book_ids: BookIds = None,
+    heading: str = HEADING_PATTERN,
 ) -> DataFrame:
     """The chapter lines that match every part of a search, with the lines around them."""
-    hits = search_lines(with_context(corpora.chapters(Library(spark, input_dir))), named_searches(searches))
+    library = Library(spark, input_dir, book_ids, heading)
+    hits = search_lines(with_context(corpora.chapters(library)), named_searches(searches))
     return hits.select("search", "book_id", "line_no", "chapter", "text", "text_before", "text_after")
 
 
-def keyword_rates_by_book(spark: SparkSession, input_dir: str) -> DataFrame:
+def keyword_rates_by_book(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """Each book's use of each sensitive word, as a count and per ten thousand words."""
-    return keyword_rates(corpora.all_lines(Library(spark, input_dir)), study.KEYWORDS)
+    library = Library(spark, input_dir, book_ids)
+    return keyword_rates(corpora.all_lines(library), study.KEYWORDS)
 
 
-def keyword_companion_words(spark: SparkSession, input_dir: str) -> DataFrame:
+def keyword_companion_words(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """The twenty content words, ties kept, that most often share a line with each sensitive word."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids)
     candidates = library.downloads().where(F.lower("text").rlike("|".join(study.KEYWORDS)))
     counts = count_companions(distinct_lines(candidates), study.KEYWORDS)
     kept = remove_stop_words(counts, library.stop_words(), study.ARCHAIC_PRONOUNS)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmine import corpora, study
+from shelfmine.operators.chapters import HEADING_PATTERN
 from shelfmine.operators.charts import order_levels
 from shelfmine.operators.frequency import count_words
 from shelfmine.operators.lines import attach_metadata
@@ -16,34 +17,42 @@ from shelfmine.operators.sentiment import (
     tag_sentiment,
 )
 from shelfmine.operators.tokens import remove_stop_words, tokenize_words
-from shelfmine.sources.library import Library
+from shelfmine.sources.library import BookIds, Library
 
 TOP_WORDS_PER_LABEL = 10
 
 
-def sentiment_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
+def sentiment_tokens(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """Every word of the chapters, once for each label that it carries."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids, heading)
     tagged = tag_sentiment(tokenize_words(corpora.chapters(library)), corpora.emotion_labels(library))
     return tagged.select("book_id", "line_no", "pos", "sentiment", "chapter", "word")
 
 
-def sentiment_bar_table(spark: SparkSession, input_dir: str) -> DataFrame:
+def sentiment_bar_table(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """Bars for the occurrences of each label in the chapters, in axis order."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids, heading)
     counts = sentiment_counts(corpora.chapters(library), corpora.emotion_labels(library))
     return order_levels(counts, "sentiment", "n")
 
 
-def chapter_sentiment_arc(spark: SparkSession, input_dir: str) -> DataFrame:
+def chapter_sentiment_arc(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """Each book's mood from chapter to chapter: positive and negative words, and their running balance."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids, heading)
     return sentiment_arc(corpora.chapters(library), corpora.emotion_labels(library))
 
 
-def sentiment_top_words(spark: SparkSession, input_dir: str) -> DataFrame:
+def sentiment_top_words(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """The ten words, ties kept, that contribute most to each label, with their share of it."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids, heading)
     tagged = tag_sentiment(count_words(corpora.chapters(library)), corpora.emotion_labels(library))
     # A label has no more rows here than it has words in the lexicon, however large the corpus.
     shares = tagged.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("sentiment")))
@@ -51,16 +60,18 @@ def sentiment_top_words(spark: SparkSession, input_dir: str) -> DataFrame:
     return top.select("sentiment", "word", "n", "share")
 
 
-def negated_sentiment_words(spark: SparkSession, input_dir: str) -> DataFrame:
+def negated_sentiment_words(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """Polar words that directly follow a negator, to show how far ignoring negation misleads the counts."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids, heading)
     counts = count_negations(corpora.chapters(library), corpora.emotion_labels(library), study.NEGATORS)
     return counts.where(F.col("negated") > 0)
 
 
-def author_emotion_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def author_emotion_profile(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """How densely each author's English books use each emotion. Unknown authors form one group."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids)
     english = library.table("book_catalog").where(F.col("language") == "en").select("book_id", "author_id")
     tokens = remove_stop_words(tokenize_words(attach_metadata(library.downloads(), english)), library.stop_words())
     return emotion_profile(tokens, corpora.emotion_labels(library), by="author_id")

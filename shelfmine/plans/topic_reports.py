@@ -1,4 +1,8 @@
-"""Reports on imported topic models and sampler logs. Each covers all the models in the input at once."""
+"""Reports on topic models and sampler logs.
+
+Each covers all the imported models in the input at once. Given the output folder of a fit as ``model_dir``,
+it covers the model stored there instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,60 +18,60 @@ from shelfmine.topics.selection import score_curve, score_topic_counts
 TOP_DOCUMENTS = 5
 
 
-def top_topic_terms(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_topic_terms(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """One panel per topic: its five most probable terms, ties kept, in axis order."""
-    terms, _ = _models(spark, input_dir)
+    terms, _ = _models(spark, input_dir, model_dir)
     return top_bars_per_panel(terms, "term", "beta", study.TOP_WORDS, panel=TOPIC)
 
 
-def topic_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def topic_summary(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each topic's expected share of a document and its five top terms."""
-    return diagnostics.summarize_topics(*_models(spark, input_dir), study.TOP_WORDS)
+    return diagnostics.summarize_topics(*_models(spark, input_dir, model_dir), study.TOP_WORDS)
 
 
-def term_relevance(spark: SparkSession, input_dir: str) -> DataFrame:
+def term_relevance(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each topic's thirty most relevant terms, by a blend of probability and lift."""
-    weighted = diagnostics.weighted_terms(*_models(spark, input_dir))
+    weighted = diagnostics.weighted_terms(*_models(spark, input_dir, model_dir))
     return diagnostics.relevant_terms(weighted).drop("blend", "beta")
 
 
-def term_saliency(spark: SparkSession, input_dir: str) -> DataFrame:
+def term_saliency(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """The thirty terms that best tell each model's topics apart."""
-    return diagnostics.salient_terms(diagnostics.weighted_terms(*_models(spark, input_dir)))
+    return diagnostics.salient_terms(diagnostics.weighted_terms(*_models(spark, input_dir, model_dir)))
 
 
-def topic_distances(spark: SparkSession, input_dir: str) -> DataFrame:
+def topic_distances(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """The Jensen-Shannon divergence of every two topics of a model, with their shares of the words."""
-    terms, documents = _models(spark, input_dir)
+    terms, documents = _models(spark, input_dir, model_dir)
     return similarity.with_both_topics(similarity.divergences(terms), diagnostics.topic_weights(documents))
 
 
-def topic_map(spark: SparkSession, input_dir: str) -> DataFrame:
+def topic_map(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """A two-dimensional map of each model on which like topics lie close, with their shares of the words."""
-    terms, documents = _models(spark, input_dir)
+    terms, documents = _models(spark, input_dir, model_dir)
     return similarity.map_topics(terms, diagnostics.topic_weights(documents))
 
 
-def topic_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
+def topic_correlations(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """Which topics tend to appear in the same documents."""
-    _, documents = _models(spark, input_dir)
+    _, documents = _models(spark, input_dir, model_dir)
     return similarity.correlations(documents)
 
 
-def topic_top_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+def topic_top_documents(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """The five documents most typical of each topic, ties kept: the ones to read to make sense of it."""
-    _, documents = _models(spark, input_dir)
+    _, documents = _models(spark, input_dir, model_dir)
     return diagnostics.top_documents(documents, TOP_DOCUMENTS)
 
 
-def keyword_topics(spark: SparkSession, input_dir: str) -> DataFrame:
+def keyword_topics(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """How the study's sensitive words spread over the topics of each model."""
-    return diagnostics.locate_keywords(*_models(spark, input_dir), study.KEYWORDS)
+    return diagnostics.locate_keywords(*_models(spark, input_dir, model_dir), study.KEYWORDS)
 
 
-def topic_emotion_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def topic_emotion_profile(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each topic described by the emotions that its words carry."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, model_dir=model_dir)
     return diagnostics.topic_emotions(library.table("model_terms"), library.table("emotion_lexicon"))
 
 
@@ -77,14 +81,16 @@ def topic_count_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     return score_curve(score_topic_counts(samples, ["sweep_id"], sample="iteration"), ["sweep_id"])
 
 
-def topic_browser_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def topic_browser_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Write each model's browser bundle as JSON under ``bundles``, and return the placed term lists."""
-    tables = browser_tables(*_models(spark, input_dir))
+    tables = browser_tables(*_models(spark, input_dir, model_dir))
     with new_run(spark, output_dir) as results:
         bundle(tables).write.partitionBy("model_id").json(results.path("bundles"))
     return tables.relevant_terms.join(tables.topics, TOPIC)
 
 
-def _models(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    library = Library(spark, input_dir)
+def _models(spark: SparkSession, input_dir: str, model_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    library = Library(spark, input_dir, model_dir=model_dir)
     return library.table("model_terms"), library.table("model_documents")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmine import corpora, study
 from shelfmine.functions.words import unicode_words
 from shelfmine.operators.catalog import books_titled
-from shelfmine.operators.chapters import CHAPTER, chunk_words
+from shelfmine.operators.chapters import CHAPTER, HEADING_PATTERN, chunk_words
 from shelfmine.operators.columns import unite_columns
 from shelfmine.operators.files import file_chapters
 from shelfmine.operators.frequency import (
@@ -20,25 +20,29 @@ from shelfmine.operators.frequency import (
 from shelfmine.operators.lines import attach_metadata
 from shelfmine.operators.ranking import falling, first_rows, number_rows
 from shelfmine.operators.tokens import remove_stop_words, stem_words, tokenize_words
-from shelfmine.sources.library import Library
+from shelfmine.sources.library import BookIds, Library
 from shelfmine.workspace import materialize
 
 WORDS_PER_CHUNK = 1000
 
 
-def word_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
+def word_tokens(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """Every word of every line, lower-cased, with its position in the line."""
-    return tokenize_words(corpora.all_lines(Library(spark, input_dir)))
+    library = Library(spark, input_dir, book_ids)
+    return tokenize_words(corpora.all_lines(library))
 
 
-def unspaced_script_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
+def unspaced_script_tokens(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """Every word of every line by Unicode word boundaries, which also split scripts written without spaces."""
-    return tokenize_words(corpora.all_lines(Library(spark, input_dir)), unicode_words)
+    library = Library(spark, input_dir, book_ids)
+    return tokenize_words(corpora.all_lines(library), unicode_words)
 
 
-def stemmed_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
+def stemmed_tokens(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """Every content word of the chapters with its Porter stem."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids, heading)
     tokens = remove_stop_words(tokenize_words(corpora.chapters(library)), library.stop_words(), study.ARCHAIC_PRONOUNS)
     return stem_words(tokens).select("book_id", "line_no", "pos", "chapter", "word", "stem")
 
@@ -56,15 +60,21 @@ def stemmed_file_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
     return stem_words(remove_stop_words(tokens, library.stop_words()))
 
 
-def word_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def word_counts(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """The words that dominate the chapters: count, share of all content words, and place in the ranking."""
-    ranked = number_rows(corpora.chapter_words(Library(spark, input_dir)), [F.desc("n"), "word"], "place", start=1)
+    library = Library(spark, input_dir, book_ids, heading)
+    ranked = number_rows(corpora.chapter_words(library), [F.desc("n"), "word"], "place", start=1)
     return with_proportions(ranked).select("word", "n", "proportion", "place")
 
 
-def chapter_word_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def chapter_word_counts(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """How often each chapter uses each content word."""
-    return unite_columns(corpora.chapter_words(Library(spark, input_dir), CHAPTER), "document", CHAPTER)
+    library = Library(spark, input_dir, book_ids, heading)
+    return unite_columns(corpora.chapter_words(library, CHAPTER), "document", CHAPTER)
 
 
 def novel_chapter_word_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -74,16 +84,19 @@ def novel_chapter_word_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return corpora.content_words(library, chapters, ["doc_id", "chapter"], study.FILE_NOISE_WORDS)
 
 
-def chunk_word_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def chunk_word_counts(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """Word counts per thousand-word chunk: documents of even size, also for books without headings."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids)
     counts = count_rows(chunk_words(library.downloads(), WORDS_PER_CHUNK), "book_id", "chunk", "word")
     return remove_stop_words(counts, library.stop_words())
 
 
-def chapter_word_tf_idf(spark: SparkSession, input_dir: str) -> DataFrame:
+def chapter_word_tf_idf(
+    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
     """What sets each chapter apart within its own book: word counts weighted by tf-idf."""
-    counts = materialize(corpora.chapter_words(Library(spark, input_dir), CHAPTER))
+    library = Library(spark, input_dir, book_ids, heading)
+    counts = materialize(corpora.chapter_words(library, CHAPTER))
     return tf_idf(counts, "chapter", "word", within=["book_id"])
 
 
@@ -95,9 +108,9 @@ def document_keywords(spark: SparkSession, input_dir: str) -> DataFrame:
     return top.select("doc_id", "place", "word", "n", "tf_idf")
 
 
-def name_stop_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
+def name_stop_candidates(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
     """Proposals for each book's own stop list: names and other proper nouns that come up often."""
-    library = Library(spark, input_dir)
+    library = Library(spark, input_dir, book_ids)
     return remove_stop_words(likely_names(corpora.all_lines(library)), library.stop_words())
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from shelfmine.filesystem import SparkPath
 from shelfmine.operators.chapters import HEADING_PATTERN
+from shelfmine.sources.results import latest_run
 
 SCHEMAS = {
     "book_lines": "book_id bigint, line_no bigint, text string, fetched_at timestamp",
@@ -26,6 +27,12 @@ SCHEMAS = {
     "pages": "page_id bigint, html string",
 }
 
+# The names under which a fit stores the two tables of its model.
+_STORED_MODEL_TABLES = {"model_terms": "beta", "model_documents": "gamma"}
+
+# A choice of books, where None stands for all of them.
+BookIds = Sequence[int] | None
+
 
 class SchemaError(ValueError):
     """An input lacks a column, or holds it with another type."""
@@ -45,12 +52,16 @@ def check_schema(rows: DataFrame, table: str) -> None:
 
 @dataclass(frozen=True)
 class Library:
-    """The tables in ``folder``, optionally narrowed to some books. Lines matching ``heading`` open chapters."""
+    """The tables in ``folder``, optionally narrowed to some books. Lines matching ``heading`` open chapters.
+
+    With ``model_dir``, the output folder of a fit, its latest model takes the place of the imported ones.
+    """
 
     spark: SparkSession
     folder: str
-    book_ids: Sequence[int] | None = None
+    book_ids: BookIds = None
     heading: str = HEADING_PATTERN
+    model_dir: str | None = None
 
     def check(self, *tables: str) -> "Library":
         """Compare the stored columns of ``tables`` with the declared ones, before any work starts."""
@@ -85,7 +96,10 @@ class Library:
         return (rows if lexicon is None else rows.where(F.col("lexicon") == lexicon)).select("word")
 
     def _path(self, table: str) -> str:
-        path = f"{self.folder}/{table}.parquet"
+        if self.model_dir and table in _STORED_MODEL_TABLES:
+            path = latest_run(self.spark, self.model_dir).path(_STORED_MODEL_TABLES[table])
+        else:
+            path = f"{self.folder}/{table}.parquet"
         if not SparkPath(self.spark, path).exists():
             raise FileNotFoundError(f"The input table {path} does not exist.")
         return path

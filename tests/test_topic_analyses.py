@@ -11,11 +11,11 @@ import pytest
 
 from shelfmine.cli import commands
 from shelfmine.corpora_sql import WITH_FILES, WITH_LINES
-from shelfmine.jobs.topic_models import line_topics_run, topic_count_sweep_run
+from shelfmine.jobs.topic_models import chapter_topics_run, line_topics_run, topic_count_sweep_run
 from shelfmine.plans import topic_fits, topic_reports, topic_reports_sql
 from shelfmine.plans.matrices_sql import PREPARED_LINE_CORPUS
 from shelfmine.sources.results import latest_run
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows, write_table
 
 CHAPTER_CELLS = f"{WITH_LINES} SELECT document, word, count(*) FROM chapter_words GROUP BY ALL"
 LINE_CELLS = f"SELECT book_id || '_' || line_no, term, n FROM ({PREPARED_LINE_CORPUS})"
@@ -175,6 +175,21 @@ def test_inference_under_an_imported_model(spark, library):
     assert_same_rows(rows_of(topic_fits.chapter_topic_inference(spark, library)), expected)
 
 
+def test_a_stored_fit_can_be_inspected_and_applied(spark, odd_dir, tmp_path):
+    model_dir = tmp_path / "model"
+    with pytest.raises(FileNotFoundError, match="No run has finished"):
+        topic_reports.topic_summary(spark, odd_dir, model_dir)
+    chapter_topics_run(spark, odd_dir, model_dir, topics=3, iterations=4, book_ids=[1])
+    for table, stored in (("model_terms", "beta"), ("model_documents", "gamma")):
+        write_table(tmp_path / f"{table}.parquet", table, rows_of(latest_run(spark, model_dir).read(stored)))
+
+    summary = rows_of(topic_reports.topic_summary(spark, odd_dir, model_dir))
+    assert len(summary) == 3
+    assert_same_rows(summary, sql_rows(tmp_path, topic_reports_sql.TOPIC_SUMMARY))
+    mixtures = topic_fits.chapter_topic_inference(spark, odd_dir, book_ids=[4], model_dir=model_dir)
+    assert rows_of(mixtures.select("book_id", "topic").distinct()) == [(4, 1), (4, 2), (4, 3)]
+
+
 def test_topic_map_is_classical_scaling(spark, odd_dir):
     distances = sql_rows(odd_dir, topic_reports_sql.TOPIC_DISTANCES)
     for model, points in itertools.groupby(rows_of(topic_reports.topic_map(spark, odd_dir)), key=lambda row: row[0]):
