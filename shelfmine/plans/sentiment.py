@@ -1,12 +1,12 @@
 """The emotions and polarities that the books' content words carry, according to the lexicon."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmine import corpora, study
 from shelfmine.operators.chapters import HEADING_PATTERN
 from shelfmine.operators.charts import order_levels
-from shelfmine.operators.frequency import count_words
+from shelfmine.operators.frequency import count_words, with_proportions
 from shelfmine.operators.lines import attach_metadata
 from shelfmine.operators.ranking import top_with_ties
 from shelfmine.operators.sentiment import (
@@ -18,6 +18,7 @@ from shelfmine.operators.sentiment import (
 )
 from shelfmine.operators.tokens import remove_stop_words, tokenize_words
 from shelfmine.sources.library import BookIds, Library
+from shelfmine.workspace import materialize
 
 TOP_WORDS_PER_LABEL = 10
 
@@ -53,11 +54,10 @@ def sentiment_top_words(
 ) -> DataFrame:
     """The ten words, ties kept, that contribute most to each label, with their share of it."""
     library = Library(spark, input_dir, book_ids, heading)
-    tagged = tag_sentiment(count_words(corpora.chapters(library)), corpora.emotion_labels(library))
-    # A label has no more rows here than it has words in the lexicon, however large the corpus.
-    shares = tagged.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("sentiment")))
-    top = top_with_ties(shares, "n", TOP_WORDS_PER_LABEL, by=["sentiment"])
-    return top.select("sentiment", "word", "n", "share")
+    tagged = materialize(tag_sentiment(count_words(corpora.chapters(library)), corpora.emotion_labels(library)))
+    top = top_with_ties(tagged, "n", TOP_WORDS_PER_LABEL, by=["sentiment"])
+    shares = with_proportions(top, ["sentiment"], of=tagged)
+    return shares.select("sentiment", "word", "n", F.col("proportion").alias("share"))
 
 
 def negated_sentiment_words(
