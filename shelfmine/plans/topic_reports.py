@@ -20,7 +20,7 @@ TOP_DOCUMENTS = 5
 
 def top_topic_terms(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """One panel per topic: its five most probable terms, ties kept, in axis order."""
-    terms, _ = _models(spark, input_dir, model_dir)
+    terms = Library(spark, input_dir, model_dir=model_dir).table("model_terms")
     return top_bars_per_panel(terms, "term", "beta", study.TOP_WORDS, panel=TOPIC)
 
 
@@ -54,13 +54,13 @@ def topic_map(spark: SparkSession, input_dir: str, model_dir: str | None = None)
 
 def topic_correlations(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """Which topics tend to appear in the same documents."""
-    _, documents = _models(spark, input_dir, model_dir)
+    documents = Library(spark, input_dir, model_dir=model_dir).table("model_documents")
     return similarity.correlations(documents)
 
 
 def topic_top_documents(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """The five documents most typical of each topic, ties kept: the ones to read to make sense of it."""
-    _, documents = _models(spark, input_dir, model_dir)
+    documents = Library(spark, input_dir, model_dir=model_dir).table("model_documents")
     return diagnostics.top_documents(documents, TOP_DOCUMENTS)
 
 

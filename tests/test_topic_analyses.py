@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+import shutil
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -190,6 +191,13 @@ def test_a_stored_fit_can_be_inspected_and_applied(spark, odd_dir, tmp_path):
     assert rows_of(mixtures.select("book_id", "topic").distinct()) == [(4, 1), (4, 2), (4, 3)]
 
 
+@pytest.mark.parametrize("name", ["top_topic_terms", "topic_correlations", "topic_top_documents"])
+def test_reports_on_one_model_table_do_without_the_other(spark, odd_dir, tmp_path, name):
+    table = "model_terms" if name == "top_topic_terms" else "model_documents"
+    shutil.copy(f"{odd_dir}/{table}.parquet", tmp_path)
+    assert not commands()[name](spark, str(tmp_path)).isEmpty()
+
+
 def test_topic_map_is_classical_scaling(spark, odd_dir):
     distances = sql_rows(odd_dir, topic_reports_sql.TOPIC_DISTANCES)
     for model, points in itertools.groupby(rows_of(topic_reports.topic_map(spark, odd_dir)), key=lambda row: row[0]):
