@@ -17,16 +17,20 @@ MAX_WORD_LIST_FILES = 64
 MAX_WORD_LIST_BYTES = 4 << 20
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether the rows come from files that are measured to be small enough for a broadcast."""
+    files = stored.inputFiles()
+    sizes = (SparkPath(stored.sparkSession, unquote(file)).size() for file in files)
+    return 0 < len(files) <= MAX_WORD_LIST_FILES and sum(sizes) <= MAX_WORD_LIST_BYTES
+
+
 def broadcast_if_small(word_list: DataFrame) -> DataFrame:
     """Mark a word list for broadcast if the files behind it are measured to be small.
 
     Shuffling tokens by word would pile up the frequent ones, so this should not hang on a session's
     broadcast threshold. Any other list is left to Spark, which can still split a skewed join.
     """
-    files = word_list.inputFiles()
-    sizes = (SparkPath(word_list.sparkSession, unquote(file)).size() for file in files)
-    small = 0 < len(files) <= MAX_WORD_LIST_FILES and sum(sizes) <= MAX_WORD_LIST_BYTES
-    return F.broadcast(word_list) if small else word_list
+    return F.broadcast(word_list) if is_small(word_list) else word_list
 
 
 def has_large_group(rows: DataFrame, by: Sequence[str]) -> bool:

@@ -1,6 +1,7 @@
 """Spark session settings that suit the library's jobs. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,14 @@ def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[
     for name in unset:
         spark.conf.set(name, settings[name])
     return unset
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the ``settings`` that the user has not made, for the length of a block."""
+    applied = set_unless_chosen(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

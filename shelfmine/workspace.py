@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -38,6 +38,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, options: Mapping[str, int | str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into Parquet in the shared folder, written with the given writer ``options``.
+
+    For large results this beats `materialize`: the files are compressed, and their readers prune and filter.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.options(compression="zstd", **(options or {})).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
