@@ -6,6 +6,7 @@ Spark's ``_SUCCESS`` marker, so a stopped job leaves nothing half visible and no
 
 import re
 import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,13 +23,16 @@ class Versions:
         self._spark = spark
         self._folder = str(folder).rstrip("/")
         self._written: dict[int, str] = {}
+        self._complete: set[str] = set()
 
     def finished(self) -> dict[int, str]:
         """The folder of each complete version, by rising number."""
         found = {}
         for name in SparkPath(self._spark, self._folder).names():
             version = _VERSION_NAME.fullmatch(name)
-            if version and SparkPath(self._spark, f"{self._folder}/{name}/{_MARKER}").exists():
+            marker = f"{self._folder}/{name}/{_MARKER}"
+            if version and (name in self._complete or SparkPath(self._spark, marker).exists()):
+                self._complete.add(name)
                 found[int(version[1])] = f"{self._folder}/{name}"
         return dict(sorted(found.items()))
 
@@ -44,14 +48,15 @@ class Versions:
         """Declare an attempt complete that consists of several tables."""
         SparkPath(self._spark, f"{folder}/{_MARKER}").create_file()
 
-    def write(self, number: int, rows: DataFrame, **options: int | str) -> DataFrame:
+    def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = (), **options: int | str) -> DataFrame:
         """Store ``rows`` as version ``number`` and return them as stored."""
         folder = self.new_folder(number)
-        rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(list(partition_by)).parquet(folder)
         self._written[number] = folder
         return self._spark.read.schema(rows.schema).parquet(folder)
 
-    def discard_own(self, before: int) -> None:
-        """Remove the versions below ``before`` that this very object wrote. Any others stay."""
-        for number in [number for number in self._written if number < before]:
+    def discard_own(self, before: int, keep: Collection[int] = ()) -> None:
+        """Remove the versions below ``before`` that this very object wrote, but for those to ``keep``."""
+        for number in [number for number in self._written if number < before and number not in keep]:
             SparkPath(self._spark, self._written.pop(number)).delete()

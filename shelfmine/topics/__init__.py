@@ -3,8 +3,8 @@
 Fitting is distributed expectation-maximisation in which neither the corpus nor the model is ever collected
 or broadcast, so the vocabulary need not be capped:
 
-- `tiles` cuts the document-term counts into bounded tiles, splitting long documents;
-- `priors` shares a tile's counts out among topics, under a Dirichlet or a logistic-normal prior;
-- `exchange` adds up the topic counts of each term and document across tiles, through a shuffle;
-- `em` chains those two steps into Spark jobs, and `fitting` is the interface to all of it.
+- `tiles` cuts the document-term matrix into a grid, by blocks of documents and blocks of terms;
+- `priors` turns a document's topic counts into its mixture, under a Dirichlet or a logistic-normal prior;
+- `em` shares out each tile's counts among topics and has Spark add them up by block, until the fit converges;
+- `fitting` is the interface to all of it.
 """

@@ -1,170 +1,235 @@
-"""Expectation-maximisation over a tiled corpus. One iteration is two shuffles of sparse counts."""
+"""Expectation-maximisation over a grid of tiles.
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+The state of a fit is a table of `STATE_SCHEMA`: for each block and topic, the expected counts of the block's members,
+and a few totals. A pass copies each row to the tiles of its block, shares the tiles' cells out among topics, and adds
+the results up again. Nothing is rounded or dropped, so a fit does not depend on the grid beyond floating-point error.
+"""
+
+import itertools
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shelfmine.functions.numeric import ordered_list
 from shelfmine.sources.versions import Versions
-from shelfmine.topics import exchange
-from shelfmine.topics.exchange import MESSAGE_SCHEMA, Sums
-from shelfmine.topics.priors import NO_MOMENTS, Documents, Prior
-from shelfmine.topics.tiles import TILE, Tile, unpack_tiles
-from shelfmine.workspace import materialize
+from shelfmine.topics.priors import Prior
+from shelfmine.topics.tiles import DOCUMENTS, SHAPE, TERMS, TOTALS, Grid, Tile
+from shelfmine.workspace import scratch_folder
 
 # Imaginary occurrences of every term in every topic.
 TERM_SMOOTHING = 0.1
-# Expected counts are kept to this fraction of an occurrence. That makes them sparse, and their sums
-# exact, so the order in which messages arrive cannot change a fit.
-COUNT_RESOLUTION = 1 / 16
-ITERATIONS_PER_CHECKPOINT = 3
-
-
-@dataclass(frozen=True)
-class Estimate:
-    """The part of a model that one tile needs: the corpus-wide counts of its own terms and documents.
-
-    The exchanged totals are the size of the vocabulary, the size of each topic and the prior's moments.
-    """
+# No sum has more parts than this. Those of larger grids are added up in several levels.
+FAN_IN = 32
 
-    tile: Tile
-    sums: Sums
-
-    @property
-    def topics(self) -> int:
-        """The number of topics."""
-        return len(self.sums.counts)
-
-    def beta(self, dtype: type = np.float32) -> np.ndarray:
-        """P(term | topic) for the tile's terms."""
-        vocabulary, sizes = self.sums.totals[0], self.sums.totals[1 : self.topics + 1, None]
-        smoothed = self.sums.counts[:, self.tile.terms].astype(dtype, copy=False) + TERM_SMOOTHING
-        return smoothed / (sizes + TERM_SMOOTHING * max(vocabulary, 1)).astype(dtype)
-
-    def documents(self) -> Documents:
-        """The state of the tile's documents."""
-        sums, part = self.sums, self.tile.documents
-        return Documents(sums.counts[:, part], sums.shared[part], sums.owned[part], sums.totals[self.topics + 1 :])
+MODEL = [*SHAPE, "topics"]
+STATE_SCHEMA = (
+    "corpus long, rows int, columns int, topics int, done boolean, "
+    "side string, block int, part int, values array<double>"
+)
+SENT_SCHEMA = f"{STATE_SCHEMA}, sender int"
 
+# The parts of the totals: the size of each topic and then of the vocabulary, the prior's moments, and the
+# log-likelihood at the start of each pass so far.
+SIZES, MOMENTS, TRACE = range(3)
 
-Task = Callable[[Estimate], pa.Table]
+# Expected counts do not compress, and a row of them may take megabytes.
+_STATE_FILES = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": 1}
 
 
-class TiledCorpus:
-    """Cached tiles that stay in place while messages about them are shuffled."""
-
-    def __init__(self, tiles: DataFrame, partitions: int):
-        self._tiles = tiles
-        self._partitions = partitions
-
-    def fit(
-        self, prior: Prior, iterations: int, topic_counts: Sequence[int] = (), progress: Versions | None = None
-    ) -> DataFrame:
-        """Iterate from a seeded random start and return the last replies, which `visit` turns into results.
+@dataclass(frozen=True)
+class Phase:
+    """Passes under one ``prior``, on the counts as they are or `Tile.levelled`.
 
-        Several ``topic_counts`` are fitted in the same passes; by default each corpus has its own. With
-        ``progress``, every iteration is stored there and the fit continues from the last one found.
-        """
-        if iterations < 2:
-            raise ValueError("A fit needs at least two iterations.")
-        stored = progress.finished() if progress else {}
-        done = max((number for number in stored if number <= iterations), default=0)
-        replies = self._tiles.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(stored[done]) if done else None
-        for iteration in range(done + 1, iterations + 1):
-            if replies is None:
-                messages = self._tiles.mapInArrow(partial(_send_first, prior, topic_counts), MESSAGE_SCHEMA)
-            else:
-                messages = self.visit(replies, partial(_send_next, prior, iteration), MESSAGE_SCHEMA)
-            replies = self.deliver(messages, exchange.answer, MESSAGE_SCHEMA)
-            if progress:
-                replies = progress.write(iteration, replies)
-                progress.discard_own(before=iteration)
-            elif iteration % ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
-                replies = materialize(replies)
-        return replies
+    They end once a pass changes the log-likelihood by less than ``tolerance`` of it, or after ``iterations``.
+    """
 
-    def visit(self, replies: DataFrame, task: Task, schema: str) -> DataFrame:
-        """Run ``task`` on every tile, once for each model that ``replies`` describe."""
+    prior: Prior
+    iterations: int
+    tolerance: float
+    min_iterations: int = 5
+    levelled: bool = False
 
-        def run(tiles: pa.Table, inbox: pa.Table) -> pa.Table:
-            (tile,) = unpack_tiles(tiles)
-            models = (inbox.filter(pc.equal(inbox["width"], width)) for width in inbox["width"].unique())
-            return pa.concat_tables(task(Estimate(tile, exchange.receive(tile, model))) for model in models)
+    def __post_init__(self) -> None:
+        if self.iterations < 1:
+            raise ValueError("A fit needs at least one iteration.")
 
-        inboxes = replies.repartitionById(self._partitions, "tile").groupBy(*TILE)
-        return self._tiles.groupBy(*TILE).cogroup(inboxes).applyInArrow(run, schema)
+    def is_last(self, trace: np.ndarray) -> bool:
+        """Whether the pass after those in ``trace`` is the last. Changes that still grow mean topics drawing apart."""
+        changes = np.abs(np.diff(trace[-3:]))
+        settled = len(changes) == 2 and changes[1] <= changes[0] <= self.tolerance * abs(trace[-1])
+        return len(trace) + 1 >= (min(self.min_iterations, self.iterations) if settled else self.iterations)
 
-    def deliver(self, messages: DataFrame, home: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Run ``home`` on the messages that each tile receives about each model."""
-        return messages.repartitionById(self._partitions, "tile").groupBy(*TILE, "width").applyInArrow(home, schema)
 
+@dataclass(frozen=True)
+class Estimate:
+    """The part of a model's state that concerns one tile, or what this tile contributes to the next state."""
 
-@contextmanager
-def cached_corpus(stored_tiles: DataFrame, partitions: int) -> Iterator[TiledCorpus]:
-    """Hold materialized tiles on the executors for the length of a fit. Lost ones are read again."""
-    tiles = stored_tiles.repartitionById(partitions, "tile").persist()
-    try:
-        tiles.count()
-        yield TiledCorpus(tiles, partitions)
-    finally:
-        tiles.unpersist()
+    model: pa.Table
+    tile: Tile
+    documents: np.ndarray
+    terms: np.ndarray
+    sizes: np.ndarray
+    moments: np.ndarray
+    trace: np.ndarray
+    done: bool = False
 
+    def rows(self, side: str, parts: np.ndarray | list[np.ndarray]) -> pa.Table:
+        """The tile's ``parts`` of the sums of one side, as rows of `SENT_SCHEMA`."""
+        row, column = self.tile.row, self.tile.column
+        number = row * self.model["columns"][0].as_py() + column
+        block, sender = {DOCUMENTS: (row, column), TERMS: (column, row), TOTALS: (0, number)}[side]
+        return _sent_rows(self.model, self.done, side, block, parts, sender)
 
-def fit_single_tiles(tiles: DataFrame, prior: Prior, iterations: int, task: Task, schema: str) -> DataFrame:
-    """`TiledCorpus.fit` and `TiledCorpus.visit` for corpora of one tile, which have nothing to exchange."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in (tile for batch in batches for tile in unpack_tiles(batch)):
-            owned = np.ones(len(tile.names), bool)
-            estimate = Estimate(tile, Sums(*_first_step(prior, tile, tile.topics), ~owned, owned))
-            for iteration in range(2, iterations + 1):
-                estimate = Estimate(tile, Sums(*_next_step(prior, iteration, estimate), ~owned, owned))
-            yield from task(estimate).to_batches()
+def term_probabilities(terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """P(term | topic) from the topic counts of some terms and the `SIZES`."""
+    return (terms + TERM_SMOOTHING) / (sizes[:-1, None] + TERM_SMOOTHING * sizes[-1])
 
-    return tiles.mapInArrow(run, schema)
 
-
-def _send_first(
-    prior: Prior, topic_counts: Sequence[int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for tile in (tile for batch in batches for tile in unpack_tiles(batch)):
-        for topics in topic_counts or [tile.topics]:
-            yield from exchange.send(tile, *_first_step(prior, tile, topics)).to_batches()
+def part_values(rows: pa.Table, side: str, part: int | None = None) -> np.ndarray:
+    """The values of one side of a model's state rows, part after part, or those of a single part."""
+    wanted = pc.field("side") == side
+    chosen = rows.filter(wanted if part is None else wanted & (pc.field("part") == part))
+    return pc.list_flatten(chosen.sort_by("part")["values"]).to_numpy()
 
 
-def _send_next(prior: Prior, iteration: int, estimate: Estimate) -> pa.Table:
-    return exchange.send(estimate.tile, *_next_step(prior, iteration, estimate))
+def random_start(grid: Grid, topic_counts: Column, seed: int, contrast: float = 1.0) -> DataFrame:
+    """A first state for a model of each size in the array ``topic_counts``.
 
+    Every document is split evenly among the topics, whatever its length, and every term by a seeded hash of its name.
+    With a lower ``contrast`` the topics start more alike, so the data has more say in how they draw apart.
+    """
+    hashes = F.transform("names", lambda name: F.xxhash64(F.lit(seed), name)).alias("hashes")
+    blocks = grid.blocks.select(*SHAPE, F.explode(topic_counts).alias("topics"), "side", "block", hashes, "occurrences")
+    return add_up(blocks.mapInArrow(partial(_split_at_random, contrast), SENT_SCHEMA), grid)
 
-def _first_step(prior: Prior, tile: Tile, topics: int) -> tuple[np.ndarray, np.ndarray]:
-    none = np.zeros(len(tile.doc_lengths), bool)
-    documents = Documents(np.zeros((topics, len(none)), np.float32), none, none, NO_MOMENTS)
-    return _step(prior, 1, tile, _random_weights(tile.hashes[tile.terms], topics), documents, owned_terms=0)
 
+def restarted(state: DataFrame) -> DataFrame:
+    """A finished state as the start of another phase."""
+    return state.where((F.col("side") != TOTALS) | (F.col("part") == SIZES)).withColumn("done", F.lit(False))
 
-def _next_step(prior: Prior, iteration: int, estimate: Estimate) -> tuple[np.ndarray, np.ndarray]:
-    owned_terms = np.count_nonzero(estimate.sums.owned[estimate.tile.terms])
-    return _step(prior, iteration, estimate.tile, estimate.beta(), estimate.documents(), owned_terms)
 
+def fit(grid: Grid, state: DataFrame, phase: Phase, progress: Versions | None = None) -> DataFrame:
+    """Iterate until every model of ``state`` is done, and return the last state. Models that finish early rest.
 
-def _step(
-    prior: Prior, iteration: int, tile: Tile, beta: np.ndarray, documents: Documents, owned_terms: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The tile's expected topic counts for each of its names, and its part of the totals."""
-    cells, moments = prior.assign(tile, beta.take(tile.cell_terms, axis=1), documents, iteration)
-    counts = np.hstack([tile.sum_by_document(cells), tile.sum_by_term(cells)])
-    counts = np.rint(counts / COUNT_RESOLUTION) * COUNT_RESOLUTION
-    topic_sizes = counts[:, tile.terms].sum(axis=1, dtype=np.float64)
-    return counts, np.concatenate([[owned_terms], topic_sizes, moments])
+    Each state is stored before the next pass, so lost executors cost one pass at most. With ``progress``, it is stored
+    there, and the fit continues from the last one found. Otherwise a corpus of a single tile, which has nothing to add
+    up, makes all its passes in one go.
+    """
+    spark = state.sparkSession
+    advance = partial(_advance, phase, progress is None)
+    versions = progress or Versions(spark, scratch_folder(spark))
+    if stored := versions.finished():
+        state = spark.read.schema(STATE_SCHEMA).parquet(stored[max(stored)])
+        if state.where("NOT done").isEmpty():
+            return state
+    for number in itertools.count(max(stored, default=0) + 1):
+        summed = add_up(visit(grid, state.where("NOT done"), advance), grid)
+        resting = state.where("done") if number > 1 else summed.limit(0)
+        state = versions.write(number, summed.unionByName(resting), **_STATE_FILES)
+        versions.discard_own(before=number)
+        if state.where("NOT done").isEmpty():
+            return state
+
+
+def visit(grid: Grid, state: DataFrame, task: Callable[[Estimate], pa.Table]) -> DataFrame:
+    """Run ``task`` on every tile, once for each model of ``state``. It returns rows of `SENT_SCHEMA`."""
+
+    def run(packed: pa.Table, inbox: pa.Table) -> pa.Table:
+        if not len(inbox):
+            return pa.table({})
+        cells = (pc.list_flatten(packed[name]).to_numpy().astype(np.intp) for name in ("documents", "terms", "counts"))
+        row, column = divmod(inbox["tile"][0].as_py(), inbox["columns"][0].as_py())
+        tile = Tile(row, column, *cells, pc.list_flatten(packed["levels"]).to_numpy())
+        results = []
+        for topics in inbox["topics"].unique().to_pylist():
+            rows = inbox.filter(pc.field("topics") == topics)
+            counts = (part_values(rows, side).reshape(topics, -1) for side in (DOCUMENTS, TERMS))
+            totals = (part_values(rows, TOTALS, part) for part in (SIZES, MOMENTS, TRACE))
+            results.append(task(Estimate(rows.select(MODEL)[:1], tile, *counts, *totals)))
+        return pa.concat_tables(results)
+
+    return grid.tiles.groupBy("corpus", "place").cogroup(grid.at_tiles(state)).applyInArrow(run, SENT_SCHEMA)
+
+
+def add_up(sent: DataFrame, grid: Grid) -> DataFrame:
+    """Sum the ``values`` of all senders element by element, in a fixed order so that the sums repeat exactly."""
+    key = [*MODEL, "done", "side", "block", "part"]
+    rest = F.slice("values", 2, FAN_IN)
+    total = F.aggregate(rest, F.col("values")[0], lambda so_far, more: F.zip_with(so_far, more, lambda a, b: a + b))
+    senders = grid.most_tiles
+    while senders > 1:
+        groups = sent.groupBy(*key, F.floor(F.col("sender") / FAN_IN).alias("group"))
+        gathered = groups.agg(ordered_list("values", by="sender").alias("values"))
+        sent = gathered.select(*key, total.alias("values"), F.col("group").alias("sender"))
+        senders /= FAN_IN
+    return sent.drop("sender")
+
+
+def _advance(phase: Phase, may_finish: bool, estimate: Estimate) -> pa.Table:
+    alone = estimate.model["rows"][0].as_py() == estimate.model["columns"][0].as_py() == 1
+    new = _step(phase, estimate)
+    while may_finish and alone and not new.done:
+        new = _step(phase, new)
+    totals = [new.sizes, new.moments, new.trace]
+    return pa.concat_tables([new.rows(DOCUMENTS, new.documents), new.rows(TERMS, new.terms), new.rows(TOTALS, totals)])
+
+
+def _step(phase: Phase, old: Estimate) -> Estimate:
+    """A tile's contribution to the next state. Of the tiles that know the same total, only the first adds it."""
+    theta, moments = phase.prior.mixtures(old.documents, old.moments, learn=True)
+    tile = old.tile.levelled() if phase.levelled else old.tile
+    documents, terms, log_likelihood = tile.expect(theta, term_probabilities(old.terms, old.sizes))
+    first_row, first_column = old.tile.row == 0, old.tile.column == 0
+    return replace(
+        old,
+        documents=documents,
+        terms=terms,
+        sizes=np.append(terms.sum(axis=1), terms.shape[1] * first_row),
+        moments=moments * first_column,
+        trace=np.append(old.trace * (first_row and first_column), log_likelihood),
+        done=phase.is_last(old.trace),
+    )
+
+
+def _split_at_random(contrast: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (pa.table(batch[index : index + 1]) for batch in batches for index in range(len(batch))):
+        topics, side, block = (row[name][0].as_py() for name in ("topics", "side", "block"))
+        hashes, occurrences = (pc.list_flatten(row[name]).to_numpy() for name in ("hashes", "occurrences"))
+        weights = _random_weights(hashes, topics) ** contrast if side == TERMS else np.ones((topics, len(hashes)))
+        counts = weights * (occurrences / weights.sum(axis=0))
+        yield from _sent_rows(row, False, side, block, counts, 0).to_batches()
+        if side == TERMS:
+            sizes = np.append(counts.sum(axis=1), len(hashes))
+            yield from _sent_rows(row, False, TOTALS, 0, [sizes], block).to_batches()
 
 
 def _random_weights(hashes: np.ndarray, topics: int) -> np.ndarray:
-    """Exponential noise that depends only on a term's hash, so that all tiles start from the same topics."""
+    """Exponential noise that depends only on a term's hash."""
     odd_factors = np.random.default_rng(0).integers(2**63, size=(topics, 1), dtype=np.uint64) * 2 + 1
     top_bits = (odd_factors * hashes.view(np.uint64)) >> 44
-    return -np.log((top_bits.astype(np.float32) + 0.5) / 2**20)
+    return -np.log((top_bits + 0.5) / 2**20)
+
+
+def _sent_rows(
+    model: pa.Table, done: bool, side: str, block: int, parts: np.ndarray | list[np.ndarray], sender: int
+) -> pa.Table:
+    count = len(parts)
+    bounds = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    return pa.table(
+        {
+            **{name: pa.repeat(model[name][0], count) for name in MODEL},
+            "done": pa.repeat(done, count),
+            "side": pa.repeat(side, count),
+            "block": np.full(count, block, np.int32),
+            "part": np.arange(count, dtype=np.int32),
+            "values": pa.ListArray.from_arrays(bounds, np.concatenate(parts)),
+            "sender": np.full(count, sender, np.int32),
+        }
+    )

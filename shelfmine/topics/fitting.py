@@ -1,36 +1,31 @@
 """Fitting topic models to ``document, term, n`` counts with one row per document and term.
 
-The same counts and seed give the same fit, whatever their order or partitioning. Counts are read more
-than once, so pass a stored or materialized table.
+A fit runs until a pass changes the log-likelihood by less than a share ``tolerance`` of it, for at most ``iterations``
+passes. `TopicModel.trace` shows how it got there. The same counts and seed give the same fit, whatever their order or
+partitioning. Counts are read more than once, so pass a stored or materialized table.
 """
 
 import hashlib
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmine.operators.skew import salted_join
 from shelfmine.sources.versions import Versions
-from shelfmine.topics import tiles
-from shelfmine.topics.em import TiledCorpus, cached_corpus, fit_single_tiles
-from shelfmine.topics.model import VECTOR_SCHEMA, TopicModel, model_vectors
-from shelfmine.topics.priors import Dirichlet, LogisticNormal, Prior
+from shelfmine.topics import em, tiles
+from shelfmine.topics.em import Phase
+from shelfmine.topics.model import TopicModel, model_vectors
+from shelfmine.topics.priors import Dirichlet, LogisticNormal
 from shelfmine.workspace import materialize
 
-LDA_ITERATIONS = 12
+TOLERANCE = 5e-5
+# A safeguard only. Fits usually converge after 30 to 80 passes.
+LDA_ITERATIONS = 500
 CORRELATED_ITERATIONS = 25
 
-# All but the smallest corpora get a multiple of this many tiles, which keeps cores evenly busy.
-TILE_MULTIPLE = 8
-MIN_CELLS_PER_TILE = 2_000
-
-# A frequent term's home hears from every tile. Beyond this many, tiles first grow in size rather than number.
-MANY_TILES = 65_536
-MAX_TILE_GROWTH = 8
+START = Phase(Dirichlet(concentration=2.0), LDA_ITERATIONS, tolerance=2e-3, min_iterations=12, levelled=True)
+# Correlated models often have lines as documents. They start with so little noise that a few words outweigh it.
+CORRELATED_CONTRAST = 0.25
 
 
 def fit_lda(
@@ -39,26 +34,42 @@ def fit_lda(
     seed: int,
     iterations: int = LDA_ITERATIONS,
     concentration: float | None = None,
+    tolerance: float = TOLERANCE,
 ) -> TopicModel:
     """Fit latent Dirichlet allocation. Several sizes share their passes; ``model_id`` is the size.
 
     The ``concentration`` of the documents' mixtures is learnt from the counts unless it is given.
     """
-    prior = lda_prior(iterations, concentration)
-    with tiled_corpus(counts, seed) as corpus:
-        replies = corpus.fit(prior, iterations, checked_topic_counts(topics))
-        return _model(_vectors(corpus, replies, prior), F.col("topics"))
+    sizes, phase = checked_topic_counts(topics), Phase(Dirichlet(concentration), iterations, tolerance)
+    with tiles.tiled(counts) as grid:
+        state = em.fit(grid, first_topics(grid, F.lit(sizes), seed), phase)
+        return _model(model_vectors(grid, state, phase.prior), "topics")
 
 
 def fit_correlated_topics(
-    counts: DataFrame, topics: int, seed: int, iterations: int = CORRELATED_ITERATIONS, progress_dir: str | None = None
+    counts: DataFrame,
+    topics: int,
+    seed: int,
+    iterations: int = CORRELATED_ITERATIONS,
+    progress_dir: str | None = None,
+    tolerance: float = TOLERANCE,
 ) -> TopicModel:
-    """Fit a correlated topic model. With ``progress_dir``, a stopped fit resumes at its last iteration."""
-    prior = LogisticNormal(warm_up=max(1, iterations * 2 // 5))
-    progress = progress_of(progress_dir, counts, topics, seed, prior) if progress_dir else None
-    with tiled_corpus(counts, seed, min_documents=2) as corpus:
-        replies = corpus.fit(prior, iterations, checked_topic_counts(topics), progress)
-        return _model(_vectors(corpus, replies, prior), F.col("topics"))
+    """Fit a correlated topic model. With ``progress_dir``, a stopped fit resumes at its last iteration.
+
+    All ``iterations`` go to this model. Finding its `first_topics` comes before them.
+    """
+    sizes, phase = checked_topic_counts(topics), Phase(LogisticNormal(), iterations, tolerance)
+
+    def progress(*phases: Phase) -> Versions | None:
+        return progress_of(progress_dir, counts, topics, seed, *phases) if progress_dir else None
+
+    with tiles.tiled(counts) as grid:
+        if grid.documents < 2:
+            raise ValueError(f"This model needs at least 2 documents, but the corpus has {grid.documents}.")
+        early_progress = progress(START) if grid.most_tiles > 1 else None
+        start = first_topics(grid, F.lit(sizes), seed, CORRELATED_CONTRAST, early_progress)
+        state = em.fit(grid, start, phase, progress(START, phase))
+        return _model(model_vectors(grid, state, phase.prior), "topics", correlated=True)
 
 
 def fit_lda_per_group(
@@ -68,64 +79,35 @@ def fit_lda_per_group(
     seed: int,
     iterations: int = LDA_ITERATIONS,
     top_terms: int | None = None,
+    tolerance: float = TOLERANCE,
 ) -> TopicModel:
     """Fit a model of its own to each ``group`` (an integer column) of two or more documents.
 
-    A model has as many topics as documents, up to ``max_topics``, and the group as its ``model_id``.
-    Groups that fit in one tile are finished in a single task; larger ones are spread like any corpus.
-    With ``top_terms``, a term is reported only if it may be among that many first ones of some topic.
+    A model has as many topics as documents, up to ``max_topics``, and the group as its ``model_id``. It is the one that
+    `fit_lda` gives for that group alone. With ``top_terms``, a term is reported only if it may be among that many first
+    ones of some topic.
     """
-    counts = counts.withColumn("corpus", F.col(group).cast("long"))
-    documents = _document_sizes(counts)
-    corpora = materialize(
-        documents.groupBy("corpus")
-        .agg(F.count("*").alias("documents"), F.sum("cells").alias("cells"))
-        .where(F.col("documents") >= 2)
-        .withColumn("topics", F.least("documents", F.lit(max_topics)).cast("int"))
-        .withColumn("tiles", F.ceil(F.col("cells") / tiles.CELLS_PER_TILE).cast("int"))
-    )
-    large = F.col("tiles") > 1
-    all_tiles, large_tiles = corpora.agg(F.sum("tiles"), F.sum(F.when(large, F.col("tiles")))).first()
-    cells = salted_join(tiles.with_pieces(counts, documents), corpora, ["corpus"], ["term"], "cells", "inner")
-    packed = materialize(tiles.cut_into_tiles(cells, seed, _partitions(counts.sparkSession, all_tiles or 0)))
-
-    prior = lda_prior(iterations)
-    report = partial(model_vectors, prior, top_terms=top_terms)
-    vectors = fit_single_tiles(packed.where(~large), prior, iterations, report, VECTOR_SCHEMA)
-    if not large_tiles:
-        return _model(vectors, F.col("corpus"))
-    with cached_corpus(packed.where(large), _partitions(counts.sparkSession, large_tiles)) as corpus:
-        spread = corpus.visit(corpus.fit(prior, iterations), report, VECTOR_SCHEMA)
-        return _model(vectors.union(spread), F.col("corpus"))
-
-
-def lda_prior(iterations: int, concentration: float | None = None) -> Dirichlet:
-    """The prior for a fit of so many iterations, the first half of which are its warm-up."""
-    if concentration is not None and concentration <= 0:
-        raise ValueError(f"A concentration must be positive, but {concentration} was asked for.")
-    return Dirichlet(warm_up=iterations // 2, concentration=concentration)
-
-
-@contextmanager
-def tiled_corpus(counts: DataFrame, seed: int, min_documents: int = 0) -> Iterator[TiledCorpus]:
-    """All of ``counts`` as one corpus, ready for any number of fits."""
-    counts = counts.withColumn("corpus", F.lit(0).cast("long"))
-    documents = _document_sizes(counts)
-    found, size = documents.agg(F.count("*"), F.sum("cells")).first()
-    if found < min_documents:
-        raise ValueError(f"This model needs at least {min_documents} documents, but the corpus has {found}.")
-    count = _tile_count(size or 0)
-    layout = {"tiles": F.lit(count), "topics": F.lit(None).cast("int")}
-    cells = tiles.with_pieces(counts, documents).withColumns(layout)
-    partitions = _partitions(counts.sparkSession, count)
-    with cached_corpus(materialize(tiles.cut_into_tiles(cells, seed, partitions)), partitions) as corpus:
-        yield corpus
+    size, phase = F.least("documents", F.lit(max_topics)).cast("int"), Phase(Dirichlet(), iterations, tolerance)
+    with tiles.tiled(counts, group, min_documents=2) as grid:
+        state = em.fit(grid, first_topics(grid, F.array(size), seed), phase)
+        return _model(model_vectors(grid, state, phase.prior, top_terms), "corpus")
+
+
+def first_topics(
+    grid: tiles.Grid, topic_counts: Column, seed: int, contrast: float = 1.0, progress: Versions | None = None
+) -> DataFrame:
+    """The state from which a fit starts: that of a rough LDA fit to the levelled counts.
+
+    From random topics, a book that holds most of the words would take most of the topics for itself, and a correlated
+    model of short documents would need hundreds of iterations.
+    """
+    return em.restarted(em.fit(grid, em.random_start(grid, topic_counts, seed, contrast), START, progress))
 
 
 def progress_of(folder: str, counts: DataFrame, *settings: object) -> Versions:
     """Where work on exactly these counts and settings is recorded, so that no other work is resumed."""
     content = counts.agg(F.count("*"), F.bit_xor(F.xxhash64("document", "term", "n"))).first()
-    layout = (tiles.CELLS_PER_TILE, tiles.CELLS_PER_PIECE, _tile_count(content[0]))
+    layout = (tiles.CELLS_PER_TILE, tiles.MIN_SPREAD)
     fingerprint = hashlib.sha256(repr((*content, *layout, *settings)).encode()).hexdigest()[:16]
     return Versions(counts.sparkSession, f"{folder}/{fingerprint}")
 
@@ -138,29 +120,6 @@ def checked_topic_counts(topics: int | Sequence[int]) -> list[int]:
     return sizes
 
 
-def _document_sizes(counts: DataFrame) -> DataFrame:
-    sizes = counts.groupBy("corpus", "document").agg(F.count("*").alias("cells"), F.sum("n").alias("doc_length"))
-    return materialize(sizes)
-
-
-def _tile_count(cells: int) -> int:
-    if cells < TILE_MULTIPLE * MIN_CELLS_PER_TILE:
-        return max(1, cells // MIN_CELLS_PER_TILE)
-    at_usual_size = cells / tiles.CELLS_PER_TILE
-    needed = max(min(at_usual_size, MANY_TILES), at_usual_size / MAX_TILE_GROWTH)
-    return TILE_MULTIPLE * math.ceil(needed / TILE_MULTIPLE)
-
-
-def _partitions(spark: SparkSession, tile_count: int) -> int:
-    """A task takes its tiles one after another, so this follows the cluster and has no effect on a fit."""
-    usual = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(1, min(tile_count, usual))
-
-
-def _vectors(corpus: TiledCorpus, replies: DataFrame, prior: Prior) -> DataFrame:
-    return corpus.visit(replies, partial(model_vectors, prior), VECTOR_SCHEMA)
-
-
-def _model(vectors: DataFrame, model_id: Column) -> TopicModel:
-    named = vectors.select(model_id.cast("long").alias("model_id"), "matrix", "item", "doc_length", "vector")
-    return TopicModel(materialize(named))
+def _model(vectors: DataFrame, model_id: str, correlated: bool = False) -> TopicModel:
+    named = vectors.select(F.col(model_id).cast("long").alias("model_id"), "matrix", "item", "doc_length", "vector")
+    return TopicModel(materialize(named), correlated)

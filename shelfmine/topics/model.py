@@ -1,15 +1,17 @@
 """Fitted topic models as tables."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmine.topics.em import Estimate
+from shelfmine.topics.em import MODEL, MOMENTS, SIZES, TRACE, part_values, term_probabilities
 from shelfmine.topics.priors import LogisticNormal, Prior
+from shelfmine.topics.tiles import DOCUMENTS, TERMS, TOTALS, Grid
 
 VECTOR_SCHEMA = "corpus long, topics int, matrix string, item string, doc_length long, vector array<double>"
 
@@ -23,9 +25,10 @@ class TopicModel:
     """
 
     vectors: DataFrame
+    correlated: bool = False
 
     def matrix(self, name: str) -> DataFrame:
-        """The vectors of ``beta`` (per term), ``gamma`` (per document), ``mean`` or ``covariance``."""
+        """The vectors of ``beta`` (per term), ``gamma`` (per document), ``mean``, ``covariance`` or ``trace``."""
         return self.vectors.where(F.col("matrix") == name)
 
     def terms(self) -> DataFrame:
@@ -46,41 +49,77 @@ class TopicModel:
         rows = _by_topic(self.matrix("covariance"), "covariance")
         return rows.select("model_id", "topic", F.col("item").cast("int").alias("other_topic"), "covariance")
 
+    def trace(self) -> DataFrame:
+        """``model_id, iteration, log_likelihood``: how well the model explained the counts as each pass began."""
+        rows = _by_topic(self.matrix("trace"), "log_likelihood")
+        return rows.select("model_id", F.col("topic").alias("iteration"), "log_likelihood")
+
+    def tables(self) -> dict[str, DataFrame]:
+        """What a job stores of the model, under the names by which the topic reports read it back."""
+        tables = {"beta": self.terms(), "gamma": self.documents(), "trace": self.trace()}
+        if self.correlated:
+            tables |= {"topic_mean": self.topic_mean(), "topic_covariance": self.topic_covariance()}
+        return tables
+
     def probabilities(self) -> DataFrame:
         """``matrix, topic, item, probability``: beta and gamma of a single model in one table."""
         both = self.vectors.where(F.col("matrix").isin("beta", "gamma"))
         return _by_topic(both, "probability").select("matrix", "topic", "item", "probability")
 
 
-def model_vectors(prior: Prior, estimate: Estimate, top_terms: int | None = None) -> pa.Table:
-    """Rows of `VECTOR_SCHEMA` for the documents and terms that a tile owns, or only its ``top_terms``."""
-    tile, documents, beta = estimate.tile, estimate.documents(), estimate.beta(np.float64)
-    names = pc.utf8_slice_codeunits(tile.names, 1)
-    weights = prior.weights(documents).astype(np.float64)
-    reported = estimate.sums.owned.copy()
-    if top_terms and top_terms < beta.shape[1]:
-        reported[tile.terms] &= (beta >= np.partition(beta, -top_terms)[:, [-top_terms]]).any(axis=0)
-    gamma_rows = _rows(estimate, "gamma", names[tile.documents], weights / weights.sum(axis=0), tile.doc_lengths)
-    parts = [pa.concat_tables([gamma_rows, _rows(estimate, "beta", names[tile.terms], beta)]).filter(reported)]
-    if isinstance(prior, LogisticNormal) and estimate.sums.reporter:
-        mean, covariance = prior.normal(documents.moments, estimate.topics)
-        topics = [str(topic + 1) for topic in range(estimate.topics)]
-        parts += [_rows(estimate, "mean", [""], mean[:, None]), _rows(estimate, "covariance", topics, covariance)]
-    return pa.concat_tables(parts)
+def model_vectors(grid: Grid, state: DataFrame, prior: Prior, top_terms: int | None = None) -> DataFrame:
+    """The last ``state`` of a fit as rows of `VECTOR_SCHEMA`, for all terms or each block's ``top_terms`` per topic."""
+
+    def blocks_of(side: str, count: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), count - 1), lambda block: home(F.lit(side), block))
+
+    def home(side: Column, block: Column) -> Column:
+        return F.struct(side.alias("home_side"), block.alias("home_block"))
+
+    def describe(key: tuple[pa.Scalar, ...], members: pa.Table, rows: pa.Table) -> pa.Table:
+        models = (rows.filter(pc.field("topics") == topics) for topics in rows["topics"].unique().to_pylist())
+        tables = [table for model in models for table in _vectors(prior, key[1].as_py(), members, model, top_terms)]
+        return pa.concat_tables(tables)
+
+    own = F.array(home(F.col("side"), F.col("block")))
+    everywhere = F.concat(own, blocks_of(DOCUMENTS, F.col("rows")), blocks_of(TERMS, F.col("columns")))
+    homes = F.inline(F.when(F.col("side") == TOTALS, everywhere).otherwise(own))
+    inboxes = state.select(*MODEL, "side", "part", "values", homes).groupBy("corpus", "home_side", "home_block")
+    return grid.blocks.groupBy("corpus", "side", "block").cogroup(inboxes).applyInArrow(describe, VECTOR_SCHEMA)
+
+
+def _vectors(prior: Prior, side: str, members: pa.Table, rows: pa.Table, top_terms: int | None) -> Iterator[pa.Table]:
+    topics, moments = rows["topics"][0].as_py(), part_values(rows, TOTALS, MOMENTS)
+    names, lengths = (pc.list_flatten(members[name]).combine_chunks() for name in ("names", "occurrences"))
+    if side == DOCUMENTS:
+        gamma, _ = prior.mixtures(part_values(rows, side).reshape(topics, -1), moments)
+        yield _rows(rows, "gamma", names, gamma, lengths)
+    elif side == TERMS:
+        beta = term_probabilities(part_values(rows, side).reshape(topics, -1), part_values(rows, TOTALS, SIZES))
+        if top_terms and top_terms < len(names):
+            leading = (beta >= np.partition(beta, -top_terms)[:, [-top_terms]]).any(axis=0)
+            names, beta = names.filter(leading), beta[:, leading]
+        yield _rows(rows, "beta", names, beta)
+    else:
+        yield _rows(rows, "trace", [""], part_values(rows, TOTALS, TRACE)[:, None])
+        if isinstance(prior, LogisticNormal):
+            mean, covariance = prior.normal(moments, topics)
+            yield _rows(rows, "mean", [""], mean[:, None])
+            yield _rows(rows, "covariance", [str(topic + 1) for topic in range(topics)], covariance)
 
 
 def _rows(
-    estimate: Estimate, matrix: str, items: pa.Array | list[str], columns: np.ndarray, lengths: np.ndarray | None = None
+    model: pa.Table, matrix: str, items: pa.Array | list[str], columns: np.ndarray, lengths: pa.Array | None = None
 ) -> pa.Table:
     count = len(items)
     return pa.table(
         {
-            "corpus": np.full(count, estimate.tile.corpus, np.int64),
-            "topics": np.full(count, estimate.topics, np.int32),
+            "corpus": pa.repeat(model["corpus"][0], count),
+            "topics": pa.repeat(model["topics"][0], count),
             "matrix": pa.repeat(matrix, count),
             "item": items,
             "doc_length": pa.nulls(count, pa.int64()) if lengths is None else lengths,
-            "vector": pa.ListArray.from_arrays(np.arange(count + 1) * estimate.topics, columns.T.ravel()),
+            "vector": pa.ListArray.from_arrays(np.arange(count + 1) * len(columns), columns.T.ravel()),
         }
     )
 

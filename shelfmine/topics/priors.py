@@ -1,80 +1,44 @@
-"""The two priors on a document's topic mixture, and the expectation step that each implies.
+"""The two priors on a document's topic mixture.
 
-Matrices have one row per topic. ``cell_beta`` holds P(term | topic) for each cell of a tile.
+Each turns topic ``counts``, with a row per topic and a column per document, into mixtures. It learns its own
+parameters through ``moments``: sums over all documents, which one pass gathers and the next one uses.
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
-from shelfmine.topics.tiles import Tile
-
 INITIAL_CONCENTRATION = 5.0
-WARM_UP_WORDS = 1000
 NO_MOMENTS = np.empty(0)
 
 _DIGAMMA_SHIFT = 6
 
 
-class Documents(NamedTuple):
-    """A tile's documents after the last iteration, and the prior's ``moments`` summed over all tiles."""
-
-    counts: np.ndarray
-    split: np.ndarray
-    owned: np.ndarray
-    moments: np.ndarray
-
-    def updated(self, tile: Tile, cells: np.ndarray) -> np.ndarray:
-        """Topic counts from ``cells``. A document split over tiles has to wait for the next exchange."""
-        return np.where(self.split, self.counts, tile.sum_by_document(cells))
-
-
 @dataclass(frozen=True)
 class Dirichlet:
     """Latent Dirichlet allocation, fitted by maximum a posteriori EM (Asuncion et al. 2009).
 
-    ``concentration`` is the number of imaginary words spread evenly over the topics of every document.
-    Unless it is given, it is learnt after the warm-up by the fixed-point step of Minka (2000).
-    In the first ``warm_up`` iterations no document weighs more than `WARM_UP_WORDS` words, because one that
-    holds much of the corpus would keep the topics from drawing apart.
+    ``concentration`` is the number of imaginary words spread evenly over the topics of every document. Unless it is
+    given, it is learnt by the fixed-point step of Minka (2000).
     """
 
-    warm_up: int
     concentration: float | None = None
-    refinements: int = 4
-
-    def assign(
-        self, tile: Tile, cell_beta: np.ndarray, documents: Documents, iteration: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The expected topic counts of each cell, and this tile's part of the moments of `pseudo_count`."""
-        pseudo_count = self.pseudo_count(documents)
-        cells = tile.share_out(documents.counts + pseudo_count, cell_beta)
-        for _ in range(self.refinements - 1):
-            cells = tile.share_out(documents.updated(tile, cells) + pseudo_count, cell_beta)
-        if iteration <= self.warm_up:
-            damping = np.minimum(1, WARM_UP_WORDS / tile.doc_lengths, dtype=np.float32)
-            cells *= np.repeat(damping, tile.cells_per_document)
-        elif self.concentration is None:
-            return cells, concentration_moments(documents.updated(tile, cells)[:, documents.owned], pseudo_count)
-        return cells, NO_MOMENTS
-
-    def weights(self, documents: Documents) -> np.ndarray:
-        """Each document's mixture, up to a factor."""
-        return documents.counts + self.pseudo_count(documents)
-
-    def pseudo_count(self, documents: Documents) -> float:
-        """The imaginary words that every document has in each topic, often called alpha."""
-        if len(documents.moments):
-            concentration = float(documents.moments[0] / documents.moments[1])
-        else:
-            concentration = INITIAL_CONCENTRATION if self.concentration is None else self.concentration
-        return concentration / len(documents.counts)
+
+    def __post_init__(self) -> None:
+        if self.concentration is not None and self.concentration <= 0:
+            raise ValueError(f"A concentration must be positive, but {self.concentration} was asked for.")
+
+    def mixtures(self, counts: np.ndarray, moments: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """P(topic | document), and these documents' part of the next moments if the prior is to ``learn``."""
+        concentration = moments[0] / moments[1] if len(moments) else self.concentration or INITIAL_CONCENTRATION
+        pseudo_count = concentration / len(counts)
+        learnt = concentration_moments(counts, pseudo_count) if learn and self.concentration is None else NO_MOMENTS
+        return _normalized(counts + pseudo_count), learnt
 
 
 def concentration_moments(counts: np.ndarray, pseudo_count: float) -> np.ndarray:
     """Two sums over documents, whose ratio is a concentration that explains their topic ``counts`` better."""
-    counts, concentration = counts.astype(np.float64), pseudo_count * len(counts)
+    concentration = pseudo_count * len(counts)
     by_topic = _digamma(counts + pseudo_count) - _digamma(pseudo_count)
     by_document = _digamma(counts.sum(axis=0) + concentration) - _digamma(concentration)
     return np.array([pseudo_count * by_topic.sum(), by_document.sum()])
@@ -84,32 +48,16 @@ def concentration_moments(counts: np.ndarray, pseudo_count: float) -> np.ndarray
 class LogisticNormal:
     """The correlated topic model, fitted by mean-field variational EM (Blei and Lafferty 2007).
 
-    A mixture is the softmax of a normal vector whose mean and covariance are learnt. From a random start
-    that takes hundreds of iterations on documents of a few words, so the first ``warm_up`` iterations
-    cluster instead: a document's words vote, and all of them follow the leading topics.
+    A mixture is the softmax of a normal vector whose mean and covariance are learnt.
     """
 
-    warm_up: int
-    refinements: int = 2
+    newton_steps: int = 3
     initial_variance: float = 5.0
 
-    def assign(
-        self, tile: Tile, cell_beta: np.ndarray, documents: Documents, iteration: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The expected topic counts of each cell, and this tile's part of the moments of `normal`."""
-        if iteration <= self.warm_up:
-            votes = tile.sum_by_document(tile.share_out(np.ones_like(documents.counts), cell_beta))
-            return tile.share_out(np.square(np.square(votes / votes.max(axis=0))), 1.0), NO_MOMENTS
-        posterior = _Posterior(*self.normal(documents.moments, len(cell_beta)), documents.counts)
-        for _ in range(self.refinements):
-            cells = tile.share_out(_exp(posterior.means), cell_beta)
-            posterior.improve(documents.updated(tile, cells))
-        return cells, posterior.moments(documents.owned)
-
-    def weights(self, documents: Documents) -> np.ndarray:
-        """Each document's mixture, up to a factor."""
-        normal = self.normal(documents.moments, len(documents.counts))
-        return _exp(_Posterior(*normal, documents.counts, steps=8).means)
+    def mixtures(self, counts: np.ndarray, moments: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """P(topic | document), and these documents' part of the next moments if the prior is to ``learn``."""
+        posterior = _Posterior(*self.normal(moments, len(counts)), counts, self.newton_steps)
+        return _normalized(_exp(posterior.means)), posterior.moments() if learn else NO_MOMENTS
 
     def normal(self, moments: np.ndarray, topics: int) -> tuple[np.ndarray, np.ndarray]:
         """The prior's mean and covariance, from the number, sum and summed squares of the posteriors."""
@@ -125,9 +73,9 @@ Prior = Dirichlet | LogisticNormal
 class _Posterior:
     """Independent normal approximations to the log topic weights of each document."""
 
-    def __init__(self, mean: np.ndarray, covariance: np.ndarray, counts: np.ndarray, steps: int = 2):
-        self._mean = mean.astype(np.float32)[:, None]
-        self._precision = np.linalg.inv(covariance).astype(np.float32)
+    def __init__(self, mean: np.ndarray, covariance: np.ndarray, counts: np.ndarray, steps: int):
+        self._mean = mean[:, None]
+        self._precision = np.linalg.inv(covariance)
         self._own_precision = np.diag(self._precision)[:, None]
         # Starting from the smoothed counts spares carrying the posteriors from one iteration to the next.
         expected = _exp(self._mean)
@@ -145,11 +93,10 @@ class _Posterior:
         self.means += np.clip(gradient / (expected + np.abs(self._precision).sum(axis=1, keepdims=True)), -1, 1)
         self.variances = (self.variances + 1 / (expected + self._own_precision)) / 2
 
-    def moments(self, chosen: np.ndarray) -> np.ndarray:
-        """The number, sum and expected sum of outer products of the ``chosen`` documents' vectors."""
-        means = self.means[:, chosen].astype(np.float64)
-        squares = means @ means.T + np.diag(self.variances.sum(axis=1, where=chosen, dtype=np.float64))
-        return np.concatenate([[means.shape[1]], means.sum(axis=1), squares.ravel()])
+    def moments(self) -> np.ndarray:
+        """The number, sum and expected sum of outer products of the documents' vectors."""
+        squares = self.means @ self.means.T + np.diag(self.variances.sum(axis=1))
+        return np.concatenate([[self.means.shape[1]], self.means.sum(axis=1), squares.ravel()])
 
 
 def _digamma(x: np.ndarray | float) -> np.ndarray:
@@ -161,3 +108,7 @@ def _digamma(x: np.ndarray | float) -> np.ndarray:
 
 def _exp(log_weights: np.ndarray) -> np.ndarray:
     return np.exp(log_weights - log_weights.max(axis=0))
+
+
+def _normalized(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=0)

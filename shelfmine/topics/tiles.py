@@ -1,139 +1,175 @@
-"""A corpus cut into tiles: bounded sets of document-term cells, packed as arrays in one row each."""
+"""Document-term matrices cut into grids of tiles.
+
+Documents are hashed into ``rows`` blocks and terms into ``columns`` blocks, and numbered once within their block. A
+tile holds the cells of one block of each. So a long document is spread over a row of tiles and a frequent term over a
+column, and neither is treated differently from any other. The grid's shape keeps the two kinds of blocks about equally
+large, which makes the least traffic.
+"""
 
-import io
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfmine.operators.skew import salted_join
+from shelfmine.workspace import materialize
 
-CELLS_PER_TILE = 250_000
-CELLS_PER_PIECE = 15_000
+CELLS_PER_TILE = 500_000
+# A matrix that needs several tiles gets at least this many, so that a pass keeps more cores busy.
+MIN_SPREAD = 8
 
-TILE = ["corpus", "tile"]
-TILE_SCHEMA = "corpus long, tile int, first_tile int, tiles int, topics int, names array<string>, arrays binary"
+DOCUMENTS, TERMS, TOTALS = "documents", "terms", "totals"
+SHAPE = ["corpus", "rows", "columns"]
 
-_NUMBERS = [*TILE, "first_tile", "tiles", "topics"]
+_TILE_SCHEMA = (
+    "corpus long, place int, documents array<int>, terms array<int>, counts array<long>, levels array<double>"
+)
 
 
 @dataclass(frozen=True)
 class Tile:
-    """One of the ``tiles`` tiles of a corpus, which are numbered from ``first_tile``, inside a task.
+    """The cells of a tile inside a task. Matrices have a row per topic, and a column per member of a block."""
+
+    row: int
+    column: int
+    documents: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    levels: np.ndarray
+
+    def levelled(self) -> "Tile":
+        """The same cells with every document weighted by its number of distinct terms, and the same corpus total."""
+        return replace(self, counts=self.counts * self.levels[self.documents])
+
+    def joint(self, theta: np.ndarray, beta: np.ndarray) -> Iterator[np.ndarray]:
+        """Topic by topic, each cell's P(topic | document) * P(term | topic)."""
+        return (mixture.take(self.documents) * words.take(self.terms) for mixture, words in zip(theta, beta))
+
+    def expect(self, theta: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """The expected topic counts by document and by term, and the log-likelihood of the cells."""
+        probability = sum(self.joint(theta, beta))
+        scale = self.counts / probability
+        by_document, by_term = np.empty_like(theta), np.empty_like(beta)
+        for topic, shares in enumerate(self.joint(theta, beta)):
+            shares *= scale
+            by_document[topic] = np.bincount(self.documents, shares, theta.shape[1])
+            by_term[topic] = np.bincount(self.terms, shares, beta.shape[1])
+        return by_document, by_term, np.sum(self.counts * np.log(probability))
 
-    ``names`` lists the tile's documents and then its terms, prefixed with ``d`` and ``t``, and ``hashes``
-    holds a seeded hash of each. Matrices have one row per topic.
-    """
 
-    corpus: int
-    tile: int
-    first_tile: int
-    tiles: int
-    topics: int
-    names: pa.Array
-    hashes: np.ndarray
-    doc_lengths: np.ndarray
-    cells_per_document: np.ndarray
-    cell_terms: np.ndarray
-    cell_counts: np.ndarray
-
-    @property
-    def documents(self) -> slice:
-        """Where the documents lie among the names."""
-        return slice(len(self.doc_lengths))
-
-    @property
-    def terms(self) -> slice:
-        """Where the terms lie among the names."""
-        return slice(len(self.doc_lengths), None)
-
-    def share_out(self, document_weights: np.ndarray, cell_weights: np.ndarray | float) -> np.ndarray:
-        """Divide each cell's count among topics, in proportion to its own weights times its document's."""
-        shares = np.repeat(document_weights, self.cells_per_document, axis=1)
-        shares *= cell_weights
-        shares *= self.cell_counts.astype(np.float32) / shares.sum(axis=0)
-        return shares
-
-    def sum_by_document(self, cells: np.ndarray) -> np.ndarray:
-        """Add up the columns of each document."""
-        return np.add.reduceat(cells, np.cumsum(self.cells_per_document) - self.cells_per_document, axis=1)
-
-    def sum_by_term(self, cells: np.ndarray) -> np.ndarray:
-        """Add up the columns of each term."""
-        terms = self.cell_terms.astype(np.intp)
-        return np.array([np.bincount(terms, topic) for topic in cells], dtype=np.float32)
-
-
-def with_pieces(counts: DataFrame, documents: DataFrame) -> DataFrame:
-    """Deal the cells of long documents out into pieces, which remember their document's ``doc_length``.
-
-    ``documents`` has ``corpus, document, cells, doc_length``. Any other cell gets 0 for both columns.
+@dataclass(frozen=True)
+class Grid:
+    """The matrices of one or more corpora.
+
+    ``blocks`` has the `SHAPE`, the corpus's number of ``documents``, ``side, block``, and the sorted ``names`` of the
+    block's members with their ``occurrences`` and ``levels`` (see `Tile.levelled`). ``tiles`` stay cached where they
+    are, and everything else comes to them.
     """
-    long_documents = documents.where(F.col("cells") > CELLS_PER_PIECE)
-    if long_documents.isEmpty():
-        return counts.withColumns({"piece": F.lit(0).cast("long"), "doc_length": F.lit(0)})
-    cells = salted_join(counts, long_documents, ["document", "corpus"], ["term"], size="cells")
-    piece = F.pmod(F.xxhash64("term"), F.ceil(F.col("cells") / CELLS_PER_PIECE))
-    return cells.withColumn("piece", piece).fillna(0, ["piece", "doc_length"]).drop("cells")
 
+    blocks: DataFrame
+    tiles: DataFrame
+    documents: int
+    most_tiles: int
+    partitions: int
 
-def cut_into_tiles(cells: DataFrame, seed: int, partitions: int) -> DataFrame:
-    """Pack the cells of `with_pieces`, with their corpus's ``tiles`` and ``topics``, into `TILE_SCHEMA` rows.
+    def at_tiles(self, rows: DataFrame) -> GroupedData:
+        """Copy rows with the `SHAPE`, ``side`` and ``block`` to each ``tile`` of that block. `TOTALS` go to all."""
+        return _by_tile(_to_tiles(rows), self.partitions)
 
-    The layout depends on the data alone, not on row order or cluster size, which makes a fit repeatable.
-    Tiles are dealt out to partitions in the order of their numbers, since hashing would leave some
-    partitions empty and others doubled. Each corpus starts numbering somewhere else.
+
+@contextmanager
+def tiled(counts: DataFrame, group: str | None = None, min_documents: int = 1) -> Iterator[Grid]:
+    """The grid of ``document, term, n`` counts, or one for each ``group`` that has ``min_documents`` or more.
+
+    The layout depends on the data alone, not on row order or cluster size, which makes a fit repeatable. Tiles that are
+    lost with an executor are read again from a checkpoint.
     """
-    first_tile = F.pmod(F.hash("corpus"), F.lit(2**30))
-    tile = (first_tile + F.pmod(F.xxhash64("document", "piece"), "tiles")).cast("int")
-    return (
-        cells.withColumns({"first_tile": first_tile, "tile": tile})
-        .select(*_NUMBERS, "document", "doc_length", "term", "n")
-        .repartitionById(partitions, "tile")
-        .withColumns({f"{kind}_hash": F.xxhash64(F.lit(seed), kind) for kind in ("document", "term")})
-        .groupBy(*TILE)
-        .applyInArrow(_pack, TILE_SCHEMA)
+    spark = counts.sparkSession
+    counts = counts.select((F.col(group) if group else F.lit(0)).cast("long").alias("corpus"), "document", "term", "n")
+    both = F.stack(F.lit(2), F.lit(DOCUMENTS), "document", F.lit(TERMS), "term").alias("side", "name")
+    members = counts.select("corpus", both, "n").groupBy("corpus", "side", "name")
+    members = materialize(members.agg(F.count("*").alias("own_cells"), F.sum("n").alias("occurrences")))
+    shapes = materialize(_shapes(members).where(F.col("documents") >= min_documents))
+    size = F.col("rows") * F.col("columns")
+    documents, all_tiles, most_tiles = shapes.agg(F.sum("documents"), F.sum(size), F.max(size)).first()
+    usual = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    partitions = min(all_tiles or 1, usual)
+
+    def with_shape(rows: DataFrame, spread_by: list[str]) -> DataFrame:
+        if group:
+            return salted_join(rows, shapes, ["corpus"], spread_by, size="cells", how="inner")
+        return rows.join(F.broadcast(shapes), "corpus")
+
+    block = _block_of("name", F.when(F.col("side") == DOCUMENTS, F.col("rows")).otherwise(F.col("columns")))
+    listed = with_shape(members, ["name"]).groupBy(*SHAPE, "documents", "side", block.alias("block"))
+    level = (F.col("own_cells") / F.col("occurrences") * F.col("words") / F.col("cells")).alias("level")
+    listed = listed.agg(F.sort_array(F.collect_list(F.struct("name", "occurrences", level))).alias("members"))
+    fields = {"names": "name", "occurrences": "occurrences", "levels": "level"}
+    lists = {name: F.col("members")[field] for name, field in fields.items()}
+    blocks = materialize(listed.withColumns(lists).drop("members"))
+
+    tile = _block_of("document", F.col("rows")) * F.col("columns") + _block_of("term", F.col("columns"))
+    cells = with_shape(counts, ["document", "term"]).select("corpus", tile.alias("tile"), "document", "term", "n")
+    names = _to_tiles(blocks).select("corpus", "tile", "side", "names", "levels")
+    packed = _by_tile(cells, partitions).cogroup(_by_tile(names, partitions)).applyInArrow(_pack, _TILE_SCHEMA)
+    tiles = materialize(packed).repartitionById(partitions, "place").persist()
+    try:
+        yield Grid(blocks, tiles, documents or 0, most_tiles or 1, partitions)
+    finally:
+        tiles.unpersist()
+
+
+def _shapes(members: DataFrame) -> DataFrame:
+    is_term = F.col("side") == TERMS
+    sizes = members.groupBy("corpus").agg(
+        F.count_if(~is_term).alias("documents"),
+        F.count_if(is_term).alias("vocabulary"),
+        F.sum(F.when(is_term, F.col("own_cells"))).alias("cells"),
+        F.sum(F.when(is_term, F.col("occurrences"))).alias("words"),
     )
+    needed = F.ceil(F.col("cells") / CELLS_PER_TILE)
+    tiles = F.when(needed > 1, F.greatest(needed, F.lit(MIN_SPREAD))).otherwise(1)
+    balanced = F.round(F.log2(tiles * F.col("documents") / F.col("vocabulary")) / 2)
+    rows = F.least(F.pow(2, F.greatest(balanced, F.lit(0))), tiles)
+    return sizes.withColumns({"rows": rows.cast("int"), "columns": F.ceil(tiles / rows).cast("int")})
+
 
+def _block_of(name: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(name), blocks).cast("int")
 
-def unpack_tiles(rows: pa.Table | pa.RecordBatch) -> Iterator[Tile]:
-    """The tiles in rows of `TILE_SCHEMA`."""
-    for index in range(rows.num_rows):
-        numbers = {name: rows[name][index].as_py() for name in _NUMBERS}
-        with np.load(io.BytesIO(rows["arrays"][index].as_py())) as arrays:
-            yield Tile(**numbers, names=rows["names"][index].values, **arrays)
-
-
-def _pack(cells: pa.Table) -> pa.Table:
-    documents, document_hashes, cell_documents = _encode(cells, "document")
-    terms, term_hashes, cell_terms = _encode(cells, "term")
-    order = np.argsort(cell_documents * len(terms) + cell_terms)
-    doc_lengths = np.bincount(cell_documents, cells["n"]).astype(np.int64)
-    np.maximum.at(doc_lengths, cell_documents, cells["doc_length"].cast(pa.int64()).to_numpy())
-    arrays = io.BytesIO()
-    np.savez(
-        arrays,
-        hashes=np.append(document_hashes, term_hashes),
-        doc_lengths=doc_lengths,
-        cells_per_document=np.bincount(cell_documents),
-        cell_terms=cell_terms[order].astype(np.int32),
-        cell_counts=cells["n"].to_numpy()[order],
+
+def _to_tiles(rows: DataFrame) -> DataFrame:
+    side, block, columns = F.col("side"), F.col("block"), F.col("columns")
+    last = F.col("rows") * columns - 1
+    tiles = (
+        F.when(side == DOCUMENTS, F.sequence(block * columns, (block + 1) * columns - 1))
+        .when(side == TERMS, F.sequence(block, last, columns))
+        .otherwise(F.sequence(F.lit(0), last))
     )
-    names = pa.concat_arrays([documents, terms])
-    row = cells.select(_NUMBERS).slice(0, 1)
-    row = row.append_column("names", pa.ListArray.from_arrays([0, len(names)], names))
-    return row.append_column("arrays", pa.array([arrays.getvalue()]))
-
-
-def _encode(cells: pa.Table, kind: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The sorted names of a tile's documents or terms, their hashes, and each cell's place among them."""
-    coded = cells[kind].combine_chunks().dictionary_encode()
-    order = pc.sort_indices(coded.dictionary).to_numpy()
-    places = np.argsort(order)[coded.indices.to_numpy()]
-    hashes = np.empty(len(order), np.int64)
-    hashes[places] = cells[f"{kind}_hash"].to_numpy()
-    return pc.binary_join_element_wise(kind[0], coded.dictionary.take(order), ""), hashes, places
+    return rows.withColumn("tile", F.explode(tiles))
+
+
+def _by_tile(rows: DataFrame, partitions: int) -> GroupedData:
+    """Deal tiles out to partitions in turn, since hashing would leave some empty and others doubled."""
+    place = F.pmod(F.hash("corpus"), F.lit(2**30)) + F.col("tile")
+    # Naming ``corpus`` anew keeps the two sides of a cogroup apart when both stem from the same table.
+    placed = rows.withColumns({"corpus": F.col("corpus"), "place": place})
+    return placed.repartitionById(partitions, "place").groupBy("corpus", "place")
+
+
+def _pack(key: tuple[pa.Scalar, pa.Scalar], cells: pa.Table, blocks: pa.Table) -> pa.Table:
+    def listed(side: str, column: str) -> pa.Array:
+        return pc.list_flatten(blocks.filter(pc.field("side") == side)[column]).combine_chunks()
+
+    documents = pc.index_in(cells["document"], value_set=listed(DOCUMENTS, "names")).to_numpy()
+    terms = pc.index_in(cells["term"], value_set=listed(TERMS, "names")).to_numpy()
+    order = np.lexsort((terms, documents))
+    arrays = {"documents": documents, "terms": terms, "counts": cells["n"].cast(pa.int64()).to_numpy()}
+    arrays = {name: values[order] for name, values in arrays.items()} | {"levels": listed(DOCUMENTS, "levels")}
+    lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
+    return pa.table({"corpus": [key[0]], "place": [key[1]], **lists})

@@ -141,7 +141,8 @@ def _themed_text(dice, theme):
         initial = "bdfgkl"[theme if dice.random() < 0.8 else dice.randrange(6)]
         words = [f"{initial}{vowel}{final}" for vowel in "aeiou" for final in "bckmnprt"]
         line = " ".join(dice.choices(words, [1 / (rank + 3) for rank in range(len(words))], k=6))
-        text.append(line if line_no % 20 else "BOOK I")
+        # Headings stay off every tenth line, so that those are a fair sample to hold out.
+        text.append("BOOK I" if line_no % 20 == 1 else line)
     return text
 
 

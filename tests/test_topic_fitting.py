@@ -2,18 +2,23 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmine.sources.versions import Versions
-from shelfmine.topics import em, exchange, fitting, inference, selection, tiles
+from shelfmine.topics import em, fitting, inference, selection, tiles
 from shelfmine.topics.fitting import fit_correlated_topics, fit_lda, fit_lda_per_group
 from shelfmine.topics.inference import infer_mixtures
-from shelfmine.topics.priors import INITIAL_CONCENTRATION, concentration_moments
+from shelfmine.topics.model import TopicModel
+from shelfmine.topics.priors import INITIAL_CONCENTRATION, Dirichlet, concentration_moments
 from shelfmine.topics.selection import sample_log_likelihoods, score_curve, score_topic_counts
+from shelfmine.workspace import materialize
 from tests.support import COUNT_SCHEMA, assert_same_rows, frame, rows_of, settings
+from tests.test_scaling import plan_of
 
 THEMES = "abc"
 
@@ -33,8 +38,7 @@ CELLS = planted([np.roll([0.9, 0.05, 0.05], document) for document in range(120)
 
 
 @pytest.fixture
-def counts(spark, monkeypatch):
-    monkeypatch.setattr(fitting, "MIN_CELLS_PER_TILE", 800)
+def counts(spark):
     return frame(spark, COUNT_SCHEMA, CELLS)
 
 
@@ -50,14 +54,15 @@ def theme_of_each_topic(model):
 
 
 def stop_after(monkeypatch, last):
-    """Record the versions that get written, and fail at any beyond ``last``."""
+    """Record the versions of a fit's progress that get written, and fail at any beyond ``last``."""
     written, write = [], Versions.write
 
-    def limited(versions, number, rows):
-        if number > last:
-            raise InterruptedError
-        written.append(number)
-        return write(versions, number, rows)
+    def limited(versions, number, rows, **options):
+        if "shelfmine-" not in versions.new_folder(number):
+            if number > last:
+                raise InterruptedError
+            written.append(number)
+        return write(versions, number, rows, **options)
 
     monkeypatch.setattr(Versions, "write", limited)
     return written
@@ -95,7 +100,8 @@ def test_learning_the_concentration_keeps_short_pure_documents_sharp(spark):
     pure = frame(spark, COUNT_SCHEMA, planted([np.roll([1, 0, 0], document) for document in range(120)], length=20))
     learnt, fixed = (fit_lda(pure, 3, seed=1, concentration=given) for given in (None, 5.0))
     assert min(gamma.max() for gamma in vectors(learnt, "gamma").values()) > 0.95
-    assert max(gamma.max() for gamma in vectors(fixed, "gamma").values()) == pytest.approx((20 + 5 / 3) / 25)
+    # Term smoothing leaves about a hundredth of a word to the other two topics.
+    assert 19.98 < 25 * max(gamma.max() for gamma in vectors(fixed, "gamma").values()) - 5 / 3 < 20
 
 
 def test_lda_tells_a_few_very_long_books_apart(spark):
@@ -104,51 +110,99 @@ def test_lda_tells_a_few_very_long_books_apart(spark):
     assert sorted(theme_of_each_topic(fit_lda(frame(spark, COUNT_SCHEMA, uneven), 3, seed=1))) == list(THEMES)
 
 
-@pytest.mark.parametrize("resolution", [em.COUNT_RESOLUTION, 2**-12])
-def test_tiling_changes_a_fit_only_by_the_resolution_of_its_counts(spark, counts, monkeypatch, resolution):
-    monkeypatch.setattr(em, "COUNT_RESOLUTION", resolution)
-    groups = counts.withColumn("book", F.lit(7)).union(frame(spark, f"{COUNT_SCHEMA}, book int", [("d1", "a1", 9, 8)]))
-    in_one_task = fit_lda_per_group(groups, "book", max_topics=3, seed=1, iterations=4)
-    assert rows_of(in_one_task.vectors.select("model_id").distinct()) == [(7,)]
-    tiled = fit_lda(counts, 3, seed=1, iterations=4)
-    # In each of four iterations, four tiles and the single task may each be off by half a step. A topic has
-    # about 2400 words and a document 60.
-    drift = 4 * 5 * resolution / 2
-    for matrix, words in (("beta", 2400), ("gamma", 60)):
-        whole, pieced = vectors(in_one_task, matrix), vectors(tiled, matrix)
-        assert whole.keys() == pieced.keys()
-        assert max(np.abs(whole[item] - pieced[item]).max() for item in whole) < drift / words
-
-
-def test_many_small_tiles_give_the_same_model_on_any_cluster(spark, counts, monkeypatch):
-    monkeypatch.setattr(tiles, "CELLS_PER_TILE", 30)
-    monkeypatch.setattr(exchange, "MAX_TOTALLING_HOMES", 5)
+GIANT = [("giant", f"a{word}", 10**7 if word < 20 else 1) for word in range(1500)]
+
+
+@pytest.fixture
+def short_start(monkeypatch):
+    monkeypatch.setattr(fitting, "START", replace(fitting.START, iterations=2))
+
+
+def assert_same_model(one, other, matrices=("beta", "gamma", "trace")):
+    for matrix in matrices:
+        expected, found = vectors(one, matrix), vectors(other, matrix)
+        assert expected.keys() == found.keys()
+        assert all(found[item] == pytest.approx(expected[item], rel=1e-8) for item in expected)
+
+
+def test_no_occurrence_is_lost_in_any_iteration(spark, monkeypatch, short_start):
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", 1000)
+    totals, write = [], Versions.write
+
+    def recorded(*arguments, **options):
+        state = write(*arguments, **options)
+        counts = state.where("side <> 'totals'").select("topics", "side", F.explode("values").alias("n"))
+        totals.extend(total for *_, total in counts.groupBy("topics", "side").sum("n").collect())
+        return state
+
+    monkeypatch.setattr(Versions, "write", recorded)
+    fit_lda(frame(spark, COUNT_SCHEMA, CELLS + GIANT), [5, 34, 75], seed=1, iterations=3)
+    assert totals == pytest.approx([sum(n for *_, n in CELLS + GIANT)] * ((2 + 3) * 3 * 2), rel=1e-12)
+
+
+def test_lda_is_the_same_on_one_tile_or_many_and_alone_or_in_a_group(spark, monkeypatch, short_start):
+    corpora = {1: CELLS + GIANT[20:], 2: [(name, term, 1) for name in "xy" for term in "ab"], 3: [("z", "a", 1)]}
+    alone = {
+        book: fit_lda(frame(spark, COUNT_SCHEMA, corpora[book]), 4 - book, seed=1, iterations=8) for book in (1, 2)
+    }
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", 100)
+    groups = frame(spark, f"{COUNT_SCHEMA}, book int", [(*cell, book) for book in corpora for cell in corpora[book]])
+    together = fit_lda_per_group(groups, "book", max_topics=3, seed=1, iterations=8)
+    # The second model has nothing to learn, and rests while the first goes on.
+    assert rows_of(together.trace().groupBy("model_id").count()) == [(1, 8), (2, 5)]
+    for book, model in alone.items():
+        assert_same_model(model, TopicModel(together.vectors.where(F.col("model_id") == book)))
+    lengths = rows_of(together.documents().where("document = 'giant'"), "doc_length")
+    assert lengths == [(1480,)] * 3
+
+
+def test_correlated_model_is_the_same_on_any_grid_and_cluster(spark, counts, monkeypatch, short_start):
+    whole = fit_correlated_topics(counts, 3, seed=1, iterations=3)
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", 100)
+    monkeypatch.setattr(em, "FAN_IN", 7)
     model = fit_correlated_topics(counts, 3, seed=1, iterations=3)
+    assert_same_model(whole, model, ["beta", "gamma", "trace", "mean", "covariance"])
     assert sum(vectors(model, "beta").values()) == pytest.approx(np.ones(3), abs=1e-12)
-    assert dict(model.vectors.groupBy("matrix").count().collect()) == dict(beta=60, gamma=120, mean=1, covariance=3)
+    sizes = dict(model.vectors.groupBy("matrix").count().collect())
+    assert sizes == dict(beta=60, gamma=120, mean=1, covariance=3, trace=1)
     with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
-        elsewhere = fit_correlated_topics(counts, 3, seed=1, iterations=3)
+        elsewhere = fit_correlated_topics(counts.repartition(5), 3, seed=1, iterations=3)
     assert rows_of(model.probabilities()) == rows_of(elsewhere.probabilities())
 
 
-def test_huge_groups_and_documents_are_split(spark, monkeypatch, as_if_huge):
-    monkeypatch.setattr(tiles, "CELLS_PER_TILE", 1000)
-    monkeypatch.setattr(tiles, "CELLS_PER_PIECE", 60)
-    giant = [("giant", f"a{word}", 10**7 if word < 20 else 1) for word in range(1500)]
-    small = [("x", "sea", 2, 2), ("y", "sky", 1, 2)]
-    groups = frame(spark, f"{COUNT_SCHEMA}, book int", [(*cell, 1) for cell in CELLS + giant] + small)
-    models = fit_lda_per_group(groups, "book", max_topics=3, seed=1, iterations=4)
+def test_empty_blocks_and_tiles_do_no_harm(spark, monkeypatch, short_start):
+    counts = frame(spark, COUNT_SCHEMA, [("x", "sea", 2), ("y", "sky", 1), ("y", "sea", 4)])
+    whole = fit_lda(counts, 2, seed=1, iterations=2)
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", 1)
+    monkeypatch.setattr(tiles, "MIN_SPREAD", 16)
+    assert_same_model(whole, fit_lda(counts, 2, seed=1, iterations=2))
+
+
+def test_a_huge_document_is_spread_over_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", 200)
+    with tiles.tiled(frame(spark, COUNT_SCHEMA, GIANT)) as grid:
+        assert grid.tiles.agg(F.max(F.size("counts"))).first()[0] < 250
+
+
+@pytest.mark.parametrize("count", [8, 32, 128])
+def test_a_pass_shuffles_the_same_few_rows_for_every_tile(counts, monkeypatch, count):
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", math.ceil(len(CELLS) / count))
+    with tiles.tiled(counts) as grid:
+        state = materialize(em.random_start(grid, F.lit([3]), seed=1))
+        sent = materialize(em.visit(grid, state, partial(em._advance, em.Phase(Dirichlet(), 5, 0), True)))
+        assert grid.most_tiles == count
+        assert sent.count() == (2 * 3 + 3) * count
+        assert rows_of(grid.at_tiles(em.add_up(sent, grid)).count(), "count") == [(2 * 3 + 3,)] * count
+        assert plan_of(em.add_up(sent, grid), "simple").count("Exchange") == (1 if count <= em.FAN_IN else 2)
 
-    sums = models.terms().groupBy("model_id", "topic").agg(F.count("*"), F.round(F.sum("beta"), 6))
-    assert rows_of(sums) == [(1, 1, 1540, 1), (1, 2, 1540, 1), (1, 3, 1540, 1), (2, 1, 2, 1), (2, 2, 2, 1)]
-    gammas = rows_of(models.documents().where(F.col("document") == "giant"), "doc_length", "gamma")
-    assert [length for length, _ in gammas] == [sum(n for *_, n in giant)] * 3
-    assert sum(gamma for _, gamma in gammas) == pytest.approx(1)
 
-    whole = frame(spark, f"{COUNT_SCHEMA}, corpus long", [(*cell, 0) for cell in giant])
-    sizes = frame(spark, "corpus long, document string, cells long, doc_length long", [(0, "giant", 1500, 1)])
-    cells = tiles.with_pieces(whole, sizes).withColumns({"tiles": F.lit(4), "topics": F.lit(3)})
-    assert tiles.cut_into_tiles(cells, 1, 4).agg(F.max(F.size("names"))).first()[0] < 750
+def test_lda_stops_when_it_has_converged(counts):
+    trace = [value for _, value in rows_of(fit_lda(counts, 3, seed=1).trace(), "iteration", "log_likelihood")]
+    assert len(trace) < fitting.LDA_ITERATIONS / 2 and trace == sorted(trace)
+    totals = np.array([n for _, n in counts.groupBy("term").sum("n").collect()])
+    single_topic = totals @ np.log(totals / totals.sum())
+    longer = fit_lda(counts, 3, seed=1, iterations=2 * fitting.LDA_ITERATIONS, tolerance=0)
+    assert trace[-1] - single_topic == pytest.approx(vectors(longer, "trace")[""][-1] - single_topic, rel=0.01)
 
 
 def test_correlated_model_finds_themes_that_go_together(spark):
@@ -197,7 +251,9 @@ def test_empty_corpus_gives_an_empty_model(counts):
     assert fit_lda(counts.limit(0), 3, seed=1, iterations=2).vectors.isEmpty()
 
 
-def test_sweep_resumes_and_gains_most_up_to_the_planted_size(counts, tmp_path, monkeypatch):
+def test_sweep_resumes_and_gains_most_up_to_the_planted_size(spark, tmp_path, monkeypatch):
+    # Long documents, since surplus topics that are fitted to convergence learn the chance patterns of short ones.
+    counts = frame(spark, COUNT_SCHEMA, planted([np.roll([0.9, 0.05, 0.05], number) for number in range(120)], 600))
     monkeypatch.setattr(selection, "MODELS_PER_PASS", 2)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_after(patch, 1)
