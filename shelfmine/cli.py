@@ -24,7 +24,7 @@ from shelfmine.plans import (
     words,
 )
 from shelfmine.session import build_session
-from shelfmine.sources.library import SchemaError
+from shelfmine.sources.library import OwnStopWords, SchemaError
 from shelfmine.streaming import files, lines, outline
 from shelfmine.streaming.runner import Feed
 
@@ -47,7 +47,9 @@ _OPTIONS = {
     "sample_size": {"type": int, "help": "quotes per search"},
     "topics": {"type": int, "help": "number of topics"},
     "topic_counts": {"type": int, "nargs": "+", "help": "numbers of topics to try"},
-    "iterations": {"type": int, "help": "passes over the corpus; more give a slightly better fit"},
+    "iterations": {"type": int, "help": "most passes over the corpus; a fit that converges stops earlier"},
+    "threshold": {"type": int, "help": "count above which a word gets a bar or is black (default: %(default)s)"},
+    "top_words": {"type": int, "help": "words per chart, ties aside (default: %(default)s)"},
     "model_id": {"type": int, "help": "the imported model to apply"},
     "model_dir": {"help": "output folder of an earlier fit, whose model is used instead of the imported ones"},
     "since": {"type": datetime.fromisoformat, "help": "ISO timestamp of the last refresh"},
@@ -82,6 +84,11 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument("--inbox", help="folder of arriving files (default: replay the stored table)")
                 command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
                 command.add_argument("--interval", help='keep running with this trigger, such as "1 minute"')
+            elif parameter.name == "own":
+                command.add_argument("--stop-words", nargs="+", default=(), help="further words to leave out")
+                command.add_argument(
+                    "--book-stop-list", help="Parquet table of book_id and word, to leave out per book"
+                )
             else:
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.name])
@@ -94,6 +101,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, save, order = options.pop("command"), options.pop("save"), options.pop("sort")
     if "inbox" in options:
         options["feed"] = Feed(options.pop("inbox"), options.pop("files_per_batch"), options.pop("interval"))
+    if "stop_words" in options:
+        options["own"] = OwnStopWords(options.pop("stop_words"), options.pop("book_stop_list"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shelfmine").setLevel(logging.INFO)
     try:

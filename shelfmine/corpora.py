@@ -15,7 +15,7 @@ from shelfmine.operators.catalog import select_works
 from shelfmine.operators.chapters import CHAPTER, segment_chapters
 from shelfmine.operators.columns import unite_columns
 from shelfmine.operators.corpus import count_terms
-from shelfmine.operators.frequency import count_words
+from shelfmine.operators.frequency import count_words, sum_counts
 from shelfmine.operators.lines import attach_metadata, distinct_lines
 from shelfmine.operators.ngrams import count_ngrams, filter_ngrams
 from shelfmine.operators.sentiment import word_labels
@@ -43,8 +43,13 @@ def listed_lines(library: Library, wanted: DataFrame | None = None) -> DataFrame
 
 
 def content_words(library: Library, texts: DataFrame, by: Sequence[str] = (), custom: Sequence[str] = ()) -> DataFrame:
-    """``*by, word, n`` for the words of ``texts`` that are neither stop words nor ``custom`` ones."""
-    return remove_stop_words(count_words(texts, by), library.stop_words(), custom)
+    """``*by, word, n`` for the words of ``texts`` that are no stop words, no ``custom`` ones and not the user's own."""
+    custom = [*custom, *(word.lower() for word in library.own.words)]
+    if library.own.per_book is None:
+        return remove_stop_words(count_words(texts, by), library.stop_words(), custom)
+    by_book = remove_stop_words(count_words(texts, sorted({"book_id", *by})), library.stop_words(), custom)
+    kept = by_book.join(library.spark.read.parquet(library.own.per_book), ["book_id", "word"], "left_anti")
+    return sum_counts(kept, *by, "word")
 
 
 def chapter_words(library: Library, by: Sequence[str] = ()) -> DataFrame:

@@ -10,8 +10,8 @@ from shelfmine.operators.catalog import select_works
 from shelfmine.operators.charts import colour_words, top_shares
 from shelfmine.operators.frequency import sum_counts, with_proportions
 from shelfmine.operators.matrix import document_term_matrix
-from shelfmine.operators.tokens import drop_custom_words, stem_words
-from shelfmine.sources.library import Library
+from shelfmine.operators.tokens import stem_words
+from shelfmine.sources.library import Library, OwnStopWords
 from shelfmine.sources.results import new_run
 from shelfmine.sources.text_folder import read_text_folder, write_text_folder
 from shelfmine.topics.fitting import fit_lda
@@ -26,9 +26,11 @@ def title_comparison_run(
     output_dir: str | None = None,
     titles: Sequence[str] | None = None,
     seed: int = study.BOOK_SEED,
+    threshold: int = study.TITLE_THRESHOLD,
+    own: OwnStopWords = OwnStopWords(),
 ) -> DataFrame:
     """Compare the given titles, or else the reading list's; return each title's words with their shares."""
-    library = Library(spark, input_dir).check("book_catalog", "book_lines", "stop_words")
+    library = Library(spark, input_dir, own=own).check("book_catalog", "book_lines", "stop_words")
     if titles is None:
         wanted = library.check("reading_list").table("reading_list").select("title")
     else:
@@ -47,16 +49,20 @@ def title_comparison_run(
         model, words, shares, _ = concurrently(
             spark,
             lambda: fit_lda(documents, study.FEW_TOPICS, seed),
-            lambda: results.write("word_counts", colour_words(sum_counts(counts, "word"), study.TITLE_THRESHOLD)),
+            lambda: results.write("word_counts", colour_words(sum_counts(counts, "word"), threshold)),
             lambda: results.write("word_shares", with_proportions(counts)),
             lambda: results.write_all(**document_term_matrix(documents).tables()),
         )
-        results.write_all(word_stem_counts=stem_words(words.drop("color")), beta=model.terms(), gamma=model.documents())
+        results.write_all(word_stem_counts=stem_words(words.drop("color")), **model.tables())
     return shares
 
 
 def text_folder_study_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, text_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    text_dir: str | None = None,
+    threshold: int = study.FILE_THRESHOLD,
 ) -> DataFrame:
     """Study the words of the files in ``text_dir``; return each file's words with their shares.
 
@@ -67,14 +73,14 @@ def text_folder_study_run(
         if text_dir is None:
             write_text_folder(library.check("book_files").table("book_files"), results.path("texts"))
         files = read_text_folder(spark, text_dir or results.path("texts"), escaped_names=text_dir is None)
-        all_counts = materialize(corpora.content_words(library, files.withColumnRenamed("doc_id", "book"), ["book"]))
-        counts = drop_custom_words(all_counts, study.FILE_NOISE_WORDS)
-        documents = corpora.as_documents(all_counts, ["book"])
+        books = files.withColumnRenamed("doc_id", "book")
+        counts = materialize(corpora.content_words(library, books, ["book"], study.FILE_NOISE_WORDS))
+        documents = corpora.as_documents(counts, ["book"])
         stored, _ = concurrently(
             spark,
             lambda: results.write_all(
                 word_shares=with_proportions(counts),
-                word_counts=colour_words(sum_counts(counts, "word"), study.FILE_THRESHOLD),
+                word_counts=colour_words(sum_counts(counts, "word"), threshold),
                 top_word_shares=top_shares(counts, study.TOP_WORDS),
             ),
             lambda: results.write_all(**document_term_matrix(documents).tables()),

@@ -13,7 +13,7 @@ from shelfmine.operators.search import named_searches, sample_quotes, search_cha
 from shelfmine.operators.sentiment import sentiment_counts, sentiment_summary
 from shelfmine.sources.library import BookIds, Library, check_schema
 from shelfmine.sources.results import new_run
-from shelfmine.workspace import materialize
+from shelfmine.workspace import materialize, stage
 
 
 def sentiment_summary_run(
@@ -40,7 +40,7 @@ def phrase_study_run(
     """Count phrases; return the bigrams of each book, weighted by tf-idf to show what sets it apart."""
     library = Library(spark, input_dir, book_ids).check("book_lines", "stop_words")
     bigram = joined_ngram(2).alias("bigram")
-    lines = materialize(corpora.all_lines(library))
+    lines = stage(corpora.all_lines(library))
     by_book = materialize(corpora.phrases(library, 2, ["book_id"], lines))
     weighted = tf_idf(by_book.select("book_id", bigram, "n"), "book_id", "bigram")
     with new_run(spark, output_dir) as results:

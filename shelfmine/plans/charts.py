@@ -6,62 +6,90 @@ from shelfmine import corpora, study
 from shelfmine.operators.chapters import HEADING_PATTERN
 from shelfmine.operators.charts import bar_table, colour_words, top_bars_per_panel, top_shares
 from shelfmine.operators.frequency import with_proportions
-from shelfmine.sources.library import BookIds, Library
+from shelfmine.sources.library import BookIds, Library, OwnStopWords
 from shelfmine.workspace import materialize
 
 
 def word_bar_table(
-    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+    spark: SparkSession,
+    input_dir: str,
+    book_ids: BookIds = None,
+    heading: str = HEADING_PATTERN,
+    threshold: int = study.CHAPTER_BAR_THRESHOLD,
+    own: OwnStopWords = OwnStopWords(),
 ) -> DataFrame:
     """Bars for the frequent words of the chapters, in axis order."""
-    library = Library(spark, input_dir, book_ids, heading)
-    return bar_table(corpora.chapter_words(library), "word", study.CHAPTER_BAR_THRESHOLD)
+    library = Library(spark, input_dir, book_ids, heading, own=own)
+    return bar_table(corpora.chapter_words(library), "word", threshold)
 
 
-def title_word_bar_table(spark: SparkSession, input_dir: str) -> DataFrame:
+def title_word_bar_table(
+    spark: SparkSession, input_dir: str, threshold: int = study.TITLE_THRESHOLD, own: OwnStopWords = OwnStopWords()
+) -> DataFrame:
     """Bars for the frequent words of the listed books, in axis order."""
-    return bar_table(corpora.listed_words(Library(spark, input_dir)), "word", study.TITLE_THRESHOLD)
+    return bar_table(corpora.listed_words(Library(spark, input_dir, own=own)), "word", threshold)
 
 
-def file_word_bar_table(spark: SparkSession, input_dir: str) -> DataFrame:
+def file_word_bar_table(
+    spark: SparkSession, input_dir: str, threshold: int = study.FILE_THRESHOLD, own: OwnStopWords = OwnStopWords()
+) -> DataFrame:
     """Bars for the frequent words of the raw files, in axis order."""
-    counts = corpora.file_words(Library(spark, input_dir), custom=study.FILE_NOISE_WORDS)
-    return bar_table(counts, "word", study.FILE_THRESHOLD)
+    counts = corpora.file_words(Library(spark, input_dir, own=own), custom=study.FILE_NOISE_WORDS)
+    return bar_table(counts, "word", threshold)
 
 
 def chapter_word_cloud_table(
-    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+    spark: SparkSession,
+    input_dir: str,
+    book_ids: BookIds = None,
+    heading: str = HEADING_PATTERN,
+    threshold: int = study.CHAPTER_CLOUD_THRESHOLD,
+    own: OwnStopWords = OwnStopWords(),
 ) -> DataFrame:
     """The word cloud of the chapters: every word with its count and colour."""
-    library = Library(spark, input_dir, book_ids, heading)
-    return colour_words(corpora.chapter_words(library), study.CHAPTER_CLOUD_THRESHOLD)
+    library = Library(spark, input_dir, book_ids, heading, own=own)
+    return colour_words(corpora.chapter_words(library), threshold)
 
 
-def word_cloud_table(spark: SparkSession, input_dir: str) -> DataFrame:
+def word_cloud_table(
+    spark: SparkSession, input_dir: str, threshold: int = study.TITLE_THRESHOLD, own: OwnStopWords = OwnStopWords()
+) -> DataFrame:
     """The word cloud of the listed books: every word with its count and colour."""
-    return colour_words(corpora.listed_words(Library(spark, input_dir)), study.TITLE_THRESHOLD)
+    return colour_words(corpora.listed_words(Library(spark, input_dir, own=own)), threshold)
 
 
-def file_word_cloud_table(spark: SparkSession, input_dir: str) -> DataFrame:
+def file_word_cloud_table(
+    spark: SparkSession, input_dir: str, threshold: int = study.FILE_THRESHOLD, own: OwnStopWords = OwnStopWords()
+) -> DataFrame:
     """The word cloud of the raw files: every word with its count and colour."""
-    counts = corpora.file_words(Library(spark, input_dir), custom=study.FILE_NOISE_WORDS)
-    return colour_words(counts, study.FILE_THRESHOLD)
+    counts = corpora.file_words(Library(spark, input_dir, own=own), custom=study.FILE_NOISE_WORDS)
+    return colour_words(counts, threshold)
 
 
-def top_words_per_book(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
+def top_words_per_book(
+    spark: SparkSession,
+    input_dir: str,
+    book_ids: BookIds = None,
+    top_words: int = study.TOP_WORDS,
+    own: OwnStopWords = OwnStopWords(),
+) -> DataFrame:
     """One panel per book: its five most used words, ties kept, with their share of that book."""
-    library = Library(spark, input_dir, book_ids)
+    library = Library(spark, input_dir, book_ids, own=own)
     counts = materialize(corpora.content_words(library, corpora.all_lines(library), ["book_id"]))
-    top = top_bars_per_panel(counts, "word", "n", study.TOP_WORDS, panel=["book_id"])
+    top = top_bars_per_panel(counts, "word", "n", top_words, panel=["book_id"])
     return with_proportions(top, ["book_id"], of=counts).select("book_id", "word", "n", "proportion", "level")
 
 
-def top_title_word_shares(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_title_word_shares(
+    spark: SparkSession, input_dir: str, top_words: int = study.TOP_WORDS, own: OwnStopWords = OwnStopWords()
+) -> DataFrame:
     """The comparison chart of the listed books: the five largest title-word shares, ties kept."""
-    return top_shares(materialize(corpora.listed_words(Library(spark, input_dir), ["title"])), study.TOP_WORDS)
+    return top_shares(materialize(corpora.listed_words(Library(spark, input_dir, own=own), ["title"])), top_words)
 
 
-def top_file_word_shares(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_file_word_shares(
+    spark: SparkSession, input_dir: str, top_words: int = study.TOP_WORDS, own: OwnStopWords = OwnStopWords()
+) -> DataFrame:
     """The comparison chart of the raw files: the five largest file-word shares, ties kept."""
-    counts = corpora.file_words(Library(spark, input_dir), ["doc_id"], study.FILE_NOISE_WORDS)
-    return top_shares(materialize(counts), study.TOP_WORDS)
+    counts = corpora.file_words(Library(spark, input_dir, own=own), ["doc_id"], study.FILE_NOISE_WORDS)
+    return top_shares(materialize(counts), top_words)

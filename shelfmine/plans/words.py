@@ -20,7 +20,7 @@ from shelfmine.operators.frequency import (
 from shelfmine.operators.lines import attach_metadata
 from shelfmine.operators.ranking import falling, first_rows, number_rows
 from shelfmine.operators.tokens import remove_stop_words, stem_words, tokenize_words
-from shelfmine.sources.library import BookIds, Library
+from shelfmine.sources.library import BookIds, Library, OwnStopWords
 from shelfmine.workspace import materialize
 
 WORDS_PER_CHUNK = 1000
@@ -61,19 +61,27 @@ def stemmed_file_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def word_counts(
-    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+    spark: SparkSession,
+    input_dir: str,
+    book_ids: BookIds = None,
+    heading: str = HEADING_PATTERN,
+    own: OwnStopWords = OwnStopWords(),
 ) -> DataFrame:
     """The words that dominate the chapters: count, share of all content words, and place in the ranking."""
-    library = Library(spark, input_dir, book_ids, heading)
+    library = Library(spark, input_dir, book_ids, heading, own=own)
     ranked = number_rows(corpora.chapter_words(library), [F.desc("n"), "word"], "place", start=1)
     return with_proportions(ranked).select("word", "n", "proportion", "place")
 
 
 def chapter_word_counts(
-    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+    spark: SparkSession,
+    input_dir: str,
+    book_ids: BookIds = None,
+    heading: str = HEADING_PATTERN,
+    own: OwnStopWords = OwnStopWords(),
 ) -> DataFrame:
     """How often each chapter uses each content word."""
-    library = Library(spark, input_dir, book_ids, heading)
+    library = Library(spark, input_dir, book_ids, heading, own=own)
     return unite_columns(corpora.chapter_words(library, CHAPTER), "document", CHAPTER)
 
 
@@ -92,10 +100,14 @@ def chunk_word_counts(spark: SparkSession, input_dir: str, book_ids: BookIds = N
 
 
 def chapter_word_tf_idf(
-    spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
+    spark: SparkSession,
+    input_dir: str,
+    book_ids: BookIds = None,
+    heading: str = HEADING_PATTERN,
+    own: OwnStopWords = OwnStopWords(),
 ) -> DataFrame:
     """What sets each chapter apart within its own book: word counts weighted by tf-idf."""
-    library = Library(spark, input_dir, book_ids, heading)
+    library = Library(spark, input_dir, book_ids, heading, own=own)
     counts = materialize(corpora.chapter_words(library, CHAPTER))
     return tf_idf(counts, "chapter", "word", within=["book_id"])
 

@@ -50,6 +50,18 @@ def check_schema(rows: DataFrame, table: str) -> None:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
 
 
+@dataclass(frozen=True)
+class OwnStopWords:
+    """What a user leaves out of word counts, on top of the stop lists.
+
+    ``words`` go everywhere. ``per_book`` is the path of a Parquet table of ``book_id, word``, such as the saved
+    result of ``name_stop_candidates``, whose words go only in their own book.
+    """
+
+    words: Sequence[str] = ()
+    per_book: str | None = None
+
+
 @dataclass(frozen=True)
 class Library:
     """The tables in ``folder``, optionally narrowed to some books. Lines matching ``heading`` open chapters.
@@ -62,6 +74,7 @@ class Library:
     book_ids: BookIds = None
     heading: str = HEADING_PATTERN
     model_dir: str | None = None
+    own: OwnStopWords = OwnStopWords()
 
     def check(self, *tables: str) -> "Library":
         """Compare the stored columns of ``tables`` with the declared ones, before any work starts."""

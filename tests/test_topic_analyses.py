@@ -10,11 +10,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from shelfmine.cli import commands
+from shelfmine import corpora
+from shelfmine.cli import commands, main
 from shelfmine.corpora_sql import WITH_FILES, WITH_LINES
 from shelfmine.jobs.topic_models import chapter_topics_run, line_topics_run, topic_count_sweep_run
 from shelfmine.plans import topic_fits, topic_reports, topic_reports_sql
 from shelfmine.plans.matrices_sql import PREPARED_LINE_CORPUS
+from shelfmine.sources.library import Library
 from shelfmine.sources.results import latest_run
 from tests.support import assert_same_rows, rows_of, sql_rows, write_table
 
@@ -90,10 +92,23 @@ def test_top_terms_of_correlated_topics_share_lines(spark, library):
     assert sum(len(a & b) for a, b in pairs) > 1.5 * by_chance
 
 
-def test_file_correlated_topics(spark, library):
-    summary = rows_of(topic_fits.file_correlated_topics(spark, library))
+def test_file_correlated_topics(spark, library, tmp_path):
+    summary = rows_of(topic_fits.file_correlated_topics(spark, library, tmp_path))
     assert sum(share for _, share, _ in summary) == pytest.approx(1)
     assert len(summary) == 10 and len({terms for *_, terms in summary}) > 5
+    run, tables = latest_run(spark, tmp_path), Library(spark, library)
+    beta = run.read("beta").selectExpr("'beta'", "topic", "term", "beta")
+    gamma = run.read("gamma").selectExpr("'gamma'", "topic", "document", "gamma")
+    cells = corpora.cleaned_terms(tables, tables.table("book_files").select("doc_id", "text"), stem=True)
+    assert_good_model(beta.union(gamma), 10, rows_of(cells, "doc_id", "term", "n"))
+
+
+def test_a_model_of_whole_books_can_be_inspected_later(spark, sample_dir, tmp_path):
+    main(["title_lda", sample_dir, "--output-dir", f"{tmp_path}/model", "--topics", "3", "--seed", "7"])
+    main(["topic_summary", sample_dir, "--model-dir", f"{tmp_path}/model", "--save", f"{tmp_path}/summary"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/summary"), "topic") == [(1,), (2,), (3,)]
+    trace = rows_of(latest_run(spark, f"{tmp_path}/model").read("trace"), "iteration", "log_likelihood")
+    assert trace[-1][1] == pytest.approx(trace[-2][1], rel=1e-4) and trace[-1][1] > trace[0][1]
 
 
 def test_per_book_models(spark, library):
@@ -111,13 +126,19 @@ def test_per_book_models(spark, library):
         words, betas = zip(*top)
         assert len(set(words) & vocabulary[book]) == 5
         assert list(betas) == sorted(betas, reverse=True) and betas[-1] > 0 and sum(betas) <= 1
-    assert len({(book, frozenset(dict(top))) for (book, _), top in lists.items()}) > 0.9 * len(lists)
+    # Taken book by book, because the topics of a book without themes rightly converge to the same words.
+    different = Counter(book for book, _ in {(book, frozenset(dict(top))) for (book, _), top in lists.items()})
+    assert np.mean([different[book] / topics for book, topics in modelled.items()]) > 0.9
+
+
+def single_topic_score(cells):
+    totals = term_totals(cells)
+    normalizer = math.lgamma(0.1 * len(totals)) - math.lgamma(totals.total() + 0.1 * len(totals))
+    return normalizer + sum(math.lgamma(n + 0.1) - math.lgamma(0.1) for n in totals.values())
 
 
 def test_every_size_in_the_sweep_beats_a_single_topic(spark, library, tmp_path):
-    totals = term_totals(sql_rows(library, CHAPTER_CELLS))
-    single = math.lgamma(0.1 * len(totals)) - math.lgamma(totals.total() + 0.1 * len(totals))
-    single += sum(math.lgamma(n + 0.1) - math.lgamma(0.1) for n in totals.values())
+    single = single_topic_score(sql_rows(library, CHAPTER_CELLS))
     topics, scores, scaled, best = zip(*rows_of(topic_count_sweep_run(spark, library, tmp_path)))
     assert topics == tuple(range(10, 76, 5))
     assert single < min(scores) < max(scores) < 0
@@ -132,6 +153,13 @@ def test_sweeps_of_whole_books(spark, odd_dir):
     assert sorted(row.corpus for row in curves if row.best) == ["files", "titles"]
 
 
+def test_every_size_in_the_sweeps_of_whole_books_beats_a_single_topic(spark, sample_dir):
+    curves = topic_fits.book_topic_count_sweeps(spark, sample_dir).collect()
+    for corpus, fit in (("titles", "title_lda"), ("files", "file_lda")):
+        single = single_topic_score(sql_rows(sample_dir, LDA_FITS[fit][1]))
+        assert single < min(row.score for row in curves if row.corpus == corpus)
+
+
 def test_chapters_fall_back_together_by_book(spark, library):
     chapters = topic_fits.chapter_book_recovery(spark, library).collect()
     sizes = sql_rows(library, f"{WITH_LINES} SELECT book_id, chapter, count(*) FROM chapter_words GROUP BY ALL")
