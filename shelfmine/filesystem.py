@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is configured for."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class SparkPath:
     """A file or folder, reached through Hadoop with the session's own settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -23,6 +26,23 @@ class SparkPath:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder at this path."""
+        return self._files.isDirectory(self._path)
+
+    def matching_folders(self) -> list[str]:
+        """The full paths of the folders that this path matches as a glob."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._path) or [] if entry.isDirectory()]
+
+    def file_uris(self, glob: str, wanted: Callable[[str], object]) -> list[str]:
+        """The URIs of this folder's non-empty files whose names match ``glob`` and are ``wanted``."""
+        entries = self._files.listStatus(self._path, self._jvm.org.apache.hadoop.fs.GlobFilter(glob))
+        # A call to the JVM for each of a million names would take minutes, so they come over in one string.
+        array = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        paths = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array).mkString("\0")
+        chosen = [entries[index] for index, path in enumerate(paths.split("\0")) if wanted(path.rpartition("/")[2])]
+        return [entry.getPath().toUri().toString() for entry in chosen if entry.isFile() and entry.getLen()]
+
     def create_file(self) -> None:
         """Create an empty file."""
         self._files.create(self._path, False).close()

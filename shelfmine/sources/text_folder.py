@@ -4,46 +4,85 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmine.filesystem import SparkPath
 
-# Spark skips files that start with "_" or ".", cannot open names with ":", and "/" would leave the folder.
-_UNSAFE_IN_NAME = re.compile(r"^[_.]|[%/:\x00]")
+# What no file can be named: a "/", a null byte, "." and "..", and what Hadoop takes for its checksum files. A percent
+# sign is escaped only where it would read as one of these escapes.
+_UNSAFE_IN_NAME = re.compile(r"[/\x00]|^\.(?=\.?\Z|.*\.crc\Z)|%(?=00|25|2E|2F)", re.DOTALL)
+_ESCAPES = {"%00": "\x00", "%2E": ".", "%2F": "/", "%25": "%"}
+
+# Spark skips files that start with "_" or "." or are marked as being copied, and cannot open names with ":".
+_BEYOND_SPARK = r"^[_.]|:|\._COPYING_$"
+_DRAFT_SUFFIX = ".shelfmine-draft"
 
 
 def read_text_folder(spark: SparkSession, folder: str, escaped_names: bool = False) -> DataFrame:
-    """``doc_id, text`` for each non-empty file in a folder or glob. The text is kept to the last byte.
+    """``doc_id, text`` for each non-empty file in a folder or glob, whatever its name, kept to the last byte.
 
-    With ``escaped_names``, the percent escapes that `write_text_folder` uses are undone.
+    Files that Spark's scan cannot cover are read through Arrow, also on the executors. Only subfolders and Hadoop's
+    checksum files are left out. With ``escaped_names``, the percent escapes of `write_text_folder` are undone.
     """
+    folder = str(folder)
+    if SparkPath(spark, folder).is_folder():
+        folders, glob = [folder], "*"
+    else:
+        parent, _, glob = folder.rpartition("/")
+        folders = SparkPath(spark, parent or ".").matching_folders()
+        if not folders or not (re.search(r"[*?\[{]", folder) or SparkPath(spark, folder).exists()):
+            raise FileNotFoundError(f"There is no folder or file at {folder}.")
+
+    literal_folders = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in folders]
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(literal_folders)
+    files = scan.where(~F.col("_metadata.file_name").rlike(_BEYOND_SPARK)).select("path", "content")
+    others = [uri for path in folders for uri in SparkPath(spark, path).file_uris(glob, _needs_arrow)]
+    if others:
+        uris = spark.createDataFrame(pa.table({"uri": others}))
+        files = files.union(uris.mapInArrow(_read_files, "path string, content binary"))
+
     name = F.substring_index("path", "/", -1)
-    if escaped_names:
-        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    files = spark.read.format("binaryFile").load(str(folder))
+    for escape, character in _ESCAPES.items() if escaped_names else ():
+        name = F.replace(name, F.lit(escape), F.lit(character))
     return files.select(name.alias("doc_id"), F.col("content").cast("string").alias("text"))
 
 
 def write_text_folder(files: DataFrame, folder: str) -> None:
-    """Write each ``doc_id, text`` row with text as a file in ``folder``, which must not exist yet.
+    """Write each ``doc_id, text`` row with text as a file of that name in ``folder``, which must not exist yet.
 
-    Executors write the files, each under a hidden name first, so that a task that dies or runs twice
-    leaves none cut short. Characters that Spark could not read back in a file name are percent-escaped;
-    spaces, brackets and plus signs are not among them.
+    Executors write the files, each under a draft's name first, so that a task that dies or runs twice
+    leaves none cut short. Only what a file name cannot hold is percent-escaped.
     """
     uri = SparkPath(files.sparkSession, str(folder)).create_folder()
     rows = files.where(F.col("text").isNotNull()).select("doc_id", F.col("text").cast("binary"))
     rows.foreachPartition(partial(_write_files, uri))
 
 
+def _needs_arrow(name: str) -> bool:
+    return bool(re.search(_BEYOND_SPARK, name)) and not name.endswith(_DRAFT_SUFFIX)
+
+
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="%/:@"))
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+        files, path = _open(uri)
+        with files.open_input_stream(path, compression=None) as stream:
+            yield pa.record_batch({"path": [path], "content": [stream.readall()]})
+
+
 def _write_files(uri: str, rows: Iterator[Row]) -> None:
-    files, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    files, root = _open(uri)
     for doc_id, content in rows:
         name = _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", doc_id)
-        draft = f"{root}/_{uuid.uuid4().hex}"
+        draft = f"{root}/_{uuid.uuid4().hex}{_DRAFT_SUFFIX}"
         with files.open_output_stream(draft) as stream:
             stream.write(content)
         files.move(draft, f"{root}/{name}")
