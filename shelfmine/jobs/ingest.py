@@ -11,6 +11,7 @@ from shelfmine.operators.tokens import remove_stop_words
 from shelfmine.sources.keyed_table import KeyedTable
 from shelfmine.sources.library import BookIds, Library
 from shelfmine.sources.results import new_run
+from shelfmine.sources.versions import Versions
 from shelfmine.workspace import concurrently, materialize, scratch_folder
 
 LAST_REFRESH = datetime(2025, 3, 1, tzinfo=UTC)
@@ -19,7 +20,7 @@ LAST_REFRESH = datetime(2025, 3, 1, tzinfo=UTC)
 def ingested_lines(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table of lines that `library_ingest_run` keeps in ``output_dir``."""
     schema = "book_id bigint, line_no bigint, text string, title string"
-    return KeyedTable(spark, f"{output_dir}/lines", schema, key=["book_id"])
+    return KeyedTable(spark, f"{output_dir}/lines", schema, key=["book_id"], spread_by=["line_no"])
 
 
 def library_ingest_run(
@@ -49,7 +50,11 @@ class BookWordCounts:
     """Stored word counts of each book's current file, which take in further files as they turn up."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._counts = KeyedTable(spark, f"{folder}/counts", "book_id bigint, word string, n bigint", ["book_id"])
+        self._spark = spark
+        self._folder = folder
+        self._counts = KeyedTable(
+            spark, f"{folder}/counts", "book_id bigint, word string, n bigint", ["book_id"], spread_by=["word"]
+        )
         self._counted_files = KeyedTable(
             spark, f"{folder}/files", "book_id bigint, modified_at timestamp, doc_id string", ["book_id"]
         )
@@ -58,6 +63,13 @@ class BookWordCounts:
         """``book_id, word, n`` as of now."""
         return self._counts.read()
 
+    def bookmarked(self, name: str) -> DataFrame:
+        """``book_id, word, n`` as they were when ``name`` was first asked for."""
+        bookmarks = Versions(self._spark, f"{self._folder}/bookmarks/{name}")
+        if not bookmarks.finished():
+            bookmarks.finish(bookmarks.new_folder(self._counts.next_version()))
+        return self._counts.read(before=min(bookmarks.finished()))
+
     def merge(self, files: DataFrame, stop_words: DataFrame) -> None:
         """Recount the books for which ``files`` holds a later issue than the one that was counted."""
         recency = F.struct("modified_at", "doc_id")
@@ -76,12 +88,13 @@ def word_count_refresh(
 ) -> DataFrame:
     """Merge the files modified ``since`` into the stored counts; return what became of each count.
 
-    Earlier files are merged first, which changes nothing if the store has already seen them.
+    Earlier files are merged first, which changes nothing if the store has already seen them. The store remembers
+    that state, so running the same refresh again gives the same report.
     """
     library = Library(spark, input_dir).check("book_files", "stop_words")
     files, store = library.table("book_files"), BookWordCounts(spark, output_dir or scratch_folder(spark))
     store.merge(files.where(F.col("modified_at") < since), library.stop_words())
-    old = store.read().withColumnRenamed("n", "n_old")
+    old = store.bookmarked(f"before-{since.astimezone(UTC):%Y%m%d-%H%M%S-%f}").withColumnRenamed("n", "n_old")
     store.merge(files.where(F.col("modified_at") >= since), library.stop_words())
     new = store.read().withColumnRenamed("n", "n_new")
     outcome = (

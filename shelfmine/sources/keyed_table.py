@@ -1,65 +1,127 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfmine.filesystem import SparkPath
+from shelfmine.operators.skew import with_group_totals
 from shelfmine.sources.versions import Versions
 
 CHANGES_PER_SNAPSHOT = 16
 
+# The session setting for the number of buckets of a new table. A stored table keeps the number it has.
+BUCKETS_SETTING = "spark.shelfmine.buckets"
+DEFAULT_BUCKETS = 8
+
+
+class _Piece(NamedTuple):
+    """What one version holds of one bucket."""
+
+    version: int
+    is_snapshot: bool
+    path: str
+
 
 class KeyedTable:
     """A stored table in which the newest rows of a key replace all of its older ones.
 
-    An upsert writes only the changed keys, as one atomic version. Reading merges the versions since the
-    last snapshot, of which there are never more than `CHANGES_PER_SNAPSHOT`.
+    Rows lie in buckets, by a hash of the first key column. An upsert writes only the changed keys, as one atomic
+    version. A bucket is read by merging its changes since its last snapshot, and gets a new snapshot once there are
+    `CHANGES_PER_SNAPSHOT` of them. If a key may have many rows, ``spread_by`` names columns that tell them apart.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], spread_by: Sequence[str] = ()
+    ):
         self._spark = spark
-        self._schema = schema
+        self._schema = f"{schema}, _erased boolean, _version long"
         self._key = list(key)
+        self._spread_by = spread_by
         self._changes = Versions(spark, f"{folder}/changes")
         self._snapshots = Versions(spark, f"{folder}/snapshots")
+        self._listings: dict[str, list[str]] = {}
+
+    def next_version(self) -> int:
+        """The number that the next upsert gets unless it is given one."""
+        return max([0, *self._changes.finished(), *self._snapshots.finished()]) + 1
 
     def upsert(self, rows: DataFrame, version: int | None = None, replacing: DataFrame | None = None) -> DataFrame:
         """Replace the keys in ``rows``, empty any further keys in ``replacing``, and return the change.
 
         A stream passes its batch id as ``version``: a version that is written twice counts once.
         """
-        version = self._changes.next_number() if version is None else version
+        version = self.next_version() if version is None else version
         if replacing is not None:
             erasures = replacing.select(*self._key, F.lit(True).alias("_erased"))
             rows = rows.unionByName(erasures, allowMissingColumns=True)
-        change = self._changes.write(version, rows)
-        live = self._live_versions()
-        if len(live) > CHANGES_PER_SNAPSHOT:
-            self._snapshots.write(version, self.read())
-            # The versions just merged stay until the next snapshot, for readers that are still using them.
-            for versions in (self._changes, self._snapshots):
-                versions.discard_own(before=min(live))
+        change = self._write(self._changes, version, rows.withColumn("_version", F.lit(version).cast("long")))
+        live = self._live_pieces()
+        if due := [bucket for bucket, pieces in live.items() if len(pieces) > CHANGES_PER_SNAPSHOT]:
+            self._write(self._snapshots, version, self._newest(due))
+            # The pieces just merged stay until the next snapshot, for readers that are still using them.
+            for is_snapshot, versions in enumerate([self._changes, self._snapshots]):
+                in_use = {
+                    piece.version for pieces in live.values() for piece in pieces if piece.is_snapshot == is_snapshot
+                }
+                versions.discard_own(before=version, keep=in_use)
         return change
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were ``before`` a version. The next upserts leave them be."""
-        versions = self._live_versions(before)
-        if not versions:
+        return _visible(self._newest(None, before))
+
+    def read_buckets(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, but only the buckets in which ``keys``, values of the first key column, would lie."""
+        return _visible(self._newest(keys.agg(F.collect_set(self._bucket())).first()[0], before))
+
+    def _bucket(self) -> Column:
+        """A name such as ``3of8``."""
+        stored = next(iter(self._live_pieces()), None)
+        count = int(
+            stored.partition("of")[2] if stored else self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+        )
+        return F.concat(F.pmod(F.xxhash64(F.col(self._key[0]).cast("string")), F.lit(count)), F.lit(f"of{count}"))
+
+    def _write(self, versions: Versions, version: int, rows: DataFrame) -> DataFrame:
+        bucketed = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        return versions.write(version, bucketed, partition_by=["_bucket"])
+
+    def _newest(self, buckets: Collection[str] | None, before: int | None = None) -> DataFrame:
+        """The rows of each key's last version, erasures included."""
+        live = [pieces for bucket, pieces in self._live_pieces(before).items() if buckets is None or bucket in buckets]
+        if not live:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        reader = self._spark.read.schema(f"{self._schema}, _erased boolean")
-        parts = [reader.parquet(path).withColumn("_version", F.lit(number)) for number, path in versions.items()]
-        rows = reduce(DataFrame.union, parts)
-        if len(parts) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
-        return rows.where(F.col("_erased").isNull()).drop("_version", "_age", "_erased")
-
-    def _live_versions(self, before: int | None = None) -> dict[int, str]:
-        """The last snapshot and the changes made since."""
-        end = float("inf") if before is None else before
-        snapshots = self._snapshots.finished()
-        start = max((number for number in snapshots if number < end), default=-1)
-        changes = {number: path for number, path in self._changes.finished().items() if start < number < end}
-        return {start: snapshots[start], **changes} if start in snapshots else changes
+        rows = self._spark.read.schema(self._schema).parquet(*(piece.path for pieces in live for piece in pieces))
+        if max(map(len, live)) == 1:
+            return rows
+        if self._spread_by:
+            rows = with_group_totals(rows, self._key, self._spread_by, _last=F.max("_version"))
+        else:
+            rows = rows.withColumn("_last", F.max("_version").over(Window.partitionBy(*self._key)))
+        return rows.where("_version = _last").drop("_last")
+
+    def _live_pieces(self, before: int | None = None) -> dict[str, list[_Piece]]:
+        """For each bucket, its last snapshot and the changes made since."""
+        stored = [
+            (version, bool(is_snapshot), folder)
+            for is_snapshot, versions in enumerate([self._changes, self._snapshots])
+            for version, folder in versions.finished().items()
+            if before is None or version < before
+        ]
+        live = defaultdict(list)
+        for version, is_snapshot, folder in sorted(stored):
+            if folder not in self._listings:
+                self._listings[folder] = SparkPath(self._spark, folder).names()
+            for name in self._listings[folder]:
+                if bucket := name.partition("_bucket=")[2]:
+                    earlier = [] if is_snapshot else live[bucket]
+                    live[bucket] = [*earlier, _Piece(version, is_snapshot, f"{folder}/{name}")]
+        return live
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("_erased").isNull()).drop("_erased", "_version")

@@ -13,19 +13,25 @@ def stream_file_upsert(
 ) -> DataFrame:
     """Keep each book's latest file and its number of issues current; unusable files go to ``rejected``.
 
-    The stored table is the only state, so no file's text passes through a state store.
+    The only state is a narrow table that says which file of a book is current, and a batch reads just the buckets of
+    its own books. No stored text is read, and none passes through a state store.
     """
     job = StreamJob(spark, input_dir, output_dir, feed)
-    mirror = job.table("current_files", f"{SCHEMAS['book_files']}, issues bigint", key=["book_id"])
+    issues = job.table("issues", "book_id bigint, modified_at timestamp, doc_id string, issues bigint", ["book_id"])
+    mirror = job.table("current_files", SCHEMAS["book_files"], key=["book_id"])
     quarantine = job.table("rejected", f"{SCHEMAS['book_files']}, reason string", key=["doc_id"])
 
     def store(files: DataFrame, batch_id: int) -> None:
         accepted, rejected = screen_files(files)
         quarantine.upsert(rejected, batch_id)
         # Merging with the table as it was before this batch makes a repeated batch count once.
-        known = mirror.read(before=batch_id).join(accepted.select("book_id").distinct(), "book_id", "left_semi")
-        contenders = known.unionByName(accepted.withColumn("issues", F.lit(1)))
-        mirror.upsert(current_files(contenders, issues=F.sum("issues")), batch_id)
+        books = accepted.select("book_id").distinct()
+        known = issues.read_buckets(books, before=batch_id).join(books, "book_id", "left_semi")
+        contenders = known.unionByName(accepted.drop("text").withColumn("issues", F.lit(1)))
+        current = issues.upsert(current_files(contenders, issues=F.sum("issues")), batch_id)
+        winners = current_files(accepted).join(current, ["book_id", "modified_at", "doc_id"], "left_semi")
+        mirror.upsert(winners, batch_id)
 
     job.apply_updates(job.arrivals("book_files"), store)
-    return mirror.read().select("book_id", "doc_id", "issues", "text")
+    counted = mirror.read().join(issues.read().select("book_id", "issues"), "book_id")
+    return counted.select("book_id", "doc_id", "issues", "text")

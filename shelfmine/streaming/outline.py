@@ -30,7 +30,7 @@ def stream_chapter_outline(
 
     def store(changed_spans: DataFrame, batch_id: int) -> None:
         changed_books = stretches.upsert(_cut_at_headings(changed_spans), batch_id).select("book_id").distinct()
-        outline.upsert(_outline(attach_metadata(stretches.read(), changed_books)), batch_id)
+        outline.upsert(_outline(attach_metadata(stretches.read_buckets(changed_books), changed_books)), batch_id)
 
     job.apply_updates(_spans(job.arrivals("book_lines")), store)
     return outline.read()

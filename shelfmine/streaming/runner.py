@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfmine.session import set_unless_chosen
+from shelfmine.session import preferring
 from shelfmine.sources.keyed_table import KeyedTable
 from shelfmine.sources.library import SCHEMAS, Library
 from shelfmine.sources.versions import Versions
@@ -70,12 +70,8 @@ class StreamJob:
         """Start from the checkpoint and wait for the stream to end."""
         trigger = {"processingTime": self._feed.interval} if self._feed.interval else {"availableNow": True}
         # A query copies the session's settings as it starts, so they can be put back at once.
-        borrowed = set_unless_chosen(self._spark, self._default_settings())
-        try:
+        with preferring(self._spark, self._default_settings()):
             query = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
-        finally:
-            for name in borrowed:
-                self._spark.conf.unset(name)
         query.awaitTermination()
 
     def _default_settings(self) -> dict[str, str]:

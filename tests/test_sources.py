@@ -8,6 +8,7 @@ from shelfmine.sources.text_folder import read_text_folder, write_text_folder
 from shelfmine.sources.versions import Versions
 from shelfmine.sources.word_lists import default_stop_words, read_lexicon, read_stop_list
 from tests.support import frame, in_order, rows_of
+from tests.test_scaling import plan_of
 
 
 def test_schema_check_names_every_problem(spark, tmp_path):
@@ -23,14 +24,30 @@ def test_text_folder_keeps_names_and_bytes(spark, tmp_path):
         (".hidden", "same"),
         ("../outside", "x"),
         ("12:30 100%25.gz", "風"),
+        ("..", "dots"),
+        (".a.crc", "no checksum"),
+        ("50% off", "plain"),
     ]
     folder = tmp_path / "my texts"
     write_text_folder(frame(spark, "doc_id string, text string", [*files, ("none", None)]), folder)
     assert rows_of(read_text_folder(spark, folder, escaped_names=True)) == in_order(files)
-    assert (folder / files[0][0]).read_bytes() == files[0][1].encode()
+    assert all((folder / name).read_bytes() == text.encode() for name, text in [*files[:3], files[-1]])
     assert [path.name for path in tmp_path.iterdir()] == ["my texts"]
 
 
+def test_no_file_of_a_users_folder_is_lost(spark, tmp_path):
+    names = ["a.txt", "_x.txt", ".x.txt", "a: b.txt", "_é %41#?.txt", "notes.md", "_notes.gz"]
+    folder = tmp_path / "shelf [1]"
+    (folder / "_inner").mkdir(parents=True)
+    (folder / "_SUCCESS").touch()
+    for name in names:
+        (folder / name).write_text(f"text of {name}")
+    assert rows_of(read_text_folder(spark, folder)) == in_order((name, f"text of {name}") for name in names)
+    assert rows_of(read_text_folder(spark, f"{tmp_path}/shelf*/*.txt"), "doc_id") == in_order(zip(names[:5]))
+    with pytest.raises(FileNotFoundError):
+        read_text_folder(spark, tmp_path / "missing")
+
+
 def test_text_folder_is_not_written_over(spark, tmp_path):
     (tmp_path / "mine.txt").write_text("keep")
     with pytest.raises(FileExistsError):
@@ -80,11 +97,11 @@ def test_only_own_versions_are_discarded(spark, tmp_path):
     assert list(later.finished()) == [1, 3]
 
 
-@pytest.mark.parametrize("changes_per_snapshot", [2, 16])
-def test_keyed_table(spark, tmp_path, monkeypatch, changes_per_snapshot):
+@pytest.mark.parametrize("changes_per_snapshot, spread_by", [(1, ["word"]), (2, []), (16, [])])
+def test_keyed_table(spark, tmp_path, monkeypatch, changes_per_snapshot, spread_by):
     monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", changes_per_snapshot)
     schema = "book int, word string"
-    table = KeyedTable(spark, tmp_path, schema, key=["book"])
+    table = KeyedTable(spark, tmp_path, schema, ["book"], spread_by)
     assert rows_of(table.read()) == []
 
     table.upsert(frame(spark, schema, [(1, "a"), (1, "b"), (2, "c"), (3, "d")]))
@@ -101,8 +118,29 @@ def test_keyed_table(spark, tmp_path, monkeypatch, changes_per_snapshot):
 
 def test_keyed_table_does_not_pile_up_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(keyed_table, "DEFAULT_BUCKETS", 1)
     table = KeyedTable(spark, tmp_path, "id long", key=["id"])
     for number in range(9):
         table.upsert(spark.range(number, number + 1))
     assert rows_of(table.read()) == [(number,) for number in range(9)]
-    assert len(list(tmp_path.glob("*/v*"))) == 5
+    assert len(list(tmp_path.glob("*/v*"))) == 4
+
+
+def test_a_change_to_one_book_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch):
+    def table():
+        return KeyedTable(spark, tmp_path, "book long, word long", ["book"], spread_by=["word"])
+
+    monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 2)
+    table().upsert(spark.range(200).selectExpr("id % 50 AS book", "id AS word"))
+    first_files = set(tmp_path.rglob("*.parquet"))
+    assert len({file.parent.name for file in first_files}) == 8
+
+    monkeypatch.setattr(keyed_table, "DEFAULT_BUCKETS", 3)
+    change = frame(spark, "book long, word long", [(7, -1)])
+    table().upsert(change)
+    assert "Window" not in plan_of(table().read())
+    table().upsert(change)
+    (bucket,) = {file.parent.name for file in set(tmp_path.rglob("*.parquet")) - first_files}
+    assert [path.name for path in tmp_path.glob("snapshots/*/*=*")] == [bucket]
+    assert [file.split("/")[-2] for file in table().read_buckets(change).inputFiles()] == [bucket]
+    assert rows_of(table().read()) == sorted([(7, -1), *((word % 50, word) for word in range(200) if word % 50 != 7)])
