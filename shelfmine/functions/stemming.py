@@ -2,9 +2,6 @@
 
 Both follow M. F. Porter's published rules: the original algorithm (1980) and its revision, Porter2.
 They expect lower-cased words as the tokenizers give them, and treat characters outside a-z as consonants.
-
-Along the way, ``Y`` stands for a consonant y, ``/`` for a removed verb ending, and a final ``#`` shields a
-word from the remaining steps.
 """
 
 import operator
@@ -15,10 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Marks for a consonant y, a removed verb ending, and a word that the remaining steps must leave alone. They are
+# control characters, which neither the tokenizers nor the cleaning let into a word.
+_Y, _CUT, _SHIELD = "\x01", "\x02", "\x03"
+
 _V = "[aeiouy]"
 _C = "[^aeiouy]"
 _SYLLABLE = f"{_C}*+{_V}++{_C}"
-_SHORT_ENDING = f"{_C}{_V}[^aeiouywxY]"
+_SHORT_ENDING = f"{_C}{_V}[^aeiouywx{_Y}]"
 
 # Suffix tables of the original algorithm, steps 2 to 4.
 _PORTER_STEP_2 = {
@@ -94,7 +95,7 @@ def porter_stem(word: Column) -> Column:
         _rule(["s"], "(ss|i)es$|(?<!s)s$", "$1"),
         _rule(["eed"], f"^({one_syllable}.*ee)d$", "$1"),
         _drop_verb_ending(["ed", "ing"], short_word=f"{_C}*{_SHORT_ENDING}", doubled="[^aeiouylsz]"),
-        _rule(["y", "Y"], f"^({_C}*+{_V}.*).$", "$1i"),
+        _rule(["y", _Y], f"^({_C}*+{_V}.*).$", "$1i"),
         # Word-forming suffixes, from the outermost inwards.
         _rewrite_suffix(_PORTER_STEP_2, after=one_syllable),
         _rewrite_suffix(_PORTER_STEP_3, after=one_syllable),
@@ -116,10 +117,10 @@ def porter2_stem(word: Column) -> Column:
         # Possessives, plurals, verb endings and final y.
         _rule(["'", "'s"], "'(?:s'?)?$", ""),
         _rule(["s", "ied"], f"^(?:(.*ss)es|(..+i)e[sd]|(.?ie)[sd]|({_C}*+{_V}.*[^us])s)$", "$1$2$3$4"),
-        _rule(_PORTER2_UNINFLECTED, f"^({'|'.join(_PORTER2_UNINFLECTED)})$", "$1#"),
+        _rule(_PORTER2_UNINFLECTED, f"^({'|'.join(_PORTER2_UNINFLECTED)})$", f"$1{_SHIELD}"),
         _rule(["eed", "eedly"], f"^({one_syllable}.*ee)d(?:ly)?$", "$1"),
         _drop_verb_ending(["ed", "edly", "ing", "ingly"], short_word, doubled="[bdfgmnprt]"),
-        _rule(["y", "Y"], f"^(.+{_C}).$", "$1i"),
+        _rule(["y", _Y], f"^(.+{_C}).$", "$1i"),
         # Word-forming suffixes, from the outermost inwards.
         _rewrite_suffix(_PORTER2_STEP_2, after=one_syllable),
         _rewrite_suffix(_PORTER2_STEP_3, after=f"(?>(?!.*ative$){one_syllable}|{two_syllables})"),
@@ -173,9 +174,9 @@ def _drop_verb_ending(endings: Collection[str], short_word: str, doubled: str) -
     """Remove -ed or -ing after a vowel, then restore a silent e (hoping) or undo a doubling (hopping)."""
 
     def drop(stem: Column) -> Column:
-        cut = F.regexp_replace(stem, f"^({_C}*+{_V}.*)(?!(?<=e)ed)(?:{'|'.join(endings)})$", "$1/")
-        restored = F.regexp_replace(cut, f"^(.*(?:at|bl|iz)|{short_word})/", "$1e")
-        return F.regexp_replace(restored, rf"(?:({doubled})\1)?/", "$1")
+        cut = F.regexp_replace(stem, f"^({_C}*+{_V}.*)(?!(?<=e)ed)(?:{'|'.join(endings)})$", f"$1{_CUT}")
+        restored = F.regexp_replace(cut, f"^(.*(?:at|bl|iz)|{short_word}){_CUT}", "$1e")
+        return F.regexp_replace(restored, rf"(?:({doubled})\1)?{_CUT}", "$1")
 
     return _Step(endings, drop)
 
@@ -201,8 +202,8 @@ def _look_up(table: Mapping[str, str], key: Column) -> Column:
 
 
 def _mark_consonant_y(word: Column) -> Column:
-    return F.when(word.contains("y"), F.regexp_replace(word, f"(^|{_V})y", "$1Y")).otherwise(word)
+    return F.when(word.contains("y"), F.regexp_replace(word, f"(^|{_V})y", f"$1{_Y}")).otherwise(word)
 
 
 def _unmark(stem: Column) -> Column:
-    return F.replace(F.replace(stem, F.lit("Y"), F.lit("y")), F.lit("#"))
+    return F.replace(F.replace(stem, F.lit(_Y), F.lit("y")), F.lit(_SHIELD))

@@ -6,6 +6,8 @@ import pytest
 import regex
 
 from shelfmine.corpora_sql import WITH_FILES, WITH_LINES
+from shelfmine.functions.cleaning import Cleaning
+from shelfmine.operators.corpus import preprocess_text
 from shelfmine.operators.tokens import stem_words
 from shelfmine.plans import matrices, words
 from tests import plain_stemmers
@@ -122,3 +124,10 @@ def test_prepared_stemmed_files(spark, request, library):
     term_ids = numbered(term for _, term in cells)
     expected = [(doc_id, term, term_ids[term], n) for (doc_id, term), n in cells.items()]
     assert rows_of(matrices.prepared_stemmed_files(spark, folder)) == in_order(expected)
+
+
+def test_stemming_keeps_case_and_punctuation_that_cleaning_leaves(spark):
+    texts = frame(spark, "id long, text string", [(1, "Yankees buying/selling #tags plaY")])
+    cleaning = Cleaning(stem=True, lowercase=False, remove_punctuation=False)
+    cleaned = preprocess_text(texts, "id", frame(spark, "word string", []), cleaning)
+    assert cleaned.first().terms == ["Yanke", "buying/sel", "#tag", "plaY"]
