@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmine.functions.patterns import matches
 from shelfmine.functions.words import words
-from shelfmine.operators.lines import blocked_lines, line_block, with_running_total
+from shelfmine.operators.lines import blocked_lines, with_running_total
 
 # A line that opens a chapter. The match is case-sensitive and needs the space.
 HEADING_PATTERN = "^BOOK "
@@ -23,10 +23,7 @@ def number_chapters(downloads: DataFrame, pattern: str = HEADING_PATTERN) -> Dat
 
     Front matter is chapter 0. The numerals in headings are ignored, being unreliable.
     """
-    headings = downloads.groupBy("book_id", line_block()).agg(
-        F.size(F.collect_set(F.when(is_heading(pattern), F.col("line_no")))).alias("total")
-    )
-    return with_running_total(blocked_lines(downloads), "chapter", is_heading(pattern).cast("int"), headings)
+    return with_running_total(blocked_lines(downloads), "chapter", is_heading(pattern).cast("int"))
 
 
 def drop_front_matter(lines: DataFrame) -> DataFrame:

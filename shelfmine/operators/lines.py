@@ -57,16 +57,9 @@ def blocked_lines(downloads: DataFrame) -> DataFrame:
     return keyed.select(*BLOCK, F.inline("lines"))
 
 
-def with_running_total(
-    lines: DataFrame, name: str, value: Column, block_totals: DataFrame | None = None
-) -> DataFrame:
-    """Add to blocked lines the sum of ``value`` from the start of the book through each line.
-
-    ``block_totals`` (``book_id, block, total``) may be given where there is a cheaper way to them.
-    """
-    if block_totals is None:
-        block_totals = lines.groupBy(*BLOCK).agg(F.sum(value).alias("total"))
-    carried = _across_blocks(block_totals.withColumnRenamed("total", "_carried"), _carried=_Carry(F.sum))
+def with_running_total(lines: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add to blocked lines the sum of ``value`` from the start of the book through each line."""
+    carried = _across_blocks(lines.groupBy(*BLOCK).agg(F.sum(value).alias("_carried")), _carried=_Carry(F.sum))
     within_block = F.sum(value).over(_lines_of_block().rowsBetween(Window.unboundedPreceding, 0))
     return (
         lines.withColumn(name, within_block)

@@ -1,21 +1,16 @@
 """Estimates from fixed-size summaries, for corpora whose full count tables are too large to keep."""
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmine.functions.words import word_runs, words
-from shelfmine.operators.frequency import sum_counts
-from shelfmine.operators.skew import with_group_totals
-from shelfmine.workspace import materialize
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14
+SKETCH_GROUPS = 512
 
 
 def estimate_vocabulary_sizes(lines: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -33,14 +28,23 @@ def estimate_vocabulary_sizes(lines: DataFrame, by: Sequence[str]) -> DataFrame:
 def frequent_items(rows: DataFrame, item: str, support: float) -> DataFrame:
     """``item, n, total`` for the strings that make up a share ``support`` of the non-null values.
 
-    Each task keeps a Misra-Gries summary of ``4 / support`` counters, and only those are shuffled. No
-    frequent item is missed, and ``n`` falls short of the true count by less than ``total * support / 4``.
+    Each task keeps a sketch of about ``14 / support`` counters, and only those are shuffled and merged, in two
+    levels. No frequent item is missed, and ``n`` exceeds the true count by less than ``total * support / 4``.
     """
-    summarize = partial(_summarize, counters=math.ceil(4 / support))
-    summaries = rows.select(F.col(item).alias("item")).dropna().mapInArrow(summarize, "item string, n long")
-    counts = materialize(sum_counts(summaries, F.col("item").alias(item)))
-    totalled = with_group_totals(counts, [], [], total=F.sum("n"))
-    return totalled.where(F.col(item).isNotNull() & (F.col("n") >= F.col("total") * (support * 3 / 4)))
+    # A sketch of m counters is off by at most 3.5 / m of the total.
+    counters, listed = F.lit(math.ceil(14 / support)), F.lit(math.ceil(2 / support))
+    values = rows.select(item).dropna().withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+    groups = values.groupBy("group").agg(
+        F.call_function("approx_top_k_accumulate", F.col(item), counters).alias("sketch"), F.count("*").alias("total")
+    )
+    merged = groups.agg(
+        F.call_function(
+            "approx_top_k_combine", F.col("sketch"), counters
+        ).alias("sketch"), F.sum("total").alias("total")
+    )
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
+    estimates = merged.select(F.inline(leaders).alias(item, "n"), "total")
+    return estimates.where(F.col("n") >= F.col("total") * (support * 3 / 4))
 
 
 def count_quantiles(counts: DataFrame, permilles: Sequence[int], accuracy: int = 10_000) -> DataFrame:
@@ -49,19 +53,3 @@ def count_quantiles(counts: DataFrame, permilles: Sequence[int], accuracy: int =
     summary = counts.agg(F.percentile_approx("n", shares, accuracy).alias("cutoff"), F.count("*").alias("pairs"))
     cutoffs = F.arrays_zip(F.lit(list(permilles)).alias("permille"), "cutoff")
     return summary.select(F.inline(cutoffs), "pairs")
-
-
-def _summarize(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
-    """The surviving counters of one task, and under a null item all that was taken off any counter."""
-    kept = pa.table({"item": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
-    rows = 0
-    for batch in batches:
-        rows += batch.num_rows
-        arrived = pa.table([batch["item"], np.ones(batch.num_rows, np.int64)], schema=kept.schema)
-        merged = pa.concat_tables([kept, arrived]).group_by("item", use_threads=False).aggregate([("n", "sum")])
-        n = merged["n_sum"].to_numpy()
-        if len(n) > counters:
-            n = n - np.partition(n, -counters - 1)[-counters - 1]
-        kept = pa.table([merged["item"], n], schema=kept.schema).filter(n > 0)
-    yield from kept.to_batches()
-    yield pa.record_batch([[None], [rows - int(kept["n"].to_numpy().sum())]], schema=kept.schema)

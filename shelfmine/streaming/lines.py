@@ -1,8 +1,5 @@
 """Streaming jobs over arriving lines, which may come out of order and more than once."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +10,8 @@ from shelfmine.operators.sentiment import polarity_counts
 from shelfmine.operators.tokens import remove_stop_words, tokenize_words
 from shelfmine.streaming.runner import Feed, StreamJob
 
+COPY_SALTS = 1024
+
 
 def stream_word_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
@@ -64,12 +63,8 @@ def stream_quote_watch(
 def _first_copies(lines: DataFrame) -> DataFrame:
     """Each line the first time it arrives.
 
-    Deduplicating a stream shuffles every row to the task that holds its key, so copies are thinned out
-    beforehand, lest one endlessly retried line swamp that task.
+    Deduplicating a stream shuffles every row to the task that holds its key. Lest one endlessly retried line swamp
+    that task, its copies are first thinned out in up to `COPY_SALTS` others, by the task that has read them.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return lines.mapInArrow(thin_out, lines.schema).dropDuplicates(corpora.LINE)
+    salted = lines.withColumn("salt", F.spark_partition_id() % COPY_SALTS)
+    return salted.dropDuplicates([*corpora.LINE, "salt"]).drop("salt").dropDuplicates(corpora.LINE)

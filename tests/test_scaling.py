@@ -16,7 +16,8 @@ from shelfmine.operators.charts import top_bars_per_panel
 from shelfmine.operators.lines import attach_metadata, blocked_lines, with_neighbours, with_running_total
 from shelfmine.operators.ranking import number_rows, top_with_ties
 from shelfmine.operators.skew import salted_join, with_group_totals
-from shelfmine.sources.library import Library
+from shelfmine.sources.library import SCHEMAS, Library
+from shelfmine.streaming.lines import _first_copies
 from tests.support import LINE_SCHEMA, frame, in_order, rows_of, settings
 
 TEN_PARTITIONS = {"spark.sql.shuffle.partitions": "10"}
@@ -163,12 +164,20 @@ def test_text_is_split_once_and_in_the_jvm(spark, sample_dir, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["chunk_word_counts", "cross_line_bigram_counts", "quote_search_all"])
+@pytest.mark.parametrize("name", ["chapter_lines", "chunk_word_counts", "cross_line_bigram_counts", "quote_search_all"])
 def test_text_is_shuffled_once(spark, odd_dir, as_if_huge, name):
     result = commands()[name](spark, odd_dir)
     result.collect()
     final_plan = plan_of(result, "simple").split("== Initial Plan ==")[0]
     assert final_plan.count("partial_collect_set(struct") == 1
+    assert len(re.findall(r"FileScan parquet \[[^\]]*text", final_plan)) == 1
+
+
+def test_line_streams_thin_out_copies_in_the_jvm(spark, tmp_path):
+    arrivals = spark.readStream.schema(SCHEMAS["book_lines"]).parquet(str(tmp_path))
+    plan = plan_of(_first_copies(arrivals), "simple")
+    assert not re.search("Python|Arrow|Pandas", plan)
+    assert ["salt" in keys for keys in re.findall(r"Exchange hashpartitioning\((.*)", plan)] == [False, True]
 
 
 @pytest.mark.parametrize("name", ["top_topic_terms", "term_relevance", "term_saliency", "keyword_companion_words"])
