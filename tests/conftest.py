@@ -30,15 +30,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(
+            "Set TEST_DATA_DIR to the folder that holds the sample libraries sf0.001 and sf0.01.", pytrace=False
+        )
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_dir):
     """The smallest of the sample libraries."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{data_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir():
+def larger_sample_dir(data_dir):
     """A sample library large enough for sketches to start approximating."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -46,9 +46,8 @@ def write_table(path, table, rows):
 def run_sql(folder, sql):
     """The result of DuckDB SQL over the input tables in a folder, as an Arrow table."""
     database = duckdb.connect()
-    for table in SCHEMAS:
-        if Path(f"{folder}/{table}.parquet").exists():
-            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return database.sql(sql).to_arrow_table()
 
 
