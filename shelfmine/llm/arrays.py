@@ -45,6 +45,39 @@ def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_blobs(bounds: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Ragged numbers as their raw bytes. Spark just copies those, where it converts a list element by element."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """All the numbers in rows made by `as_blobs`."""
+    return np.frombuffer(b"".join(blobs.to_numpy(zero_copy_only=False)), dtype)
+
+
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of integers that are not negative, about three times as fast.
+
+    A plain sort of the leading bits, with the positions packed in behind them, does nearly all of the work.
+    """
+    position_bits = len(values).bit_length()
+    dropped_bits = max(int(values.max(initial=0)).bit_length() + position_bits - 64, 0)
+    packed = values.astype(np.uint64) >> dropped_bits << position_bits | np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = (packed & (1 << position_bits) - 1).view(np.int64)
+    return order[np.argsort(values[order], kind="stable")] if dropped_bits else order
+
+
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value first occurs, by rising value, and every element's number in that list."""
+    order = stable_order(values)
+    ranked, is_new, numbers = values[order], np.ones(len(values), bool), np.empty(len(values), np.int64)
+    is_new[1:] = ranked[1:] != ranked[:-1]
+    numbers[order] = np.cumsum(is_new) - 1
+    return order[is_new], numbers
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs whose ``sizes`` add up to no more than ``limit`` plus their last row."""
     firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit, prepend=-1))

@@ -4,44 +4,59 @@ A state stands for the last few tokens. Each n-gram seen in training is an arc f
 token without an arc, the failure arc leads to the history without its oldest token, at the price of the backoff weight.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfmine.llm.arrays import Words, hash_strings, owners, scramble
+from shelfmine.llm.arrays import Words, hash_strings, number_distinct, scramble, stable_order
 
 END = 0
 ROOT = 0
-LANE_TOKENS = 128
+LANE_TOKENS = 16
 
 
 @dataclass(frozen=True)
-class Tokens:
-    """The lower-cased words of several texts as ``labels``, each text closed by `END`, which also opens the next."""
+class Ngrams:
+    """The distinct n-grams of one length in some texts, sorted by ``history`` and last ``label``.
 
-    labels: np.ndarray
-    bounds: np.ndarray
-    label_hashes: np.ndarray
+    ``history`` and ``suffix`` number an n-gram's first and last n - 1 tokens among the next shorter n-grams. ``keys``
+    are 64-bit hashes, the same in all tasks. ``ending_at`` holds the n-gram that ends at each token, or -1.
+    """
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Tokens":
-        """Split at ASCII white space. A null text is empty."""
-        words = Words.of(pc.ascii_lower(texts))
-        # No word is a space, so its hash is free to stand for the end.
-        hashes = np.append(hash_strings(pa.array([" "])), hash_strings(words.vocabulary))
-        return cls(np.insert(words.codes + 1, words.bounds[1:], END), words.bounds + np.arange(len(texts) + 1), hashes)
-
-    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n from 1 to ``order``: the positions at which an n-gram ends, and its 64-bit key, the same in all tasks."""
-        place = np.arange(len(self.labels)) - self.bounds[owners(self.bounds)]
-        keys = own = self.label_hashes[self.labels]
-        for n in range(1, order + 1):
-            ends = np.flatnonzero(place >= n - 2)
-            yield ends, keys[ends].view(np.int64)
-            keys = scramble(np.roll(keys, 1)) + own
+    history: np.ndarray
+    suffix: np.ndarray
+    label: np.ndarray
+    keys: np.ndarray
+    ending_at: np.ndarray
+
+
+def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased words of all texts as labels, and each label's hash. `END` closes a text and opens the next."""
+    words = Words.of(pc.ascii_lower(texts))
+    # No word is a space, so its hash is free to stand for the end.
+    hashes = np.append(hash_strings(pa.array([" "])), hash_strings(words.vocabulary))
+    return np.insert(words.codes + 1, words.bounds[1:], END), hashes
+
+
+def ngrams_up_to(order: int, labels: np.ndarray, hashes: np.ndarray) -> list[Ngrams]:
+    """The n-grams of each length in tokenized texts. None reaches back beyond the `END` that opens its text."""
+    nothing, label_bits = np.zeros(len(hashes), np.int64), len(hashes).bit_length()
+    levels = [Ngrams(nothing, nothing, np.arange(len(hashes)), hashes, labels.astype(np.int64))]
+    for n in range(2, order + 1):
+        shorter = levels[-1]
+        before = np.roll(shorter.ending_at if n == 2 else np.where(labels == END, -1, shorter.ending_at), 1)
+        ends = np.flatnonzero(before >= 0)
+        pairs = (before << label_bits | labels)[ends]
+        ending_at = np.full(len(labels), -1)
+        examples, ending_at[ends] = number_distinct(pairs)
+        pairs = pairs[examples]
+        history, label = pairs >> label_bits, pairs & (1 << label_bits) - 1
+        keys = scramble(shorter.keys)[history] + hashes[label]
+        levels.append(Ngrams(history, shorter.ending_at[ends][examples], label, keys, ending_at))
+    return levels
 
 
 @dataclass(frozen=True)
@@ -77,45 +92,33 @@ class BackoffAutomaton:
     failure_weights: np.ndarray
 
     @classmethod
-    def reachable_by(
-        cls, tokens: Tokens, counts: Sequence[np.ndarray], unigram_total: int, smoothing: Smoothing
+    def over(
+        cls, levels: Sequence[Ngrams], counts: Sequence[np.ndarray], unigram_total: int, smoothing: Smoothing
     ) -> "BackoffAutomaton":
-        """The part of a model's automaton that ``tokens`` can reach.
+        """The part of a model's automaton that texts with these n-grams can reach.
 
-        ``counts`` holds, for each n, the training counts of their distinct n-grams by rising key. ``unigram_total`` is
-        what add-one counts are divided by.
+        ``counts`` are those of the n-grams in training. ``unigram_total`` is what add-one counts are divided by.
         """
-        n_labels, n_states = len(tokens.label_hashes), 1
+        n_labels = len(levels[0].label)
         arcs, failures = [], [([ROOT], [0.0])]
-        # Per position, for the n-gram of the level below that ends there. Below single tokens lies the root.
-        state = np.full(len(tokens.labels), ROOT)
-        probability, count = np.zeros(len(state)), np.zeros(len(state), np.int64)
-        for n, (ends, keys) in enumerate(tokens.ngrams(len(counts)), start=1):
-            seen = counts[n - 1]
-            kind = np.unique(keys, return_inverse=True)[1]
-            example = np.empty(len(seen), np.int64)
-            example[kind] = ends
-            if n == 1:
-                chance = (seen + 1) / unigram_total
-            else:
-                share = smoothing.backoff(count[example - 1])
-                chance = (1 - share) * seen / np.maximum(count[example - 1], 1) + share * probability[example]
-            target = state[example]
-            if n < len(counts):
-                failures.append((target, np.log10(smoothing.backoff(seen))))
-                target = n_states + np.arange(len(seen))
-                n_states += len(seen)
-            has_arc = (seen > 0) | (n == 1)
-            arc = state[example - 1] * n_labels + tokens.labels[example]
+        # The states of each length follow those of the shorter ones, so the arcs come out sorted.
+        first_shorter, first_own = ROOT, ROOT + 1
+        chance, per_count, backoff = np.array([1 / unigram_total]), np.array([1 / unigram_total]), np.ones(1)
+        for level, seen in zip(levels, counts):
+            chance = seen * per_count[level.history] + backoff[level.history] * chance[level.suffix]
+            target = first_shorter + level.suffix
+            if level is not levels[-1]:
+                backoff = smoothing.backoff(seen)
+                per_count = (1 - backoff) / np.maximum(seen, 1)
+                failures.append((target, np.log10(backoff)))
+                target = first_own + np.arange(len(seen))
+            # Whatever came before an end, the next text starts with the end alone as its history.
+            target[level.label == END] = ROOT + 1 + END if len(levels) > 1 else ROOT
+            has_arc = np.flatnonzero((seen > 0) | (level is levels[0]))
+            arc = (first_shorter + level.history) * n_labels + level.label
             arcs.append((arc[has_arc], target[has_arc], np.log10(chance[has_arc])))
-            state[ends], probability[ends], count[ends] = target[kind], chance[kind], seen[kind]
-
-        arc, target, weight = map(np.concatenate, zip(*arcs))
-        # Whatever came before an end, the next text starts with the end alone as its history.
-        target[arc % n_labels == END] = target[arc == ROOT * n_labels + END]
-        order = np.argsort(arc)
-        failure_targets, failure_weights = map(np.concatenate, zip(*failures))
-        return cls(n_labels, len(counts) - 1, arc[order], target[order], weight[order], failure_targets, failure_weights)
+            first_shorter, first_own = first_own, first_own + len(seen)
+        return cls(n_labels, len(levels) - 1, *map(np.concatenate, [*zip(*arcs), *zip(*failures)]))
 
     def traverse(self, labels: np.ndarray) -> np.ndarray:
         """The log10 probability of each token, from one pass from left to right that carries the state along.
@@ -126,8 +129,9 @@ class BackoffAutomaton:
         padded = np.pad(labels, (self.history, -len(labels) % LANE_TOKENS), constant_values=END)
         lanes = np.lib.stride_tricks.sliding_window_view(padded, self.history + LANE_TOKENS)[::LANE_TOKENS]
         state, scores = np.full(len(lanes), ROOT), np.zeros(lanes.T.shape)
-        for label, score in zip(lanes.T, scores):
-            waiting = np.arange(len(lanes))
+        for label, score in zip(lanes.T.copy(), scores):
+            # Arcs are found far sooner when they are looked up in their own order.
+            waiting = stable_order(state * self.n_labels + label)
             while len(waiting):
                 wanted = state[waiting] * self.n_labels + label[waiting]
                 arc = np.searchsorted(self.arcs, wanted, side="right") - 1

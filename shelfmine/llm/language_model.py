@@ -1,14 +1,14 @@
 """Scoring texts with an n-gram model that is learnt from the corpus, and may be as large as the corpus.
 
-No n-gram is pruned, and the model is never collected or broadcast. The texts are bundled into blocks. Every block
+No n-gram is pruned, and the model is never collected or broadcast. The texts are tokenized once, in blocks. Every block
 counts its n-grams, Spark brings the counts together by ranges of keys, and each block gets back the totals of just
 those n-grams that it holds. From them it builds the part of the automaton that its texts can reach, and walks it.
 
-N-grams travel in arrays, a row per block and range, since a row for each would triple the bytes shuffled.
+Nearly every token starts a new trigram, so n-grams travel packed, a row per block and range, and not in a row each.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -17,26 +17,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmine.llm.arrays import as_lists, bounds_of, list_bounds, text_blocks
-from shelfmine.llm.automaton import BackoffAutomaton, Smoothing, Tokens
+from shelfmine.llm.arrays import as_blobs, as_lists, bounds_of, from_blobs, number_distinct, stable_order, text_blocks
+from shelfmine.llm.automaton import END, BackoffAutomaton, Ngrams, Smoothing, ngrams_up_to, tokenize
 from shelfmine.session import preferring
 from shelfmine.workspace import stage
 
 BLOCK_BYTES = 4 << 20
-TEXT_BYTES_PER_RANGE = 8 << 20
+TOKENS_PER_RANGE = 1 << 20
 
 # A block is one row, so that it can never be split. Its readers should not load many of them at once.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": "false",
+    "parquet.compression.codec.zstd.level": 1,
+}
 # With this, the shuffle files of one n-gram length are gone before those of the next are written.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_BLOCK_COLUMNS = "doc_id array<long>, train array<boolean>, labels binary, hashes binary, tokens long"
 _SCORE_COLUMNS = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
 
 
 def score_documents(docs: DataFrame, train: Column, order: int = 3, smoothing: Smoothing = Smoothing()) -> DataFrame:
-    """Learn from the rows where ``train`` holds, and score every whole text. To learn from another corpus, add its rows.
+    """Learn from the rows where ``train`` holds, and score every whole text.
 
     Tokens are words, with A to Z in lower case, and one end. Returns ``doc_id``, ``held_out`` (not learnt from),
     ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, the text's log10 probability by add-one unigrams
@@ -52,90 +58,111 @@ def score_documents(docs: DataFrame, train: Column, order: int = 3, smoothing: S
     texts = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(train, F.lit(False)).alias("train"), F.col("text").cast("string")
     )
-    bundles = texts.mapInArrow(_bundle, "doc_id array<long>, train array<boolean>, text array<string>, bytes long")
-    blocks = stage(bundles.withColumn("block", F.monotonically_increasing_id()), _SMALL_ROW_GROUPS)
-    corpus_bytes = blocks.agg(F.sum("bytes")).first()[0] or 0
-    key_ranges = max(math.ceil(corpus_bytes / TEXT_BYTES_PER_RANGE), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tokenized = texts.mapInArrow(_tokenize_blocks, _BLOCK_COLUMNS)
+    blocks = stage(tokenized.withColumn("block", F.monotonically_increasing_id()), _SMALL_ROW_GROUPS)
+    tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
+    key_ranges = max(math.ceil(tokens / TOKENS_PER_RANGE), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
+    # Words and pairs together are about as many as the n-grams of any one greater length.
+    passes = [*([n] for n in range(order, 2, -1)), [1, 2][:order]]
     with preferring(spark, _PROMPT_CLEANUP):
-        levels = {n: stage(_training_counts(blocks, n, key_ranges), _SMALL_ROW_GROUPS) for n in range(order, 0, -1)}
-    per_range = levels[1].select("key_range", "range_tokens", "range_types").distinct()
+        counted = [stage(_training_counts(blocks, lengths, key_ranges), _SMALL_ROW_GROUPS) for lengths in passes]
+    per_range = counted[-1].where("n = 1").select("key_range", "range_tokens", "range_types").distinct()
     train_tokens, types = (total or 0 for total in per_range.agg(F.sum("range_tokens"), F.sum("range_types")).first())
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
-        in_order = totals.sort_by("key_range")
-        counts = [pc.list_flatten(in_order.filter(pc.field("n") == n)["counts"]).to_numpy() for n in range(1, order + 1)]
-        return _score_block(block, counts, train_tokens, types, smoothing)
-
-    totals = reduce(DataFrame.union, levels.values()).select("block", "n", "key_range", "counts")
+        levels, counts = _ngrams_of(block, order), []
+        for n, level in enumerate(levels, start=1):
+            replies = totals.filter(pc.field("n") == n).sort_by("key_range")
+            counts.append(np.empty(len(level.keys), np.int64))
+            counts[-1][stable_order(_range_of(level.keys, key_ranges))] = from_blobs(replies["counts"], np.int64)
+        return _score_block(block, levels, counts, train_tokens, types, smoothing)
+
+    totals = reduce(DataFrame.union, counted).select("block", "n", "key_range", "counts")
     scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _SCORE_COLUMNS)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in text_blocks(batch["text"], BLOCK_BYTES):
-            rows = batch[block]
-            lists = {name: as_lists(np.array([0, len(rows)]), rows[name]) for name in rows.column_names}
-            yield pa.record_batch(lists | {"bytes": [rows["text"].nbytes]})
+def _tokenize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (batch[block] for batch in batches for block in text_blocks(batch["text"], BLOCK_BYTES)):
+        arrays = dict(zip(["labels", "hashes"], tokenize(rows["text"])))
+        lists = {name: as_lists(bounds_of([len(rows)]), rows[name]) for name in ("doc_id", "train")}
+        blobs = {name: as_blobs(bounds_of([len(values)]), values) for name, values in arrays.items()}
+        yield pa.record_batch(lists | blobs | {"tokens": [len(arrays["labels"])]})
+
+
+def _ngrams_of(block: pa.Table | pa.RecordBatch, order: int) -> list[Ngrams]:
+    return ngrams_up_to(order, from_blobs(block["labels"], np.int32), from_blobs(block["hashes"], np.uint64))
+
+
+def _text_bounds(labels: np.ndarray) -> np.ndarray:
+    return np.append(0, np.flatnonzero(labels == END) + 1)
 
 
-def _training_counts(blocks: DataFrame, n: int, key_ranges: int) -> DataFrame:
-    """Per block and range of keys, the ``counts`` in all training texts of the block's n-grams, by rising key.
+def _range_of(keys: np.ndarray, key_ranges: int) -> np.ndarray:
+    return ((keys >> 32) * key_ranges >> 32).view(np.int64)
+
+
+def _training_counts(blocks: DataFrame, lengths: Sequence[int], key_ranges: int) -> DataFrame:
+    """Per block, length ``n`` and range of keys, the ``counts`` of the block's n-grams in all training texts.
 
     Keys are hashes and a block names each only once, so the ranges are even, however frequent some n-grams are.
     """
-    range_starts = np.linspace(-(2.0**63), 2.0**63, key_ranges, endpoint=False).astype(np.int64)
 
     def count_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, train, texts in zip(*batch.columns):
-                tokens = Tokens.of(texts.values)
-                *_, (ends, keys) = tokens.ngrams(n)
-                learnt = np.repeat(train.values.to_numpy(zero_copy_only=False), np.diff(tokens.bounds))[ends]
-                distinct, kind = np.unique(keys, return_inverse=True)
-                bounds = np.append(np.searchsorted(distinct, range_starts), len(distinct))
-                filled, bounds = np.flatnonzero(np.diff(bounds)), np.unique(bounds)
-                counts = np.bincount(kind[learnt], minlength=len(distinct)).astype(np.int32)
-                columns = [np.full(len(filled), block.as_py()), filled, as_lists(bounds, distinct), as_lists(bounds, counts)]
-                yield pa.record_batch(columns, ["block", "key_range", "keys", "counts"])
+        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            levels = _ngrams_of(block, max(lengths))
+            train = block["train"][0].values.to_numpy(zero_copy_only=False)
+            learnt = np.repeat(train, np.diff(_text_bounds(levels[0].ending_at)))
+            for n in lengths:
+                keys, ending_at = levels[n - 1].keys, levels[n - 1].ending_at
+                counts = np.bincount(ending_at[learnt & (ending_at >= 0)], minlength=len(keys)).astype(np.int32)
+                order = stable_order(_range_of(keys, key_ranges))
+                key_range = _range_of(keys := keys[order], key_ranges)
+                bounds = np.append(np.flatnonzero(np.diff(key_range, prepend=-1)), len(keys))
+                yield pa.record_batch(
+                    {
+                        "block": pa.repeat(block["block"][0], len(bounds) - 1),
+                        "n": pa.repeat(n, len(bounds) - 1),
+                        "key_range": key_range[bounds[:-1]],
+                        "keys": as_blobs(bounds, keys),
+                        "counts": as_blobs(bounds, counts[order]),
+                    }
+                )
 
     def add_up(rows: pa.Table) -> pa.Table:
-        kind = np.unique(pc.list_flatten(rows["keys"]).to_numpy(), return_inverse=True)[1]
-        totals = np.bincount(kind, pc.list_flatten(rows["counts"]).to_numpy()).astype(np.int64)
+        # The keys of a range agree in their leading bits, which would be no help in sorting them.
+        _, numbers = number_distinct(from_blobs(rows["keys"], np.uint64).byteswap())
+        totals = np.bincount(numbers, from_blobs(rows["counts"], np.int32)).astype(np.int64)
+        bounds = bounds_of(pc.binary_length(rows["keys"]).to_numpy() // 8)
         return pa.table(
             {
-                "block": rows["block"],
-                "key_range": rows["key_range"],
-                "counts": as_lists(list_bounds(rows["counts"].combine_chunks()), totals[kind]),
+                **{name: rows[name] for name in ("block", "n", "key_range")},
+                "counts": as_blobs(bounds, totals[numbers]),
                 "range_tokens": np.full(len(rows), totals.sum()),
                 "range_types": np.full(len(rows), np.count_nonzero(totals)),
             }
         )
 
-    local = blocks.select("block", "train", "text").mapInArrow(
-        count_within_blocks, "block long, key_range long, keys array<long>, counts array<int>"
-    )
-    summed = local.groupBy("key_range").applyInArrow(
-        add_up, "block long, key_range long, counts array<long>, range_tokens long, range_types long"
-    )
-    return summed.withColumn("n", F.lit(n))
+    address = "block long, n long, key_range long"
+    local = blocks.drop("doc_id").mapInArrow(count_within_blocks, f"{address}, keys binary, counts binary")
+    ranges = local.groupBy("n", "key_range")
+    return ranges.applyInArrow(add_up, f"{address}, counts binary, range_tokens long, range_types long")
 
 
-def _score_block(block: pa.Table, counts: list[np.ndarray], train_tokens: int, types: int, smoothing: Smoothing) -> pa.Table:
-    tokens = Tokens.of(block["text"][0].values)
-    unigram_total = train_tokens + types + 1
-    automaton = BackoffAutomaton.reachable_by(tokens, counts, unigram_total, smoothing)
-    _, keys = next(tokens.ngrams(1))
-    seen = counts[0][np.unique(keys, return_inverse=True)[1]]
+def _score_block(
+    block: pa.Table, levels: list[Ngrams], counts: list[np.ndarray], train_tokens: int, types: int, smoothing: Smoothing
+) -> pa.Table:
+    labels, unigram_total = levels[0].ending_at, train_tokens + types + 1
+    bounds, automaton = _text_bounds(labels), BackoffAutomaton.over(levels, counts, unigram_total, smoothing)
     return pa.table(
         {
             "doc_id": block["doc_id"][0].values,
             "held_out": pc.invert(block["train"][0].values),
-            "n_tokens": np.diff(tokens.bounds),
-            "n_known": np.diff(bounds_of(seen > 0)[tokens.bounds]),
-            "train_tokens": np.full(len(tokens.bounds) - 1, train_tokens),
-            "base_score": np.add.reduceat(np.log10((seen + 1) / unigram_total), tokens.bounds[:-1]),
-            "score": np.add.reduceat(automaton.traverse(tokens.labels), tokens.bounds[:-1]),
+            "n_tokens": np.diff(bounds),
+            "n_known": np.diff(bounds_of((counts[0] > 0)[labels])[bounds]),
+            "train_tokens": np.full(len(bounds) - 1, train_tokens),
+            "base_score": np.add.reduceat(np.log10((counts[0] + 1) / unigram_total)[labels], bounds[:-1]),
+            "score": np.add.reduceat(automaton.traverse(labels), bounds[:-1]),
         }
     )
