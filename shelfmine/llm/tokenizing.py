@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfmine.llm.arrays import as_lists, list_bounds, text_blocks
+from shelfmine.llm.arrays import as_lists, bounds_of, list_bounds, scramble, text_blocks
 
-MAX_MEMORY_BYTES = 48 << 20
-ENCODER_CALL_BYTES = 32 << 10
+MEMORY_BITS = 21
+IDS_PER_SLOT = 8
 
 # The split pattern of word-level BPE vocabularies: contractions, runs of letters, single digits, runs of other signs.
 WORD_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -39,6 +39,8 @@ _SAFE_SPLITTERS = (
 )
 _BYTE_MAPPING = {"type": "ByteLevel", "add_prefix_space": False}
 
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PLAIN_SIGNS = [" ", *filter(str.isalpha, map(chr, range(256)))]
 _ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _WORD_END = np.isin(np.arange(256), list(b" \t\r\n.,;:!?\")-#*$%&|"))
 # The second UTF-8 byte of the letters from U+00C0 to U+00FF, whose first byte is 0xC3.
@@ -64,7 +66,7 @@ class TextEncoder:
         self._end_id = end_id
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Blocks of rows, each with the ids and bounds of its ``text``. Every text, also a null one, gets the end id."""
+        """Blocks of rows, each with the ids and bounds of its ``text``. Every text, even null, gets the end id."""
         # A worker keeps a broadcast's value from task to task, and with it the pieces that it has encoded.
         worker = self._shared.value
         if "pieces" not in worker:
@@ -76,50 +78,69 @@ class TextEncoder:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, and remembers the ids of up to ``memory`` bytes of pieces."""
+    """Encodes texts piece by piece. The ids of short pieces are remembered in ``2 ** memory_bits`` slots, by hash."""
 
-    def __init__(self, definition: str, memory: int = MAX_MEMORY_BYTES):
+    def __init__(self, definition: str, memory_bits: int = MEMORY_BITS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = allows_cuts(json.loads(definition))
-        self._memory = memory
-        self._pieces = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._as_the_model_sees = {ord(sign): self._prepared(sign) for sign in _PLAIN_SIGNS if self._may_cut}
+        self._no_id = max(self._tokenizer.get_vocab().values()) + 1
+        self._slot_shift = 64 - memory_bits
+        self._pieces = np.zeros((1 << memory_bits, 2), np.uint64)
+        self._ids = np.zeros((1 << memory_bits, IDS_PER_SLOT), np.min_scalar_type(self._no_id))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and the bounds of each text among them."""
         texts = texts.fill_null("").cast(pa.large_string())
-        pieces, bounds = _cut_after_words(texts) if self._may_cut else (texts, np.arange(len(texts) + 1))
-        coded = pc.dictionary_encode(pieces)
-        ids = self._look_up(coded.dictionary).take(coded.indices)
+        if self._may_cut:
+            pieces, bounds = _cut_after_words(texts)
+            coded = pc.dictionary_encode(pieces)
+            ids = self._look_up(coded.dictionary).take(coded.indices)
+        else:
+            ids, bounds = self._encode_each(texts), np.arange(len(texts) + 1)
         return ids.flatten().to_numpy(), list_bounds(ids)[bounds]
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        # Frequent pieces are met early, so it is the later half that makes room.
-        while len(self._pieces) and self._pieces.nbytes + self._ids.nbytes > self._memory:
-            half = len(self._pieces) // 2
-            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
-        asked_as = pc.index_in(self._pieces, value_set=distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_as >= 0)
-        places = np.full(len(distinct), -1)
-        places[asked_as[known]] = known
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
-        encoded = [self._encode_each(new[block]) for block in text_blocks(new, ENCODER_CALL_BYTES)]
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(places)
+        spelling, short = _first_16_bytes(distinct), pc.binary_length(distinct).to_numpy() <= 16
+        slot = (scramble(scramble(spelling[:, 0]) + spelling[:, 1]) >> self._slot_shift).view(np.int64)
+        known = short & (self._pieces.take(slot, axis=0) == spelling).all(axis=1)
+        remembered = self._ids.take(slot[known], axis=0).astype(np.int32)
+        filled = remembered != self._no_id
+        old = as_lists(bounds_of(filled.sum(axis=1)), remembered[filled])
+        new = self._encode_each(distinct.filter(~known))
+
+        missed, lengths = np.flatnonzero(~known), np.diff(list_bounds(new))
+        fitting = np.flatnonzero(short[missed] & (lengths <= IDS_PER_SLOT))
+        slots, firsts = np.unique(slot[missed[fitting]], return_index=True)
+        chosen, rows = fitting[firsts], np.full((len(slots), IDS_PER_SLOT), self._no_id, self._ids.dtype)
+        rows[np.arange(IDS_PER_SLOT) < lengths[chosen, None]] = new.take(chosen).flatten()
+        self._pieces[slots], self._ids[slots] = spelling[missed[chosen]], rows
+        return pa.concat_arrays([old, new]).take(np.where(known, known.cumsum(), len(old) + (~known).cumsum()) - 1)
 
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        """A plain word is prepared letter by letter, and goes straight to the model, which is four times as fast."""
+        tokenize, table = self._tokenizer.model.tokenize, self._as_the_model_sees
+        is_plain = pc.and_(pc.match_substring_regex(pieces, _PLAIN_WORD), self._may_cut)
+        ids, bounds = [], [0]
+        for piece, plain in zip(pieces.to_numpy(zero_copy_only=False), is_plain.to_numpy(zero_copy_only=False)):
+            if plain:
+                ids += [token.id for token in tokenize(piece.translate(table))]
+            else:
+                ids += self._tokenizer.encode(piece, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return as_lists(np.array(bounds), np.array(ids, np.int32))
+
+    def _prepared(self, text: str) -> str:
+        if self._tokenizer.normalizer is not None:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
 
 def allows_cuts(definition: dict) -> bool:
-    """Whether the tokenizer always ends a token between a letter and the white space or punctuation after it."""
+    """Whether the tokenizer always ends a token where white space begins, and between a letter and punctuation."""
     normalizers = _steps(definition.get("normalizer"), "normalizers")
     splitter, *later = _steps(definition.get("pre_tokenizer"), "pretokenizers") or [{}]
     return (
@@ -159,13 +180,21 @@ def _cut_after_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
     ends = np.flatnonzero(_WORD_END[data[2:]]) + 2
     last = data[ends - 1]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[ends] = _ASCII_LETTER[last] | (_ACCENTED_LETTER[last] & (data[ends - 2] == 0xC3))
+    after_letter = _ASCII_LETTER[last] | (_ACCENTED_LETTER[last] & (data[ends - 2] == 0xC3))
+    is_cut[ends] = after_letter | ((data[ends] <= ord(" ")) & (ord("!") <= last) & (last <= ord("~")))
     is_cut[offsets - offsets[0]] = True
     cuts = np.flatnonzero(is_cut) + offsets[0]
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data_buffer)
     return pieces, np.searchsorted(cuts, offsets)
 
 
+def _first_16_bytes(pieces: pa.Array) -> np.ndarray:
+    """Each piece as two integers. Shorter ones are filled up with a byte that UTF-8 does not use."""
+    padded = pc.binary_join_element_wise(pieces.cast(pa.binary()), b"\xff" * 16, b"")
+    fixed = pc.binary_slice(padded, 0, 16).cast(pa.binary(16))
+    return np.frombuffer(fixed.buffers()[1], np.uint64, 2 * len(pieces)).reshape(-1, 2)
+
+
 def _steps(step: dict | None, members: str) -> list[dict]:
     return [] if step is None else step.get(members, [step])
 
