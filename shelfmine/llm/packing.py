@@ -23,7 +23,7 @@ _STORED_COLUMNS = "doc_id long, part int, start long, length long, doc_tokens lo
 
 @dataclass(frozen=True)
 class PackedCorpus:
-    """Stored sequences, in a folder per length."""
+    """Stored sequences. Each file holds its part of every bucket in one stretch, from the longest down."""
 
     tables: Results
 
@@ -33,12 +33,12 @@ class PackedCorpus:
         return cls(latest_run(spark, folder))
 
     def sequences(self) -> DataFrame:
-        """``sequence_id, length, slot, doc_id, start, doc_tokens, ids``. A filter on ``length`` reads one bucket.
+        """``sequence_id, length, slot, doc_id, start, doc_tokens, ids``. A filter on ``length`` skips other buckets.
 
         ``start`` counts the document's ids before the sequence. ``slot`` numbers a bucket's sequences from 0 by
         document and start; ``sequence_id`` numbers all of them, from the longest bucket down. Neither has gaps.
         """
-        stored = self.tables.spark.read.schema(_STORED_COLUMNS).parquet(self.tables.path("sequences"))
+        stored = self.tables.read("sequences")
         return stored.join(broadcast_if_small(self.tables.read("parts")), ["length", "part"]).select(
             (F.col("first_id") + F.col("rank")).alias("sequence_id"),
             "length",
@@ -93,9 +93,9 @@ def pack_documents(
 
     with new_run(spark, folder) as tables:
         sequences = in_document_order(docs).mapInArrow(cut, _STORED_COLUMNS)
-        sequences.write.options(**Layout().writer_options()).partitionBy("length").parquet(tables.path("sequences"))
-        stored = spark.read.schema(_STORED_COLUMNS).parquet(tables.path("sequences"))
-        sizes = stored.groupBy("length", "part").agg(F.count("*").alias("size"))
+        bucketed = sequences.sortWithinPartitions(F.desc("length"), "rank")
+        bucketed.write.options(**Layout().writer_options()).parquet(tables.path("sequences"))
+        sizes = tables.read("sequences").groupBy("length", "part").agg(F.count("*").alias("size"))
         firsts = {
             "first_id": F.sum("size").over(Window.orderBy(F.desc("length"), "part")) - F.col("size"),
             "first_slot": F.sum("size").over(Window.partitionBy("length").orderBy("part")) - F.col("size"),
