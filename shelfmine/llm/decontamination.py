@@ -80,7 +80,9 @@ class _Passages:
 
     def __init__(self, texts: pa.Array, min_match: int):
         split = Words.of(texts)
-        plain = split.spelled(pc.replace_substring_regex(pc.utf8_lower(split.vocabulary), r"[^\pL\pM\pN]+", ""))
+        # The two letters that do not come back from upper case as they were.
+        folded = pc.replace_substring(pc.replace_substring(pc.utf8_lower(split.vocabulary), "ß", "ss"), "ς", "σ")
+        plain = split.spelled(pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", ""))
         self.words, self.bounds = plain.hashes(), plain.bounds
         n_seeds = np.maximum(np.diff(self.bounds) - min_match + 1, 0)
         self.seed_bounds, starts = bounds_of(n_seeds), ranges(self.bounds[:-1], n_seeds)
@@ -157,7 +159,8 @@ def _by_broadcast(texts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFra
             for block in text_blocks(batch["text"]):
                 keys, docs = batch["key"][block], _Passages(batch["text"][block], tiling.min_match)
                 hits = np.flatnonzero(sieve[docs.seeds >> (64 - SIEVE_BITS)])
-                hits = hits[index.seeds[np.searchsorted(index.seeds, docs.seeds[hits], "right") - 1] == docs.seeds[hits]]
+                nearest = index.seeds[np.searchsorted(index.seeds, docs.seeds[hits], side="right") - 1]
+                hits = hits[nearest == docs.seeds[hits]]
                 rows = np.unique(np.searchsorted(docs.seed_bounds, hits, side="right") - 1)
                 found = [{"key": keys[row].as_py()} | one for row in rows for one in index.overlaps(*docs[row])]
                 yield pa.RecordBatch.from_pylist(found, _OVERLAP)
