@@ -37,8 +37,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     ``n_removed_lines`` and ``n_removed_chars``, replacing columns with those names. What stays is not altered.
 
     A null text stays null and has no lines. An empty text or a single line, however long, is never changed, and a text
-    that loses all its chunks becomes empty. Null ids come last, and rows that share an id are ordered by a hash of their
-    text. Rows equal in both are one document and get the same result. No rows give no rows.
+    that loses all its chunks becomes empty. Null ids come last, and rows that share an id are ordered by a hash of
+    their text. Rows equal in both are one document and get the same result. No rows give no rows.
     """
     chunks = chunk_lines(docs, chunking)
     place = F.struct("key", "first_line", "n_lines")
@@ -53,7 +53,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     spans = earliest.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("spans"))
 
     joined = carry(docs, key=document_key()).join(spans, "key", "left")
-    split = joined.select("row", F.split("row.text", "\n").alias("lines"), F.coalesce("spans", F.array()).alias("spans"))
+    split = joined.select(
+        "row", F.split("row.text", "\n").alias("lines"), F.coalesce("spans", F.array()).alias("spans")
+    )
     kept = F.flatten(F.transform("spans", lambda span: F.slice("lines", span.first_line + 1, span.n_lines)))
     rebuilt = split.select("row", F.coalesce(F.array_size("lines"), F.lit(0)).alias("total"), kept.alias("kept"))
     rebuilt = rebuilt.withColumn("text", F.when(F.isnotnull("row.text"), F.array_join("kept", "\n")))
@@ -66,7 +68,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
 
 def chunk_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The chunks of every text: the document's ``key``, ``first_line`` (from 0), ``n_lines`` and the ``chunk`` itself."""
+    """The chunks of every text: the document's ``key``, ``first_line`` (from 0), ``n_lines`` and ``chunk``."""
     # Each array is a column that the next step names twice. Otherwise Spark would compute it anew for every element.
     lines = docs.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
     hashed = lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))

@@ -93,9 +93,8 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 def rendezvous_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have if one more were added."""
     text = F.coalesce("text", F.lit("")).cast("binary")
-    records = Library(spark, input_dir).table("documents").select(
-        "doc_id", (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law")
-    )
+    size, checksum = (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    records = Library(spark, input_dir).table("documents").select("doc_id", size, checksum, F.lit("key").alias("law"))
     assigned = assign_shards(stage(records), SHARDS, tie_break=["text_crc32", "size"])
     return assigned.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 

@@ -11,9 +11,8 @@ def document_key() -> Column:
 
     Rows that share an id are told apart by a hash of their text. Rows equal in both are one document.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("anonymous"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest")
-    )
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(F.isnull(doc_id).alias("anonymous"), doc_id.alias("doc_id"), F.xxhash64("text").alias("digest"))
 
 
 def carry(rows: DataFrame, **working: Column) -> DataFrame:

@@ -103,7 +103,7 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Per distinct fingerprint, its ``copies``, and the keys of its ``first`` document and its component's ``leader``."""
+    """Per fingerprint, its ``copies``, and the keys of its ``first`` document and its component's ``leader``."""
     if not 0 <= max_distance <= 8:
         raise ValueError("max_distance must lie between 0 and 8 bits.")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min("key").alias("first")))

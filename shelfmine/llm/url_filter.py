@@ -18,12 +18,13 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = 4) -> DataFrame:
-    """Add ``host``, ``path``, the deciding ``rule`` (host and path in one) and the ``verdict`` to ``page_id, url`` rows.
+    """Add ``host``, ``path``, the deciding ``rule`` and the ``verdict`` to ``page_id, url`` rows.
 
     The host is all between the first ``://`` and the next ``/``, ``?`` or ``#``, with A to Z in lower case. The path
     follows it, up to a ``?`` or ``#``. ``rules`` has the columns ``host, path, verdict`` and may be of any size. A rule
-    fits its host and all subdomains, if the URL's path starts with the rule's. The longest rule wins; on a tie, one that
-    blocks, and then that with the longer host. Without a fitting rule, ``rule`` is null and the verdict is ``default``.
+    fits its host and all subdomains, if the URL's path starts with the rule's. The longest rule wins; on a tie, one
+    that blocks, and then that with the longer host. Without a fitting rule, ``rule`` is null and the verdict is
+    ``default``.
 
     A URL that is null or lacks ``://`` has an empty host and path, and no rule. A long URL costs no more expressions
     than the rules have shapes. Every row is judged, also a repeated one, and no rows give no rows. Columns with the
@@ -70,7 +71,7 @@ def _checked(rules: DataFrame) -> DataFrame:
 
 
 def _expand(targets: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
-    """An ``expression`` for each shape of rule, a number of host labels and of path characters, that the URL can fill."""
+    """An ``expression`` for each shape of rule (host labels, path characters) that the URL can fill."""
     shaped = targets.withColumn("shape", F.explode(F.lit([list(shape) for shape in shapes]).cast("array<array<int>>")))
     labels, path_chars, parts = F.col("shape")[0], F.col("shape")[1], F.split("host", r"\.")
     expression = F.concat(F.array_join(F.slice(parts, -labels, labels), "."), F.left("head", path_chars))
@@ -89,7 +90,8 @@ def _look_up(rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: list[
     if is_small(stored):
         return rows.join(F.broadcast(stored), on, how)
     # A hot key needs its salts even if the table does not list it.
-    sized = rows.groupBy(*on).agg(F.count("*").alias("n_rows")).join(stored.withColumn("listed", F.lit(True)), on, "left")
+    sizes = rows.groupBy(*on).agg(F.count("*").alias("n_rows"))
+    sized = sizes.join(stored.withColumn("listed", F.lit(True)), on, "left")
     joined = salted_join(rows, stage(sized), on, spread_by, size="n_rows")
     return (joined if how == "left" else joined.where("listed")).drop("n_rows", "listed")
 
