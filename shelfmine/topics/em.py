@@ -5,7 +5,6 @@ and a few totals. A pass copies each row to the tiles of its block, shares the t
 the results up again. Nothing is rounded or dropped, so a fit does not depend on the grid beyond floating-point error.
 """
 
-import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -16,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmine.functions.numeric import ordered_list
 from shelfmine.sources.versions import Versions
 from shelfmine.topics.priors import Prior
 from shelfmine.topics.tiles import DOCUMENTS, SHAPE, TERMS, TOTALS, Grid, Tile
@@ -26,6 +24,7 @@ from shelfmine.workspace import scratch_folder
 TERM_SMOOTHING = 0.1
 # No sum has more parts than this. Those of larger grids are added up in several levels.
 FAN_IN = 32
+PASSES_PER_STATE = 4
 
 MODEL = [*SHAPE, "topics"]
 STATE_SCHEMA = (
@@ -38,6 +37,12 @@ SENT_SCHEMA = f"{STATE_SCHEMA}, sender int"
 # log-likelihood at the start of each pass so far.
 SIZES, MOMENTS, TRACE = range(3)
 
+# In SQL, because building it from columns in every pass takes as long as a small pass does.
+_SUM_OF_PARTS = """
+    aggregate(slice(parts.values, 2, size(parts)), parts[0].values,
+              (total, more) -> zip_with(total, more, (a, b) -> a + b))
+"""
+
 # Expected counts do not compress, and a row of them may take megabytes.
 _STATE_FILES = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": 1}
 
@@ -118,24 +123,26 @@ def restarted(state: DataFrame) -> DataFrame:
 def fit(grid: Grid, state: DataFrame, phase: Phase, progress: Versions | None = None) -> DataFrame:
     """Iterate until every model of ``state`` is done, and return the last state. Models that finish early rest.
 
-    Each state is stored before the next pass, so lost executors cost one pass at most. With ``progress``, it is stored
-    there, and the fit continues from the last one found. Otherwise a corpus of a single tile, which has nothing to add
-    up, makes all its passes in one go.
+    The state is stored every `PASSES_PER_STATE` passes, which is all that lost executors can cost. With ``progress``,
+    it is stored there after each pass, and the fit continues from the last one found. Otherwise a corpus of a single
+    tile, which has nothing to add up, makes all its passes in one go.
     """
     spark = state.sparkSession
     advance = partial(_advance, phase, progress is None)
+    passes = 1 if progress or grid.most_tiles == 1 else PASSES_PER_STATE
     versions = progress or Versions(spark, scratch_folder(spark))
-    if stored := versions.finished():
-        state = spark.read.schema(STATE_SCHEMA).parquet(stored[max(stored)])
-        if state.where("NOT done").isEmpty():
-            return state
-    for number in itertools.count(max(stored, default=0) + 1):
-        summed = add_up(visit(grid, state.where("NOT done"), advance), grid)
-        resting = state.where("done") if number > 1 else summed.limit(0)
-        state = versions.write(number, summed.unionByName(resting), **_STATE_FILES)
+    number = max(stored := versions.finished(), default=0)
+    if stored:
+        state = spark.read.schema(STATE_SCHEMA).parquet(stored[number])
+    while not (number and state.where("NOT done").isEmpty()):
+        moving = state.where("NOT done")
+        for _ in range(passes):
+            moving = add_up(visit(grid, moving, advance), grid)
+        state = moving.unionByName(state.where("done")) if number else moving
+        number += 1
+        state = versions.write(number, state, **_STATE_FILES)
         versions.discard_own(before=number)
-        if state.where("NOT done").isEmpty():
-            return state
+    return state
 
 
 def visit(grid: Grid, state: DataFrame, task: Callable[[Estimate], pa.Table]) -> DataFrame:
@@ -152,7 +159,7 @@ def visit(grid: Grid, state: DataFrame, task: Callable[[Estimate], pa.Table]) ->
             rows = inbox.filter(pc.field("topics") == topics)
             counts = (part_values(rows, side).reshape(topics, -1) for side in (DOCUMENTS, TERMS))
             totals = (part_values(rows, TOTALS, part) for part in (SIZES, MOMENTS, TRACE))
-            results.append(task(Estimate(rows.select(MODEL)[:1], tile, *counts, *totals)))
+            results.append(task(Estimate(rows.select(MODEL)[:1], tile, *counts, *totals, rows["done"][0].as_py())))
         return pa.concat_tables(results)
 
     return grid.tiles.groupBy("corpus", "place").cogroup(grid.at_tiles(state)).applyInArrow(run, SENT_SCHEMA)
@@ -161,13 +168,11 @@ def visit(grid: Grid, state: DataFrame, task: Callable[[Estimate], pa.Table]) ->
 def add_up(sent: DataFrame, grid: Grid) -> DataFrame:
     """Sum the ``values`` of all senders element by element, in a fixed order so that the sums repeat exactly."""
     key = [*MODEL, "done", "side", "block", "part"]
-    rest = F.slice("values", 2, FAN_IN)
-    total = F.aggregate(rest, F.col("values")[0], lambda so_far, more: F.zip_with(so_far, more, lambda a, b: a + b))
     senders = grid.most_tiles
     while senders > 1:
-        groups = sent.groupBy(*key, F.floor(F.col("sender") / FAN_IN).alias("group"))
-        gathered = groups.agg(ordered_list("values", by="sender").alias("values"))
-        sent = gathered.select(*key, total.alias("values"), F.col("group").alias("sender"))
+        groups = sent.groupBy(*key, F.expr(f"sender DIV {FAN_IN} AS team"))
+        gathered = groups.agg(F.expr("sort_array(collect_list(struct(sender, values))) AS parts"))
+        sent = gathered.selectExpr(*key, f"{_SUM_OF_PARTS} AS values", "team AS sender")
         senders /= FAN_IN
     return sent.drop("sender")
 
@@ -183,10 +188,13 @@ def _advance(phase: Phase, may_finish: bool, estimate: Estimate) -> pa.Table:
 
 def _step(phase: Phase, old: Estimate) -> Estimate:
     """A tile's contribution to the next state. Of the tiles that know the same total, only the first adds it."""
+    first_row, first_column = old.tile.row == 0, old.tile.column == 0
+    if old.done:
+        totals = {name: getattr(old, name) * (first_row and first_column) for name in ("sizes", "moments", "trace")}
+        return replace(old, documents=old.documents * first_column, terms=old.terms * first_row, **totals)
     theta, moments = phase.prior.mixtures(old.documents, old.moments, learn=True)
     tile = old.tile.levelled() if phase.levelled else old.tile
     documents, terms, log_likelihood = tile.expect(theta, term_probabilities(old.terms, old.sizes))
-    first_row, first_column = old.tile.row == 0, old.tile.column == 0
     return replace(
         old,
         documents=documents,

@@ -144,19 +144,17 @@ def _block_of(name: str, blocks: Column) -> Column:
 
 
 def _to_tiles(rows: DataFrame) -> DataFrame:
-    side, block, columns = F.col("side"), F.col("block"), F.col("columns")
-    last = F.col("rows") * columns - 1
-    tiles = (
-        F.when(side == DOCUMENTS, F.sequence(block * columns, (block + 1) * columns - 1))
-        .when(side == TERMS, F.sequence(block, last, columns))
-        .otherwise(F.sequence(F.lit(0), last))
-    )
-    return rows.withColumn("tile", F.explode(tiles))
+    tiles = f"""CASE side
+        WHEN '{DOCUMENTS}' THEN sequence(block * columns, (block + 1) * columns - 1)
+        WHEN '{TERMS}' THEN sequence(block, rows * columns - 1, columns)
+        ELSE sequence(0, rows * columns - 1)
+    END"""
+    return rows.selectExpr("*", f"explode({tiles}) AS tile")
 
 
 def _by_tile(rows: DataFrame, partitions: int) -> GroupedData:
     """Deal tiles out to partitions in turn, since hashing would leave some empty and others doubled."""
-    place = F.pmod(F.hash("corpus"), F.lit(2**30)) + F.col("tile")
+    place = F.expr(f"pmod(hash(corpus), {2**30}) + tile")
     # Naming ``corpus`` anew keeps the two sides of a cogroup apart when both stem from the same table.
     placed = rows.withColumns({"corpus": F.col("corpus"), "place": place})
     return placed.repartitionById(partitions, "place").groupBy("corpus", "place")

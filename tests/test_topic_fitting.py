@@ -127,6 +127,7 @@ def assert_same_model(one, other, matrices=("beta", "gamma", "trace")):
 
 def test_no_occurrence_is_lost_in_any_iteration(spark, monkeypatch, short_start):
     monkeypatch.setattr(tiles, "CELLS_PER_TILE", 1000)
+    monkeypatch.setattr(em, "PASSES_PER_STATE", 1)
     totals, write = [], Versions.write
 
     def recorded(*arguments, **options):
