@@ -10,7 +10,7 @@ from shelfmine.workspace import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of the links ``a, b`` but the roots. A root is the smallest node of its component.
 
-    The number of rounds grows with the logarithm of the longest path, and the links never grow in number. Each round
+    The number of passes grows with the logarithm of the longest path, and the links never grow in number. Each pass
     is checkpointed, and no task gathers the neighbours of a node: they are aggregated, and joined with salt.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))

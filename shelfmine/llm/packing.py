@@ -53,12 +53,18 @@ class PackedCorpus:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, max_length: int = 4096, folder: str | None = None
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    max_length: int = 4096,
+    folder: str | None = None,
+    special_as_text: bool = False,
 ) -> PackedCorpus:
     """Encode every whole text with the ``tokenizer`` file, append ``end_id``, and store the ids as sequences.
 
     Each id lies in exactly one sequence. The result is a new version below ``folder``, by default in the shared
     folder, and does not depend on how ``docs`` is ordered or partitioned. The ids themselves are never shuffled.
+    See `TextEncoder` for ``special_as_text``.
 
     A null or empty text gives one sequence, the end id; a long one gives as many of ``max_length`` as it fills. Every
     row is packed, also a repeated one: null ids come last, and rows that share an id follow a hash of their text.
@@ -67,7 +73,7 @@ def pack_documents(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}.")
     spark = docs.sparkSession
-    encoder = TextEncoder(spark, tokenizer, end_id)
+    encoder = TextEncoder(spark, tokenizer, end_id, special_as_text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = np.zeros(max_length.bit_length(), np.int64)

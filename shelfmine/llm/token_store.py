@@ -102,18 +102,19 @@ def write_token_store(
     folder: str | None = None,
     metadata: Sequence[str] = (),
     layout: Layout = Layout(),
+    special_as_text: bool = False,
 ) -> TokenStore:
     """Encode every whole text with the ``tokenizer`` file, append ``end_id``, and store the ids in ``doc_id`` order.
 
     The store is a new version below ``folder``, by default in the shared folder. The columns named in ``metadata``
-    are kept in a struct of that name; other columns are ignored.
+    are kept in a struct of that name; other columns are ignored. See `TextEncoder` for ``special_as_text``.
 
     A null or empty text is stored as the end id alone, and a long one whole. Every row is stored, also a repeated
     one: null ids come last, and rows that share an id follow a hash of their text. No rows make an empty store.
     """
     spark = docs.sparkSession
     options = layout.writer_options()
-    encoder = TextEncoder(spark, tokenizer, end_id)
+    encoder = TextEncoder(spark, tokenizer, end_id, special_as_text)
     ordered = in_document_order(docs, [F.struct(*metadata).alias("metadata")] if metadata else [])
     schema = StructType([*ordered.drop("text").schema, *StructType.fromDDL(_ENCODED_COLUMNS)])
 

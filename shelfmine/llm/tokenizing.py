@@ -7,6 +7,7 @@ the whole text. A tokenizer whose rules are not known to allow such cuts gets it
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -58,19 +59,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """A tokenizer for use inside tasks. The file is read once, where the job starts, and broadcast.
 
-    The spelling of a special token is ordinary text, so that no document can smuggle one in.
+    With ``special_as_text``, the spelling of a special token is ordinary text, so that no document can smuggle one in.
     """
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int):
+    def __init__(self, spark: SparkSession, path: str, end_id: int, special_as_text: bool = False):
         self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
         self._end_id = end_id
+        self._special_as_text = special_as_text
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Blocks of rows, each with the ids and bounds of its ``text``. Every text, even null, gets the end id."""
         # A worker keeps a broadcast's value from task to task, and with it the pieces that it has encoded.
         worker = self._shared.value
         if "pieces" not in worker:
-            worker["pieces"] = PieceEncoder(worker["definition"])
+            worker["pieces"] = PieceEncoder(worker["definition"], self._special_as_text)
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 ids, bounds = worker["pieces"].encode(batch["text"][block])
@@ -80,9 +82,9 @@ class TextEncoder:
 class PieceEncoder:
     """Encodes texts piece by piece. The ids of short pieces are remembered in ``2 ** memory_bits`` slots, by hash."""
 
-    def __init__(self, definition: str, memory_bits: int = MEMORY_BITS):
+    def __init__(self, definition: str, special_as_text: bool = False, memory_bits: int = MEMORY_BITS):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = allows_cuts(json.loads(definition))
@@ -96,7 +98,11 @@ class PieceEncoder:
         """The ids of all ``texts``, and the bounds of each text among them."""
         texts = texts.fill_null("").cast(pa.large_string())
         if self._may_cut:
-            pieces, bounds = _cut_after_words(texts)
+            # A cut could fall inside a special token, so the rare texts that spell one stay whole.
+            whole = np.zeros(len(texts), bool)
+            for token in self._tokenizer.get_added_tokens_decoder().values():
+                whole |= pc.match_substring_regex(texts, re.escape(token.content)).to_numpy(zero_copy_only=False)
+            pieces, bounds = _cut_after_words(texts, whole)
             coded = pc.dictionary_encode(pieces)
             ids = self._look_up(coded.dictionary).take(coded.indices)
         else:
@@ -172,7 +178,7 @@ def ids_checksum(ids: Column | str) -> Column:
     return checksum(ids)
 
 
-def _cut_after_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
+def _cut_after_words(texts: pa.LargeStringArray, whole: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The pieces of the texts as a view of the same bytes, and the bounds of each text among them."""
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -182,6 +188,8 @@ def _cut_after_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     after_letter = _ASCII_LETTER[last] | (_ACCENTED_LETTER[last] & (data[ends - 2] == 0xC3))
     is_cut[ends] = after_letter | ((data[ends] <= ord(" ")) & (ord("!") <= last) & (last <= ord("~")))
+    for text in np.flatnonzero(whole):
+        is_cut[offsets[text] - offsets[0] : offsets[text + 1] - offsets[0]] = False
     is_cut[offsets - offsets[0]] = True
     cuts = np.flatnonzero(is_cut) + offsets[0]
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data_buffer)

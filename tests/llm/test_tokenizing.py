@@ -33,9 +33,9 @@ def definition(name):
 
 
 @cache
-def plain_tokenizer(text_of_file):
+def plain_tokenizer(text_of_file, special_as_text=False):
     tokenizer = Tokenizer.from_str(text_of_file)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return tokenizer
 
 
@@ -60,6 +60,14 @@ def test_pieces_give_the_ids_of_the_whole_text(name, texts):
     assert [[*part, END_ID] for part in np.split(ids, bounds[1:-1])] == [plain_ids(name, text) for text in texts[1:]]
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_special_tokens_in_a_text(special_as_text):
+    text, tokenizer = "the end.<|endoftext|> Next one", plain_tokenizer(definition(STORE_TOKENIZER), special_as_text)
+    ids, _ = PieceEncoder(definition(STORE_TOKENIZER), special_as_text).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text).ids
+    assert (tokenizer.token_to_id("<|endoftext|>") in ids) != special_as_text
+
+
 def test_unknown_rules_get_whole_texts():
     rules = json.loads(definition(STORE_TOKENIZER))
     assert allows_cuts(rules) and allows_cuts(json.loads(definition(PACKING_TOKENIZER)))
