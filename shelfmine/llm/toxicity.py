@@ -28,7 +28,10 @@ MIN_EVIDENCE = 2
 MIN_ODDS_RATIO = 8.0
 # The log-likelihood ratio that chance exceeds once in a thousand times.
 MIN_SIGNIFICANCE = 10.83
+# Penalties on the weights and on their squares. The first drops terms that add nothing; the second makes terms that
+# occur together share their weight.
 SPARSITY = 0.1
+RIDGE = 0.05
 FIT_STEPS = 2000
 
 
@@ -75,17 +78,21 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learn a model from the documents that ``labels`` (``doc_id, toxic``) marks with 0 or 1.
 
-    At most ``max_examples`` labelled ids are used, chosen by a hash, and the lexicon gets at most ``max_terms`` words and
-    word beginnings. These two bound what is broadcast and what the weights are fitted on, a sparse table of matches.
-    ``exceptions`` are phrases known to be harmless; more are learnt.
+    At most ``max_examples`` labelled ids are used, chosen by a hash, and the lexicon gets at most ``max_terms`` words
+    and word beginnings. These two bound what is broadcast and what the weights are fitted on, a sparse table of
+    matches. ``exceptions`` are phrases known to be harmless; more are learnt.
 
-    Labels with a null id or mark, and null texts, are ignored. Copies of a text count once. An id or text that is marked
-    both ways is toxic. Without examples of both kinds, the lexicon is empty and every text gets their smoothed share.
+    Labels with a null id or mark, and null texts, are ignored. Copies of a text count once. An id or text that is
+    marked both ways is toxic. Without examples of both kinds, the lexicon is empty and every text gets their smoothed
+    share.
     """
     marks = labels.where(F.isnotnull("doc_id") & F.col("toxic").isin(0, 1)).groupBy("doc_id")
     sample = marks.agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = docs.select("doc_id", "text").where(F.isnotnull("text")).join(F.broadcast(sample), "doc_id")
     examples = stage(labelled.groupBy(F.xxhash64("text").alias("example"), "text").agg(F.max("toxic").alias("toxic")))
+    # Rows that share an id could still make too many.
+    last = examples.select("example").orderBy("example").limit(max_examples).agg(F.max("example")).first()[0]
+    examples = examples.where(F.col("example") <= last)
     n_toxic, n_clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     if not n_toxic or not n_clean:
         return ToxicityModel(Lexicon({}, exceptions), math.log((n_toxic + 0.5) / (n_clean + 1)))
@@ -125,7 +132,10 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
     significance = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
     telling = (toxic >= MIN_EVIDENCE) & (toxic * n_clean >= MIN_ODDS_RATIO * clean * n_toxic)
     best = counts.where(telling & (significance >= MIN_SIGNIFICANCE)).orderBy(significance.desc(), "term")
-    return [row.term for row in best.select("term").take(max_terms)]
+    found = best.select("term", "toxic").take(max_terms)
+    # A beginning is worth having only if it is in more toxic documents than every narrower term that it covers.
+    covered = {(f"{term[:n]}*", toxic) for term, toxic in found for n in STEM_LENGTHS if f"{term[:n]}*" != term}
+    return [term for term, toxic in found if (term, toxic) not in covered]
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
@@ -174,22 +184,24 @@ def _match_rates(examples: DataFrame, lexicon: Lexicon) -> pa.Table:
 
 
 def _fit_weights(matches: pa.Table, n_terms: int, n_toxic: int, n_clean: int) -> tuple[np.ndarray, float]:
-    """Logistic regression with weights that cannot be negative and are taxed, by accelerated projected gradients."""
+    """Logistic regression with penalized weights that cannot be negative, by accelerated projected gradients."""
     _, firsts, row = np.unique(matches["example"].to_numpy(), return_index=True, return_inverse=True)
     term, rate, toxic = (matches[name].to_numpy() for name in ("term", "rate", "toxic"))
-    # The examples without any match share one last row, with half an example of each kind added to keep the bias finite.
+    # The examples without any match share one last row, with half an example of each kind added to keep the bias
+    # finite.
     size = np.append(np.ones(len(firsts)), n_toxic + n_clean - len(firsts) + 1)
     positives = np.append(toxic[firsts], n_toxic - int(toxic[firsts].sum()) + 0.5)
     # The bias is a last term that every row has once.
     rows = np.arange(len(size))
-    row, term, rate = np.append(row, rows), np.append(term, np.full_like(rows, n_terms)), np.append(rate, np.ones(len(rows)))
-    tax, floor = np.append(np.full(n_terms, SPARSITY), 0), np.append(np.zeros(n_terms), -np.inf)
-    curvature = np.bincount(term, rate * (size * np.bincount(row, rate))[row]) / 4 + 1e-9
+    row, term = np.append(row, rows), np.append(term, np.full_like(rows, n_terms))
+    rate = np.append(rate, np.ones(len(rows)))
+    penalized, floor = np.append(np.ones(n_terms), 0), np.append(np.zeros(n_terms), -np.inf)
+    curvature = np.bincount(term, rate * (size * np.bincount(row, rate))[row]) / 4 + RIDGE
 
     weights = ahead = np.zeros(n_terms + 1)
     for step in range(FIT_STEPS):
         expected = size * (1 + np.tanh(np.bincount(row, rate * ahead[term]) / 2)) / 2
-        gradient = np.bincount(term, rate * (expected - positives)[row]) + tax
+        gradient = np.bincount(term, rate * (expected - positives)[row]) + penalized * (SPARSITY + RIDGE * ahead)
         weights, previous = np.maximum(ahead - gradient / curvature, floor), weights
         ahead = weights + step / (step + 3) * (weights - previous)
     return weights[:-1], float(weights[-1])
