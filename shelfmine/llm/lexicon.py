@@ -4,7 +4,7 @@ import re
 import unicodedata
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, compress, count
 
 import ahocorasick
 
@@ -13,22 +13,27 @@ import ahocorasick
 CAPITAL_HOMOGLYPHS = str.maketrans("АВЕКМНОРСТУХЅІЈΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEKMHOPCTYXSIJABEZHIKMNOPTYX")
 SMALL_HOMOGLYPHS = str.maketrans("авекмнорстухѕіјԁɡıαβεζηικμνορτυχ", "abekmhopctyxsijdgiabezhikmnoptyx")
 # Digits and signs that are written for letters. "1" may mean "i" or "l", so these two letters become one.
-SUBSTITUTIONS = str.maketrans("01345789@$!|l", "oieastbgasiii")
+SUBSTITUTIONS = bytes.maketrans(b"01345789@$!|l", b"oieastbgasiii")
 
-_WORD = re.compile(r"(?:[@$]?[^\W_])(?:[@$!|]{0,2}[^\W_])*+")
-_INVISIBLE = dict.fromkeys(map(ord, "­​‌‍⁠﻿"))
+_WORD = re.compile(r"[@$]?[^\W_]++(?:[@$!|]{1,2}[^\W_]++)*+")
+_INVISIBLE = dict.fromkeys(map(ord, "\u00ad\u200b\u200c\u200d\u2060\ufeff"))
+_MAY_BE_DISGUISED = re.compile(r"[^\x00-\xac\xae-\xff]")
 
 
 def fold(text: str | None) -> list[str]:
     """The words of a text with their disguises undone, so that ``$TUP1D`` and ``stupid`` are the same.
 
-    Compatibility forms, case, homoglyphs and invisible characters are folded. Digits count as letters unless the word is
-    a number, and signs do if a letter or digit follows. Accents stay, because they tell words apart.
+    Compatibility forms, case, homoglyphs and invisible characters are folded. Digits count as letters unless the word
+    is a number, and signs do if a letter or digit follows. Accents stay, because they tell words apart.
     """
     plain = unicodedata.normalize("NFKC", text or "")
-    if not plain.isascii() and (max(plain) > "ÿ" or "­" in plain):
+    if _MAY_BE_DISGUISED.search(plain):
         plain = plain.translate(CAPITAL_HOMOGLYPHS | _INVISIBLE).casefold().translate(SMALL_HOMOGLYPHS)
-    return [word if word.isdigit() else word.translate(SUBSTITUTIONS) for word in _WORD.findall(plain.casefold())]
+    words = _WORD.findall(plain.casefold())
+    folded = " ".join(words).encode().translate(SUBSTITUTIONS).decode().split()
+    for place in compress(count(), map(str.isdigit, words)):
+        folded[place] = words[place]
+    return folded
 
 
 @dataclass(frozen=True)
