@@ -8,7 +8,7 @@ Nearly every token starts a new trigram, so n-grams travel packed, a row per blo
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -35,6 +35,7 @@ _SMALL_ROW_GROUPS = {
 # With this, the shuffle files of one n-gram length are gone before those of the next are written.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_LARGE_COUNT = 255
 _BLOCK_COLUMNS = "doc_id array<long>, train array<boolean>, labels binary, hashes binary, tokens long"
 _SCORE_COLUMNS = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -63,11 +64,9 @@ def score_documents(docs: DataFrame, train: Column, order: int = 3, smoothing: S
     tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
     key_ranges = max(math.ceil(tokens / TOKENS_PER_RANGE), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    # Words and pairs together are about as many as the n-grams of any one greater length.
-    passes = [*([n] for n in range(order, 2, -1)), [1, 2][:order]]
     with preferring(spark, _PROMPT_CLEANUP):
-        counted = [stage(_training_counts(blocks, lengths, key_ranges), _SMALL_ROW_GROUPS) for lengths in passes]
-    per_range = counted[-1].where("n = 1").select("key_range", "range_tokens", "range_types").distinct()
+        counted = [stage(_training_counts(blocks, n, key_ranges), _SMALL_ROW_GROUPS) for n in range(order, 0, -1)]
+    per_range = counted[-1].select("key_range", "range_tokens", "range_types").distinct()
     train_tokens, types = (total or 0 for total in per_range.agg(F.sum("range_tokens"), F.sum("range_types")).first())
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
@@ -75,10 +74,10 @@ def score_documents(docs: DataFrame, train: Column, order: int = 3, smoothing: S
         for n, level in enumerate(levels, start=1):
             replies = totals.filter(pc.field("n") == n).sort_by("key_range")
             counts.append(np.empty(len(level.keys), np.int64))
-            counts[-1][stable_order(_range_of(level.keys, key_ranges))] = from_blobs(replies["counts"], np.int64)
+            counts[-1][stable_order(_range_of(level.keys, key_ranges))] = _unpack_counts(replies)
         return _score_block(block, levels, counts, train_tokens, types, smoothing)
 
-    totals = reduce(DataFrame.union, counted).select("block", "n", "key_range", "counts")
+    totals = reduce(DataFrame.union, counted).select("block", "n", "key_range", "counts", "large_counts")
     scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _SCORE_COLUMNS)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
@@ -103,51 +102,66 @@ def _range_of(keys: np.ndarray, key_ranges: int) -> np.ndarray:
     return ((keys >> 32) * key_ranges >> 32).view(np.int64)
 
 
-def _training_counts(blocks: DataFrame, lengths: Sequence[int], key_ranges: int) -> DataFrame:
-    """Per block, length ``n`` and range of keys, the ``counts`` of the block's n-grams in all training texts.
+def _pack_counts(bounds: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
+    """Ragged counts as a byte each, and the few that need more in a second column."""
+    large = counts >= _LARGE_COUNT
+    return {
+        "counts": as_blobs(bounds, np.minimum(counts, _LARGE_COUNT).astype(np.uint8)),
+        "large_counts": as_blobs(bounds_of(large)[bounds], counts[large]),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = from_blobs(rows["counts"], np.uint8).astype(np.int64)
+    counts[counts == _LARGE_COUNT] = from_blobs(rows["large_counts"], np.int64)
+    return counts
+
+
+def _training_counts(blocks: DataFrame, n: int, key_ranges: int) -> DataFrame:
+    """Per block and range of keys, the counts of the block's n-grams of length ``n`` in all training texts.
 
     Keys are hashes and a block names each only once, so the ranges are even, however frequent some n-grams are.
     """
 
     def count_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            levels = _ngrams_of(block, max(lengths))
+            levels = _ngrams_of(block, n)
+            keys, ending_at = levels[-1].keys, levels[-1].ending_at
             train = block["train"][0].values.to_numpy(zero_copy_only=False)
-            learnt = np.repeat(train, np.diff(_text_bounds(levels[0].ending_at)))
-            for n in lengths:
-                keys, ending_at = levels[n - 1].keys, levels[n - 1].ending_at
-                counts = np.bincount(ending_at[learnt & (ending_at >= 0)], minlength=len(keys)).astype(np.int32)
-                order = stable_order(_range_of(keys, key_ranges))
-                key_range = _range_of(keys := keys[order], key_ranges)
-                bounds = np.append(np.flatnonzero(np.diff(key_range, prepend=-1)), len(keys))
-                yield pa.record_batch(
-                    {
-                        "block": pa.repeat(block["block"][0], len(bounds) - 1),
-                        "n": pa.repeat(n, len(bounds) - 1),
-                        "key_range": key_range[bounds[:-1]],
-                        "keys": as_blobs(bounds, keys),
-                        "counts": as_blobs(bounds, counts[order]),
-                    }
-                )
+            learnt = np.repeat(train, np.diff(_text_bounds(levels[0].ending_at))) & (ending_at >= 0)
+            counts = np.bincount(ending_at[learnt], minlength=len(keys))
+            key_range = _range_of(keys, key_ranges)
+            order = stable_order(key_range)
+            bounds = np.append(np.flatnonzero(np.diff(key_range[order], prepend=-1)), len(keys))
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(block["block"][0], len(bounds) - 1),
+                    "key_range": key_range[order[bounds[:-1]]],
+                    "keys": as_blobs(bounds, keys[order]),
+                    **_pack_counts(bounds, counts[order]),
+                }
+            )
 
     def add_up(rows: pa.Table) -> pa.Table:
         # The keys of a range agree in their leading bits, which would be no help in sorting them.
         _, numbers = number_distinct(from_blobs(rows["keys"], np.uint64).byteswap())
-        totals = np.bincount(numbers, from_blobs(rows["counts"], np.int32)).astype(np.int64)
-        bounds = bounds_of(pc.binary_length(rows["keys"]).to_numpy() // 8)
+        totals = np.bincount(numbers, _unpack_counts(rows)).astype(np.int64)
         return pa.table(
             {
-                **{name: rows[name] for name in ("block", "n", "key_range")},
-                "counts": as_blobs(bounds, totals[numbers]),
+                "block": rows["block"],
+                "key_range": rows["key_range"],
+                **_pack_counts(bounds_of(pc.binary_length(rows["keys"]).to_numpy() // 8), totals[numbers]),
                 "range_tokens": np.full(len(rows), totals.sum()),
                 "range_types": np.full(len(rows), np.count_nonzero(totals)),
             }
         )
 
-    address = "block long, n long, key_range long"
-    local = blocks.drop("doc_id").mapInArrow(count_within_blocks, f"{address}, keys binary, counts binary")
-    ranges = local.groupBy("n", "key_range")
-    return ranges.applyInArrow(add_up, f"{address}, counts binary, range_tokens long, range_types long")
+    address, counts = "block long, key_range long", "counts binary, large_counts binary"
+    local = blocks.drop("doc_id").mapInArrow(count_within_blocks, f"{address}, keys binary, {counts}")
+    summed = local.groupBy("key_range").applyInArrow(
+        add_up, f"{address}, {counts}, range_tokens long, range_types long"
+    )
+    return summed.withColumn("n", F.lit(n))
 
 
 def _score_block(
