@@ -1,12 +1,14 @@
 """Fitting topic models to ``document, term, n`` counts with one row per document and term.
 
-A fit runs until a pass changes the log-likelihood by less than a share ``tolerance`` of it, for at most ``iterations``
-passes. `TopicModel.trace` shows how it got there. The same counts and seed give the same fit, whatever their order or
-partitioning. Counts are read more than once, so pass a stored or materialized table.
+From its `first_topics`, a fit runs on all counts at their full weight until a pass changes the log-likelihood by less
+than a share ``tolerance`` of it, for at most ``iterations`` passes. `TopicModel.trace` shows how it got there. The same
+counts and seed give the same fit, whatever their order or partitioning. Counts are read more than once, so pass a
+stored or materialized table.
 """
 
 import hashlib
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from shelfmine.topics.priors import Dirichlet, LogisticNormal
 from shelfmine.workspace import materialize
 
 TOLERANCE = 5e-5
-# A safeguard only. Fits usually converge after 30 to 80 passes.
+# A safeguard only. Fits usually converge after 20 to 60 passes.
 LDA_ITERATIONS = 500
 CORRELATED_ITERATIONS = 25
 
@@ -88,9 +90,13 @@ def fit_lda_per_group(
     ones of some topic.
     """
     size, phase = F.least("documents", F.lit(max_topics)).cast("int"), Phase(Dirichlet(), iterations, tolerance)
-    with tiles.tiled(counts, group, min_documents=2) as grid:
+
+    def vectors_of(grid: tiles.Grid) -> DataFrame:
         state = em.fit(grid, first_topics(grid, F.array(size), seed), phase)
-        return _model(model_vectors(grid, state, phase.prior, top_terms), "corpus")
+        return model_vectors(grid, state, phase.prior, top_terms)
+
+    with tiles.tiled(counts, group, min_documents=2) as grid:
+        return _model(reduce(DataFrame.union, map(vectors_of, grid.small_and_large())), "corpus")
 
 
 def first_topics(

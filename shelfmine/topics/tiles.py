@@ -27,7 +27,8 @@ DOCUMENTS, TERMS, TOTALS = "documents", "terms", "totals"
 SHAPE = ["corpus", "rows", "columns"]
 
 _TILE_SCHEMA = (
-    "corpus long, place int, documents array<int>, terms array<int>, counts array<long>, levels array<double>"
+    "corpus long, rows int, columns int, place int, "
+    "documents array<int>, terms array<int>, counts array<long>, levels array<double>"
 )
 
 
@@ -81,6 +82,16 @@ class Grid:
         """Copy rows with the `SHAPE`, ``side`` and ``block`` to each ``tile`` of that block. `TOTALS` go to all."""
         return _by_tile(_to_tiles(rows), self.partitions)
 
+    def small_and_large(self) -> list["Grid"]:
+        """The corpora of a single tile and, if there are any, the others, so that the first need not wait."""
+        if self.most_tiles == 1:
+            return [self]
+        small = F.col("rows") * F.col("columns") == 1
+        return [
+            replace(self, blocks=self.blocks.where(small), tiles=self.tiles.where(small), most_tiles=1),
+            replace(self, blocks=self.blocks.where(~small), tiles=self.tiles.where(~small)),
+        ]
+
 
 @contextmanager
 def tiled(counts: DataFrame, group: str | None = None, min_documents: int = 1) -> Iterator[Grid]:
@@ -115,7 +126,7 @@ def tiled(counts: DataFrame, group: str | None = None, min_documents: int = 1) -
 
     tile = _block_of("document", F.col("rows")) * F.col("columns") + _block_of("term", F.col("columns"))
     cells = with_shape(counts, ["document", "term"]).select("corpus", tile.alias("tile"), "document", "term", "n")
-    names = _to_tiles(blocks).select("corpus", "tile", "side", "names", "levels")
+    names = _to_tiles(blocks).select(*SHAPE, "tile", "side", "names", "levels")
     packed = _by_tile(cells, partitions).cogroup(_by_tile(names, partitions)).applyInArrow(_pack, _TILE_SCHEMA)
     tiles = materialize(packed).repartitionById(partitions, "place").persist()
     try:
@@ -160,7 +171,7 @@ def _by_tile(rows: DataFrame, partitions: int) -> GroupedData:
     return placed.repartitionById(partitions, "place").groupBy("corpus", "place")
 
 
-def _pack(key: tuple[pa.Scalar, pa.Scalar], cells: pa.Table, blocks: pa.Table) -> pa.Table:
+def _pack(cells: pa.Table, blocks: pa.Table) -> pa.Table:
     def listed(side: str, column: str) -> pa.Array:
         return pc.list_flatten(blocks.filter(pc.field("side") == side)[column]).combine_chunks()
 
@@ -170,4 +181,4 @@ def _pack(key: tuple[pa.Scalar, pa.Scalar], cells: pa.Table, blocks: pa.Table) -
     arrays = {"documents": documents, "terms": terms, "counts": cells["n"].cast(pa.int64()).to_numpy()}
     arrays = {name: values[order] for name, values in arrays.items()} | {"levels": listed(DOCUMENTS, "levels")}
     lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
-    return pa.table({"corpus": [key[0]], "place": [key[1]], **lists})
+    return pa.table({name: blocks[name][:1] for name in [*SHAPE, "place"]} | lists)
