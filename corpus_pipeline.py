@@ -16,7 +16,7 @@ from shelfmine.llm.line_dedup import remove_repeated_chunks
 from shelfmine.llm.packing import pack_documents
 from shelfmine.llm.quality import drop_low_quality
 from shelfmine.llm.queries import END_ID, PACKING_TOKENIZER
-from shelfmine.llm.rows import carry, restore
+from shelfmine.llm.rows import restore
 from shelfmine.llm.simhash import drop_near_duplicates
 from shelfmine.llm.tokenizing import tokenizer_file
 from shelfmine.session import build_session
@@ -39,7 +39,9 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     ``n_chars``, if there is such a column, follows a changed text. Null, empty and one-line texts pass as they are. The
     smallest id keeps a run, null ids last, and rows equal in id and text are treated alike. No rows give no rows.
     """
-    cleaned = remove_repeated_chunks(carry(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    # The other columns are put away so that the operator's counts replace none of them.
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", others))
     changed = F.col("n_removed_lines") > 0
     left = cleaned.where(~changed | F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
