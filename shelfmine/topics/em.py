@@ -33,9 +33,10 @@ STATE_SCHEMA = (
 )
 SENT_SCHEMA = f"{STATE_SCHEMA}, sender int"
 
-# The parts of the totals: the size of each topic and then of the vocabulary, the prior's moments, and the
-# log-likelihood at the start of each pass so far.
-SIZES, MOMENTS, TRACE = range(3)
+# The parts of the totals: the size of each topic and then of the vocabulary; the prior's moments; the log-likelihood
+# and the summed counts of the start and of each iteration so far; and whether those already cover the present counts.
+TOTAL_PARTS = ("sizes", "moments", "trace", "assigned", "measured")
+SIZES, MOMENTS, TRACE, ASSIGNED, MEASURED = range(5)
 
 # In SQL, because building it from columns in every pass takes as long as a small pass does.
 _SUM_OF_PARTS = """
@@ -64,11 +65,14 @@ class Phase:
         if self.iterations < 1:
             raise ValueError("A fit needs at least one iteration.")
 
-    def is_last(self, trace: np.ndarray) -> bool:
-        """Whether the pass after those in ``trace`` is the last. Changes that still grow mean topics drawing apart."""
-        changes = np.abs(np.diff(trace[-3:]))
-        settled = len(changes) == 2 and changes[1] <= changes[0] <= self.tolerance * abs(trace[-1])
-        return len(trace) + 1 >= (min(self.min_iterations, self.iterations) if settled else self.iterations)
+    def ends(self, trace: np.ndarray) -> bool:
+        """Whether the last iteration in ``trace`` is the last one of all."""
+        return len(trace) > self.iterations or _change(trace) < self.tolerance
+
+    def may_end(self, trace: np.ndarray) -> bool:
+        """Whether the iteration after those in ``trace`` may be the last. Growing changes mean topics drawing apart."""
+        settling = _change(trace) < self.tolerance and _change(trace) <= _change(trace[:-1])
+        return len(trace) >= (min(self.min_iterations, self.iterations) if settling else self.iterations)
 
 
 @dataclass(frozen=True)
@@ -82,6 +86,8 @@ class Estimate:
     sizes: np.ndarray
     moments: np.ndarray
     trace: np.ndarray
+    assigned: np.ndarray
+    measured: np.ndarray
     done: bool = False
 
     def rows(self, side: str, parts: np.ndarray | list[np.ndarray]) -> pa.Table:
@@ -120,12 +126,18 @@ def restarted(state: DataFrame) -> DataFrame:
     return state.where((F.col("side") != TOTALS) | (F.col("part") == SIZES)).withColumn("done", F.lit(False))
 
 
-def fit(grid: Grid, state: DataFrame, phase: Phase, progress: Versions | None = None) -> DataFrame:
+def fit(
+    grid: Grid,
+    state: DataFrame,
+    phase: Phase,
+    progress: Versions | None = None,
+    on_state: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
     """Iterate until every model of ``state`` is done, and return the last state. Models that finish early rest.
 
     The state is stored every `PASSES_PER_STATE` passes, which is all that lost executors can cost. With ``progress``,
     it is stored there after each pass, and the fit continues from the last one found. Otherwise a corpus of a single
-    tile, which has nothing to add up, makes all its passes in one go.
+    tile, which has nothing to add up, makes all its passes in one go. ``on_state`` sees every stored state.
     """
     spark = state.sparkSession
     advance = partial(_advance, phase, progress is None)
@@ -142,6 +154,8 @@ def fit(grid: Grid, state: DataFrame, phase: Phase, progress: Versions | None =
         number += 1
         state = versions.write(number, state, **_STATE_FILES)
         versions.discard_own(before=number)
+        if on_state:
+            on_state(state)
     return state
 
 
@@ -158,7 +172,7 @@ def visit(grid: Grid, state: DataFrame, task: Callable[[Estimate], pa.Table]) ->
         for topics in inbox["topics"].unique().to_pylist():
             rows = inbox.filter(pc.field("topics") == topics)
             counts = (part_values(rows, side).reshape(topics, -1) for side in (DOCUMENTS, TERMS))
-            totals = (part_values(rows, TOTALS, part) for part in (SIZES, MOMENTS, TRACE))
+            totals = (part_values(rows, TOTALS, part) for part in range(len(TOTAL_PARTS)))
             results.append(task(Estimate(rows.select(MODEL)[:1], tile, *counts, *totals, rows["done"][0].as_py())))
         return pa.concat_tables(results)
 
@@ -182,30 +196,42 @@ def _advance(phase: Phase, may_finish: bool, estimate: Estimate) -> pa.Table:
     new = _step(phase, estimate)
     while may_finish and alone and not new.done:
         new = _step(phase, new)
-    totals = [new.sizes, new.moments, new.trace]
+    totals = [getattr(new, name) for name in TOTAL_PARTS]
     return pa.concat_tables([new.rows(DOCUMENTS, new.documents), new.rows(TERMS, new.terms), new.rows(TOTALS, totals)])
 
 
 def _step(phase: Phase, old: Estimate) -> Estimate:
-    """A tile's contribution to the next state. Of the tiles that know the same total, only the first adds it."""
+    """A tile's contribution to the next state. Of the tiles that know the same figures, only the first adds them.
+
+    A pass measures the likelihood of the old counts while it makes new ones. Where the fit may end, it keeps the old
+    ones instead, so that a finished model is the very one whose likelihood was measured last.
+    """
     first_row, first_column = old.tile.row == 0, old.tile.column == 0
-    if old.done:
-        totals = {name: getattr(old, name) * (first_row and first_column) for name in ("sizes", "moments", "trace")}
-        return replace(old, documents=old.documents * first_column, terms=old.terms * first_row, **totals)
+    first = first_row and first_column
+    totals = {name: getattr(old, name) * first for name in TOTAL_PARTS}
+    kept = replace(old, documents=old.documents * first_column, terms=old.terms * first_row, **totals)
+    if old.done or (old.measured.any() and phase.ends(old.trace)):
+        return replace(kept, done=True)
+
     theta, moments = phase.prior.mixtures(old.documents, old.moments, learn=True)
     tile = old.tile.levelled() if phase.levelled else old.tile
     documents, terms, log_likelihood = tile.expect(theta, term_probabilities(old.terms, old.sizes))
+    if not old.measured.any():
+        trace, assigned = np.append(kept.trace, log_likelihood), np.append(kept.assigned, kept.terms.sum())
+        kept = replace(kept, trace=trace, assigned=assigned)
+        if phase.may_end(old.trace):
+            return replace(kept, measured=np.ones(1) * first, done=len(old.trace) >= phase.iterations)
+    sizes = np.append(terms.sum(axis=1), terms.shape[1] * first_row)
     return replace(
-        old,
-        documents=documents,
-        terms=terms,
-        sizes=np.append(terms.sum(axis=1), terms.shape[1] * first_row),
-        moments=moments * first_column,
-        trace=np.append(old.trace * (first_row and first_column), log_likelihood),
-        done=phase.is_last(old.trace),
+        kept, documents=documents, terms=terms, sizes=sizes, moments=moments * first_column, measured=np.zeros(1)
     )
 
 
+def _change(trace: np.ndarray) -> float:
+    """By what share the last iteration changed the log-likelihood. The start is no iteration."""
+    return abs(float(trace[-1] / trace[-2]) - 1) if len(trace) > 2 and trace[-2] else np.inf
+
+
 def _split_at_random(contrast: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (pa.table(batch[index : index + 1]) for batch in batches for index in range(len(batch))):
         topics, side, block = (row[name][0].as_py() for name in ("topics", "side", "block"))

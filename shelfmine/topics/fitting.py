@@ -4,10 +4,13 @@ From its `first_topics`, a fit runs on all counts at their full weight until a p
 than a share ``tolerance`` of it, for at most ``iterations`` passes. `TopicModel.trace` shows how it got there. The same
 counts and seed give the same fit, whatever their order or partitioning. Counts are read more than once, so pass a
 stored or materialized table.
+
+With ``progress_dir``, a stopped fit resumes at its last iteration. ``on_trace`` gets the trace so far whenever the
+state of the fit is stored, which is then after every iteration.
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfmine.sources.versions import Versions
 from shelfmine.topics import em, tiles
 from shelfmine.topics.em import Phase
-from shelfmine.topics.model import TopicModel, model_vectors
+from shelfmine.topics.model import TopicModel, model_vectors, trace_vectors
 from shelfmine.topics.priors import Dirichlet, LogisticNormal
 from shelfmine.workspace import materialize
 
@@ -29,6 +32,8 @@ START = Phase(Dirichlet(concentration=2.0), LDA_ITERATIONS, tolerance=2e-3, min_
 # Correlated models often have lines as documents. They start with so little noise that a few words outweigh it.
 CORRELATED_CONTRAST = 0.25
 
+OnTrace = Callable[[DataFrame], object] | None
+
 
 def fit_lda(
     counts: DataFrame,
@@ -37,15 +42,14 @@ def fit_lda(
     iterations: int = LDA_ITERATIONS,
     concentration: float | None = None,
     tolerance: float = TOLERANCE,
+    progress_dir: str | None = None,
+    on_trace: OnTrace = None,
 ) -> TopicModel:
     """Fit latent Dirichlet allocation. Several sizes share their passes; ``model_id`` is the size.
 
     The ``concentration`` of the documents' mixtures is learnt from the counts unless it is given.
     """
-    sizes, phase = checked_topic_counts(topics), Phase(Dirichlet(concentration), iterations, tolerance)
-    with tiles.tiled(counts) as grid:
-        state = em.fit(grid, first_topics(grid, F.lit(sizes), seed), phase)
-        return _model(model_vectors(grid, state, phase.prior), "topics")
+    return _fit(counts, topics, seed, Phase(Dirichlet(concentration), iterations, tolerance), progress_dir, on_trace)
 
 
 def fit_correlated_topics(
@@ -53,25 +57,15 @@ def fit_correlated_topics(
     topics: int,
     seed: int,
     iterations: int = CORRELATED_ITERATIONS,
-    progress_dir: str | None = None,
     tolerance: float = TOLERANCE,
+    progress_dir: str | None = None,
+    on_trace: OnTrace = None,
 ) -> TopicModel:
-    """Fit a correlated topic model. With ``progress_dir``, a stopped fit resumes at its last iteration.
+    """Fit a correlated topic model. All ``iterations`` go to this model; its `first_topics` are found before them."""
+    return _fit(counts, topics, seed, Phase(LogisticNormal(), iterations, tolerance), progress_dir, on_trace)
 
-    All ``iterations`` go to this model. Finding its `first_topics` comes before them.
-    """
-    sizes, phase = checked_topic_counts(topics), Phase(LogisticNormal(), iterations, tolerance)
-
-    def progress(*phases: Phase) -> Versions | None:
-        return progress_of(progress_dir, counts, topics, seed, *phases) if progress_dir else None
 
-    with tiles.tiled(counts) as grid:
-        if grid.documents < 2:
-            raise ValueError(f"This model needs at least 2 documents, but the corpus has {grid.documents}.")
-        early_progress = progress(START) if grid.most_tiles > 1 else None
-        start = first_topics(grid, F.lit(sizes), seed, CORRELATED_CONTRAST, early_progress)
-        state = em.fit(grid, start, phase, progress(START, phase))
-        return _model(model_vectors(grid, state, phase.prior), "topics", correlated=True)
+FITTERS = {"lda": fit_lda, "correlated": fit_correlated_topics}
 
 
 def fit_lda_per_group(
@@ -96,7 +90,8 @@ def fit_lda_per_group(
         return model_vectors(grid, state, phase.prior, top_terms)
 
     with tiles.tiled(counts, group, min_documents=2) as grid:
-        return _model(reduce(DataFrame.union, map(vectors_of, grid.small_and_large())), "corpus")
+        vectors = reduce(DataFrame.union, map(vectors_of, grid.small_and_large()))
+        return TopicModel(materialize(_named(vectors, "corpus")), tolerance=tolerance)
 
 
 def first_topics(
@@ -126,6 +121,26 @@ def checked_topic_counts(topics: int | Sequence[int]) -> list[int]:
     return sizes
 
 
-def _model(vectors: DataFrame, model_id: str, correlated: bool = False) -> TopicModel:
-    named = vectors.select(F.col(model_id).cast("long").alias("model_id"), "matrix", "item", "doc_length", "vector")
-    return TopicModel(materialize(named), correlated)
+def _fit(
+    counts: DataFrame, topics: int | Sequence[int], seed: int, phase: Phase, progress_dir: str | None, on_trace: OnTrace
+) -> TopicModel:
+    sizes, correlated = checked_topic_counts(topics), isinstance(phase.prior, LogisticNormal)
+
+    def progress(*phases: Phase) -> Versions | None:
+        return progress_of(progress_dir, counts, sizes, seed, correlated, *phases) if progress_dir else None
+
+    def report(state: DataFrame) -> None:
+        on_trace(TopicModel(_named(trace_vectors(state), "topics"), correlated, phase.tolerance).trace())
+
+    with tiles.tiled(counts) as grid:
+        if correlated and grid.documents < 2:
+            raise ValueError(f"This model needs at least 2 documents, but the corpus has {grid.documents}.")
+        early_progress = progress(START) if grid.most_tiles > 1 else None
+        start = first_topics(grid, F.lit(sizes), seed, CORRELATED_CONTRAST if correlated else 1.0, early_progress)
+        state = em.fit(grid, start, phase, progress(START, phase), on_trace and report)
+        vectors = _named(model_vectors(grid, state, phase.prior), "topics")
+        return TopicModel(materialize(vectors), correlated, phase.tolerance)
+
+
+def _named(vectors: DataFrame, model_id: str) -> DataFrame:
+    return vectors.select(F.col(model_id).cast("long").alias("model_id"), "matrix", "item", "doc_length", "vector")

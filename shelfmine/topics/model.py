@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmine.topics.em import MODEL, MOMENTS, SIZES, TRACE, part_values, term_probabilities
+from shelfmine.topics.em import ASSIGNED, MODEL, MOMENTS, SIZES, TRACE, part_values, term_probabilities
 from shelfmine.topics.priors import LogisticNormal, Prior
 from shelfmine.topics.tiles import DOCUMENTS, TERMS, TOTALS, Grid
 
@@ -26,9 +26,10 @@ class TopicModel:
 
     vectors: DataFrame
     correlated: bool = False
+    tolerance: float = 0.0
 
     def matrix(self, name: str) -> DataFrame:
-        """The vectors of ``beta`` (per term), ``gamma`` (per document), ``mean``, ``covariance`` or ``trace``."""
+        """The vectors of ``beta`` (per term), ``gamma`` (per document), ``mean`` or ``covariance``."""
         return self.vectors.where(F.col("matrix") == name)
 
     def terms(self) -> DataFrame:
@@ -50,9 +51,19 @@ class TopicModel:
         return rows.select("model_id", "topic", F.col("item").cast("int").alias("other_topic"), "covariance")
 
     def trace(self) -> DataFrame:
-        """``model_id, iteration, log_likelihood``: how well the model explained the counts as each pass began."""
-        rows = _by_topic(self.matrix("trace"), "log_likelihood")
-        return rows.select("model_id", F.col("topic").alias("iteration"), "log_likelihood")
+        """``model_id, iteration, assigned, log_likelihood, change, converged``. The last row is that of this model.
+
+        ``assigned`` is the sum of the iteration's topic counts, and ``change`` the relative one of the log-likelihood.
+        """
+        series = self.vectors.where(F.col("matrix").isin("trace", "assigned")).groupBy("model_id")
+        both = series.pivot("matrix", ["trace", "assigned"]).agg(F.max("vector"))
+        rows = both.select("model_id", "trace", F.posexplode("assigned").alias("iteration", "assigned"))
+        now, before = F.get("trace", "iteration"), F.get("trace", F.col("iteration") - 1)
+        change = F.when(F.col("iteration") > 1, F.abs(F.try_divide(now, before) - 1))
+        measures = {
+            "log_likelihood": now, "change": change, "converged": F.coalesce(change < self.tolerance, F.lit(False))
+        }
+        return rows.where(F.col("iteration") > 0).withColumns(measures).drop("trace")
 
     def tables(self) -> dict[str, DataFrame]:
         """What a job stores of the model, under the names by which the topic reports read it back."""
@@ -79,13 +90,21 @@ def model_vectors(grid: Grid, state: DataFrame, prior: Prior, top_terms: int | N
     def describe(key: tuple[pa.Scalar, ...], members: pa.Table, rows: pa.Table) -> pa.Table:
         models = (rows.filter(pc.field("topics") == topics) for topics in rows["topics"].unique().to_pylist())
         tables = [table for model in models for table in _vectors(prior, key[1].as_py(), members, model, top_terms)]
-        return pa.concat_tables(tables)
+        return pa.concat_tables(tables) if tables else pa.table({})
 
     own = F.array(home(F.col("side"), F.col("block")))
     everywhere = F.concat(own, blocks_of(DOCUMENTS, F.col("rows")), blocks_of(TERMS, F.col("columns")))
     homes = F.inline(F.when(F.col("side") == TOTALS, everywhere).otherwise(own))
     inboxes = state.select(*MODEL, "side", "part", "values", homes).groupBy("corpus", "home_side", "home_block")
-    return grid.blocks.groupBy("corpus", "side", "block").cogroup(inboxes).applyInArrow(describe, VECTOR_SCHEMA)
+    described = grid.blocks.groupBy("corpus", "side", "block").cogroup(inboxes).applyInArrow(describe, VECTOR_SCHEMA)
+    return described.union(trace_vectors(state))
+
+
+def trace_vectors(state: DataFrame) -> DataFrame:
+    """The rows of `VECTOR_SCHEMA` that `TopicModel.trace` needs, from any state of a fit."""
+    series = state.where((F.col("side") == TOTALS) & F.col("part").isin(TRACE, ASSIGNED))
+    matrix = f"if(part = {TRACE}, 'trace', 'assigned') AS matrix"
+    return series.selectExpr("corpus", "topics", matrix, "'' AS item", "bigint(NULL) AS doc_length", "values AS vector")
 
 
 def _vectors(prior: Prior, side: str, members: pa.Table, rows: pa.Table, top_terms: int | None) -> Iterator[pa.Table]:
@@ -100,12 +119,10 @@ def _vectors(prior: Prior, side: str, members: pa.Table, rows: pa.Table, top_ter
             leading = (beta >= np.partition(beta, -top_terms)[:, [-top_terms]]).any(axis=0)
             names, beta = names.filter(leading), beta[:, leading]
         yield _rows(rows, "beta", names, beta)
-    else:
-        yield _rows(rows, "trace", [""], part_values(rows, TOTALS, TRACE)[:, None])
-        if isinstance(prior, LogisticNormal):
-            mean, covariance = prior.normal(moments, topics)
-            yield _rows(rows, "mean", [""], mean[:, None])
-            yield _rows(rows, "covariance", [str(topic + 1) for topic in range(topics)], covariance)
+    elif isinstance(prior, LogisticNormal):
+        mean, covariance = prior.normal(moments, topics)
+        yield _rows(rows, "mean", [""], mean[:, None])
+        yield _rows(rows, "covariance", [str(topic + 1) for topic in range(topics)], covariance)
 
 
 def _rows(

@@ -138,7 +138,7 @@ def test_no_occurrence_is_lost_in_any_iteration(spark, monkeypatch, short_start)
 
     monkeypatch.setattr(Versions, "write", recorded)
     fit_lda(frame(spark, COUNT_SCHEMA, CELLS + GIANT), [5, 34, 75], seed=1, iterations=3)
-    assert totals == pytest.approx([sum(n for *_, n in CELLS + GIANT)] * ((2 + 3) * 3 * 2), rel=1e-12)
+    assert totals == pytest.approx([sum(n for *_, n in CELLS + GIANT)] * ((3 + 4) * 3 * 2), rel=1e-12)
 
 
 def test_lda_is_the_same_on_one_tile_or_many_and_alone_or_in_a_group(spark, monkeypatch, short_start):
@@ -165,7 +165,7 @@ def test_correlated_model_is_the_same_on_any_grid_and_cluster(spark, counts, mon
     assert_same_model(whole, model, ["beta", "gamma", "trace", "mean", "covariance"])
     assert sum(vectors(model, "beta").values()) == pytest.approx(np.ones(3), abs=1e-12)
     sizes = dict(model.vectors.groupBy("matrix").count().collect())
-    assert sizes == dict(beta=60, gamma=120, mean=1, covariance=3, trace=1)
+    assert sizes == dict(beta=60, gamma=120, mean=1, covariance=3, trace=1, assigned=1)
     with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
         elsewhere = fit_correlated_topics(counts.repartition(5), 3, seed=1, iterations=3)
     assert rows_of(model.probabilities()) == rows_of(elsewhere.probabilities())
@@ -192,8 +192,8 @@ def test_a_pass_shuffles_the_same_few_rows_for_every_tile(counts, monkeypatch, c
         state = materialize(em.random_start(grid, F.lit([3]), seed=1))
         sent = materialize(em.visit(grid, state, partial(em._advance, em.Phase(Dirichlet(), 5, 0), True)))
         assert grid.most_tiles == count
-        assert sent.count() == (2 * 3 + 3) * count
-        assert rows_of(grid.at_tiles(em.add_up(sent, grid)).count(), "count") == [(2 * 3 + 3,)] * count
+        assert sent.count() == (2 * 3 + 5) * count
+        assert rows_of(grid.at_tiles(em.add_up(sent, grid)).count(), "count") == [(2 * 3 + 5,)] * count
         assert plan_of(em.add_up(sent, grid), "simple").count("Exchange") == (1 if count <= em.FAN_IN else 2)
 
 
@@ -227,9 +227,10 @@ def test_stopped_fit_resumes_at_its_last_iteration(counts, tmp_path, monkeypatch
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_after(patch, 3)
         fit(progress_dir=tmp_path)
-    written = stop_after(monkeypatch, 5)
+    written = stop_after(monkeypatch, 6)
     assert fit(progress_dir=tmp_path) == fit()
-    assert written == [4, 5]
+    # The last pass only measures the fifth iteration.
+    assert written == [4, 5, 6]
 
 
 def test_progress_is_not_shared_between_corpora_or_settings(counts, tmp_path):
