@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from shelfmine.jobs import book_study, comparison, ingest, single_method, topic_models
+from shelfmine.jobs import book_models, book_study, comparison, ingest, single_method, topic_models
 from shelfmine.operators.ranking import sort_rows
 from shelfmine.plans import (
     books,
@@ -27,9 +27,10 @@ from shelfmine.session import build_session
 from shelfmine.sources.library import OwnStopWords, SchemaError
 from shelfmine.streaming import files, lines, outline
 from shelfmine.streaming.runner import Feed
+from shelfmine.topics.fitting import FITTERS
 
 _MODULES = (
-    *(book_study, comparison, single_method, topic_models, ingest),
+    *(book_study, comparison, single_method, topic_models, book_models, ingest),
     *(books, word_lists, words, charts, phrases, quotes, sentiment, matrices, topic_fits, topic_reports, estimates),
     *(lines, outline, files),
 )
@@ -50,7 +51,17 @@ _OPTIONS = {
     "iterations": {"type": int, "help": "most passes over the corpus; a fit that converges stops earlier"},
     "threshold": {"type": int, "help": "count above which a word gets a bar or is black (default: %(default)s)"},
     "top_words": {"type": int, "help": "words per chart, ties aside (default: %(default)s)"},
-    "model_id": {"type": int, "help": "the imported model to apply"},
+    "model_id": {"type": int, "help": "the model to apply, or the id under which to store one"},
+    "corpus": {"choices": list(book_models.BOOK_CORPORA), "help": "the books to model (default: both)"},
+    "kind": {"choices": list(FITTERS), "help": "the kind of topic model"},
+    "lda_tolerance": {"type": float, "help": "relative change of the log-likelihood at which LDA has converged"},
+    "lda_iterations": {"type": int, "help": "most iterations of LDA"},
+    "correlated_tolerance": {"type": float, "help": "the same for the correlated model"},
+    "correlated_iterations": {"type": int, "help": "most iterations of the correlated model"},
+    "words": {"nargs": "*", "help": "words to remove from every book"},
+    "names": {"help": "Parquet table of book_id and word, to remove in place of the names that are found"},
+    "cloud_threshold": {"type": int, "help": "count above which a word is black (default: %(default)s)"},
+    "bar_threshold": {"type": int, "help": "count above which a word gets a bar (default: %(default)s)"},
     "model_dir": {"help": "output folder of an earlier fit, whose model is used instead of the imported ones"},
     "since": {"type": datetime.fromisoformat, "help": "ISO timestamp of the last refresh"},
     "seed": {"type": int, "help": "seed of fits and samples"},

@@ -1,4 +1,4 @@
-"""Jobs that each apply one of the study's methods: sentiment, phrases or quotes."""
+"""Jobs that each apply one of the study's methods: word counts, sentiment, phrases or quotes."""
 
 from collections.abc import Sequence
 
@@ -7,15 +7,52 @@ from pyspark.sql import functions as F
 
 from shelfmine import corpora, study
 from shelfmine.operators.chapters import HEADING_PATTERN
-from shelfmine.operators.frequency import sum_counts, tf_idf
+from shelfmine.operators.charts import bar_table, colour_words
+from shelfmine.operators.frequency import count_spellings, is_name, sum_counts, tf_idf, with_proportions
 from shelfmine.operators.ngrams import count_ngrams, joined_ngram
 from shelfmine.operators.search import named_searches, sample_quotes, search_chapters
 from shelfmine.operators.sentiment import sentiment_counts, sentiment_summary
+from shelfmine.operators.tokens import remove_stop_words
 from shelfmine.sources.library import BookIds, Library, check_schema
 from shelfmine.sources.results import new_run
 from shelfmine.workspace import materialize, stage
 
 
+def custom_stop_study_run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    words: Sequence[str] = study.ARCHAIC_PRONOUNS + study.FILE_NOISE_WORDS,
+    names: str | None = None,
+    cloud_threshold: int = study.TITLE_THRESHOLD,
+    bar_threshold: int = study.TITLE_THRESHOLD,
+) -> DataFrame:
+    """Count words without the user's own ``words`` and each book's names; return what was kept and removed of each.
+
+    Names are found by their capitals, unless ``names`` is the path of a Parquet table of ``book_id, word``, such as an
+    edited copy of the ``stop_lists`` that an earlier run stored.
+    """
+    library = Library(spark, input_dir).check("book_lines", "stop_words")
+    spellings = remove_stop_words(count_spellings(corpora.all_lines(library)), library.stop_words())
+    if names is None:
+        listed = spellings.withColumn("reason", F.when(is_name(), "name"))
+    else:
+        edited = spark.read.parquet(names).select("book_id", F.lower("word").alias("word")).distinct()
+        listed = spellings.join(edited.withColumn("reason", F.lit("listed")), ["book_id", "word"], "left")
+    reason = F.when(F.col("word").isin([word.lower() for word in words]), "own word").otherwise(F.col("reason"))
+    counts = stage(listed.select("book_id", "word", F.col("tokens").alias("n"), reason.alias("reason")))
+    kept = F.when(F.isnull("reason"), F.col("n")).otherwise(0)
+    totals = counts.groupBy("word").agg(F.sum(kept).alias("n"), F.sum(F.col("n") - kept).alias("removed"))
+    with new_run(spark, output_dir) as results:
+        cloud = results.write_all(
+            word_cloud=colour_words(totals, cloud_threshold),
+            stop_lists=counts.where(F.isnotnull("reason")),
+            word_shares=with_proportions(counts.where(F.isnull("reason")).drop("reason"), ["book_id"]),
+        )["word_cloud"]
+        bars = results.write("bars", bar_table(cloud.select("word", "n"), "word", bar_threshold))
+    return cloud.join(bars.drop("n"), "word", "left")
+
+
 def sentiment_summary_run(
     spark: SparkSession,
     input_dir: str,

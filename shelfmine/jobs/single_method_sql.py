@@ -1,10 +1,27 @@
 """What the jobs in `shelfmine.jobs.single_method` return, apart from the random quotes, in DuckDB SQL."""
 
-from shelfmine.corpora_sql import WITH_LINES
+from shelfmine.corpora_sql import WITH_LINES, WORD
 from shelfmine.operators.sentiment import LABELS
 
 _LABEL_COLUMNS = ", ".join(f"count(*) FILTER (label = '{label}') AS {label}" for label in LABELS)
 
+CUSTOM_STOP_STUDY_RUN = rf"""{WITH_LINES},
+written AS (
+    SELECT book_id, unnest(found) AS token, generate_subscripts(found, 1) > 1 AS inside
+    FROM (SELECT book_id, regexp_extract_all(text, {WORD}) AS found FROM lines)),
+by_book AS (
+    SELECT lower(token) AS word, count(*) AS tokens, count(*) FILTER (inside) AS inner_tokens,
+           count(*) FILTER (inside AND regexp_matches(token, '^\p{{Lu}}')) AS capitalised
+    FROM written WHERE lower(token) NOT IN (FROM stops) GROUP BY book_id, word),
+totals AS (
+    SELECT word, sum(if(gone, 0, tokens))::BIGINT AS n, sum(if(gone, tokens, 0))::BIGINT AS removed
+    FROM (SELECT *, word IN ('thee', 'thy', 'thou', 'project', 'gutenberg', 'chapter')
+                    OR inner_tokens >= 5 AND 10 * capitalised >= 9 * inner_tokens AS gone FROM by_book)
+    GROUP BY word)
+SELECT *, if(n > 240, 'black', 'gray') AS color,
+       if(n > 240, row_number() OVER (PARTITION BY n > 240 ORDER BY n, word), NULL)::INT AS level
+FROM totals"""
+
 SENTIMENT_SUMMARY_RUN = f"""{WITH_LINES}
 SELECT 'emotion_lexicon' AS lexicon, {_LABEL_COLUMNS}, positive - negative AS sentiment
 FROM (SELECT sentiment AS label FROM tagged)"""

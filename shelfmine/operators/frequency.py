@@ -63,13 +63,25 @@ def contrast_words(counts: DataFrame, first: str, second: str) -> DataFrame:
     return totalled.withColumn("ratio", shares[first] / shares[second]).drop("_totals")
 
 
-def likely_names(lines: DataFrame, min_count: int = 5, min_percent: int = 90) -> DataFrame:
-    """``book_id, word, n, capitalised`` for a book's frequent words that nearly always have a capital.
+def count_spellings(lines: DataFrame) -> DataFrame:
+    """``book_id, word, tokens, n, capitalised``: a word's tokens, those that open no line, and their capitals."""
+    tokens = tokenize_words(lines, words_as_written).withColumnRenamed("word", "token")
+    inner = F.col("pos") > 0
+    return tokens.groupBy("book_id", F.lower("token").alias("word")).agg(
+        F.count("*").alias("tokens"),
+        F.count_if(inner).alias("n"),
+        F.count_if(inner & F.col("token").rlike(r"^\p{Lu}")).alias("capitalised"),
+    )
+
+
+def is_name(min_count: int = 5, min_percent: int = 90) -> Column:
+    """Whether a row of `count_spellings` is frequent and nearly always has a capital.
 
     The first word of a line is not counted, since verse and sentences capitalise it anyway.
     """
-    tokens = tokenize_words(lines, words_as_written).where(F.col("pos") > 0).withColumnRenamed("word", "token")
-    counts = tokens.groupBy("book_id", F.lower("token").alias("word")).agg(
-        F.count("*").alias("n"), F.count_if(F.col("token").rlike(r"^\p{Lu}")).alias("capitalised")
-    )
-    return counts.where((F.col("n") >= min_count) & (100 * F.col("capitalised") >= min_percent * F.col("n")))
+    return (F.col("n") >= min_count) & (100 * F.col("capitalised") >= min_percent * F.col("n"))
+
+
+def likely_names(lines: DataFrame, min_count: int = 5, min_percent: int = 90) -> DataFrame:
+    """``book_id, word, n, capitalised`` for each book's words that pass `is_name`."""
+    return count_spellings(lines).where(is_name(min_count, min_percent)).drop("tokens")

@@ -6,14 +6,18 @@ it covers the model stored there instead.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmine import study
+from shelfmine import corpora, study
+from shelfmine.operators.chapters import CHAPTER, HEADING_PATTERN
 from shelfmine.operators.charts import top_bars_per_panel
+from shelfmine.operators.tokens import tokenize_words
 from shelfmine.sources.library import Library
 from shelfmine.sources.results import new_run
 from shelfmine.topics import diagnostics, similarity
 from shelfmine.topics.browser import browser_tables, bundle
+from shelfmine.topics.coherence import topic_quality
 from shelfmine.topics.diagnostics import TOPIC
 from shelfmine.topics.selection import score_curve, score_topic_counts
+from shelfmine.workspace import stage
 
 TOP_DOCUMENTS = 5
 
@@ -46,6 +50,15 @@ def topic_distances(spark: SparkSession, input_dir: str, model_dir: str | None =
     return similarity.with_both_topics(similarity.divergences(terms), diagnostics.topic_weights(documents))
 
 
+def topic_coherence(
+    spark: SparkSession, input_dir: str, model_dir: str | None = None, heading: str = HEADING_PATTERN
+) -> DataFrame:
+    """How much each topic's ten top terms occur together in the chapters, and how exclusive to it they are."""
+    library = Library(spark, input_dir, heading=heading, model_dir=model_dir)
+    words = tokenize_words(corpora.chapters(library)).select(*CHAPTER, "word").distinct()
+    return topic_quality(library.table("model_terms"), stage(words.withColumnRenamed("word", "term")), CHAPTER)
+
+
 def topic_map(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """A two-dimensional map of each model on which like topics lie close, with their shares of the words."""
     terms, documents = _models(spark, input_dir, model_dir)

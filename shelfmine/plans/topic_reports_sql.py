@@ -1,6 +1,6 @@
 """The results of `shelfmine.plans.topic_reports` in DuckDB SQL."""
 
-from shelfmine.corpora_sql import WITH_MODELS
+from shelfmine.corpora_sql import WITH_LINES, WITH_MODELS
 
 TOP_TOPIC_TERMS = """
 SELECT *, row_number() OVER (PARTITION BY model_id, topic ORDER BY beta, term)::INT AS level
@@ -71,3 +71,23 @@ SELECT *, (score - min(score) OVER sweep) / nullif(max(score) OVER sweep - min(s
        (score - lag(score) OVER rising) / (topics - lag(topics) OVER rising) AS gain,
        row_number() OVER (PARTITION BY sweep_id ORDER BY score DESC, topics) = 1 AS best
 FROM scores WINDOW sweep AS (PARTITION BY sweep_id), rising AS (PARTITION BY sweep_id ORDER BY topics)"""
+
+TOPIC_COHERENCE = f"""{WITH_LINES},
+held AS (SELECT DISTINCT book_id, chapter, word AS term FROM tokens WHERE chapter > 0),
+top AS (
+    SELECT *, beta / sum(beta) OVER (PARTITION BY model_id, term) AS own_share FROM model_terms WHERE beta > 0
+    QUALIFY row_number() OVER (PARTITION BY model_id, topic ORDER BY beta DESC, term) <= 10),
+holders AS (
+    SELECT *, coalesce((SELECT list(book_id || '_' || chapter) FROM held WHERE term = top.term), []) AS chapters,
+           (SELECT count(DISTINCT document) FROM chapters) AS total
+    FROM top),
+pairs AS (
+    SELECT a.model_id, a.topic, len(a.chapters) / a.total AS p_a, len(b.chapters) / a.total AS p_b,
+           len(list_intersect(a.chapters, b.chapters)) / a.total AS p_both
+    FROM holders a JOIN holders b ON a.model_id = b.model_id AND a.topic = b.topic AND a.term < b.term),
+coherences AS (
+    SELECT model_id, topic,
+           avg(CASE p_both WHEN 0 THEN -1 WHEN 1 THEN 1 ELSE ln(p_both / (p_a * p_b)) / -ln(p_both) END) AS coherence
+    FROM pairs GROUP BY ALL)
+SELECT model_id, topic, coherence, avg(own_share) AS exclusivity, count_if(len(chapters) > 0)::INT AS seen
+FROM holders LEFT JOIN coherences USING (model_id, topic) GROUP BY ALL"""

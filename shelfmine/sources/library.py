@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from shelfmine.filesystem import SparkPath
 from shelfmine.operators.chapters import HEADING_PATTERN
-from shelfmine.sources.results import latest_run
+from shelfmine.sources.results import stored_models
 
 SCHEMAS = {
     "book_lines": "book_id bigint, line_no bigint, text string, fetched_at timestamp",
@@ -66,7 +66,7 @@ class OwnStopWords:
 class Library:
     """The tables in ``folder``, optionally narrowed to some books. Lines matching ``heading`` open chapters.
 
-    With ``model_dir``, the output folder of a fit, its latest model takes the place of the imported ones.
+    With ``model_dir``, the output folder of a fit or a store of models, its models take the place of the imported ones.
     """
 
     spark: SparkSession
@@ -84,11 +84,11 @@ class Library:
 
     def as_stored(self, name: str) -> DataFrame:
         """Any table in the folder, with the schema that its files have."""
-        return self.spark.read.parquet(self._path(name))
+        return self.spark.read.parquet(*self._paths(name))
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema. The choice of books is pushed down to the scan."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name))
         if self.book_ids is not None and "book_id" in rows.columns:
             rows = rows.where(F.col("book_id").isin(list(self.book_ids)))
         return rows
@@ -108,11 +108,12 @@ class Library:
         rows = self.table("stop_words")
         return (rows if lexicon is None else rows.where(F.col("lexicon") == lexicon)).select("word")
 
-    def _path(self, table: str) -> str:
+    def _paths(self, table: str) -> list[str]:
         if self.model_dir and table in _STORED_MODEL_TABLES:
-            path = latest_run(self.spark, self.model_dir).path(_STORED_MODEL_TABLES[table])
+            paths = [run.path(_STORED_MODEL_TABLES[table]) for run in stored_models(self.spark, self.model_dir)]
         else:
-            path = f"{self.folder}/{table}.parquet"
-        if not SparkPath(self.spark, path).exists():
-            raise FileNotFoundError(f"The input table {path} does not exist.")
-        return path
+            paths = [f"{self.folder}/{table}.parquet"]
+        for path in paths:
+            if not SparkPath(self.spark, path).exists():
+                raise FileNotFoundError(f"The input table {path} does not exist.")
+        return paths

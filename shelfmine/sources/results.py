@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmine.filesystem import SparkPath
 from shelfmine.sources.versions import Versions
 from shelfmine.workspace import concurrently, scratch_folder
 
@@ -56,3 +57,15 @@ def latest_run(spark: SparkSession, output_dir: str) -> Results:
     if not finished:
         raise FileNotFoundError(f"No run has finished in {output_dir}.")
     return Results(spark, finished[max(finished)])
+
+
+def model_folder(store: str, model_id: int) -> str:
+    """Where a store of models keeps the runs of one of them."""
+    return f"{store}/model-{model_id}"
+
+
+def stored_models(spark: SparkSession, folder: str) -> list[Results]:
+    """The last finished run of each model in a store, or else that of the single fit whose output ``folder`` is."""
+    models = [f"{folder}/{name}" for name in SparkPath(spark, str(folder)).names() if name.startswith("model-")]
+    finished = [model for model in models if Versions(spark, model).finished()]
+    return [latest_run(spark, model) for model in finished or [folder]]

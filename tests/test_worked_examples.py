@@ -14,6 +14,7 @@ import pytest
 
 from shelfmine import cli
 from shelfmine.sources.library import OwnStopWords
+from shelfmine.sources.results import latest_run
 from tests.support import assert_same_rows, frame, rows_of, write_table
 
 JANUARY, MARCH = datetime(2025, 1, 5, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC)
@@ -167,6 +168,7 @@ EXAMPLES = {
         ],
     ),
     "keyword_topics": ({}, [(1, "love", 1, 2 / 3, 1), (1, "love", 2, 1 / 3, 2)]),
+    "topic_coherence": ({}, [(1, 1, log(3 / 4) / log(3), 8 / 15, 2), (1, 2, log(3 / 4) / log(3), 7 / 15, 2)]),
     "topic_emotion_profile": (
         {},
         [
@@ -264,3 +266,18 @@ def test_own_stop_words_go_everywhere_or_in_their_book(spark, folder, tmp_path):
     ]
     bars = cli.commands()["file_word_bar_table"](spark, folder, threshold=1, own=OwnStopWords(["sea"]))
     assert rows_of(bars) == [("ash", 2, 1)]
+
+
+def test_a_name_is_removed_from_its_own_book_unless_the_list_is_edited(spark, tmp_path):
+    lines = [(1, 0, "Rose Rose Rose Rose Rose Rose sea thou"), (2, 0, "Rose Rose Rose Rose Rose the sea")]
+    write_table(tmp_path / "book_lines.parquet", "book_lines", [(*line, JANUARY) for line in lines])
+    write_table(tmp_path / "stop_words.parquet", "stop_words", TABLES["stop_words"])
+    study = cli.commands()["custom_stop_study_run"]
+    found = study(spark, str(tmp_path), f"{tmp_path}/out", cloud_threshold=2, bar_threshold=1)
+    assert rows_of(found) == [("rose", 5, 6, "black", 2), ("sea", 2, 0, "gray", 1), ("thou", 0, 1, "gray", None)]
+    reasons = latest_run(spark, f"{tmp_path}/out").read("stop_lists")
+    assert rows_of(reasons) == [(1, "rose", 6, "name"), (1, "thou", 1, "own word")]
+
+    frame(spark, "book_id long, word string", [(2, "sea")] * 2).write.parquet(f"{tmp_path}/edited")
+    edited = study(spark, str(tmp_path), words=[], names=f"{tmp_path}/edited")
+    assert rows_of(edited, "word", "n", "removed") == [("rose", 11, 0), ("sea", 1, 1), ("thou", 1, 0)]
