@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfmine.llm.arrays import as_lists, bounds_of
 from shelfmine.llm.token_store import Layout
-from shelfmine.llm.tokenizing import TextEncoder, in_document_order
+from shelfmine.llm.tokenizing import SMALL_BATCHES, TextEncoder, in_document_order
 from shelfmine.operators.skew import broadcast_if_small
+from shelfmine.session import preferring
 from shelfmine.sources.results import Results, latest_run, new_run
 
 _STORED_COLUMNS = "doc_id long, part int, start long, length long, doc_tokens long, rank long, ids array<int>"
@@ -97,7 +98,7 @@ def pack_documents(
                 }
             )
 
-    with new_run(spark, folder) as tables:
+    with new_run(spark, folder) as tables, preferring(spark, SMALL_BATCHES):
         sequences = in_document_order(docs).mapInArrow(cut, _STORED_COLUMNS)
         bucketed = sequences.sortWithinPartitions(F.desc("length"), "rank")
         bucketed.write.options(**Layout().writer_options()).parquet(tables.path("sequences"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmine.llm.arrays import as_lists
-from shelfmine.llm.tokenizing import TextEncoder, in_document_order
+from shelfmine.llm.tokenizing import SMALL_BATCHES, TextEncoder, in_document_order
 from shelfmine.operators.skew import broadcast_if_small
+from shelfmine.session import preferring
 from shelfmine.sources.results import Results, latest_run, new_run
 
 _ENCODED_COLUMNS = "part_start long, part_end long, ids array<int>"
@@ -125,7 +126,7 @@ def write_token_store(
             yield pa.record_batch([*rows.drop_columns("text").columns, *encoded], schema.names)
             written += len(ids)
 
-    with new_run(spark, folder) as tables:
+    with new_run(spark, folder) as tables, preferring(spark, SMALL_BATCHES):
         ordered.mapInArrow(encode, schema).write.options(**options).parquet(tables.path("documents"))
         sizes = tables.read("documents").groupBy("part").agg(F.max("part_end").alias("size"))
         tables.write("parts", sizes.withColumn("first", F.sum("size").over(Window.orderBy("part")) - F.col("size")))

@@ -25,6 +25,10 @@ from shelfmine.llm.arrays import as_lists, bounds_of, list_bounds, scramble, tex
 MEMORY_BITS = 21
 IDS_PER_SLOT = 8
 
+# A worker already holds a vocabulary and the pieces that it remembers, so it gets its texts in small portions.
+BLOCK_BYTES = 1 << 20
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # The split pattern of word-level BPE vocabularies: contractions, runs of letters, single digits, runs of other signs.
 WORD_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -74,7 +78,7 @@ class TextEncoder:
         if "pieces" not in worker:
             worker["pieces"] = PieceEncoder(worker["definition"], self._special_as_text)
         for batch in batches:
-            for block in text_blocks(batch["text"]):
+            for block in text_blocks(batch["text"], BLOCK_BYTES):
                 ids, bounds = worker["pieces"].encode(batch["text"][block])
                 yield batch[block], np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
