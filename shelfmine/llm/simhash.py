@@ -25,7 +25,6 @@ from shelfmine.operators.skew import salted_join, with_group_totals
 from shelfmine.workspace import materialize
 
 SHINGLE_SEED = 42
-SHINGLE_BLOCK_BYTES = 1 << 20
 PIVOTS = scramble(np.arange(32))
 MAX_CELL_SIZE = 1024
 TABLE_ROWS = 1 << 16
@@ -70,8 +69,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        blocks = text_blocks(texts, SHINGLE_BLOCK_BYTES)
-        return pa.array(np.concatenate([_simhashes(texts[block], shingle_words) for block in blocks]))
+        return pa.array(np.concatenate([_simhashes(texts[block], shingle_words) for block in text_blocks(texts)]))
 
     return simhash(text.cast("string"))
 

@@ -23,6 +23,7 @@ from shelfmine.workspace import stage
 # Added to every length, so that a single match does not outweigh everything in a very short text.
 LENGTH_PRIOR = 50
 STEM_LENGTHS = range(4, 9)
+COUNTING_BLOCK_BYTES = 4 << 20
 
 MIN_EVIDENCE = 2
 MIN_ODDS_RATIO = 8.0
@@ -114,7 +115,7 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch["text"]):
+            for block in text_blocks(batch["text"], COUNTING_BLOCK_BYTES):
                 in_all, in_toxic = Counter(), Counter()
                 for row in batch[block].to_pylist():
                     words = set(fold(row["text"]))
