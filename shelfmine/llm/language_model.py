@@ -5,6 +5,7 @@ counts its n-grams, Spark brings the counts together by ranges of keys, and each
 those n-grams that it holds. From them it builds the part of the automaton that its texts can reach, and walks it.
 
 Nearly every token starts a new trigram, so n-grams travel packed, a row per block and range, and not in a row each.
+A frequent n-gram is in every block. So that its range need not hear from them all, blocks pool their counts in teams.
 """
 
 import math
@@ -24,6 +25,8 @@ from shelfmine.workspace import stage
 
 BLOCK_BYTES = 4 << 20
 TOKENS_PER_RANGE = 1 << 20
+# A sum has about this many parts at most: the blocks of a team (64 GB of text), or the teams of a petabyte.
+BLOCKS_PER_TEAM = 1 << 14
 
 # A block is one row, so that it can never be split. Its readers should not load many of them at once.
 _SMALL_ROW_GROUPS = {
@@ -37,6 +40,8 @@ _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "t
 
 _LARGE_COUNT = 255
 _BLOCK_COLUMNS = "doc_id array<long>, train array<boolean>, labels binary, hashes binary, tokens long"
+_SENT_COLUMNS = "sender long, key_range long, keys binary, counts binary, large_counts binary"
+_REPLY_COLUMNS = "sender long, key_range long, counts binary, large_counts binary, occurrences long, types long"
 _SCORE_COLUMNS = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -61,13 +66,18 @@ def score_documents(docs: DataFrame, train: Column, order: int = 3, smoothing: S
     )
     tokenized = texts.mapInArrow(_tokenize_blocks, _BLOCK_COLUMNS)
     blocks = stage(tokenized.withColumn("block", F.monotonically_increasing_id()), _SMALL_ROW_GROUPS)
-    tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
-    key_ranges = max(math.ceil(tokens / TOKENS_PER_RANGE), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_blocks, tokens = blocks.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
+    teams = max(math.ceil(n_blocks / BLOCKS_PER_TEAM), 1)
+    key_ranges = math.ceil(max(tokens / TOKENS_PER_RANGE, int(spark.conf.get("spark.sql.shuffle.partitions"))) / teams)
+
+    def training_counts(n: int) -> DataFrame:
+        sent = _count_within_blocks(blocks, n, key_ranges)
+        replies = _add_up(sent) if teams == 1 else _add_up_in_teams(sent, key_ranges, teams)
+        return stage(replies.withColumnRenamed("sender", "block").withColumn("n", F.lit(n)), _SMALL_ROW_GROUPS)
 
     with preferring(spark, _PROMPT_CLEANUP):
-        counted = [stage(_training_counts(blocks, n, key_ranges), _SMALL_ROW_GROUPS) for n in range(order, 0, -1)]
-    per_range = counted[-1].select("key_range", "range_tokens", "range_types").distinct()
-    train_tokens, types = (total or 0 for total in per_range.agg(F.sum("range_tokens"), F.sum("range_types")).first())
+        counted = [training_counts(n) for n in range(order, 0, -1)]
+    train_tokens, types = (total or 0 for total in counted[-1].agg(F.sum("occurrences"), F.sum("types")).first())
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         levels, counts = _ngrams_of(block, order), []
@@ -117,51 +127,78 @@ def _unpack_counts(rows: pa.Table) -> np.ndarray:
     return counts
 
 
-def _training_counts(blocks: DataFrame, n: int, key_ranges: int) -> DataFrame:
-    """Per block and range of keys, the counts of the block's n-grams of length ``n`` in all training texts.
-
-    Keys are hashes and a block names each only once, so the ranges are even, however frequent some n-grams are.
-    """
+def _count_within_blocks(blocks: DataFrame, n: int, key_ranges: int) -> DataFrame:
+    """Rows of `_SENT_COLUMNS`: all n-grams of length ``n`` in each block, with their counts in its training texts."""
 
-    def count_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
             levels = _ngrams_of(block, n)
             keys, ending_at = levels[-1].keys, levels[-1].ending_at
             train = block["train"][0].values.to_numpy(zero_copy_only=False)
             learnt = np.repeat(train, np.diff(_text_bounds(levels[0].ending_at))) & (ending_at >= 0)
-            counts = np.bincount(ending_at[learnt], minlength=len(keys))
-            key_range = _range_of(keys, key_ranges)
-            order = stable_order(key_range)
-            bounds = np.append(np.flatnonzero(np.diff(key_range[order], prepend=-1)), len(keys))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(block["block"][0], len(bounds) - 1),
-                    "key_range": key_range[order[bounds[:-1]]],
-                    "keys": as_blobs(bounds, keys[order]),
-                    **_pack_counts(bounds, counts[order]),
-                }
-            )
-
-    def add_up(rows: pa.Table) -> pa.Table:
+            yield _by_range(block["block"][0], keys, np.bincount(ending_at[learnt], minlength=len(keys)), key_ranges)
+
+    return blocks.drop("doc_id").mapInArrow(count, _SENT_COLUMNS)
+
+
+def _add_up(sent: DataFrame) -> DataFrame:
+    """Answer every row with the counts of its keys, summed over all senders."""
+
+    def answer(rows: pa.Table) -> pa.Table:
         # The keys of a range agree in their leading bits, which would be no help in sorting them.
         _, numbers = number_distinct(from_blobs(rows["keys"], np.uint64).byteswap())
         totals = np.bincount(numbers, _unpack_counts(rows)).astype(np.int64)
-        return pa.table(
-            {
-                "block": rows["block"],
-                "key_range": rows["key_range"],
-                **_pack_counts(bounds_of(pc.binary_length(rows["keys"]).to_numpy() // 8), totals[numbers]),
-                "range_tokens": np.full(len(rows), totals.sum()),
-                "range_types": np.full(len(rows), np.count_nonzero(totals)),
-            }
-        )
-
-    address, counts = "block long, key_range long", "counts binary, large_counts binary"
-    local = blocks.drop("doc_id").mapInArrow(count_within_blocks, f"{address}, keys binary, {counts}")
-    summed = local.groupBy("key_range").applyInArrow(
-        add_up, f"{address}, {counts}, range_tokens long, range_types long"
+        return _replies(rows, totals[numbers], totals.sum(), np.count_nonzero(totals))
+
+    return sent.groupBy("key_range").applyInArrow(answer, _REPLY_COLUMNS)
+
+
+def _add_up_in_teams(sent: DataFrame, key_ranges: int, teams: int) -> DataFrame:
+    """`_add_up` in two levels. A team sends its pooled counts as one, in ranges cut ``teams`` times finer."""
+
+    def pool(rows: pa.Table) -> pa.Table:
+        keys, numbers = np.unique(from_blobs(rows["keys"], np.uint64), return_inverse=True)
+        counts = np.bincount(numbers, _unpack_counts(rows)).astype(np.int64)
+        return pa.table(_by_range(rows["team"][0], keys, counts, key_ranges * teams))
+
+    def pass_on(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        _, numbers = np.unique(from_blobs(rows["keys"], np.uint64), return_inverse=True)
+        occurrences, types = (pc.sum(totals[name]).as_py() for name in ("occurrences", "types"))
+        return _replies(rows, _unpack_counts(totals.sort_by("key_range"))[numbers], occurrences, types)
+
+    by_team = sent.withColumn("team", F.pmod(F.xxhash64("sender"), F.lit(teams))).groupBy("team", "key_range")
+    answered = _add_up(by_team.applyInArrow(pool, _SENT_COLUMNS))
+    answered = answered.withColumn("team_range", F.expr(f"key_range DIV {teams}"))
+    return by_team.cogroup(answered.groupBy("sender", "team_range")).applyInArrow(pass_on, _REPLY_COLUMNS)
+
+
+def _by_range(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, key_ranges: int) -> pa.RecordBatch:
+    """One sender's distinct ``keys`` and their ``counts``, as a row per range. Keys keep their order within a row."""
+    key_range = _range_of(keys, key_ranges)
+    order = stable_order(key_range)
+    bounds = np.append(np.flatnonzero(np.diff(key_range[order], prepend=-1)), len(keys))
+    return pa.record_batch(
+        {
+            "sender": pa.repeat(sender, len(bounds) - 1),
+            "key_range": key_range[order[bounds[:-1]]],
+            "keys": as_blobs(bounds, keys[order]),
+            **_pack_counts(bounds, counts[order]),
+        }
+    )
+
+
+def _replies(rows: pa.Table, totals: np.ndarray, occurrences: int, types: int) -> pa.Table:
+    """The ``totals`` of each row's keys. Only the lowest sender gets the range's figures, so that they count once."""
+    lowest = np.arange(len(rows)) == rows["sender"].to_numpy().argmin()
+    return pa.table(
+        {
+            "sender": rows["sender"],
+            "key_range": rows["key_range"],
+            **_pack_counts(bounds_of(pc.binary_length(rows["keys"]).to_numpy() // 8), totals),
+            "occurrences": lowest * occurrences,
+            "types": lowest * types,
+        }
     )
-    return summed.withColumn("n", F.lit(n))
 
 
 def _score_block(
