@@ -15,6 +15,7 @@ MAX_WINDOW_ROWS = 200_000
 
 MAX_WORD_LIST_FILES = 64
 MAX_WORD_LIST_BYTES = 4 << 20
+WORD_SALTS = 32
 
 
 def is_small(stored: DataFrame) -> bool:
@@ -24,13 +25,24 @@ def is_small(stored: DataFrame) -> bool:
     return 0 < len(files) <= MAX_WORD_LIST_FILES and sum(sizes) <= MAX_WORD_LIST_BYTES
 
 
-def broadcast_if_small(word_list: DataFrame) -> DataFrame:
-    """Mark a word list for broadcast if the files behind it are measured to be small.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if the files behind them are measured to be small. Any others are left to Spark."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
-    Shuffling tokens by word would pile up the frequent ones, so this should not hang on a session's
-    broadcast threshold. Any other list is left to Spark, which can still split a skewed join.
+
+def join_word_list(rows: DataFrame, word_list: DataFrame, how: str = "inner", column: str = "word") -> DataFrame:
+    """Inner, left or anti join of ``rows``, which may be a stream, to the entries whose ``word`` is their ``column``.
+
+    Shuffling tokens by word would pile up the frequent ones. So a list that is measured to be small is broadcast,
+    whatever the session's threshold. Any other is copied `WORD_SALTS` times, and the rows of a word are dealt out among
+    its copies by a hash of their other columns.
     """
-    return F.broadcast(word_list) if is_small(word_list) else word_list
+    listed, matches = word_list.withColumnRenamed("word", "_listed"), F.col(column) == F.col("_listed")
+    if is_small(word_list):
+        return rows.join(F.broadcast(listed), matches, how).drop("_listed")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(WORD_SALTS)))
+    copies = listed.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(WORD_SALTS - 1))))
+    return salted.join(copies, matches & (F.col("_salt") == F.col("_copy")), how).drop("_listed", "_salt", "_copy")
 
 
 def has_large_group(rows: DataFrame, by: Sequence[str]) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmine.functions.stemming import STEMMERS
 from shelfmine.functions.words import words
-from shelfmine.operators.skew import broadcast_if_small
+from shelfmine.operators.skew import join_word_list
 
 
 def tokenize_words(lines: DataFrame, splitter: Callable[[str], Column] = words) -> DataFrame:
@@ -26,10 +26,9 @@ def remove_stop_words(
     """Drop the rows whose word equals a ``stop_words.word`` or a ``custom`` word.
 
     Apply this to counts rather than to tokens where there is a choice. If the stop list is small enough
-    to broadcast, Spark moves the join below the aggregation by itself; if not, it meets no hot words.
+    to broadcast, Spark moves the join below the aggregation by itself; if not, far fewer rows are shuffled.
     """
-    listed = broadcast_if_small(stop_words.select(F.col("word").alias("_stop_word")))
-    return drop_custom_words(rows, custom, column).join(listed, F.col(column) == F.col("_stop_word"), "left_anti")
+    return join_word_list(drop_custom_words(rows, custom, column), stop_words.select("word"), "left_anti", column)
 
 
 def stem_words(rows: DataFrame, algorithm: str = "porter") -> DataFrame:

@@ -15,7 +15,7 @@ from shelfmine.operators.chapters import segment_chapters
 from shelfmine.operators.charts import top_bars_per_panel
 from shelfmine.operators.lines import attach_metadata, blocked_lines, with_neighbours, with_running_total
 from shelfmine.operators.ranking import number_rows, top_with_ties
-from shelfmine.operators.skew import salted_join, with_group_totals
+from shelfmine.operators.skew import join_word_list, salted_join, with_group_totals
 from shelfmine.sources.library import SCHEMAS, Library
 from shelfmine.streaming.lines import _first_copies
 from tests.support import LINE_SCHEMA, frame, in_order, rows_of, settings
@@ -49,6 +49,23 @@ def largest_share(result):
     return max(sizes) / sum(sizes)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_large_word_list_joins_like_a_plain_one(spark, as_if_huge, how):
+    words = random.Random(5).choices([None, "war", "war", "war", "sea", "unlisted"], k=200)
+    tokens = frame(spark, "pos int, word string", list(enumerate(words)))
+    entries = [("war", "fear"), ("war", "anger"), ("sea", "joy"), ("unused", "joy"), (None, "trust")]
+    labels = frame(spark, "word string, sentiment string", entries)
+    joined = join_word_list(tokens, labels, how)
+    assert joined.columns == ["pos", "word"] + ["sentiment"] * (how != "left_anti")
+    assert rows_of(joined) == rows_of(tokens.join(labels, "word", how), *joined.columns)
+
+
+def test_a_frequent_word_is_spread_when_its_list_is_too_large_to_broadcast(spark, as_if_huge):
+    tokens = spark.range(3000).select(F.col("id").alias("pos"), F.lit("war").alias("word"))
+    with settings(spark, TEN_PARTITIONS):
+        assert largest_share(join_word_list(tokens, frame(spark, "word string", [("war",)]))) < 0.3
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     keys = random.Random(3).choices([None, "hot", "hot", "hot", *"abcdefgh", "unknown"], k=300)
