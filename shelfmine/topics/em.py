@@ -214,7 +214,7 @@ def _step(phase: Phase, old: Estimate) -> Estimate:
         return replace(kept, done=True)
 
     theta, moments = phase.prior.mixtures(old.documents, old.moments, learn=True)
-    tile = old.tile.levelled() if phase.levelled else old.tile
+    tile = old.tile.levelled if phase.levelled else old.tile
     documents, terms, log_likelihood = tile.expect(theta, term_probabilities(old.terms, old.sizes))
     if not old.measured.any():
         trace, assigned = np.append(kept.trace, log_likelihood), np.append(kept.assigned, kept.terms.sum())

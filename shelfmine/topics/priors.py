@@ -4,12 +4,15 @@ Each turns topic ``counts``, with a row per topic and a column per document, int
 parameters through ``moments``: sums over all documents, which one pass gathers and the next one uses.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 INITIAL_CONCENTRATION = 5.0
 NO_MOMENTS = np.empty(0)
+# Long formulas are applied to about this many counts at a time, so that their intermediate results stay small.
+COUNTS_PER_BATCH = 16_000
 
 _DIGAMMA_SHIFT = 6
 
@@ -39,9 +42,10 @@ class Dirichlet:
 def concentration_moments(counts: np.ndarray, pseudo_count: float) -> np.ndarray:
     """Two sums over documents, whose ratio is a concentration that explains their topic ``counts`` better."""
     concentration = pseudo_count * len(counts)
-    by_topic = _digamma(counts + pseudo_count) - _digamma(pseudo_count)
+    unused = _digamma(pseudo_count)
+    by_topic = sum((_digamma(counts[:, batch] + pseudo_count) - unused).sum() for batch in _batches(counts))
     by_document = _digamma(counts.sum(axis=0) + concentration) - _digamma(concentration)
-    return np.array([pseudo_count * by_topic.sum(), by_document.sum()])
+    return np.array([pseudo_count * by_topic, by_document.sum()])
 
 
 @dataclass(frozen=True)
@@ -56,8 +60,14 @@ class LogisticNormal:
 
     def mixtures(self, counts: np.ndarray, moments: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """P(topic | document), and these documents' part of the next moments if the prior is to ``learn``."""
-        posterior = _Posterior(*self.normal(moments, len(counts)), counts, self.newton_steps)
-        return _normalized(_exp(posterior.means)), posterior.moments() if learn else NO_MOMENTS
+        mean, covariance = self.normal(moments, len(counts))
+        precision, theta = np.linalg.inv(covariance), np.empty(counts.shape, order="F")
+        learnt = np.zeros(1 + mean.size + covariance.size)
+        for batch in _batches(counts):
+            posterior = _Posterior(mean, precision, np.ascontiguousarray(counts[:, batch]), self.newton_steps)
+            theta[:, batch] = _normalized(_exp(posterior.means))
+            learnt += posterior.moments()
+        return theta, learnt if learn else NO_MOMENTS
 
     def normal(self, moments: np.ndarray, topics: int) -> tuple[np.ndarray, np.ndarray]:
         """The prior's mean and covariance, from the number, sum and summed squares of the posteriors."""
@@ -73,9 +83,9 @@ Prior = Dirichlet | LogisticNormal
 class _Posterior:
     """Independent normal approximations to the log topic weights of each document."""
 
-    def __init__(self, mean: np.ndarray, covariance: np.ndarray, counts: np.ndarray, steps: int):
+    def __init__(self, mean: np.ndarray, precision: np.ndarray, counts: np.ndarray, steps: int):
         self._mean = mean[:, None]
-        self._precision = np.linalg.inv(covariance)
+        self._precision = precision
         self._own_precision = np.diag(self._precision)[:, None]
         # Starting from the smoothed counts spares carrying the posteriors from one iteration to the next.
         expected = _exp(self._mean)
@@ -99,10 +109,16 @@ class _Posterior:
         return np.concatenate([[self.means.shape[1]], self.means.sum(axis=1), squares.ravel()])
 
 
+def _batches(counts: np.ndarray) -> Iterator[slice]:
+    step = max(COUNTS_PER_BATCH // len(counts), 1)
+    return (slice(first, first + step) for first in range(0, counts.shape[1], step))
+
+
 def _digamma(x: np.ndarray | float) -> np.ndarray:
     """The derivative of ln Γ(x) for positive x: its asymptotic series, taken where it has converged."""
     z = x + _DIGAMMA_SHIFT
-    shifted = np.log(z) - 1 / (2 * z) - 1 / (12 * z**2) + 1 / (120 * z**4) - 1 / (252 * z**6)
+    inverse_square = 1 / z**2
+    shifted = np.log(z) - 1 / (2 * z) - inverse_square * (1 / 12 - inverse_square * (1 / 120 - inverse_square / 252))
     return shifted - sum(1 / (x + step) for step in range(_DIGAMMA_SHIFT))
 
 

@@ -9,6 +9,7 @@ large, which makes the least traffic.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from shelfmine.workspace import materialize
 CELLS_PER_TILE = 500_000
 # A matrix that needs several tiles gets at least this many, so that a pass keeps more cores busy.
 MIN_SPREAD = 8
+# The topics of about this many cells are worked on at once, which keeps them in the processor's cache.
+CELLS_PER_BATCH = 2048
 
 DOCUMENTS, TERMS, TOTALS = "documents", "terms", "totals"
 SHAPE = ["corpus", "rows", "columns"]
@@ -43,6 +46,7 @@ class Tile:
     counts: np.ndarray
     levels: np.ndarray
 
+    @cached_property
     def levelled(self) -> "Tile":
         """The same cells with every document weighted by its number of distinct terms, and the same corpus total."""
         return replace(self, counts=self.counts * self.levels[self.documents])
@@ -53,14 +57,25 @@ class Tile:
 
     def expect(self, theta: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """The expected topic counts by document and by term, and the log-likelihood of the cells."""
-        probability = sum(self.joint(theta, beta))
+        mixtures, words = np.ascontiguousarray(theta.T), np.ascontiguousarray(beta.T)
+        by_document, by_term, probability = np.zeros_like(mixtures), np.zeros_like(words), np.empty(len(self.counts))
+        for documents, cells in self._document_batches:
+            own, used = mixtures[documents], words.take(self.terms[cells], axis=0)
+            probability[cells] = chances = (used @ own[:, :, None])[:, :, 0]
+            by_document[documents] = own * ((self.counts[cells] / chances)[:, None] @ used)[:, 0]
         scale = self.counts / probability
-        by_document, by_term = np.empty_like(theta), np.empty_like(beta)
-        for topic, shares in enumerate(self.joint(theta, beta)):
-            shares *= scale
-            by_document[topic] = np.bincount(self.documents, shares, theta.shape[1])
-            by_term[topic] = np.bincount(self.terms, shares, beta.shape[1])
-        return by_document, by_term, np.sum(self.counts * np.log(probability))
+        for terms, cells in self._term_batches:
+            users = mixtures.take(self.documents[cells], axis=0)
+            by_term[terms] = words[terms] * (scale[cells][:, None] @ users)[:, 0]
+        return by_document.T, by_term.T, np.sum(self.counts * np.log(probability))
+
+    @cached_property
+    def _document_batches(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return list(_batches(self.documents))
+
+    @cached_property
+    def _term_batches(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return list(_batches(self.terms))
 
 
 @dataclass(frozen=True)
@@ -135,6 +150,18 @@ def tiled(counts: DataFrame, group: str | None = None, min_documents: int = 1) -
         tiles.unpersist()
 
 
+def _batches(owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Members that own equally many cells, with a row of cells for each, so that sums become matrix products."""
+    by_owner, sizes = np.argsort(owners, kind="stable"), np.bincount(owners)
+    starts, by_size = np.cumsum(sizes) - sizes, np.argsort(sizes, kind="stable")
+    distinct, firsts = np.unique(sizes[by_size], return_index=True)
+    for size, alike in zip(distinct.tolist(), np.split(by_size, firsts[1:])):
+        if size:
+            step = max(CELLS_PER_BATCH // size, 1)
+            for members in np.split(alike, range(step, len(alike), step)):
+                yield members, by_owner[starts[members, None] + np.arange(size)]
+
+
 def _shapes(members: DataFrame) -> DataFrame:
     is_term = F.col("side") == TERMS
     sizes = members.groupBy("corpus").agg(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmine.sources.versions import Versions
-from shelfmine.topics import em, fitting, inference, selection, tiles
+from shelfmine.topics import em, fitting, priors, inference, selection, tiles
 from shelfmine.topics.fitting import fit_correlated_topics, fit_lda, fit_lda_per_group
 from shelfmine.topics.inference import infer_mixtures
 from shelfmine.topics.model import TopicModel
@@ -179,6 +179,28 @@ def test_empty_blocks_and_tiles_do_no_harm(spark, monkeypatch, short_start):
     assert_same_model(whole, fit_lda(counts, 2, seed=1, iterations=2))
 
 
+def test_expected_counts_equal_those_of_the_dense_matrix(monkeypatch):
+    monkeypatch.setattr(tiles, "CELLS_PER_BATCH", 7)
+    dice = np.random.default_rng(1)
+    matrix = dice.integers(1, 9, (30, 40)) * (dice.random((30, 40)) < np.linspace(0, 0.4, 30)[:, None])
+    theta, beta = dice.random((4, 30)), dice.random((4, 40))
+    tile = tiles.Tile(0, 0, *np.nonzero(matrix), matrix[matrix > 0], np.ones(30))
+    joint = theta[:, :, None] * beta[:, None, :]
+    shares = matrix * joint / joint.sum(axis=0)
+    by_document, by_term, log_likelihood = tile.expect(theta, beta)
+    assert by_document == pytest.approx(shares.sum(axis=2)) and by_term == pytest.approx(shares.sum(axis=1))
+    assert log_likelihood == pytest.approx(np.sum(matrix * np.log(joint.sum(axis=0))))
+
+
+@pytest.mark.parametrize("prior", [priors.Dirichlet(), priors.LogisticNormal()])
+def test_mixtures_do_not_depend_on_batches(monkeypatch, prior):
+    topic_counts = np.random.default_rng(1).exponential(5, (4, 50))
+    whole = prior.mixtures(topic_counts, priors.NO_MOMENTS, learn=True)
+    monkeypatch.setattr(priors, "COUNTS_PER_BATCH", 12)
+    for found, expected in zip(prior.mixtures(topic_counts, priors.NO_MOMENTS, learn=True), whole):
+        assert found == pytest.approx(expected, rel=1e-10)
+
+
 def test_a_huge_document_is_spread_over_tiles(spark, monkeypatch):
     monkeypatch.setattr(tiles, "CELLS_PER_TILE", 200)
     with tiles.tiled(frame(spark, COUNT_SCHEMA, GIANT)) as grid:
