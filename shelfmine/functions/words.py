@@ -11,6 +11,7 @@ _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
 # Character classes of the default word boundaries in Unicode Standard Annex 29.
 _MARKS = r"[\p{M}\p{Cf}&&[^\u200b]]*+"
 _UNSPACED = r"\p{IsIdeographic}\p{IsHiragana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+IDEOGRAPH = r"[\p{IsIdeographic}&&[\p{L}\p{Nl}]]"
 _KATAKANA = r"\p{IsKatakana}ーｰ"
 _LETTERS = rf"(?:[\p{{L}}\p{{Nl}}&&[^{_UNSPACED}{_KATAKANA}]]{_MARKS})++"
 _DIGITS = rf"(?:\p{{Nd}}{_MARKS})++"
@@ -51,6 +52,12 @@ def unicode_words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_UNICODE_WORD_PATTERN), 0)
 
 
+def ideographs_ahead(text: Column | str, limit: int) -> Column:
+    """For each of the `unicode_words`, the run of up to ``limit`` ideographs that starts with it. It may be empty."""
+    pattern = rf"(?=({IDEOGRAPH}{{0,{limit}}}+))(?:{_UNICODE_WORD_PATTERN})"
+    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 1)
+
+
 def word_columns(size: int) -> list[str]:
     """Names of the places in a run of ``size`` words: ``word1``, ``word2`` and so on."""
     return [f"word{place}" for place in range(1, size + 1)]

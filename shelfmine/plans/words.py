@@ -19,6 +19,7 @@ from shelfmine.operators.frequency import (
 )
 from shelfmine.operators.lines import attach_metadata
 from shelfmine.operators.ranking import falling, first_rows, number_rows
+from shelfmine.operators.segmentation import tokenize_by_dictionary
 from shelfmine.operators.tokens import remove_stop_words, stem_words, tokenize_words
 from shelfmine.sources.library import BookIds, Library, OwnStopWords
 from shelfmine.workspace import materialize
@@ -38,6 +39,12 @@ def unspaced_script_tokens(spark: SparkSession, input_dir: str, book_ids: BookId
     return tokenize_words(corpora.all_lines(library), unicode_words)
 
 
+def dictionary_word_tokens(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
+    """Every word of every line, with runs of ideographs cut into the likeliest words of a dictionary."""
+    library = Library(spark, input_dir, book_ids)
+    return tokenize_by_dictionary(corpora.all_lines(library), library.table("unspaced_words"))
+
+
 def stemmed_tokens(
     spark: SparkSession, input_dir: str, book_ids: BookIds = None, heading: str = HEADING_PATTERN
 ) -> DataFrame:

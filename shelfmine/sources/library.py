@@ -20,6 +20,7 @@ SCHEMAS = {
     "reading_list": "entry_id bigint, title string",
     "stop_words": "word string, lexicon string",
     "emotion_lexicon": "word string, sentiment string, flag int",
+    "unspaced_words": "word string, cost int",
     "model_terms": "model_id bigint, topic int, term string, beta double",
     "model_documents": "model_id bigint, document string, topic int, gamma double, doc_length bigint",
     "sweep_samples": "sweep_id bigint, topics int, iteration int, log_likelihood double",
