@@ -23,9 +23,8 @@ PLANTED = [
 
 
 def write_inputs(spark, folder, rows):
-    docs = with_clashes(documents(spark, rows), "n_lines", "kept", "ids").selectExpr(
-        "*", "bigint(length(text)) n_chars"
-    )
+    docs = with_clashes(documents(spark, rows), "n_lines", "kept", "ids")
+    docs = docs.selectExpr("*", "bigint(length(text)) n_chars")
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
     return docs

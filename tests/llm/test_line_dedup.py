@@ -43,9 +43,8 @@ def plain_result(rows, chunking=Chunking()):
         kept = []
         for lines in plain_chunks(text, chunking):
             chunk = "\n".join(lines)
-            if chunk not in seen or len(chunk.encode()) < chunking.min_bytes or sum(
-                map(bool, map(words_of, lines))
-            ) < 2:
+            removable = len(chunk.encode()) >= chunking.min_bytes and sum(bool(words_of(line)) for line in lines) >= 2
+            if chunk not in seen or not removable:
                 kept += lines
             seen.add(chunk)
         total, left = text.count("\n") + 1, "\n".join(kept)
@@ -85,9 +84,8 @@ def test_a_shifted_passage_goes_and_everything_else_stays(spark):
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda column: F.hash(column).cast("long") * 0)
     texts = ["\n".join(lines(seed, 3)) for seed in (0, 10, 0)]
-    assert rows_of(
-        remove_repeated_chunks(documents(spark, enumerate(texts))), "doc_id", "n_removed_lines"
-    ) == [(0, 0), (1, 0), (2, 3)]
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert rows_of(cleaned, "doc_id", "n_removed_lines") == [(0, 0), (1, 0), (2, 3)]
 
 
 def test_a_text_of_very_many_lines(spark):

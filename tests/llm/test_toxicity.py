@@ -60,25 +60,21 @@ def test_scores_are_normalised_by_length(spark):
     assert scored.columns == [*docs.columns, "predicted", "n_matches", "terms"]
     rows = scored.collect()
     assert len(rows) == len(ODD_DOCS) + 3 and {row.density for row in rows} == {"mine"}
+    expected = {100: (4, ["dolt", "oaf*"]), 101: (3, ["dolt"]), 102: (0.02, ["dolt", "oaf*"])}
     for row in rows:
-        density, terms = {
-            100: (4, ["dolt", "oaf*"]), 101: (3, ["dolt"]), 102: (0.02, ["dolt", "oaf*"])
-        }.get(row.doc_id, (0, []))
-        assert (row.score, row.predicted, row.terms) == (
-            pytest.approx(1 / (1 + math.exp(4 - density))), row.doc_id == 100, terms
-        )
+        density, terms = expected.get(row.doc_id, (0, []))
+        assert row.score == pytest.approx(1 / (1 + math.exp(4 - density)))
+        assert (row.predicted, row.terms) == (row.doc_id == 100, terms)
 
 
 def test_learning_finds_planted_terms_and_their_harmless_phrase(spark):
     dice, rows, labels = random.Random(2), [], []
     for doc_id in range(600):
         toxic = doc_id % 4 == 0
-        extras = dice.choices(
-            ["wazzock", "w4zzock", "zonkwit"], k=3
-        ) if toxic else ["wazzock cheese"] * (doc_id % 50 == 1)
-        rows.append(
-            (doc_id, " ".join([prose(doc_id, 60), *(f"{extra} {prose(dice.random(), 9)}" for extra in extras)]))
-        )
+        harmless = ["wazzock cheese"] * (doc_id % 50 == 1)
+        extras = dice.choices(["wazzock", "w4zzock", "zonkwit"], k=3) if toxic else harmless
+        endings = [f"{extra} {prose(dice.random(), 9)}" for extra in extras]
+        rows.append((doc_id, " ".join([prose(doc_id, 60), *endings])))
         labels.append((doc_id, int(toxic)))
     odd_labels = [(None, 1), (1, None), (2, 7), (4, 0), (4, 1), (9999, 1)]
     docs = with_clashes(documents(spark, [*rows, rows[0], (8, None), (None, "zonkwit")]), "toxic")
