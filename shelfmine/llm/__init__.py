@@ -2,5 +2,5 @@
 
 The operators take a DataFrame with ``doc_id bigint`` and ``text string``. Ids may be null or repeat. Operators that
 return their input's columns replace those that have the name of a result column, and leave all others alone.
-Nothing else in the library depends on this package.
+Those on conversations take ``conv_id, turn, role, text``. Nothing else in the library depends on this package.
 """

@@ -1,16 +1,20 @@
 """Each operator with its production settings, on the whole of its table in an input folder.
 
-The tables are ``documents`` (``doc_id, text``), ``benchmark`` (``item_id, text``), ``labels`` (``doc_id, toxic``) and
-``pages`` (``page_id, url``). Where an operator makes large arrays of ids, the result has their checksums.
+The tables are ``documents`` (``doc_id, text``), ``benchmark`` (``item_id, text``), ``labels`` (``doc_id, toxic``),
+``pages`` (``page_id, url``) and ``conversations`` (``conv_id, turn, role, text``). Where an operator makes large arrays
+of ids, the result has their checksums.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmine.llm.conversation_repair import repair_conversations
 from shelfmine.llm.decontamination import flag_contaminated
 from shelfmine.llm.language_model import score_documents
 from shelfmine.llm.line_dedup import remove_repeated_chunks
+from shelfmine.llm.order_minhash import add_fingerprints
 from shelfmine.llm.packing import pack_documents
+from shelfmine.llm.prefix_trie import build_prefix_trie
 from shelfmine.llm.quality import measure_quality
 from shelfmine.llm.sharding import assign_shards, shard_of
 from shelfmine.llm.simhash import find_near_duplicates
@@ -99,6 +103,22 @@ def rendezvous_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     return assigned.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's Order MinHash fingerprint in hexadecimal."""
+    prints = add_fingerprints(_documents(spark, input_dir))
+    return prints.select("doc_id", F.lower(F.hex("fingerprint")).alias("fingerprint"))
+
+
+def repaired_turns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The turns of each conversation after its cheapest repair, with the edit behind each."""
+    return repair_conversations(Library(spark, input_dir).as_stored("conversations")).turns()
+
+
+def conversation_prefixes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and how much text that saves."""
+    return build_prefix_trie(Library(spark, input_dir).as_stored("conversations")).nodes()
+
+
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return Library(spark, input_dir).texts("documents").select("doc_id", "text")
 
