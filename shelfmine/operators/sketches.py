@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmine.functions.words import word_runs, words
+from shelfmine.workspace import materialize
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14
@@ -28,23 +29,18 @@ def estimate_vocabulary_sizes(lines: DataFrame, by: Sequence[str]) -> DataFrame:
 def frequent_items(rows: DataFrame, item: str, support: float) -> DataFrame:
     """``item, n, total`` for the strings that make up a share ``support`` of the non-null values.
 
-    Each task keeps a sketch of about ``14 / support`` counters, and only those are shuffled and merged, in two
-    levels. No frequent item is missed, and ``n`` exceeds the true count by less than ``total * support / 4``.
+    Each task keeps a sketch of about ``21 / support`` counters. Only those are shuffled: they are merged in at most
+    `SKETCH_GROUPS` groups, whose estimates are then added up. No frequent item is missed, and ``n`` is off by less than
+    ``total * support / 4``. No values give no rows.
     """
-    # A sketch of m counters is off by at most 3.5 / m of the total.
-    counters, listed = F.lit(math.ceil(14 / support)), F.lit(math.ceil(2 / support))
+    # A sketch of m counters is off by at most 2.625 / m of its total, and lists all items above twice that.
+    counters = F.lit(math.ceil(21 / support))
     values = rows.select(item).dropna().withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
-    groups = values.groupBy("group").agg(
-        F.call_function("approx_top_k_accumulate", F.col(item), counters).alias("sketch"), F.count("*").alias("total")
-    )
-    merged = groups.agg(
-        F.call_function(
-            "approx_top_k_combine", F.col("sketch"), counters
-        ).alias("sketch"), F.sum("total").alias("total")
-    )
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
-    estimates = merged.select(F.inline(leaders).alias(item, "n"), "total")
-    return estimates.where(F.col("n") >= F.col("total") * (support * 3 / 4))
+    leaders = F.call_function("approx_top_k", F.col(item), counters, counters).alias("leaders")
+    groups = materialize(values.groupBy("group").agg(leaders, F.count("*").alias("total")))
+    estimates = groups.select(F.inline("leaders").alias(item, "n")).groupBy(item).agg(F.sum("n").alias("n"))
+    totalled = estimates.withColumn("total", groups.agg(F.sum("total")).scalar())
+    return totalled.where(F.col("n") >= F.col("total") * (support * 3 / 4))
 
 
 def count_quantiles(counts: DataFrame, permilles: Sequence[int], accuracy: int = 10_000) -> DataFrame:
