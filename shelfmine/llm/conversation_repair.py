@@ -91,7 +91,7 @@ def _with_context(split: DataFrame, length: int) -> DataFrame:
     new = firsts.groupBy("conv_id", F.expr(f"number DIV {length} AS segment")).agg(
         F.collect_list((F.col("number") % length).cast("int")).alias("new_places")
     )
-    last = F.element_at("turns", -1).dropFields("text").alias("before")
+    last = F.try_element_at("turns", F.lit(-1)).dropFields("text").alias("before")
     previous = split.select("conv_id", (F.col("segment") + 1).alias("segment"), last)
     is_new = F.transform("turns", lambda _, place: F.array_contains(F.coalesce("new_places", F.array()), place))
     return split.join(new, SEGMENT, "left").join(previous, SEGMENT, "left").withColumn("is_new", is_new)

@@ -25,7 +25,7 @@ DIGESTS_PER_BATCH = 10_000
 
 
 class Segments(NamedTuple):
-    """Rows of ``conv_id, segment, n_segments, turns``. Every segment but a conversation's last has ``length`` turns.
+    """Rows of ``conv_id, segment, n_segments, turns``. Segments have ``length`` turns, and a last one always fewer.
 
     ``whole`` has the conversations of a single segment, and ``split`` the others, if there are any.
     """
@@ -53,14 +53,14 @@ def in_segments(turns: DataFrame, conv_ids: DataFrame | None = None) -> Segments
     """
     fields = [name for name in turns.columns if name != "conv_id"]
     sizes = turns.groupBy("conv_id").agg(F.count("*").alias("n_turns"))
-    long = stage(sizes.where(F.col("n_turns") > SEGMENT_TURNS))
+    long = stage(sizes.where(F.col("n_turns") >= SEGMENT_TURNS))
     rows, split = turns.select("conv_id", F.struct(*fields).alias("item")), None
     if conv_ids is not None:
-        listed = conv_ids.select(F.col("conv_id").cast("long")).dropna()
+        listed = conv_ids.select(F.col("conv_id").cast("long")).dropna().distinct()
         rows = rows.unionByName(listed, allowMissingColumns=True)
     if not long.isEmpty():
         sized = salted_join(rows, long, ["conv_id"], ["item"], size="n_turns")
-        rows, split = sized.where(F.isnull("n_turns")), _cut(sized.dropna(subset=["n_turns", "item"]))
+        rows, split = sized.where(F.isnull("n_turns")), _cut(sized.dropna(subset=["n_turns", "item"]), long)
     place = {"segment": F.lit(0).cast("long"), "n_segments": F.lit(1).cast("long")}
     return Segments(_gathered(rows.withColumns(place)), split, SEGMENT_TURNS)
 
@@ -91,16 +91,16 @@ def sha256_by_key(pieces: DataFrame, key: str, order: Sequence[str], separator:
     return ordered.select(key, F.col("text").cast("binary")).mapInArrow(hash_in_order, schema)
 
 
-def _cut(rows: DataFrame) -> DataFrame:
-    """The segments of long conversations, from a sort by range in which even equal rows are spread over tasks."""
+def _cut(rows: DataFrame, long: DataFrame) -> DataFrame:
+    """The segments of ``long`` conversations, from a sort by range in which even equal rows are spread over tasks."""
     told_apart = stage(rows.withColumn("copy", F.monotonically_increasing_id()))
     numbered = number_rows(told_apart, ["conv_id", "item", "copy"], "number")
     placed = with_group_totals(numbered, ["conv_id"], ["number"], first=F.min("number"))
-    place = {
-        "segment": F.expr(f"(number - first) DIV {SEGMENT_TURNS}"),
-        "n_segments": F.ceil(F.col("n_turns") / SEGMENT_TURNS),
-    }
-    return stage(_gathered(placed.withColumns(place)))
+    placed = placed.selectExpr("conv_id", "n_turns", "number - first AS place", "item")
+    # A row without an item follows the last turn, so that a segment is opened for it if the one before is full.
+    closed = placed.unionByName(long.withColumn("place", F.col("n_turns")), allowMissingColumns=True)
+    segment = f"place DIV {SEGMENT_TURNS} AS segment", f"n_turns DIV {SEGMENT_TURNS} + 1 AS n_segments"
+    return stage(_gathered(closed.selectExpr("*", *segment)))
 
 
 def _gathered(rows: DataFrame) -> DataFrame:

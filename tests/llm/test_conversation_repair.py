@@ -123,7 +123,7 @@ def test_odd_and_jumbled_conversations(spark, costs):
 def test_long_conversations_are_repaired_in_segments_with_the_same_result(spark, monkeypatch, as_if_huge):
     monkeypatch.setattr(conversations, "SEGMENT_TURNS", 4)
     blanks = [(60, turn, "user", " ") for turn in range(9)]
-    rows, costs = ODD_TURNS + blanks + jumble(2, [3, 4, 5, 8, 16, 17, 40, 64]), Costs(insert=2)
+    rows, costs = ODD_TURNS + blanks + jumble(2, [3, 4, 5, 8, 16, 17, 40, 63]), Costs(insert=2)
     repair = repair_conversations(turns(spark, rows), ids(spark, [50, 107]), costs)
     assert outcome(repair) == plain_repair(rows, [50], costs)
     assert repair.segments.agg(F.max("n_segments")).first()[0] == 16
