@@ -3,11 +3,13 @@
 Documents and items are joined on seeds, the hashes of all runs of a few words. Every tile consists of shared seeds,
 so they bound how much of an item a document can cover. Only the pairs whose bound is high enough are tiled.
 
-Words are split at white space and compared in lower case, without anything but their letters, marks and digits.
+Words are split at white space and compared in lower case, without anything but their letters, marks and digits. In
+scripts that are written without spaces, each letter is a word.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfmine.functions.numeric import ordered_list
 from shelfmine.llm.arrays import HASH_BASE, Words, as_lists, bounds_of, ranges, text_blocks
 from shelfmine.llm.rows import carry, document_key, restore
 from shelfmine.llm.tiling import Tile, greedy_tiles
-from shelfmine.operators.skew import broadcast_if_small, salted_join
+from shelfmine.operators.skew import broadcast_if_small, salted_join, with_group_totals
 from shelfmine.workspace import stage
 
 # A benchmark of up to this much text is broadcast, and the corpus is not shuffled. A larger one is joined by partition.
 MAX_BROADCAST_BYTES = 16 << 20
 SIEVE_BITS = 24
+UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
 
+_UNSPACED_LETTER = "[" + "".join(rf"\p{{{script}}}" for script in UNSPACED_SCRIPTS) + r"]\pM*"
 _KEY = pa.struct({"anonymous": pa.bool_(), "doc_id": pa.int64(), "digest": pa.int64()})
 _TILES = pa.list_(pa.struct(dict.fromkeys(Tile._fields, pa.int64())))
 _OVERLAP = pa.schema({"key": _KEY, "item_id": pa.int64(), "coverage": pa.float64(), "tiles": _TILES})
@@ -33,7 +38,10 @@ _OVERLAP = pa.schema({"key": _KEY, "item_id": pa.int64(), "coverage": pa.float64
 
 @dataclass(frozen=True)
 class Tiling:
-    """Tiles have at least ``min_match`` words. A document holds an item if they cover ``min_coverage`` of its words."""
+    """Tiles have at least ``min_match`` words. A document holds an item if they cover ``min_coverage`` of its words.
+
+    An item that is shorter than that has itself as its only tile.
+    """
 
     min_match: int = 5
     min_coverage: float = 0.5
@@ -46,8 +54,8 @@ class Tiling:
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """``doc_id, item_id, coverage, tiles`` for every document and every item (``item_id, text``) that it holds.
 
-    A tile is ``item_start, doc_start, length``, in words. Texts of any length are searched whole. Null texts, and
-    texts or items of fewer words than a tile, match nothing. Rows equal in id and text count once, on either side,
+    A tile is ``item_start, doc_start, length``, in words. Texts of any length are searched whole. Texts and
+    items that are null or have no words match nothing. Rows equal in id and text count once, on either side,
     and null ids are passed on. Without documents or items there are no rows. Other columns are ignored.
     """
     return _overlaps(docs, benchmark, tiling).select("key.doc_id", "item_id", "coverage", "tiles")
@@ -76,19 +84,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
 
 
 class _Passages:
-    """Texts as ragged word hashes, and the seed at every word that enough others follow in its text."""
-
-    def __init__(self, texts: pa.Array, min_match: int):
-        split = Words.of(texts)
-        # The two letters that do not come back from upper case as they were.
-        folded = pc.replace_substring(pc.replace_substring(pc.utf8_lower(split.vocabulary), "ß", "ss"), "ς", "σ")
-        plain = split.spelled(pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", ""))
-        self.words, self.bounds = plain.hashes(), plain.bounds
-        n_seeds = np.maximum(np.diff(self.bounds) - min_match + 1, 0)
-        self.seed_bounds, starts = bounds_of(n_seeds), ranges(self.bounds[:-1], n_seeds)
-        self.seeds = self.words[starts]
-        for step in range(1, min_match):
-            self.seeds = self.seeds * HASH_BASE + self.words[starts + step]
+    """Texts as ragged word hashes, and the seed of ``width`` words at every word that enough others follow."""
+
+    def __init__(self, words: np.ndarray, bounds: np.ndarray, width: int):
+        self.words, self.bounds = words, bounds
+        n_seeds = np.maximum(np.diff(bounds) - width + 1, 0)
+        self.seed_bounds, starts = bounds_of(n_seeds), ranges(bounds[:-1], n_seeds)
+        self.seeds = words[starts]
+        for step in range(1, width):
+            self.seeds = self.seeds * HASH_BASE + words[starts + step]
 
     def __getitem__(self, row: int) -> tuple[np.ndarray, np.ndarray]:
         words, seeds = self.bounds, self.seed_bounds
@@ -96,13 +100,29 @@ class _Passages:
 
 
 class _SeedIndex:
-    """Benchmark items, to be looked up by their seeds."""
-
-    def __init__(self, items: pa.StructArray, tiling: Tiling):
-        self._tiling, self._ids = tiling, items.field("item_id")
-        self._items = _Passages(items.field("text"), tiling.min_match)
-        self._places = np.argsort(self._items.seeds)
-        self.seeds = self._items.seeds[self._places]
+    """The benchmark items whose shortest tiles have the same ``width``, to be looked up by their seeds."""
+
+    def __init__(self, ids: pa.Array, items: _Passages, width: int, min_coverage: float):
+        self._ids, self._items, self.width, self._min_coverage = ids, items, width, min_coverage
+        self._places = np.argsort(items.seeds)
+        self.seeds = items.seeds[self._places]
+
+    @classmethod
+    def of(cls, items: pa.StructArray, tiling: Tiling) -> Iterator["_SeedIndex"]:
+        """An index for each width that some item needs."""
+        words, bounds = _hashed_words(items.field("text"))
+        lengths = np.diff(bounds)
+        widths = np.minimum(lengths, tiling.min_match)
+        for width in np.unique(widths[widths > 0]).tolist():
+            rows = np.flatnonzero(widths == width)
+            passages = _Passages(words[ranges(bounds[rows], lengths[rows])], bounds_of(lengths[rows]), width)
+            yield cls(items.field("item_id").take(rows), passages, width, tiling.min_coverage)
+
+    def likely_rows(self, docs: _Passages) -> np.ndarray:
+        """The documents that share a seed with some item."""
+        hits = np.flatnonzero(self._sieve[docs.seeds >> (64 - SIEVE_BITS)])
+        nearest = self.seeds[np.searchsorted(self.seeds, docs.seeds[hits], side="right") - 1]
+        return np.unique(np.searchsorted(docs.seed_bounds, hits[nearest == docs.seeds[hits]], side="right") - 1)
 
     def overlaps(self, words: np.ndarray, seeds: np.ndarray) -> Iterator[dict]:
         """The ``item_id``, ``coverage`` and ``tiles`` of each item that a document with these words and seeds holds."""
@@ -111,12 +131,12 @@ class _SeedIndex:
         for item in self._candidates(seeds):
             item_words, item_seeds = self._items[item]
             # Only words in shared seeds can be tiled. The word after each stays, so that no run joins the next one.
-            near = np.unique(order[_matches(ranked, item_seeds), None] + np.arange(self._tiling.min_match + 1))
+            near = np.unique(order[_matches(ranked, item_seeds), None] + np.arange(self.width + 1))
             near = near[near < len(words)]
             excerpt = np.where(np.diff(near, append=len(words)) > 1, np.uint64(0), words[near])
-            tiles = greedy_tiles(item_words, excerpt, self._tiling.min_match)
+            tiles = greedy_tiles(item_words, excerpt, self.width)
             coverage = sum(tile.length for tile in tiles) / len(item_words)
-            if coverage >= self._tiling.min_coverage:
+            if coverage >= self._min_coverage:
                 placed = sorted(tile._replace(doc_start=int(near[tile.doc_start])) for tile in tiles)
                 yield {"item_id": self._ids[item].as_py(), "coverage": coverage, "tiles": placed}
 
@@ -124,11 +144,26 @@ class _SeedIndex:
         """The items of which enough words lie in one of these ``seeds``."""
         places = np.sort(self._places[_matches(self.seeds, seeds)])
         item = np.searchsorted(self._items.seed_bounds, places, side="right") - 1
-        width = self._tiling.min_match
-        new_words = np.minimum(np.diff(places + item * width, prepend=-width), width)
+        new_words = np.minimum(np.diff(places + item * self.width, prepend=-self.width), self.width)
         items, index = np.unique(item, return_inverse=True)
         lengths = self._items.bounds[items + 1] - self._items.bounds[items]
-        return items[np.bincount(index, new_words) / lengths >= self._tiling.min_coverage]
+        return items[np.bincount(index, new_words) / lengths >= self._min_coverage]
+
+    @cached_property
+    def _sieve(self) -> np.ndarray:
+        """A table of the seeds' leading bits, which spares nearly all seeds of the corpus a binary search."""
+        sieve = np.zeros(1 << SIEVE_BITS, bool)
+        sieve[self.seeds >> (64 - SIEVE_BITS)] = True
+        return sieve
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all texts, and their bounds."""
+    split = Words.of(pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \0 "))
+    # The two letters that do not come back from upper case as they were.
+    folded = pc.replace_substring(pc.replace_substring(pc.utf8_lower(split.vocabulary), "ß", "ss"), "ς", "σ")
+    plain = split.spelled(pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", ""))
+    return plain.hashes(), plain.bounds
 
 
 def _matches(ranked: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -151,19 +186,15 @@ def _by_broadcast(texts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFra
     shared = texts.sparkSession.sparkContext.broadcast(items.toArrow()["item"].combine_chunks())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _SeedIndex(shared.value, tiling)
-        # A table of the seeds' leading bits spares nearly all seeds of the corpus a binary search.
-        sieve = np.zeros(1 << SIEVE_BITS, bool)
-        sieve[index.seeds >> (64 - SIEVE_BITS)] = True
+        indexes = list(_SeedIndex.of(shared.value, tiling))
         for batch in batches:
             for block in text_blocks(batch["text"]):
-                keys, docs = batch["key"][block], _Passages(batch["text"][block], tiling.min_match)
-                hits = np.flatnonzero(sieve[docs.seeds >> (64 - SIEVE_BITS)])
-                nearest = index.seeds[np.searchsorted(index.seeds, docs.seeds[hits], side="right") - 1]
-                hits = hits[nearest == docs.seeds[hits]]
-                rows = np.unique(np.searchsorted(docs.seed_bounds, hits, side="right") - 1)
-                found = [{"key": keys[row].as_py()} | one for row in rows for one in index.overlaps(*docs[row])]
-                yield pa.RecordBatch.from_pylist(found, _OVERLAP)
+                keys, words = batch["key"][block], _hashed_words(batch["text"][block])
+                for index in indexes:
+                    docs = _Passages(*words, index.width)
+                    rows = index.likely_rows(docs)
+                    found = [{"key": keys[row].as_py()} | one for row in rows for one in index.overlaps(*docs[row])]
+                    yield pa.RecordBatch.from_pylist(found, _OVERLAP)
 
     return texts.mapInArrow(search, from_arrow_schema(_OVERLAP))
 
@@ -171,23 +202,19 @@ def _by_broadcast(texts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFra
 def _by_shuffle(texts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
     """Join the seeds by partition, and bring each document together with the items that it may hold."""
     items = stage(items.withColumn("number", F.monotonically_increasing_id()))
-    seeded = items.select("number", _seeds(F.col("item.text"), tiling).alias("seeds"))
-    n_words = F.size("seeds") + tiling.min_match - 1
-    item_seeds = seeded.select("number", n_words.alias("n_words"), F.explode_outer("seeds").alias("seed"))
-    doc_seeds = texts.select("key", F.explode_outer(F.array_distinct(_seeds(F.col("text"), tiling))).alias("seed"))
-    # Both sides are plain shuffles, so Spark splits the partitions of frequent seeds.
-    pairs = doc_seeds.join(item_seeds, "seed").groupBy("key", "number", "n_words").count()
-    likely = pairs.where(F.col("count") * tiling.min_match / F.col("n_words") >= tiling.min_coverage)
+    pairs = _shared_seeds(texts, items, tiling).groupBy("key", "number", "needed").count()
+    likely = pairs.where(F.col("count") >= F.col("needed"))
     candidates = salted_join(stage(likely.select("key", "number")), items, ["number"], ["key"], how="inner")
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch["text"]):
-                docs = _Passages(batch["text"][block], tiling.min_match)
+                docs = cache(partial(_Passages, *_hashed_words(batch["text"][block])))
                 found = [
                     {"key": key.as_py()} | one
                     for row, (key, held) in enumerate(zip(batch["key"][block], batch["items"][block]))
-                    for one in _SeedIndex(held.values, tiling).overlaps(*docs[row])
+                    for index in _SeedIndex.of(held.values, tiling)
+                    for one in index.overlaps(*docs(index.width)[row])
                 ]
                 yield pa.RecordBatch.from_pylist(found, _OVERLAP)
 
@@ -195,13 +222,53 @@ def _by_shuffle(texts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame
     return texts.join(per_document, "key").mapInArrow(tile, from_arrow_schema(_OVERLAP))
 
 
-def _seeds(text: Column, tiling: Tiling) -> Column:
-    @F.arrow_udf("array<long>")
+def _shared_seeds(texts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
+    """``key, number, needed``: a row for each seed that a document shares with an item, which ``needed`` so many.
+
+    A phrase of m items and n documents would make m times n rows. So each item spares the seeds that the most items
+    have, as far as their words alone fall short of the coverage. A document that holds it must share some other seed.
+    """
+
+    @F.arrow_udf("int")
+    def count_words(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.diff(_hashed_words(texts[block])[1]) for block in text_blocks(texts)]))
+
+    n_words, width = F.col("n_words"), F.least("n_words", F.lit(tiling.min_match))
+    sized = stage(items.select("number", "item.text", count_words("item.text").alias("n_words"))).where(n_words > 0)
+    widths = sized.agg(F.collect_set(width)).first()[0] or [tiling.min_match]
+    own_seeds = F.coalesce(*(F.when(width == some, _seeds([some])) for some in widths))
+    seeds = stage(sized.select("number", "n_words", F.posexplode_outer(own_seeds).alias("place", "seed")))
+    counted = with_group_totals(seeds, ["seed"], ["number", "place"], uses=F.count("*")).groupBy("number", "n_words")
+    lists = counted.agg(*(ordered_list(name, by="place").alias(name) for name in ("seed", "uses")))
+
+    def uses_of(word: Column) -> Column:
+        return F.array_max(F.slice("uses", F.greatest(word - width + 1, F.lit(1)), F.least(word, width)))
+
+    to_cover = F.greatest(F.ceil(n_words * tiling.min_coverage - 1e-9), F.lit(1)).cast("int")
+    ranked = lists.withColumn("by_word", F.sort_array(F.transform(F.sequence(F.lit(1), n_words), uses_of), asc=False))
+    most_uses = F.element_at("by_word", to_cover)
+    needed = F.ceil((to_cover - F.array_position("by_word", most_uses) + 1) / width).alias("needed")
+    rare = ranked.select("number", needed, most_uses.alias("most_uses"), F.inline(F.arrays_zip("seed", "uses")))
+    doc_seeds = texts.select("key", F.explode_outer(F.array_distinct(_seeds(widths))).alias("seed"))
+    # Both sides are plain shuffles, so Spark splits the partitions of seeds that many documents have.
+    return doc_seeds.join(rare.where("uses <= most_uses"), "seed").select("key", "number", "needed")
+
+
+def _seeds(widths: list[int]) -> Column:
+    """The seeds of ``text`` of all these widths."""
+
+    @F.arrow_udf("array<array<long>>")
     def seeds(texts: pa.Array) -> pa.Array:
-        blocks = (_Passages(texts[block], tiling.min_match) for block in text_blocks(texts))
-        return pa.concat_arrays([as_lists(block.seed_bounds, block.seeds.view(np.int64)) for block in blocks])
+        def of_block(block: pa.Array) -> pa.Array:
+            words = _hashed_words(block)
+            passages = (_Passages(*words, width) for width in widths)
+            lists = pa.concat_arrays([as_lists(one.seed_bounds, one.seeds.view(np.int64)) for one in passages])
+            by_text = np.arange(len(lists)).reshape(len(widths), -1).T.ravel()
+            return as_lists(np.arange(len(block) + 1) * len(widths), lists.take(by_text))
+
+        return pa.concat_arrays([of_block(texts[block]) for block in text_blocks(texts)])
 
-    return seeds(text)
+    return F.flatten(seeds("text"))
 
 
 def _as_lookup(rows: DataFrame) -> DataFrame:

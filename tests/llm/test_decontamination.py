@@ -16,6 +16,9 @@ from tests.support import frame, in_order, rows_of, sql_rows
 # The benchmark items are made up for the test.
 WORDS = prose(1000, 40).split()
 ITEM, OTHER = " ".join(WORDS), prose(1001, 20)
+SHORT_ITEM = "capital of Upper Ruritania"
+UNSPACED_ITEM = "山川草木日月星辰，風雨雷電春夏秋冬。東西南北金水火土"
+REORDERED_UNSPACED = UNSPACED_ITEM[18:] + UNSPACED_ITEM[9:18] + UNSPACED_ITEM[:9]
 ITEMS = [(1, ITEM), (1, ITEM), (2, OTHER), (None, prose(1002, 12)), (3, None), (4, ""), (5, "one"), (6, "echo " * 9)]
 
 
@@ -39,13 +42,15 @@ def plain_tiles(item, doc, min_match):
 
 def plain_overlaps(docs, items, tiling):
     def plain_words(text):
-        return [word for word in (regex.sub(r"[^\pL\pM\pN]", "", word.casefold()) for word in words_of(text)) if word]
+        words = words_of(regex.sub(r"[\p{Han}\p{Hiragana}\p{Thai}]\pM*", r" \g<0> ", text or ""))
+        return [word for word in (regex.sub(r"[^\pL\pM\pN]", "", word.casefold()) for word in words) if word]
 
     found = []
     for doc_id, text in set(docs):
         for item_id, item in set(items):
-            tiles = plain_tiles(plain_words(item), plain_words(text), tiling.min_match)
-            coverage = sum(length for *_, length in tiles) / max(len(plain_words(item)), 1)
+            size = max(len(plain_words(item)), 1)
+            tiles = plain_tiles(plain_words(item), plain_words(text), min(tiling.min_match, size))
+            coverage = sum(length for *_, length in tiles) / size
             if coverage >= tiling.min_coverage:
                 found.append((doc_id, item_id, coverage, sorted(tiles)))
     return in_order(found)
@@ -94,10 +99,30 @@ def test_planted_items_are_found_also_when_reordered(spark, either_join):
     docs = with_clashes(documents(spark, DOCS), "item_id", "coverage")
     overlaps = rows_of(find_overlaps(docs, benchmark(spark)))
     assert overlaps == plain_overlaps(DOCS, ITEMS, Tiling())
-    whole = [(10, 6), (100, 1), (101, 1), (102, 1), (107, 1), (107, 2), (108, None), (None, 1)]
+    whole = [(3, 5), (10, 6), (100, 1), (101, 1), (102, 1), (107, 1), (107, 2), (108, None), (None, 1)]
     assert [row[:3] for row in overlaps] == in_order([*((*pair, 1.0) for pair in whole), (103, 1, 0.5)])
 
 
+def test_short_items_and_items_without_spaces(spark, either_join):
+    docs = [(1, f"{prose(1, 9)} Capital of Upper-Ruritania? {prose(2, 9)}"), (2, f"What is the {SHORT_ITEM}?")]
+    docs += [(3, "Upper Ruritania, capital of"), (4, f"序{REORDERED_UNSPACED}終"), (5, UNSPACED_ITEM[::-1])]
+    items = [(1, SHORT_ITEM), (2, UNSPACED_ITEM), (3, "?!"), (4, ITEM)]
+    overlaps = rows_of(find_overlaps(documents(spark, docs), benchmark(spark, items)))
+    assert overlaps == plain_overlaps(docs, items, Tiling()) and [row[:3] for row in overlaps] == [(2, 1, 1), (4, 2, 1)]
+
+
+def test_a_template_of_many_items_and_documents_is_not_joined(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", -1)
+    template, joined, join = prose(77, 9), [], decontamination._shared_seeds
+    monkeypatch.setattr(decontamination, "_shared_seeds", lambda *given: joined.append(join(*given)) or joined[0])
+    items = [(number, f"{template} {prose(5000 + number, 11)}") for number in range(1000)]
+    docs = [(number, f"{template} filler {number}") for number in range(100)]
+    docs += [(100, items[7][1]), (101, " ".join(items[8][1].split()[:10]))]
+    overlaps = rows_of(find_overlaps(documents(spark, docs), benchmark(spark, items)))
+    assert overlaps == plain_overlaps(docs[-3:], items, Tiling())
+    assert {(100, 7, 1.0), (101, 8, 0.5)} <= {row[:3] for row in overlaps} and joined[0].count() < 100
+
+
 def test_overlaps_of_texts_with_few_distinct_words(spark, either_join):
     dice = np.random.default_rng(5)
     docs, items = ([(n, " ".join(dice.choice(list("abc"), size))) for n in range(15)] for size in (40, 14))
