@@ -23,7 +23,7 @@ class Chunking:
 
     window: int = 2
     radius: int = 1
-    min_bytes: int = 20
+    min_bytes: int = 0
 
     def __post_init__(self) -> None:
         if not (1 <= self.window <= 64 and self.radius >= 1):

@@ -81,6 +81,11 @@ def test_a_shifted_passage_goes_and_everything_else_stays(spark):
     assert two.n_removed_lines >= 30
 
 
+def test_a_repeated_chunk_goes_however_short(spark):
+    cleaned = remove_repeated_chunks(documents(spark, [(1, "a\nb"), (2, "a\nb"), (3, "a\n"), (4, "a\n")]))
+    assert rows_of(cleaned, "doc_id", "text") == [(1, "a\nb"), (2, ""), (3, "a\n"), (4, "a\n")]
+
+
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda column: F.hash(column).cast("long") * 0)
     texts = ["\n".join(lines(seed, 3)) for seed in (0, 10, 0)]
