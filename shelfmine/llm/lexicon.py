@@ -16,20 +16,23 @@ SMALL_HOMOGLYPHS = str.maketrans("авекмнорстухѕіјԁɡıαβεζη
 SUBSTITUTIONS = bytes.maketrans(b"01345789@$!|l", b"oieastbgasiii")
 
 _WORD = re.compile(r"[@$]?[^\W_]++(?:[@$!|]{1,2}[^\W_]++)*+")
+_WORD_WITH_LAST_SIGNS = re.compile(_WORD.pattern + r"[@$]{0,2}")
+_LAST_SIGN = re.compile(r"[@$＠＄](?![^\W_])")
 _INVISIBLE = dict.fromkeys(map(ord, "\u00ad\u200b\u200c\u200d\u2060\ufeff"))
 _MAY_BE_DISGUISED = re.compile(r"[^\x00-\xac\xae-\xff]")
 
 
-def fold(text: str | None) -> list[str]:
+def fold(text: str | None, last_signs: bool = False) -> list[str]:
     """The words of a text with their disguises undone, so that ``$TUP1D`` and ``stupid`` are the same.
 
     Compatibility forms, case, homoglyphs and invisible characters are folded. Digits count as letters unless the word
-    is a number, and signs do if a letter or digit follows. Accents stay, because they tell words apart.
+    is a number, and signs do if a letter or digit follows. With ``last_signs``, so do ``@`` and ``$`` at the end of a
+    word. Accents stay, because they tell words apart.
     """
     plain = unicodedata.normalize("NFKC", text or "")
     if _MAY_BE_DISGUISED.search(plain):
         plain = plain.translate(CAPITAL_HOMOGLYPHS | _INVISIBLE).casefold().translate(SMALL_HOMOGLYPHS)
-    words = _WORD.findall(plain.casefold())
+    words = (_WORD_WITH_LAST_SIGNS if last_signs else _WORD).findall(plain.casefold())
     folded = " ".join(words).encode().translate(SUBSTITUTIONS).decode().split()
     for place in compress(count(), map(str.isdigit, words)):
         folded[place] = words[place]
@@ -55,11 +58,19 @@ class Matcher:
         # Of entries that fold to the same, the last one counts: an exception, or else the heaviest term.
         terms = ((term, term) for term in sorted(lexicon.weights, key=lexicon.weights.get))
         for spelling, term in chain(terms, ((phrase, None) for phrase in lexicon.exceptions)):
-            if folded := " ".join(fold(spelling)):
+            if folded := " ".join(fold(spelling, last_signs=True)):
                 pattern = f" {folded}" if spelling.endswith("*") else f" {folded} "
                 self._automaton.add_word(pattern, (len(pattern), len(folded), term))
         self._automaton.make_automaton()
 
+    def search(self, text: str | None) -> tuple[list[str], list[tuple[int, str]]]:
+        """The folded words of a text, and its `hits` whether signs at the end of a word are letters or punctuation."""
+        words = fold(text)
+        hits = self.hits(words)
+        if text and _LAST_SIGN.search(text):
+            hits = sorted({*hits, *self.hits(fold(text, last_signs=True))})
+        return words, hits
+
     def hits(self, words: list[str]) -> list[tuple[int, str]]:
         """The position of the first word, and the term, of each match in folded ``words`` that no exception covers."""
         if not len(self._automaton):

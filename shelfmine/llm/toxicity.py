@@ -57,12 +57,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         matcher, weights = Matcher(model.lexicon), model.lexicon.weights
         kind = pa.struct({"density": pa.float64(), "n_matches": pa.int64(), "terms": pa.list_(pa.string())})
 
-        def measure(words: list[str]) -> tuple[float, int, list[str]]:
-            terms = [term for _, term in matcher.hits(words)]
+        def measure(words: list[str], hits: list[tuple[int, str]]) -> tuple[float, int, list[str]]:
+            terms = [term for _, term in hits]
             return sum(map(weights.get, terms)) * _per_match(words), len(terms), sorted(set(terms))
 
         for texts in batches:
-            yield pa.array([measure(fold(text.as_py())) for text in texts], kind)
+            yield pa.array([measure(*matcher.search(text.as_py())) for text in texts], kind)
 
     matched = carry(docs, found=match_lexicon(F.col("text").cast("string"))).select("row", "found.*")
     scored = matched.withColumn("score", 1 / (1 + F.exp(-model.bias - F.col("density"))))
@@ -71,21 +71,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def learn_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    exceptions: Collection[str] = (),
-    max_examples: int = 50_000,
-    max_terms: int = 1_000,
+    docs: DataFrame, labels: DataFrame, exceptions: Collection[str] = (), max_examples: int = 50_000
 ) -> ToxicityModel:
     """Learn a model from the documents that ``labels`` (``doc_id, toxic``) marks with 0 or 1.
 
-    At most ``max_examples`` labelled ids are used, chosen by a hash, and the lexicon gets at most ``max_terms`` words
-    and word beginnings. These two bound what is broadcast and what the weights are fitted on, a sparse table of
-    matches. ``exceptions`` are phrases known to be harmless; more are learnt.
+    At most ``max_examples`` labelled ids are used, chosen by a hash. That bounds what is broadcast, and what the
+    weights are fitted on, a sparse table of matches. The lexicon gets every word and word beginning that is significant
+    among them. ``exceptions`` are phrases known to be harmless; more are learnt.
 
-    Labels with a null id or mark, and null texts, are ignored. Copies of a text count once. An id or text that is
-    marked both ways is toxic. Without examples of both kinds, the lexicon is empty and every text gets their smoothed
-    share.
+    Labels with a null id or mark, and null texts, are ignored, and so are other columns. Texts of any length count
+    whole, and copies of a text once. An id or text that is marked both ways is toxic. Without examples of both kinds,
+    as without any documents, the lexicon is empty and every text gets their smoothed share.
     """
     marks = labels.where(F.isnotnull("doc_id") & F.col("toxic").isin(0, 1)).groupBy("doc_id")
     sample = marks.agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
@@ -98,9 +94,9 @@ def learn_toxicity(
     if not n_toxic or not n_clean:
         return ToxicityModel(Lexicon({}, exceptions), math.log((n_toxic + 0.5) / (n_clean + 1)))
 
-    terms = _telling_terms(examples, n_toxic, n_clean, max_terms)
+    terms = _telling_terms(examples, n_toxic, n_clean)
     candidates = dict.fromkeys(terms, 1.0)
-    exceptions = sorted({*exceptions, *_harmless_phrases(examples, Lexicon(candidates, exceptions), max_terms)})
+    exceptions = sorted({*exceptions, *_harmless_phrases(examples, Lexicon(candidates, exceptions))})
     matches = _match_rates(examples, Lexicon(candidates, exceptions)).sort_by([("example", "ascending")])
     weights, bias = _fit_weights(matches, len(terms), n_toxic, n_clean)
     return ToxicityModel(Lexicon({t: w for t, w in zip(terms, weights.tolist()) if w > 0}, exceptions), bias)
@@ -110,7 +106,7 @@ def _per_match(words: list[str]) -> float:
     return 100 / (len(words) + LENGTH_PRIOR)
 
 
-def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
     """The words and word beginnings whose presence is most surely tied to toxicity, by Dunning's likelihood ratio."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +129,7 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
     significance = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
     telling = (toxic >= MIN_EVIDENCE) & (toxic * n_clean >= MIN_ODDS_RATIO * clean * n_toxic)
     best = counts.where(telling & (significance >= MIN_SIGNIFICANCE)).orderBy(significance.desc(), "term")
-    found = best.select("term", "toxic").take(max_terms)
+    found = best.select("term", "toxic").collect()
     # A beginning is worth having only if it is in more toxic documents than every narrower term that it covers.
     covered = {(f"{term[:n]}*", toxic) for term, toxic in found for n in STEM_LENGTHS if f"{term[:n]}*" != term}
     return [term for term, toxic in found if (term, toxic) not in covered]
@@ -144,27 +140,27 @@ def _log_likelihood(toxic: Column, clean: Column) -> Column:
     return sum(F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0.0) for n in (toxic, clean))
 
 
-def _harmless_phrases(examples: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
+def _harmless_phrases(examples: DataFrame, lexicon: Lexicon) -> list[str]:
     """Pairs of a matched word and its neighbour that only clean documents have, and more of them than by chance."""
 
     @F.arrow_udf("array<struct<word string, phrase string>>")
     def contexts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(lexicon)
 
-        def around_matches(words: list[str]) -> list[tuple[str, str]]:
-            spans = [(at, first, end) for at, _ in matcher.hits(words) for first, end in ((-1, 1), (0, 1), (0, 2))]
+        def around_matches(words: list[str], hits: list[tuple[int, str]]) -> list[tuple[str, str]]:
+            spans = [(at, first, end) for at, _ in hits for first, end in ((-1, 1), (0, 1), (0, 2))]
             return list({(words[at], " ".join(words[max(at + first, 0) : at + end])) for at, first, end in spans})
 
         kind = pa.list_(pa.struct({"word": pa.string(), "phrase": pa.string()}))
         for texts in batches:
-            yield pa.array([around_matches(fold(text.as_py())) for text in texts], kind)
+            yield pa.array([around_matches(*matcher.search(text.as_py())) for text in texts], kind)
 
     found = examples.select("toxic", F.inline_outer(contexts("text")))
     counts = stage(found.groupBy("word", "phrase").agg(F.count("*").alias("n"), F.avg("toxic").alias("share")))
     alone = counts.where("word = phrase").select("word", F.col("share").alias("word_share"))
     by_chance = F.pow(1 - F.col("word_share"), F.col("n"))
     harmless = counts.where("share = 0").join(alone, "word").where(by_chance < math.exp(-MIN_SIGNIFICANCE / 2))
-    return [row.phrase for row in harmless.orderBy(F.desc("n"), "phrase").select("phrase").take(limit)]
+    return [row.phrase for row in harmless.select("phrase").collect()]
 
 
 def _match_rates(examples: DataFrame, lexicon: Lexicon) -> pa.Table:
@@ -176,8 +172,8 @@ def _match_rates(examples: DataFrame, lexicon: Lexicon) -> pa.Table:
         for batch in batches:
             cells = []
             for example, text, toxic in zip(batch["example"].to_pylist(), batch["text"], batch["toxic"].to_pylist()):
-                words = fold(text.as_py())
-                counts = Counter(numbers[term] for _, term in matcher.hits(words))
+                words, hits = matcher.search(text.as_py())
+                counts = Counter(numbers[term] for _, term in hits)
                 cells += [(example, toxic, term, n * _per_match(words)) for term, n in counts.items()]
             yield pa.RecordBatch.from_struct_array(pa.array(cells, pa.struct(schema)))
 

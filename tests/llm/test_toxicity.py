@@ -2,13 +2,15 @@
 
 import math
 import random
+import unicodedata
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmine.llm import queries
-from shelfmine.llm.lexicon import Lexicon, Matcher, fold
+from shelfmine.llm import queries, toxicity
+from shelfmine.llm.lexicon import CAPITAL_HOMOGLYPHS, SMALL_HOMOGLYPHS, Lexicon, Matcher, fold
 from shelfmine.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from tests.llm.corpus import ODD_DOCS, documents, prose, with_clashes
 from tests.support import frame, rows_of, sql_rows
@@ -17,6 +19,65 @@ LEXICON = Lexicon({"dolt": 3.0, "sour toad": 2.0, "oaf*": 1.0}, exceptions=["dol
 LABEL_SCHEMA = "doc_id long, toxic int"
 
 
+def plain_fold(text, last_signs=False):
+    """Folding by one walk over the characters."""
+    letters, words, signs, inside = dict(zip("01345789@$!|l", "oieastbgasiii")), [], "", False
+    invisible = "\xad\u200b\u200c\u200d\u2060\ufeff"
+    visible = (char for char in unicodedata.normalize("NFKC", text or "") if char not in invisible)
+    for char in "".join(visible).translate(CAPITAL_HOMOGLYPHS).casefold().translate(SMALL_HOMOGLYPHS) + " ":
+        if char in "@$!|":
+            signs += char
+            continue
+        if inside and char.isalnum() and len(signs) <= 2:
+            words[-1] += signs + char
+        else:
+            if inside and last_signs:
+                words[-1] += signs[: len(signs) - len(signs.lstrip("@$"))][:2]
+            if char.isalnum():
+                words.append(signs[-1:].strip("!|") + char)
+        signs, inside = "", char.isalnum()
+    return [word if word.isdigit() else "".join(letters.get(char, char) for char in word) for word in words]
+
+
+def plain_scores(texts, model):
+    """Scores under a lexicon of single words and beginnings, by looking every word up."""
+    weights, harmless = model.lexicon.weights, {tuple(phrase.split()) for phrase in model.lexicon.exceptions}
+    for text in texts:
+        hits = {
+            (place, term)
+            for words in (plain_fold(text), plain_fold(text, last_signs=True))
+            for place, word in enumerate(words)
+            for term in weights.keys() & terms_of([word])
+            if not harmless & {(word,), tuple(words[place : place + 2]), tuple(words[max(place - 1, 0) : place + 1])}
+        }
+        density = 100 * sum(weights[term] for _, term in hits) / (len(plain_fold(text)) + 50)
+        yield 1 / (1 + math.exp(-model.bias - density))
+
+
+def terms_of(words):
+    return {*words, *(f"{word[:length]}*" for word in words for length in range(4, min(len(word), 8) + 1))}
+
+
+def plain_telling_terms(examples):
+    """The terms that the likelihood-ratio test accepts, but for beginnings that add nothing to a longer term."""
+    sizes, found = Counter(toxic for _, toxic in examples), {}
+    counts = Counter((term, toxic) for text, toxic in examples for term in terms_of(plain_fold(text)))
+    for term in {term for term, _ in counts}:
+        table = [[counts[term, toxic] for toxic in (0, 1)], [sizes[toxic] - counts[term, toxic] for toxic in (0, 1)]]
+        cells = [(n, sum(row) * sizes[toxic] / sizes.total()) for row in table for toxic, n in enumerate(row) if n]
+        (clean, toxic), significance = table[0], 2 * sum(n * math.log(n / by_chance) for n, by_chance in cells)
+        if toxic >= 2 and toxic * sizes[0] >= 8 * clean * sizes[1] and significance >= 10.83:
+            found[term] = toxic
+    covered = {(wider, n) for term, n in found.items() for wider in terms_of([term.rstrip("*")]) - {term, term[:-1]}}
+    return {term for term, n in found.items() if (term, n) not in covered}
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.text("aL1٣ß_ @$!|.ＡО\u200b", max_size=12), st.booleans())
+def test_folding_equals_the_plain_one(text, last_signs):
+    assert fold(text, last_signs) == plain_fold(text, last_signs)
+
+
 @pytest.mark.parametrize(
     "text, terms",
     [
@@ -31,7 +92,13 @@ LABEL_SCHEMA = "doc_id long, toxic int"
     ],
 )
 def test_matches(text, terms):
-    assert [term for _, term in Matcher(LEXICON).hits(fold(text))] == terms
+    assert [term for _, term in Matcher(LEXICON).search(text)[1]] == terms
+
+
+def test_signs_at_the_end_of_a_word_are_read_both_ways():
+    matcher = Matcher(Lexicon({"cra$$": 1.0, "dolt": 1.0, "hyena": 1.0}))
+    _, hits = matcher.search("crass cra$$! dolt$ hyen@ cra 5$")
+    assert hits == [(0, "cra$$"), (1, "cra$$"), (2, "dolt"), (3, "hyena")]
 
 
 def test_numbers_stay_numbers():
@@ -84,7 +151,24 @@ def test_learning_finds_planted_terms_and_their_harmless_phrase(spark):
     assert rows_of(score_toxicity(documents(spark, rows[500:]), model), "doc_id", "predicted") == labels[500:]
 
 
+def test_a_large_lexicon_is_learnt_whole_also_from_the_end_of_a_very_long_text(spark):
+    insults = [f"{a}{b}{c}" for a in "qvwxz" for b in "bcdfghjkmnpqrstv" for c in "bcdfghjkmnpqrstv"]
+    texts = [" ".join(insults[part::4]) + f" copy{copy}" for part in range(4) for copy in range(2)]
+    texts[0] = f"{prose(0, 50_000)} {texts[0]}"
+    examples = [(text, 1) for text in texts] + [(prose(seed, 20), 0) for seed in range(200)]
+    chosen = toxicity._telling_terms(frame(spark, "text string, toxic int", examples), 8, 200)
+    assert set(insults) <= set(chosen) == plain_telling_terms(examples)
+
+    # Repeated, so that each insult is strong enough to earn a weight.
+    examples = [(f"{insults[number % 1280]} " * (30 + number // 1280), 1) for number in range(1280 * 5)]
+    examples += [(f"calm {number}", 0) for number in range(15_000)]
+    rows = frame(spark, "doc_id long, text string, toxic int", [(id, *row) for id, row in enumerate(examples)])
+    assert set(learn_toxicity(rows, rows).lexicon.weights) == set(insults) and len(insults) == 1280
+
+
 def test_nothing_to_learn_from(spark):
+    empty = ToxicityModel(Lexicon({}), math.log(0.5))
+    assert learn_toxicity(documents(spark, []), frame(spark, LABEL_SCHEMA, [(1, 1)])) == empty
     docs = documents(spark, [(1, "calm"), (2, "loud"), (3, "")])
     assert learn_toxicity(docs, frame(spark, LABEL_SCHEMA, [])).lexicon.weights == {}
     model = learn_toxicity(docs, frame(spark, LABEL_SCHEMA, [(1, 0), (2, 1), (3, 0)]))
@@ -92,13 +176,17 @@ def test_nothing_to_learn_from(spark):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
-def test_held_out_sample_documents(spark, larger_sample_dir):
+def test_held_out_sample_documents(spark, larger_sample_dir, monkeypatch):
+    models = []
+    monkeypatch.setattr(queries, "learn_toxicity", lambda *given: models.append(learn_toxicity(*given)) or models[0])
+    rows = sorted(queries.toxicity_scores(spark, larger_sample_dir).collect())
     labels = dict(sql_rows(larger_sample_dir, "SELECT doc_id, toxic FROM labels"))
-    scored = [
-        row
-        for row in queries.toxicity_scores(spark, larger_sample_dir).collect()
-        if row.held_out and row.doc_id in labels
-    ]
+    texts = dict(sql_rows(larger_sample_dir, "SELECT doc_id, text FROM documents"))
+    assert [row.score for row in rows] == pytest.approx(list(plain_scores(texts.values(), models[0])))
+    taught = {(texts[row.doc_id], labels[row.doc_id]) for row in rows if not row.held_out and row.doc_id in labels}
+    assert set(models[0].lexicon.weights) <= plain_telling_terms(taught)
+
+    scored = [row for row in rows if row.held_out and row.doc_id in labels]
     outcomes = [(labels[row.doc_id], row.predicted) for row in scored]
     assert outcomes.count((0, 1)) <= 0.03 * len(outcomes)
     assert outcomes.count((1, 1)) > outcomes.count((1, 0))
