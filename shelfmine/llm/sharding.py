@@ -58,7 +58,11 @@ def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id", tie_brea
 
 
 def plan_moves(rows: DataFrame, before: Shards, after: Shards, key: str = "doc_id") -> DataFrame:
-    """The rows that change their shard between two layouts, with ``shard`` and ``new_shard``. Nothing is shuffled."""
+    """The rows that change their shard between two layouts, with ``shard`` and ``new_shard``. Nothing is shuffled.
+
+    Rows with the same key, null included, move together, and texts play no part. No rows give no rows. Columns with the
+    two names are replaced.
+    """
     both = carry(rows, shard=shard_of(key, before), new_shard=shard_of(key, after))
     return restore(both.where("shard <> new_shard"), ["shard", "new_shard"])
 
@@ -66,7 +70,8 @@ def plan_moves(rows: DataFrame, before: Shards, after: Shards, key: str = "doc_i
 def write_shards(assigned: DataFrame, folder: str | None = None) -> DataFrame:
     """Store the result of `assign_shards` as the table ``shards`` of a new run, and return it as stored.
 
-    Each shard is a folder, whose files hold consecutive slots in order.
+    Each shard is a folder, whose files hold consecutive slots in order. Nulls, long texts, repeated rows and further
+    columns are stored as they are. No rows give an empty table.
     """
     with new_run(assigned.sparkSession, folder) as tables:
         ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
