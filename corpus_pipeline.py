@@ -7,14 +7,16 @@ stored. All but the last return the columns of the documents, whatever further o
 """
 
 import argparse
+import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmine.llm.decontamination import drop_contaminated
-from shelfmine.llm.line_dedup import remove_repeated_chunks
+from shelfmine.llm.decontamination import Tiling, drop_contaminated
+from shelfmine.llm.line_dedup import Chunking, remove_repeated_chunks
 from shelfmine.llm.packing import pack_documents
-from shelfmine.llm.quality import drop_low_quality
+from shelfmine.llm.quality import QualityRules, drop_low_quality
 from shelfmine.llm.queries import END_ID, PACKING_TOKENIZER
 from shelfmine.llm.rows import restore
 from shelfmine.llm.simhash import drop_near_duplicates
@@ -24,26 +26,32 @@ from shelfmine.sources.library import Library
 from shelfmine.sources.versions import Versions
 from shelfmine.workspace import scratch_folder
 
+QUALITY = QualityRules()
+CHUNKING = Chunking()
+SIMHASH = {"shingle_words": 3, "max_distance": 2}
+TILING = Tiling()
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or repeat themselves, and with them all null and empty texts.
 
     Every row is judged alone and whole, so ids and repeated rows do not matter. No rows give no rows.
     """
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, QUALITY)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out runs of lines that came earlier in the corpus, and drop the documents of which only blanks are left.
+    """Take out runs of lines that came earlier in the corpus, and drop the documents that this leaves too short.
 
-    ``n_chars``, if there is such a column, follows a changed text. Null, empty and one-line texts pass as they are. The
-    smallest id keeps a run, null ids last, and rows equal in id and text are treated alike. No rows give no rows.
+    ``n_chars``, if there is such a column, follows a changed text. Null, empty and one-line texts pass as they are, and
+    texts of any length are searched whole. The smallest id keeps a run, null ids last, and rows equal in id and text
+    are treated alike. No rows give no rows.
     """
     # The other columns are put away so that the operator's counts replace none of them.
     others = F.struct("*").withField("text", F.lit("")).alias("row")
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", others))
+    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", others), CHUNKING)
     changed = F.col("n_removed_lines") > 0
-    left = cleaned.where(~changed | F.col("text").rlike(r"\S"))
+    left = cleaned.where(~changed | F.col("text").rlike(rf"\A(?:\s*+\S++){{{max(QUALITY.min_words, 1)}}}"))
     if "n_chars" not in docs.columns:
         return restore(left, ["text"])
     n_chars = F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
@@ -53,14 +61,17 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep exactly one row of each group of near duplicates: that with the smallest id, null ids last.
 
-    Repeated rows are such a group, and so are all texts without words. No rows give no rows.
+    Repeated rows are such a group, and so are all texts without words. Long texts count whole. No rows give no rows.
     """
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    return drop_near_duplicates(docs, **SIMHASH)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds a benchmark item anywhere. Null and empty texts stay; no rows give no rows."""
-    return drop_contaminated(docs, Library(spark, sf_dir).as_stored("benchmark"))
+    """Drop every row, also a repeated one, whose text holds a benchmark item anywhere, however long either is.
+
+    Null and empty texts stay. No rows give no rows.
+    """
+    return drop_contaminated(docs, Library(spark, sf_dir).as_stored("benchmark"), TILING)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,18 +94,34 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, and return the sequences.
 
-    Each stage stores its result as Parquet in a folder of its name below ``output_dir``, by default a new one in the
-    shared folder. Given the same ``output_dir`` again, the run goes on after the stages that are complete there.
+    Each stage stores its result as Parquet below a folder of its name in ``output_dir``, by default a new one in the
+    shared folder. Given the same ``output_dir`` again, a stage is skipped only if it is complete there for the same
+    input files and settings, its own and those of all stages before it.
     """
-    output_dir = output_dir or scratch_folder(spark)
-    docs = Library(spark, sf_dir).as_stored("documents")
+    library = Library(spark, sf_dir)
+    keys = stage_keys(library) if output_dir else {}
+    docs, output_dir = library.as_stored("documents"), output_dir or scratch_folder(spark)
     for name, stage in STAGES:
-        stored = Versions(spark, f"{output_dir}/{name}")
+        stored = Versions(spark, f"{output_dir}/{name}/{keys.get(name, '')}")
         finished = stored.finished()
         docs = spark.read.parquet(finished[1]) if finished else stored.write(1, stage(spark, docs, sf_dir))
     return docs
 
 
+def stage_keys(library: Library) -> dict[str, str]:
+    """For each stage, a digest of everything that its result depends on."""
+
+    def files_of(table: str) -> tuple:
+        file = F.xxhash64(*(f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time")))
+        return tuple(library.as_stored(table).select(file.alias("file")).distinct().agg(F.bit_xor("file")).first())
+
+    vocabulary = hashlib.sha256(Path(tokenizer_file(PACKING_TOKENIZER)).read_bytes()).hexdigest()
+    documents, benchmark = map(files_of, ("documents", "benchmark"))
+    inputs = [(documents, QUALITY), CHUNKING, SIMHASH, (benchmark, TILING), (vocabulary, END_ID)]
+    digests = (hashlib.sha256(repr(inputs[: count + 1]).encode()).hexdigest()[:16] for count in range(len(inputs)))
+    return dict(zip((name for name, _ in STAGES), digests, strict=True))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input_dir", help="folder of the tables documents and benchmark")

@@ -1,11 +1,12 @@
 """Each stage removes what was planted for it, and nothing else."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfmine.llm.queries import PACKING_TOKENIZER
-from shelfmine.sources.versions import Versions
 from tests.llm.corpus import ODD_DOCS, documents, prose, with_clashes
+from tests.llm.test_decontamination import REORDERED_UNSPACED, SHORT_ITEM, UNSPACED_ITEM
 from tests.llm.test_tokenizing import plain_ids
 from tests.support import frame, in_order, rows_of
 
@@ -19,6 +20,9 @@ PLANTED = [
     (103, prose(603, 400)),
     (104, prose(603, 400).replace("b", "B")),
     (105, f"{prose(605, 70)} {ITEM}"),
+    (106, f"{prose(606, 70)} {SHORT_ITEM}"),
+    (107, f"{prose(607, 70)} {REORDERED_UNSPACED}"),
+    (108, f"A stub.\n{PASSAGE}"),
 ]
 
 
@@ -26,18 +30,22 @@ def write_inputs(spark, folder, rows):
     docs = with_clashes(documents(spark, rows), "n_lines", "kept", "ids")
     docs = docs.selectExpr("*", "bigint(length(text)) n_chars")
     docs.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    add_items(spark, folder, [ITEM, SHORT_ITEM, UNSPACED_ITEM])
     return docs
 
 
+def add_items(spark, folder, texts):
+    frame(spark, "item_id long, text string", enumerate(texts)).write.parquet(f"{folder}/benchmark.parquet", "append")
+
+
 def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path):
     docs = write_inputs(spark, tmp_path, ODD_DOCS + PLANTED)
     sequences = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
 
     left = [doc_id for doc_id, _ in ODD_DOCS + PLANTED]
-    removed = [[0, 1, 2, 3, 4, 5, None, 10, 12], [101], [6, 2**63 - 1, 104], [105]]
+    removed = [[0, 1, 2, 3, 4, 5, None, 10, 12], [101, 108], [6, 2**63 - 1, 104], [105, 106, 107]]
     for (name, _), gone in zip(corpus_pipeline.STAGES, removed):
-        stored = spark.read.parquet(Versions(spark, f"{tmp_path}/out/{name}").finished()[1])
+        stored = spark.read.parquet(f"{tmp_path}/out/{name}/*/*")
         for doc_id in gone:
             left.remove(doc_id)
         assert stored.dtypes == docs.dtypes and rows_of(stored, "doc_id") == in_order(zip(left))
@@ -54,6 +62,21 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path):
     assert set(tmp_path.rglob("*")) == written
 
 
+def test_changed_inputs_rerun_the_stages_that_they_affect(spark, tmp_path):
+    def run():
+        packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+        results = [len(list(tmp_path.glob(f"out/{name}/*"))) for name, _ in corpus_pipeline.STAGES]
+        return {row.doc_id for row in packed.select("doc_id").collect()}, results
+
+    docs = write_inputs(spark, tmp_path, [(1, prose(1, 60)), (2, prose(2, 60))])
+    assert run() == ({1, 2}, [1, 1, 1, 1, 1])
+    add_items(spark, tmp_path, [prose(2, 20)])
+    assert run() == ({1}, [1, 1, 1, 2, 2])
+    added = docs.limit(1).withColumns({"doc_id": F.lit(3).cast("long"), "text": F.lit(prose(3, 60))})
+    added.write.parquet(f"{tmp_path}/documents.parquet", "append")
+    assert run() == ({1, 3}, [2, 2, 2, 3, 3])
+
+
 @pytest.mark.parametrize("name", ["line_dedup", "decontamination"])
 def test_stages_pass_odd_rows_that_they_have_no_reason_to_drop(spark, tmp_path, name):
     docs = write_inputs(spark, tmp_path, ODD_DOCS)
