@@ -88,10 +88,10 @@ def topic_emotion_profile(spark: SparkSession, input_dir: str, model_dir: str |
     return diagnostics.topic_emotions(library.table("model_terms"), library.table("emotion_lexicon"))
 
 
-def topic_count_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+def topic_count_curve(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """Sampler logs as a score per number of topics, with each search's curve rescaled and its best flagged."""
-    samples = Library(spark, input_dir).table("sweep_samples").distinct()
-    return score_curve(score_topic_counts(samples, ["sweep_id"], sample="iteration"), ["sweep_id"])
+    samples = Library(spark, input_dir, model_dir=model_dir).table("sweep_samples").distinct()
+    return score_curve(score_topic_counts(samples, ["sweep_id"]), ["sweep_id"])
 
 
 def topic_browser_export(

@@ -13,8 +13,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
-# These cannot be changed later. They let Spark drop the checkpoints and shuffle files that a fit leaves behind.
+# These cannot be changed later.
 STARTUP_SETTINGS = {
+    # Noting the Python line behind every column slows down the planning of each pass of a fit.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let Spark drop the checkpoints and shuffle files that a fit leaves behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.cleaner.periodicGC.interval": "5min",
 }

@@ -26,13 +26,17 @@ class Results:
         """Where the table ``name`` lies."""
         return f"{self.folder}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether the table ``name`` is stored."""
+        return SparkPath(self.spark, self.path(name)).exists()
+
     def read(self, name: str) -> DataFrame:
         """The stored table ``name``."""
         return self.spark.read.parquet(self.path(name))
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, **options: int | str) -> DataFrame:
         """Store a table and return it as stored, so that later steps do not compute it again."""
-        rows.write.parquet(self.path(name))
+        rows.write.options(**options).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -51,12 +55,17 @@ def new_run(spark: SparkSession, output_dir: str | None) -> Iterator[Results]:
     log.info("Results are in %s", results.folder)
 
 
+def all_runs(spark: SparkSession, output_dir: str) -> list[Results]:
+    """The tables of each run below ``output_dir`` that came to its end, the oldest first."""
+    return [Results(spark, folder) for folder in Versions(spark, output_dir).finished().values()]
+
+
 def latest_run(spark: SparkSession, output_dir: str) -> Results:
-    """The tables of the last run below ``output_dir`` that came to its end."""
-    finished = Versions(spark, output_dir).finished()
+    """The last of `all_runs`."""
+    finished = all_runs(spark, output_dir)
     if not finished:
         raise FileNotFoundError(f"No run has finished in {output_dir}.")
-    return Results(spark, finished[max(finished)])
+    return finished[-1]
 
 
 def model_folder(store: str, model_id: int) -> str:

@@ -1,10 +1,10 @@
 """Topic models: fitting them, choosing their size, applying them and inspecting them.
 
-Fitting is distributed expectation-maximisation in which neither the corpus nor the model is ever collected
-or broadcast, so the vocabulary need not be capped:
+Neither the corpus nor a model is ever collected or broadcast while it is fitted, so the vocabulary need not be capped:
 
-- `tiles` cuts the document-term matrix into a grid, by blocks of documents and blocks of terms;
-- `priors` turns a document's topic counts into its mixture, under a Dirichlet or a logistic-normal prior;
-- `em` shares out each tile's counts among topics and has Spark add them up by block, until the fit converges;
-- `fitting` is the interface to all of it.
+- `tiles` cuts the document-term matrix into tiles of documents, each with a routing table of its terms;
+- `passes` runs a task on every tile and has Spark add up what the tiles share;
+- `em` is expectation-maximisation in such passes, with the E-steps in `priors` and `laplace`;
+- `spectral` finds topics from anchor words, and `gibbs` samples them, in the same passes;
+- `fitting`, `sampling` and `selection` are the interfaces to all of it.
 """

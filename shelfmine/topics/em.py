@@ -1,58 +1,34 @@
-"""Expectation-maximisation over a grid of tiles.
+"""Expectation-maximisation as `passes` over tiles.
 
-The state of a fit is a table of `STATE_SCHEMA`: for each block and topic, the expected counts of the block's members,
-and a few totals. A pass copies each row to the tiles of its block, shares the tiles' cells out among topics, and adds
-the results up again. Nothing is rounded or dropped, so a fit does not depend on the grid beyond floating-point error.
+The sums of a pass are the expected topic counts of terms and split documents. What is known of whole documents stays
+with their tile. Nothing is rounded or dropped, so a fit does not depend on the grid beyond floating-point error.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmine.sources.versions import Versions
-from shelfmine.topics.priors import Prior
-from shelfmine.topics.tiles import DOCUMENTS, SHAPE, TERMS, TOTALS, Grid, Tile
-from shelfmine.workspace import scratch_folder
-
-# Imaginary occurrences of every term in every topic.
-TERM_SMOOTHING = 0.1
-# No sum has more parts than this. Those of larger grids are added up in several levels.
-FAN_IN = 32
-PASSES_PER_STATE = 4
-
-MODEL = [*SHAPE, "topics"]
-STATE_SCHEMA = (
-    "corpus long, rows int, columns int, topics int, done boolean, "
-    "side string, block int, part int, values array<double>"
-)
-SENT_SCHEMA = f"{STATE_SCHEMA}, sender int"
-
-# The parts of the totals: the size of each topic and then of the vocabulary; the prior's moments; the log-likelihood
-# and the summed counts of the start and of each iteration so far; and whether those already cover the present counts.
-TOTAL_PARTS = ("sizes", "moments", "trace", "assigned", "measured")
-SIZES, MOMENTS, TRACE, ASSIGNED, MEASURED = range(5)
-
-# In SQL, because building it from columns in every pass takes as long as a small pass does.
-_SUM_OF_PARTS = """
-    aggregate(slice(parts.values, 2, size(parts)), parts[0].values,
-              (total, more) -> zip_with(total, more, (a, b) -> a + b))
-"""
+from shelfmine.topics.passes import Sums, iterate, visit
+from shelfmine.topics.priors import NO_MOMENTS, Inference, Prior
+from shelfmine.topics.tiles import Grid, Tile
 
-# Expected counts do not compress, and a row of them may take megabytes.
-_STATE_FILES = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": 1}
+# The totals of a state: the size of each topic and then of the vocabulary; the prior's moments; whether the `SERIES`
+# already cover the present counts.
+SIZES, MOMENTS, MEASURED = "sizes", "moments", "measured"
+# One value for the start and each iteration so far: the objective, the summed counts and the Dirichlet parameter.
+SERIES = TRACE, ASSIGNED, ALPHA = "trace", "assigned", "alpha"
 
 
 @dataclass(frozen=True)
 class Phase:
     """Passes under one ``prior``, on the counts as they are or `Tile.levelled`.
 
-    They end once a pass changes the log-likelihood by less than ``tolerance`` of it, or after ``iterations``.
+    They end once a pass changes the objective by less than ``tolerance`` of it, or after ``iterations``.
     """
 
     prior: Prior
@@ -75,195 +51,96 @@ class Phase:
         return len(trace) >= (min(self.min_iterations, self.iterations) if settling else self.iterations)
 
 
-@dataclass(frozen=True)
-class Estimate:
-    """The part of a model's state that concerns one tile, or what this tile contributes to the next state."""
+def term_probabilities(tile: Tile, sums: Sums, smoothing: float) -> np.ndarray:
+    """P(term | topic) for a tile's terms, with ``smoothing`` imaginary occurrences of every term in every topic."""
+    sizes = sums.totals[SIZES]
+    return (sums.values[tile.split :] + smoothing) / (sizes[:-1] + smoothing * sizes[-1])
 
-    model: pa.Table
-    tile: Tile
-    documents: np.ndarray
-    terms: np.ndarray
-    sizes: np.ndarray
-    moments: np.ndarray
-    trace: np.ndarray
-    assigned: np.ndarray
-    measured: np.ndarray
-    done: bool = False
 
-    def rows(self, side: str, parts: np.ndarray | list[np.ndarray]) -> pa.Table:
-        """The tile's ``parts`` of the sums of one side, as rows of `SENT_SCHEMA`."""
-        row, column = self.tile.row, self.tile.column
-        number = row * self.model["columns"][0].as_py() + column
-        block, sender = {DOCUMENTS: (row, column), TERMS: (column, row), TOTALS: (0, number)}[side]
-        return _sent_rows(self.model, self.done, side, block, parts, sender)
+def infer(prior: Prior, tile: Tile, sums: Sums) -> tuple[np.ndarray, Inference]:
+    """The model that a state stands for: its `term_probabilities`, and what the prior makes of the documents."""
+    beta = term_probabilities(tile, sums, prior.term_smoothing)
+    return beta, prior.infer(tile, beta, sums.values[: tile.split], sums.own[0], sums.totals.get(MOMENTS, NO_MOMENTS))
 
 
-def term_probabilities(terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """P(term | topic) from the topic counts of some terms and the `SIZES`."""
-    return (terms + TERM_SMOOTHING) / (sizes[:-1, None] + TERM_SMOOTHING * sizes[-1])
+def as_sums(tile: Tile, by_document: np.ndarray, by_term: np.ndarray) -> Sums:
+    """A tile's part of a state, from the topic counts that it adds."""
+    values, sizes = np.vstack([by_document[: tile.split], by_term]), [*by_term.sum(axis=0), tile.owned_terms.sum()]
+    return Sums(tile.members, values, {SIZES: np.array(sizes)}, [by_document[tile.split :]])
 
 
-def part_values(rows: pa.Table, side: str, part: int | None = None) -> np.ndarray:
-    """The values of one side of a model's state rows, part after part, or those of a single part."""
-    wanted = pc.field("side") == side
-    chosen = rows.filter(wanted if part is None else wanted & (pc.field("part") == part))
-    return pc.list_flatten(chosen.sort_by("part")["values"]).to_numpy()
+def start_from(tile: Tile, by_term: np.ndarray) -> Sums:
+    """A tile's part of a first state, in which every document is split evenly among the topics."""
+    lengths = np.bincount(tile.documents, tile.counts)
+    return as_sums(tile, np.outer(lengths / tile.topics, np.ones(tile.topics)), by_term)
 
 
-def random_start(grid: Grid, topic_counts: Column, seed: int, contrast: float = 1.0) -> DataFrame:
-    """A first state for a model of each size in the array ``topic_counts``.
+def term_hashes(seed: int) -> Column:
+    """A seeded hash of the name of each term of a tile."""
+    return F.transform("term_names", lambda name: F.xxhash64(F.lit(seed), name))
 
-    Every document is split evenly among the topics, whatever its length, and every term by a seeded hash of its name.
-    With a lower ``contrast`` the topics start more alike, so the data has more say in how they draw apart.
-    """
-    hashes = F.transform("names", lambda name: F.xxhash64(F.lit(seed), name)).alias("hashes")
-    blocks = grid.blocks.select(*SHAPE, F.explode(topic_counts).alias("topics"), "side", "block", hashes, "occurrences")
-    return add_up(blocks.mapInArrow(partial(_split_at_random, contrast), SENT_SCHEMA), grid)
+
+def random_shares(hashes: np.ndarray, topics: int) -> np.ndarray:
+    """How to split each term among topics, by exponential noise that depends only on its hash."""
+    odd_factors = np.random.default_rng(0).integers(2**63, size=topics, dtype=np.uint64) * 2 + 1
+    top_bits = (odd_factors * hashes.view(np.uint64)[:, None]) >> 44
+    weights = -np.log((top_bits + 0.5) / 2**20)
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def random_start(grid: Grid, seed: int) -> DataFrame:
+    """A first state for every model of the grid, with the terms split by `random_shares`."""
+
+    def split_at_random(tile: Tile, _: None) -> Sums:
+        shares = random_shares(tile.extras["hashes"].to_numpy(), tile.topics)
+        return start_from(tile, shares * np.bincount(tile.terms, tile.counts)[:, None])
+
+    return visit(grid, None, split_at_random, hashes=term_hashes(seed))
 
 
 def restarted(state: DataFrame) -> DataFrame:
     """A finished state as the start of another phase."""
-    return state.where((F.col("side") != TOTALS) | (F.col("part") == SIZES)).withColumn("done", F.lit(False))
+    return state.withColumns({"totals": F.map_filter("totals", lambda name, _: name == SIZES), "done": F.lit(False)})
 
 
 def fit(
     grid: Grid,
-    state: DataFrame,
+    state: DataFrame | None,
     phase: Phase,
     progress: Versions | None = None,
     on_state: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    """Iterate until every model of ``state`` is done, and return the last state. Models that finish early rest.
+    """`iterate` until the ``phase`` has ended for every model of ``state``, and return the last state."""
+    return iterate(grid, state, partial(step, phase), progress=progress, on_state=on_state)
 
-    The state is stored every `PASSES_PER_STATE` passes, which is all that lost executors can cost. With ``progress``,
-    it is stored there after each pass, and the fit continues from the last one found. Otherwise a corpus of a single
-    tile, which has nothing to add up, makes all its passes in one go. ``on_state`` sees every stored state.
-    """
-    spark = state.sparkSession
-    advance = partial(_advance, phase, progress is None)
-    passes = 1 if progress or grid.most_tiles == 1 else PASSES_PER_STATE
-    versions = progress or Versions(spark, scratch_folder(spark))
-    number = max(stored := versions.finished(), default=0)
-    if stored:
-        state = spark.read.schema(STATE_SCHEMA).parquet(stored[number])
-    while not (number and state.where("NOT done").isEmpty()):
-        moving = state.where("NOT done")
-        for _ in range(passes):
-            moving = add_up(visit(grid, moving, advance), grid)
-        state = moving.unionByName(state.where("done")) if number else moving
-        number += 1
-        state = versions.write(number, state, **_STATE_FILES)
-        versions.discard_own(before=number)
-        if on_state:
-            on_state(state)
-    return state
-
-
-def visit(grid: Grid, state: DataFrame, task: Callable[[Estimate], pa.Table]) -> DataFrame:
-    """Run ``task`` on every tile, once for each model of ``state``. It returns rows of `SENT_SCHEMA`."""
-
-    def run(packed: pa.Table, inbox: pa.Table) -> pa.Table:
-        if not len(inbox):
-            return pa.table({})
-        cells = (pc.list_flatten(packed[name]).to_numpy().astype(np.intp) for name in ("documents", "terms", "counts"))
-        row, column = divmod(inbox["tile"][0].as_py(), inbox["columns"][0].as_py())
-        tile = Tile(row, column, *cells, pc.list_flatten(packed["levels"]).to_numpy())
-        results = []
-        for topics in inbox["topics"].unique().to_pylist():
-            rows = inbox.filter(pc.field("topics") == topics)
-            counts = (part_values(rows, side).reshape(topics, -1) for side in (DOCUMENTS, TERMS))
-            totals = (part_values(rows, TOTALS, part) for part in range(len(TOTAL_PARTS)))
-            results.append(task(Estimate(rows.select(MODEL)[:1], tile, *counts, *totals, rows["done"][0].as_py())))
-        return pa.concat_tables(results)
-
-    return grid.tiles.groupBy("corpus", "place").cogroup(grid.at_tiles(state)).applyInArrow(run, SENT_SCHEMA)
-
-
-def add_up(sent: DataFrame, grid: Grid) -> DataFrame:
-    """Sum the ``values`` of all senders element by element, in a fixed order so that the sums repeat exactly."""
-    key = [*MODEL, "done", "side", "block", "part"]
-    senders = grid.most_tiles
-    while senders > 1:
-        groups = sent.groupBy(*key, F.expr(f"sender DIV {FAN_IN} AS team"))
-        gathered = groups.agg(F.expr("sort_array(collect_list(struct(sender, values))) AS parts"))
-        sent = gathered.selectExpr(*key, f"{_SUM_OF_PARTS} AS values", "team AS sender")
-        senders /= FAN_IN
-    return sent.drop("sender")
-
-
-def _advance(phase: Phase, may_finish: bool, estimate: Estimate) -> pa.Table:
-    alone = estimate.model["rows"][0].as_py() == estimate.model["columns"][0].as_py() == 1
-    new = _step(phase, estimate)
-    while may_finish and alone and not new.done:
-        new = _step(phase, new)
-    totals = [getattr(new, name) for name in TOTAL_PARTS]
-    return pa.concat_tables([new.rows(DOCUMENTS, new.documents), new.rows(TERMS, new.terms), new.rows(TOTALS, totals)])
-
-
-def _step(phase: Phase, old: Estimate) -> Estimate:
-    """A tile's contribution to the next state. Of the tiles that know the same figures, only the first adds them.
-
-    A pass measures the likelihood of the old counts while it makes new ones. Where the fit may end, it keeps the old
-    ones instead, so that a finished model is the very one whose likelihood was measured last.
+
+def step(phase: Phase, tile: Tile, old: Sums) -> Sums:
+    """A tile's part of the next state. Of the tiles that know the same figures, only one adds them.
+
+    A pass measures the objective of the old counts while it makes new ones. Where the fit may end, it keeps the old
+    ones instead, so that a finished model is the very one that was measured last.
     """
-    first_row, first_column = old.tile.row == 0, old.tile.column == 0
-    first = first_row and first_column
-    totals = {name: getattr(old, name) * first for name in TOTAL_PARTS}
-    kept = replace(old, documents=old.documents * first_column, terms=old.terms * first_row, **totals)
-    if old.done or (old.measured.any() and phase.ends(old.trace)):
-        return replace(kept, done=True)
-
-    theta, moments = phase.prior.mixtures(old.documents, old.moments, learn=True)
-    tile = old.tile.levelled if phase.levelled else old.tile
-    documents, terms, log_likelihood = tile.expect(theta, term_probabilities(old.terms, old.sizes))
-    if not old.measured.any():
-        trace, assigned = np.append(kept.trace, log_likelihood), np.append(kept.assigned, kept.terms.sum())
-        kept = replace(kept, trace=trace, assigned=assigned)
-        if phase.may_end(old.trace):
-            return replace(kept, measured=np.ones(1) * first, done=len(old.trace) >= phase.iterations)
-    sizes = np.append(terms.sum(axis=1), terms.shape[1] * first_row)
-    return replace(
-        kept, documents=documents, terms=terms, sizes=sizes, moments=moments * first_column, measured=np.zeros(1)
-    )
+    totals, trace = {name: total * (tile.number == 0) for name, total in old.totals.items()}, old.totals.get(TRACE, [])
+
+    def kept(done: bool) -> Sums:
+        return replace(old, values=old.values * tile.owned[:, None], totals=totals, done=done)
+
+    if old.done or (MEASURED in totals and phase.ends(trace)):
+        return kept(done=True)
+    beta, inference = infer(phase.prior, tile, old)
+    by_document, by_term, log_likelihood = (tile.levelled if phase.levelled else tile).expect(inference.weights, beta)
+    if totals.pop(MEASURED, None) is None:
+        assigned = old.values[tile.split :].sum(axis=1) @ tile.owned_terms
+        measures = log_likelihood + inference.prior_part, assigned, inference.alpha * (tile.number == 0)
+        totals |= {name: np.append(totals.get(name, []), value) for name, value in zip(SERIES, measures)}
+        if phase.may_end(trace):
+            totals[MEASURED] = np.ones(1)
+            return kept(done=len(trace) >= phase.iterations)
+    new = as_sums(tile, by_document, by_term)
+    own = new.own if inference.memory is None else [inference.memory]
+    return replace(new, totals=totals | new.totals | {MOMENTS: inference.moments}, own=own)
 
 
 def _change(trace: np.ndarray) -> float:
-    """By what share the last iteration changed the log-likelihood. The start is no iteration."""
+    """By what share the last iteration changed the objective. The start is no iteration."""
     return abs(float(trace[-1] / trace[-2]) - 1) if len(trace) > 2 and trace[-2] else np.inf
-
-
-def _split_at_random(contrast: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in (pa.table(batch[index : index + 1]) for batch in batches for index in range(len(batch))):
-        topics, side, block = (row[name][0].as_py() for name in ("topics", "side", "block"))
-        hashes, occurrences = (pc.list_flatten(row[name]).to_numpy() for name in ("hashes", "occurrences"))
-        weights = _random_weights(hashes, topics) ** contrast if side == TERMS else np.ones((topics, len(hashes)))
-        counts = weights * (occurrences / weights.sum(axis=0))
-        yield from _sent_rows(row, False, side, block, counts, 0).to_batches()
-        if side == TERMS:
-            sizes = np.append(counts.sum(axis=1), len(hashes))
-            yield from _sent_rows(row, False, TOTALS, 0, [sizes], block).to_batches()
-
-
-def _random_weights(hashes: np.ndarray, topics: int) -> np.ndarray:
-    """Exponential noise that depends only on a term's hash."""
-    odd_factors = np.random.default_rng(0).integers(2**63, size=(topics, 1), dtype=np.uint64) * 2 + 1
-    top_bits = (odd_factors * hashes.view(np.uint64)) >> 44
-    return -np.log((top_bits + 0.5) / 2**20)
-
-
-def _sent_rows(
-    model: pa.Table, done: bool, side: str, block: int, parts: np.ndarray | list[np.ndarray], sender: int
-) -> pa.Table:
-    count = len(parts)
-    bounds = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-    return pa.table(
-        {
-            **{name: pa.repeat(model[name][0], count) for name in MODEL},
-            "done": pa.repeat(done, count),
-            "side": pa.repeat(side, count),
-            "block": np.full(count, block, np.int32),
-            "part": np.arange(count, dtype=np.int32),
-            "values": pa.ListArray.from_arrays(bounds, np.concatenate(parts)),
-            "sender": np.full(count, sender, np.int32),
-        }
-    )

@@ -1,6 +1,6 @@
 """Fitting topic models to ``document, term, n`` counts with one row per document and term.
 
-From its `first_topics`, a fit runs on all counts at their full weight until a pass changes the log-likelihood by less
+From its start, a fit runs on all counts at their full weight until a pass changes its objective by less
 than a share ``tolerance`` of it, for at most ``iterations`` passes. `TopicModel.trace` shows how it got there. The same
 counts and seed give the same fit, whatever their order or partitioning. Counts are read more than once, so pass a
 stored or materialized table.
@@ -13,24 +13,26 @@ import hashlib
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmine.sources.versions import Versions
-from shelfmine.topics import em, tiles
+from shelfmine.topics import em, passes, tiles
 from shelfmine.topics.em import Phase
-from shelfmine.topics.model import TopicModel, model_vectors, trace_vectors
-from shelfmine.topics.priors import Dirichlet, LogisticNormal
+from shelfmine.topics.model import TopicModel, model_vectors, named_by, trace_vectors
+from shelfmine.topics.priors import Dirichlet, LogisticNormal, VariationalDirichlet
+from shelfmine.topics.spectral import find_anchor_topics
 from shelfmine.workspace import materialize
 
 TOLERANCE = 5e-5
+BOUND_TOLERANCE = 1e-5
 # A safeguard only. Fits usually converge after 20 to 60 passes.
 LDA_ITERATIONS = 500
 CORRELATED_ITERATIONS = 25
 
 START = Phase(Dirichlet(concentration=2.0), LDA_ITERATIONS, tolerance=2e-3, min_iterations=12, levelled=True)
-# Correlated models often have lines as documents. They start with so little noise that a few words outweigh it.
-CORRELATED_CONTRAST = 0.25
+# The anchors of a spectral start are chosen among this many of the most widespread terms for each topic.
+CANDIDATES_PER_TOPIC = 12
 
 OnTrace = Callable[[DataFrame], object] | None
 
@@ -45,13 +47,26 @@ def fit_lda(
     progress_dir: str | None = None,
     on_trace: OnTrace = None,
 ) -> TopicModel:
-    """Fit latent Dirichlet allocation. Several sizes share their passes; ``model_id`` is the size.
+    """Fit latent Dirichlet allocation with smoothed topics. Several sizes run side by side; ``model_id`` is the size.
 
     The ``concentration`` of the documents' mixtures is learnt from the counts unless it is given.
     """
     return _fit(counts, topics, seed, Phase(Dirichlet(concentration), iterations, tolerance), progress_dir, on_trace)
 
 
+def fit_variational_lda(
+    counts: DataFrame,
+    topics: int | Sequence[int],
+    seed: int,
+    iterations: int = LDA_ITERATIONS,
+    tolerance: float = BOUND_TOLERANCE,
+    progress_dir: str | None = None,
+    on_trace: OnTrace = None,
+) -> TopicModel:
+    """Fit latent Dirichlet allocation by variational EM, which also gives the prior and every document's posterior."""
+    return _fit(counts, topics, seed, Phase(VariationalDirichlet(), iterations, tolerance), progress_dir, on_trace)
+
+
 def fit_correlated_topics(
     counts: DataFrame,
     topics: int,
@@ -61,11 +76,11 @@ def fit_correlated_topics(
     progress_dir: str | None = None,
     on_trace: OnTrace = None,
 ) -> TopicModel:
-    """Fit a correlated topic model. All ``iterations`` go to this model; its `first_topics` are found before them."""
+    """Fit a correlated topic model, starting from the topics of the corpus's own anchor words."""
     return _fit(counts, topics, seed, Phase(LogisticNormal(), iterations, tolerance), progress_dir, on_trace)
 
 
-FITTERS = {"lda": fit_lda, "correlated": fit_correlated_topics}
+FITTERS = {"lda": fit_lda, "variational": fit_variational_lda, "correlated": fit_correlated_topics}
 
 
 def fit_lda_per_group(
@@ -83,32 +98,36 @@ def fit_lda_per_group(
     `fit_lda` gives for that group alone. With ``top_terms``, a term is reported only if it may be among that many first
     ones of some topic.
     """
-    size, phase = F.least("documents", F.lit(max_topics)).cast("int"), Phase(Dirichlet(), iterations, tolerance)
+    size = F.least("corpus_documents", F.lit(max_topics)).cast("int")
+    phase = Phase(Dirichlet(), iterations, tolerance)
+
+    def vectors_of(corpora: tiles.Grid) -> DataFrame:
+        with corpora.for_models([size]) as grid:
+            state = em.fit(grid, first_topics(grid, seed), phase)
+            return materialize(named_by(model_vectors(grid, state, phase.prior, top_terms), "corpus"))
+
+    parts = tiles.tiled(counts, group, min_documents=2).small_and_large()
+    return TopicModel(reduce(DataFrame.union, map(vectors_of, parts)), phase.prior, tolerance)
 
-    def vectors_of(grid: tiles.Grid) -> DataFrame:
-        state = em.fit(grid, first_topics(grid, F.array(size), seed), phase)
-        return model_vectors(grid, state, phase.prior, top_terms)
 
-    with tiles.tiled(counts, group, min_documents=2) as grid:
-        vectors = reduce(DataFrame.union, map(vectors_of, grid.small_and_large()))
-        return TopicModel(materialize(_named(vectors, "corpus")), tolerance=tolerance)
+def anchor_topics(counts: DataFrame, topics: int, seed: int = 0) -> DataFrame:
+    """``topic, term, anchor, beta`` of up to so many ``topics``, found by `spectral` without any fit. Materialized."""
+    with tiles.tiled(counts).for_models(checked_topic_counts(topics)) as grid:
+        return materialize(find_anchor_topics(grid, topics, seed).terms())
 
 
-def first_topics(
-    grid: tiles.Grid, topic_counts: Column, seed: int, contrast: float = 1.0, progress: Versions | None = None
-) -> DataFrame:
-    """The state from which a fit starts: that of a rough LDA fit to the levelled counts.
+def first_topics(grid: tiles.Grid, seed: int, progress: Versions | None = None) -> DataFrame:
+    """The state from which latent Dirichlet allocation starts: that of a rough fit to the levelled counts.
 
-    From random topics, a book that holds most of the words would take most of the topics for itself, and a correlated
-    model of short documents would need hundreds of iterations.
+    From random topics, a book that holds most of the words would take most of the topics for itself.
     """
-    return em.restarted(em.fit(grid, em.random_start(grid, topic_counts, seed, contrast), START, progress))
+    return em.restarted(em.fit(grid, em.random_start(grid, seed), START, progress))
 
 
 def progress_of(folder: str, counts: DataFrame, *settings: object) -> Versions:
     """Where work on exactly these counts and settings is recorded, so that no other work is resumed."""
     content = counts.agg(F.count("*"), F.bit_xor(F.xxhash64("document", "term", "n"))).first()
-    layout = (tiles.CELLS_PER_TILE, tiles.MIN_SPREAD)
+    layout = (tiles.CELLS_PER_TILE, tiles.MIN_SPREAD, passes.FAN_IN, passes.STATE_SCHEMA.names)
     fingerprint = hashlib.sha256(repr((*content, *layout, *settings)).encode()).hexdigest()[:16]
     return Versions(counts.sparkSession, f"{folder}/{fingerprint}")
 
@@ -127,20 +146,20 @@ def _fit(
     sizes, correlated = checked_topic_counts(topics), isinstance(phase.prior, LogisticNormal)
 
     def progress(*phases: Phase) -> Versions | None:
-        return progress_of(progress_dir, counts, sizes, seed, correlated, *phases) if progress_dir else None
+        return progress_of(progress_dir, counts, sizes, seed, *phases) if progress_dir else None
 
     def report(state: DataFrame) -> None:
-        on_trace(TopicModel(_named(trace_vectors(state), "topics"), correlated, phase.tolerance).trace())
+        on_trace(TopicModel(named_by(trace_vectors(state), "topics"), phase.prior, phase.tolerance).trace())
 
-    with tiles.tiled(counts) as grid:
+    def start() -> DataFrame:
+        if correlated:
+            return find_anchor_topics(grid, topics, seed, CANDIDATES_PER_TOPIC * topics).start(seed)
+        return first_topics(grid, seed, progress(START) if grid.most_tiles > 1 else None)
+
+    with tiles.tiled(counts).for_models(sizes) as grid:
         if correlated and grid.documents < 2:
             raise ValueError(f"This model needs at least 2 documents, but the corpus has {grid.documents}.")
-        early_progress = progress(START) if grid.most_tiles > 1 else None
-        start = first_topics(grid, F.lit(sizes), seed, CORRELATED_CONTRAST if correlated else 1.0, early_progress)
-        state = em.fit(grid, start, phase, progress(START, phase), on_trace and report)
-        vectors = _named(model_vectors(grid, state, phase.prior), "topics")
-        return TopicModel(materialize(vectors), correlated, phase.tolerance)
-
-
-def _named(vectors: DataFrame, model_id: str) -> DataFrame:
-    return vectors.select(F.col(model_id).cast("long").alias("model_id"), "matrix", "item", "doc_length", "vector")
+        so_far = progress(START, phase)
+        state = em.fit(grid, None if so_far and so_far.finished() else start(), phase, so_far, on_trace and report)
+        vectors = named_by(model_vectors(grid, state, phase.prior), "topics")
+        return TopicModel(materialize(vectors), phase.prior, phase.tolerance)

@@ -1,19 +1,18 @@
 """Fitted topic models as tables."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmine.topics.em import ASSIGNED, MODEL, MOMENTS, SIZES, TRACE, part_values, term_probabilities
-from shelfmine.topics.priors import LogisticNormal, Prior
-from shelfmine.topics.tiles import DOCUMENTS, TERMS, TOTALS, Grid
+from shelfmine.topics import em
+from shelfmine.topics.passes import Sums, as_lists, read_out, totals_of
+from shelfmine.topics.priors import NO_MOMENTS, Dirichlet, LogisticNormal, Prior, VariationalDirichlet
+from shelfmine.topics.tiles import Grid, Tile
 
-VECTOR_SCHEMA = "corpus long, topics int, matrix string, item string, doc_length long, vector array<double>"
+VECTOR_SCHEMA = "matrix string, item string, doc_length long, vector array<double>"
 
 
 @dataclass(frozen=True)
@@ -25,11 +24,11 @@ class TopicModel:
     """
 
     vectors: DataFrame
-    correlated: bool = False
+    prior: Prior = Dirichlet()
     tolerance: float = 0.0
 
     def matrix(self, name: str) -> DataFrame:
-        """The vectors of ``beta`` (per term), ``gamma`` (per document), ``mean`` or ``covariance``."""
+        """The vectors of ``beta`` (per term), ``gamma`` or ``posterior`` (per document), ``mean`` or ``covariance``."""
         return self.vectors.where(F.col("matrix") == name)
 
     def terms(self) -> DataFrame:
@@ -42,34 +41,47 @@ class TopicModel:
         return rows.select("model_id", F.col("item").alias("document"), "topic", "gamma", "doc_length")
 
     def topic_mean(self) -> DataFrame:
-        """``model_id, topic, mean``: the mean log topic weights of a correlated model."""
+        """``model_id, topic, mean``: the mean of a correlated model's log topic weights, centred to sum to 0."""
         return _by_topic(self.matrix("mean"), "mean").select("model_id", "topic", "mean")
 
     def topic_covariance(self) -> DataFrame:
-        """``model_id, topic, other_topic, covariance`` of the log topic weights of a correlated model."""
+        """``model_id, topic, other_topic, covariance`` of the centred log topic weights of a correlated model."""
         rows = _by_topic(self.matrix("covariance"), "covariance")
         return rows.select("model_id", "topic", F.col("item").cast("int").alias("other_topic"), "covariance")
 
+    def posteriors(self) -> DataFrame:
+        """``model_id, document, topic, posterior``: the Dirichlet parameters of a variational model's documents."""
+        rows = _by_topic(self.matrix("posterior"), "posterior")
+        return rows.select("model_id", F.col("item").alias("document"), "topic", "posterior")
+
+    def topic_prior(self) -> DataFrame:
+        """``model_id, topic, alpha``: the Dirichlet prior that a variational model has learnt."""
+        return _by_topic(self.matrix("prior"), "alpha").select("model_id", "topic", "alpha")
+
     def trace(self) -> DataFrame:
         """``model_id, iteration, assigned, log_likelihood, change, converged``. The last row is that of this model.
 
         ``assigned`` is the sum of the iteration's topic counts, and ``change`` the relative one of the log-likelihood.
+        A variational model has its ``bound`` in place of the log-likelihood, and also each iteration's ``alpha``.
         """
-        series = self.vectors.where(F.col("matrix").isin("trace", "assigned")).groupBy("model_id")
-        both = series.pivot("matrix", ["trace", "assigned"]).agg(F.max("vector"))
-        rows = both.select("model_id", "trace", F.posexplode("assigned").alias("iteration", "assigned"))
+        series = self.vectors.where(F.col("matrix").isin(*em.SERIES)).groupBy("model_id")
+        lists = series.pivot("matrix", list(em.SERIES)).agg(F.max("vector"))
+        rows = lists.select("model_id", "trace", "alpha", F.posexplode("assigned").alias("iteration", "assigned"))
         now, before = F.get("trace", "iteration"), F.get("trace", F.col("iteration") - 1)
         change = F.when(F.col("iteration") > 1, F.abs(F.try_divide(now, before) - 1))
-        measures = {
-            "log_likelihood": now, "change": change, "converged": F.coalesce(change < self.tolerance, F.lit(False))
-        }
-        return rows.where(F.col("iteration") > 0).withColumns(measures).drop("trace")
+        measures = [now.alias("log_likelihood")]
+        if isinstance(self.prior, VariationalDirichlet):
+            measures = [F.get("alpha", "iteration").alias("alpha"), now.alias("bound")]
+        outcome = change.alias("change"), F.coalesce(change < self.tolerance, F.lit(False)).alias("converged")
+        return rows.where(F.col("iteration") > 0).select("model_id", "iteration", "assigned", *measures, *outcome)
 
     def tables(self) -> dict[str, DataFrame]:
         """What a job stores of the model, under the names by which the topic reports read it back."""
         tables = {"beta": self.terms(), "gamma": self.documents(), "trace": self.trace()}
-        if self.correlated:
+        if isinstance(self.prior, LogisticNormal):
             tables |= {"topic_mean": self.topic_mean(), "topic_covariance": self.topic_covariance()}
+        if isinstance(self.prior, VariationalDirichlet):
+            tables |= {"topic_prior": self.topic_prior(), "posteriors": self.posteriors()}
         return tables
 
     def probabilities(self) -> DataFrame:
@@ -79,66 +91,48 @@ class TopicModel:
 
 
 def model_vectors(grid: Grid, state: DataFrame, prior: Prior, top_terms: int | None = None) -> DataFrame:
-    """The last ``state`` of a fit as rows of `VECTOR_SCHEMA`, for all terms or each block's ``top_terms`` per topic."""
+    """The last ``state`` of a fit as ``corpus, topics`` and `VECTOR_SCHEMA`.
 
-    def blocks_of(side: str, count: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), count - 1), lambda block: home(F.lit(side), block))
+    With ``top_terms``, each tile reports only so many terms per topic, with their ties.
+    """
 
-    def home(side: Column, block: Column) -> Column:
-        return F.struct(side.alias("home_side"), block.alias("home_block"))
+    def describe(tile: Tile, sums: Sums) -> pa.Table:
+        beta, inference = em.infer(prior, tile, sums)
+        terms, beta = tile.extras["term_names"].filter(tile.owned_terms), beta[tile.owned_terms]
+        if top_terms and top_terms < len(terms):
+            leading = (beta >= np.partition(beta, -top_terms, axis=0)[-top_terms]).any(axis=1)
+            terms, beta = terms.filter(leading), beta[leading]
+        owned = tile.owned_documents
+        documents = tile.extras["document_names"].filter(owned)
+        rows = [_rows("beta", terms, beta), _rows("gamma", documents, inference.mixtures[owned], tile.lengths[owned])]
+        if isinstance(prior, VariationalDirichlet):
+            rows.append(_rows("posterior", documents, inference.posteriors[owned]))
+            rows += [_rows("prior", [""], np.full((1, tile.topics), inference.alpha))] * (tile.number == 0)
+        if isinstance(prior, LogisticNormal) and tile.number == 0:
+            mean, covariance = prior.normal(sums.totals.get(em.MOMENTS, NO_MOMENTS), tile.topics).log_weights()
+            others = [str(topic + 1) for topic in range(tile.topics)]
+            rows += [_rows("mean", [""], mean[None]), _rows("covariance", others, covariance)]
+        return pa.concat_tables(rows)
+
+    names = {name: F.col(name) for name in ("document_names", "term_names")}
+    return read_out(grid, state, describe, VECTOR_SCHEMA, **names).union(trace_vectors(state))
 
-    def describe(key: tuple[pa.Scalar, ...], members: pa.Table, rows: pa.Table) -> pa.Table:
-        models = (rows.filter(pc.field("topics") == topics) for topics in rows["topics"].unique().to_pylist())
-        tables = [table for model in models for table in _vectors(prior, key[1].as_py(), members, model, top_terms)]
-        return pa.concat_tables(tables) if tables else pa.table({})
 
-    own = F.array(home(F.col("side"), F.col("block")))
-    everywhere = F.concat(own, blocks_of(DOCUMENTS, F.col("rows")), blocks_of(TERMS, F.col("columns")))
-    homes = F.inline(F.when(F.col("side") == TOTALS, everywhere).otherwise(own))
-    inboxes = state.select(*MODEL, "side", "part", "values", homes).groupBy("corpus", "home_side", "home_block")
-    described = grid.blocks.groupBy("corpus", "side", "block").cogroup(inboxes).applyInArrow(describe, VECTOR_SCHEMA)
-    return described.union(trace_vectors(state))
+def trace_vectors(state: DataFrame) -> DataFrame:
+    """The rows of `model_vectors` that `TopicModel.trace` needs, from any state of a fit."""
+    series = totals_of(state).where(F.col("name").isin(*em.SERIES))
+    return series.selectExpr("corpus", "topics", "name matrix", "'' item", "bigint(NULL) doc_length", "total vector")
 
 
-def trace_vectors(state: DataFrame) -> DataFrame:
-    """The rows of `VECTOR_SCHEMA` that `TopicModel.trace` needs, from any state of a fit."""
-    series = state.where((F.col("side") == TOTALS) & F.col("part").isin(TRACE, ASSIGNED))
-    matrix = f"if(part = {TRACE}, 'trace', 'assigned') AS matrix"
-    return series.selectExpr("corpus", "topics", matrix, "'' AS item", "bigint(NULL) AS doc_length", "values AS vector")
-
-
-def _vectors(prior: Prior, side: str, members: pa.Table, rows: pa.Table, top_terms: int | None) -> Iterator[pa.Table]:
-    topics, moments = rows["topics"][0].as_py(), part_values(rows, TOTALS, MOMENTS)
-    names, lengths = (pc.list_flatten(members[name]).combine_chunks() for name in ("names", "occurrences"))
-    if side == DOCUMENTS:
-        gamma, _ = prior.mixtures(part_values(rows, side).reshape(topics, -1), moments)
-        yield _rows(rows, "gamma", names, gamma, lengths)
-    elif side == TERMS:
-        beta = term_probabilities(part_values(rows, side).reshape(topics, -1), part_values(rows, TOTALS, SIZES))
-        if top_terms and top_terms < len(names):
-            leading = (beta >= np.partition(beta, -top_terms)[:, [-top_terms]]).any(axis=0)
-            names, beta = names.filter(leading), beta[:, leading]
-        yield _rows(rows, "beta", names, beta)
-    elif isinstance(prior, LogisticNormal):
-        mean, covariance = prior.normal(moments, topics)
-        yield _rows(rows, "mean", [""], mean[:, None])
-        yield _rows(rows, "covariance", [str(topic + 1) for topic in range(topics)], covariance)
-
-
-def _rows(
-    model: pa.Table, matrix: str, items: pa.Array | list[str], columns: np.ndarray, lengths: pa.Array | None = None
-) -> pa.Table:
-    count = len(items)
-    return pa.table(
-        {
-            "corpus": pa.repeat(model["corpus"][0], count),
-            "topics": pa.repeat(model["topics"][0], count),
-            "matrix": pa.repeat(matrix, count),
-            "item": items,
-            "doc_length": pa.nulls(count, pa.int64()) if lengths is None else lengths,
-            "vector": pa.ListArray.from_arrays(np.arange(count + 1) * len(columns), columns.T.ravel()),
-        }
-    )
+def named_by(vectors: DataFrame, model_id: str) -> DataFrame:
+    """`model_vectors` as those of a `TopicModel`, with their ``corpus`` or their number of ``topics`` as its id."""
+    return vectors.select(F.col(model_id).cast("long").alias("model_id"), "matrix", "item", "doc_length", "vector")
+
+
+def _rows(matrix: str, items: pa.Array | list[str], vectors: np.ndarray, lengths: np.ndarray | None = None) -> pa.Table:
+    lengths = pa.nulls(len(items), pa.int64()) if lengths is None else lengths
+    labels = {"matrix": pa.repeat(matrix, len(items)), "item": items, "doc_length": lengths}
+    return pa.table(labels | {"vector": as_lists(vectors)})
 
 
 def _by_topic(vectors: DataFrame, value: str) -> DataFrame:

@@ -1,20 +1,47 @@
-"""The two priors on a document's topic mixture.
+"""The priors on a document's topic mixture, each with its own E-step.
 
-Each turns topic ``counts``, with a row per topic and a column per document, into mixtures. It learns its own
-parameters through ``moments``: sums over all documents, which one pass gathers and the next one uses.
+A prior infers the documents of a tile from the topics ``beta``, the summed topic counts of the ``split`` documents, and
+what the last pass has ``kept`` of the whole ones. It learns its own parameters through ``moments``: sums over all
+documents, which one pass gathers and the next one uses.
+
+Where an E-step iterates, a split document cannot, since no task has all its words. It makes one step per pass towards
+the same optimum.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 
+from shelfmine.topics.laplace import Normal, find_posteriors, softmax
+from shelfmine.topics.tiles import Tile
+
 INITIAL_CONCENTRATION = 5.0
+# Imaginary occurrences of every term in every topic.
+TERM_SMOOTHING = 0.1
 NO_MOMENTS = np.empty(0)
 # Long formulas are applied to about this many counts at a time, so that their intermediate results stay small.
 COUNTS_PER_BATCH = 16_000
 
-_DIGAMMA_SHIFT = 6
+_SERIES_SHIFT = 6
+
+
+class Inference(NamedTuple):
+    """An E-step's result, with a row per document in its matrices.
+
+    ``mixtures`` are P(topic | document). Occurrences are split among topics by ``weights`` times P(term | topic), and
+    the logarithms of those sums and the ``prior_part`` make the objective. ``memory`` is kept for the next pass in
+    place of the topic counts. A Dirichlet prior has the parameter ``alpha``, and may have ``posteriors``.
+    """
+
+    mixtures: np.ndarray
+    weights: np.ndarray
+    moments: np.ndarray
+    prior_part: float = 0.0
+    memory: np.ndarray | None = None
+    alpha: float = 0.0
+    posteriors: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -26,105 +53,140 @@ class Dirichlet:
     """
 
     concentration: float | None = None
+    term_smoothing: ClassVar[float] = TERM_SMOOTHING
 
     def __post_init__(self) -> None:
         if self.concentration is not None and self.concentration <= 0:
             raise ValueError(f"A concentration must be positive, but {self.concentration} was asked for.")
 
-    def mixtures(self, counts: np.ndarray, moments: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """P(topic | document), and these documents' part of the next moments if the prior is to ``learn``."""
+    def infer(
+        self, tile: Tile, beta: np.ndarray, split: np.ndarray, kept: np.ndarray, moments: np.ndarray
+    ) -> Inference:
+        """Smooth each document's topic counts."""
         concentration = moments[0] / moments[1] if len(moments) else self.concentration or INITIAL_CONCENTRATION
-        pseudo_count = concentration / len(counts)
-        learnt = concentration_moments(counts, pseudo_count) if learn and self.concentration is None else NO_MOMENTS
-        return _normalized(counts + pseudo_count), learnt
+        counts, alpha = np.vstack([split, kept]), concentration / tile.topics
+        theta = _normalized(counts + alpha)
+        learnt = NO_MOMENTS if self.concentration else concentration_moments(counts[tile.owned_documents], alpha)
+        return Inference(theta, theta, learnt, alpha=alpha)
 
 
 def concentration_moments(counts: np.ndarray, pseudo_count: float) -> np.ndarray:
     """Two sums over documents, whose ratio is a concentration that explains their topic ``counts`` better."""
-    concentration = pseudo_count * len(counts)
-    unused = _digamma(pseudo_count)
-    by_topic = sum((_digamma(counts[:, batch] + pseudo_count) - unused).sum() for batch in _batches(counts))
-    by_document = _digamma(counts.sum(axis=0) + concentration) - _digamma(concentration)
+    concentration, unused = pseudo_count * counts.shape[1], digamma(pseudo_count)
+    batches = np.array_split(counts, counts.size // COUNTS_PER_BATCH + 1)
+    by_topic = sum((digamma(batch + pseudo_count) - unused).sum() for batch in batches)
+    by_document = digamma(counts.sum(axis=1) + concentration) - digamma(concentration)
     return np.array([pseudo_count * by_topic, by_document.sum()])
 
 
 @dataclass(frozen=True)
-class LogisticNormal:
-    """The correlated topic model, fitted by mean-field variational EM (Blei and Lafferty 2007).
+class VariationalDirichlet:
+    """Latent Dirichlet allocation, fitted by variational EM (Blei, Ng and Jordan 2003).
 
-    A mixture is the softmax of a normal vector whose mean and covariance are learnt.
+    Every document has a Dirichlet posterior, which is improved until no parameter moves by ``tolerance`` of their sum.
+    The symmetric prior and the unsmoothed topics are the best ones for those posteriors. So the objective, the
+    variational bound on the log-likelihood, never falls.
     """
 
-    newton_steps: int = 3
-    initial_variance: float = 5.0
-
-    def mixtures(self, counts: np.ndarray, moments: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """P(topic | document), and these documents' part of the next moments if the prior is to ``learn``."""
-        mean, covariance = self.normal(moments, len(counts))
-        precision, theta = np.linalg.inv(covariance), np.empty(counts.shape, order="F")
-        learnt = np.zeros(1 + mean.size + covariance.size)
-        for batch in _batches(counts):
-            posterior = _Posterior(mean, precision, np.ascontiguousarray(counts[:, batch]), self.newton_steps)
-            theta[:, batch] = _normalized(_exp(posterior.means))
-            learnt += posterior.moments()
-        return theta, learnt if learn else NO_MOMENTS
-
-    def normal(self, moments: np.ndarray, topics: int) -> tuple[np.ndarray, np.ndarray]:
-        """The prior's mean and covariance, from the number, sum and summed squares of the posteriors."""
-        if not len(moments):
-            return np.zeros(topics), np.eye(topics) * self.initial_variance
-        mean, squares = np.split(moments[1:] / moments[0], [topics])
-        return mean, squares.reshape(topics, topics) - np.outer(mean, mean)
-
-
-Prior = Dirichlet | LogisticNormal
-
+    initial_concentration: float = 50.0
+    tolerance: float = 1e-3
+    max_steps: int = 200
+    # Only keeps a topic that has lost all its words from dividing by zero.
+    term_smoothing: ClassVar[float] = 1e-100
+
+    def infer(
+        self, tile: Tile, beta: np.ndarray, split: np.ndarray, kept: np.ndarray, moments: np.ndarray
+    ) -> Inference:
+        """Find each document's posterior, from where the last pass left it."""
+        topics, learnt = tile.topics, len(moments) and tile.topics > 1
+        alpha = best_alpha(moments[1] / moments[0], topics) if learnt else self.initial_concentration / topics
+        posteriors = np.vstack([split, kept]) + alpha
+        for documents, counts, words in tile.whole_documents(beta):
+            for _ in range(self.max_steps):
+                weights = np.exp(_expected_logs(before := posteriors[documents]))
+                scale = counts / (words @ weights[:, :, None])[:, :, 0]
+                posteriors[documents] = after = alpha + weights * (scale[:, None] @ words)[:, 0]
+                moving = np.abs(after - before).max(axis=1) > self.tolerance * after.sum(axis=1)
+                if not moving.any():
+                    break
+                documents, counts, words = documents[moving], counts[moving], words[moving]
+        logs = _expected_logs(posteriors)
+        own, own_logs = posteriors[tile.owned_documents], logs[tile.owned_documents]
+        prior_part = len(own) * (math.lgamma(topics * alpha) - topics * math.lgamma(alpha))
+        prior_part += ((alpha - own) * own_logs + log_gamma(own)).sum() - log_gamma(own.sum(axis=1)).sum()
+        moments = np.array([own.size, own_logs.sum()])
+        return Inference(_normalized(posteriors), np.exp(logs), moments, prior_part, alpha=alpha, posteriors=posteriors)
+
+
+def best_alpha(mean_log: float, topics: int) -> float:
+    """The symmetric Dirichlet parameter under which a topic's expected log share is ``mean_log``, by bisection."""
+    low, high = 1e-9, 1e9
+    for _ in range(60):
+        middle = math.sqrt(low * high)
+        low, high = (middle, high) if digamma(middle) - digamma(topics * middle) < mean_log else (low, middle)
+    return middle
 
-class _Posterior:
-    """Independent normal approximations to the log topic weights of each document."""
 
-    def __init__(self, mean: np.ndarray, precision: np.ndarray, counts: np.ndarray, steps: int):
-        self._mean = mean[:, None]
-        self._precision = precision
-        self._own_precision = np.diag(self._precision)[:, None]
-        # Starting from the smoothed counts spares carrying the posteriors from one iteration to the next.
-        expected = _exp(self._mean)
-        self.means = np.log(counts + expected / expected.sum() * self._own_precision.sum())
-        self.means += self._mean.mean() - self.means.mean(axis=0)
-        self.variances = 1 / (counts + self._own_precision)
-        for _ in range(steps):
-            self.improve(counts)
+@dataclass(frozen=True)
+class LogisticNormal:
+    """The correlated topic model (Blei and Lafferty 2007), fitted by EM with the approximations of `laplace`.
 
-    def improve(self, counts: np.ndarray) -> None:
-        """One damped Newton step on the variational bound, with a diagonal bound on the Hessian."""
-        expected = _exp(self.means + self.variances / 2)
-        expected *= counts.sum(axis=0) / expected.sum(axis=0)
-        gradient = counts - expected - self._precision @ (self.means - self._mean)
-        self.means += np.clip(gradient / (expected + np.abs(self._precision).sum(axis=1, keepdims=True)), -1, 1)
-        self.variances = (self.variances + 1 / (expected + self._own_precision)) / 2
+    A mixture is the softmax of a normal vector whose mean and full covariance are learnt. A split document counts as if
+    the topics of its words were known, which at its length leaves out a negligible variance.
+    """
 
-    def moments(self) -> np.ndarray:
-        """The number, sum and expected sum of outer products of the documents' vectors."""
-        squares = self.means @ self.means.T + np.diag(self.variances.sum(axis=1))
-        return np.concatenate([[self.means.shape[1]], self.means.sum(axis=1), squares.ravel()])
+    initial_variance: float = 10.0
+    tolerance: float = 0.02
+    term_smoothing: ClassVar[float] = TERM_SMOOTHING
+
+    def infer(
+        self, tile: Tile, beta: np.ndarray, split: np.ndarray, kept: np.ndarray, moments: np.ndarray
+    ) -> Inference:
+        """Find each document's mode and inverse Hessian, from its last mode if it has one."""
+        prior, free = self.normal(moments, tile.topics), tile.topics - 1
+        modes, learnt = np.empty((len(tile.lengths), free)), np.zeros(1 + free + free**2)
+        for documents, counts, words in tile.whole_documents(beta):
+            start = kept[documents - tile.split] if len(moments) else None
+            posteriors = find_posteriors(counts, words, prior, start, self.tolerance)
+            modes[documents] = posteriors.modes
+            learnt += posteriors.moments()
+        for document, counts in enumerate(split):
+            posteriors = find_posteriors(counts[None], np.eye(tile.topics)[None], prior, None, self.tolerance**2)
+            modes[document] = posteriors.modes[0]
+            learnt += posteriors.moments() * tile.owned[document]
+        theta = softmax(modes)
+        return Inference(theta, theta, learnt, memory=modes[tile.split :])
+
+    def normal(self, moments: np.ndarray, topics: int) -> Normal:
+        """The prior, from the number, sum and summed squares of the posteriors."""
+        if not len(moments):
+            return Normal.of_log_weights(np.zeros(topics), np.eye(topics) * self.initial_variance)
+        mean, squares = np.split(moments[1:] / moments[0], [topics - 1])
+        return Normal(mean, squares.reshape(topics - 1, topics - 1) - np.outer(mean, mean))
 
 
-def _batches(counts: np.ndarray) -> Iterator[slice]:
-    step = max(COUNTS_PER_BATCH // len(counts), 1)
-    return (slice(first, first + step) for first in range(0, counts.shape[1], step))
+Prior = Dirichlet | VariationalDirichlet | LogisticNormal
 
 
-def _digamma(x: np.ndarray | float) -> np.ndarray:
+def digamma(x: np.ndarray | float) -> np.ndarray:
     """The derivative of ln Γ(x) for positive x: its asymptotic series, taken where it has converged."""
-    z = x + _DIGAMMA_SHIFT
+    z = x + _SERIES_SHIFT
     inverse_square = 1 / z**2
     shifted = np.log(z) - 1 / (2 * z) - inverse_square * (1 / 12 - inverse_square * (1 / 120 - inverse_square / 252))
-    return shifted - sum(1 / (x + step) for step in range(_DIGAMMA_SHIFT))
+    return shifted - sum(1 / (x + step) for step in range(_SERIES_SHIFT))
+
+
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """ln Γ(x) for positive x, by the series whose derivative is `digamma`."""
+    z = x + _SERIES_SHIFT
+    series = (1 / 12 - (1 / 360 - 1 / (1260 * z**2)) / z**2) / z
+    shifted = (z - 0.5) * np.log(z) - z + math.log(2 * math.pi) / 2 + series
+    return shifted - np.log(math.prod(x + step for step in range(_SERIES_SHIFT)))
 
 
-def _exp(log_weights: np.ndarray) -> np.ndarray:
-    return np.exp(log_weights - log_weights.max(axis=0))
+def _expected_logs(posteriors: np.ndarray) -> np.ndarray:
+    return digamma(posteriors) - digamma(posteriors.sum(axis=1, keepdims=True))
 
 
 def _normalized(weights: np.ndarray) -> np.ndarray:
-    return weights / weights.sum(axis=0)
+    return weights / weights.sum(axis=1, keepdims=True)

@@ -1,14 +1,13 @@
-"""Document-term matrices cut into grids of tiles.
+"""Document-term matrices cut into tiles, each with a routing table of what it shares with the others.
 
-Documents are hashed into ``rows`` blocks and terms into ``columns`` blocks, and numbered once within their block. A
-tile holds the cells of one block of each. So a long document is spread over a row of tiles and a frequent term over a
-column, and neither is treated differently from any other. The grid's shape keeps the two kinds of blocks about equally
-large, which makes the least traffic.
+Documents are hashed into tiles and stay whole, so their sums are made on the spot. Only a document that would fill half
+a tile is split by term. Terms and split documents are the *members* that tiles have in common. A tile lists just those
+of which it has a cell, so all the lists together are never longer than the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
@@ -17,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from shelfmine.operators.ranking import number_rows
 from shelfmine.operators.skew import salted_join
 from shelfmine.workspace import materialize
 
@@ -25,49 +25,92 @@ CELLS_PER_TILE = 500_000
 MIN_SPREAD = 8
 # The topics of about this many cells are worked on at once, which keeps them in the processor's cache.
 CELLS_PER_BATCH = 2048
+# Documents that are solved side by side have about this many cells together, and differ in size by this factor at most.
+CELLS_PER_STACK = 8000
+PADDING = 1.3
 
-DOCUMENTS, TERMS, TOTALS = "documents", "terms", "totals"
-SHAPE = ["corpus", "rows", "columns"]
+DOCUMENTS, TERMS = "documents", "terms"
+# What names a model and finds its tiles. They lie in the partitions from ``first_place`` on.
+MODEL = ["corpus", "topics", "tiles", "first_place"]
+TILE_ARRAYS = ["documents", "terms", "counts", "lengths", "levels", "members", "owned"]
 
 _TILE_SCHEMA = (
-    "corpus long, rows int, columns int, place int, "
-    "documents array<int>, terms array<int>, counts array<long>, levels array<double>"
+    "corpus long, tiles int, tile int, corpus_documents long, documents array<int>, terms array<int>, "
+    "counts array<long>, lengths array<long>, levels array<double>, members array<long>, owned array<boolean>, "
+    "document_names array<string>, term_names array<string>"
 )
 
 
 @dataclass(frozen=True)
 class Tile:
-    """The cells of a tile inside a task. Matrices have a row per topic, and a column per member of a block."""
+    """A tile inside a task, for a model with so many ``topics``. Matrices have a row per document or term.
+
+    ``documents``, ``terms`` and ``counts`` are its cells, sorted. ``lengths`` and ``levels`` describe whole documents.
+    ``members`` has the rising numbers of its split documents, which are negative and its first documents, and then of
+    its terms. Each member is ``owned`` by one tile, which reports it. ``extras`` are lists that a pass has asked for.
+    """
 
-    row: int
-    column: int
     documents: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
+    lengths: np.ndarray
     levels: np.ndarray
+    members: np.ndarray
+    owned: np.ndarray
+    topics: int
+    number: int = 0
+    extras: Mapping[str, pa.Array] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, row: pa.Table) -> "Tile":
+        """The tile in a row of `Grid.tiles`."""
+        lists = {name: row[name][0].values for name in row.column_names if pa.types.is_list(row[name].type)}
+        documents, terms, *others = (lists.pop(name).to_numpy(zero_copy_only=False) for name in TILE_ARRAYS)
+        topics, number = (row[name][0].as_py() for name in ("topics", "tile"))
+        return cls(documents.astype(np.intp), terms.astype(np.intp), *others, topics, number, lists)
+
+    @cached_property
+    def split(self) -> int:
+        """How many of its documents also lie in other tiles."""
+        return int(np.searchsorted(self.members, 0))
+
+    @cached_property
+    def owned_documents(self) -> np.ndarray:
+        """Which documents are reported by this tile."""
+        return np.append(self.owned[: self.split], np.ones(len(self.lengths) - self.split, bool))
+
+    @cached_property
+    def owned_terms(self) -> np.ndarray:
+        """Which terms are reported by this tile."""
+        return self.owned[self.split :]
 
     @cached_property
     def levelled(self) -> "Tile":
         """The same cells with every document weighted by its number of distinct terms, and the same corpus total."""
         return replace(self, counts=self.counts * self.levels[self.documents])
 
-    def joint(self, theta: np.ndarray, beta: np.ndarray) -> Iterator[np.ndarray]:
-        """Topic by topic, each cell's P(topic | document) * P(term | topic)."""
-        return (mixture.take(self.documents) * words.take(self.terms) for mixture, words in zip(theta, beta))
-
     def expect(self, theta: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """The expected topic counts by document and by term, and the log-likelihood of the cells."""
-        mixtures, words = np.ascontiguousarray(theta.T), np.ascontiguousarray(beta.T)
-        by_document, by_term, probability = np.zeros_like(mixtures), np.zeros_like(words), np.empty(len(self.counts))
+        by_document, probability = np.zeros_like(theta), np.empty(len(self.counts))
         for documents, cells in self._document_batches:
-            own, used = mixtures[documents], words.take(self.terms[cells], axis=0)
+            own, used = theta[documents], beta.take(self.terms[cells], axis=0)
             probability[cells] = chances = (used @ own[:, :, None])[:, :, 0]
             by_document[documents] = own * ((self.counts[cells] / chances)[:, None] @ used)[:, 0]
-        scale = self.counts / probability
-        for terms, cells in self._term_batches:
-            users = mixtures.take(self.documents[cells], axis=0)
-            by_term[terms] = words[terms] * (scale[cells][:, None] @ users)[:, 0]
-        return by_document.T, by_term.T, np.sum(self.counts * np.log(probability))
+        by_term = beta * self.sum_by_term(theta, self.counts / probability)
+        return by_document, by_term, np.sum(self.counts * np.log(probability))
+
+    def sum_by_document(self, term_rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each document, the sum of its terms' rows times the ``weights`` of their cells."""
+        return _weighted_sums(self._document_batches, len(self.lengths), term_rows, self.terms, weights)
+
+    def sum_by_term(self, document_rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each term, the sum of its documents' rows times the ``weights`` of their cells."""
+        return _weighted_sums(self._term_batches, len(self.owned_terms), document_rows, self.documents, weights)
+
+    def whole_documents(self, beta: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """`stacks` of the documents that are not split: their numbers, their counts, and their terms' ``beta``."""
+        for documents, cells, counts in stacks(np.bincount(self.documents), self.counts, self.split):
+            yield documents, counts, beta.take(self.terms[cells], axis=0)
 
     @cached_property
     def _document_batches(self) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -80,74 +123,92 @@ class Tile:
 
 @dataclass(frozen=True)
 class Grid:
-    """The matrices of one or more corpora.
-
-    ``blocks`` has the `SHAPE`, the corpus's number of ``documents``, ``side, block``, and the sorted ``names`` of the
-    block's members with their ``occurrences`` and ``levels`` (see `Tile.levelled`). ``tiles`` stay cached where they
-    are, and everything else comes to them.
-    """
+    """The ``tiles`` of one or more corpora, with the `TILE_ARRAYS`, ``document_names`` and ``term_names``."""
 
-    blocks: DataFrame
     tiles: DataFrame
     documents: int
+    all_tiles: int
     most_tiles: int
-    partitions: int
-
-    def at_tiles(self, rows: DataFrame) -> GroupedData:
-        """Copy rows with the `SHAPE`, ``side`` and ``block`` to each ``tile`` of that block. `TOTALS` go to all."""
-        return _by_tile(_to_tiles(rows), self.partitions)
+    has_split_documents: bool
+    partitions: int = 1
+
+    @contextmanager
+    def for_models(self, sizes: Sequence[int | Column]) -> Iterator["Grid"]:
+        """The grid on which passes run: each tile once for a model of each size, so that models work side by side.
+
+        A size may depend on ``corpus_documents``. Tiles stay cached where they are, and everything else comes to them.
+        Those that are lost with an executor are read again from a checkpoint.
+        """
+        partitions = _partitions(self.tiles, self.all_tiles * len(sizes))
+        copies = self.tiles.select("*", F.posexplode(F.array(*map(F.lit, sizes))).alias("model", "topics"))
+        copies = copies.withColumn("first_place", _corpus_place() + F.col("model") * F.col("tiles"))
+        tiles = _placed(copies, partitions).persist()
+        try:
+            yield replace(self, tiles=tiles, partitions=partitions)
+        finally:
+            tiles.unpersist()
+
+    def by_tile(self, rows: DataFrame) -> GroupedData:
+        """Group rows with the `MODEL` and a ``tile`` in the partitions of those tiles."""
+        return _placed(rows, self.partitions).groupBy("corpus", "topics", "place")
 
     def small_and_large(self) -> list["Grid"]:
         """The corpora of a single tile and, if there are any, the others, so that the first need not wait."""
         if self.most_tiles == 1:
             return [self]
-        small = F.col("rows") * F.col("columns") == 1
-        return [
-            replace(self, blocks=self.blocks.where(small), tiles=self.tiles.where(small), most_tiles=1),
-            replace(self, blocks=self.blocks.where(~small), tiles=self.tiles.where(~small)),
-        ]
+        small, large = self.tiles.where("tiles = 1"), self.tiles.where("tiles > 1")
+        return [replace(self, tiles=small, most_tiles=1), replace(self, tiles=large)]
 
 
-@contextmanager
-def tiled(counts: DataFrame, group: str | None = None, min_documents: int = 1) -> Iterator[Grid]:
-    """The grid of ``document, term, n`` counts, or one for each ``group`` that has ``min_documents`` or more.
+def tiled(counts: DataFrame, group: str | None = None, min_documents: int = 1, spread: bool = True) -> Grid:
+    """The tiles of ``document, term, n`` counts, or those of each ``group`` that has ``min_documents`` or more.
 
-    The layout depends on the data alone, not on row order or cluster size, which makes a fit repeatable. Tiles that are
-    lost with an executor are read again from a checkpoint.
+    The layout depends on the data alone, not on row order or cluster size, which makes a fit repeatable. There is no
+    need to ``spread`` a corpus over `MIN_SPREAD` tiles if many models will keep the cores busy.
     """
-    spark = counts.sparkSession
     counts = counts.select((F.col(group) if group else F.lit(0)).cast("long").alias("corpus"), "document", "term", "n")
-    both = F.stack(F.lit(2), F.lit(DOCUMENTS), "document", F.lit(TERMS), "term").alias("side", "name")
-    members = counts.select("corpus", both, "n").groupBy("corpus", "side", "name")
-    members = materialize(members.agg(F.count("*").alias("own_cells"), F.sum("n").alias("occurrences")))
-    shapes = materialize(_shapes(members).where(F.col("documents") >= min_documents))
-    size = F.col("rows") * F.col("columns")
-    documents, all_tiles, most_tiles = shapes.agg(F.sum("documents"), F.sum(size), F.max(size)).first()
-    usual = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    partitions = min(all_tiles or 1, usual)
-
-    def with_shape(rows: DataFrame, spread_by: list[str]) -> DataFrame:
-        if group:
-            return salted_join(rows, shapes, ["corpus"], spread_by, size="cells", how="inner")
-        return rows.join(F.broadcast(shapes), "corpus")
-
-    block = _block_of("name", F.when(F.col("side") == DOCUMENTS, F.col("rows")).otherwise(F.col("columns")))
-    listed = with_shape(members, ["name"]).groupBy(*SHAPE, "documents", "side", block.alias("block"))
-    level = (F.col("own_cells") / F.col("occurrences") * F.col("words") / F.col("cells")).alias("level")
-    listed = listed.agg(F.sort_array(F.collect_list(F.struct("name", "occurrences", level))).alias("members"))
-    fields = {"names": "name", "occurrences": "occurrences", "levels": "level"}
-    lists = {name: F.col("members")[field] for name, field in fields.items()}
-    blocks = materialize(listed.withColumns(lists).drop("members"))
-
-    tile = _block_of("document", F.col("rows")) * F.col("columns") + _block_of("term", F.col("columns"))
-    cells = with_shape(counts, ["document", "term"]).select("corpus", tile.alias("tile"), "document", "term", "n")
-    names = _to_tiles(blocks).select(*SHAPE, "tile", "side", "names", "levels")
-    packed = _by_tile(cells, partitions).cogroup(_by_tile(names, partitions)).applyInArrow(_pack, _TILE_SCHEMA)
-    tiles = materialize(packed).repartitionById(partitions, "place").persist()
-    try:
-        yield Grid(blocks, tiles, documents or 0, most_tiles or 1, partitions)
-    finally:
-        tiles.unpersist()
+    sizes = counts.groupBy("corpus", "document").agg(F.count("*").alias("own_cells"), F.sum("n").alias("length"))
+    shapes = materialize(_shapes(sizes, MIN_SPREAD if spread else 1).where(F.col("corpus_documents") >= min_documents))
+    totals = F.sum("corpus_documents"), F.sum("tiles"), F.max("tiles"), F.expr("max(longest) FILTER (WHERE tiles > 1)")
+    documents, all_tiles, most_tiles, longest = (total or 0 for total in shapes.agg(*totals).first())
+    piece_cells, partitions = max(CELLS_PER_TILE // 2, 1), _partitions(counts, all_tiles)
+
+    if group:
+        cells = salted_join(counts, shapes, ["corpus"], ["document", "term"], size="cells", how="inner")
+    else:
+        cells = counts.join(F.broadcast(shapes), "corpus")
+    if longest > piece_cells:
+        long = sizes.where(F.col("own_cells") > piece_cells).join(shapes.where("tiles > 1"), "corpus", "left_semi")
+        cells = salted_join(cells, materialize(long), ["corpus", "document"], ["term"], size="own_cells")
+    else:
+        cells = cells.withColumns(dict.fromkeys(["own_cells", "length"], F.lit(None).cast("long")))
+    piece = F.zeroifnull(F.pmod(F.xxhash64("term"), F.ceil(F.col("own_cells") / piece_cells)))
+    tile = F.pmod(F.pmod(F.xxhash64("document"), "tiles") + piece, "tiles").cast("int").alias("tile")
+    cells = cells.select("corpus", "tiles", tile, "document", "term", F.col("n").cast("long"), "own_cells", "length")
+
+    # Every tile gets a row with the shape of its corpus, so that it exists even if no cell falls into it.
+    tables = shapes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    if most_tiles > 1:
+        tables = tables.unionByName(_routes(cells.where("tiles > 1")), allowMissingColumns=True)
+    # Naming ``corpus`` anew keeps the two sides of a cogroup apart when both stem from the same table.
+    keys = {"corpus": F.col("corpus"), "first_place": _corpus_place()}
+    cells, tables = (_placed(rows.withColumns(keys), partitions).groupBy("corpus", "place") for rows in (cells, tables))
+    tiles = materialize(cells.cogroup(tables).applyInArrow(_pack, _TILE_SCHEMA))
+    return Grid(tiles, documents, all_tiles, most_tiles or 1, longest > piece_cells)
+
+
+def stacks(sizes: np.ndarray, counts: np.ndarray, first: int = 0) -> Iterator[tuple[np.ndarray, ...]]:
+    """Documents of similar ``sizes``, from the ``first`` on, with a row of cells and one of ``counts`` for each.
+
+    The cells must be sorted by document. A short row repeats its last cell, with a count of zero.
+    """
+    starts, classes = np.cumsum(sizes) - sizes, np.floor(np.log(sizes[first:]) / np.log(PADDING))
+    for alike in (first + np.flatnonzero(classes == value) for value in np.unique(classes)):
+        places = np.arange(sizes[alike].max())
+        step = max(CELLS_PER_STACK // max(len(places), 16), 1)
+        for documents in np.split(alike, range(step, len(alike), step)):
+            cells = starts[documents, None] + np.minimum(places, sizes[documents, None] - 1)
+            yield documents, cells, np.where(places < sizes[documents, None], counts[cells], 0.0)
 
 
 def _batches(owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -162,50 +223,71 @@ def _batches(owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield members, by_owner[starts[members, None] + np.arange(size)]
 
 
-def _shapes(members: DataFrame) -> DataFrame:
-    is_term = F.col("side") == TERMS
-    sizes = members.groupBy("corpus").agg(
-        F.count_if(~is_term).alias("documents"),
-        F.count_if(is_term).alias("vocabulary"),
-        F.sum(F.when(is_term, F.col("own_cells"))).alias("cells"),
-        F.sum(F.when(is_term, F.col("occurrences"))).alias("words"),
-    )
-    needed = F.ceil(F.col("cells") / CELLS_PER_TILE)
-    tiles = F.when(needed > 1, F.greatest(needed, F.lit(MIN_SPREAD))).otherwise(1)
-    balanced = F.round(F.log2(tiles * F.col("documents") / F.col("vocabulary")) / 2)
-    rows = F.least(F.pow(2, F.greatest(balanced, F.lit(0))), tiles)
-    return sizes.withColumns({"rows": rows.cast("int"), "columns": F.ceil(tiles / rows).cast("int")})
+def _weighted_sums(batches: list, count: int, rows: np.ndarray, row_of: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    sums = np.zeros((count, rows.shape[1]))
+    for members, cells in batches:
+        sums[members] = (weights[cells][:, None] @ rows.take(row_of[cells], axis=0))[:, 0]
+    return sums
 
 
-def _block_of(name: str, blocks: Column) -> Column:
-    return F.pmod(F.xxhash64(name), blocks).cast("int")
+def _shapes(sizes: DataFrame, min_spread: int) -> DataFrame:
+    shapes = sizes.groupBy("corpus").agg(
+        F.count("*").alias("corpus_documents"),
+        F.max("own_cells").alias("longest"),
+        F.sum("own_cells").alias("cells"),
+        F.sum("length").alias("words"),
+    )
+    needed = F.ceil(F.col("cells") / CELLS_PER_TILE).cast("int")
+    return shapes.withColumn("tiles", F.when(needed > 1, F.greatest(needed, F.lit(min_spread))).otherwise(1))
 
 
-def _to_tiles(rows: DataFrame) -> DataFrame:
-    tiles = f"""CASE side
-        WHEN '{DOCUMENTS}' THEN sequence(block * columns, (block + 1) * columns - 1)
-        WHEN '{TERMS}' THEN sequence(block, rows * columns - 1, columns)
-        ELSE sequence(0, rows * columns - 1)
-    END"""
-    return rows.selectExpr("*", f"explode({tiles}) AS tile")
+def _routes(cells: DataFrame) -> DataFrame:
+    """The routing table: ``corpus, tile, member, owned`` for each term and split document that a tile has a cell of."""
+    key, split_document = ["corpus", "side", "name"], F.when(F.isnotnull("length"), F.col("document"))
+    both = F.stack(F.lit(2), F.lit(DOCUMENTS), split_document, F.lit(TERMS), "term").alias("side", "name")
+    held = materialize(cells.select("corpus", "tile", both).dropna().distinct())
+    members = held.groupBy(*key).agg(F.min("tile").alias("owner"), F.count("*").alias("holders"))
+    routes = salted_join(held, number_rows(members, key, "number"), key, ["tile"], size="holders")
+    member = F.col("number") - F.when(F.col("side") == DOCUMENTS, 2**62).otherwise(0)
+    return routes.select("corpus", "tile", member.alias("member"), (F.col("tile") == F.col("owner")).alias("owned"))
 
 
-def _by_tile(rows: DataFrame, partitions: int) -> GroupedData:
-    """Deal tiles out to partitions in turn, since hashing would leave some empty and others doubled."""
-    place = F.expr(f"pmod(hash(corpus), {2**30}) + tile")
-    # Naming ``corpus`` anew keeps the two sides of a cogroup apart when both stem from the same table.
-    placed = rows.withColumns({"corpus": F.col("corpus"), "place": place})
-    return placed.repartitionById(partitions, "place").groupBy("corpus", "place")
+def _partitions(rows: DataFrame, tiles: int) -> int:
+    spark = rows.sparkSession
+    usual = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return min(tiles or 1, usual)
+
 
+def _corpus_place() -> Column:
+    return F.pmod(F.hash("corpus"), F.lit(2**29))
 
-def _pack(cells: pa.Table, blocks: pa.Table) -> pa.Table:
-    def listed(side: str, column: str) -> pa.Array:
-        return pc.list_flatten(blocks.filter(pc.field("side") == side)[column]).combine_chunks()
 
-    documents = pc.index_in(cells["document"], value_set=listed(DOCUMENTS, "names")).to_numpy()
-    terms = pc.index_in(cells["term"], value_set=listed(TERMS, "names")).to_numpy()
-    order = np.lexsort((terms, documents))
-    arrays = {"documents": documents, "terms": terms, "counts": cells["n"].cast(pa.int64()).to_numpy()}
-    arrays = {name: values[order] for name, values in arrays.items()} | {"levels": listed(DOCUMENTS, "levels")}
+def _placed(rows: DataFrame, partitions: int) -> DataFrame:
+    """Deal tiles out to partitions in turn, since hashing would leave some empty and others doubled."""
+    return rows.selectExpr("*", "first_place + tile AS place").repartitionById(partitions, "place")
+
+
+def _pack(cells: pa.Table, table: pa.Table) -> pa.Table:
+    def sorted_names(rows: pa.Table, column: str) -> pa.Array:
+        return rows[column].unique().sort()
+
+    shape, is_split = table.filter(table["tiles"].is_valid()), cells["length"].is_valid()
+    split, whole = cells.filter(is_split), cells.filter(pc.invert(is_split))
+    names = {
+        "document": pa.concat_arrays([sorted_names(split, "document"), sorted_names(whole, "document")]),
+        "term": sorted_names(cells, "term"),
+    }
+    documents, terms = (pc.index_in(cells[column], value_set=listed).to_numpy() for column, listed in names.items())
+    order, counts = np.lexsort((terms, documents)), cells["n"].to_numpy()
+    own_cells, lengths = np.bincount(documents), np.bincount(documents, counts).astype(np.int64)
+    own_cells[documents[is_split.to_numpy()]] = split["own_cells"].to_numpy()
+    lengths[documents[is_split.to_numpy()]] = split["length"].to_numpy()
+    levels = own_cells / lengths * shape["words"][0].as_py() / shape["cells"][0].as_py()
+    members, owned = np.arange(len(names["term"])), np.ones(len(names["term"]), bool)
+    if len(table) > 1:
+        routes = table.filter(table["member"].is_valid()).sort_by("member")
+        members, owned = routes["member"].to_numpy(), routes["owned"].to_numpy()
+    arrays = dict(zip(TILE_ARRAYS, (documents[order], terms[order], counts[order], lengths, levels, members, owned)))
+    arrays |= {f"{column}_names": listed for column, listed in names.items()}
     lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
-    return pa.table({name: blocks[name][:1] for name in [*SHAPE, "place"]} | lists)
+    return pa.table({name: shape[name] for name in ("corpus", "tiles", "tile", "corpus_documents")} | lists)

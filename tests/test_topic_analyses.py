@@ -129,6 +129,7 @@ def test_per_book_models(spark, library):
     # Taken book by book, because the topics of a book without themes rightly converge to the same words.
     different = Counter(book for book, _ in {(book, frozenset(dict(top))) for (book, _), top in lists.items()})
     assert np.mean([different[book] / topics for book, topics in modelled.items()]) > 0.9
+    assert sum(different[book] == topics for book, topics in modelled.items()) > len(modelled) / 2
 
 
 def single_topic_score(cells):
@@ -144,6 +145,8 @@ def test_every_size_in_the_sweep_beats_a_single_topic(spark, library, tmp_path):
     assert single < min(scores) < max(scores) < 0
     assert (min(scaled), max(scaled)) == (0, 1) and best == tuple(score == max(scores) for score in scores)
     assert latest_run(spark, tmp_path).read("samples").count() == 70
+    curve = topic_reports.topic_count_curve(spark, library, model_dir=tmp_path)
+    assert rows_of(curve, "topics", "score") == [*zip(topics, scores)]
 
 
 def test_sweeps_of_whole_books(spark, odd_dir):

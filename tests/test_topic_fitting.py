@@ -6,19 +6,19 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmine.sources.versions import Versions
-from shelfmine.topics import em, fitting, priors, inference, selection, tiles
+from shelfmine.topics import em, fitting, inference, passes, priors, selection, tiles
 from shelfmine.topics.fitting import fit_correlated_topics, fit_lda, fit_lda_per_group
+from shelfmine.topics.gibbs import Chain
 from shelfmine.topics.inference import infer_mixtures
 from shelfmine.topics.model import TopicModel
 from shelfmine.topics.priors import INITIAL_CONCENTRATION, Dirichlet, concentration_moments
 from shelfmine.topics.selection import sample_log_likelihoods, score_curve, score_topic_counts
-from shelfmine.workspace import materialize
 from tests.support import COUNT_SCHEMA, assert_same_rows, frame, rows_of, settings
-from tests.test_scaling import plan_of
 
 THEMES = "abc"
 
@@ -42,6 +42,13 @@ def counts(spark):
     return frame(spark, COUNT_SCHEMA, CELLS)
 
 
+def tile_of(matrix, topics):
+    """A whole document-term matrix as one tile."""
+    (documents, terms), cells = matrix.shape, np.nonzero(matrix)
+    members = np.arange(terms), np.ones(terms, bool)
+    return tiles.Tile(*cells, matrix[cells], matrix.sum(axis=1), np.ones(documents), *members, topics)
+
+
 def vectors(model, matrix):
     return {item: np.array(vector) for item, vector in model.matrix(matrix).select("item", "vector").collect()}
 
@@ -83,7 +90,7 @@ def test_lda_recovers_planted_topics_repeatably(counts):
 def test_learnt_concentration_is_the_most_likely_one(planted_concentration):
     dice = np.random.default_rng(2)
     lengths = [1, *dice.integers(2, 200, size=999)]
-    topic_counts = dice.multinomial(lengths, dice.dirichlet([planted_concentration / 3] * 3, size=1000)).T
+    topic_counts = dice.multinomial(lengths, dice.dirichlet([planted_concentration / 3] * 3, size=1000))
 
     def log_likelihood(total):
         by_topic = sum(math.lgamma(n + total / 3) - math.lgamma(total / 3) for n in topic_counts.ravel())
@@ -125,19 +132,23 @@ def assert_same_model(one, other, matrices=("beta", "gamma", "trace")):
         assert all(found[item] == pytest.approx(expected[item], rel=1e-8) for item in expected)
 
 
-def test_no_occurrence_is_lost_in_any_iteration(spark, monkeypatch, short_start):
+def test_no_occurrence_is_lost_in_any_iteration(spark, monkeypatch):
     monkeypatch.setattr(tiles, "CELLS_PER_TILE", 1000)
-    monkeypatch.setattr(em, "PASSES_PER_STATE", 1)
-    totals, write = [], Versions.write
+    monkeypatch.setattr(passes, "PASSES_PER_STATE", 1)
+    totals = []
 
-    def recorded(*arguments, **options):
-        state = write(*arguments, **options)
-        counts = state.where("side <> 'totals'").select("topics", "side", F.explode("values").alias("n"))
-        totals.extend(total for *_, total in counts.groupBy("topics", "side").sum("n").collect())
-        return state
+    def both_sides(tile, sums):
+        owned = sums.values.sum(axis=1) * tile.owned
+        counted = [owned[: tile.split].sum() + sums.own[0].sum(), owned[tile.split :].sum()]
+        return pa.table({"side": ["documents", "terms"], "n": counted})
 
-    monkeypatch.setattr(Versions, "write", recorded)
-    fit_lda(frame(spark, COUNT_SCHEMA, CELLS + GIANT), [5, 34, 75], seed=1, iterations=3)
+    def record(state):
+        sides = passes.read_out(grid, state, both_sides, "side string, n double")
+        totals.extend(total for *_, total in sides.groupBy("topics", "side").sum("n").collect())
+
+    with tiles.tiled(frame(spark, COUNT_SCHEMA, CELLS + GIANT)).for_models([5, 34, 75]) as grid:
+        rough = em.fit(grid, em.random_start(grid, seed=1), replace(fitting.START, iterations=2), on_state=record)
+        em.fit(grid, em.restarted(rough), em.Phase(Dirichlet(), 3, 0), on_state=record)
     assert totals == pytest.approx([sum(n for *_, n in CELLS + GIANT)] * ((3 + 4) * 3 * 2), rel=1e-12)
 
 
@@ -157,15 +168,15 @@ def test_lda_is_the_same_on_one_tile_or_many_and_alone_or_in_a_group(spark, monk
     assert lengths == [(1480,)] * 3
 
 
-def test_correlated_model_is_the_same_on_any_grid_and_cluster(spark, counts, monkeypatch, short_start):
+def test_correlated_model_is_the_same_on_any_grid_and_cluster(spark, counts, monkeypatch):
     whole = fit_correlated_topics(counts, 3, seed=1, iterations=3)
     monkeypatch.setattr(tiles, "CELLS_PER_TILE", 100)
-    monkeypatch.setattr(em, "FAN_IN", 7)
+    monkeypatch.setattr(passes, "FAN_IN", 7)
     model = fit_correlated_topics(counts, 3, seed=1, iterations=3)
     assert_same_model(whole, model, ["beta", "gamma", "trace", "mean", "covariance"])
     assert sum(vectors(model, "beta").values()) == pytest.approx(np.ones(3), abs=1e-12)
     sizes = dict(model.vectors.groupBy("matrix").count().collect())
-    assert sizes == dict(beta=60, gamma=120, mean=1, covariance=3, trace=1, assigned=1)
+    assert sizes == dict(beta=60, gamma=120, mean=1, covariance=3, trace=1, assigned=1, alpha=1)
     with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
         elsewhere = fit_correlated_topics(counts.repartition(5), 3, seed=1, iterations=3)
     assert rows_of(model.probabilities()) == rows_of(elsewhere.probabilities())
@@ -183,40 +194,63 @@ def test_expected_counts_equal_those_of_the_dense_matrix(monkeypatch):
     monkeypatch.setattr(tiles, "CELLS_PER_BATCH", 7)
     dice = np.random.default_rng(1)
     matrix = dice.integers(1, 9, (30, 40)) * (dice.random((30, 40)) < np.linspace(0, 0.4, 30)[:, None])
-    theta, beta = dice.random((4, 30)), dice.random((4, 40))
-    tile = tiles.Tile(0, 0, *np.nonzero(matrix), matrix[matrix > 0], np.ones(30))
-    joint = theta[:, :, None] * beta[:, None, :]
-    shares = matrix * joint / joint.sum(axis=0)
-    by_document, by_term, log_likelihood = tile.expect(theta, beta)
-    assert by_document == pytest.approx(shares.sum(axis=2)) and by_term == pytest.approx(shares.sum(axis=1))
-    assert log_likelihood == pytest.approx(np.sum(matrix * np.log(joint.sum(axis=0))))
+    theta, beta = dice.random((30, 4)), dice.random((40, 4))
+    joint = theta[:, None] * beta
+    shares = matrix[:, :, None] * joint / joint.sum(axis=2, keepdims=True)
+    by_document, by_term, log_likelihood = tile_of(matrix, 4).expect(theta, beta)
+    assert by_document == pytest.approx(shares.sum(axis=1)) and by_term == pytest.approx(shares.sum(axis=0))
+    assert log_likelihood == pytest.approx(np.sum(matrix * np.log(joint.sum(axis=2))))
 
 
-@pytest.mark.parametrize("prior", [priors.Dirichlet(), priors.LogisticNormal()])
+@pytest.mark.parametrize("prior", [priors.Dirichlet(), priors.VariationalDirichlet(), priors.LogisticNormal()])
 def test_mixtures_do_not_depend_on_batches(monkeypatch, prior):
-    topic_counts = np.random.default_rng(1).exponential(5, (4, 50))
-    whole = prior.mixtures(topic_counts, priors.NO_MOMENTS, learn=True)
+    dice = np.random.default_rng(1)
+    tile = tile_of(dice.poisson(np.linspace(0.3, 3, 50)[:, None], (50, 30)), 4)
+    given = tile, dice.dirichlet([0.3] * 30, 4).T, np.empty((0, 4)), dice.exponential(5, (50, 4)), priors.NO_MOMENTS
+    whole = prior.infer(*given)
     monkeypatch.setattr(priors, "COUNTS_PER_BATCH", 12)
-    for found, expected in zip(prior.mixtures(topic_counts, priors.NO_MOMENTS, learn=True), whole):
+    monkeypatch.setattr(tiles, "CELLS_PER_STACK", 1)
+    monkeypatch.setattr(tiles, "PADDING", 1.001)
+    for found, expected in zip(prior.infer(*given)[:4], whole):
         assert found == pytest.approx(expected, rel=1e-10)
 
 
 def test_a_huge_document_is_spread_over_tiles(spark, monkeypatch):
     monkeypatch.setattr(tiles, "CELLS_PER_TILE", 200)
-    with tiles.tiled(frame(spark, COUNT_SCHEMA, GIANT)) as grid:
-        assert grid.tiles.agg(F.max(F.size("counts"))).first()[0] < 250
+    assert tiles.tiled(frame(spark, COUNT_SCHEMA, GIANT)).tiles.agg(F.max(F.size("counts"))).first()[0] < 250
 
 
 @pytest.mark.parametrize("count", [8, 32, 128])
-def test_a_pass_shuffles_the_same_few_rows_for_every_tile(counts, monkeypatch, count):
-    monkeypatch.setattr(tiles, "CELLS_PER_TILE", math.ceil(len(CELLS) / count))
-    with tiles.tiled(counts) as grid:
-        state = materialize(em.random_start(grid, F.lit([3]), seed=1))
-        sent = materialize(em.visit(grid, state, partial(em._advance, em.Phase(Dirichlet(), 5, 0), True)))
-        assert grid.most_tiles == count
-        assert sent.count() == (2 * 3 + 5) * count
-        assert rows_of(grid.at_tiles(em.add_up(sent, grid)).count(), "count") == [(2 * 3 + 5,)] * count
-        assert plan_of(em.add_up(sent, grid), "simple").count("Exchange") == (1 if count <= em.FAN_IN else 2)
+def test_traffic_per_cell_and_the_largest_group_stay_bounded_as_the_corpus_grows(spark, monkeypatch, count):
+    topics, cells_per_tile, fan_in = 50, 500, 12
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", cells_per_tile)
+    monkeypatch.setattr(passes, "FAN_IN", fan_in)
+    # Lines of five words: one that all lines have, and four from vocabularies that grow with the corpus.
+    term = f"concat(id % 5, '-', pmod(hash(id), 1 + {count} * 20 * (id % 5))) AS term"
+    corpus = spark.range(count * cells_per_tile).selectExpr("string(id DIV 5) AS document", term, "1L AS n")
+    shuffled, by_tile = [], tiles.Grid.by_tile
+
+    def measured(grid, rows):
+        rows = passes.store(rows)
+        size = F.zeroifnull(F.length("members")) + F.zeroifnull(F.length("values"))
+        shuffled.append(np.array(rows_of(rows.groupBy("tile").agg(F.sum(size), F.count("*")).drop("tile"))))
+        return by_tile(grid, rows)
+
+    with tiles.tiled(corpus).for_models([topics]) as grid:
+        state = passes.store(em.random_start(grid, seed=1))
+        monkeypatch.setattr(tiles.Grid, "by_tile", measured)
+        passes.visit(grid, state, partial(em.step, em.Phase(Dirichlet(), 5, 0)))
+    assert grid.most_tiles == count and len(shuffled) == (2 if count <= fan_in else 4)
+    for groups in shuffled:
+        # A shuffle moves at most a double per topic for each cell and line, and no group gets much over a tile's worth.
+        assert groups[:, 0].sum() < 8 * topics * count * cells_per_tile * (1 + 1 / 5)
+        assert groups[:, 0].max() < 1.3 * 8 * topics * cells_per_tile and groups[:, 1].max() <= 2 * fan_in + 1
+
+
+def test_models_of_several_sizes_share_no_group(counts):
+    with tiles.tiled(counts).for_models([2, 3, 4]) as grid:
+        assert grid.tiles.select(F.spark_partition_id()).distinct().count() == 3
+        assert rows_of(grid.by_tile(em.random_start(grid, seed=1)).count(), "topics") == [(2,), (3,), (4,)]
 
 
 def test_lda_stops_when_it_has_converged(counts):
@@ -281,9 +315,9 @@ def test_sweep_resumes_and_gains_most_up_to_the_planted_size(spark, tmp_path, mo
     monkeypatch.setattr(selection, "MODELS_PER_PASS", 2)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_after(patch, 1)
-        sample_log_likelihoods(counts, [1, 3, 6], seed=1, progress_dir=tmp_path)
+        sample_log_likelihoods(counts, [1, 3, 6], Chain(seed=1), progress_dir=tmp_path)
     written = stop_after(monkeypatch, 2)
-    samples = sample_log_likelihoods(counts, [1, 3, 6], seed=1, progress_dir=tmp_path)
+    samples = sample_log_likelihoods(counts, [1, 3, 6], Chain(seed=1), progress_dir=tmp_path)
     assert written == [2]
 
     one, three, six = score_curve(score_topic_counts(samples)).orderBy("topics").collect()
@@ -299,7 +333,7 @@ def test_frequent_cells_are_sampled_whole(spark):
     counts = frame(spark, COUNT_SCHEMA, [("x", "sea", 100_000), ("y", "sea", 3), ("y", "sky", 40)])
     exact = math.lgamma(0.2) - math.lgamma(100_043.2)
     exact += math.lgamma(100_003.1) + math.lgamma(40.1) - 2 * math.lgamma(0.1)
-    samples = sample_log_likelihoods(counts, [1], seed=1, samples=1, iterations=2)
+    samples = sample_log_likelihoods(counts, [1], Chain(seed=1, burn_in=2, sweeps=1))
     assert samples.first().log_likelihood == pytest.approx(exact)
 
 
