@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmine.functions.numeric import ordered_list
 from shelfmine.operators.frequency import sum_counts
@@ -70,6 +72,24 @@ def document_vectors(matrix: TermMatrix, document: Sequence[str] = ("document",)
     return vectors.select(*document, size.alias("vocabulary_size"), "words", "term_ids", "counts")
 
 
+def feature_vectors(
+    matrix: TermMatrix, document: Sequence[str] = ("document",), unit_length: bool = False
+) -> DataFrame:
+    """``*document, words, features``: `document_vectors` as the sparse vectors that MLlib's estimators take.
+
+    They hold the counts, or those scaled to ``unit_length``, and keep their type when they are stored as Parquet.
+    """
+    values = F.col("counts").cast("array<double>")
+    if unit_length:
+        squares = F.aggregate(values, F.lit(0.0), lambda total, n: total + n * n)
+        values = F.zip_with(values, F.array_repeat(F.sqrt(squares), F.size("counts")), lambda n, length: n / length)
+    parts = {"type": F.lit(0), "size": F.col("vocabulary_size"), "indices": F.col("term_ids"), "values": values}
+    # Spark has no constructor for sparse vectors, but its JSON reader builds them without leaving the JVM.
+    written = F.to_json(F.struct(F.struct(*(part.alias(name) for name, part in parts.items())).alias("features")))
+    features = F.from_json(written, StructType().add("features", VectorUDT()))["features"].alias("features")
+    return document_vectors(matrix, document).select(*document, "words", features)
+
+
 def stem_matrix(word_counts: DataFrame) -> DataFrame:
     """``word, stem, word_id, stem_id, n``: a matrix with words as rows and stems as columns."""
     rows = number_terms(materialize(stem_words(word_counts)), "word")
