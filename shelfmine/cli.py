@@ -8,7 +8,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from shelfmine.jobs import book_models, book_study, comparison, ingest, single_method, topic_models
+from shelfmine.jobs import (
+    book_models,
+    book_study,
+    classification,
+    comparison,
+    ingest,
+    single_method,
+    stores,
+    topic_models,
+    topic_posteriors,
+)
 from shelfmine.operators.ranking import sort_rows
 from shelfmine.plans import (
     books,
@@ -23,14 +33,16 @@ from shelfmine.plans import (
     word_lists,
     words,
 )
-from shelfmine.session import build_session
+from shelfmine.session import build_session, preferring
 from shelfmine.sources.library import OwnStopWords, SchemaError
+from shelfmine.sources.line_store import STORE_SETTING
 from shelfmine.streaming import files, lines, outline
 from shelfmine.streaming.runner import Feed
 from shelfmine.topics.fitting import FITTERS
 
 _MODULES = (
-    *(book_study, comparison, single_method, topic_models, book_models, ingest),
+    *(book_study, comparison, single_method, topic_models, topic_posteriors, book_models, classification),
+    *(ingest, stores),
     *(books, word_lists, words, charts, phrases, quotes, sentiment, matrices, topic_fits, topic_reports, estimates),
     *(lines, outline, files),
 )
@@ -64,12 +76,20 @@ _OPTIONS = {
     "bar_threshold": {"type": int, "help": "count above which a word gets a bar (default: %(default)s)"},
     "model_dir": {"help": "output folder of an earlier fit, whose model is used instead of the imported ones"},
     "since": {"type": datetime.fromisoformat, "help": "ISO timestamp of the last refresh"},
+    "burn_in": {"type": int, "help": "sweeps of a Gibbs chain before any state is kept (default: %(default)s)"},
+    "sweeps": {"type": int, "help": "sweeps after the burn-in (default: %(default)s)"},
+    "spacing": {"type": int, "help": "sweeps from one kept state to the next (default: %(default)s)"},
+    "penalty": {"type": float, "help": "factor of half the squared weights in the loss (default: %(default)s)"},
+    "min_books": {"type": int, "help": "books in which a word must occur to count (default: %(default)s)"},
+    "store_dir": {"help": "folder of the store of lines"},
+    "buckets": {"type": int, "help": "buckets of a new store (default: from the size of its first load)"},
+    "index_dir": {"help": "folder of the search index"},
     "seed": {"type": int, "help": "seed of fits and samples"},
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that runs on a session and an input folder, by name."""
+def subcommands() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function that starts from a session and an input folder, by name."""
     return {
         name: function
         for module in _MODULES
@@ -80,17 +100,27 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def commands() -> dict[str, Callable[..., DataFrame]]:
+    """The `subcommands` that need nothing else. The others work on something that is stored."""
+    return {
+        name: function
+        for name, function in subcommands().items()
+        if all(parameter.default is not parameter.empty for parameter in _options_of(function))
+    }
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per entry of `commands`, with an option for each of its parameters."""
+    """A subcommand per entry of `subcommands`, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="shelfmine", description="Text mining for large libraries of books.")
-    subcommands = parser.add_subparsers(dest="command", metavar="<name>", required=True)
-    for name, function in commands().items():
+    choices = parser.add_subparsers(dest="command", metavar="<name>", required=True)
+    for name, function in subcommands().items():
         description = inspect.getdoc(function).replace("`", "")
-        command = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = choices.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("input_dir", help="folder of the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
         command.add_argument("--sort", nargs="+", default=[], metavar="COLUMN[:desc]", help="order of the result")
-        for parameter in list(inspect.signature(function).parameters.values())[2:]:
+        command.add_argument("--line-store", help="store of lines to read in place of the table book_lines")
+        for parameter in _options_of(function):
             if parameter.name == "feed":
                 command.add_argument("--inbox", help="folder of arriving files (default: replay the stored table)")
                 command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
@@ -102,7 +132,8 @@ def build_parser() -> argparse.ArgumentParser:
                 )
             else:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.name])
+                required = parameter.default is parameter.empty
+                command.add_argument(flag, default=parameter.default, required=required, **_OPTIONS[parameter.name])
     return parser
 
 
@@ -116,11 +147,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["own"] = OwnStopWords(options.pop("stop_words"), options.pop("book_stop_list"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shelfmine").setLevel(logging.INFO)
+    spark, store = build_session(f"shelfmine {name}"), options.pop("line_store")
     try:
-        result = sort_rows(commands()[name](build_session(f"shelfmine {name}"), **options), order)
+        with preferring(spark, {STORE_SETTING: store} if store else {}):
+            result = sort_rows(subcommands()[name](spark, **options), order)
     except (FileNotFoundError, SchemaError) as problem:
         raise SystemExit(f"shelfmine: {problem}") from problem
     if save:
         result.write.parquet(save)
     else:
         result.show(truncate=60)
+
+
+def _options_of(function: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    return list(inspect.signature(function).parameters.values())[2:]

@@ -17,6 +17,10 @@ class SparkPath:
         """Whether there is anything at this path."""
         return self._files.exists(self._path)
 
+    def in_full(self) -> str:
+        """The absolute path with its file system, which a catalog does not take to lie in its warehouse."""
+        return self._files.makeQualified(self._path).toString()
+
     def size(self) -> int:
         """The stored bytes."""
         return self._files.getContentSummary(self._path).getLength()

@@ -6,6 +6,12 @@ from pyspark.sql import Column
 
 _PLAIN_TEXT = re.compile(r"(\^?)([\w ]+)")
 
+# Parts of a regular expression that stand for no fixed text: short escapes and simple classes; innermost groups; and
+# wildcards, anchors and quantifiers, the optional ones together with their character.
+_CLASS = re.compile(r"\\[^0-9A-Za-z]|\\[bBdDsSwWnrt]|\[\^?+(?:[^\[\]\\]|\\[^cQ])+\]")
+_GROUP = re.compile(r"\((?:\?:|(?!\?))[^()]*\)")
+_VARIABLE = re.compile(r"[^|]?(?:[?*]|\{[^}]*\})|[+.^$]")
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether a regular expression occurs in ``text``.
@@ -18,3 +24,16 @@ def matches(text: Column, pattern: str) -> Column:
         return text.rlike(pattern)
     anchored, literal = plain.groups()
     return text.startswith(literal) if anchored else text.contains(literal)
+
+
+def required_texts(pattern: str) -> list[list[str]]:
+    """For each top-level alternative of a regular expression, plain texts that all its matches hold.
+
+    This errs on the safe side. Flags, quoting and any other rare syntax give one alternative that requires nothing.
+    """
+    plain, groups = _CLASS.sub(".", pattern), True
+    while groups and not re.search(r"[\[\\]", plain):
+        plain, groups = _GROUP.subn(".", plain)
+    if re.search(r"[\[\\()]", plain):
+        return [[]]
+    return [[text for text in _VARIABLE.split(branch) if text] for branch in plain.split("|")]

@@ -5,7 +5,8 @@ are partitioned into blocks of consecutive line numbers. Windows run inside a bl
 a block boundary travels in a side table of one row per block. That table is cut up in the same way, into
 volumes of consecutive blocks, so that only one row per volume of a book ever meets in a task.
 
-``downloads`` stands for ``book_id, line_no, text`` rows in any order, in which a line may be repeated.
+``downloads`` stands for ``book_id, line_no, text`` rows in any order, in which a line may be repeated. Rows that
+already have their ``block``, as those of a store do, are taken to be distinct and are left where they are.
 """
 
 from collections.abc import Callable, Sequence
@@ -36,7 +37,7 @@ class _Carry(NamedTuple):
 
 def distinct_lines(downloads: DataFrame) -> DataFrame:
     """Each line once. Copies collapse inside every task before the shuffle."""
-    return downloads.distinct()
+    return downloads.drop("block") if "block" in downloads.columns else downloads.distinct()
 
 
 def line_block() -> Column:
@@ -50,6 +51,8 @@ def blocked_lines(downloads: DataFrame) -> DataFrame:
     Gathering each block as a set removes copies before the shuffle and leaves the lines where the
     windows need them, so the text is shuffled only once. A set holds at most ``2 ** BLOCK_BITS`` lines.
     """
+    if "block" in downloads.columns:
+        return downloads
     line = F.struct(*[name for name in downloads.columns if name != "book_id"])
     blocks = downloads.groupBy("book_id", line_block()).agg(F.collect_set(line).alias("lines"))
     # A join would push this filter down on one side only, and the two sides could no longer share the shuffle.

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from shelfmine.filesystem import SparkPath
 from shelfmine.operators.chapters import HEADING_PATTERN
+from shelfmine.sources.line_store import STORE_SETTING, LineStore
 from shelfmine.sources.results import stored_models
 
 SCHEMAS = {
@@ -28,8 +29,8 @@ SCHEMAS = {
     "pages": "page_id bigint, html string",
 }
 
-# The names under which a fit stores the two tables of its model.
-_STORED_MODEL_TABLES = {"model_terms": "beta", "model_documents": "gamma"}
+# The names under which a fit stores the two tables of its model, and a chain its log.
+_STORED_MODEL_TABLES = {"model_terms": "beta", "model_documents": "gamma", "sweep_samples": "samples"}
 
 # A choice of books, where None stands for all of them.
 BookIds = Sequence[int] | None
@@ -68,6 +69,7 @@ class Library:
     """The tables in ``folder``, optionally narrowed to some books. Lines matching ``heading`` open chapters.
 
     With ``model_dir``, the output folder of a fit or a store of models, its models take the place of the imported ones.
+    If the session's `STORE_SETTING` names a `LineStore`, that takes the place of the downloaded lines.
     """
 
     spark: SparkSession
@@ -80,7 +82,7 @@ class Library:
     def check(self, *tables: str) -> "Library":
         """Compare the stored columns of ``tables`` with the declared ones, before any work starts."""
         for table in tables:
-            check_schema(self.as_stored(table), table)
+            check_schema(self._stored_lines(table) or self.as_stored(table), table)
         return self
 
     def as_stored(self, name: str) -> DataFrame:
@@ -89,10 +91,12 @@ class Library:
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema. The choice of books is pushed down to the scan."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name))
-        if self.book_ids is not None and "book_id" in rows.columns:
-            rows = rows.where(F.col("book_id").isin(list(self.book_ids)))
-        return rows
+        return self._chosen(name).drop("block")
+
+    def downloaded_files(self) -> DataFrame:
+        """The checked scan of the folder's own ``book_lines``, whether or not there is a store."""
+        check_schema(self.as_stored("book_lines"), "book_lines")
+        return self._scan("book_lines")
 
     def texts(self, name: str) -> DataFrame:
         """A table of long texts, spread over all cores if it is too small for its scan to occupy them."""
@@ -101,14 +105,30 @@ class Library:
         return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, rows.columns[0])
 
     def downloads(self) -> DataFrame:
-        """``book_id, line_no, text`` as downloaded: in any order, with retried lines repeated."""
-        return self.table("book_lines").drop("fetched_at")
+        """``book_id, line_no, text`` as downloaded: in any order, with retried lines repeated.
+
+        Lines from a store are distinct already, and say so by having their ``block``.
+        """
+        return self._chosen("book_lines").drop("fetched_at")
 
     def stop_words(self, lexicon: str | None = None) -> DataFrame:
         """The ``word`` column of one stop list, or of all of them."""
         rows = self.table("stop_words")
         return (rows if lexicon is None else rows.where(F.col("lexicon") == lexicon)).select("word")
 
+    def _chosen(self, table: str) -> DataFrame:
+        rows = self._stored_lines(table) or self._scan(table)
+        if self.book_ids is not None and "book_id" in rows.columns:
+            rows = rows.where(F.col("book_id").isin(list(self.book_ids)))
+        return rows
+
+    def _stored_lines(self, table: str) -> DataFrame | None:
+        store = table == "book_lines" and self.spark.conf.get(STORE_SETTING, None)
+        return LineStore(self.spark, store).lines() if store else None
+
+    def _scan(self, table: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*self._paths(table))
+
     def _paths(self, table: str) -> list[str]:
         if self.model_dir and table in _STORED_MODEL_TABLES:
             paths = [run.path(_STORED_MODEL_TABLES[table]) for run in stored_models(self.spark, self.model_dir)]

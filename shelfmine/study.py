@@ -22,6 +22,9 @@ REPORT_SEARCHES = ("love", "death", "man", "woman", "body")
 BOOK_STUDY_SEARCHES = ("love", "love+man", "love+woman", "sex", "death")
 QUOTES_PER_SEARCH = 10
 
+# Regular expressions for word forms, headings and years, which are looked up beside the lexicon's words.
+PATTERN_SEARCHES = ("lov(e|ing)", "[Dd]eath|dying", "wom[ae]n", "^BOOK", "[0-9]{4}")
+
 # Words that reverse the polarity of the word after them.
 NEGATORS = ("not", "no", "never", "without")
 

@@ -84,14 +84,17 @@ def assert_matches_sql(outcome, folder, sql):
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
-    previous = {name: spark.conf.get(name) for name in values}
+    previous = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
