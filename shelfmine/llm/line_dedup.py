@@ -3,6 +3,9 @@
 Texts are cut into chunks of a few lines wherever a rolling hash over the hashes of their lines has a local minimum
 (Bjørner, Blass and Gurevich 2010). A cut depends only on the lines around it, so a passage is cut in the same places
 wherever it stands, and its inner chunks are found again in every text that has it.
+
+The hashes of all chunks are counted first. Only the documents with a repeated hash then send their chunks to be
+compared byte for byte, and are rebuilt.
 """
 
 from dataclasses import dataclass
@@ -11,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmine.llm.rows import carry, document_key, restore
+from shelfmine.operators.skew import is_small, salted_join
+from shelfmine.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -40,31 +45,25 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     that loses all its chunks becomes empty. Null ids come last, and rows that share an id are ordered by a hash of
     their text. Rows equal in both are one document and get the same result. No rows give no rows.
     """
-    chunks = chunk_lines(docs, chunking)
-    place = F.struct("key", "first_line", "n_lines")
-    removable = (F.octet_length("chunk") >= chunking.min_bytes) & F.btrim("chunk", F.lit(" \t\n\v\f\r")).contains("\n")
-    content = F.when(removable, F.col("chunk").cast("binary"))
-    # The hash orders the chunks cheaply and the bytes decide. A chunk that cannot be removed is a group of its own.
-    # Each task sends only its earliest copy of a chunk, so no copies pile up, however many there are.
-    copies = chunks.select(place.alias("place"), content.alias("content")).groupBy(
-        F.xxhash64("content"), "content", F.when(F.isnull("content"), F.col("place"))
-    )
-    earliest = copies.agg(F.min("place").alias("place")).select("place.*")
-    spans = earliest.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("spans"))
-
-    joined = carry(docs, key=document_key()).join(spans, "key", "left")
-    split = joined.select(
-        "row", F.split("row.text", "\n").alias("lines"), F.coalesce("spans", F.array()).alias("spans")
-    )
+    suspects, rows = _suspects(docs, chunking), carry(docs, key=document_key())
+    if is_small(suspects):
+        marked = rows.join(F.broadcast(suspects), "key", "left")
+    else:
+        # Stored, so that the texts are shuffled once although they are read three times.
+        marked = stage(rows.join(suspects, "key", "left"))
     kept = F.flatten(F.transform("spans", lambda span: F.slice("lines", span.first_line + 1, span.n_lines)))
-    rebuilt = split.select("row", F.coalesce(F.array_size("lines"), F.lit(0)).alias("total"), kept.alias("kept"))
-    rebuilt = rebuilt.withColumn("text", F.when(F.isnotnull("row.text"), F.array_join("kept", "\n")))
-    counts = {
-        "n_lines": F.col("total"),
-        "n_removed_lines": F.col("total") - F.size("kept"),
-        "n_removed_chars": F.coalesce(F.length("row.text") - F.length("text"), F.lit(0)),
-    }
-    return restore(rebuilt.withColumns({name: n.cast("long") for name, n in counts.items()}), ["text", *counts])
+    spans = _earliest_spans(marked.where("is_suspect").select("row.doc_id", "row.text"), chunking)
+    split = marked.where("is_suspect").join(spans, "key", "left").withColumns(
+        {"lines": F.split("row.text", "\n"), "spans": F.coalesce("spans", F.array())}
+    )
+    rebuilt = split.select("row", F.size("lines").alias("total"), kept.alias("kept"))
+    changed = rebuilt.select("row", F.array_join("kept", "\n"), "total", F.col("total") - F.size("kept"))
+    n_lines = F.zeroifnull(F.array_size(F.split("row.text", "\n")))
+    untouched = marked.where(F.isnull("is_suspect")).select("row", "row.text", n_lines, F.lit(0))
+    both = untouched.union(changed).toDF("row", "text", "n_lines", "n_removed_lines")
+    lost = F.when(F.col("n_removed_lines") > 0, F.length("row.text") - F.length("text")).otherwise(0)
+    counts = {"n_lines": F.col("n_lines"), "n_removed_lines": F.col("n_removed_lines"), "n_removed_chars": lost}
+    return restore(both.withColumns({name: n.cast("long") for name, n in counts.items()}), ["text", *counts])
 
 
 def chunk_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -84,6 +83,31 @@ def chunk_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     return cut.select("key", F.inline(F.transform(F.slice("edges", 2, F.size("edges")), chunk)))
 
 
+def _is_removable(chunking: Chunking) -> Column:
+    return (F.octet_length("chunk") >= chunking.min_bytes) & F.btrim("chunk", F.lit(" \t\n\v\f\r")).contains("\n")
+
+
+def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """``key, is_suspect`` for the documents with a removable chunk whose hash occurs more than once, stored."""
+    chunks = chunk_lines(docs, chunking).where(_is_removable(chunking))
+    hashes = stage(chunks.select("key", F.xxhash64("chunk").alias("hash")))
+    repeated = hashes.groupBy("hash").agg(F.count("*").alias("copies")).where("copies > 1")
+    keys = salted_join(hashes, stage(repeated), ["hash"], ["key"], size="copies", how="inner").select("key").distinct()
+    return stage(keys.withColumn("is_suspect", F.lit(True)).hint("rebalance"))
+
+
+def _earliest_spans(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """``key, spans``: the ``first_line`` and ``n_lines`` of each chunk that stays, for the documents that keep any."""
+    place = F.struct("key", "first_line", "n_lines").alias("place")
+    content = F.when(_is_removable(chunking), F.col("chunk").cast("binary")).alias("content")
+    # The hash orders the chunks cheaply and the bytes decide. A chunk that cannot be removed is a group of its own.
+    # Each task sends only its earliest copy of a chunk, so no copies pile up, however many there are.
+    chunks = chunk_lines(docs, chunking).select(place, content)
+    copies = chunks.groupBy(F.xxhash64("content"), "content", F.when(F.isnull("content"), F.col("place")))
+    earliest = copies.agg(F.min("place").alias("place")).select("place.*")
+    return earliest.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("spans"))
+
+
 def _rolling_hashes(hashes: Column, window: int) -> Column:
     """A cyclic polynomial hash of each line and those before it: a line's hash is rotated by one bit per step."""
 
