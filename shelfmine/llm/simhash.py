@@ -1,16 +1,8 @@
 """Near-duplicate detection by SimHash fingerprints and pivot distance tables.
 
-Every distinct fingerprint gets a row of Hamming distances to fixed pivots. By the triangle inequality, two
-fingerprints are at least as far apart as the largest difference between their rows. That discards nearly every pair
-that is too far apart, and the survivors are verified bit by bit.
-
-One table over the whole corpus would need more than linear work, so the fingerprints are first dealt into
-overlapping cells of bounded size, in such a way that every close pair shares a cell. Each cell has its own table.
+Equal fingerprints are reduced to one, `pivots` links those that are close, and the links are closed into components.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,41 +10,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfmine.llm.arrays import Words, as_lists, bounds_of, list_bounds, owners, ranges, scramble, slices, text_blocks
+from shelfmine.llm.arrays import Words, as_lists, bounds_of, owners, ranges, text_blocks
 from shelfmine.llm.components import connected_components
+from shelfmine.llm.pivots import close_links
 from shelfmine.llm.rows import carry, document_key, restore
 from shelfmine.operators.skew import salted_join, with_group_totals
 from shelfmine.workspace import materialize
 
 SHINGLE_SEED = 42
-PIVOTS = scramble(np.arange(32))
-MAX_CELL_SIZE = 1024
-TABLE_ROWS = 1 << 16
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
-def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, cut_by_pivots: bool = True
+) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row. The fingerprint is a signed 64-bit integer.
 
     Documents are linked if their `fingerprint` differs in at most ``max_distance`` bits, and ``component_id`` is the
-    smallest id that links lead to, the document's own included. No link is missed.
+    smallest id that links lead to, the document's own included. No link is missed. ``cut_by_pivots`` changes only the
+    cost; see `close_links`.
 
     Null and empty texts have the fingerprint zero and link like any other; long texts count whole. Repeated rows
     are all returned. A row with a null id links others, and its ``component_id`` is null only if its whole component
     lacks ids. No rows give no rows. Other columns are ignored.
     """
     prints = _fingerprinted(docs, shingle_words)
-    joined = salted_join(prints, _leaders(prints, max_distance), ["fingerprint"], ["key"], size="copies")
+    leaders = _leaders(prints, max_distance, cut_by_pivots)
+    joined = salted_join(prints, leaders, ["fingerprint"], ["key"], size="copies")
     return joined.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, cut_by_pivots: bool = True
+) -> DataFrame:
     """Exactly one row of each component of `find_near_duplicates`, unchanged: that with the smallest id.
 
     Among rows that share this id, a hash of the text decides, and then the other columns.
     """
-    leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance).where("first = leader")
+    leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance, cut_by_pivots).where("first = leader")
     others = F.to_json(F.col("row").withField("text", F.lit("")))
     numbered = carry(docs, key=document_key()).withColumn(
         "copy", F.row_number().over(Window.partitionBy("key").orderBy(others))
@@ -74,25 +70,6 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return simhash(text.cast("string"))
 
 
-def pivot_survivors(prints: np.ndarray, cell: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the pairs within a cell whose distances to every pivot differ by at most ``max_distance``.
-
-    The table is sorted by its first column, so pairs that this column rules out are never formed.
-    """
-    table = np.bitwise_count(prints[:, None] ^ PIVOTS).astype(np.int8)
-    position = cell * 256 + table[:, 0]
-    order = np.argsort(position)
-    table, position = table[order], position[order]
-    left = np.arange(len(prints))
-    for step in range(1, len(prints)):
-        left = left[left + step < len(prints)]
-        left = left[position[left + step] - position[left] <= max_distance]
-        if not len(left):
-            return
-        close = left[np.abs(table[left] - table[left + step]).max(axis=1) <= max_distance]
-        yield order[close], order[close + step]
-
-
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
@@ -100,67 +77,17 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(docs.select(document_key().alias("key"), simhash.alias("fingerprint")))
 
 
-def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+def _leaders(prints: DataFrame, max_distance: int, cut_by_pivots: bool) -> DataFrame:
     """Per fingerprint, its ``copies``, and the keys of its ``first`` document and its component's ``leader``."""
     if not 0 <= max_distance <= 8:
         raise ValueError("max_distance must lie between 0 and 8 bits.")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min("key").alias("first")))
-    links = _cells(distinct, max_distance).mapInArrow(partial(_link_cells, max_distance=max_distance), "a long, b long")
+    links = close_links(distinct, max_distance, cut_by_pivots)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     return materialize(with_group_totals(materialize(rooted), ["root"], ["fingerprint"], leader=F.min("first")))
 
 
-def _cells(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Lists of at most `MAX_CELL_SIZE` ``members``, such that any two close fingerprints are together in one.
-
-    The members of a cell agree in the bits of its ``mask``. Cut the other bits into ``max_distance + 1`` parts, and a
-    close pair also agrees in one whole part. So a crowded cell is replaced by smaller ones for each part. That ends,
-    because the members are distinct and ever fewer bits are left for them to differ in.
-    """
-    crowded = F.col("size") > max(MAX_CELL_SIZE, 2**max_distance)
-    members, masks, finished = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
-    while masks:
-        finer = F.create_map(*(F.lit(x) for mask in masks for x in (np.int64(mask), _finer_masks(mask, max_distance))))
-        dealt = members.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
-        dealt = dealt.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        sized = with_group_totals(dealt, ["mask", "bits"], ["fingerprint"], size=F.count("*"))
-        sized = materialize(sized.where("size > 1"))
-        finished.append(sized.where(~crowded))
-        members = sized.where(crowded)
-        masks = members.agg(F.collect_set("mask")).first()[0]
-    cells = reduce(DataFrame.union, finished).groupBy("mask", "bits")
-    return cells.agg(F.collect_list("fingerprint").alias("members")).select("members")
-
-
-def _finer_masks(mask: int, max_distance: int) -> np.ndarray:
-    bits = np.int64(1) << np.arange(64)
-    free, parts = bits[bits & mask == 0], max_distance + 1
-    return np.array([np.bitwise_or.reduce(free[part::parts], initial=mask) for part in range(parts)])
-
-
-def _link_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """At most one link per member of a cell, which together connect all that its close pairs do."""
-    for batch in batches:
-        for block in slices(np.diff(list_bounds(batch["members"])), TABLE_ROWS):
-            cells = batch["members"][block]
-            signed = cells.flatten().to_numpy()
-            prints, root = signed.view(np.uint64), np.arange(len(signed))
-            for left, right in pivot_survivors(prints, owners(list_bounds(cells)), max_distance):
-                verified = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance
-                _unite(root, left[verified], right[verified])
-            linked = signed != signed[root]
-            yield pa.record_batch({"a": signed[linked], "b": signed[root[linked]]})
-
-
-def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of each pair, so that every element points straight at the root of its set again."""
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root[root] != root).any():
-            root[:] = root[root]
-
-
 def _simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words = Words.of(pc.ascii_lower(texts).cast(pa.string()))
     spelled = words.vocabulary.take(words.codes)

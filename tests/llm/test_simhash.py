@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfmine.llm import queries, simhash
+from shelfmine.llm import pivots, queries, simhash
+from shelfmine.llm.arrays import scramble
 from shelfmine.llm.components import connected_components
-from shelfmine.llm.simhash import drop_near_duplicates, find_near_duplicates, pivot_survivors
+from shelfmine.llm.pivots import cut_further, pivot_survivors
+from shelfmine.llm.simhash import drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import ODD_DOCS, documents, lower_words_of, prose, with_clashes
 from tests.support import frame, in_order, rows_of, sql_rows
 
@@ -42,6 +44,20 @@ def cloud(dice, size, most_flips):
     return [centre ^ sum(1 << bit for bit in dice.sample(range(64), dice.randint(0, most_flips))) for _ in range(size)]
 
 
+def scattered_twins(count):
+    """Distinct fingerprints from all over the space, most of them with a twin that is up to four bits away."""
+    dice = random.Random(count)
+    return np.unique(np.array([value for _ in range(count) for value in cloud(dice, 2, 2)], np.uint64))
+
+
+def together(cells, size):
+    """A table of which rows share one of the cells."""
+    table = np.zeros((size, size), bool)
+    for rows in cells:
+        table[np.ix_(rows, rows)] = True
+    return table | np.eye(size, dtype=bool)
+
+
 LONG_TEXT = prose(20, 3000)
 NEAR_COPIES = [(100 + copy, f"{LONG_TEXT} {prose(copy, copy)}") for copy in range(12)] + [
     (50, LONG_TEXT.replace("b", "B"))
@@ -63,7 +79,7 @@ def test_odd_documents_and_near_copies(spark):
 
 @pytest.mark.parametrize("max_distance", [0, 2, 3])
 def test_crowded_cells_lose_no_link(spark, monkeypatch, max_distance):
-    monkeypatch.setattr(simhash, "MAX_CELL_SIZE", 90)
+    monkeypatch.setattr(pivots, "MAX_CELL_SIZE", 90)
     monkeypatch.setattr(simhash, "fingerprint", lambda text, _: text.cast("long"))
     dice = random.Random(max_distance)
     values = [*cloud(dice, 400, 5), *cloud(dice, 30, 3), *(dice.getrandbits(64) for _ in range(50)), 2**63, 2**64 - 1]
@@ -73,11 +89,43 @@ def test_crowded_cells_lose_no_link(spark, monkeypatch, max_distance):
 
 
 def test_no_cell_exceeds_its_limit(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "MAX_CELL_SIZE", 128)
-    sizes = simhash._cells(spark.range(2000).toDF("fingerprint"), 2).agg(F.max(F.size("members")))
+    monkeypatch.setattr(pivots, "MAX_CELL_SIZE", 128)
+    sizes = pivots.cells(spark.range(2000).toDF("fingerprint"), 2).agg(F.max(F.size("members")))
     assert sizes.first()[0] <= 128
 
 
+def test_cells_part_only_the_pairs_that_a_pivot_tells_apart(spark, monkeypatch):
+    monkeypatch.setattr(pivots, "MAX_CELL_SIZE", 100)
+    monkeypatch.setattr(pivots, "PIVOTS_PER_STEP", 3)
+    values = scattered_twins(600)
+    found = pivots.cells(frame(spark, "fingerprint long", zip(values.view(np.int64).tolist())), 2).collect()
+    cells = [np.searchsorted(values, np.array(row.members).view(np.uint64)) for row in found]
+    shared, widest = together(cells, len(values)), 0
+    for pivot in scramble(np.arange(32, 47)):
+        distances = np.bitwise_count(values ^ pivot).astype(np.int8)
+        widest = np.maximum(widest, np.abs(distances[:, None] - distances))
+    assert max(map(len, cells)) <= 100
+    assert shared[widest <= 2].all() and shared.mean() < 0.25
+
+
+def test_cuts_inside_a_task_keep_every_close_pair():
+    values = scattered_twins(1500)
+    rows, cell = cut_further(values, np.zeros(len(values), int), 2)
+    shared = together([rows[cell == number] for number in np.unique(cell)], len(values))
+    assert np.bincount(cell).max() <= pivots.LEAF_SIZE
+    assert shared[np.bitwise_count(values[:, None] ^ values) <= 2].all() and shared.mean() < 0.1
+
+
+@pytest.mark.parametrize("max_distance, cut_by_pivots", [(1, True), (2, True), (2, False)])
+def test_scattered_fingerprints_around_a_dense_group(spark, monkeypatch, max_distance, cut_by_pivots):
+    monkeypatch.setattr(pivots, "MAX_CELL_SIZE", 150)
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, _: text.cast("long"))
+    values = [*scattered_twins(400).tolist(), *cloud(random.Random(5), 250, 3)]
+    docs = documents(spark, [(id, str((value + 2**63) % 2**64 - 2**63)) for id, value in enumerate(values)])
+    found = find_near_duplicates(docs, max_distance=max_distance, cut_by_pivots=cut_by_pivots)
+    assert unsigned(rows_of(found)) == plain_components(list(enumerate(values)), max_distance)
+
+
 def test_pivots_keep_every_close_pair_and_discard_nearly_all_others():
     values = np.unique(np.array(cloud(random.Random(1), 500, 6), np.uint64))
     survivors = {
