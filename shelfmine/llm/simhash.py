@@ -14,8 +14,8 @@ from shelfmine.llm.arrays import Words, as_lists, bounds_of, owners, ranges, tex
 from shelfmine.llm.components import connected_components
 from shelfmine.llm.pivots import close_links
 from shelfmine.llm.rows import carry, document_key, restore
-from shelfmine.operators.skew import salted_join, with_group_totals
-from shelfmine.workspace import materialize
+from shelfmine.operators.skew import broadcast_if_small, salted_join, with_group_totals
+from shelfmine.workspace import materialize, stage
 
 SHINGLE_SEED = 42
 
@@ -35,10 +35,8 @@ def find_near_duplicates(
     are all returned. A row with a null id links others, and its ``component_id`` is null only if its whole component
     lacks ids. No rows give no rows. Other columns are ignored.
     """
-    prints = _fingerprinted(docs, shingle_words)
-    leaders = _leaders(prints, max_distance, cut_by_pivots)
-    joined = salted_join(prints, leaders, ["fingerprint"], ["key"], size="copies")
-    return joined.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    led = _with_leaders(_fingerprinted(docs, shingle_words), max_distance, cut_by_pivots)
+    return led.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -46,14 +44,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component of `find_near_duplicates`, unchanged: that with the smallest id.
 
-    Among rows that share this id, a hash of the text decides, and then the other columns.
+    Among rows that share this id, a hash of the text decides, and then the other columns. The texts that stay are
+    shuffled only if the list of the others is too large to broadcast.
     """
-    leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance, cut_by_pivots).where("first = leader")
-    others = F.to_json(F.col("row").withField("text", F.lit("")))
-    numbered = carry(docs, key=document_key()).withColumn(
-        "copy", F.row_number().over(Window.partitionBy("key").orderBy(others))
-    )
-    return restore(numbered.where("copy = 1").join(leaders.select(F.col("leader").alias("key")), "key", "left_semi"))
+    led = _with_leaders(_fingerprinted(docs, shingle_words), max_distance, cut_by_pivots)
+    keys = led.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).agg(F.count("*").alias("n_rows"))
+    affected = stage(keys.where("n_rows > 1 OR NOT leads").select("key", "leads").hint("rebalance"))
+    rows = carry(docs, key=document_key())
+    kept = rows.join(broadcast_if_small(affected), "key", "left_anti").select("row")
+    if not (repeated := affected.where("leads")).isEmpty():
+        by_others = Window.partitionBy("key").orderBy(F.to_json(F.col("row").withField("text", F.lit(""))))
+        copies = rows.join(broadcast_if_small(stage(repeated.hint("rebalance"))), "key", "left_semi")
+        kept = kept.union(copies.withColumn("copy", F.row_number().over(by_others)).where("copy = 1").select("row"))
+    return restore(kept)
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -77,15 +80,16 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(docs.select(document_key().alias("key"), simhash.alias("fingerprint")))
 
 
-def _leaders(prints: DataFrame, max_distance: int, cut_by_pivots: bool) -> DataFrame:
-    """Per fingerprint, its ``copies``, and the keys of its ``first`` document and its component's ``leader``."""
+def _with_leaders(prints: DataFrame, max_distance: int, cut_by_pivots: bool) -> DataFrame:
+    """Add to each ``key, fingerprint`` the smallest key of its component, the ``leader``."""
     if not 0 <= max_distance <= 8:
         raise ValueError("max_distance must lie between 0 and 8 bits.")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min("key").alias("first")))
     links = close_links(distinct, max_distance, cut_by_pivots)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    return materialize(with_group_totals(materialize(rooted), ["root"], ["fingerprint"], leader=F.min("first")))
+    leaders = materialize(with_group_totals(materialize(rooted), ["root"], ["fingerprint"], leader=F.min("first")))
+    return salted_join(prints, leaders, ["fingerprint"], ["key"], size="copies")
 
 
 def _simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
