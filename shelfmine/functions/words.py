@@ -11,8 +11,9 @@ _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
 # Character classes of the default word boundaries in Unicode Standard Annex 29.
 _MARKS = r"[\p{M}\p{Cf}&&[^\u200b]]*+"
 _UNSPACED = r"\p{IsIdeographic}\p{IsHiragana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-IDEOGRAPH = r"[\p{IsIdeographic}&&[\p{L}\p{Nl}]]"
 _KATAKANA = r"\p{IsKatakana}ーｰ"
+# The letters and marks of the scripts that are written without spaces, and the two voicing marks of kana.
+UNSPACED_CHARACTER = rf"[[{_UNSPACED}{_KATAKANA}\u3099\u309a]&&[\p{{L}}\p{{Nl}}\p{{M}}]]"
 _LETTERS = rf"(?:[\p{{L}}\p{{Nl}}&&[^{_UNSPACED}{_KATAKANA}]]{_MARKS})++"
 _DIGITS = rf"(?:\p{{Nd}}{_MARKS})++"
 _UNICODE_WORD_PATTERN = "|".join(
@@ -52,9 +53,9 @@ def unicode_words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_UNICODE_WORD_PATTERN), 0)
 
 
-def ideographs_ahead(text: Column | str, limit: int) -> Column:
-    """For each of the `unicode_words`, the run of up to ``limit`` ideographs that starts with it. It may be empty."""
-    pattern = rf"(?=({IDEOGRAPH}{{0,{limit}}}+))(?:{_UNICODE_WORD_PATTERN})"
+def unspaced_ahead(text: Column | str, limit: int) -> Column:
+    """For each of the `unicode_words`, the run of up to ``limit`` unspaced characters that starts with it, if any."""
+    pattern = rf"(?=({UNSPACED_CHARACTER}{{0,{limit}}}+))(?:{_UNICODE_WORD_PATTERN})"
     return F.regexp_extract_all(F.lower(text), F.lit(pattern), 1)
 
 

@@ -1,4 +1,4 @@
-"""Cutting runs of ideographs, which are written without spaces, into the words of a dictionary."""
+"""Cutting Chinese, Japanese, Thai and other text that is written without spaces into the words of a dictionary."""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -7,12 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmine.functions.words import IDEOGRAPH, ideographs_ahead, unicode_words
+from shelfmine.functions.words import UNSPACED_CHARACTER, unicode_words, unspaced_ahead
 from shelfmine.operators.skew import join_word_list
 from shelfmine.operators.tokens import tokenize_words
 from shelfmine.workspace import stage
 
-# What an ideograph costs on its own if the dictionary does not list it.
+# What a letter, or a run of katakana, costs on its own if the dictionary does not list it.
 UNKNOWN_COST = 255
 
 
@@ -22,22 +22,27 @@ def tokenize_by_dictionary(
     key: Sequence[str] = ("book_id", "line_no"),
     unknown_cost: int = UNKNOWN_COST,
 ) -> DataFrame:
-    """`tokenize_words` by Unicode boundaries, with each run of ideographs cut into the words that cost least in sum.
+    """`tokenize_words` by Unicode boundaries, with each unspaced run cut into the words that cost least in sum.
 
-    ``dictionary`` has ``word, cost`` and may be of any size. A repeated word has its lowest cost. Entries without a
-    cost, or with anything but ideographs, are ignored. Of equally cheap cuts, the one with the longer first word wins.
+    ``dictionary`` has ``word, cost`` and may be of any size. A repeated word has its lowest cost. A word may mix
+    ideographs, kana, Thai, Lao, Khmer and Burmese; entries with anything else, or without a cost, are ignored. No cut
+    parts a letter from its marks or falls inside a run of katakana. Of equally cheap cuts, the one with the longer
+    first word wins.
 
-    ``key`` names columns that are never null and tell the lines apart. Spark finds the entries at every ideograph by
+    ``key`` names columns that are never null and tell the lines apart. Spark finds the entries at every letter by
     a join, and only the lines that hold one go through Python. Null and empty lines have no words.
     """
-    usable = dictionary.where(F.col("word").rlike(rf"\A{IDEOGRAPH}++\z") & F.isnotnull("cost"))
+    usable = dictionary.where(F.col("word").rlike(rf"\A{UNSPACED_CHARACTER}++\z") & F.isnotnull("cost"))
     entries = usable.groupBy("word").agg(F.min("cost").alias("cost"))
     longest = entries.agg(F.max(F.length("word"))).first()[0] or 1
 
-    starts = F.posexplode(ideographs_ahead("text", longest)).alias("pos", "ahead")
-    runs = lines.where(F.col("text").rlike(IDEOGRAPH)).select(*key, starts).where("ahead <> ''")
-    sized = runs.withColumn("size", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
-    found = join_word_list(sized.select(*key, "pos", "size", F.left("ahead", "size").alias("word")), entries)
+    # With one character more than any entry has, a piece that the limit cuts short matches none.
+    starts = F.posexplode(unspaced_ahead("text", longest + 1)).alias("pos", "ahead")
+    runs = lines.where(F.col("text").rlike(UNSPACED_CHARACTER)).select(*key, starts).where("ahead <> ''")
+    pieces = runs.withColumn("pieces", unicode_words("ahead"))
+    sized = pieces.withColumn("size", F.explode(F.sequence(F.lit(1), F.size("pieces"))))
+    word = F.array_join(F.slice("pieces", 1, F.col("size")), "").alias("word")
+    found = join_word_list(sized.select(*key, "pos", "size", word), entries)
     choices = stage(found.groupBy(*key).agg(F.collect_list(F.array("pos", "size", "cost")).alias("_choices")))
 
     @F.arrow_udf("array<string>")

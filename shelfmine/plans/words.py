@@ -40,7 +40,7 @@ def unspaced_script_tokens(spark: SparkSession, input_dir: str, book_ids: BookId
 
 
 def dictionary_word_tokens(spark: SparkSession, input_dir: str, book_ids: BookIds = None) -> DataFrame:
-    """Every word of every line, with runs of ideographs cut into the likeliest words of a dictionary."""
+    """Every word of every line, with unspaced runs cut into the likeliest words of a dictionary."""
     library = Library(spark, input_dir, book_ids)
     return tokenize_by_dictionary(corpora.all_lines(library), library.table("unspaced_words"))
 
