@@ -2,18 +2,16 @@
 
 By the triangle inequality, two fingerprints are at least as far apart as their distances to any one pivot differ. So a
 set of them can be cut in two at some distance from a pivot, and no close pair is parted if those just beyond the cut go
-to both sides. Spark cuts crowded cells by ever further pivots until each fits a task, and the task goes on cutting. The
-pairs that still share a cell are discarded by the largest difference between their rows in a table of pivot distances,
-and the survivors are verified bit by bit.
+to both sides. A task cuts its cell by one pivot after the other. The pairs that are still together are discarded by the
+largest difference between their rows in a table of pivot distances, and the survivors are verified bit by bit.
 
-The sides overlap, so at a distance of two bits n fingerprints make about n^1.35 members. Where a cell's distances vary
-too little for a cut to pay, as in a large group of near copies, it is dealt by parts of its varying bits instead: with
-one part more than bits may differ, a close pair agrees in a whole part.
+The sides overlap, so cutting a whole corpus that way would make more than linearly many copies. Spark therefore deals
+the fingerprints into cells of a task's size by parts of their bits: with one part more than bits may differ, a close
+pair agrees in a whole part.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,39 +23,37 @@ from shelfmine.operators.skew import salted_join
 from shelfmine.workspace import materialize
 
 PIVOTS = scramble(np.arange(32))
-# Spark cuts a cell by up to this many new pivots in one step, and a task cuts it down to about `LEAF_SIZE` members.
-PIVOTS_PER_STEP = 8
-MAX_CELL_SIZE = 4096
+# Spark aims at cells that are this full, and a task cuts them down to `LEAF_SIZE` members.
+MAX_CELL_SIZE, FILL = 4096, 0.75
 LEAF_SIZE = 64
 # A cut pays if the standard deviation of the distances is this many times the overlap of its sides.
 MIN_SPREAD = 1.5
-LARGER_SIDE = 0.65
 MEMBERS_PER_BATCH = 1 << 13
 
 
-def close_links(distinct: DataFrame, max_distance: int, cut_by_pivots: bool = True) -> DataFrame:
-    """Links ``a, b`` that connect the same ``distinct`` fingerprints as all pairs within ``max_distance`` bits do.
+def close_links(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Links ``a, b`` that connect the same ``distinct`` fingerprints as all pairs within ``max_distance`` bits do."""
+    return cells(distinct, max_distance).mapInArrow(partial(_link_cells, max_distance=max_distance), "a long, b long")
 
-    Without ``cut_by_pivots`` Spark deals all cells by parts of their bits, which connects the same fingerprints and
-    makes far fewer copies of billions of them.
-    """
-    linker = partial(_link_cells, max_distance=max_distance)
-    return cells(distinct, max_distance, cut_by_pivots).mapInArrow(linker, "a long, b long")
 
+def cells(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Lists of at most `MAX_CELL_SIZE` ``members``, such that any two close fingerprints are together in one.
 
-def cells(distinct: DataFrame, max_distance: int, cut_by_pivots: bool = True) -> DataFrame:
-    """Lists of at most `MAX_CELL_SIZE` ``members``, such that any two close fingerprints are together in one."""
+    At first each part is hashed into no more cells than that size calls for. A cell that is still crowded holds a large
+    group of near copies, and is dealt by whole parts. That ends, as ever fewer bits are left to vary.
+    """
     members, finished = distinct.select("fingerprint", F.lit(0).cast("long").alias("cell")), []
-    for first in count(len(PIVOTS), PIVOTS_PER_STEP):
-        pivots = scramble(np.arange(first, first + PIVOTS_PER_STEP)).view(np.int64)
-        distances = [F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(pivot))) for pivot in pivots]
-        plans = materialize(_plans(members, distances, max_distance, cut_by_pivots))
-        dealt = materialize(_dealt(members, plans, distances, max_distance))
-        finished.append(dealt.where("NOT is_crowded"))
-        members = dealt.where("is_crowded").drop("is_crowded")
-        if plans.where("is_crowded").isEmpty():
+    whole = F.col("part").bitwiseAND(F.col("fingerprint"))
+    share = F.pmod(F.xxhash64(whole), F.ceil(F.col("size") / (FILL * MAX_CELL_SIZE)))
+    while True:
+        plans = materialize(_plans(members, max_distance))
+        planned = salted_join(members, plans, ["cell"], ["fingerprint"], size="size", how="inner")
+        finished.append(planned.where(F.isnull("parts")))
+        if plans.where(F.isnotnull("parts")).isEmpty():
             lists = reduce(DataFrame.union, finished).groupBy("cell")
             return lists.agg(F.collect_list("fingerprint").alias("members")).select("members")
+        dealt = planned.withColumn("part", F.explode("parts")).withColumn("cell", F.xxhash64("cell", "part", share))
+        members, share = materialize(dealt.select("fingerprint", "cell")), whole
 
 
 def cut_further(prints: np.ndarray, cell: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,50 +91,19 @@ def pivot_survivors(prints: np.ndarray, cell: np.ndarray, max_distance: int) ->
         yield order[close], order[close + step]
 
 
-def _plans(members: DataFrame, distances: list[Column], max_distance: int, cut_by_pivots: bool) -> DataFrame:
-    """``cell, size, is_crowded, cuts, parts`` for the cells that hold a pair.
-
-    ``cuts`` has a distance for each pivot that is to cut the cell. ``parts`` are the masks of the bits by which it is
-    dealt instead; a single empty one leaves it whole. Parts end the crowding, as ever fewer bits are left to vary.
-    """
-    cell_totals = members.groupBy("cell").agg(
-        F.count("*").alias("size"),
-        F.array(*map(F.avg, distances)).alias("means"),
-        (sum(map(F.var_pop, distances)) / len(distances)).alias("variance"),
-        F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying"),
-    )
-    is_crowded = F.col("size") > max(MAX_CELL_SIZE, 2**max_distance)
-    is_wide = (F.col("variance") > (MIN_SPREAD * max_distance) ** 2) & F.lit(cut_by_pivots)
+def _plans(members: DataFrame, max_distance: int) -> DataFrame:
+    """``cell, size`` for the cells that hold a pair. A crowded one also has ``parts``, masks of its varying bits."""
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    sized = members.groupBy("cell").agg(F.count("*").alias("size"), varying.alias("varying")).where("size > 1")
     bits = F.filter(F.lit(np.int64(1) << np.arange(64)), lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
 
-    def cut(mean: Column, earlier: Column) -> Column:
-        is_needed = F.col("size") * F.pow(LARGER_SIDE, earlier) > MAX_CELL_SIZE
-        return F.when(is_crowded & is_wide & is_needed, F.floor(mean - max_distance / 2) + 1)
-
     def part(number: Column) -> Column:
         own = F.filter(bits, lambda _, place: place % (max_distance + 1) == number)
         return F.aggregate(own, F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
 
-    parts = F.when(is_crowded & ~is_wide, F.transform(F.sequence(F.lit(0), F.lit(max_distance)), part))
-    return cell_totals.where("size > 1").select(
-        "cell",
-        "size",
-        is_crowded.alias("is_crowded"),
-        F.transform("means", cut).alias("cuts"),
-        parts.otherwise(F.array(F.lit(0).cast("long"))).alias("parts"),
-    )
-
-
-def _dealt(members: DataFrame, plans: DataFrame, distances: list[Column], max_distance: int) -> DataFrame:
-    """``fingerprint, cell, is_crowded``: the members of the new cells, and whether the old one was crowded."""
-    rows = salted_join(members, plans, ["cell"], ["fingerprint"], size="size", how="inner")
-    sides = [f"side_{number}" for number in range(len(distances))]
-    for number, (side, distance) in enumerate(zip(sides, distances)):
-        beyond = F.coalesce(distance - F.get("cuts", number), F.lit(-1))
-        first, last = (beyond >= max_distance).cast("int"), (beyond >= 0).cast("int")
-        rows = rows.withColumn(side, F.explode_outer(F.sequence(first, last)))
-    cell = F.xxhash64("cell", *sides, "part", F.col("part").bitwiseAND(F.col("fingerprint")))
-    return rows.withColumn("part", F.explode_outer("parts")).select("fingerprint", cell.alias("cell"), "is_crowded")
+    parts = F.transform(F.sequence(F.lit(0), F.lit(max_distance)), part)
+    is_crowded = F.col("size") > max(MAX_CELL_SIZE, 2**max_distance)
+    return sized.select("cell", "size", F.when(is_crowded, parts).alias("parts"))
 
 
 def _link_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

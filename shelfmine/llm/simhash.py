@@ -22,32 +22,27 @@ SHINGLE_SEED = 42
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
-def find_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, cut_by_pivots: bool = True
-) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row. The fingerprint is a signed 64-bit integer.
 
     Documents are linked if their `fingerprint` differs in at most ``max_distance`` bits, and ``component_id`` is the
-    smallest id that links lead to, the document's own included. No link is missed. ``cut_by_pivots`` changes only the
-    cost; see `close_links`.
+    smallest id that links lead to, the document's own included. No link is missed.
 
     Null and empty texts have the fingerprint zero and link like any other; long texts count whole. Repeated rows
     are all returned. A row with a null id links others, and its ``component_id`` is null only if its whole component
     lacks ids. No rows give no rows. Other columns are ignored.
     """
-    led = _with_leaders(_fingerprinted(docs, shingle_words), max_distance, cut_by_pivots)
+    led = _with_leaders(_fingerprinted(docs, shingle_words), max_distance)
     return led.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, cut_by_pivots: bool = True
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row of each component of `find_near_duplicates`, unchanged: that with the smallest id.
 
     Among rows that share this id, a hash of the text decides, and then the other columns. The texts that stay are
     shuffled only if the list of the others is too large to broadcast.
     """
-    led = _with_leaders(_fingerprinted(docs, shingle_words), max_distance, cut_by_pivots)
+    led = _with_leaders(_fingerprinted(docs, shingle_words), max_distance)
     keys = led.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).agg(F.count("*").alias("n_rows"))
     affected = stage(keys.where("n_rows > 1 OR NOT leads").select("key", "leads").hint("rebalance"))
     rows = carry(docs, key=document_key())
@@ -80,12 +75,12 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(docs.select(document_key().alias("key"), simhash.alias("fingerprint")))
 
 
-def _with_leaders(prints: DataFrame, max_distance: int, cut_by_pivots: bool) -> DataFrame:
+def _with_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """Add to each ``key, fingerprint`` the smallest key of its component, the ``leader``."""
     if not 0 <= max_distance <= 8:
         raise ValueError("max_distance must lie between 0 and 8 bits.")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min("key").alias("first")))
-    links = close_links(distinct, max_distance, cut_by_pivots)
+    links = close_links(distinct, max_distance)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     leaders = materialize(with_group_totals(materialize(rooted), ["root"], ["fingerprint"], leader=F.min("first")))

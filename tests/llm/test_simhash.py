@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfmine.llm import pivots, queries, simhash
-from shelfmine.llm.arrays import scramble
 from shelfmine.llm.components import connected_components
 from shelfmine.llm.pivots import cut_further, pivot_survivors
 from shelfmine.llm.simhash import drop_near_duplicates, find_near_duplicates
@@ -94,18 +93,14 @@ def test_no_cell_exceeds_its_limit(spark, monkeypatch):
     assert sizes.first()[0] <= 128
 
 
-def test_cells_part_only_the_pairs_that_a_pivot_tells_apart(spark, monkeypatch):
-    monkeypatch.setattr(pivots, "MAX_CELL_SIZE", 100)
-    monkeypatch.setattr(pivots, "PIVOTS_PER_STEP", 3)
-    values = scattered_twins(600)
+@pytest.mark.parametrize("count", [300, 1500])
+def test_cells_keep_every_close_pair_with_three_copies_of_a_fingerprint(spark, monkeypatch, count):
+    monkeypatch.setattr(pivots, "MAX_CELL_SIZE", 400)
+    values = scattered_twins(count)
     found = pivots.cells(frame(spark, "fingerprint long", zip(values.view(np.int64).tolist())), 2).collect()
     cells = [np.searchsorted(values, np.array(row.members).view(np.uint64)) for row in found]
-    shared, widest = together(cells, len(values)), 0
-    for pivot in scramble(np.arange(32, 47)):
-        distances = np.bitwise_count(values ^ pivot).astype(np.int8)
-        widest = np.maximum(widest, np.abs(distances[:, None] - distances))
-    assert max(map(len, cells)) <= 100
-    assert shared[widest <= 2].all() and shared.mean() < 0.25
+    assert max(map(len, cells)) <= 400 and sum(map(len, cells)) == 3 * len(values)
+    assert together(cells, len(values))[np.bitwise_count(values[:, None] ^ values) <= 2].all()
 
 
 def test_cuts_inside_a_task_keep_every_close_pair():
@@ -116,13 +111,13 @@ def test_cuts_inside_a_task_keep_every_close_pair():
     assert shared[np.bitwise_count(values[:, None] ^ values) <= 2].all() and shared.mean() < 0.1
 
 
-@pytest.mark.parametrize("max_distance, cut_by_pivots", [(1, True), (2, True), (2, False)])
-def test_scattered_fingerprints_around_a_dense_group(spark, monkeypatch, max_distance, cut_by_pivots):
+@pytest.mark.parametrize("max_distance", [1, 2])
+def test_scattered_fingerprints_around_a_dense_group(spark, monkeypatch, max_distance):
     monkeypatch.setattr(pivots, "MAX_CELL_SIZE", 150)
     monkeypatch.setattr(simhash, "fingerprint", lambda text, _: text.cast("long"))
     values = [*scattered_twins(400).tolist(), *cloud(random.Random(5), 250, 3)]
     docs = documents(spark, [(id, str((value + 2**63) % 2**64 - 2**63)) for id, value in enumerate(values)])
-    found = find_near_duplicates(docs, max_distance=max_distance, cut_by_pivots=cut_by_pivots)
+    found = find_near_duplicates(docs, max_distance=max_distance)
     assert unsigned(rows_of(found)) == plain_components(list(enumerate(values)), max_distance)
 
 
