@@ -26,6 +26,8 @@ from shelfmine.workspace import stage
 # A candidate for an anchor occurs in this many documents, and in this share of them.
 MIN_DOCUMENTS = 10
 MIN_DOCUMENT_SHARE = 1 / 1000
+# Where fewer terms than this for each topic reach `MIN_DOCUMENTS`, the start of a fit makes do with rarer ones.
+MIN_CHOICE = 3
 # A profile that is no further than this from the span of the anchors adds nothing to them.
 MIN_DISTANCE = 1e-6
 # Profiles are projected to 64 random signs for each of these hashes, which gives distances to about 4%.
@@ -90,10 +92,11 @@ def find_anchor_topics(grid: Grid, topics: int, seed: int = 0, candidates: int |
     """Choose up to ``topics`` anchors for the single model of a grid. The ``seed`` only picks the projection.
 
     They are chosen among the terms that reach `MIN_DOCUMENTS` and `MIN_DOCUMENT_SHARE`, or else among a number of
-    ``candidates``: the terms of the most documents, with their ties. The rarer a term, the more its profile is noise.
+    ``candidates``: the terms of the most documents, with their ties. The rarer a term, the more its profile is noise,
+    and the likelier its topic dies out in a fit. So `MIN_DOCUMENTS` holds for those too, if it leaves a choice.
     """
     measured = store(visit(grid, None, _measure_terms))
-    profiles = _projected_profiles(grid, measured, seed, _least_documents(grid, measured, candidates))
+    profiles = _projected_profiles(grid, measured, seed, _least_documents(grid, measured, topics, candidates))
     shortlist = pa.array(_shortlist(profiles, topics), pa.string())
 
     def indicators(tile: Tile, _: Sums) -> np.ndarray:
@@ -146,7 +149,7 @@ def _measure_terms(tile: Tile, _: None) -> Sums:
     return Sums(tile.members[tile.split :], values, {"documents": [np.sum(tile.owned_documents & (tile.lengths > 1))]})
 
 
-def _least_documents(grid: Grid, measured: DataFrame, candidates: int | None) -> float:
+def _least_documents(grid: Grid, measured: DataFrame, topics: int, candidates: int | None) -> float:
     """In how many documents a term must occur to be a candidate."""
     if candidates is None:
         return max(MIN_DOCUMENTS, sum(row.total[0] for row in totals_of(measured).collect()) * MIN_DOCUMENT_SHARE)
@@ -155,7 +158,9 @@ def _least_documents(grid: Grid, measured: DataFrame, candidates: int | None) ->
         return pa.table({"documents": np.sort(sums.values[tile.owned_terms, DOCUMENTS])[-candidates:]})
 
     leaders = read_out(grid, measured, most_widespread, "documents double").orderBy(F.desc("documents"))
-    return leaders.limit(candidates).agg(F.min("documents")).first()[0] or 1
+    measures = F.min("documents"), F.count_if(F.col("documents") >= MIN_DOCUMENTS)
+    least, common = leaders.limit(candidates).agg(*measures).first()
+    return max(least or 1, MIN_DOCUMENTS if common >= MIN_CHOICE * topics else 1)
 
 
 def _product(
