@@ -20,6 +20,12 @@ STARTUP_SETTINGS = {
     # Let Spark drop the checkpoints and shuffle files that a fit leaves behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.cleaner.periodicGC.interval": "5min",
+    # Every sort and aggregation of every task starts by clearing a page of memory, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+    # Let Python workers reuse the memory of one pass in the next, instead of asking the system for it again.
+    "spark.executorEnv.ARROW_DEFAULT_MEMORY_POOL": "system",
+    "spark.executorEnv.MALLOC_MMAP_MAX_": "0",
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(256 << 20),
 }
 
 
