@@ -25,6 +25,7 @@ from shelfmine.workspace import stage
 
 # A run has this many paths for each digest that a path can have. It leaves at most two open nodes per digest.
 RUN_FACTOR = 16
+PIECE_BITS = 12
 
 _PATH = ["path", "chars", "first_depth", *WEIGHTS]
 _FOREST = pa.schema(
@@ -72,9 +73,15 @@ class PrefixTrie:
         return salted_join(self.ends, nodes, ["node"], ["conv_id"], size="n_convs").drop("node", "n_convs")
 
     def end_checksums(self) -> DataFrame:
-        """``conv_id, depth, sha256`` of the rising, comma-joined ids that end at a node, where there are any."""
-        ids = self.ends.withColumn("text", F.col("conv_id").cast("string"))
-        return self._lowest_nodes().join(sha256_by_key(ids, "node", ["conv_id"], ","), "node").drop("node", "n_convs")
+        """``conv_id, depth, sha256`` of the rising, comma-joined ids that end at a node, where there are any.
+
+        The ids are sorted by range and joined in pieces, so only the hashing of a popular node is left to one task.
+        """
+        ordered = self.ends.repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
+        cut = ordered.withColumn("piece", F.shiftright(F.monotonically_increasing_id(), PIECE_BITS))
+        text = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+        pieces = cut.groupBy("node", "piece").agg(text.alias("text"))
+        return self._lowest_nodes().join(sha256_by_key(pieces, "node", ["piece"], ","), "node").drop("node", "n_convs")
 
     def _lowest_nodes(self) -> DataFrame:
         return self.branches.selectExpr("node", "conv_id", "first_depth + size(saved) - 1 AS depth", "n_convs")

@@ -71,6 +71,7 @@ def test_odd_conversations(spark):
 def test_many_runs_and_segments_give_the_same_trie(spark, monkeypatch, as_if_huge, segment_turns):
     monkeypatch.setattr(conversations, "SEGMENT_TURNS", segment_turns)
     monkeypatch.setattr(prefix_trie, "RUN_FACTOR", 5)
+    monkeypatch.setattr(prefix_trie, "PIECE_BITS", 1)
     rows = ODD_TURNS + thicket(segment_turns, 150, 4)
     assert outcome(build_prefix_trie(turns(spark, rows), ids(spark, [50]))) == plain_trie(rows, [50])
 
