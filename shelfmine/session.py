@@ -28,6 +28,9 @@ STARTUP_SETTINGS = {
     "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(256 << 20),
 }
 
+# Makes Spark drop a query's shuffle files as soon as it ends, not at some later garbage collection.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(name: str = "shelfmine", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master and sizing are left to ``spark-submit`` or ``settings``."""

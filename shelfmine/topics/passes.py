@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfmine.session import PROMPT_CLEANUP, preferring
 from shelfmine.sources.versions import Versions
 from shelfmine.topics.tiles import MODEL, TILE_ARRAYS, Grid, Tile
 from shelfmine.workspace import scratch_folder
@@ -143,7 +144,7 @@ def iterate(
             moving = visit(grid, moving, one_pass, finish)
         state = moving.unionByName(state.where("done")) if number else moving
         number += 1
-        state = versions.write(number, state, **_STATE_FILES)
+        state = _write_state(versions, number, state)
         versions.discard_own(before=number)
         if on_state:
             on_state(state)
@@ -152,7 +153,7 @@ def iterate(
 
 def store(state: DataFrame) -> DataFrame:
     """Compute a state once into the shared folder."""
-    return Versions(state.sparkSession, scratch_folder(state.sparkSession)).write(1, state, **_STATE_FILES)
+    return _write_state(Versions(state.sparkSession, scratch_folder(state.sparkSession)), 1, state)
 
 
 def totals_of(state: DataFrame) -> DataFrame:
@@ -165,6 +166,12 @@ def as_lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
 
+def _write_state(versions: Versions, number: int, state: DataFrame) -> DataFrame:
+    """Later passes start from the stored state, so the executors' disks need hold no shuffle that led to it."""
+    with preferring(state.sparkSession, PROMPT_CLEANUP):
+        return versions.write(number, state, **_STATE_FILES)
+
+
 def _at_tiles(
     grid: Grid, state: DataFrame | None, work: Callable, schema: StructType | str, extras: Mapping[str, Column]
 ) -> DataFrame:

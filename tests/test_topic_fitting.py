@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -247,6 +248,22 @@ def test_traffic_per_cell_and_the_largest_group_stay_bounded_as_the_corpus_grows
         assert groups[:, 0].max() < 1.3 * 8 * topics * cells_per_tile and groups[:, 1].max() <= 2 * fan_in + 1
 
 
+def test_shuffle_files_do_not_pile_up_over_the_passes(spark, counts, monkeypatch):
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", len(CELLS) // 2)
+    monkeypatch.setattr(tiles, "MIN_SPREAD", 2)
+    monkeypatch.setattr(passes, "PASSES_PER_STATE", 1)
+    disks = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffles_on_disk():
+        return {file.name.split("_")[1] for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+
+    with tiles.tiled(counts).for_models([3]) as grid:
+        start, earlier, held = passes.store(em.random_start(grid, seed=1)), shuffles_on_disk(), []
+        em.fit(grid, start, em.Phase(Dirichlet(), 6, 0), on_state=lambda _: held.append(shuffles_on_disk() - earlier))
+    # A pass makes two shuffles, whose removal may still be under way when its state is reported.
+    assert grid.most_tiles > 1 and len(held) > 6 and max(map(len, held)) <= 4
+
+
 def test_models_of_several_sizes_share_no_group(counts):
     with tiles.tiled(counts).for_models([2, 3, 4]) as grid:
         assert grid.tiles.select(F.spark_partition_id()).distinct().count() == 3
