@@ -6,21 +6,25 @@ those n-grams that it holds. From them it builds the part of the automaton that
 
 Nearly every token starts a new trigram, so n-grams travel packed, a row per block and range, and not in a row each.
 A frequent n-gram is in every block. So that its range need not hear from them all, blocks pool their counts in teams.
+
+A model can also be stored, as the summed counts of each range. To score later texts, those join the blocks as senders.
 """
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmine.llm.arrays import as_blobs, as_lists, bounds_of, from_blobs, number_distinct, stable_order, text_blocks
 from shelfmine.llm.automaton import END, BackoffAutomaton, Ngrams, Smoothing, ngrams_up_to, tokenize
-from shelfmine.session import preferring
+from shelfmine.session import PROMPT_CLEANUP, preferring
+from shelfmine.sources.results import Results, latest_run, new_run
 from shelfmine.workspace import stage
 
 BLOCK_BYTES = 4 << 20
@@ -35,8 +39,6 @@ _SMALL_ROW_GROUPS = {
     "parquet.enable.dictionary": "false",
     "parquet.compression.codec.zstd.level": 1,
 }
-# With this, the shuffle files of one n-gram length are gone before those of the next are written.
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _LARGE_COUNT = 255
 _BLOCK_COLUMNS = "doc_id array<long>, train array<boolean>, labels binary, hashes binary, tokens long"
@@ -47,8 +49,62 @@ _SCORE_COLUMNS = (
 )
 
 
-def score_documents(docs: DataFrame, train: Column, order: int = 3, smoothing: Smoothing = Smoothing()) -> DataFrame:
-    """Learn from the rows where ``train`` holds, and score every whole text.
+@dataclass(frozen=True)
+class LanguageModel:
+    """The stored n-gram counts of a corpus, with which other texts are scored without learning again."""
+
+    tables: Results
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The last model that was completely written below ``folder``."""
+        return cls(latest_run(spark, folder))
+
+    @cached_property
+    def sizes(self) -> dict[int, int]:
+        """The number of distinct n-grams of each length, from 1 up to the model's order."""
+        return dict(sorted(self.tables.read("sizes").collect()))
+
+    def score(self, docs: DataFrame, smoothing: Smoothing = Smoothing()) -> DataFrame:
+        """What `score_documents` would give these rows if they were held out from the model's corpus."""
+        return score_documents(docs, F.lit(False), len(self.sizes), smoothing, self)
+
+
+def learn_language_model(docs: DataFrame, folder: str | None = None, order: int = 3) -> LanguageModel:
+    """Count the n-grams of every whole text into a new version below ``folder``, by default in the shared folder.
+
+    A null text is empty, a long one counts whole, and repeated rows count each time. No rows give a model that knows
+    no token. Only ``text`` is read.
+    """
+    if order < 1:
+        raise ValueError("The order of the model must be at least 1.")
+    spark = docs.sparkSession
+    blocks, key_ranges, teams = _in_blocks(docs.select(F.lit(None).alias("doc_id"), "text"), F.lit(True))
+
+    def total(rows: pa.Table) -> pa.Table:
+        (keys, counts), sender = _summed(rows), pa.scalar(-1 - rows["key_range"][0].as_py())
+        return pa.table(_by_range(sender, keys[counts > 0], counts[counts > 0], key_ranges * teams))
+
+    with new_run(spark, folder) as tables, preferring(spark, PROMPT_CLEANUP):
+        sizes = []
+        for n in range(1, order + 1):
+            sent = _count_within_blocks(blocks, n, key_ranges)
+            parts = sent if teams == 1 else _pool_teams(_by_team(sent, teams), key_ranges * teams)
+            totals = parts.groupBy("key_range").applyInArrow(total, _SENT_COLUMNS)
+            stored = tables.write(f"ngrams_{n}", totals, **_SMALL_ROW_GROUPS)
+            sizes.append(stored.selectExpr(f"{n} AS n", "zeroifnull(sum(length(counts))) AS ngrams"))
+        tables.write("sizes", reduce(DataFrame.union, sizes))
+    return LanguageModel(tables)
+
+
+def score_documents(
+    docs: DataFrame,
+    train: Column,
+    order: int = 3,
+    smoothing: Smoothing = Smoothing(),
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Learn from the rows where ``train`` holds, on top of any stored ``model``, and score every whole text.
 
     Tokens are words, with A to Z in lower case, and one end. Returns ``doc_id``, ``held_out`` (not learnt from),
     ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, the text's log10 probability by add-one unigrams
@@ -60,22 +116,19 @@ def score_documents(docs: DataFrame, train: Column, order: int = 3, smoothing: S
     """
     if order < 1:
         raise ValueError("The order of the model must be at least 1.")
-    spark = docs.sparkSession
-    texts = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce(train, F.lit(False)).alias("train"), F.col("text").cast("string")
-    )
-    tokenized = texts.mapInArrow(_tokenize_blocks, _BLOCK_COLUMNS)
-    blocks = stage(tokenized.withColumn("block", F.monotonically_increasing_id()), _SMALL_ROW_GROUPS)
-    n_blocks, tokens = blocks.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
-    teams = max(math.ceil(n_blocks / BLOCKS_PER_TEAM), 1)
-    key_ranges = math.ceil(max(tokens / TOKENS_PER_RANGE, int(spark.conf.get("spark.sql.shuffle.partitions"))) / teams)
+    if model and order > len(model.sizes):
+        raise ValueError(f"The stored model has the order {len(model.sizes)}, but {order} was asked for.")
+    blocks, key_ranges, teams = _in_blocks(docs, train, max(model.sizes.values()) if model else 0)
 
     def training_counts(n: int) -> DataFrame:
         sent = _count_within_blocks(blocks, n, key_ranges)
+        if model:
+            sent = sent.union(_stored_counts(model, n, key_ranges))
         replies = _add_up(sent) if teams == 1 else _add_up_in_teams(sent, key_ranges, teams)
         return stage(replies.withColumnRenamed("sender", "block").withColumn("n", F.lit(n)), _SMALL_ROW_GROUPS)
 
-    with preferring(spark, _PROMPT_CLEANUP):
+    # The shuffle files of one n-gram length are gone before those of the next are written.
+    with preferring(docs.sparkSession, PROMPT_CLEANUP):
         counted = [training_counts(n) for n in range(order, 0, -1)]
     train_tokens, types = (total or 0 for total in counted[-1].agg(F.sum("occurrences"), F.sum("types")).first())
 
@@ -87,11 +140,24 @@ def score_documents(docs: DataFrame, train: Column, order: int = 3, smoothing: S
             counts[-1][stable_order(_range_of(level.keys, key_ranges))] = _unpack_counts(replies)
         return _score_block(block, levels, counts, train_tokens, types, smoothing)
 
-    totals = reduce(DataFrame.union, counted).select("block", "n", "key_range", "counts", "large_counts")
+    totals = reduce(DataFrame.union, counted).where("block >= 0").drop("occurrences", "types")
     scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _SCORE_COLUMNS)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
+def _in_blocks(docs: DataFrame, train: Column, stored_ngrams: int = 0) -> tuple[DataFrame, int, int]:
+    """The tokenized blocks, stored, and the numbers of key ranges and of teams in which to add up their counts."""
+    texts = docs.select(
+        F.col("doc_id").cast("long"), F.coalesce(train, F.lit(False)).alias("train"), F.col("text").cast("string")
+    )
+    tokenized = texts.mapInArrow(_tokenize_blocks, _BLOCK_COLUMNS)
+    blocks = stage(tokenized.withColumn("block", F.monotonically_increasing_id()), _SMALL_ROW_GROUPS)
+    n_blocks, tokens = blocks.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
+    teams = max(math.ceil(n_blocks / BLOCKS_PER_TEAM), 1)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks, math.ceil(max((tokens + stored_ngrams) / TOKENS_PER_RANGE, partitions) / teams), teams
+
+
 def _tokenize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[block] for batch in batches for block in text_blocks(batch["text"], BLOCK_BYTES)):
         arrays = dict(zip(["labels", "hashes"], tokenize(rows["text"])))
@@ -141,6 +207,17 @@ def _count_within_blocks(blocks: DataFrame, n: int, key_ranges: int) -> DataFram
     return blocks.drop("doc_id").mapInArrow(count, _SENT_COLUMNS)
 
 
+def _stored_counts(model: LanguageModel, n: int, key_ranges: int) -> DataFrame:
+    """Rows of `_SENT_COLUMNS` with the model's n-grams of length ``n``. Their senders are negative, unlike blocks."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stored in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            keys = from_blobs(stored["keys"], np.uint64)
+            yield _by_range(stored["sender"][0], keys, _unpack_counts(stored), key_ranges)
+
+    return model.tables.read(f"ngrams_{n}").mapInArrow(cut, _SENT_COLUMNS)
+
+
 def _add_up(sent: DataFrame) -> DataFrame:
     """Answer every row with the counts of its keys, summed over all senders."""
 
@@ -156,22 +233,34 @@ def _add_up(sent: DataFrame) -> DataFrame:
 def _add_up_in_teams(sent: DataFrame, key_ranges: int, teams: int) -> DataFrame:
     """`_add_up` in two levels. A team sends its pooled counts as one, in ranges cut ``teams`` times finer."""
 
-    def pool(rows: pa.Table) -> pa.Table:
-        keys, numbers = np.unique(from_blobs(rows["keys"], np.uint64), return_inverse=True)
-        counts = np.bincount(numbers, _unpack_counts(rows)).astype(np.int64)
-        return pa.table(_by_range(rows["team"][0], keys, counts, key_ranges * teams))
-
     def pass_on(rows: pa.Table, totals: pa.Table) -> pa.Table:
         _, numbers = np.unique(from_blobs(rows["keys"], np.uint64), return_inverse=True)
         occurrences, types = (pc.sum(totals[name]).as_py() for name in ("occurrences", "types"))
         return _replies(rows, _unpack_counts(totals.sort_by("key_range"))[numbers], occurrences, types)
 
-    by_team = sent.withColumn("team", F.pmod(F.xxhash64("sender"), F.lit(teams))).groupBy("team", "key_range")
-    answered = _add_up(by_team.applyInArrow(pool, _SENT_COLUMNS))
+    by_team = _by_team(sent, teams)
+    answered = _add_up(_pool_teams(by_team, key_ranges * teams))
     answered = answered.withColumn("team_range", F.expr(f"key_range DIV {teams}"))
     return by_team.cogroup(answered.groupBy("sender", "team_range")).applyInArrow(pass_on, _REPLY_COLUMNS)
 
 
+def _by_team(sent: DataFrame, teams: int) -> GroupedData:
+    return sent.withColumn("team", F.pmod(F.xxhash64("sender"), F.lit(teams))).groupBy("team", "key_range")
+
+
+def _pool_teams(by_team: GroupedData, key_ranges: int) -> DataFrame:
+    def pool(rows: pa.Table) -> pa.Table:
+        return pa.table(_by_range(rows["team"][0], *_summed(rows), key_ranges))
+
+    return by_team.applyInArrow(pool, _SENT_COLUMNS)
+
+
+def _summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some rows in rising order, and their summed counts."""
+    keys, numbers = np.unique(from_blobs(rows["keys"], np.uint64), return_inverse=True)
+    return keys, np.bincount(numbers, _unpack_counts(rows)).astype(np.int64)
+
+
 def _by_range(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, key_ranges: int) -> pa.RecordBatch:
     """One sender's distinct ``keys`` and their ``counts``, as a row per range. Keys keep their order within a row."""
     key_range = _range_of(keys, key_ranges)
