@@ -127,7 +127,7 @@ def first_topics(grid: tiles.Grid, seed: int, progress: Versions | None = None)
 def progress_of(folder: str, counts: DataFrame, *settings: object) -> Versions:
     """Where work on exactly these counts and settings is recorded, so that no other work is resumed."""
     content = counts.agg(F.count("*"), F.bit_xor(F.xxhash64("document", "term", "n"))).first()
-    layout = (tiles.CELLS_PER_TILE, tiles.MIN_SPREAD, passes.FAN_IN, passes.STATE_SCHEMA.names)
+    layout = (tiles.CELLS_PER_TILE, tiles.MIN_SPREAD, tiles.TILE_ARRAYS, passes.FAN_IN, passes.STATE_SCHEMA.names)
     fingerprint = hashlib.sha256(repr((*content, *layout, *settings)).encode()).hexdigest()[:16]
     return Versions(counts.sparkSession, f"{folder}/{fingerprint}")
 

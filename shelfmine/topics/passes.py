@@ -239,10 +239,12 @@ def _sum(by_sender: Mapping[int, Sums]) -> Sums:
     parts, totals = list(by_sender.values()), {}
     listed = np.sort(np.concatenate([part.members for part in parts]))
     members = listed[np.diff(listed, prepend=listed[:1] - 1) > 0]
-    values = np.zeros((len(members), parts[0].values.shape[1]))
+    # Counts travel in the narrowest type that holds them, which their sums may not fit.
+    kind = np.float32 if all(part.values.dtype == np.float32 for part in parts) else float
+    values = np.zeros((len(members), parts[0].values.shape[1]), kind)
     for part in parts:
         rows = np.searchsorted(members, part.members)
-        values[rows] = part.values if len(members) == len(listed) else values[rows] + part.values
+        values[rows] = part.values if len(members) == len(listed) else values.take(rows, axis=0) + part.values
         totals |= {name: totals.get(name, 0) + total for name, total in part.totals.items()}
     return replace(parts[0], members=members, values=values, totals=totals)
 

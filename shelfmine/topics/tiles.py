@@ -32,12 +32,12 @@ PADDING = 1.3
 DOCUMENTS, TERMS = "documents", "terms"
 # What names a model and finds its tiles. They lie in the partitions from ``first_place`` on.
 MODEL = ["corpus", "topics", "tiles", "first_place"]
-TILE_ARRAYS = ["documents", "terms", "counts", "lengths", "levels", "members", "owned"]
+TILE_ARRAYS = ["documents", "terms", "counts", "lengths", "levels", "members", "owned", "private"]
 
 _TILE_SCHEMA = (
     "corpus long, tiles int, tile int, corpus_documents long, documents array<int>, terms array<int>, "
     "counts array<long>, lengths array<long>, levels array<double>, members array<long>, owned array<boolean>, "
-    "document_names array<string>, term_names array<string>"
+    "private array<boolean>, document_names array<string>, term_names array<string>"
 )
 
 
@@ -47,7 +47,8 @@ class Tile:
 
     ``documents``, ``terms`` and ``counts`` are its cells, sorted. ``lengths`` and ``levels`` describe whole documents.
     ``members`` has the rising numbers of its split documents, which are negative and its first documents, and then of
-    its terms. Each member is ``owned`` by one tile, which reports it. ``extras`` are lists that a pass has asked for.
+    its terms. Each member is ``owned`` by one tile, which reports it, and a term is ``private`` if no other tile has it.
+    ``extras`` are lists that a pass has asked for.
     """
 
     documents: np.ndarray
@@ -57,6 +58,7 @@ class Tile:
     levels: np.ndarray
     members: np.ndarray
     owned: np.ndarray
+    private: np.ndarray
     topics: int
     number: int = 0
     extras: Mapping[str, pa.Array] = field(default_factory=dict)
@@ -242,14 +244,14 @@ def _shapes(sizes: DataFrame, min_spread: int) -> DataFrame:
 
 
 def _routes(cells: DataFrame) -> DataFrame:
-    """The routing table: ``corpus, tile, member, owned`` for each term and split document that a tile has a cell of."""
+    """The routing table: ``corpus, tile, member, owned, holders`` for each term and split document of a tile."""
     key, split_document = ["corpus", "side", "name"], F.when(F.isnotnull("length"), F.col("document"))
     both = F.stack(F.lit(2), F.lit(DOCUMENTS), split_document, F.lit(TERMS), "term").alias("side", "name")
     held = materialize(cells.select("corpus", "tile", both).dropna().distinct())
     members = held.groupBy(*key).agg(F.min("tile").alias("owner"), F.count("*").alias("holders"))
     routes = salted_join(held, number_rows(members, key, "number"), key, ["tile"], size="holders")
     member = F.col("number") - F.when(F.col("side") == DOCUMENTS, 2**62).otherwise(0)
-    return routes.select("corpus", "tile", member.alias("member"), (F.col("tile") == F.col("owner")).alias("owned"))
+    return routes.select("corpus", "tile", member.alias("member"), F.expr("tile = owner AS owned"), "holders")
 
 
 def _partitions(rows: DataFrame, tiles: int) -> int:
@@ -283,11 +285,14 @@ def _pack(cells: pa.Table, table: pa.Table) -> pa.Table:
     own_cells[documents[is_split.to_numpy()]] = split["own_cells"].to_numpy()
     lengths[documents[is_split.to_numpy()]] = split["length"].to_numpy()
     levels = own_cells / lengths * shape["words"][0].as_py() / shape["cells"][0].as_py()
-    members, owned = np.arange(len(names["term"])), np.ones(len(names["term"]), bool)
+    members = np.arange(len(names["term"]))
+    owned = private = np.ones(len(members), bool)
     if len(table) > 1:
         routes = table.filter(table["member"].is_valid()).sort_by("member")
-        members, owned = routes["member"].to_numpy(), routes["owned"].to_numpy()
-    arrays = dict(zip(TILE_ARRAYS, (documents[order], terms[order], counts[order], lengths, levels, members, owned)))
+        members, owned, holders = (routes[name].to_numpy() for name in ("member", "owned", "holders"))
+        private = holders[members >= 0] == 1
+    sorted_cells = documents[order], terms[order], counts[order]
+    arrays = dict(zip(TILE_ARRAYS, (*sorted_cells, lengths, levels, members, owned, private)))
     arrays |= {f"{column}_names": listed for column, listed in names.items()}
     lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
     return pa.table({name: shape[name] for name in ("corpus", "tiles", "tile", "corpus_documents")} | lists)

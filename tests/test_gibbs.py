@@ -13,6 +13,7 @@ from shelfmine.jobs.topic_posteriors import word_topic_sampling_run
 from shelfmine.plans.topic_reports import topic_count_curve
 from shelfmine.sources.results import latest_run
 from shelfmine.topics import em, gibbs, passes, tiles
+from shelfmine.topics.draws import draw_choices, draw_gammas, in_blocks
 from shelfmine.topics.gibbs import Chain
 from shelfmine.topics.sampling import sample_topics
 from tests.support import COUNT_SCHEMA, assert_same_rows, frame, rows_of, sql_rows
@@ -38,6 +39,35 @@ def added_up(parts, finish=lambda total: total):
     return [replace(part, values=total.values[own], totals=total.totals) for part, own in zip(parts, rows)]
 
 
+@pytest.mark.parametrize("choices", [1, 5, 8, 21])
+def test_choices_come_up_in_proportion_to_their_weights(choices):
+    dice, draws = np.random.default_rng(choices), 200_000
+    weights, rows = dice.random((3, choices)) ** 4 * [[1e-30], [1], [1e30]], np.repeat([2, 0, 1], draws)
+    drawn = draw_choices(in_blocks(weights), rows, choices, dice)
+    expected = draws * weights / weights.sum(axis=1, keepdims=True)
+    assert np.all(np.abs(tally(rows, drawn, choices)[1] - expected) < 4.5 * np.sqrt(expected) + 1)
+
+
+def test_gamma_variates_have_the_moments_of_their_shapes():
+    counts = np.tile([0, 1, 0, 40], (200_000, 1))
+    variates = draw_gammas(counts, 0.1, np.random.default_rng(1)).astype(float)
+    assert variates.min() > 0 and variates.mean(axis=0) == pytest.approx(counts[0] + 0.1, rel=0.03)
+    assert variates.var(axis=0) == pytest.approx(counts[0] + 0.1, rel=0.08)
+
+
+def test_terms_of_a_single_tile_do_not_travel(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", 60)
+    cells = [(f"d{number}", term, 2) for number in range(40) for term in ("sea", f"rare{number}")]
+    with tiles.tiled(frame(spark, COUNT_SCHEMA, cells), spread=False).for_models([3]) as grid:
+        rows = grid.tiles.toArrow()
+    both = [tiles.Tile.of(rows[number : number + 1]) for number in range(2)]
+    state = added_up([em.start_from(tile, np.ones((len(tile.private), 3))) for tile in both])
+    parts = [gibbs.sweep(Chain(seed=1), tile, sums) for tile, sums in zip(both, state)]
+    assert [part.values.shape for part in parts] == [(1, 3), (1, 3)]
+    *sizes, terms = added_up(parts, lambda total: gibbs.draw_weights(Chain(seed=1), 0, total))[0].totals[em.SIZES]
+    assert (sum(sizes), terms) == (160, 41)
+
+
 def test_states_come_up_as_often_as_enumeration_says(spark, monkeypatch):
     # Two tiles that share a term and a document, with cells of both kinds.
     monkeypatch.setattr(tiles, "CELLS_PER_TILE", 3)

@@ -46,7 +46,7 @@ def counts(spark):
 def tile_of(matrix, topics):
     """A whole document-term matrix as one tile."""
     (documents, terms), cells = matrix.shape, np.nonzero(matrix)
-    members = np.arange(terms), np.ones(terms, bool)
+    members = np.arange(terms), np.ones(terms, bool), np.ones(terms, bool)
     return tiles.Tile(*cells, matrix[cells], matrix.sum(axis=1), np.ones(documents), *members, topics)
 
 
