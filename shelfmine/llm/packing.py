@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmine.llm.arrays import as_lists, bounds_of
 from shelfmine.llm.token_store import Layout
-from shelfmine.llm.tokenizing import SMALL_BATCHES, TextEncoder, in_document_order
-from shelfmine.operators.skew import broadcast_if_small
+from shelfmine.llm.tokenizing import SMALL_BATCHES, TextEncoder, in_parts
 from shelfmine.session import preferring
 from shelfmine.sources.results import Results, latest_run, new_run
 
@@ -36,11 +35,11 @@ class PackedCorpus:
     def sequences(self) -> DataFrame:
         """``sequence_id, length, slot, doc_id, start, doc_tokens, ids``. A filter on ``length`` skips other buckets.
 
-        ``start`` counts the document's ids before the sequence. ``slot`` numbers a bucket's sequences from 0 by
-        document and start; ``sequence_id`` numbers all of them, from the longest bucket down. Neither has gaps.
+        ``start`` counts the document's ids before the sequence. ``slot`` numbers a bucket's sequences from 0 as they
+        were packed; ``sequence_id`` numbers all of them, from the longest bucket down. Neither has gaps.
         """
         stored = self.tables.read("sequences")
-        return stored.join(broadcast_if_small(self.tables.read("parts")), ["length", "part"]).select(
+        return stored.join(F.broadcast(self.tables.read("parts")), ["length", "part"]).select(
             (F.col("first_id") + F.col("rank")).alias("sequence_id"),
             "length",
             (F.col("first_slot") + F.col("rank")).alias("slot"),
@@ -60,16 +59,18 @@ def pack_documents(
     max_length: int = 4096,
     folder: str | None = None,
     special_as_text: bool = False,
+    ordered: bool = True,
 ) -> PackedCorpus:
     """Encode every whole text with the ``tokenizer`` file, append ``end_id``, and store the ids as sequences.
 
     Each id lies in exactly one sequence. The result is a new version below ``folder``, by default in the shared
-    folder, and does not depend on how ``docs`` is ordered or partitioned. The ids themselves are never shuffled.
-    See `TextEncoder` for ``special_as_text``.
+    folder. The ids are never shuffled. If ``ordered``, the texts are sorted by id first, so that the numbers of the
+    sequences do not depend on how ``docs`` is partitioned. Otherwise the same sequences are numbered as their rows lie,
+    and no text is shuffled either. See `TextEncoder` for ``special_as_text``.
 
     A null or empty text gives one sequence, the end id; a long one gives as many of ``max_length`` as it fills. Every
-    row is packed, also a repeated one: null ids come last, and rows that share an id follow a hash of their text.
-    No rows give no sequences. Other columns are ignored.
+    row is packed, also a repeated one. In order, null ids come last, and rows that share an id follow a hash of their
+    text. No rows give no sequences. Other columns are ignored.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}.")
@@ -99,7 +100,7 @@ def pack_documents(
             )
 
     with new_run(spark, folder) as tables, preferring(spark, SMALL_BATCHES):
-        sequences = in_document_order(docs).mapInArrow(cut, _STORED_COLUMNS)
+        sequences = in_parts(docs, ordered=ordered).mapInArrow(cut, _STORED_COLUMNS)
         bucketed = sequences.sortWithinPartitions(F.desc("length"), "rank")
         bucketed.write.options(**Layout().writer_options()).parquet(tables.path("sequences"))
         sizes = tables.read("sequences").groupBy("length", "part").agg(F.count("*").alias("size"))

@@ -73,8 +73,8 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces into which the documents are cut for training. Each fills a sequence, so its offset there is 0."""
-    docs = Library(spark, input_dir).table("documents")
-    packed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_ID).sequences()
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    packed = pack_documents(_documents(spark, input_dir), tokenizer, END_ID, ordered=False).sequences()
     checksum, offset = ids_checksum("ids").alias("ids_crc32"), F.lit(0).cast("long").alias("offset")
     return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", offset, "slot")
 

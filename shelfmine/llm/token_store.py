@@ -2,7 +2,8 @@
 
 ``documents`` holds a row per document, in ``doc_id`` order across its files, with the ids as a list column. Its
 position columns rise steadily, so they are delta-encoded, and the statistics of row groups and page indexes let a
-filter on them skip nearly everything else. ``parts`` holds the position at which each sorted range begins.
+filter on them skip nearly everything else. ``parts`` holds the position at which each sorted range begins. Their
+number is bounded, so reading never shuffles an id.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmine.llm.arrays import as_lists
-from shelfmine.llm.tokenizing import SMALL_BATCHES, TextEncoder, in_document_order
-from shelfmine.operators.skew import broadcast_if_small
+from shelfmine.llm.tokenizing import SMALL_BATCHES, TextEncoder, in_parts
 from shelfmine.session import preferring
 from shelfmine.sources.results import Results, latest_run, new_run
 
@@ -87,7 +87,7 @@ class TokenStore:
         return documents.select("doc_id", first.alias("start"), ids.alias("ids"))
 
     def _placed(self, stored: DataFrame) -> DataFrame:
-        return stored.join(broadcast_if_small(self.tables.read("parts")), "part").select(
+        return stored.join(F.broadcast(self.tables.read("parts")), "part").select(
             "doc_id",
             (F.col("first") + F.col("part_start")).alias("start"),
             (F.col("part_end") - F.col("part_start")).alias("n_tokens"),
@@ -116,7 +116,7 @@ def write_token_store(
     spark = docs.sparkSession
     options = layout.writer_options()
     encoder = TextEncoder(spark, tokenizer, end_id, special_as_text)
-    ordered = in_document_order(docs, [F.struct(*metadata).alias("metadata")] if metadata else [])
+    ordered = in_parts(docs, [F.struct(*metadata).alias("metadata")] if metadata else [])
     schema = StructType([*ordered.drop("text").schema, *StructType.fromDDL(_ENCODED_COLUMNS)])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,10 +24,15 @@ from shelfmine.llm.arrays import as_lists, bounds_of, list_bounds, scramble, tex
 
 MEMORY_BITS = 21
 IDS_PER_SLOT = 8
+# A corpus is encoded in at most this many parts, so a table with a few rows for each can always be broadcast.
+MAX_PARTS = 1 << 16
 
 # A worker already holds a vocabulary and the pieces that it remembers, so it gets its texts in small portions.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
+# The settings that say into how many ranges a sort cuts its rows.
+_PARTITION_SETTINGS = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # The split pattern of word-level BPE vocabularies: contractions, runs of letters, single digits, runs of other signs.
 WORD_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -161,13 +166,21 @@ def allows_cuts(definition: dict) -> bool:
     )
 
 
-def in_document_order(docs: DataFrame, columns: Sequence[Column] = ()) -> DataFrame:
-    """``doc_id``, ``text`` and ``columns``, sorted into ranges that are numbered as ``part``.
+def in_parts(docs: DataFrame, columns: Sequence[Column] = (), ordered: bool = True) -> DataFrame:
+    """``doc_id``, ``text`` and ``columns`` in at most `MAX_PARTS` partitions, which are numbered as ``part``.
 
-    Null ids come last, and rows that share an id are ordered, and if need be spread, by a hash of their text.
+    If ``ordered``, they are sorted ranges: null ids come last, and rows that share an id are ordered, and if need be
+    spread, by a hash of their text. Otherwise nothing is shuffled.
     """
     chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *columns)
-    return chosen.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn("part", F.spark_partition_id())
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+    if not ordered:
+        parts = chosen.coalesce(MAX_PARTS)
+    elif any(int(docs.sparkSession.conf.get(name, None) or 0) > MAX_PARTS for name in _PARTITION_SETTINGS):
+        parts = chosen.repartitionByRange(MAX_PARTS, *order).sortWithinPartitions(*order)
+    else:
+        parts = chosen.orderBy(*order)
+    return parts.withColumn("part", F.spark_partition_id())
 
 
 def ids_checksum(ids: Column | str) -> Column:

@@ -15,11 +15,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfmine.llm import queries
+from shelfmine.llm import queries, tokenizing
 from shelfmine.llm.packing import PackedCorpus, decompose, pack_documents
 from shelfmine.llm.queries import END_ID, PACKING_TOKENIZER, STORE_TOKENIZER
 from shelfmine.llm.token_store import Layout, TokenStore, write_token_store
-from shelfmine.llm.tokenizing import PieceEncoder, allows_cuts, tokenizer_file
+from shelfmine.llm.tokenizing import PieceEncoder, allows_cuts, in_parts, tokenizer_file
 from tests.llm.corpus import ODD_DOCS, documents, in_id_order, prose, with_clashes
 from tests.support import rows_of, sql_rows
 from tests.test_scaling import plan_of
@@ -157,6 +157,28 @@ def test_packing_round_trip(spark, tmp_path, as_if_huge):
     assert elsewhere.sequences().orderBy("sequence_id").collect() == sequences
 
 
+@pytest.mark.parametrize("rows", [STORED_DOCS, []])
+def test_packing_without_a_shuffle_gives_the_same_sequences(spark, rows):
+    docs, tokenizer = with_clashes(documents(spark, rows), "length", "part"), tokenizer_file(PACKING_TOKENIZER)
+    assert "Exchange" not in plan_of(in_parts(docs, ordered=False))
+    by_id = pack_documents(docs, tokenizer, END_ID, 64).sequences()
+    as_they_lie = pack_documents(docs.repartition(5), tokenizer, END_ID, 64, ordered=False).sequences()
+    for columns in (["doc_id", "start", "length", "doc_tokens", "ids"], ["sequence_id", "length", "slot"]):
+        assert rows_of(as_they_lie, *columns) == rows_of(by_id, *columns)
+
+
+def test_parts_are_bounded_so_that_reading_shuffles_no_ids(spark, monkeypatch, as_if_huge):
+    monkeypatch.setattr(tokenizing, "MAX_PARTS", 2)
+    docs, tokenizer = documents(spark, STORED_DOCS[-200:]).repartition(5), tokenizer_file(PACKING_TOKENIZER)
+    stored, packed = write_token_store(docs, tokenizer, END_ID), pack_documents(docs, tokenizer, END_ID, ordered=False)
+    for tables, rows in ((stored.tables, stored.documents()), (packed.tables, packed.sequences())):
+        assert rows_of(tables.read("parts").select("part").distinct()) == [(0,), (1,)]
+        assert "BroadcastHashJoin" in plan_of(rows) and "hashpartitioning" not in plan_of(rows)
+    assert [doc_id for _, doc_id in rows_of(stored.documents(), "start", "doc_id")] == list(range(100, 300))
+    numbers = [number for (number,) in rows_of(packed.sequences(), "sequence_id")]
+    assert numbers == list(range(sum(n.bit_count() for (n,) in rows_of(stored.documents(), "n_tokens"))))
+
+
 def test_no_documents(spark):
     empty = write_token_store(documents(spark, []), tokenizer_file(STORE_TOKENIZER), END_ID)
     assert empty.documents().isEmpty() and empty.tokens(0, 10).isEmpty()
