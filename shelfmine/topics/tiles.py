@@ -47,8 +47,8 @@ class Tile:
 
     ``documents``, ``terms`` and ``counts`` are its cells, sorted. ``lengths`` and ``levels`` describe whole documents.
     ``members`` has the rising numbers of its split documents, which are negative and its first documents, and then of
-    its terms. Each member is ``owned`` by one tile, which reports it, and a term is ``private`` if no other tile has it.
-    ``extras`` are lists that a pass has asked for.
+    its terms. Each member is ``owned`` by one tile, which reports it, and a term is ``private`` if no other tile has
+    it. ``extras`` are lists that a pass has asked for.
     """
 
     documents: np.ndarray
