@@ -79,7 +79,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text gives the end id alone. Only ``doc_id`` is passed on. No rows give no rows.
     """
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID).sequences()
+    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, ordered=False).sequences()
 
 
 STAGES = [
