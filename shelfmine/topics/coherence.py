@@ -1,17 +1,26 @@
 """How readable topics are: whether their top terms occur together (Bouma 2009), and belong to them alone."""
 
+import math
 from collections.abc import Sequence
-from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmine.operators.ranking import first_rows
-from shelfmine.operators.skew import salted_join
+from shelfmine.operators.skew import join_word_list
 from shelfmine.topics.diagnostics import TOPIC
-from shelfmine.workspace import materialize
+from shelfmine.workspace import materialize, stage
 
 COHERENCE_TERMS = 10
+# Documents are hashed into blocks of at most about so many of them, and so many occurrences.
+DOCUMENTS_PER_BLOCK = 16_384
+CELLS_PER_BLOCK = 2_000_000
+PAIRS_PER_BATCH = 1024
+
+_PAIR = ["term", "other"]
 
 
 def topic_quality(terms: DataFrame, occurrences: DataFrame, document: Sequence[str]) -> DataFrame:
@@ -21,36 +30,56 @@ def topic_quality(terms: DataFrame, occurrences: DataFrame, document: Sequence[s
     normalised pointwise mutual information of the pairs of top terms, from -1 to 1, and ``seen`` counts those that
     occur. ``exclusivity`` is the mean share that the topic has of its top terms' probabilities.
 
-    Pairs are never formed per document. Each document is reduced to a bit mask of the topic's terms that it holds,
-    and only the count of each mask goes on.
+    Pairs are never formed per document, nor are documents copied for each topic. Within a block of documents, a term is
+    a row of bits that say which of them hold it, and a pair is counted from the two rows, once for all its topics.
     """
     own_share = F.col("beta") / F.sum("beta").over(Window.partitionBy("model_id", "term"))
     possible = terms.where(F.col("beta") > 0).withColumn("own_share", own_share)
     top = materialize(first_rows(possible, [F.desc("beta"), "term"], COHERENCE_TERMS, by=TOPIC))
-    topics = top.groupBy(*TOPIC).agg(F.count("*").alias("top_terms"), F.avg("own_share").alias("exclusivity"))
-
-    uses = top.groupBy("term").agg(F.collect_list(F.struct(*TOPIC, "place")).alias("uses"))
-    lookup = materialize(occurrences.groupBy("term").agg(F.count("*").alias("holders")).join(uses, "term", "left"))
-    held = salted_join(occurrences, lookup, ["term"], document, size="holders").select(*document, F.inline("uses"))
-    masks = held.groupBy(*TOPIC, *document).agg(F.expr("bit_or(shiftleft(1, place - 1)) AS mask"))
-    mask_counts = materialize(topics.join(masks.groupBy(*TOPIC, "mask").count(), TOPIC, "left").fillna(0))
-
-    places = F.array(*(F.struct(F.lit(a), F.lit(b)) for a, b in combinations(range(COHERENCE_TERMS), 2)))
-    has_a, has_b, count = F.bit_get("mask", "a"), F.bit_get("mask", "b"), F.col("count")
-    pairs = (
-        mask_counts.select("*", F.inline(places).alias("a", "b"))
-        .where(F.col("b") < F.col("top_terms"))
-        .groupBy(*TOPIC, "a", "b")
-        .agg(
-            F.sum(count * has_a).alias("with_a"),
-            F.sum(count * has_b).alias("with_b"),
-            F.sum(count * has_a * has_b).alias("both"),
-        )
-    )
-    documents, both = occurrences.select(*document).distinct().count(), F.col("both")
+    cells, documents = occurrences.agg(F.count("*"), F.count_distinct(F.struct(*document))).first()
+    blocks = max(math.ceil(cells / CELLS_PER_BLOCK), math.ceil(documents / DOCUMENTS_PER_BLOCK), 1)
+
+    # The pair of a term with itself counts the documents that hold it.
+    wanted = _paired(top, term="other").where("place <= later").select(_PAIR).distinct()
+    shared = materialize(_shared_documents(occurrences, document, materialize(wanted), blocks))
+    alone = shared.where("term = other").select("term", F.col("both").alias("with_a"))
+    counted = top.join(alone, "term", "left")
+    pairs = _paired(counted, term="other", with_a="with_b").where("place < later").join(shared, _PAIR, "left")
+
+    both = F.col("both")
     information = F.ln(both / F.col("with_a") * documents / F.col("with_b")) / F.ln(documents / both)
-    normalised = F.when(both == 0, -1.0).when(both == documents, 1.0).otherwise(information)
+    normalised = F.when(both.isNull(), -1.0).when(both == documents, 1.0).otherwise(information)
     coherence = pairs.groupBy(*TOPIC).agg(F.avg(normalised).alias("coherence"))
-    others = mask_counts.groupBy(*TOPIC, "exclusivity").agg(F.bit_count(F.bit_or("mask")).alias("seen"))
+    seen = F.count("with_a").cast("int").alias("seen")
+    others = counted.groupBy(*TOPIC).agg(F.avg("own_share").alias("exclusivity"), seen)
     every_topic = terms.select(*TOPIC).distinct()
     return every_topic.join(coherence, TOPIC, "left").join(others, TOPIC, "left").fillna(0, ["seen"])
+
+
+def _paired(top: DataFrame, **names: str) -> DataFrame:
+    """Every two top terms of a topic. The second has its place as ``later``, and other columns under new ``names``."""
+    return top.join(top.select(*TOPIC, "place", *names).toDF(*TOPIC, "later", *names.values()), TOPIC)
+
+
+def _shared_documents(occurrences: DataFrame, document: Sequence[str], pairs: DataFrame, blocks: int) -> DataFrame:
+    """``term, other, both``: in how many documents each of the ``pairs`` occurs, if in any."""
+    listed = stage(pairs.select(F.col("term").alias("word")).distinct())
+    block = F.pmod(F.xxhash64(*document), F.lit(blocks)).cast("int").alias("block")
+    held = join_word_list(occurrences, listed, column="term").select(block, *document, "term")
+    asked = pairs.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), *_PAIR)
+    held, asked = (rows.repartitionById(blocks, "block").groupBy("block") for rows in (held, asked))
+
+    def count(cells: pa.Table, wanted: pa.Table) -> pa.Table:
+        names = wanted["term"].unique()
+        numbered = cells.select(list(document)).append_column("term", pc.index_in(cells["term"], value_set=names))
+        lists = numbered.group_by(list(document), use_threads=False).aggregate([("term", "list")])["term_list"]
+        holders = pc.list_parent_indices(lists).to_numpy().astype(np.uint64)
+        bits = np.zeros((len(names), len(lists) // 64 + 1), np.uint64)
+        np.bitwise_or.at(bits, (pc.list_flatten(lists).to_numpy(), holders // 64), 1 << holders % 64)
+        ends = np.stack([pc.index_in(wanted[name], value_set=names).to_numpy() for name in _PAIR])
+        batches = np.array_split(ends, len(wanted) // PAIRS_PER_BATCH + 1, axis=1)
+        both = np.concatenate([np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64) for a, b in batches])
+        return wanted.select(_PAIR).append_column("both", pa.array(both)).filter(both > 0)
+
+    counts = held.cogroup(asked).applyInArrow(count, "term string, other string, both long")
+    return counts.groupBy(_PAIR).agg(F.sum("both").alias("both"))
