@@ -5,10 +5,11 @@ import shutil
 import numpy as np
 import pytest
 from pyspark.ml.clustering import LDA
-from pyspark.ml.linalg import SparseVector
+from pyspark.ml.linalg import DenseVector, SparseVector
 
 from shelfmine.corpora_sql import WITH_LINES
 from shelfmine.jobs.classification import challenged_book_classifier_run, score_new_books
+from shelfmine.operators import classifier
 from shelfmine.operators.matrix import document_term_matrix, feature_vectors
 from shelfmine.sources.results import latest_run
 from tests.support import COUNT_SCHEMA, assert_same_rows, frame, rows_of, sql_rows, write_table
@@ -64,3 +65,24 @@ def test_nothing_is_learnt_from_one_class(spark, odd_dir, tmp_path):
     write_table(tmp_path / "library/reading_list.parquet", "reading_list", [])
     found = challenged_book_classifier_run(spark, f"{tmp_path}/library", min_books=2)
     assert rows_of(found.select("listed", "probability").distinct()) == [(False, None)]
+
+
+def test_training_holds_nothing_as_wide_as_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "CELLS_PER_BLOCK", 20)
+    dice, width = np.random.default_rng(3), 2**31 - 1
+    # Every vector comes twice, and some of them with both labels.
+    matrix, labels = np.tile(dice.random((6, 5)), (2, 1)), np.arange(12) % 4 == 0
+    term_ids = [0, 7, 10**6, 10**9, width - 1]
+    rows = [(SparseVector(width, term_ids, vector), float(label)) for vector, label in zip(matrix, labels)]
+    vocabulary = frame(spark, "term string, term_id int", [*zip("abcde", term_ids), ("unused", 1)])
+    model = classifier.train_classifier(spark.createDataFrame(rows, ["features", "label"]), vocabulary, penalty=0.1)
+    *weights, unused = (weight for _, weight in rows_of(model.weights))
+    found = 1 / (1 + np.exp(-matrix @ weights - model.intercept.first()[0]))
+    assert unused == 0 and found == pytest.approx(best_probabilities(matrix, labels, np.ones(12, bool), 0.1), rel=1e-6)
+
+
+def test_dense_vectors_are_learnt_from_too(spark):
+    vectors = spark.createDataFrame([(DenseVector([1, 0]), 1), (DenseVector([0, 1]), 0)], ["features", "label"])
+    model = classifier.train_classifier(vectors, frame(spark, "term string, term_id int", [("sea", 0), ("war", 1)]))
+    (_, sea), (_, war) = rows_of(model.weights)
+    assert sea == pytest.approx(-war) and sea == pytest.approx(1 / (1 + np.exp(sea)))
