@@ -376,3 +376,28 @@ def test_inference_is_exact_for_whole_and_for_split_documents(spark, monkeypatch
     model = frame(spark, "topic int, term string, beta double", terms)
     mixtures = infer_mixtures(frame(spark, COUNT_SCHEMA, cells + ignored), ["document"], model, iterations=3)
     assert_same_rows(rows_of(mixtures), expected)
+
+
+@pytest.mark.parametrize(
+    "documents, cells_each, expected",
+    [(100, 5000, 1), (200, 5000, 8), (1200, 5000, 12), (4800, 5000, 12), (12_000, 5000, 30), (4_000_000, 7, 20)],
+)
+def test_tiles_grow_before_they_multiply(spark, documents, cells_each, expected):
+    sizes = spark.range(documents).selectExpr("0L AS corpus", f"{cells_each}L AS own_cells", f"{cells_each}L AS length")
+    assert tiles._shapes(sizes, tiles.MIN_SPREAD).first().tiles == expected
+
+
+def test_a_large_state_is_stored_sooner_and_ends_the_same(counts, monkeypatch):
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", len(CELLS) // 2 + 1)
+    monkeypatch.setattr(tiles, "MIN_SPREAD", 2)
+
+    def fitted():
+        states = []
+        last = em.fit(grid, em.random_start(grid, seed=1), em.Phase(Dirichlet(), 3, 0), on_state=states.append)
+        return len(states), rows_of(passes.totals_of(last))
+
+    with tiles.tiled(counts).for_models([3]) as grid:
+        assert grid.state_values == 3 * (2 * 60 + 120)
+        usual_states, expected = fitted()
+        monkeypatch.setattr(passes, "MAX_PENDING_VALUES", 2 * grid.state_values)
+        assert (usual_states, *fitted()) == (1, 2, expected)
