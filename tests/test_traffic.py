@@ -6,6 +6,7 @@ from pathlib import Path
 
 from shelfmine import corpora
 from shelfmine.sources.library import Library
+from shelfmine.sources.results import new_run
 
 
 @contextmanager
@@ -27,3 +28,10 @@ def test_the_counts_of_a_fit_leave_no_shuffle_files(spark, odd_dir):
     with leaving_no_shuffle_files(spark):
         counts = corpora.chapter_documents(Library(spark, odd_dir))
     assert counts.count() > 0
+
+
+def test_a_result_table_leaves_no_shuffle_files(spark, odd_dir, tmp_path):
+    bigrams = corpora.phrases(Library(spark, odd_dir), 2, ["book_id"])
+    with leaving_no_shuffle_files(spark), new_run(spark, tmp_path) as results:
+        stored = results.write("bigram_counts", bigrams)
+    assert stored.count() == bigrams.count() > 0
