@@ -4,9 +4,13 @@ import time
 from contextlib import contextmanager
 from pathlib import Path
 
+import pytest
+
 from shelfmine import corpora
+from shelfmine.plans.topic_fits import held_out_topic_perplexity
 from shelfmine.sources.library import Library
 from shelfmine.sources.results import new_run
+from shelfmine.topics import evaluation
 
 
 @contextmanager
@@ -35,3 +39,12 @@ def test_a_result_table_leaves_no_shuffle_files(spark, odd_dir, tmp_path):
     with leaving_no_shuffle_files(spark), new_run(spark, tmp_path) as results:
         stored = results.write("bigram_counts", bigrams)
     assert stored.count() == bigrams.count() > 0
+
+
+def test_held_out_fits_start_without_the_shuffle_files_of_their_counts(spark, odd_dir, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(evaluation, "fit_lda", stop)
+    with leaving_no_shuffle_files(spark), pytest.raises(InterruptedError):
+        held_out_topic_perplexity(spark, odd_dir)
