@@ -143,3 +143,9 @@ def test_every_chapter_word_gets_a_topic_from_the_posterior(spark, request, tmp_
 def test_unusable_chains_are_refused():
     with pytest.raises(ValueError, match="needs a sweep"):
         Chain(seed=1, sweeps=0)
+
+
+def test_a_sweep_of_many_sizes_takes_fewer_and_larger_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "CELLS_PER_SMALL_TILE", 100)
+    counts = frame(spark, COUNT_SCHEMA, CELLS)
+    assert [tiles.tiled(counts, spread=spread).most_tiles for spread in (True, False)] == [12, 3]
