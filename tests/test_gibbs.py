@@ -17,7 +17,7 @@ from shelfmine.topics.draws import draw_choices, draw_gammas, in_blocks
 from shelfmine.topics.gibbs import Chain
 from shelfmine.topics.sampling import sample_topics
 from tests.support import COUNT_SCHEMA, assert_same_rows, frame, rows_of, sql_rows
-from tests.test_topic_fitting import CELLS, GIANT, stop_after
+from tests.test_topic_fitting import CELLS, GIANT, stop_after, tile_of
 
 
 def log_multinomial_beta(counts, prior):
@@ -149,3 +149,12 @@ def test_a_sweep_of_many_sizes_takes_fewer_and_larger_tiles(spark, monkeypatch):
     monkeypatch.setattr(tiles, "CELLS_PER_SMALL_TILE", 100)
     counts = frame(spark, COUNT_SCHEMA, CELLS)
     assert [tiles.tiled(counts, spread=spread).most_tiles for spread in (True, False)] == [12, 3]
+
+
+@pytest.mark.parametrize("many, kind", [(100, np.int32), (2**40, np.int64)])
+def test_topic_counts_are_narrow_unless_they_would_overflow(many, kind):
+    tile = tile_of(np.array([[2, many], [1, many + 1]]), 2)
+    drawn = np.array([1, 1, 0], np.uint8), np.array([[many, 0], [many, 1]])
+    by_document, by_term = gibbs._topic_counts(tile, drawn)
+    assert by_document.tolist() == [[many, 2], [many + 1, 1]] and by_term.tolist() == [[1, 2], [2 * many, 1]]
+    assert by_term.dtype == kind
