@@ -1,9 +1,9 @@
 """A stored trigram index of the library's lines, which answers literal and regular searches exactly.
 
 Lines are dealt into volumes of a few megabytes and numbered. For each trigram and volume, a list names the lines that
-hold it. A search is narrowed to the lines that have its rarest trigrams, and then confirmed on their text. Both
-tables are sorted into small Parquet pages, so that a rare search reads next to nothing of either. Each load indexes
-only its new lines, in volumes of its own, and appears whole or not at all. One load at a time.
+hold it. A search is narrowed to the lines that have its rarest trigrams, and then confirmed on their text. The files
+of both tables are sorted into small Parquet pages, so that a rare search reads next to nothing of either. Each load
+indexes only its new lines, in volumes of its own, and appears whole or not at all. One load at a time.
 """
 
 import math
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfmine.functions.patterns import required_texts
 from shelfmine.operators.lines import distinct_lines
 from shelfmine.operators.ranking import first_rows
+from shelfmine.operators.skew import broadcast_if_small, is_small
 from shelfmine.sources.results import all_runs, new_run
 from shelfmine.workspace import stage
 
@@ -38,7 +39,9 @@ LANES = 256
 # A trigram is three code points of 21 bits, each plus one. Zeros follow the end of a line, and ones stand for any text.
 _CHAR_BITS = 21
 _ANY_REST = {1: (1 << 2 * _CHAR_BITS) - 1, 2: (1 << _CHAR_BITS) - 1, 3: 0}
-_SMALL_PAGES = {"parquet.page.row.count.limit": 1 << PAGE_BITS, "parquet.block.size": 16 << 20}
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1 << PAGE_BITS, "parquet.block.size": 16 << 20, "compression": "zstd"}
+# Makes Parquet store rising numbers by their differences, which take a few bits each.
+_AS_GAPS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 # Parquet skips pages exactly only for lists of up to this many values.
 _EXACT_LIST = 10
 
@@ -77,7 +80,7 @@ class SearchIndex:
         with new_run(self.spark, self.folder) as run:
             text = run.write("text", numbered, **_SMALL_PAGES).select("volume", "slot", "text")
             postings = text.groupBy("volume").applyInArrow(_postings, "gram long, volume long, n int, slots array<int>")
-            run.write("postings", stage(postings).orderBy("gram", "volume"), **_SMALL_PAGES)
+            run.write("postings", postings.sortWithinPartitions("gram", "volume"), **_SMALL_PAGES, **_AS_GAPS)
             run.write("size", _size_of(text).withColumn("volumes", F.lit(volumes).cast("long")))
 
     def size(self) -> DataFrame:
@@ -94,7 +97,7 @@ class SearchIndex:
         searches = stage(searches.withColumn("branches", _needed_grams(*SEARCH)))
         if unknown := searches.where(F.isnull("branches")).first():
             raise ValueError(f"A search must be of a kind in {KINDS}, not {unknown.kind!r}.")
-        candidates, broad = stage(self._candidates(searches)), searches.where("size(branches) = 0")
+        candidates, broad = stage(self._candidates(searches)), broadcast_if_small(searches).where("size(branches) = 0")
         text, pages = self._table("text"), _few(candidates.select(_page()))
         if pages is not None and broad.isEmpty():
             text = text.where(_any_of("page", pages))
@@ -123,7 +126,10 @@ class SearchIndex:
         rarest = stage(first_rows(sized, ["lines", "key"], TRIGRAMS_PER_SEARCH, by=[*SEARCH, "branch"]))
         # A text of under three characters is the only key of its branch, and any trigram that begins so will do.
         each = F.when(F.col("wanted") == 1, F.col("gram"))
-        lists = rarest.join(postings, "key").groupBy(*SEARCH, "branch", "wanted", "volume", each)
+        if is_small(rarest):
+            # Only the lists that are asked for travel, and each just once, however many searches share it.
+            postings = postings.join(F.broadcast(rarest), "key", "left_semi").repartition("volume")
+        lists = broadcast_if_small(rarest).join(postings, "key").groupBy(*SEARCH, "branch", "wanted", "volume", each)
         complete = lists.agg(F.collect_list("slots").alias("lists")).where(F.size("lists") == F.col("wanted"))
         shared = F.aggregate(F.slice("lists", 2, F.col("wanted")), F.get("lists", 0), F.array_intersect)
         return complete.select(*SEARCH, "volume", F.explode(shared).alias("slot")).distinct()
@@ -163,6 +169,7 @@ def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _postings(volume: pa.Table) -> pa.Table:
+    volume = volume.sort_by("slot")
     grams, line = _trigrams(volume["text"].to_pylist())
     held = pa.table({"gram": grams, "slot": volume["slot"].take(line)}).group_by(["gram", "slot"], use_threads=False)
     lists = held.aggregate([]).group_by("gram", use_threads=False).aggregate([("slot", "count"), ("slot", "list")])

@@ -9,7 +9,8 @@ import pytest
 from shelfmine import corpora
 from shelfmine.plans.topic_fits import held_out_topic_perplexity
 from shelfmine.sources.library import Library
-from shelfmine.sources.results import new_run
+from shelfmine.sources.results import latest_run, new_run
+from shelfmine.sources.search_index import SearchIndex
 from shelfmine.topics import evaluation
 
 
@@ -48,3 +49,11 @@ def test_held_out_fits_start_without_the_shuffle_files_of_their_counts(spark, od
     monkeypatch.setattr(evaluation, "fit_lda", stop)
     with leaving_no_shuffle_files(spark), pytest.raises(InterruptedError):
         held_out_topic_perplexity(spark, odd_dir)
+
+
+def test_the_lists_of_an_index_take_under_a_byte_per_entry(spark, tmp_path):
+    text = "concat('the sea and the sky on day ', pmod(hash(id), 50)) AS text"
+    SearchIndex(spark, str(tmp_path)).add(spark.range(20_000).selectExpr("id % 3 AS book_id", "id AS line_no", text))
+    run = latest_run(spark, tmp_path)
+    stored = sum(file.stat().st_size for file in Path(run.path("postings")).glob("*.parquet"))
+    assert stored < 0.2 * run.read("postings").groupBy().sum("n").first()[0]
