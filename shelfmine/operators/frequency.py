@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmine.functions.words import words_as_written
-from shelfmine.operators.skew import salted_join, with_group_totals
+from shelfmine.operators.skew import common_first_join, salted_join, with_group_totals
 from shelfmine.operators.tokens import tokenize_words
 from shelfmine.workspace import materialize
 
@@ -36,16 +36,25 @@ def with_proportions(counts: DataFrame, within: Sequence[str] = (), of: DataFram
     return totalled.withColumn("proportion", F.col("n") / F.col("_total")).drop("_total")
 
 
-def tf_idf(counts: DataFrame, document: str, term: str, within: Sequence[str] = ()) -> DataFrame:
+def tf_idf(
+    counts: DataFrame, document: str, term: str, within: Sequence[str] = (), mostly_common: bool = False
+) -> DataFrame:
     """Add ``tf``, ``idf`` and ``tf_idf`` to counts that have one row per document and term.
 
     ``tf`` is the term's share of the document and ``idf`` is ln(documents / documents with the term),
     unsmoothed. Each group of ``within`` is a collection of its own. Pass a stored or materialized table.
+
+    ``mostly_common`` spares a shuffle where few terms have most of the rows, as words do and phrases do not.
     """
     documents = counts.groupBy(*within, document).agg(F.count("*").alias("_terms"), F.sum("n").alias("_length"))
     documents = with_group_totals(materialize(documents), within, [document], _documents=F.count("*"))
-    rows = with_group_totals(counts, [term, *within], [document], _holders=F.count("*"))
-    rows = salted_join(rows, documents, [document, *within], [term], size="_terms")
+    if mostly_common:
+        holders = materialize(counts.groupBy(term, *within).agg(F.count("*").alias("_holders")))
+        rows = salted_join(counts, documents, [document, *within], [term], size="_terms")
+        rows = common_first_join(rows, holders, [term, *within], [document], size="_holders")
+    else:
+        rows = with_group_totals(counts, [term, *within], [document], _holders=F.count("*"))
+        rows = salted_join(rows, documents, [document, *within], [term], size="_terms")
     tf = F.col("n") / F.col("_length")
     idf = F.ln(F.col("_documents") / F.col("_holders"))
     return rows.select(*counts.columns, tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tf_idf"))

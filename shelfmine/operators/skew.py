@@ -1,5 +1,6 @@
 """Joins and group totals that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -7,16 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmine.filesystem import SparkPath
+from shelfmine.workspace import materialize
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 16_384
 MAX_HOT_KEYS = 10_000
 MAX_WINDOW_ROWS = 200_000
+MAX_COMMON_KEYS = 100_000
+MAX_COMMON_KEY_BYTES = 100
 
 MAX_WORD_LIST_FILES = 64
 MAX_WORD_LIST_BYTES = 4 << 20
 WORD_SALTS = 32
 
+FILE_BYTES_PER_PORTION = 3 << 20
+
 
 def is_small(stored: DataFrame) -> bool:
     """Whether the rows come from files that are measured to be small enough for a broadcast."""
@@ -30,6 +36,17 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small(stored) else stored
 
 
+def in_portions(texts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition texts by ``key``, with a task for each core and for every `FILE_BYTES_PER_PORTION` of their files.
+
+    Counting the words of each text takes some fifty times its size in memory, which Spark does not foresee when it
+    sizes partitions. Within these the counts need neither spill nor be shuffled.
+    """
+    spark = texts.sparkSession
+    size = sum(SparkPath(spark, unquote(file)).size() for file in texts.inputFiles())
+    return texts.repartition(max(math.ceil(size / FILE_BYTES_PER_PORTION), spark.sparkContext.defaultParallelism), *key)
+
+
 def join_word_list(rows: DataFrame, word_list: DataFrame, how: str = "inner", column: str = "word") -> DataFrame:
     """Inner, left or anti join of ``rows``, which may be a stream, to the entries whose ``word`` is their ``column``.
 
@@ -81,6 +98,21 @@ def salted_join(
     return _join(salted_rows, copies, [*on, "_salt"], how).drop("_salt", "_salts")
 
 
+def common_first_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], size: str
+) -> DataFrame:
+    """A left `salted_join` in which the rows of the commonest keys are not shuffled.
+
+    Few words make up most of a text. So the lookup rows of up to `MAX_COMMON_KEYS` short keys are broadcast, and only
+    the rows of the other keys travel. ``rows`` is read twice; pass a stored or materialized ``lookup``.
+    """
+    is_short = F.octet_length(F.concat_ws("", *on)) <= MAX_COMMON_KEY_BYTES
+    candidates = lookup.where((F.col(size) > 1) & is_short)
+    common = F.broadcast(materialize(candidates.orderBy(F.desc(size), *on).limit(MAX_COMMON_KEYS)))
+    others = salted_join(_join(rows, common, on, "left_anti"), lookup, on, spread_by, size)
+    return _join(rows, common, on, "inner").unionByName(others)
+
+
 def with_group_totals(
     rows: DataFrame, by: Sequence[str], spread_by: Sequence[str], of: DataFrame | None = None, **totals: Column
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from shelfmine.operators.frequency import (
 from shelfmine.operators.lines import attach_metadata
 from shelfmine.operators.ranking import falling, first_rows, number_rows
 from shelfmine.operators.segmentation import tokenize_by_dictionary
+from shelfmine.operators.skew import in_portions
 from shelfmine.operators.tokens import remove_stop_words, stem_words, tokenize_words
 from shelfmine.sources.library import BookIds, Library, OwnStopWords
 from shelfmine.workspace import materialize
@@ -121,8 +122,8 @@ def chapter_word_tf_idf(
 
 def document_keywords(spark: SparkSession, input_dir: str) -> DataFrame:
     """The five most telling words of each document, by tf-idf among the documents of its language."""
-    counts = count_words(Library(spark, input_dir).texts("documents"), ["lang", "doc_id"])
-    weighted = tf_idf(materialize(counts), "doc_id", "word", within=["lang"])
+    counts = count_words(in_portions(Library(spark, input_dir).table("documents"), ["doc_id"]), ["lang", "doc_id"])
+    weighted = tf_idf(materialize(counts), "doc_id", "word", within=["lang"], mostly_common=True)
     top = first_rows(weighted, [falling("tf_idf", decimals=9), "word"], study.TOP_WORDS, by=["doc_id"])
     return top.select("doc_id", "place", "word", "n", "tf_idf")
 

@@ -7,11 +7,14 @@ from pathlib import Path
 import pytest
 
 from shelfmine import corpora
+from shelfmine.operators import skew
+from shelfmine.operators.frequency import tf_idf
 from shelfmine.plans.topic_fits import held_out_topic_perplexity
 from shelfmine.sources.library import Library
 from shelfmine.sources.results import latest_run, new_run
 from shelfmine.sources.search_index import SearchIndex
 from shelfmine.topics import evaluation
+from tests.support import frame, rows_of
 
 
 @contextmanager
@@ -57,3 +60,15 @@ def test_the_lists_of_an_index_take_under_a_byte_per_entry(spark, tmp_path):
     run = latest_run(spark, tmp_path)
     stored = sum(file.stat().st_size for file in Path(run.path("postings")).glob("*.parquet"))
     assert stored < 0.2 * run.read("postings").groupBy().sum("n").first()[0]
+
+
+def test_only_the_rarer_words_travel_to_their_document_counts(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_COMMON_KEYS", 2)
+    languages, long_word = [None] * 6 + ["en"] * 5, "a" * 500
+    cells = [(lang, number, word, number + 1) for number, lang in enumerate(languages) for word in ("the", long_word)]
+    cells += [("en", 6, "sea", 2), ("en", 7, "sea", 1), (None, None, "sky", 1)]
+    counts = frame(spark, "lang string, doc_id long, word string, n long", cells)
+    expected, sent, join = rows_of(tf_idf(counts, "doc_id", "word", ["lang"])), [], skew.salted_join
+    monkeypatch.setattr(skew, "salted_join", lambda rows, *given: sent.append(rows) or join(rows, *given))
+    assert rows_of(tf_idf(counts, "doc_id", "word", ["lang"], mostly_common=True)) == expected
+    assert {row.word for row in sent[-1].collect()} == {long_word, "sea", "sky"}
