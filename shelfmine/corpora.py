@@ -16,9 +16,10 @@ from shelfmine.operators.chapters import CHAPTER, segment_chapters
 from shelfmine.operators.columns import unite_columns
 from shelfmine.operators.corpus import count_terms
 from shelfmine.operators.frequency import count_words, sum_counts
-from shelfmine.operators.lines import attach_metadata, distinct_lines
+from shelfmine.operators.lines import BLOCK, attach_metadata, distinct_lines
 from shelfmine.operators.ngrams import count_ngrams, filter_ngrams
 from shelfmine.operators.sentiment import word_labels
+from shelfmine.operators.skew import in_portions
 from shelfmine.operators.tokens import remove_stop_words
 from shelfmine.sources.library import Library
 from shelfmine.workspace import settle
@@ -89,7 +90,8 @@ def file_documents(library: Library) -> DataFrame:
 
 def cleaned_terms(library: Library, texts: DataFrame, stem: bool = False) -> DataFrame:
     """Materialized term counts per row of ``texts``, cleaned for the correlated topic model."""
-    counts = count_terms(texts, library.stop_words(study.CLEANING_STOP_LIST), Cleaning(stem=stem))
+    key = BLOCK if "block" in texts.columns else texts.drop("text").columns
+    counts = count_terms(in_portions(texts, key), library.stop_words(study.CLEANING_STOP_LIST), Cleaning(stem=stem))
     return settle(counts.drop("block"))
 
 

@@ -72,3 +72,11 @@ def test_only_the_rarer_words_travel_to_their_document_counts(spark, as_if_huge,
     monkeypatch.setattr(skew, "salted_join", lambda rows, *given: sent.append(rows) or join(rows, *given))
     assert rows_of(tf_idf(counts, "doc_id", "word", ["lang"], mostly_common=True)) == expected
     assert {row.word for row in sent[-1].collect()} == {long_word, "sea", "sky"}
+
+
+def test_terms_are_counted_in_more_tasks_as_the_text_grows(spark, odd_dir, monkeypatch):
+    library = Library(spark, odd_dir)
+    usual = corpora.cleaned_terms(library, corpora.chapters(library))
+    monkeypatch.setattr(skew, "FILE_BYTES_PER_PORTION", Path(odd_dir, "book_lines.parquet").stat().st_size // 20)
+    counts = corpora.cleaned_terms(library, corpora.chapters(library))
+    assert counts.rdd.getNumPartitions() >= 20 and rows_of(counts) == rows_of(usual)
