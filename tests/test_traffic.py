@@ -1,5 +1,6 @@
 """What jobs shuffle, and how long the files of a shuffle stay on disk."""
 
+import re
 import time
 from contextlib import contextmanager
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from shelfmine import corpora
+from shelfmine.jobs.topic_posteriors import line_topic_uncertainty
 from shelfmine.operators import skew
 from shelfmine.operators.frequency import tf_idf
 from shelfmine.plans.topic_fits import held_out_topic_perplexity
@@ -15,6 +17,7 @@ from shelfmine.sources.results import latest_run, new_run
 from shelfmine.sources.search_index import SearchIndex
 from shelfmine.topics import evaluation
 from tests.support import frame, rows_of
+from tests.test_scaling import plan_of
 
 
 @contextmanager
@@ -80,3 +83,9 @@ def test_terms_are_counted_in_more_tasks_as_the_text_grows(spark, odd_dir, monke
     monkeypatch.setattr(skew, "FILE_BYTES_PER_PORTION", Path(odd_dir, "book_lines.parquet").stat().st_size // 20)
     counts = corpora.cleaned_terms(library, corpora.chapters(library))
     assert counts.rdd.getNumPartitions() >= 20 and rows_of(counts) == rows_of(usual)
+
+
+def test_lines_are_solved_without_shuffling_their_words_or_topics(spark, odd_dir):
+    plan = plan_of(line_topic_uncertainty(spark, odd_dir))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and all("text#" in columns for columns in shuffled)
