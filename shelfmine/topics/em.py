@@ -91,13 +91,14 @@ def random_shares(hashes: np.ndarray, topics: int) -> np.ndarray:
     return weights
 
 
-def random_start(grid: Grid, seed: int) -> DataFrame:
-    """A first state for every model of the grid, with the terms split by `random_shares`."""
+def split_at_random(tile: Tile, _: None = None) -> Sums:
+    """A tile's part of a `random_start`. It needs its `term_hashes` as the extra ``hashes``."""
+    shares = random_shares(tile.extras["hashes"].to_numpy(), tile.topics)
+    return start_from(tile, shares * np.bincount(tile.terms, tile.counts)[:, None])
 
-    def split_at_random(tile: Tile, _: None) -> Sums:
-        shares = random_shares(tile.extras["hashes"].to_numpy(), tile.topics)
-        return start_from(tile, shares * np.bincount(tile.terms, tile.counts)[:, None])
 
+def random_start(grid: Grid, seed: int) -> DataFrame:
+    """A first state for every model of the grid, with the terms split by `random_shares`."""
     return visit(grid, None, split_at_random, hashes=term_hashes(seed))
 
 
@@ -117,6 +118,16 @@ def fit(
     return iterate(grid, state, partial(step, phase), progress=progress, on_state=on_state)
 
 
+def fit_alone(tile: Tile, *phases: Phase) -> Sums:
+    """The last sums of a corpus of a single tile, after one phase after another from `split_at_random`."""
+    sums = split_at_random(tile)
+    for phase in phases:
+        sums = replace(sums, totals={SIZES: sums.totals[SIZES]}, done=False)
+        while not sums.done:
+            sums = step(phase, tile, sums)
+    return sums
+
+
 def step(phase: Phase, tile: Tile, old: Sums) -> Sums:
     """A tile's part of the next state. Of the tiles that know the same figures, only one adds them.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfmine.sources.versions import Versions
 from shelfmine.topics import bands, em, passes, tiles
 from shelfmine.topics.em import Phase
-from shelfmine.topics.model import TopicModel, model_vectors, named_by, trace_vectors
+from shelfmine.topics.model import TopicModel, fitted_vectors, model_vectors, named_by, trace_vectors
 from shelfmine.topics.priors import Dirichlet, LogisticNormal, VariationalDirichlet
 from shelfmine.topics.spectral import find_anchor_topics
 from shelfmine.workspace import materialize
@@ -103,6 +103,8 @@ def fit_lda_per_group(
 
     def vectors_of(corpora: tiles.Grid) -> DataFrame:
         with corpora.for_models([size]) as grid:
+            if grid.most_tiles == 1:
+                return materialize(named_by(fitted_vectors(grid, seed, [START, phase], top_terms), "corpus"))
             state = em.fit(grid, first_topics(grid, seed), phase)
             return materialize(named_by(model_vectors(grid, state, phase.prior, top_terms), "corpus"))
 

@@ -1,10 +1,12 @@
 """Fitted topic models as tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmine.topics import em
@@ -95,27 +97,20 @@ def model_vectors(grid: Grid, state: DataFrame, prior: Prior, top_terms: int | N
 
     With ``top_terms``, each tile reports only so many terms per topic, with their ties.
     """
+    describe = partial(_tile_vectors, prior, top_terms)
+    return read_out(grid, state, describe, VECTOR_SCHEMA, **_names()).union(trace_vectors(state))
 
-    def describe(tile: Tile, sums: Sums) -> pa.Table:
-        beta, inference = em.infer(prior, tile, sums)
-        terms, beta = tile.extras["term_names"].filter(tile.owned_terms), beta[tile.owned_terms]
-        if top_terms and top_terms < len(terms):
-            leading = (beta >= np.partition(beta, -top_terms, axis=0)[-top_terms]).any(axis=1)
-            terms, beta = terms.filter(leading), beta[leading]
-        owned = tile.owned_documents
-        documents = tile.extras["document_names"].filter(owned)
-        rows = [_rows("beta", terms, beta), _rows("gamma", documents, inference.mixtures[owned], tile.lengths[owned])]
-        if isinstance(prior, VariationalDirichlet):
-            rows.append(_rows("posterior", documents, inference.posteriors[owned]))
-            rows += [_rows("prior", [""], np.full((1, tile.topics), inference.alpha))] * (tile.number == 0)
-        if isinstance(prior, LogisticNormal) and tile.number == 0:
-            mean, covariance = prior.normal(sums.totals.get(em.MOMENTS, NO_MOMENTS), tile.topics).log_weights()
-            others = [str(topic + 1) for topic in range(tile.topics)]
-            rows += [_rows("mean", [""], mean[None]), _rows("covariance", others, covariance)]
-        return pa.concat_tables(rows)
-
-    names = {name: F.col(name) for name in ("document_names", "term_names")}
-    return read_out(grid, state, describe, VECTOR_SCHEMA, **names).union(trace_vectors(state))
+
+def fitted_vectors(grid: Grid, seed: int, phases: Sequence[em.Phase], top_terms: int | None = None) -> DataFrame:
+    """The `model_vectors` of corpora of a single tile each. They are fitted where they lie, so no state is moved."""
+    describe = partial(_tile_vectors, phases[-1].prior, top_terms)
+
+    def fit_and_describe(tile: Tile, _: None) -> pa.Table:
+        sums = em.fit_alone(tile, *phases)
+        series = [_rows(name, [""], sums.totals[name][None]) for name in em.SERIES]
+        return pa.concat_tables([describe(tile, sums), *series])
+
+    return read_out(grid, None, fit_and_describe, VECTOR_SCHEMA, hashes=em.term_hashes(seed), **_names())
 
 
 def trace_vectors(state: DataFrame) -> DataFrame:
@@ -129,6 +124,29 @@ def named_by(vectors: DataFrame, model_id: str) -> DataFrame:
     return vectors.select(F.col(model_id).cast("long").alias("model_id"), "matrix", "item", "doc_length", "vector")
 
 
+def _names() -> dict[str, Column]:
+    return {name: F.col(name) for name in ("document_names", "term_names")}
+
+
+def _tile_vectors(prior: Prior, top_terms: int | None, tile: Tile, sums: Sums) -> pa.Table:
+    beta, inference = em.infer(prior, tile, sums)
+    terms, beta = tile.extras["term_names"].filter(tile.owned_terms), beta[tile.owned_terms]
+    if top_terms and top_terms < len(terms):
+        leading = (beta >= np.partition(beta, -top_terms, axis=0)[-top_terms]).any(axis=1)
+        terms, beta = terms.filter(leading), beta[leading]
+    owned = tile.owned_documents
+    documents = tile.extras["document_names"].filter(owned)
+    rows = [_rows("beta", terms, beta), _rows("gamma", documents, inference.mixtures[owned], tile.lengths[owned])]
+    if isinstance(prior, VariationalDirichlet):
+        rows.append(_rows("posterior", documents, inference.posteriors[owned]))
+        rows += [_rows("prior", [""], np.full((1, tile.topics), inference.alpha))] * (tile.number == 0)
+    if isinstance(prior, LogisticNormal) and tile.number == 0:
+        mean, covariance = prior.normal(sums.totals.get(em.MOMENTS, NO_MOMENTS), tile.topics).log_weights()
+        others = [str(topic + 1) for topic in range(tile.topics)]
+        rows += [_rows("mean", [""], mean[None]), _rows("covariance", others, covariance)]
+    return pa.concat_tables(rows)
+
+
 def _rows(matrix: str, items: pa.Array | list[str], vectors: np.ndarray, lengths: np.ndarray | None = None) -> pa.Table:
     lengths = pa.nulls(len(items), pa.int64()) if lengths is None else lengths
     labels = {"matrix": pa.repeat(matrix, len(items)), "item": items, "doc_length": lengths}

@@ -401,3 +401,11 @@ def test_a_large_state_is_stored_sooner_and_ends_the_same(counts, monkeypatch):
         usual_states, expected = fitted()
         monkeypatch.setattr(passes, "MAX_PENDING_VALUES", 2 * grid.state_values)
         assert (usual_states, *fitted()) == (1, 2, expected)
+
+
+def test_small_groups_are_fitted_without_moving_their_state(spark, counts, monkeypatch):
+    alone = fit_lda(counts, 3, seed=1)
+    groups = frame(spark, f"{COUNT_SCHEMA}, book int", [*((*cell, 1) for cell in CELLS), ("lone", "sea", 1, 2)])
+    monkeypatch.setattr(tiles.Grid, "by_tile", lambda *_: pytest.fail("A state was shuffled."))
+    together = fit_lda_per_group(groups, "book", max_topics=3, seed=1)
+    assert rows_of(together.vectors.drop("model_id")) == rows_of(alone.vectors.drop("model_id"))
