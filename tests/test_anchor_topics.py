@@ -100,3 +100,16 @@ def test_a_correlated_fit_starts_from_its_anchors_without_an_earlier_fit(spark,
 def test_a_correlated_fit_does_without_anchors(spark, topics):
     model = fit_correlated_topics(frame(spark, COUNT_SCHEMA, [("x", "sea", 1), ("y", "sky", 1)]), topics, seed=1)
     assert sum(vectors(model, "beta").values()) == pytest.approx(np.ones(topics))
+
+
+def test_the_columns_of_the_shortlist_are_not_stored(spark, monkeypatch):
+    sizes, store = [], spectral.store
+
+    def measured(state):
+        sizes.append((state := store(state)).selectExpr("sum(length(`values`))").first()[0])
+        return state
+
+    monkeypatch.setattr(spectral, "store", measured)
+    assert_anchor_topics(anchor_topics(frame(spark, COUNT_SCHEMA, CELLS), 3), CELLS, 3)
+    # Three measures of each term are stored, but no number for each term and candidate.
+    assert sum(sizes) < 4 * 8 * len({term for _, term, _ in CELLS})
