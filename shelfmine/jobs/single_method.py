@@ -1,11 +1,13 @@
 """Jobs that each apply one of the study's methods: word counts, sentiment, phrases or quotes."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmine import corpora, study
+from shelfmine.functions.words import spaced_words, split_spaced
 from shelfmine.operators.chapters import HEADING_PATTERN
 from shelfmine.operators.charts import bar_table, colour_words
 from shelfmine.operators.frequency import count_spellings, is_name, sum_counts, tf_idf, with_proportions
@@ -15,7 +17,7 @@ from shelfmine.operators.sentiment import sentiment_counts, sentiment_summary
 from shelfmine.operators.tokens import remove_stop_words
 from shelfmine.sources.library import BookIds, Library, check_schema
 from shelfmine.sources.results import new_run
-from shelfmine.workspace import materialize, stage
+from shelfmine.workspace import concurrently, materialize, stage
 
 
 def custom_stop_study_run(
@@ -77,17 +79,26 @@ def phrase_study_run(
     """Count phrases; return the bigrams of each book, weighted by tf-idf to show what sets it apart."""
     library = Library(spark, input_dir, book_ids).check("book_lines", "stop_words")
     bigram = joined_ngram(2).alias("bigram")
-    lines = stage(corpora.all_lines(library))
-    by_book = materialize(corpora.phrases(library, 2, ["book_id"], lines))
-    weighted = tf_idf(by_book.select("book_id", bigram, "n"), "book_id", "bigram")
-    with new_run(spark, output_dir) as results:
-        stored = results.write_all(
+    lines = stage(corpora.all_lines(library).select("book_id", spaced_words("text").alias("text")))
+    count_runs = partial(count_ngrams, lines, splitter=split_spaced)
+
+    def write_kept_bigrams() -> DataFrame:
+        by_book = stage(corpora.kept_phrases(library, count_runs(2, ["book_id"]), 2))
+        # Sorting reads its input twice, first to find the ranges.
+        weighted = stage(tf_idf(by_book.select("book_id", bigram, "n"), "book_id", "bigram"))
+        return results.write_all(
             bigram_tf_idf=weighted.orderBy(F.desc("tf_idf"), "book_id", "bigram"),
-            raw_bigram_counts=count_ngrams(lines, 2).select(bigram, "n"),
             bigram_counts=sum_counts(by_book, "word1", "word2"),
-            trigram_counts=corpora.phrases(library, 3, lines=lines),
+        )["bigram_tf_idf"]
+
+    with new_run(spark, output_dir) as results:
+        stored, *_ = concurrently(
+            spark,
+            write_kept_bigrams,
+            lambda: results.write("raw_bigram_counts", count_runs(2).select(bigram, "n")),
+            lambda: results.write("trigram_counts", corpora.kept_phrases(library, count_runs(3), 3)),
         )
-    return stored["bigram_tf_idf"]
+    return stored
 
 
 def quote_sampling_run(

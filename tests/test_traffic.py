@@ -6,8 +6,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfmine import corpora
+from shelfmine.jobs.single_method import phrase_study_run
 from shelfmine.jobs.topic_posteriors import line_topic_uncertainty
 from shelfmine.operators import skew
 from shelfmine.operators.frequency import tf_idf
@@ -89,3 +91,16 @@ def test_lines_are_solved_without_shuffling_their_words_or_topics(spark, odd_dir
     plan = plan_of(line_topic_uncertainty(spark, odd_dir))
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert shuffled and all("text#" in columns for columns in shuffled)
+
+
+def test_the_phrase_study_finds_words_once_and_sorts_stored_weights(spark, odd_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    phrase_study_run(spark, odd_dir)
+    assert sum("regexp_extract_all" in plan for plan in plans) == 1
+    assert ["Join" in plan for plan in plans if "rangepartitioning" in plan] == [False]
