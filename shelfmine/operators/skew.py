@@ -91,16 +91,16 @@ def salted_join(
     that estimates the rows per key; without it they are counted.
     """
     if size is None:
-        sized = _join(lookup, rows.groupBy(*on).agg(F.count("*").alias("_rows")), on, "inner")
+        sized = null_safe_join(lookup, rows.groupBy(*on).agg(F.count("*").alias("_rows")), on, "inner")
         return salted_join(rows, sized, on, spread_by, "_rows", how).drop("_rows")
 
     salts = F.least(F.floor(F.col(size) / ROWS_PER_SALT) + 1, F.lit(MAX_SALTS))
     hot_keys = lookup.where(salts > 1).orderBy(F.desc(size)).limit(MAX_HOT_KEYS).select(*on, salts.alias("_salts"))
-    salted_rows = _join(rows, F.broadcast(hot_keys), on, "left").withColumn(
+    salted_rows = null_safe_join(rows, F.broadcast(hot_keys), on, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*spread_by), F.coalesce("_salts", F.lit(1)))
     )
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(salted_rows, copies, [*on, "_salt"], how).drop("_salt", "_salts")
+    return null_safe_join(salted_rows, copies, [*on, "_salt"], how).drop("_salt", "_salts")
 
 
 def common_first_join(
@@ -114,8 +114,8 @@ def common_first_join(
     is_short = F.octet_length(F.concat_ws("", *on)) <= MAX_COMMON_KEY_BYTES
     candidates = lookup.where((F.col(size) > 1) & is_short)
     common = F.broadcast(materialize(candidates.orderBy(F.desc(size), *on).limit(MAX_COMMON_KEYS)))
-    others = salted_join(_join(rows, common, on, "left_anti"), lookup, on, spread_by, size)
-    return _join(rows, common, on, "inner").unionByName(others)
+    others = salted_join(null_safe_join(rows, common, on, "left_anti"), lookup, on, spread_by, size)
+    return null_safe_join(rows, common, on, "inner").unionByName(others)
 
 
 def with_group_totals(
@@ -134,7 +134,8 @@ def with_group_totals(
     return salted_join(rows, groups, by, spread_by, "_rows").drop("_rows")
 
 
-def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join on columns of the same names, in which nulls match."""
     renamed = {name: f"_right_{name}" for name in on}
     equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

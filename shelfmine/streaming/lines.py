@@ -1,6 +1,8 @@
 """Streaming jobs over arriving lines, which may come out of order and more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmine import corpora, study
@@ -8,6 +10,7 @@ from shelfmine.functions.numeric import utc_date
 from shelfmine.operators.search import matches_any, named_searches, search_lines
 from shelfmine.operators.sentiment import polarity_counts
 from shelfmine.operators.tokens import remove_stop_words, tokenize_words
+from shelfmine.streaming.ledger import LineLedger
 from shelfmine.streaming.runner import Feed, StreamJob
 
 COPY_SALTS = 1024
@@ -19,10 +22,15 @@ def stream_word_counts(
     """Keep the corpus's word counts current, with the UTC day on which each word was first fetched."""
     job = StreamJob(spark, input_dir, output_dir, feed)
     table = job.table("word_counts", "word string, n bigint, first_day date", key=["word"])
-    lines = _first_copies(job.arrivals("book_lines")).withColumn("day", utc_date("fetched_at"))
-    tokens = remove_stop_words(tokenize_words(lines), job.library.stop_words(), study.ARCHAIC_PRONOUNS)
-    counts = tokens.groupBy("word").agg(F.count("*").alias("n"), F.min("day").alias("first_day"))
-    job.apply_updates(counts, table.upsert)
+    ledger = LineLedger(job)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lines = ledger.admit(batch, batch_id).withColumn("day", utc_date("fetched_at"))
+        tokens = remove_stop_words(tokenize_words(lines), job.library.stop_words(), study.ARCHAIC_PRONOUNS)
+        counts = tokens.groupBy("word").agg(F.count("*").alias("n"), F.min("day").alias("first_day"))
+        table.upsert(_added(counts, table.read(before=batch_id), "word", n=F.sum, first_day=F.min), batch_id)
+
+    job.apply_updates(job.arrivals("book_lines"), store)
     return table.read()
 
 
@@ -60,6 +68,13 @@ def stream_quote_watch(
     )
 
 
+def _added(new: DataFrame, stored: DataFrame, key: str, **totals: Callable[[str], Column]) -> DataFrame:
+    """The ``totals`` of the ``new`` and the ``stored`` rows, for the keys of the former."""
+    both = new.withColumn("_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    merged = both.groupBy(key).agg(F.max("_new").alias("_new"), *(of(name).alias(name) for name, of in totals.items()))
+    return merged.where("_new").drop("_new")
+
+
 def _first_copies(lines: DataFrame) -> DataFrame:
     """Each line the first time it arrives.
 

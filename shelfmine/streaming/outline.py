@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfmine.operators.chapters import CHAPTER, is_heading, segment_chapters
 from shelfmine.operators.lines import attach_metadata
+from shelfmine.streaming.ledger import SPAN_BITS, SPAN_LINES
 from shelfmine.streaming.runner import Feed, StreamJob
 
-SPAN_BITS = 6
-SPAN_LINES = 1 << SPAN_BITS
-
 STRETCH_SCHEMA = "book_id bigint, span bigint, line_no bigint, text string, last_line bigint, line_count bigint"
 OUTLINE_SCHEMA = (
     "book_id bigint, chapter bigint, heading string, first_line bigint, last_line bigint, line_count bigint"

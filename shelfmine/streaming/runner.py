@@ -63,7 +63,7 @@ class StreamJob:
         return KeyedTable(self._spark, f"{self.folder}/{name}", schema, key)
 
     def apply_updates(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Hand the changed rows of each batch to ``apply``, which must tolerate seeing a batch twice."""
+        """Hand the new or changed rows of each batch to ``apply``, which must tolerate seeing a batch twice."""
         self.run(stream.writeStream.outputMode("update").foreachBatch(apply))
 
     def run(self, writer: DataStreamWriter) -> None:
