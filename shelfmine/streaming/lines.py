@@ -41,13 +41,15 @@ def stream_book_sentiment(
     job = StreamJob(spark, input_dir, output_dir, feed)
     schema = "book_id bigint, title string, positive bigint, negative bigint, net bigint"
     table = job.table("book_sentiment", schema, key=["book_id"])
+    ledger, totals = LineLedger(job), dict.fromkeys(["positive", "negative", "net"], F.sum)
 
-    def store(changed_books: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        counts = polarity_counts(ledger.admit(batch, batch_id), corpora.emotion_labels(job.library), ["book_id"])
+        stored = table.read(before=batch_id).drop("title").distinct()
         titles = job.library.table("book_catalog").select("book_id", "title")
-        table.upsert(changed_books.join(titles, "book_id", "left"), batch_id)
+        table.upsert(_added(counts, stored, "book_id", **totals).join(titles, "book_id", "left"), batch_id)
 
-    lines = _first_copies(job.arrivals("book_lines"))
-    job.apply_updates(polarity_counts(lines, corpora.emotion_labels(job.library), ["book_id"]), store)
+    job.apply_updates(job.arrivals("book_lines"), store)
     return table.read()
 
 
