@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from shelfmine.topics import fitting, tiles
+from shelfmine.topics import fitting, passes, tiles
 from tests.support import COUNT_SCHEMA, frame, rows_of
 from tests.test_bands import BOOKS
 from tests.test_topic_fitting import stop_after
@@ -35,3 +35,14 @@ def test_progress_has_each_member_once_and_resumes_to_the_same_model(spark, coun
     assert len(members) == len(set(members)) and sum(members >= 0) == len({term for _, term, _ in BOOKS})
     written = stop_after(monkeypatch, 3)
     assert fit(progress_dir=tmp_path) == fit() and written == [2, 3]
+
+
+def test_a_fit_goes_on_from_its_start_without_storing_it(counts, monkeypatch):
+    def fit(**options):
+        return set(fitting.fit_variational_lda(counts, 3, seed=1, iterations=2, **options).probabilities().collect())
+
+    stored, write = [], passes.write_state
+    monkeypatch.setattr(passes, "write_state", lambda *given: stored.append(given[1]) or write(*given))
+    in_one_go = fit()
+    assert stored == [1]
+    assert in_one_go == fit(on_trace=lambda _: None)
