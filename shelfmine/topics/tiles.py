@@ -9,7 +9,7 @@ there are enough tiles to keep some cores busy, a growing corpus first gets larg
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -23,6 +23,7 @@ from shelfmine.operators.ranking import number_rows
 from shelfmine.operators.skew import common_first_join, salted_join
 from shelfmine.session import PROMPT_CLEANUP, preferring
 from shelfmine.topics.bands import term_bands
+from shelfmine.topics.bundles import bundled, cells_of
 from shelfmine.workspace import materialize
 
 CELLS_PER_TILE = 2_000_000
@@ -233,16 +234,23 @@ def tiled(
     placing = tile.cast("int").alias("tile"), is_split.alias("is_split")
     cells = cells.select("corpus", "tiles", *placing, "document", "term", F.col("n").cast("long"))
 
+    def at_tiles(rows: DataFrame) -> DataFrame:
+        # Naming ``corpus`` anew keeps the two sides of a cogroup apart when both stem from the same table.
+        keys = {"corpus": F.col("corpus"), "first_place": _corpus_place()}
+        return _placed(rows.withColumns(keys), partitions).drop("first_place")
+
     # Every tile gets a row with the shape of its corpus, so that it exists even if no cell falls into it.
     tables = shapes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    if most_tiles > 1:
-        tables = tables.unionByName(_routes(cells.where("tiles > 1"), split), allowMissingColumns=True)
-    # Naming ``corpus`` anew keeps the two sides of a cogroup apart when both stem from the same table.
-    keys = {"corpus": F.col("corpus"), "first_place": _corpus_place()}
-    cells, tables = (_placed(rows.withColumns(keys), partitions) for rows in (cells, tables))
-    cells, tables = (rows.groupBy("corpus", "place") for rows in (cells.drop("tiles", "tile", "first_place"), tables))
-    with preferring(counts.sparkSession, PROMPT_CLEANUP):
-        tiles = materialize(cells.cogroup(tables).applyInArrow(_pack, _TILE_SCHEMA))
+    with ExitStack() as cached:
+        arrived = at_tiles(loose := cells.where("tiles = 1").drop("tiles"))
+        if most_tiles > 1:
+            arrived = cached.enter_context(_cached(at_tiles(bundled(cells.where("tiles > 1")))))
+            tables = tables.unionByName(_routes(arrived, split), allowMissingColumns=True)
+            if group:
+                arrived = at_tiles(loose.unionByName(arrived.drop("place"), allowMissingColumns=True))
+        cells, tables = (rows.groupBy("corpus", "place") for rows in (arrived.drop("tile"), at_tiles(tables)))
+        with preferring(counts.sparkSession, PROMPT_CLEANUP):
+            tiles = materialize(cells.cogroup(tables).applyInArrow(_pack, _TILE_SCHEMA))
     return Grid(tiles, documents, all_tiles, most_tiles or 1, longest > piece_cells or bands is not None)
 
 
@@ -315,15 +323,32 @@ def _in_equal_teams(shapes: DataFrame, topics: int) -> DataFrame:
     return shapes.withColumns({"team_size": size, "teams": teams, "tiles": (teams * size).cast("int")})
 
 
-def _routes(cells: DataFrame, split: DataFrame) -> DataFrame:
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _member_names(bundles: pa.Table) -> pa.Table:
+    """A row for the split documents of a tile, and one for its terms."""
+    cells = cells_of(bundles)
+    split, terms = cells["document"].filter(cells["is_split"]).unique(), cells["term"].unique()
+    names = pa.ListArray.from_arrays([0, len(split), len(split) + len(terms)], pa.concat_arrays([split, terms]))
+    key = {name: pa.repeat(bundles[name][0], 2) for name in ("corpus", "tile")}
+    return pa.table(key | {"side": [DOCUMENTS, TERMS], "names": names})
+
+
+def _routes(bundles: DataFrame, split: DataFrame) -> DataFrame:
     """The routing table: ``corpus, tile, member, owned, home, holders`` for a tile's terms and split documents.
 
     The latter also get their ``own_cells`` and ``length`` from ``split``.
     """
     key, tile = ["corpus", "side", "name"], F.col("tile")
-    both = F.stack(F.lit(2), F.lit(DOCUMENTS), "document", F.lit(TERMS), "term").alias("side", "name")
-    held = cells.select("corpus", "tile", "is_split", both).where(F.col("is_split") | (F.col("side") == TERMS))
-    held = materialize(held.drop("is_split").distinct())
+    schema = "corpus long, tile int, side string, names array<string>"
+    listed = bundles.groupBy("corpus", "place").applyInArrow(_member_names, schema)
+    held = materialize(listed.select("corpus", "tile", "side", F.explode("names").alias("name")))
     sizes = split.withColumnRenamed("document", "name").withColumn("side", F.lit(DOCUMENTS))
     members = held.unionByName(sizes, allowMissingColumns=True).groupBy(*key)
     members = members.agg(
@@ -353,10 +378,11 @@ def _placed(rows: DataFrame, partitions: int) -> DataFrame:
     return rows.selectExpr("*", "first_place + tile AS place").repartitionById(partitions, "place")
 
 
-def _pack(cells: pa.Table, table: pa.Table) -> pa.Table:
+def _pack(arrived: pa.Table, table: pa.Table) -> pa.Table:
     def sorted_names(rows: pa.Table, column: str) -> pa.Array:
         return rows[column].unique().sort()
 
+    cells = cells_of(arrived)
     shape, is_split = table.filter(table["tiles"].is_valid()), cells["is_split"]
     if not len(shape):
         return pa.table({})

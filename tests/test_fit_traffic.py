@@ -5,8 +5,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shelfmine.topics import fitting, passes, tiles
+from shelfmine.topics import bundles, fitting, passes, tiles
 from tests.support import COUNT_SCHEMA, frame, rows_of
 from tests.test_bands import BOOKS
 from tests.test_topic_fitting import stop_after
@@ -46,3 +47,25 @@ def test_a_fit_goes_on_from_its_start_without_storing_it(counts, monkeypatch):
     in_one_go = fit()
     assert stored == [1]
     assert in_one_go == fit(on_trace=lambda _: None)
+
+
+def cells_in(grid):
+    cells = grid.tiles.select("*", F.inline(F.arrays_zip("documents", "terms", "counts")).alias("row", "column", "n"))
+    named = cells.select("corpus", F.get("document_names", "row"), F.get("term_names", "column"), "n")
+    return sorted(map(tuple, named.collect()), key=repr)
+
+
+def test_cells_reach_their_tiles_in_a_few_rows(counts, monkeypatch):
+    shuffled, place = [], tiles._placed
+    monkeypatch.setattr(tiles, "_placed", lambda rows, *given: shuffled.append(rows) or place(rows, *given))
+    grid = tiles.tiled(counts.coalesce(2))
+    assert sum(rows.count() for rows in shuffled if "member" not in rows.columns) <= 2 * grid.most_tiles
+    assert cells_in(grid) == sorted(((0, *cell) for cell in BOOKS), key=repr)
+
+
+def test_bundles_keep_odd_cells_beside_a_small_corpus(spark, counts, monkeypatch):
+    monkeypatch.setattr(bundles, "MAX_LOOSE_BYTES", 1)
+    odd = [(None, None, 1), ("", "", 2**40), ("海", "é" * 5000, 3), ("d1", None, 4), ("d1", None, 4)]
+    cells = [(book, *cell) for book, own in {-1: BOOKS + odd, 2: odd, 3: BOOKS}.items() for cell in own]
+    grid = tiles.tiled(frame(spark, f"book int, {COUNT_SCHEMA}", cells), "book")
+    assert cells_in(grid) == sorted(cells, key=repr)
