@@ -12,6 +12,7 @@ from shelfmine import corpora
 from shelfmine.jobs.single_method import phrase_study_run
 from shelfmine.jobs.topic_posteriors import line_topic_uncertainty
 from shelfmine.operators import skew
+from shelfmine.operators.corpus import prepare_corpus
 from shelfmine.operators.frequency import tf_idf
 from shelfmine.plans.topic_fits import held_out_topic_perplexity
 from shelfmine.sources.library import Library
@@ -79,6 +80,16 @@ def test_only_the_rarer_words_travel_to_their_document_counts(spark, as_if_huge,
     assert {row.word for row in sent[-1].collect()} == {long_word, "sea", "sky"}
 
 
+def test_only_the_rarer_terms_of_a_corpus_travel_to_their_ids(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_COMMON_KEYS", 1)
+    cells = [(line, "the", line + 1) for line in range(6)] + [(0, "sea", 2), (1, "sea", 1), (5, "sky", 1)]
+    sent, join, ids = [], skew.salted_join, {"sea": 0, "sky": 1, "the": 2}
+    monkeypatch.setattr(skew, "salted_join", lambda rows, *given: sent.append(rows) or join(rows, *given))
+    documents = prepare_corpus(frame(spark, "line long, term string, n long", cells), ["line"]).documents
+    assert rows_of(documents) == sorted((line, term, n, ids[term], line) for line, term, n in cells)
+    assert [{row.term for row in rows.collect()} for rows in sent] == [{"sea", "sky"}]
+
+
 def test_terms_are_counted_in_more_tasks_as_the_text_grows(spark, odd_dir, monkeypatch):
     library = Library(spark, odd_dir)
     usual = corpora.cleaned_terms(library, corpora.chapters(library))
