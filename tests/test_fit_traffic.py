@@ -1,6 +1,7 @@
 """Fits over several tiles shuffle and store little, without any change to their models."""
 
 import io
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -69,3 +70,15 @@ def test_bundles_keep_odd_cells_beside_a_small_corpus(spark, counts, monkeypatch
     cells = [(book, *cell) for book, own in {-1: BOOKS + odd, 2: odd, 3: BOOKS}.items() for cell in own]
     grid = tiles.tiled(frame(spark, f"book int, {COUNT_SCHEMA}", cells), "book")
     assert cells_in(grid) == sorted(cells, key=repr)
+
+
+def test_routes_are_found_without_joining_names(counts, monkeypatch):
+    monkeypatch.setattr(tiles, "salted_join", lambda *_, **__: pytest.fail("Names were joined."))
+    routes = defaultdict(list)
+    for tile in tiles.tiled(counts).tiles.orderBy("tile").collect():
+        for term, *route in zip(tile.term_names, tile.members, tile.owned, tile.homes, tile.holders, strict=True):
+            routes[term].append((tile.tile, *route))
+    for number, term in enumerate(sorted({term for _, term, _ in BOOKS})):
+        held_by, members, owned, homes, holders = zip(*routes[term])
+        assert set(members) == {number} and set(holders) == {len(held_by)}
+        assert owned[0] and sum(owned) == 1 and len(set(homes)) == 1 and homes[0] in held_by
