@@ -1,6 +1,7 @@
 """Fits over several tiles shuffle and store little, without any change to their models."""
 
 import io
+import pickle
 from collections import defaultdict
 from dataclasses import replace
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmine.topics import bundles, fitting, passes, tiles
+from shelfmine.topics import bundles, fitting, packing, passes, teams, tiles
 from tests.support import COUNT_SCHEMA, frame, rows_of
 from tests.test_bands import BOOKS
 from tests.test_topic_fitting import stop_after
@@ -82,3 +83,23 @@ def test_routes_are_found_without_joining_names(counts, monkeypatch):
         held_by, members, owned, homes, holders = zip(*routes[term])
         assert set(members) == {number} and set(holders) == {len(held_by)}
         assert owned[0] and sum(owned) == 1 and len(set(homes)) == 1 and homes[0] in held_by
+
+
+def test_counts_leave_their_team_in_a_third_fewer_bytes_and_arrive_exactly():
+    dice = np.random.default_rng(1)
+    members = np.append(-(2**62), np.cumsum(dice.integers(1, 40, 9999)))
+    sums = passes.Sums(members, dice.dirichlet([0.5] * 5, 10_000) * dice.zipf(2, (10_000, 1)))
+    sender, receiver = (teams._Team({}, number, 2, number) for number in range(2))
+    sent = pickle.dumps(sender.record(passes.PART, 0, sums, to=1))
+    assert len(sent) < 2 / 3 * (members.nbytes + sums.values.nbytes)
+    arrived = teams._sorted_by_kind(receiver, [pickle.loads(sent)], [passes.PART])[passes.PART][0]
+    assert arrived.members.tolist() == members.tolist() and arrived.values.tobytes() == sums.values.tobytes()
+
+
+@pytest.mark.parametrize("shape", [(0, 3), (4, 0), (1, 1), (50, 1), (50, 2), (3, 300)])
+@pytest.mark.parametrize("order", "CF")
+def test_packing_keeps_every_bit_of_any_doubles(shape, order):
+    values = np.random.default_rng(1).choice([0.0, -0.0, 5e-324, 1e-100, 1 / 3, -7.5, 1e300, np.inf, np.nan], shape)
+    with np.errstate(invalid="ignore"):
+        restored = packing.unpack_counts(*packing.pack_counts(values.copy(order)))
+    assert restored.shape == shape and restored.tobytes() == values.tobytes()
