@@ -15,6 +15,9 @@ from shelfmine.workspace import concurrently, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# For sessions that name no codec. Results are mostly text, which Spark's default leaves far larger.
+COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class Results:
@@ -37,8 +40,9 @@ class Results:
 
     def write(self, name: str, rows: DataFrame, **options: int | str) -> DataFrame:
         """Store a table and return it as stored, so that later steps need neither its work nor its shuffle files."""
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", None) or COMPRESSION
         with preferring(self.spark, PROMPT_CLEANUP):
-            rows.write.options(**options).parquet(self.path(name))
+            rows.write.option("compression", codec).options(**options).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:

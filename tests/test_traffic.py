@@ -5,6 +5,7 @@ import time
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -15,6 +16,7 @@ from shelfmine.operators import skew
 from shelfmine.operators.corpus import prepare_corpus
 from shelfmine.operators.frequency import tf_idf
 from shelfmine.plans.topic_fits import held_out_topic_perplexity
+from shelfmine.session import preferring
 from shelfmine.sources.library import Library
 from shelfmine.sources.results import latest_run, new_run
 from shelfmine.sources.search_index import SearchIndex
@@ -115,3 +117,12 @@ def test_the_phrase_study_finds_words_once_and_sorts_stored_weights(spark, odd_d
     phrase_study_run(spark, odd_dir)
     assert sum("regexp_extract_all" in plan for plan in plans) == 1
     assert ["Join" in plan for plan in plans if "rangepartitioning" in plan] == [False]
+
+
+@pytest.mark.parametrize("chosen", [None, "gzip"])
+def test_results_are_compressed_tightly_unless_the_session_names_a_codec(spark, tmp_path, chosen):
+    settings = {"spark.sql.parquet.compression.codec": chosen} if chosen else {}
+    with preferring(spark, settings), new_run(spark, tmp_path) as results:
+        stored = results.write("numbers", spark.range(100).coalesce(1))
+    codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.rglob("*.parquet")}
+    assert codecs == {(chosen or "zstd").upper()} and stored.count() == 100
