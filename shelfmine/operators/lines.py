@@ -96,11 +96,24 @@ def attach_metadata(downloads: DataFrame, books: DataFrame, how: str = "inner")
     if size <= MAX_BROADCAST_BYTES:
         if how == "inner":
             downloads = downloads.join(F.broadcast(books), "book_id", "left_semi")
-        return distinct_lines(downloads).join(F.broadcast(books), "book_id", how)
+        return _distinct_by_block(downloads).join(F.broadcast(books), "book_id", how)
     blocks = downloads.select("book_id", line_block()).distinct().join(books, "book_id")
     return blocked_lines(downloads).join(blocks, BLOCK, how).drop("block")
 
 
+def _distinct_by_block(downloads: DataFrame) -> DataFrame:
+    """`distinct_lines` with each block in one task, which can then add up its words before they are shuffled.
+
+    Lines that lack a book or a number are in no block, and are spread by their content.
+    """
+    if "block" in downloads.columns:
+        return downloads.drop("block")
+    block = F.coalesce(F.when(F.col("book_id").isNotNull(), line_block()), F.xxhash64(*downloads.columns))
+    line = F.struct(*[name for name in downloads.columns if name != "book_id"])
+    blocks = downloads.groupBy("book_id", block.alias("block")).agg(F.collect_set(line).alias("lines"))
+    return blocks.select("book_id", F.inline("lines"))
+
+
 def _lines_of_block() -> WindowSpec:
     return Window.partitionBy(*BLOCK).orderBy("line_no")
 

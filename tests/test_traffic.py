@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from shelfmine import corpora
 from shelfmine.jobs.single_method import phrase_study_run
@@ -15,6 +16,7 @@ from shelfmine.jobs.topic_posteriors import line_topic_uncertainty
 from shelfmine.operators import skew
 from shelfmine.operators.corpus import prepare_corpus
 from shelfmine.operators.frequency import tf_idf
+from shelfmine.operators.lines import attach_metadata
 from shelfmine.plans.topic_fits import held_out_topic_perplexity
 from shelfmine.session import preferring
 from shelfmine.sources.library import Library
@@ -126,3 +128,15 @@ def test_results_are_compressed_tightly_unless_the_session_names_a_codec(spark,
         stored = results.write("numbers", spark.range(100).coalesce(1))
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.rglob("*.parquet")}
     assert codecs == {(chosen or "zstd").upper()} and stored.count() == 100
+
+
+def test_titled_lines_of_a_block_stay_in_one_task(spark):
+    lines = [(book, number, f"line {number}") for book in (1, 2) for number in range(40)]
+    odd = [(1, None, "a"), (1, None, None), (None, 3, "b"), (None, None, None), (1, 0, "another text")]
+    downloads = frame(spark, "book_id long, line_no int, text string", (lines + odd) * 2)
+    books = frame(spark, "book_id long, title string", [(1, "One")])
+    with preferring(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = attach_metadata(downloads, books, "left").withColumn("task", F.spark_partition_id()).collect()
+    expected = [(*line, "One" if line[0] == 1 else None) for line in lines + odd]
+    assert sorted((row[:-1] for row in rows), key=repr) == sorted(expected, key=repr)
+    assert len({(row.book_id, row.task) for row in rows if None not in (row.book_id, row.line_no)}) == 2
