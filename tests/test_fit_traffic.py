@@ -6,6 +6,7 @@ from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +104,14 @@ def test_packing_keeps_every_bit_of_any_doubles(shape, order):
     with np.errstate(invalid="ignore"):
         restored = packing.unpack_counts(*packing.pack_counts(values.copy(order)))
     assert restored.shape == shape and restored.tobytes() == values.tobytes()
+
+
+def test_equal_rows_of_a_pass_travel_once_and_arrive_exactly():
+    dice = np.random.default_rng(1)
+    distinct = np.vstack([dice.random((300, 62)), np.full((3, 62), [[0.0], [-0.0], [np.nan]])])
+    sums = passes.Sums(np.arange(5000), distinct[dice.integers(len(distinct), size=5000)])
+    key = pa.table({name: [1] for name in tiles.MODEL})
+    sent = passes._rows(key, sums, [(passes.PART, 0, 0, sums.members, sums.values, {})])
+    assert sent["values"].nbytes < sums.values.nbytes / 10
+    arrived = passes._read(sent, passes.PART)[0]
+    assert arrived.values.shape == sums.values.shape and arrived.values.tobytes() == sums.values.tobytes()
